@@ -80,6 +80,11 @@ def group_name(divisions: Sequence[int]) -> str:
     return "_".join(map(str, sorted(divisions)))
 
 
+def in_divisions(divisions: str | None) -> Column:
+    """Whether ``div_no`` is in a list written like ``41_43``. None means any division."""
+    return F.lit(True) if divisions is None else F.col("div_no").isin(*parse_divisions(divisions))
+
+
 def division_group(joint_divisions: Sequence[Sequence[int]]) -> Column:
     """The group of ``div_no``: its joint divisions' name, or else the division on its own."""
     joint = [F.when(F.col("div_no").isin(*group), group_name(group)) for group in joint_divisions]

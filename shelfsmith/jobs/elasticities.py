@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsmith.concurrency import together
-from shelfsmith.functions.keys import group_name, parse_divisions
+from shelfsmith.functions.keys import group_name, in_divisions, parse_divisions
 from shelfsmith.jobs.validation import quarantine_prices
 from shelfsmith.operators import elasticity
 from shelfsmith.plans.elasticity import ElasticityPlan
-from shelfsmith.plans.scope import WHOLE_CHAIN, Scope
+from shelfsmith.plans.scope import Scope
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.csv_files import export_csv, read_csv
 from shelfsmith.sources.schemas import ELASTICITY_DATA, ELASTICITY_PAIRS
-from shelfsmith.sources.stored_table import StoredTable, by_hash
+from shelfsmith.sources.stored_table import StoredTable, hashed
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.wide_csv import read_wide_tables, write_wide_tables
 
@@ -22,23 +22,27 @@ MISSING = "null"
 
 def elasticity_table(spark: SparkSession, out: str) -> StoredTable:
     """The stored elasticity data."""
-    return StoredTable(spark, f"{out}/elasticity_data", ELASTICITY_DATA, by_hash("store_id"))
+    return StoredTable(spark, f"{out}/elasticity_data", ELASTICITY_DATA, hashed("store_id"))
 
 
 def export_elasticity_data(
-    warehouse: Warehouse, out: str, settings: Settings = DEFAULTS, scope: Scope = WHOLE_CHAIN
+    warehouse: Warehouse, out: str, settings: Settings = DEFAULTS, stores: int | DataFrame | None = None
 ) -> DataFrame:
-    """Replace the stored elasticity data of the stores in scope, and export the table as CSV.
+    """Replace the stored elasticity data of some or all stores, and export the table as CSV.
 
     Unreadable feed rows go to a quarantine. Returns the export as read back.
     """
-    plan, table = ElasticityPlan(warehouse, settings, scope), elasticity_table(warehouse.spark, out)
-    stores = scope.of_stores(table.read()).select("store_id").union(plan.similar_stores.select("store_id"))
-    together(
-        warehouse.spark,
-        lambda: table.replace_where(plan.data, stores.distinct()),
-        lambda: quarantine_prices(warehouse, out),
-    )
+    spark, scope = warehouse.spark, Scope(stores)
+    table = elasticity_table(spark, out)
+
+    def store_data() -> None:
+        data = ElasticityPlan(warehouse, settings, scope).data
+        if stores is None:
+            table.replace_all(data)
+        else:
+            table.replace_where(data, scope.store_ids(spark))
+
+    together(spark, store_data, lambda: quarantine_prices(warehouse, out))
     return export_csv(table.read(), f"{out}/elasticity_data_csv", ELASTICITY_DATA)
 
 
@@ -47,17 +51,16 @@ def widen_elasticity_data(spark: SparkSession, out: str, divisions: str | None =
 
     ``divisions``, written like ``41_43``, selects those divisions as one group.
     """
-    data = read_csv(spark, f"{out}/elasticity_data_csv", ELASTICITY_DATA)
-    if divisions is not None:
-        group = parse_divisions(divisions)
-        data = data.where(F.col("div_no").isin(*group)).withColumn("div_group", F.lit(group_name(group)))
+    data = _one_group(read_csv(spark, f"{out}/elasticity_data_csv", ELASTICITY_DATA), divisions)
     write_wide_tables(elasticity.price_matrix(data), f"{out}/elasticity_wide_csv")
     return read_wide_tables(spark, f"{out}/elasticity_wide_csv")
 
 
-def fit_elasticity_pairs(spark: SparkSession, out: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fit_elasticity_pairs(
+    spark: SparkSession, out: str, settings: Settings = DEFAULTS, divisions: str | None = None
+) -> DataFrame:
     """Fit the stored elasticity data, replace the pair files and return them as read back."""
-    data = elasticity_table(spark, out).read()
+    data = _one_group(elasticity_table(spark, out).read(), divisions)
     fits = elasticity.best_windows(elasticity.impute_prices(data, settings), settings)
     pairs = elasticity.elasticity_pairs(elasticity.screen_classes(data, settings), fits)
     return export_csv(pairs, f"{out}/elasticity_pairs_csv", ELASTICITY_PAIRS, MISSING)
@@ -66,3 +69,10 @@ def fit_elasticity_pairs(spark: SparkSession, out: str, settings: Settings = DEF
 def read_elasticity_pairs(spark: SparkSession, out: str) -> DataFrame:
     """The pair files that ``fit_elasticity_pairs`` wrote."""
     return read_csv(spark, f"{out}/elasticity_pairs_csv", ELASTICITY_PAIRS, MISSING)
+
+
+def _one_group(data: DataFrame, divisions: str | None) -> DataFrame:
+    if divisions is None:
+        return data
+    name = group_name(parse_divisions(divisions))
+    return data.where(in_divisions(divisions)).withColumn("div_group", F.lit(name))

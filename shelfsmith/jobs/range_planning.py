@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsmith.concurrency import together
-from shelfsmith.functions.keys import division_group
+from shelfsmith.functions.keys import division_group, in_divisions
 from shelfsmith.jobs.elasticities import read_elasticity_pairs
 from shelfsmith.operators import valuation
 from shelfsmith.plans.candidates import CandidatePlan
 from shelfsmith.plans.choice import ChoicePlan
-from shelfsmith.plans.scope import WHOLE_CHAIN, Scope
+from shelfsmith.plans.scope import Scope
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources import files
 from shelfsmith.sources.csv_files import export_csv, read_csv
 from shelfsmith.sources.schemas import RANGE_DECISIONS, STORE_PRODUCTS
-from shelfsmith.sources.stored_table import StoredTable, by_hash
+from shelfsmith.sources.stored_table import StoredTable, hashed
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.workspace import materialize
 
@@ -23,7 +23,7 @@ def export_store_products(
     warehouse: Warehouse,
     out: str,
     settings: Settings = DEFAULTS,
-    scope: Scope = WHOLE_CHAIN,
+    stores: int | DataFrame | None = None,
     replace: bool = False,
 ) -> DataFrame:
     """Create the store product table, export it as CSV and return the export as read back.
@@ -33,40 +33,44 @@ def export_store_products(
     path = f"{out}/store_products"
     if not replace and files.exists(warehouse.spark, path):
         raise FileExistsError(f"{path} already exists")
-    rows = CandidatePlan(warehouse, settings, scope).store_products
+    rows = CandidatePlan(warehouse, settings, Scope(stores)).store_products
     table = files.write_table(rows, path, mode="overwrite" if replace else "errorifexists")
     return export_csv(table, f"{out}/store_products_csv", STORE_PRODUCTS)
 
 
-def decide_ranges(spark: SparkSession, out: str, settings: Settings = DEFAULTS) -> DataFrame:
+def decide_ranges(
+    spark: SparkSession, out: str, settings: Settings = DEFAULTS, divisions: str | None = None
+) -> DataFrame:
     """Decide on the exported store products with the exported pairs, and write the decisions as CSV."""
-    products = read_csv(spark, f"{out}/store_products_csv", STORE_PRODUCTS)
-    valued, pairs = together(
+    products = _exported_products(spark, out).where(in_divisions(divisions))
+    valued = valuation.value_products(valuation.prepare_products(products, settings))
+    inputs = together(
         spark,
-        lambda: materialize(valuation.value_products(valuation.prepare_products(products, settings)), "valued"),
+        lambda: materialize(valued, "valued"),
         lambda: materialize(read_elasticity_pairs(spark, out), "pairs"),
     )
-    return export_csv(ChoicePlan(valued, pairs, settings).decisions, f"{out}/decisions_csv", RANGE_DECISIONS)
+    return export_csv(ChoicePlan(*inputs, settings).decisions, f"{out}/decisions_csv", RANGE_DECISIONS)
 
 
 def optimize_store_ranges(spark: SparkSession, out: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run ``decide_ranges`` and put its runs into the season's table; return the decisions."""
+    """Run ``decide_ranges`` and put its runs into the season's table, whose other runs stay."""
     decisions = decide_ranges(spark, out, settings)
     group = division_group(settings.chain.joint_divisions).alias("div_group")
-    runs = read_csv(spark, f"{out}/store_products_csv", STORE_PRODUCTS).select("store_id", group).distinct()
-    record_decisions(decisions, runs, out, settings)
+    runs = _exported_products(spark, out).select("store_id", group).distinct()
+    season_table(spark, out, settings).replace_where(labelled(decisions, settings), runs)
     return decisions
 
 
 def season_table(spark: SparkSession, out: str, settings: Settings = DEFAULTS) -> StoredTable:
-    """The table in which a season's decisions accumulate."""
+    """The table in which a season's ``labelled`` decisions accumulate."""
     schema = f"{RANGE_DECISIONS}, bu_no int, season string"
-    return StoredTable(spark, f"{out}/decisions_{settings.season.name}", schema, by_hash("store_id"))
+    return StoredTable(spark, f"{out}/decisions_{settings.season.name}", schema, hashed("store_id"))
+
+
+def labelled(decisions: DataFrame, settings: Settings, bu_no: int | None = None) -> DataFrame:
+    """Decisions with their season and, if they were requested for one, their business unit."""
+    return decisions.withColumns({"bu_no": F.lit(bu_no).cast("int"), "season": F.lit(settings.season.name)})
 
 
-def record_decisions(
-    decisions: DataFrame, runs: DataFrame, out: str, settings: Settings = DEFAULTS, bu_no: int | None = None
-) -> None:
-    """Add decisions to the season's table in place of earlier ones for ``runs``. Other runs' rows stay."""
-    labelled = decisions.withColumns({"bu_no": F.lit(bu_no).cast("int"), "season": F.lit(settings.season.name)})
-    season_table(decisions.sparkSession, out, settings).replace_where(labelled, runs)
+def _exported_products(spark: SparkSession, out: str) -> DataFrame:
+    return read_csv(spark, f"{out}/store_products_csv", STORE_PRODUCTS)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsmith.concurrency import together
-from shelfsmith.functions.keys import RUN, group_name, parse_divisions
-from shelfsmith.jobs import elasticities, range_planning
+from shelfsmith.functions.keys import group_name, parse_divisions
+from shelfsmith.jobs import elasticities
 from shelfsmith.jobs.progress import FINISHED, STARTED, ProgressLog
+from shelfsmith.jobs.range_planning import decide_ranges, export_store_products, labelled, season_table
 from shelfsmith.operators.reports import decision_changes
 from shelfsmith.plans.choice import ChoicePlan
 from shelfsmith.plans.scope import Scope
@@ -56,6 +57,11 @@ class Request:
         return ProgressLog(spark, f"{out}/progress", self.div_group, self.bu_no, settings.season.name)
 
 
+def parse_store(store: int | str) -> int:
+    """Check a store id; raise ``ValueError`` for a malformed one."""
+    return _whole_number("store", store, digits=18)
+
+
 def score_store(
     warehouse: Warehouse, out: str, store: int | str, request: Request, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -63,26 +69,26 @@ def score_store(
 
     Every intermediate file is left for inspection in ``<out>/<store>_<unit>_<divisions>_<season>``.
     """
-    spark, store_id = warehouse.spark, _whole_number("store", store, digits=18)
-    settings, scope = request.applied_to(settings), Scope(store_id, request.divisions)
+    spark, store_id = warehouse.spark, parse_store(store)
+    settings, scope = request.applied_to(settings), Scope(store_id)
     folder = f"{out}/{store_id}_{request.bu_no}_{request.div_group}_{settings.season.name}"
-    stores, log = spark.range(store_id, store_id + 1, 1, 1).toDF("store_id"), request.log(spark, out, settings)
+    stores, log = scope.store_ids(spark), request.log(spark, out, settings)
 
     def fit_elasticities() -> None:
-        elasticities.export_elasticity_data(warehouse, folder, settings, scope)
+        elasticities.export_elasticity_data(warehouse, folder, settings, store_id)
         elasticities.widen_elasticity_data(spark, folder, request.div_group)
-        elasticities.fit_elasticity_pairs(spark, folder, settings)
+        elasticities.fit_elasticity_pairs(spark, folder, settings, request.div_group)
 
     def list_products() -> None:
-        range_planning.export_store_products(warehouse, folder, settings, scope, replace=True)
+        export_store_products(warehouse, folder, settings, store_id, replace=True)
 
     log.record(STARTED, stores)
     together(spark, fit_elasticities, list_products)
-    decisions = range_planning.decide_ranges(spark, folder, settings)
-    range_planning.record_decisions(decisions, request.runs(stores), out, settings, request.bu_no)
+    decisions = decide_ranges(spark, folder, settings, request.div_group)
+    table = season_table(spark, out, settings)
+    table.replace_where(labelled(decisions, settings, request.bu_no), request.runs(stores))
     log.record(FINISHED, stores)
-    table = range_planning.season_table(spark, out, settings).read()
-    return scope.of_stores(table).where(F.col("div_group") == request.div_group)
+    return scope.of_stores(table.read()).where(F.col("div_group") == request.div_group)
 
 
 def stores_to_score(warehouse: Warehouse, excluded: Sequence[int] = EXCLUDED_STORES) -> DataFrame:
@@ -104,7 +110,7 @@ def score_stores(
     stop loses no finished wave, and repeating a wave replaces its rows.
     """
     spark, settings = warehouse.spark, request.applied_to(settings)
-    log = request.log(spark, out, settings)
+    log, table = request.log(spark, out, settings), season_table(spark, out, settings)
     pending = materialize(log.unfinished(stores_to_score(warehouse, excluded)), "pending")
     if waves := math.ceil(pending.count() / stores_per_wave):
         log.record(STARTED, pending)
@@ -113,23 +119,21 @@ def score_stores(
             in_wave = F.pmod(F.xxhash64("store_id"), F.lit(waves)) == wave
             stores = pending.where(in_wave)
             plan = ChoicePlan(evidence.valued.where(in_wave), evidence.pairs.where(in_wave), settings)
-            range_planning.record_decisions(plan.decisions, request.runs(stores), out, settings, request.bu_no)
+            table.replace_where(labelled(plan.decisions, settings, request.bu_no), request.runs(stores))
             log.record(FINISHED, stores)
-    return range_planning.season_table(spark, out, settings).read()
+    return table.read()
 
 
 def score_chain(warehouse: Warehouse, out: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every store and division group anew, replace the season's table and return it."""
-    table = range_planning.season_table(warehouse.spark, out, settings)
-    plan = ChoicePlan.from_warehouse(warehouse, settings)
-    runs = table.read().select(RUN).union(plan.valued.select(RUN)).distinct()
-    range_planning.record_decisions(plan.decisions, runs, out, settings)
+    table = season_table(warehouse.spark, out, settings)
+    table.replace_all(labelled(ChoicePlan.from_warehouse(warehouse, settings).decisions, settings))
     return table.read()
 
 
 def rescore_chain(warehouse: Warehouse, out: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run ``score_chain`` and report the products whose stored kind or rank it changed."""
-    table = range_planning.season_table(warehouse.spark, out, settings)
+    table = season_table(warehouse.spark, out, settings)
     before = materialize(table.read().select("store_id", "product_id", "kind", "pick_rank"), "before")
     return decision_changes(before, score_chain(warehouse, out, settings))
 

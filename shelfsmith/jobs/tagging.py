@@ -2,10 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfsmith.concurrency import together
-from shelfsmith.operators.ranges import weekly_ranges
+from shelfsmith.operators.ranges import store_ranges
 from shelfsmith.plans.history import HistoryPlan
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.files import write_once
@@ -23,15 +23,21 @@ def tag_member_purchases(warehouse: Warehouse, out: str, settings: Settings = DE
     def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return write_once(spark, f"{out}/{name}", build)
 
-    def store_ranges() -> None:
+    def trace_ranges() -> None:
         plan.stock, plan.receipts = together(
             spark,
             lambda: stored("weekly_stock", lambda: plan.stock),
             lambda: stored("weekly_receipts", lambda: plan.receipts),
         )
         plan.fact = stored("weekly_sku_fact", lambda: plan.fact)
-        plan.ranges = stored("weekly_ranges", lambda: weekly_ranges(plan.carried))
+        plan.ranges = stored("store_ranges", lambda: store_ranges(plan.carried))
         plan.dictionary = stored("range_dictionary", lambda: plan.dictionary)
+        plan.tags = stored("range_tags", lambda: plan.tags)
 
-    _, plan.purchases = together(spark, store_ranges, lambda: stored("member_purchases", lambda: plan.purchases))
+    _, plan.purchases = together(spark, trace_ranges, lambda: stored("member_purchases", lambda: plan.purchases))
     return stored("tagged_purchases", lambda: plan.tagged)
+
+
+def read_range_tags(spark: SparkSession, out: str) -> DataFrame:
+    """The range tags that ``tag_member_purchases`` stored."""
+    return spark.read.parquet(f"{out}/range_tags")

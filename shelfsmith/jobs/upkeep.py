@@ -14,17 +14,16 @@ from shelfsmith.operators import prices, ranges
 from shelfsmith.operators.joins import add_up
 from shelfsmith.plans.history import HistoryPlan
 from shelfsmith.settings import DEFAULTS, Settings
-from shelfsmith.sources import files
 from shelfsmith.sources.batch_log import BatchLog
 from shelfsmith.sources.schemas import CURRENT_PRICES, RANGE_DICTIONARY, WEEKLY_FACT
-from shelfsmith.sources.stored_table import StoredTable, by_hash, by_week
+from shelfsmith.sources.stored_table import StoredTable, hashed, weekly
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.workspace import materialize
 
 
 def fact_table(spark: SparkSession, out: str) -> StoredTable:
     """The maintained weekly sku fact."""
-    return StoredTable(spark, f"{out}/current_sku_fact", WEEKLY_FACT, by_week("fiscal_week"))
+    return StoredTable(spark, f"{out}/current_sku_fact", WEEKLY_FACT, weekly("fiscal_week"))
 
 
 def merge_into_fact(load: Warehouse, out: str, batch: str, settings: Settings = DEFAULTS) -> None:
@@ -35,6 +34,8 @@ def merge_into_fact(load: Warehouse, out: str, batch: str, settings: Settings =
     No earlier raw row is read again, other weeks are not rewritten, and repeating a batch changes nothing.
     """
     spark, plan, table = load.spark, HistoryPlan(load, settings), fact_table(load.spark, out)
+    if table.is_applied(batch):
+        return
     summaries = {"stock": plan.stock_counts, "sold": plan.sold, "receipts": plan.dated_receipts}
     logs = {name: BatchLog(spark, f"{out}/loaded_{name}", rows.schema) for name, rows in summaries.items()}
 
@@ -48,6 +49,7 @@ def merge_into_fact(load: Warehouse, out: str, batch: str, settings: Settings =
     plan.sold = add_up(sold, ["line_count", "sold_units"])
     plan.dated_receipts = receipts.distinct()
     table.replace_partitions(plan.fact, weeks)
+    table.mark_applied(batch)
 
 
 def backfill_fact(
@@ -61,7 +63,7 @@ def backfill_fact(
 
 def price_table(spark: SparkSession, out: str) -> StoredTable:
     """The newest price of every store and sku."""
-    return StoredTable(spark, f"{out}/current_prices", CURRENT_PRICES, by_hash("store_id"))
+    return StoredTable(spark, f"{out}/current_prices", CURRENT_PRICES, hashed("store_id"))
 
 
 def upsert_prices(accepted: DataFrame, out: str, batch: str) -> None:
@@ -82,13 +84,13 @@ def backfill_prices(warehouse: Warehouse, out: str) -> DataFrame:
     return price_table(warehouse.spark, out).read()
 
 
-def extend_dictionary(weekly_ranges: DataFrame, out: str, batch: str) -> DataFrame:
+def extend_dictionary(store_ranges: DataFrame, out: str, batch: str) -> DataFrame:
     """Insert the unseen ranges into the stored dictionary and return all of it.
 
     Stored entries are never rewritten, so tags that were handed out keep their meaning. ``is_new`` marks
     the entries that ``batch`` brought.
     """
-    log = BatchLog(weekly_ranges.sparkSession, f"{out}/growing_dictionary", RANGE_DICTIONARY)
+    log = BatchLog(store_ranges.sparkSession, f"{out}/growing_dictionary", RANGE_DICTIONARY)
     known = log.read(without=batch)
-    added = log.add(batch, lambda: ranges.new_dictionary_entries(weekly_ranges, known))
+    added = log.add(batch, lambda: ranges.new_dictionary_entries(store_ranges, known))
     return known.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))

@@ -35,7 +35,6 @@ def validate_pos_lines(warehouse: Warehouse, out: str) -> DataFrame:
         lines.where(F.col("status") == quality.OK)
         .drop("status")
         .withColumn("tran_month", month_number("tran_date"))
-        .hint("rebalance", "tran_month")
         .sortWithinPartitions("tran_month", "tran_date")
     )
     _, faulty = together(

@@ -19,6 +19,7 @@ from shelfsmith.functions.sales import (
     is_retail_sale,
 )
 from shelfsmith.functions.stock import status_totals
+from shelfsmith.operators.joins import spread_join
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.schemas import STORE_PRODUCTS, column_names
 
@@ -77,7 +78,8 @@ def purchases_elsewhere(
 ) -> DataFrame:
     """What each member of a store's pool bought of the season's products in each other store.
 
-    A member who is in the pool several times is joined once, and their units are multiplied instead.
+    A member who is in the pool several times is joined once, and their units are multiplied instead. A
+    house card that is in many pools is spread over tasks by product.
     """
     weights = pool.groupBy("store_id", F.col("similar_member_id").alias("member_id")).count()
     seasonal = products.where(is_apparel(settings.chain) & is_in_season(settings.season))
@@ -88,7 +90,7 @@ def purchases_elsewhere(
         .join(seasonal.select("product_id"), "product_id")
     )
     return (
-        bought.join(weights, "member_id")
+        spread_join(bought, weights, ["member_id"], salt="product_id")
         .where(F.col("source_store_id") != F.col("store_id"))
         .select(*STORE_PRODUCT, "member_id", "source_store_id", (F.col("units") * F.col("count")).alias("units"))
     )

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from shelfsmith.concurrency import together
 from shelfsmith.functions.numeric import or_zero, total
-from shelfsmith.operators.purchases import SHELF_WEEK, shelf_offers
-from shelfsmith.operators.ranges import SHELF, WHOLE_SHELF
+from shelfsmith.operators.purchases import SHELF_WEEK, shelf_offers, shelf_tags
+from shelfsmith.operators.ranges import SHELF
 from shelfsmith.operators.ranking import number_rows
 from shelfsmith.sources.workspace import materialize
 
+OPTION = ["type_tag", "product_id"]
 STORE_SHELF = ["store_id", *SHELF]
 # Imaginary average choices that pull a thinly observed appeal or taste towards 1.
 APPEAL_PRIOR = 2.0
@@ -41,14 +42,14 @@ class ChoiceData:
     @classmethod
     def of(cls, tagged: DataFrame, carried: DataFrame, tags: DataFrame) -> "ChoiceData":
         """Store the three tables from tagged purchases, carried products and range tags."""
-        shelves = tags.where(F.col("level") == WHOLE_SHELF).select(*SHELF_WEEK, F.col("range_tag").alias("type_tag"))
+        shelves = shelf_tags(tags)
         styles = carried.groupBy("product_id").agg(F.coalesce(F.min("attr_type"), F.lit("")).alias("style"))
         options = shelf_offers(carried).join(shelves, SHELF_WEEK).select("type_tag", "product_id").distinct()
         bought = tagged.where(F.col("units") > 0).select("member_id", *SHELF_WEEK, "type_tag", "product_id")
         options, choices = together(
             tagged.sparkSession,
             lambda: materialize(options.join(styles, "product_id"), "options"),
-            lambda: materialize(bought.distinct().join(options, ["type_tag", "product_id"]), "choices"),
+            lambda: materialize(bought.distinct().join(options, OPTION), "choices"),
         )
         return cls(shelves, options, choices)
 
@@ -69,34 +70,17 @@ class ChoiceModel:
         return rows.join(self.taste, ["member_id", "style"], "left").fillna({"taste": 1.0})
 
 
-def fit_choice_model(choices: DataFrame, options: DataFrame, steps: int = 6) -> ChoiceModel:
-    """Fit appeals by minorise-maximise steps (Hunter, 2004), then tastes as observed over expected choices."""
-    contests = materialize(
-        options.join(choices.groupBy("type_tag").agg(F.count("*").alias("entered")), "type_tag")
-        .join(choices.groupBy("type_tag", "product_id").agg(F.count("*").alias("won")), ["type_tag", "product_id"], "left"),
-        "contests",
-    )
-    weighted = contests.withColumn("appeal", F.lit(1.0))
-    for _ in range(steps):
-        exposure = F.sum(F.col("entered") / F.col("range_appeal"))
-        update = ((total("won") + APPEAL_PRIOR) / (exposure + APPEAL_PRIOR)).alias("appeal")
-        appeal = materialize(_with_range_appeal(weighted).groupBy("product_id").agg(update), "appeal")
-        weighted = _with_appeal(contests, appeal)
+def fit_choice_model(choices: DataFrame, options: DataFrame, steps: int = 4) -> ChoiceModel:
+    """Fit appeals by maximum likelihood, then tastes as each member's observed over expected choices."""
+    entered = choices.groupBy("type_tag").agg(F.count("*").alias("entered"))
+    won = choices.groupBy(OPTION).agg(F.count("*").alias("won"))
+    contests = options.join(entered, "type_tag").join(won, OPTION, "left").fillna({"won": 0})
+    contests = materialize(contests, "contests")
 
-    share = F.sum(F.col("appeal") / F.col("range_appeal")).alias("share")
-    expected = (
-        choices.groupBy("member_id", "type_tag")
-        .count()
-        .join(_with_range_appeal(weighted).groupBy("type_tag", "style").agg(share), "type_tag")
-        .select("member_id", "style", (F.col("count") * F.col("share")).alias("expected"))
-    )
-    observed = choices.join(options, ["type_tag", "product_id"]).select("member_id", "style", F.lit(1).alias("observed"))
-    taste = (
-        expected.unionByName(observed, allowMissingColumns=True)
-        .groupBy("member_id", "style")
-        .agg(((total("observed") + TASTE_PRIOR) / (total("expected") + TASTE_PRIOR)).alias("taste"))
-    )
-    return ChoiceModel(appeal, materialize(taste, "taste"))
+    appeal = _improve_appeal(contests.withColumn("appeal", F.lit(1.0)))
+    for _ in range(steps - 1):
+        appeal = _improve_appeal(_with_appeal(contests, appeal))
+    return ChoiceModel(appeal, _fit_taste(choices, _with_appeal(contests, appeal)))
 
 
 def choice_log_loss(model: ChoiceModel, choices: DataFrame, options: DataFrame) -> DataFrame:
@@ -110,7 +94,7 @@ def choice_log_loss(model: ChoiceModel, choices: DataFrame, options: DataFrame)
         .agg(F.sum(weight).alias("range_weight"), F.sum("size").alias("size"))
     )
     return (
-        model.with_taste(choices.join(offered, ["type_tag", "product_id"]))
+        model.with_taste(choices.join(offered, OPTION))
         .join(ranges, ["member_id", "type_tag"])
         .groupBy("div_no")
         .agg(
@@ -188,6 +172,29 @@ def predict_demand(model: ChoiceModel, data: ChoiceData, proposal: DataFrame, ca
     )
 
 
+def _improve_appeal(contests: DataFrame) -> DataFrame:
+    """One step of Newman's fixed-point iteration (2023), damped because all products move at once."""
+    surprising_wins = F.sum(F.col("won") * (1 - F.col("appeal") / F.col("range_appeal")))
+    losses = F.sum((F.col("entered") - F.col("won")) / F.col("range_appeal"))
+    target = (surprising_wins + APPEAL_PRIOR) / (losses + APPEAL_PRIOR)
+    damped = F.cbrt(target * target * F.first("appeal")).alias("appeal")
+    return materialize(_with_range_appeal(contests).groupBy("product_id").agg(damped), "appeal")
+
+
+def _fit_taste(choices: DataFrame, options: DataFrame) -> DataFrame:
+    share = F.sum(F.col("appeal") / F.col("range_appeal")).alias("share")
+    expected = (
+        choices.groupBy("member_id", "type_tag")
+        .count()
+        .join(_with_range_appeal(options).groupBy("type_tag", "style").agg(share), "type_tag")
+        .select("member_id", "style", (F.col("count") * F.col("share")).alias("expected"))
+    )
+    observed = choices.join(options, OPTION).select("member_id", "style", F.lit(1).alias("observed"))
+    ratio = (total("observed") + TASTE_PRIOR) / (total("expected") + TASTE_PRIOR)
+    both = expected.unionByName(observed, allowMissingColumns=True)
+    return materialize(both.groupBy("member_id", "style").agg(ratio.alias("taste")), "taste")
+
+
 def _with_appeal(rows: DataFrame, appeal: DataFrame) -> DataFrame:
     return rows.join(appeal, "product_id", "left").fillna({"appeal": 1.0})
 

@@ -50,15 +50,16 @@ def look_up_for_sum(facts: DataFrame, master: DataFrame, key: str, measure: str,
     return add_up(facts, [measure]).join(master, key, how)
 
 
-def spread_join(left: DataFrame, right: DataFrame, key: str, row_id: str, slice_rows: int = 1000) -> DataFrame:
+def spread_join(left: DataFrame, right: DataFrame, keys: list[str], salt: str, fan_out: int = 32) -> DataFrame:
     """An inner join for keys that may be frequent on both sides.
 
-    Such a key is small going in and huge coming out, so adaptive skew handling does not see it. Its left
-    rows are salted by ``row_id`` into slices of about ``slice_rows``, and its right rows copied to each.
+    Such a key is small going in and huge coming out, so adaptive skew handling does not see it. A key gets
+    one slice for every ``fan_out`` right rows. Its left rows are dealt to the slices by the column
+    ``salt``, and its right rows are copied to each.
     """
-    hot = left.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias("_slices")).where(F.col("_slices") > 1)
+    wanted = F.least(F.ceil(F.count("*") / fan_out), F.lit(shuffle_width(left.sparkSession)))
+    hot = right.groupBy(keys).agg(wanted.alias("_slices")).where(F.col("_slices") > 1)
     slices = F.coalesce("_slices", F.lit(1))
-    salted = left.join(hot, key, "left").withColumn("_slice", F.pmod(F.xxhash64(row_id), slices))
-    copied = right.join(hot, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    spread = salted.drop("_slices").repartition(shuffle_width(left.sparkSession), key, "_slice")
-    return spread.join(copied.drop("_slices"), [key, "_slice"]).drop("_slice")
+    dealt = left.join(hot, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(salt), slices))
+    copied = right.join(hot, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.join(copied, [*keys, "_slice"]).drop("_slice", "_slices")

@@ -2,18 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsmith.functions.sales import is_member_purchase
+from shelfsmith.operators.joins import add_up
 from shelfsmith.operators.nearest_sets import nearest_sets
 from shelfsmith.operators.ranking import number_rows, top_k
+from shelfsmith.session import shuffle_width
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.workspace import materialize
 
-# The chain as a whole is every member's last resort, for stores that have too little to suggest.
-CHAIN_WEIGHT = 0.1
-
 
 def purchase_neighbours(
     pos_lines: DataFrame, max_distance: float = 0.75, min_products: int = 3, settings: Settings = DEFAULTS
@@ -36,42 +35,57 @@ def recommend_products(
 
     In seasonal clothing, what matters is what hangs in a member's stores and sells there now. Members who
     shop at a store are therefore peers. Through a store, a product scores the member's share of purchases
-    there times the product's share of the peers' recent purchases, and it keeps its best score.
+    there times the product's share of the peers' recent purchases, and it keeps its best score. The chain's
+    favourites, with negative scores, fill in where a member's stores have too little to suggest.
 
-    A member with n products finds their best k within the first n+k of each peer group's list. Only those
-    are looked up, which gives the exact top k without scoring members against the catalogue.
+    A member with n purchases finds their best k within the first n+k of each list. Only those are looked
+    up, which gives the exact top k without scoring members against the catalogue.
     """
     purchases = pos_lines.where(is_member_purchase(settings.chain) & (F.col("tran_date") < F.lit(today)))
-    history = materialize(
-        purchases.groupBy("member_id", "store_id", "product_id").agg(F.max("tran_date").alias("last_bought")),
-        "history",
-    )
-    # A peer group is a store, or the chain, which has no store id.
-    groups = F.array(F.struct("store_id"), F.struct(F.lit(None).cast("bigint").alias("store_id")))
-    by_group = history.withColumn("peers", F.explode(groups))
-
-    # Whole-number weights add up to the same ranking in any order; the floor keeps old products listed.
-    age = F.datediff(F.lit(today), "last_bought")
-    popularity = by_group.groupBy("peers", "product_id").agg(
-        F.sum(F.floor(1e6 * F.pow(0.5, age / half_life_days)) + 1).alias("weight")
-    )
-    lists = number_rows(popularity, ["peers"], [F.desc("weight"), "product_id"], "place")
-    totals = lists.groupBy("peers").agg(F.sum("weight").alias("total"), F.count("*").alias("length"))
+    age = F.datediff(F.lit(today), F.max("tran_date"))
+    # Whole-number weights add up to the same ranking in any order; adding 1 keeps old products listed.
+    weight = (F.floor(1e6 * F.pow(0.5, age / half_life_days)) + 1).alias("weight")
+    history = materialize(purchases.groupBy("member_id", "store_id", "product_id").agg(weight), "history")
 
-    loyalty = F.col("count") / F.col("bought")
-    trust = F.when(F.col("peers.store_id").isNull(), CHAIN_WEIGHT).otherwise(loyalty)
-    depth = F.least(F.col("bought") + k, "length")
+    lists = _bestseller_lists(history)
+    score = F.when(F.col("peers.is_chain"), F.col("share") - 1).otherwise(F.col("share") * F.col("loyalty"))
     scores = (
-        by_group.groupBy("member_id", "peers")
-        .count()
-        .join(history.groupBy("member_id").agg(F.count("*").alias("bought")), "member_id")
-        .join(totals, "peers")
-        .select("member_id", "peers", (trust / F.col("total")).alias("scale"), depth.alias("depth"))
+        _peer_groups(history, lists, k)
+        .repartition(shuffle_width(history.sparkSession), "member_id", "peers")
         .withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
         .join(lists, ["peers", "place"])
         .groupBy("member_id", "product_id")
-        .agg(F.max(F.col("scale") * F.col("weight")).alias("score"))
+        .agg(F.max(score).alias("score"))
         .join(history, ["member_id", "product_id"], "left_anti")
     )
     best = top_k(scores, ["member_id"], [F.desc("score"), "product_id"], k, "pick_rank")
     return best.select("member_id", "pick_rank", "product_id", "score")
+
+
+def _peers(is_chain: bool) -> Column:
+    store = F.lit(0).cast("bigint") if is_chain else F.col("store_id")
+    return F.struct(F.lit(is_chain).alias("is_chain"), store.alias("store_id")).alias("peers")
+
+
+def _bestseller_lists(history: DataFrame) -> DataFrame:
+    """Each product's ``place`` and ``share`` in the list of every store and of the chain."""
+    by_store = add_up(history.drop("member_id"), ["weight"])
+    groups = F.explode(F.array(_peers(is_chain=False), _peers(is_chain=True))).alias("peers")
+    weights = add_up(by_store.select(groups, "product_id", "weight"), ["weight"])
+    ranked = number_rows(weights, ["peers"], [F.desc("weight"), "product_id"], "place")
+    totals = ranked.groupBy("peers").agg(F.sum("weight").alias("total"), F.count("*").alias("length"))
+    shares = ranked.join(totals, "peers").withColumn("share", F.col("weight") / F.col("total"))
+    return materialize(shares.drop("weight", "total"), "lists")
+
+
+def _peer_groups(history: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+    """The lists that each member draws on, and the ``depth`` to which each must be read."""
+    lengths = lists.where(F.col("place") == 1).select("peers", "length")
+    stores = history.groupBy("member_id", _peers(is_chain=False)).count().join(lengths, "peers")
+    members = stores.groupBy("member_id").agg(F.sum("count").alias("bought"), F.max("length").alias("longest"))
+    needed = F.col("bought") + k
+    chain = members.where(F.col("longest") < needed).select("*", _peers(is_chain=True))
+    chain = chain.withColumn("length", needed)
+    both = stores.join(members, "member_id").unionByName(chain, allowMissingColumns=True)
+    loyalty = F.col("count") / F.col("bought")
+    return both.select("member_id", "peers", loyalty.alias("loyalty"), F.least(needed, "length").alias("depth"))

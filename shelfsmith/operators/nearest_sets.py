@@ -41,7 +41,7 @@ def nearest_sets(
         .join(searched.select("items", F.col("set_id").alias("other_id")), "items")
         .select("set_id", "other_id", F.lit(1.0).alias("overlap"))
     )
-    found = [twins, _compare(_bucket_entries(searched.drop("copy"), threshold, crowd), threshold, k)]
+    found = [twins, _compare(_bucket_entries(searched.drop("copy"), threshold, crowd), threshold, k, crowd)]
 
     if not sized.where(F.col("size") > max_basket).isEmpty():
         within_reach = sized.where(F.col("size") > max_basket * threshold).drop("size")
@@ -90,7 +90,7 @@ def _bucket_entries(baskets: DataFrame, threshold: float, crowd: int) -> DataFra
     return materialize(reduce(DataFrame.unionByName, levels), "buckets")
 
 
-def _compare(entries: DataFrame, threshold: float, k: int) -> DataFrame:
+def _compare(entries: DataFrame, threshold: float, k: int, crowd: int) -> DataFrame:
     smallest = top_k(entries.where("split"), ["bucket"], ["size", "set_id"], k + 1, "place").drop("place")
     partners = entries.where(~F.col("split")).unionByName(smallest).select(
         "bucket",
@@ -107,7 +107,7 @@ def _compare(entries: DataFrame, threshold: float, k: int) -> DataFrame:
 
     leading = F.when(F.col("split"), F.col("common")).otherwise(F.slice("common", 1, F.size("bucket")))
     pairs = (
-        spread_join(entries, partners, "bucket", "set_id")
+        spread_join(entries, partners, ["bucket"], "set_id", fan_out=crowd)
         .where(once & (by_position >= needed) & (by_mask >= needed))
         # As a generator, the intersection is computed once instead of once for each test below.
         .withColumn("common", F.explode(F.array(F.array_intersect("items", "other_items"))))

@@ -34,7 +34,8 @@ class FeedField(NamedTuple):
 
     def is_readable(self) -> Column:
         """Whether the text has the right form and names a value that exists. Never null."""
-        return self.value().isNotNull() & F.col(self.source).rlike(rf"\A *{self.pattern} *\z")
+        exists = self.value() if self.data_type == "date" else F.col(self.source)
+        return exists.isNotNull() & F.col(self.source).rlike(rf"\A *{self.pattern} *\z")
 
 
 _ID = "[0-9]{1,18}"

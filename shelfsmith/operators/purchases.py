@@ -7,8 +7,9 @@ from shelfsmith.functions.calendar import within
 from shelfsmith.functions.keys import joined, product_label
 from shelfsmith.functions.numeric import cents
 from shelfsmith.functions.sales import is_retail_sale
+from shelfsmith.operators.joins import spread_join
 from shelfsmith.operators.masters import decode_seasons, product_attributes, with_season_status
-from shelfsmith.operators.ranges import SHELF, STORE_WEEK, WHOLE_SHELF, level_key
+from shelfsmith.operators.ranges import SHELF, STORE_WEEK, WHOLE_SHELF, by_week, level_key
 from shelfsmith.settings import DEFAULTS, Settings
 
 PURCHASE = ["member_id", "fiscal_week", "store_id", "ringing_store_id", "sold_status", "sku_id", "product_id"]
@@ -57,8 +58,8 @@ def tag_purchases(purchases: DataFrame, product_attrs: DataFrame, tags: DataFram
     The tags of a shelf and week, one per class, line and attribute type, are first packed into a map.
     Purchases are thus shuffled once instead of once per level.
     """
-    tag_by_part = F.struct(joined(":", "level", "level_key"), "range_tag")
-    shelves = tags.groupBy(SHELF_WEEK).agg(F.map_from_entries(F.collect_list(tag_by_part)).alias("tags"))
+    packed = F.map_from_entries(F.collect_list(F.struct(joined(":", "level", "level_key"), "range_tag")))
+    shelves = by_week(tags.groupBy("store_id", *SHELF, "fiscal_weeks").agg(packed.alias("tags")))
     filings = product_attributes(product_attrs, "product_type", "attr_type", "class_path", "line_path")
     lookups = {
         column: F.try_element_at("tags", joined(":", F.lit(level), level_key(level)))
@@ -83,16 +84,21 @@ def tag_lines(
     """Attach the whole shelf's tag, or null, to single member lines. ``pos_lines`` may be a stream."""
     known = decode_seasons(products.select("product_id", "div_no", "season_code"))
     known = known.join(product_attributes(product_attrs, "product_type").dropna(), "product_id", "left")
-    shelf_tags = tags.where(F.col("level") == WHOLE_SHELF).select(*SHELF_WEEK, "range_tag")
     line = ["ticket_id", "member_id", "store_id", "fiscal_week", "product_id", "sku_id", "units"]
     lines = member_lines(pos_lines, settings).select(line).join(known, "product_id")
     return (
         with_season_status(lines)
-        .join(shelf_tags, SHELF_WEEK, "left")
-        .select(*line, "product_type", F.col("range_tag").alias("type_tag"))
+        .join(shelf_tags(tags), SHELF_WEEK, "left")
+        .select(*line, "product_type", "type_tag")
     )
 
 
+def shelf_tags(tags: DataFrame) -> DataFrame:
+    """The ``type_tag`` of each whole shelf in a store and week."""
+    whole_shelves = by_week(tags.where(F.col("level") == WHOLE_SHELF))
+    return whole_shelves.select(*SHELF_WEEK, F.col("range_tag").alias("type_tag"))
+
+
 def shelf_offers(carried: DataFrame) -> DataFrame:
     """The distinct products that each shelf offered in a store and week."""
     return carried.where(F.col("product_label").isNotNull()).select(*SHELF_WEEK, "product_id").distinct()
@@ -110,7 +116,7 @@ def product_exposure(tagged: DataFrame, carried: DataFrame, settings: Settings =
         .groupBy("member_id", *SHELF_WEEK, "product_id")
         .agg(F.bool_or(F.col("units") > 0).alias("bought"))
     )
-    offered = chosen.select("member_id", *SHELF_WEEK).distinct().join(offers, SHELF_WEEK)
+    offered = spread_join(chosen.select("member_id", *SHELF_WEEK).distinct(), offers, SHELF_WEEK, "member_id")
     bought = chosen.where("bought").join(offers, [*SHELF_WEEK, "product_id"])
     return (
         offered.select("member_id", "product_id", F.lit(False).alias("bought"))

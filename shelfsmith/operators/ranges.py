@@ -2,6 +2,9 @@
 
 A shelf is a division, product type, season and season status. Its range in a store and week is
 described at four levels: the whole shelf, and split by class, by line and by attribute type.
+
+Shelves change slowly. The ranges of a store are therefore kept once, with the array of ``fiscal_weeks``
+in which they stood, and ``by_week`` spells that out. This shrinks the later steps about tenfold.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,9 +31,9 @@ def level_key(level: str) -> Column:
     return F.col(LEVELS[level]) if LEVELS[level] else F.lit("")
 
 
-def fingerprint(labels: str) -> Column:
-    """An array of distinct labels as sorted, comma-separated text; null if it is empty."""
-    return F.when(F.size(labels) > 0, F.concat_ws(",", F.sort_array(labels)))
+def fingerprint(labels: Column) -> Column:
+    """The distinct labels of a sorted array as comma-separated text; null if there are none."""
+    return F.nullif(F.concat_ws(",", F.array_distinct(labels)), F.lit(""))
 
 
 def carried_products(fact: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,18 +52,30 @@ def carried_products(fact: DataFrame, products: DataFrame, settings: Settings =
     )
 
 
-def weekly_ranges(carried: DataFrame) -> DataFrame:
-    """Fingerprint every range of ``carried_products``, all four levels in one aggregation."""
-    parts = F.array(*(F.struct(F.lit(code).alias("level"), level_key(code).alias("level_key")) for code in LEVELS))
+def store_ranges(carried: DataFrame) -> DataFrame:
+    """Fingerprint the ranges of ``carried_products`` at all four levels.
+
+    A shelf's products are collected once, which its own fingerprint needs anyway, and the finer levels
+    are cut from that array.
+    """
+    member = F.struct("product_label", *filter(None, LEVELS.values()))
     return (
-        carried.select("*", F.inline(parts))
+        carried.groupBy(*STORE_WEEK, *SHELF)
+        .agg(F.sort_array(F.collect_set(member)).alias("members"))
+        .groupBy("store_id", *SHELF, "members")
+        .agg(F.sort_array(F.collect_list("fiscal_week")).alias("fiscal_weeks"))
+        .select("*", F.inline(F.concat(*(_shelf_parts(level) for level in LEVELS))))
         .where(F.col("product_type").isNotNull() | ~F.col("level").isin("cls", "ln"))
-        .groupBy(*STORE_WEEK, *RANGE_GROUP)
-        .agg(F.collect_set("product_label").alias("labels"))
-        .select(*STORE_WEEK, *RANGE_GROUP, fingerprint("labels").alias("fingerprint"))
+        .select("store_id", "fiscal_weeks", *RANGE_GROUP, fingerprint(F.col("labels")).alias("fingerprint"))
     )
 
 
+def by_week(rows: DataFrame) -> DataFrame:
+    """One row per ``fiscal_week`` in place of the array ``fiscal_weeks``."""
+    week = F.explode("fiscal_weeks").alias("fiscal_week")
+    return rows.select(*(week if column == "fiscal_weeks" else column for column in rows.columns))
+
+
 def range_dictionary(ranges: DataFrame) -> DataFrame:
     """Number the distinct fingerprints of each group in text order, so that reruns agree."""
     return _numbered(_distinct_ranges(ranges))
@@ -80,7 +95,22 @@ def new_dictionary_entries(ranges: DataFrame, dictionary: DataFrame) -> DataFram
 def range_tags(ranges: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Replace fingerprints by their short tags, so that the long texts never travel with purchases."""
     tag = joined("_", "prefix", "range_no").alias("range_tag")
-    return ranges.join(dictionary, RANGE).select(*STORE_WEEK, *RANGE_GROUP, tag)
+    return ranges.join(dictionary, RANGE).select("store_id", "fiscal_weeks", *RANGE_GROUP, tag)
+
+
+def _shelf_parts(level: str) -> Column:
+    """The parts of a shelf's ``members`` at one level, each with its key and labels."""
+
+    def part(key: Column, members: Column) -> Column:
+        labels = members["product_label"].alias("labels")
+        return F.struct(F.lit(level).alias("level"), key.alias("level_key"), labels)
+
+    if not (column := LEVELS[level]):
+        return F.array(part(level_key(level), F.col("members")))
+    return F.transform(
+        F.array_distinct(f"members.{column}"),
+        lambda key: part(key, F.filter("members", lambda member: member[column].eqNullSafe(key))),
+    )
 
 
 def _distinct_ranges(ranges: DataFrame) -> DataFrame:

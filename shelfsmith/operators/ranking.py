@@ -38,7 +38,8 @@ def number_rows(rows: DataFrame, group_by: Sequence[str], order_by: Ordering, nu
 
     The rows are range-partitioned, so a large group spans many slices. A row's number is its position
     in its slice plus the size of the group's earlier slices. The sorted rows are stored, so that sizes
-    and positions stay consistent when tasks are retried. ``order_by`` must be a total order.
+    and positions stay consistent when tasks are retried. ``order_by`` must be a total order. Choosing the
+    ranges reads ``rows`` once more, so store a costly input first.
     """
     ordering = [*group_by, *order_by]
     placed = materialize(
@@ -67,7 +68,7 @@ def exact_quantiles(
     ``quantiles`` maps output columns to probabilities; ``value_count`` counts the values. Spark's
     ``percentile`` would hold all distinct values of a group in one task's memory.
     """
-    values = rows.select(*group_by, value).where(F.col(value).isNotNull())
+    values = materialize(rows.select(*group_by, value).where(F.col(value).isNotNull()), "values")
     ordered = number_rows(values, group_by, [value], "_number")
     counts = ordered.groupBy(*group_by).agg(F.count("*").alias("value_count"))
 

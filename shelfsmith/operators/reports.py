@@ -10,7 +10,8 @@ from shelfsmith.functions.seasons import STATUSES
 from shelfsmith.functions.stock import is_on_hand
 from shelfsmith.operators.joins import look_up_for_sum
 from shelfsmith.operators.masters import decode_seasons, with_season_status
-from shelfsmith.operators.ranges import STORE_WEEK, WHOLE_SHELF
+from shelfsmith.operators.purchases import shelf_tags
+from shelfsmith.operators.ranges import STORE_WEEK
 from shelfsmith.operators.ranking import number_rows
 from shelfsmith.operators.valuation import ADD, DROP, KEEP
 from shelfsmith.settings import DEFAULTS, Settings
@@ -74,8 +75,8 @@ def decision_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def tag_performance(tags: DataFrame, tagged: DataFrame) -> DataFrame:
     """For every whole-shelf range, where it stood and what members bought from it."""
     presence = (
-        tags.where(F.col("level") == WHOLE_SHELF)
-        .groupBy("range_tag")
+        shelf_tags(tags)
+        .groupBy(F.col("type_tag").alias("range_tag"))
         .agg(F.count("*").alias("store_weeks"), F.count_distinct("store_id").alias("store_count"))
     )
     trade = tagged.groupBy(F.col("type_tag").alias("range_tag")).agg(

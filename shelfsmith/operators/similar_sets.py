@@ -64,7 +64,7 @@ def similar_pairs(items: DataFrame, threshold: float, larger_than: int = 0) -> D
     buckets = materialize(_band_buckets(items.join(originals, "set_id"), threshold), "bands")
     smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
     candidates = (
-        spread_join(buckets, buckets.withColumnsRenamed(AS_OTHER), "bucket", "set_id")
+        spread_join(buckets, buckets.withColumnsRenamed(AS_OTHER), ["bucket"], "set_id")
         .where((F.col("set_id") < F.col("other_id")) & (smaller / larger >= threshold) & (larger > larger_than))
         .select(PAIR)
         .distinct()
@@ -94,11 +94,11 @@ def _part_of_set() -> Column:
 
 
 def _between_copies(matches: DataFrame, copies: DataFrame) -> DataFrame:
-    left = materialize(matches.join(copies, "original"), "matches")
+    left = matches.join(copies, "original")
     right = copies.withColumnsRenamed({**AS_OTHER, "original": "partner"})
     first, second = F.struct("set_id", "size"), F.struct(*(F.col(b).alias(a) for a, b in AS_OTHER.items()))
     return (
-        spread_join(left, right, "partner", "set_id")
+        spread_join(left, right, ["partner"], "set_id")
         .where((F.col("original") != F.col("partner")) | (F.col("set_id") < F.col("other_id")))
         .select(F.least(first, second).alias("low"), F.greatest(first, second).alias("high"), "shared")
         .select("low.set_id", "high.set_id", "low.size", "high.size", "shared")

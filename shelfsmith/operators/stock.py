@@ -38,7 +38,8 @@ def stocked_ranges(balances: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("product_id", product_of_sku())
         .join(labels, "product_id")
         .groupBy(*STORE_WEEK, "div_no")
-        .agg(F.collect_set("label").alias("labels"))
-        .withColumns({"product_count": F.size("labels").cast("bigint"), "fingerprint": fingerprint("labels")})
+        .agg(F.sort_array(F.collect_set("label")).alias("labels"))
+        .withColumn("product_count", F.size("labels").cast("bigint"))
+        .withColumn("fingerprint", fingerprint(F.col("labels")))
         .drop("labels")
     )

@@ -20,7 +20,8 @@ from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.schemas import WEEKLY_FACT, column_names
 
 SKU_PLACE = ["sku_id", "business_no", "div_no", "line_no", "subline_no", "class_no"]
-STORE_WEEK_SKU = ["store_id", "fiscal_week", "sku_id"]
+# The most selective key leads, because Spark's sorts compare the first key fastest.
+SKU_STORE_WEEK = ["sku_id", "store_id", "fiscal_week"]
 RECEIPT = ["sku_id", "store_id", "receipt_date", "week_end", "units", "cost_amt"]
 
 
@@ -51,7 +52,7 @@ def dated_receipts(daily_receipts: DataFrame, calendar: DataFrame, settings: Set
 
 def weekly_receipts(receipts: DataFrame, skus: DataFrame) -> DataFrame:
     """Units and cost of ``dated_receipts`` per store and week, in full under each place of a sku."""
-    totals = receipts.groupBy(STORE_WEEK_SKU).agg(
+    totals = receipts.groupBy(SKU_STORE_WEEK).agg(
         F.sum("units").alias("received_units"), cents(F.sum("cost_amt")).alias("received_cost")
     )
     return totals.join(skus, "sku_id").select(
@@ -62,7 +63,7 @@ def weekly_receipts(receipts: DataFrame, skus: DataFrame) -> DataFrame:
 def stock_counts(weekly_stock: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The year's stock by status for each store, week, count date and sku. Partial counts add up."""
     counted = weekly_stock.where(within("week_end", settings.history.stock))
-    return counted.groupBy(*STORE_WEEK_SKU, "week_end").agg(*status_totals())
+    return counted.groupBy(*SKU_STORE_WEEK, "week_end").agg(*status_totals())
 
 
 def weekly_stock_by_status(counts: DataFrame, skus: DataFrame) -> DataFrame:
@@ -87,8 +88,10 @@ def weekly_units_sold(pos_lines: DataFrame, settings: Settings = DEFAULTS) -> Da
         & F.col("sku_id").isNotNull()
     )
     units = F.when(F.col("units") == 0, 1).otherwise(F.col("units"))
-    return lines.groupBy(STORE_WEEK_SKU).agg(
-        F.count("*").alias("line_count"), F.sum(units).alias("sold_units")
+    return (
+        lines.groupBy(SKU_STORE_WEEK)
+        .agg(F.count("*").alias("line_count"), F.sum(units).alias("sold_units"))
+        .select("store_id", "fiscal_week", "sku_id", "line_count", "sold_units")
     )
 
 
@@ -105,13 +108,13 @@ def weekly_sku_fact(
         .select("product_id", "div_no", "item_no", "list_price")
         .join(product_attributes(product_attrs, "product_type", "attr_type"), "product_id", "left")
     )
-    received = receipts.groupBy(STORE_WEEK_SKU).agg(
+    received = receipts.groupBy(SKU_STORE_WEEK).agg(
         F.sum("received_units").alias("received_units"), cents(F.sum("received_cost")).alias("received_cost")
     )
     flows = {name: or_zero(name) for name in ("sold_units", "received_units", "received_cost")}
     return (
-        stock.join(sold, STORE_WEEK_SKU, "left")
-        .join(received, STORE_WEEK_SKU, "left")
+        stock.join(sold, SKU_STORE_WEEK, "left")
+        .join(received, SKU_STORE_WEEK, "left")
         .withColumn("product_id", product_of_sku())
         .join(listed, ["product_id", "div_no"], "left")
         .withColumns({**flows, "class_path": class_path(), "line_path": line_path()})

@@ -152,11 +152,14 @@ def _normal_equations(x: np.ndarray, y: np.ndarray, windows: Windows) -> np.ndar
     )
     scatter -= sums[:, None] * (sums / (stop - start))
 
+    # A price that does not move within a window has coefficient 0, which an infinite pivot yields.
+    moves = (np.abs(np.diff(x.T, prepend=x[:1].T)) > TOLERANCE**2).cumsum(axis=1)
+    constant = moves.take(stop - 1, axis=1) == moves.take(start, axis=1)
     floor = max(np.square(values[:width]).sum(), 1.0) / MAX_CONDITION
     reliable = np.ones(len(determined), dtype=bool)
     for column in range(width):
-        reliable &= scatter[column, column] > floor
-        pivot = np.where(reliable, scatter[column, column], np.inf)
+        reliable &= constant[column] | (scatter[column, column] > floor)
+        pivot = np.where(reliable & ~constant[column], scatter[column, column], np.inf)
         row = scatter[column] / pivot
         scatter -= scatter[:, column, None] * row
         scatter[column], scatter[:, column], scatter[column, column] = row, row, -1 / pivot

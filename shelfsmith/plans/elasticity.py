@@ -65,7 +65,7 @@ class ElasticityPlan:
 
     @cached_property
     def fits(self) -> DataFrame:
-        return materialize(elasticity.best_windows(self.grid, self.settings), "fits")
+        return elasticity.best_windows(self.grid, self.settings)
 
     @cached_property
     def pairs(self) -> DataFrame:

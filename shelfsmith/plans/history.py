@@ -54,7 +54,7 @@ class HistoryPlan:
 
     @cached_property
     def ranges(self) -> DataFrame:
-        return materialize(ranges.weekly_ranges(self.carried), "ranges")
+        return materialize(ranges.store_ranges(self.carried), "ranges")
 
     @cached_property
     def dictionary(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,12 @@ class Scope:
     stores: int | DataFrame | None = None
     divisions: tuple[int, ...] | None = None
 
+    def store_ids(self, spark: SparkSession) -> DataFrame | None:
+        """The stores as a DataFrame, or None for all."""
+        if isinstance(self.stores, int):
+            return spark.range(self.stores, self.stores + 1, numPartitions=1).toDF("store_id")
+        return self.stores
+
     def of_stores(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``store_id`` is in scope."""
         if self.stores is None:

@@ -52,17 +52,17 @@ def carried_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_store_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of each store's weekly ranges by product type, class, line and attribute."""
-    return ranges.weekly_ranges(_plan(spark, folder).carried)
+    return ranges.by_week(ranges.store_ranges(_plan(spark, folder).carried))
 
 
 def range_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """A short, repeatable number and prefix for every distinct range."""
-    return ranges.range_dictionary(weekly_store_ranges(spark, folder))
+    return ranges.range_dictionary(ranges.store_ranges(_plan(spark, folder).carried))
 
 
 def store_week_range_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's weekly ranges as short dictionary tags."""
-    return _plan(spark, folder).tags
+    return ranges.by_week(_plan(spark, folder).tags)
 
 
 def member_week_purchases(spark: SparkSession, folder: str) -> DataFrame:

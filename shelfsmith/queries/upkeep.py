@@ -48,6 +48,7 @@ def upsert_current_prices(spark: SparkSession, folder: str) -> DataFrame:
 def extend_range_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Store the dictionary of the year's first half, then add the later ranges without renumbering."""
     ranges, out = HistoryPlan(Warehouse(spark, folder)).ranges, new_folder(spark, "upkeep")
-    early = F.col("fiscal_week") <= END_OF_FIRST_HALF
-    upkeep.extend_dictionary(ranges.where(early), out, "first_half")
-    return upkeep.extend_dictionary(ranges.where(~early), out, "later_weeks")
+    early = ranges.where(F.array_min("fiscal_weeks") <= END_OF_FIRST_HALF)
+    late = ranges.where(F.array_max("fiscal_weeks") > END_OF_FIRST_HALF)
+    upkeep.extend_dictionary(early, out, "first_half")
+    return upkeep.extend_dictionary(late, out, "later_weeks")

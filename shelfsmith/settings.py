@@ -148,7 +148,10 @@ DEFAULTS = Settings()
 
 def _overridden(current: Any, change: Any) -> Any:
     if not is_dataclass(current):
-        return tuple(_overridden(None, item) for item in change) if isinstance(change, list) else change
+        value = tuple(_overridden(None, item) for item in change) if isinstance(change, list) else change
+        if current is not None and type(value) is not type(current):
+            raise ValueError(f"expected a value like {current!r}, not {change!r}")
+        return value
     if not isinstance(change, Mapping):
         raise ValueError(f"{type(current).__name__} needs a table of settings, not {change!r}")
     if unknown := change.keys() - {field.name for field in fields(current)}:

@@ -30,7 +30,8 @@ def read_csv(spark: SparkSession, path: str, schema: str, null_text: str = "") -
     # An unquoted empty field is always null. With the default null token the quoted empty text would
     # be null too, so the token is set to something that no file holds.
     options = {**_DIALECT, "nullValue": null_text or uuid.uuid4().hex}
-    reader = spark.read.schema(schema).options(**options)
+    # By default this character is NUL, which would then vanish from quoted text.
+    reader = spark.read.schema(schema).options(**options, charToEscapeQuoteEscaping='"')
     return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 

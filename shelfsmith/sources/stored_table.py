@@ -1,5 +1,6 @@
 """Partitioned Parquet tables that jobs keep current, rewriting only the partitions that change."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -25,12 +26,12 @@ class Layout:
     expression: str
 
 
-def by_week(column: str) -> Layout:
+def weekly(column: str) -> Layout:
     """One partition per value of a week column."""
     return Layout(column, column)
 
 
-def by_hash(*columns: str, buckets: int = 8) -> Layout:
+def hashed(*columns: str, buckets: int = 8) -> Layout:
     """A fixed number of hash buckets, which a table must keep for life. A bucket may span many files."""
     return Layout("bucket", f"cast(pmod(xxhash64({', '.join(columns)}), {buckets}) as int)")
 
@@ -66,6 +67,11 @@ class StoredTable:
         """The partitions into which ``rows`` fall."""
         return rows.agg(F.collect_set(F.expr(self.layout.expression))).first()[0]
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows``, which must not be read from this table, its whole content."""
+        self._finish_stopped_change()
+        self.replace_partitions(rows, list(self._stored_partitions()))
+
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[int]) -> None:
         """Make ``rows``, which must not be read from this table, the whole content of ``partitions``."""
         self._overwrite(self._laid_out(rows), partitions)
@@ -82,7 +88,7 @@ class StoredTable:
             self.replace_partitions(rows, partitions)
             return
         others = self.read(partitions).join(scope, scope.columns, "left_anti")
-        self._stage_and_publish("replace", others.unionByName(rows.select(others.columns)), partitions)
+        self._stage_and_publish(uuid.uuid4().hex, others.unionByName(rows.select(others.columns)), partitions)
 
     def merge(self, batch: str, delta: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold ``delta`` into the table, exactly once per ``batch`` name.
@@ -90,38 +96,42 @@ class StoredTable:
         ``combine`` receives the stored rows of the touched partitions together with ``delta`` and
         reduces them to one row per key.
         """
-        if self.has_merged(batch):
+        if self.is_applied(batch):
             return
         partitions = self.partitions_of(delta) if self._stored_partitions() else []
         stored = self.read(partitions)
         self._stage_and_publish(batch, combine(stored.unionByName(delta.select(stored.columns))), partitions)
 
-    def has_merged(self, batch: str) -> bool:
+    def is_applied(self, batch: str) -> bool:
         """Whether a batch is in the table."""
         self._finish_stopped_change()
-        return bool(files.children(self.spark, f"{self.path}/_applied/{checked_name(batch)}"))
+        return files.exists(self.spark, self._marker(batch))
+
+    def mark_applied(self, batch: str) -> None:
+        """Record that a batch is in the table."""
+        files.touch(self.spark, self._marker(batch))
+
+    def _marker(self, batch: str) -> str:
+        return f"{self.path}/_applied/{checked_name(batch)}"
 
     def _stage_and_publish(self, batch: str, rows: DataFrame, partitions: Sequence[int]) -> None:
         stage = files.OwnFolder(self.spark, f"{self.path}/_staged", batch)
-        self._laid_out(rows).unionByName(self._tombstones(partitions), True).write.parquet(stage.path)
-        self._publish(stage.path, partitions)
+        # A stage names the partitions that it replaces by holding a tombstone for each.
+        staged = self._laid_out(rows).unionByName(self._tombstones(partitions), allowMissingColumns=True)
+        staged.write.parquet(stage.path)
+        self._publish(batch, stage.path, partitions)
         stage.remove()
 
     def _finish_stopped_change(self) -> None:
         for name in files.children(self.spark, f"{self.path}/_staged"):
-            stage = f"{self.path}/_staged/{name}"
-            if files.is_complete(self.spark, stage) and not files.exists(self.spark, self._receipt(stage)):
-                # A stage holds a tombstone for every partition that it replaces.
+            batch, stage = name.partition(".")[0], f"{self.path}/_staged/{name}"
+            if files.is_complete(self.spark, stage) and not files.exists(self.spark, self._marker(batch)):
                 listed = self._scan(stage).where(_TOMBSTONE).agg(F.collect_set(self.layout.column))
-                self._publish(stage, listed.first()[0])
+                self._publish(batch, stage, listed.first()[0])
 
-    def _publish(self, stage: str, partitions: Sequence[int]) -> None:
+    def _publish(self, batch: str, stage: str, partitions: Sequence[int]) -> None:
         self._overwrite(self._scan(stage).where(~F.col(_TOMBSTONE)), partitions)
-        files.touch(self.spark, self._receipt(stage))
-
-    def _receipt(self, stage: str) -> str:
-        batch, attempt = stage.rsplit("/", 1)[1].rsplit(".", 1)
-        return f"{self.path}/_applied/{batch}/{attempt}"
+        self.mark_applied(batch)
 
     def _overwrite(self, rows: DataFrame, partitions: Sequence[int]) -> None:
         at_risk = self._stored_partitions().intersection(partitions)

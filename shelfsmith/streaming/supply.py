@@ -10,7 +10,7 @@ from shelfsmith.operators.joins import add_up
 from shelfsmith.operators.masters import fiscal_weeks
 from shelfsmith.operators.weekly_fact import RECEIPT
 from shelfsmith.sources.batch_log import BatchLog
-from shelfsmith.sources.stored_table import StoredTable, by_hash, by_week
+from shelfsmith.sources.stored_table import StoredTable, hashed, weekly
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.streaming.loads import for_each_load
 
@@ -45,7 +45,7 @@ def append_distinct_receipts(receipts: DataFrame, warehouse: Warehouse, out: str
 
 def maintain_latest_on_hand(stock_rows: DataFrame, out: str) -> DataFrame:
     """The latest known stock of every product in every store."""
-    table = StoredTable(stock_rows.sparkSession, f"{out}/latest_on_hand", LATEST_ON_HAND, by_hash("store_id"))
+    table = StoredTable(stock_rows.sparkSession, f"{out}/latest_on_hand", LATEST_ON_HAND, hashed("store_id"))
 
     def apply(load: DataFrame, batch: str) -> None:
         table.merge(batch, stock.on_hand_rows(load), stock.latest_on_hand)
@@ -60,7 +60,7 @@ def maintain_stocked_ranges(stock_rows: DataFrame, warehouse: Warehouse, out: st
     A late negative row can take a sku out of a range again. Sku balances are therefore kept as well, and
     the fingerprints of the weeks that a load touches are derived from them afresh.
     """
-    spark, layout = stock_rows.sparkSession, by_week("fiscal_week")
+    spark, layout = stock_rows.sparkSession, weekly("fiscal_week")
     balances = StoredTable(spark, f"{out}/sku_balances", SKU_BALANCES, layout)
     table = StoredTable(spark, f"{out}/stocked_ranges", STOCKED_RANGES, layout)
 

@@ -1,12 +1,12 @@
 """Fixtures. ``TEST_DATA_DIR`` names the folder that holds the sample warehouses."""
 
 import os
-from functools import cache
 
 import pytest
 
 from shelfsmith import Warehouse, build_session
 from tests.support.expected import Expected
+from tests.support.tables import write_roughened_copy
 
 
 @pytest.fixture(scope="session")
@@ -31,20 +31,17 @@ def data_dir():
 
 
 @pytest.fixture(scope="session")
-def expected_in(data_dir):
-    """The expected results for a sample warehouse, by its folder name."""
-    return cache(lambda sample: Expected.of_folder(f"{data_dir}/{sample}"))
+def warehouse(spark, data_dir, tmp_path_factory):
+    """A sample warehouse made harder: more nulls and repeats, odd text and hot keys."""
+    folder = tmp_path_factory.mktemp("warehouse")
+    write_roughened_copy(f"{data_dir}/sf0.01", folder)
+    return Warehouse(spark, str(folder))
 
 
 @pytest.fixture(scope="session")
-def warehouse(spark, data_dir):
-    return Warehouse(spark, f"{data_dir}/sf0.01")
-
-
-@pytest.fixture(scope="session")
-def expected(expected_in):
+def expected(warehouse):
     """The expected results for ``warehouse``."""
-    return expected_in("sf0.01")
+    return Expected.of_folder(warehouse.folder)
 
 
 @pytest.fixture

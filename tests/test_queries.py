@@ -1,6 +1,6 @@
-"""Every query with an exact result returns it on the sample warehouses."""
+"""Every query with an exact result returns it."""
 
-import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,9 +12,23 @@ from tests.support.expected import SEARCHES
 EXACT = [name for name in QUERIES if name in definitions.names() or name in SEARCHES]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, warehouse):
+    """The selected queries, run a few at a time: on small data each mostly waits for Spark to plan."""
+    selected = [item for item in request.session.items if item.originalname == "test_matches_definition"]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda name: QUERIES[name](spark, warehouse.folder).toArrow(), name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXACT)
-@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
-def test_query_matches_its_definition(spark, data_dir, expected_in, sample, name):
-    if not os.path.isdir(f"{data_dir}/{sample}"):
-        pytest.skip(f"there is no sample warehouse {sample}")
-    assert_same_rows(QUERIES[name](spark, f"{data_dir}/{sample}"), expected_in(sample)[name])
+def test_matches_definition(results, expected, name):
+    assert expected[name].num_rows > 0 or name == "near_identical_store_ranges"
+    assert_same_rows(results[name].result(), expected[name])
+
+
+def test_a_definition_expands_to_one_statement(expected):
+    assert definitions.is_self_contained("best_donor_stores")
+    assert not definitions.is_self_contained("optimize_store_ranges")
+    assert_same_rows(expected.sql(definitions.statement("best_donor_stores")), expected["best_donor_stores"])
