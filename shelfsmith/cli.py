@@ -70,12 +70,16 @@ class Commands:
 
     def score_store(self, store: int, divisions: str, unit: int) -> None:
         """Run every stage for one store."""
-        scoring.score_store(self.warehouse, self.out, store, scoring.Request.parse(divisions, unit), self.settings)
+        scoring.score_store(
+            self.warehouse, self.out, store, scoring.Request.parse(divisions, unit), self.settings
+        )
 
     def score_stores(self, divisions: list[str], unit: int, exclude: Sequence[int]) -> None:
         """Score all listed stores that are not finished yet, for some division groups."""
         for group in divisions:
-            scoring.score_stores(self.warehouse, self.out, scoring.Request.parse(group, unit), self.settings, exclude)
+            scoring.score_stores(
+                self.warehouse, self.out, scoring.Request.parse(group, unit), self.settings, exclude
+            )
 
     def score_chain(self) -> None:
         """Score every store and division group anew, and count what changed."""
@@ -83,7 +87,9 @@ class Commands:
 
     def merge_load(self, start: date, end: date) -> None:
         """Merge the rows loaded from START until before END into the weekly sku fact."""
-        upkeep.merge_into_fact(self.warehouse.loaded_between(start, end), self.out, f"{start}_{end}", self.settings)
+        upkeep.merge_into_fact(
+            self.warehouse.loaded_between(start, end), self.out, f"{start}_{end}", self.settings
+        )
 
     def extend_dictionary(self, batch: str) -> None:
         """Number the unseen ranges of the fact that merge-load maintains."""
@@ -104,7 +110,9 @@ class Commands:
             case "class-demand":
                 sales.maintain_class_demand(rows, warehouse, out, self.settings)
             case "tagged-lines":
-                sales.append_tagged_lines(rows, warehouse, tagging.read_range_tags(self.spark, out), out, self.settings)
+                sales.append_tagged_lines(
+                    rows, warehouse, tagging.read_range_tags(self.spark, out), out, self.settings
+                )
             case "receipts":
                 supply.append_distinct_receipts(rows, warehouse, out)
             case "latest-on-hand":
@@ -166,7 +174,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Check the arguments, start Spark and run one command."""
     arguments = vars(build_parser().parse_args(argv))
     overrides = arguments.pop("settings")
-    settings = Settings.from_toml(overrides.read_text("utf-8") if overrides else "", SEASONS[arguments.pop("season")])
+    settings = Settings.from_toml(
+        overrides.read_text("utf-8") if overrides else "", SEASONS[arguments.pop("season")]
+    )
     spark = build_session(conf=dict(option.split("=", 1) for option in arguments.pop("conf")))
     commands = Commands(spark, Warehouse(spark, arguments.pop("warehouse")), arguments.pop("out"), settings)
     arguments.pop("method")(commands, **arguments)

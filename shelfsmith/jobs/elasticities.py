@@ -12,7 +12,7 @@ from shelfsmith.plans.scope import Scope
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.csv_files import export_csv, read_csv
 from shelfsmith.sources.schemas import ELASTICITY_DATA, ELASTICITY_PAIRS
-from shelfsmith.sources.stored_table import StoredTable, hashed
+from shelfsmith.sources.stored_table import StoredTable
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.wide_csv import read_wide_tables, write_wide_tables
 
@@ -22,7 +22,7 @@ MISSING = "null"
 
 def elasticity_table(spark: SparkSession, out: str) -> StoredTable:
     """The stored elasticity data."""
-    return StoredTable(spark, f"{out}/elasticity_data", ELASTICITY_DATA, hashed("store_id"))
+    return StoredTable.by_store(spark, f"{out}/elasticity_data", ELASTICITY_DATA)
 
 
 def export_elasticity_data(

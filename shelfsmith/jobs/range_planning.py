@@ -14,7 +14,7 @@ from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources import files
 from shelfsmith.sources.csv_files import export_csv, read_csv
 from shelfsmith.sources.schemas import RANGE_DECISIONS, STORE_PRODUCTS
-from shelfsmith.sources.stored_table import StoredTable, hashed
+from shelfsmith.sources.stored_table import StoredTable
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.workspace import materialize
 
@@ -64,7 +64,7 @@ def optimize_store_ranges(spark: SparkSession, out: str, settings: Settings = DE
 def season_table(spark: SparkSession, out: str, settings: Settings = DEFAULTS) -> StoredTable:
     """The table in which a season's ``labelled`` decisions accumulate."""
     schema = f"{RANGE_DECISIONS}, bu_no int, season string"
-    return StoredTable(spark, f"{out}/decisions_{settings.season.name}", schema, hashed("store_id"))
+    return StoredTable.by_store(spark, f"{out}/decisions_{settings.season.name}", schema)
 
 
 def labelled(decisions: DataFrame, settings: Settings, bu_no: int | None = None) -> DataFrame:

@@ -34,7 +34,9 @@ def tag_member_purchases(warehouse: Warehouse, out: str, settings: Settings = DE
         plan.dictionary = stored("range_dictionary", lambda: plan.dictionary)
         plan.tags = stored("range_tags", lambda: plan.tags)
 
-    _, plan.purchases = together(spark, trace_ranges, lambda: stored("member_purchases", lambda: plan.purchases))
+    _, plan.purchases = together(
+        spark, trace_ranges, lambda: stored("member_purchases", lambda: plan.purchases)
+    )
     return stored("tagged_purchases", lambda: plan.tagged)
 
 

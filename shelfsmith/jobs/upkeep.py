@@ -16,14 +16,14 @@ from shelfsmith.plans.history import HistoryPlan
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.batch_log import BatchLog
 from shelfsmith.sources.schemas import CURRENT_PRICES, RANGE_DICTIONARY, WEEKLY_FACT
-from shelfsmith.sources.stored_table import StoredTable, hashed, weekly
+from shelfsmith.sources.stored_table import StoredTable
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.workspace import materialize
 
 
 def fact_table(spark: SparkSession, out: str) -> StoredTable:
     """The maintained weekly sku fact."""
-    return StoredTable(spark, f"{out}/current_sku_fact", WEEKLY_FACT, weekly("fiscal_week"))
+    return StoredTable.by_week(spark, f"{out}/current_sku_fact", WEEKLY_FACT)
 
 
 def merge_into_fact(load: Warehouse, out: str, batch: str, settings: Settings = DEFAULTS) -> None:
@@ -41,7 +41,9 @@ def merge_into_fact(load: Warehouse, out: str, batch: str, settings: Settings =
 
     def summarise(name: str) -> list[int]:
         # Sorted by week, the files' statistics let later loads skip the weeks that they do not touch.
-        return table.partitions_of(logs[name].add(batch, lambda: summaries[name].sortWithinPartitions("fiscal_week")))
+        return table.partitions_of(
+            logs[name].add(batch, lambda: summaries[name].sortWithinPartitions("fiscal_week"))
+        )
 
     weeks = sorted(set().union(*together(spark, *(partial(summarise, name) for name in summaries))))
     stock, sold, receipts = (log.read().where(F.col("fiscal_week").isin(weeks)) for log in logs.values())
@@ -57,13 +59,15 @@ def backfill_fact(
 ) -> DataFrame:
     """Merge the warehouse's history in loads that are split at ``cutoffs``; return the fact."""
     for start, end in pairwise([None, *sorted(cutoffs), None]):
-        merge_into_fact(warehouse.loaded_between(start, end), out, f"{start or 'first'}_{end or 'last'}", settings)
+        merge_into_fact(
+            warehouse.loaded_between(start, end), out, f"{start or 'first'}_{end or 'last'}", settings
+        )
     return fact_table(warehouse.spark, out).read()
 
 
 def price_table(spark: SparkSession, out: str) -> StoredTable:
     """The newest price of every store and sku."""
-    return StoredTable(spark, f"{out}/current_prices", CURRENT_PRICES, hashed("store_id"))
+    return StoredTable.by_store(spark, f"{out}/current_prices", CURRENT_PRICES)
 
 
 def upsert_prices(accepted: DataFrame, out: str, batch: str) -> None:

@@ -1,5 +1,7 @@
 """Jobs that separate usable source rows from those that need attention."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,9 +50,9 @@ def validate_pos_lines(warehouse: Warehouse, out: str) -> DataFrame:
 
 def read_valid_lines(spark: SparkSession, out: str, period: Period | None = None) -> DataFrame:
     """The validated lines. A period opens only its months' folders, whose files are sorted by date."""
-    lines = spark.read.schema(f"{schemas.WAREHOUSE['pos_lines']}, tran_month int").parquet(f"{out}/valid_lines")
+    schema = f"{schemas.WAREHOUSE['pos_lines']}, tran_month int"
+    lines = spark.read.schema(schema).parquet(f"{out}/valid_lines")
     if period:
-        lines = lines.where(within("tran_date", period) & (F.col("tran_month") >= month_number(F.lit(period.first))))
-        if period.last:
-            lines = lines.where(F.col("tran_month") <= month_number(F.lit(period.last)))
+        first, last = (month_number(F.lit(day)) for day in (period.first, period.last or date.max))
+        lines = lines.where(F.col("tran_month").between(first, last) & within("tran_date", period))
     return lines.drop("tran_month")

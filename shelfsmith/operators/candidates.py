@@ -92,7 +92,9 @@ def purchases_elsewhere(
     return (
         spread_join(bought, weights, ["member_id"], salt="product_id")
         .where(F.col("source_store_id") != F.col("store_id"))
-        .select(*STORE_PRODUCT, "member_id", "source_store_id", (F.col("units") * F.col("count")).alias("units"))
+        .select(
+            *STORE_PRODUCT, "member_id", "source_store_id", (F.col("units") * F.col("count")).alias("units")
+        )
     )
 
 
@@ -171,7 +173,9 @@ def eligible_products(
 
 def donor_offers(eligible: DataFrame, similar_stores: DataFrame, units: DataFrame) -> DataFrame:
     """For each eligible product, the ``product_units`` of every similar store that sells it."""
-    donors = similar_stores.select("store_id", F.col("similar_store_id").alias("donor_store_id"), "member_count")
+    donors = similar_stores.select(
+        "store_id", F.col("similar_store_id").alias("donor_store_id"), "member_count"
+    )
     return (
         eligible.select(STORE_PRODUCT)
         .join(donors.distinct(), "store_id")

@@ -149,9 +149,10 @@ def _within_reach(waiting: DataFrame, limit: int) -> DataFrame:
     ``limit`` products of its class have the same profit and a lower id.
     """
     leaders = top_k(waiting, RUN_CLASS, [F.desc("potential_profit"), "product_id"], limit, "_rank")
-    floors = leaders.groupBy(RUN_CLASS).agg((F.min("potential_profit") * (1 - 2 * picking.TIE)).alias("floor"))
-    close = waiting.join(floors, RUN_CLASS).where(F.col("potential_profit") >= F.col("floor"))
-    return top_k(close, [*RUN_CLASS, "potential_profit"], ["product_id"], limit, "_rank").select(waiting.columns)
+    floor = (F.min("potential_profit") * (1 - 2 * picking.TIE)).alias("floor")
+    close = waiting.join(leaders.groupBy(RUN_CLASS).agg(floor), RUN_CLASS)
+    close = close.where(F.col("potential_profit") >= F.col("floor")).drop("floor")
+    return top_k(close, [*RUN_CLASS, "potential_profit"], ["product_id"], limit, "_rank").drop("_rank")
 
 
 def _after(waiting: DataFrame, picks: DataFrame, factors: DataFrame) -> DataFrame:

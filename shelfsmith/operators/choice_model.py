@@ -86,7 +86,9 @@ def fit_choice_model(choices: DataFrame, options: DataFrame, steps: int = 4) ->
 def choice_log_loss(model: ChoiceModel, choices: DataFrame, options: DataFrame) -> DataFrame:
     """Per division, the mean log loss on ``choices`` of the model and of picking blindly from the range."""
     offered = model.with_appeal(options)
-    styles = offered.groupBy("type_tag", "style").agg(F.sum("appeal").alias("appeal"), F.count("*").alias("size"))
+    styles = offered.groupBy("type_tag", "style").agg(
+        F.sum("appeal").alias("appeal"), F.count("*").alias("size")
+    )
     weight = F.col("appeal") * F.col("taste")
     ranges = (
         model.with_taste(choices.select("member_id", "type_tag").distinct().join(styles, "type_tag"))
@@ -113,8 +115,14 @@ def swap_weakest(model: ChoiceModel, data: ChoiceData, week: int) -> DataFrame:
     """
     current = data.shelves.where(F.col("fiscal_week") == week).join(data.options, "type_tag")
     current = materialize(model.with_appeal(current.select(*STORE_SHELF, "product_id", "style")), "current")
-    ladder = number_rows(current.drop("store_id").distinct(), SHELF, [F.desc("appeal"), "product_id"], "place")
-    held = current.select(*STORE_SHELF, "product_id").join(ladder, [*SHELF, "product_id"]).select(*STORE_SHELF, "place")
+    ladder = number_rows(
+        current.drop("store_id").distinct(), SHELF, [F.desc("appeal"), "product_id"], "place"
+    )
+    held = (
+        current.select(*STORE_SHELF, "product_id")
+        .join(ladder, [*SHELF, "product_id"])
+        .select(*STORE_SHELF, "place")
+    )
     held = materialize(held, "held")
 
     # The best place that a store lacks is the first, or follows one that it holds.
@@ -129,10 +137,14 @@ def swap_weakest(model: ChoiceModel, data: ChoiceData, week: int) -> DataFrame:
     old = held.join(swaps, STORE_SHELF, "left").select(*STORE_SHELF, "place", F.lit(True), stays)
     new = swaps.select(*STORE_SHELF, "enters", F.lit(False), F.lit(True))
     places = old.union(new).toDF(*STORE_SHELF, "place", "current", "proposed")
-    return places.join(ladder, [*SHELF, "place"]).select(*STORE_SHELF, "product_id", "style", "current", "proposed")
+    return places.join(ladder, [*SHELF, "place"]).select(
+        *STORE_SHELF, "product_id", "style", "current", "proposed"
+    )
 
 
-def predict_demand(model: ChoiceModel, data: ChoiceData, proposal: DataFrame, capture: float = 0.5) -> DataFrame:
+def predict_demand(
+    model: ChoiceModel, data: ChoiceData, proposal: DataFrame, capture: float = 0.5
+) -> DataFrame:
     """Weekly member purchases of each product of a proposal, under the current and the proposed range.
 
     Tills do not show who left without buying, so the share of interested members that today's range wins,
@@ -160,7 +172,9 @@ def predict_demand(model: ChoiceModel, data: ChoiceData, proposal: DataFrame, ca
         )
     )
     demand = {
-        f"{side}_demand": or_zero(F.when(F.col(side), F.col("appeal") * F.col(f"{side}_pull") / F.col("weeks")))
+        f"{side}_demand": or_zero(
+            F.when(F.col(side), F.col("appeal") * F.col(f"{side}_pull") / F.col("weeks"))
+        )
         for side in ("current", "proposed")
     }
     change = F.when(~F.col("current"), "added").when(~F.col("proposed"), "dropped").otherwise("kept")

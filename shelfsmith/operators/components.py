@@ -11,7 +11,7 @@ from shelfsmith.sources.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For a two-column list of edges, each ``node`` that is not its component's lowest, with that ``root``."""
+    """For two-column edges, each ``node`` but its component's lowest, with that lowest one as ``root``."""
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = materialize(links.where(F.col("high") > F.col("low")).distinct(), "links")

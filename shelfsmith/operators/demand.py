@@ -36,7 +36,9 @@ def total_demand(rows: DataFrame) -> DataFrame:
 
 def elasticity_data(demand: DataFrame, intervals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each row of ``class_week_demand`` with the class price in force, null before the first price."""
-    changes = intervals.withColumns({"div_no": F.col("div_no").try_cast("int"), "cal_week": F.col("start_week")})
+    changes = intervals.withColumns(
+        {"div_no": F.col("div_no").try_cast("int"), "cal_week": F.col("start_week")}
+    )
     return value_as_of(demand, changes, ["store_id", *CLASS], "cal_week", "log_price").select(
         *STORE_CLASS_WEEK,
         division_group(settings.chain.joint_divisions).alias("div_group"),

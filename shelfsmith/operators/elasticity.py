@@ -42,7 +42,9 @@ def price_matrix(data: DataFrame) -> DataFrame:
         .repartition(shuffle_width(data.sparkSession), *RUN)
         .withColumn("price_classes", F.sort_array(F.collect_set("class_key").over(run)))
         .withColumn("week", F.collect_list(F.struct("class_key", "log_price")).over(week))
-        .withColumn("prices", F.when(repeated, F.raise_error(complaint)).otherwise(F.map_from_entries("week")))
+        .withColumn(
+            "prices", F.when(repeated, F.raise_error(complaint)).otherwise(F.map_from_entries("week"))
+        )
         .withColumn("log_prices", F.transform("price_classes", lambda key: F.try_element_at("prices", key)))
         .select(*RUN, "cal_week", "class_key", "log_units", "price_classes", "log_prices")
     )
@@ -103,7 +105,9 @@ def elasticity_pairs(screen: DataFrame, fits: DataFrame) -> DataFrame:
         screen.withColumn("matrix_columns", F.collect_list(column).over(Window.partitionBy(*RUN)))
         .join(fits, [*RUN, "class_key"], "left")
         .select("*", F.inline("matrix_columns"))
-        .select("store_id", "class_key", "price_class", "div_group", fitted.otherwise(0.0).alias("elasticity"))
+        .select(
+            "store_id", "class_key", "price_class", "div_group", fitted.otherwise(0.0).alias("elasticity")
+        )
     )
 
 
@@ -174,7 +178,9 @@ def pooled_elasticity(pos_lines: DataFrame, products: DataFrame, settings: Setti
         .groupBy(*STORE_PRODUCT, "fiscal_week")
         .agg(F.ln(F.sum("units")).alias("y"), F.ln(mean_price).alias("x"))
         .groupBy(STORE_PRODUCT)
-        .agg(F.count("*").alias("weeks"), F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"))
+        .agg(
+            F.count("*").alias("weeks"), F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx")
+        )
         .join(apparel_classes(products, settings.chain), "product_id")
         .groupBy(CLASS)
         .agg(F.sum("weeks").alias("observations"), slope.alias("elasticity"))
@@ -201,7 +207,9 @@ def _class_histories(data: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _search(grid: DataFrame, fit: Callable[..., pa.Table], schema: pa.Schema, settings: Settings) -> DataFrame:
+def _search(
+    grid: DataFrame, fit: Callable[..., pa.Table], schema: pa.Schema, settings: Settings
+) -> DataFrame:
     min_weeks, include_last = settings.elasticity.min_window_weeks, settings.elasticity.include_last_week
 
     def fit_run(rows: pa.Table) -> pa.Table:

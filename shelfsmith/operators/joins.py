@@ -39,7 +39,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def look_up_for_sum(facts: DataFrame, master: DataFrame, key: str, measure: str, how: str = "inner") -> DataFrame:
+def look_up_for_sum(
+    facts: DataFrame, master: DataFrame, key: str, measure: str, how: str = "inner"
+) -> DataFrame:
     """Join facts to a master table on the way to a sum of ``measure``.
 
     A master that is small enough is broadcast, so the facts are not shuffled. Otherwise the facts are
@@ -50,7 +52,9 @@ def look_up_for_sum(facts: DataFrame, master: DataFrame, key: str, measure: str,
     return add_up(facts, [measure]).join(master, key, how)
 
 
-def spread_join(left: DataFrame, right: DataFrame, keys: list[str], salt: str, fan_out: int = 32) -> DataFrame:
+def spread_join(
+    left: DataFrame, right: DataFrame, keys: list[str], salt: str, fan_out: int = 32
+) -> DataFrame:
     """An inner join for keys that may be frequent on both sides.
 
     Such a key is small going in and huge coming out, so adaptive skew handling does not see it. A key gets

@@ -43,7 +43,11 @@ def product_attributes(product_attrs: DataFrame, *columns: str) -> DataFrame:
 
     ``class_path`` and ``line_path`` may be asked for, and follow that system's own filing.
     """
-    derived = {"product_id": id_from_text("product_ref"), "class_path": class_path(), "line_path": line_path()}
+    derived = {
+        "product_id": id_from_text("product_ref"),
+        "class_path": class_path(),
+        "line_path": line_path(),
+    }
     typed = product_attrs.withColumns(derived).where(F.col("product_id").isNotNull())
     return typed.select("product_id", *columns).distinct()
 

@@ -82,10 +82,14 @@ def _peer_groups(history: DataFrame, lists: DataFrame, k: int) -> DataFrame:
     """The lists that each member draws on, and the ``depth`` to which each must be read."""
     lengths = lists.where(F.col("place") == 1).select("peers", "length")
     stores = history.groupBy("member_id", _peers(is_chain=False)).count().join(lengths, "peers")
-    members = stores.groupBy("member_id").agg(F.sum("count").alias("bought"), F.max("length").alias("longest"))
+    members = stores.groupBy("member_id").agg(
+        F.sum("count").alias("bought"), F.max("length").alias("longest")
+    )
     needed = F.col("bought") + k
     chain = members.where(F.col("longest") < needed).select("*", _peers(is_chain=True))
     chain = chain.withColumn("length", needed)
     both = stores.join(members, "member_id").unionByName(chain, allowMissingColumns=True)
     loyalty = F.col("count") / F.col("bought")
-    return both.select("member_id", "peers", loyalty.alias("loyalty"), F.least(needed, "length").alias("depth"))
+    return both.select(
+        "member_id", "peers", loyalty.alias("loyalty"), F.least(needed, "length").alias("depth")
+    )

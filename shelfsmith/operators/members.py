@@ -45,6 +45,8 @@ def with_pool_size(rows: DataFrame, pool: DataFrame) -> DataFrame:
 
 def describe_pool(pool: DataFrame, stores: DataFrame) -> DataFrame:
     """The pool with its size and the names of its top stores."""
-    names = stores.select(F.col("store_id").alias("top_store_id"), F.col("store_desc").alias("top_store_desc"))
+    names = stores.select(
+        F.col("store_id").alias("top_store_id"), F.col("store_desc").alias("top_store_desc")
+    )
     named = with_pool_size(pool, pool).join(names, "top_store_id", "left")
     return named.select(*pool.columns, "top_store_desc", "pool_size")

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfsmith.concurrency import together
 from shelfsmith.operators.joins import spread_join
 from shelfsmith.operators.ranking import top_k
 from shelfsmith.operators.similar_sets import overlap, set_sizes, similar_pairs
@@ -33,20 +34,31 @@ def nearest_sets(
     set come from ``similar_pairs``, which never collects a set but can miss a pair.
     """
     sized = materialize(items.join(set_sizes(items).where(F.col("size") >= min_size), "set_id"), "items")
-    baskets = _baskets(sized.where(F.col("size") <= max_basket))
+    small, large = together(
+        items.sparkSession,
+        lambda: _among_baskets(sized.where(F.col("size") <= max_basket), threshold, k, crowd),
+        lambda: _with_large_sets(sized, threshold, max_basket),
+    )
+    return top_k(small.unionByName(large), ["set_id"], [F.desc("overlap"), "other_id"], k, "rank")
+
+
+def _with_large_sets(items: DataFrame, threshold: float, max_basket: int) -> DataFrame:
+    within_reach = items.where(F.col("size") > max_basket * threshold).drop("size")
+    return _directed(similar_pairs(within_reach, threshold, max_basket), mirror=F.lit(True))
+
+
+def _among_baskets(items: DataFrame, threshold: float, k: int, crowd: int) -> DataFrame:
+    baskets = materialize(_baskets(items), "baskets")
     # Of identical sets only the k+1 lowest ids can be anyone's neighbour. The rest stay out of the search.
-    searched = materialize(top_k(baskets, ["items"], ["set_id"], k + 1, "copy"), "baskets")
+    searched = materialize(
+        top_k(baskets, ["mask", "items"], ["set_id"], k + 1, "copy").drop("copy"), "searched"
+    )
     twins = (
         baskets.join(searched, "set_id", "left_anti")
         .join(searched.select("items", F.col("set_id").alias("other_id")), "items")
         .select("set_id", "other_id", F.lit(1.0).alias("overlap"))
     )
-    found = [twins, _compare(_bucket_entries(searched.drop("copy"), threshold, crowd), threshold, k, crowd)]
-
-    if not sized.where(F.col("size") > max_basket).isEmpty():
-        within_reach = sized.where(F.col("size") > max_basket * threshold).drop("size")
-        found.append(_directed(similar_pairs(within_reach, threshold, max_basket), mirror=F.lit(True)))
-    return top_k(reduce(DataFrame.unionByName, found), ["set_id"], [F.desc("overlap"), "other_id"], k, "rank")
+    return twins.unionByName(_compare(_bucket_entries(searched, threshold, crowd), threshold, k, crowd))
 
 
 def _baskets(items: DataFrame) -> DataFrame:
@@ -77,7 +89,9 @@ def _bucket_entries(baskets: DataFrame, threshold: float, crowd: int) -> DataFra
         following = F.slice("items", F.col("used") + 1, (reach - F.col("used")).cast("int"))
         entries = (
             pending.select("*", F.posexplode(following).alias("step", "item"))
-            .withColumns({"bucket": F.array_append("bucket", F.col("item")), "used": F.col("used") + F.col("step") + 1})
+            .withColumns(
+                {"bucket": F.array_append("bucket", F.col("item")), "used": F.col("used") + F.col("step") + 1}
+            )
             .drop("step", "item")
         )
         if depth == MAX_DEPTH:
@@ -91,18 +105,19 @@ def _bucket_entries(baskets: DataFrame, threshold: float, crowd: int) -> DataFra
 
 
 def _compare(entries: DataFrame, threshold: float, k: int, crowd: int) -> DataFrame:
+    """The overlaps within the buckets. A pair counts only in the bucket of its first common items."""
     smallest = top_k(entries.where("split"), ["bucket"], ["size", "set_id"], k + 1, "place").drop("place")
-    partners = entries.where(~F.col("split")).unionByName(smallest).select(
-        "bucket",
-        F.col("set_id").alias("other_id"),
-        *(F.col(name).alias(f"other_{name}") for name in ("size", "items", "mask", "used")),
-    )
-    once = F.when(F.col("split"), F.col("set_id") != F.col("other_id")).otherwise(F.col("set_id") < F.col("other_id"))
+    renamed = [F.col(name).alias(f"other_{name}") for name in ("size", "items", "mask", "used")]
+    partners = entries.where(~F.col("split")).unionByName(smallest)
+    partners = partners.select("bucket", F.col("set_id").alias("other_id"), *renamed)
+    own, other = F.col("set_id"), F.col("other_id")
+    once = F.when(F.col("split"), own != other).otherwise(own < other)
 
     # Two cheap upper bounds on the common items spare most pairs the array intersection.
     both_sizes = F.col("size") + F.col("other_size")
     needed = both_sizes * (threshold / (1 + threshold)) - _SLACK
-    by_position = F.size("bucket") + F.least(F.col("size") - F.col("used"), F.col("other_size") - F.col("other_used"))
+    unused = F.least(F.col("size") - F.col("used"), F.col("other_size") - F.col("other_used"))
+    by_position = F.size("bucket") + unused
     by_mask = (both_sizes - F.bit_count(F.col("mask").bitwiseXOR(F.col("other_mask")))) / 2
 
     leading = F.when(F.col("split"), F.col("common")).otherwise(F.slice("common", 1, F.size("bucket")))

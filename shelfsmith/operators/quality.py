@@ -8,16 +8,23 @@ from pyspark.sql import functions as F
 from shelfsmith.functions.keys import product_of_sku
 from shelfsmith.functions.numeric import or_zero, total
 from shelfsmith.operators.masters import fiscal_weeks, product_attributes
-from shelfsmith.operators.weekly_fact import SKU_PLACE
+from shelfsmith.operators.weekly_fact import SKU_PLACE, SKU_STORE_WEEK
 from shelfsmith.settings import DEFAULTS, Settings
+from shelfsmith.sources.workspace import materialize
 
 OK = "ok"
 
 
 def check_lines(pos_lines: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Every till line with a ``status``: its first fault, or ``ok``."""
+    """Every till line with a ``status``: its first fault, or ``ok``.
+
+    Lines are joined with the few unknown product ids rather than with the whole master. Those are stored,
+    so that Spark knows their size and can broadcast them instead of shuffling the lines.
+    """
+    unknown = pos_lines.select("product_id").distinct().join(products, "product_id", "left_anti")
+    unknown = materialize(unknown, "unknown_products").withColumn("is_unknown", F.lit(True))
     status = (
-        F.when(F.col("is_known").isNull(), "unknown_product")
+        F.when(F.col("product_id").isNull() | F.col("is_unknown"), "unknown_product")
         .when(~product_of_sku().eqNullSafe(F.col("product_id")), "bad_sku")
         .when(F.col("units").isNull(), "no_units")
         .when(F.col("unit_price").isNull(), "no_price")
@@ -26,14 +33,16 @@ def check_lines(pos_lines: DataFrame, products: DataFrame, calendar: DataFrame)
     )
     return (
         pos_lines.join(fiscal_weeks(calendar, "tran_date", "week_of_date"), "tran_date", "left")
-        .join(products.select("product_id", F.lit(True).alias("is_known")), "product_id", "left")
+        .join(unknown, "product_id", "left")
         .select(*pos_lines.columns, status.alias("status"))
     )
 
 
 def status_counts(lines: DataFrame) -> DataFrame:
     """Lines and units of ``check_lines`` per store and status."""
-    return lines.groupBy("store_id", "status").agg(F.count("*").alias("line_count"), total("units").alias("units"))
+    return lines.groupBy("store_id", "status").agg(
+        F.count("*").alias("line_count"), total("units").alias("units")
+    )
 
 
 def audit_lookup_keys(
@@ -51,7 +60,11 @@ def audit_lookup_keys(
         .agg(F.count("*").alias("fact_rows"))
         .withColumn("product_id", product_of_sku())
     )
-    places = sku_hier.where(F.col("chain_code") == settings.chain.code).select(*SKU_PLACE, "group_no").distinct()
+    places = (
+        sku_hier.where(F.col("chain_code") == settings.chain.code)
+        .select(*SKU_PLACE, "group_no")
+        .distinct()
+    )
     pairs = product_attributes(product_attrs, "product_type", "attr_type")
     findings = {
         "in_products": F.col("in_products").isNotNull(),
@@ -66,3 +79,25 @@ def audit_lookup_keys(
         .where(~F.col("in_products") | (F.col("hier_places") != 1) | (F.col("attr_pairs") != 1))
         .select("sku_id", "product_id", "fact_rows", *findings)
     )
+
+
+def sales_without_stock(sold: DataFrame, stock_counts: DataFrame, skus: DataFrame) -> DataFrame:
+    """Per store and week, the sales of skus in scope that the weekly fact misses for want of a stock row.
+
+    Weeks in which no store counted any stock are left out.
+    """
+    counted = stock_counts.select(*SKU_STORE_WEEK, F.lit(True).alias("counted")).distinct()
+    missed = F.col("counted").isNull()
+    return (
+        sold.join(counted, SKU_STORE_WEEK, "left")
+        .join(skus.select("sku_id").distinct(), "sku_id")
+        .groupBy("store_id", "fiscal_week")
+        .agg(
+            F.count("*").alias("sold_skus"),
+            F.count_if(missed).alias("missed_skus"),
+            total(F.when(missed, F.col("sold_units"))).alias("missed_units"),
+        )
+        .where(F.col("missed_skus") > 0)
+        .join(stock_counts.select("fiscal_week").distinct(), "fiscal_week")
+        .select("store_id", "fiscal_week", "sold_skus", "missed_skus", "missed_units")
+    )

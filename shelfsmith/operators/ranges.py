@@ -119,6 +119,7 @@ def _distinct_ranges(ranges: DataFrame) -> DataFrame:
 
 def _numbered(ranges: DataFrame) -> DataFrame:
     # There are few groups, and each grows with stores times weeks: too much for a window.
-    place = F.when(F.col("level") == WHOLE_SHELF, F.col("div_no").cast("string")).otherwise(F.col("level_key"))
+    division = F.col("div_no").cast("string")
+    place = F.when(F.col("level") == WHOLE_SHELF, division).otherwise(F.col("level_key"))
     prefix = joined("_", "level", place, "product_type", "season", "season_status")
     return number_rows(ranges, RANGE_GROUP, ["fingerprint"], "range_no").withColumn("prefix", prefix)

@@ -4,6 +4,7 @@ A plain window sends each group to one task. These operators give the same answe
 group holds a large share of all rows.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,13 +14,15 @@ from shelfsmith.session import shuffle_width
 from shelfsmith.sources.workspace import materialize
 
 Ordering = Sequence[str | Column]
+# The number of salted slices whose best rows may meet in one task.
+_FAN_IN = 256
 
 
 def top_k(rows: DataFrame, group_by: Sequence[str], order_by: Ordering, k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of every group, numbered from 1 in the column ``rank``.
 
     For a small ``k`` Spark itself cuts every input partition to its best rows before the shuffle.
-    Beyond Spark's limit for that, groups are first cut in salted slices.
+    Beyond Spark's limit for that, groups are cut in salted slices, which are merged like a tree.
     """
     spark = rows.sparkSession
 
@@ -28,8 +31,10 @@ def top_k(rows: DataFrame, group_by: Sequence[str], order_by: Ordering, k: int,
         return frame.withColumn(rank, position).where(F.col(rank) <= k)
 
     if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_width(spark)))
-        rows = best(rows, [*group_by, salt])
+        salt, slices = F.xxhash64(*rows.columns), shuffle_width(spark)
+        while slices > 1:
+            rows = best(rows, [*group_by, F.pmod(salt, F.lit(slices))])
+            slices = math.ceil(slices / _FAN_IN)
     return best(rows, group_by)
 
 

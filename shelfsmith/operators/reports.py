@@ -1,5 +1,8 @@
 """Reports on range decisions, range history, stock and trade."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from shelfsmith.operators.masters import decode_seasons, with_season_status
 from shelfsmith.operators.purchases import shelf_tags
 from shelfsmith.operators.ranges import STORE_WEEK
 from shelfsmith.operators.ranking import number_rows
-from shelfsmith.operators.valuation import ADD, DROP, KEEP
+from shelfsmith.operators.valuation import ADD, DROP, KEEP, OUTCOME
 from shelfsmith.settings import DEFAULTS, Settings
 
 
@@ -50,6 +53,38 @@ def rollout_ranking(decisions: DataFrame) -> DataFrame:
     return number_rows(products, ["div_group"], order, "rollout_rank")
 
 
+def decision_sheet(decisions: DataFrame, valued: DataFrame, products: DataFrame) -> DataFrame:
+    """Decisions as a buyer reads them: with the product's names, its prices and its donor store."""
+    described = ["div_name", "line_name", "class_name", "item_no", "description", "list_price", "unit_cost"]
+    return (
+        decisions.join(valued.select(*STORE_PRODUCT, "donor_store_id"), STORE_PRODUCT)
+        .join(products, "product_id")
+        .select(*STORE_PRODUCT, "div_group", *described, "donor_store_id", "price", *OUTCOME)
+    )
+
+
+def pick_agreement(greedy: DataFrame, seed_only: DataFrame) -> DataFrame:
+    """Per run, how many products both methods of choice pick, and the first rank at which they part."""
+    ranks = seed_only.select(*STORE_PRODUCT, F.col("pick_rank").alias("seed_rank"))
+    differing_rank = F.when(~F.col("pick_rank").eqNullSafe(F.col("seed_rank")), F.col("pick_rank"))
+    return (
+        greedy.join(ranks, STORE_PRODUCT, "left")
+        .groupBy(RUN)
+        .agg(
+            F.count("*").alias("picks"),
+            F.count("seed_rank").alias("shared_picks"),
+            F.min(differing_rank).alias("first_difference"),
+        )
+    )
+
+
+def store_funnel(stores: DataFrame, steps: Mapping[str, DataFrame]) -> DataFrame:
+    """For every listed store, the number of products left after each named step."""
+    marked = (rows.select(*STORE_PRODUCT, F.lit(name).alias("step")) for name, rows in steps.items())
+    counts = reduce(DataFrame.union, marked).distinct().groupBy("store_id").pivot("step", list(steps)).count()
+    return stores.select("store_id").join(counts, "store_id", "left").fillna(0)
+
+
 def decision_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The products that were inserted, deleted, or updated in kind or rank between two results."""
 

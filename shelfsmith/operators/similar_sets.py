@@ -16,6 +16,10 @@ PAIR = ["set_id", "other_id", "size", "other_size"]
 AS_OTHER = {"set_id": "other_id", "size": "other_size"}
 # The chance that a pair right at the threshold is missed. It falls quickly for closer pairs.
 MISS_CHANCE = 1e-4
+# Bands are as selective as they can be while such a pair still agrees in one with this chance.
+_BAND_CHANCE = 0.06
+_MAX_BAND_HASHES = 8
+_ITEMS_PER_PART = 10_000
 
 
 def overlap() -> Column:
@@ -62,25 +66,37 @@ def similar_pairs(items: DataFrame, threshold: float, larger_than: int = 0) -> D
     originals = copies.where(F.col("set_id") == F.col("original")).drop("original")
 
     buckets = materialize(_band_buckets(items.join(originals, "set_id"), threshold), "bands")
-    smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
+    larger_sets = buckets.where(F.col("size") > larger_than).withColumnsRenamed(AS_OTHER)
+    ascending = F.array("size", "set_id") < F.array("other_size", "other_id")
     candidates = (
-        spread_join(buckets, buckets.withColumnsRenamed(AS_OTHER), ["bucket"], "set_id")
-        .where((F.col("set_id") < F.col("other_id")) & (smaller / larger >= threshold) & (larger > larger_than))
+        spread_join(buckets, larger_sets, ["bucket"], "set_id")
+        .where(ascending & (F.col("size") / F.col("other_size") >= threshold))
         .select(PAIR)
         .distinct()
     )
-    matches = count_shared(candidates, items).where(overlap() >= threshold).select("set_id", "other_id", "shared")
+    matches = count_shared(candidates, items).where(overlap() >= threshold).drop("size", "other_size")
     with_itself = originals.where(F.col("size") > larger_than).select("set_id", "set_id", "size")
     return _between_copies(matches.union(with_itself).toDF("original", "partner", "shared"), copies)
 
 
+def _banding(threshold: float) -> tuple[int, int]:
+    """The hashes per band and the number of bands that meet ``MISS_CHANCE``."""
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the overlap threshold must lie above 0 and not above 1, unlike {threshold}")
+    if threshold == 1:
+        return _MAX_BAND_HASHES, 1
+    hashes = min(max(1, math.floor(math.log(_BAND_CHANCE, threshold))), _MAX_BAND_HASHES)
+    return hashes, math.ceil(math.log(MISS_CHANCE, 1 - threshold**hashes))
+
+
 def _band_buckets(items: DataFrame, threshold: float) -> DataFrame:
-    """One bucket per set and band. Two sets share it with their overlap to the power of the band's rows."""
-    rows = max(1, min(8, math.floor(math.log(0.06) / math.log(threshold)))) if threshold < 1 else 8
-    bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(threshold**rows))) if threshold < 1 else 1
-    minima = [F.min(F.xxhash64("band", F.lit(row), "item")) for row in range(rows)]
+    """One bucket per set and band. Two sets share it with their overlap to the power of its hashes."""
+    hashes, bands = _banding(threshold)
+    minima = [F.min(F.xxhash64("band", F.lit(seed), "item")) for seed in range(hashes)]
+    # Keep a set together, so that the partial aggregate shrinks it at once, unless it is huge.
+    part = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / _ITEMS_PER_PART))
     return (
-        items.repartition(shuffle_width(items.sparkSession), "set_id", _part_of_set())
+        items.repartition(shuffle_width(items.sparkSession), "set_id", part)
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("set_id", "size", "band")
         .agg(F.xxhash64("band", *minima).alias("bucket"))
@@ -88,11 +104,6 @@ def _band_buckets(items: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _part_of_set() -> Column:
-    # Hashing is the costly step: keep a set together for the partial aggregate, unless it is huge.
-    return F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / 10_000))
-
-
 def _between_copies(matches: DataFrame, copies: DataFrame) -> DataFrame:
     left = matches.join(copies, "original")
     right = copies.withColumnsRenamed({**AS_OTHER, "original": "partner"})

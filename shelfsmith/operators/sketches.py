@@ -20,7 +20,9 @@ def approx_pool_buyers(elsewhere: DataFrame) -> DataFrame:
     return pool_demand(elsewhere, estimate.alias("approx_buyers"))
 
 
-def class_buyer_sketches(pos_lines: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def class_buyer_sketches(
+    pos_lines: DataFrame, products: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A sketch of the members who bought from each class in each fiscal week."""
     counted = is_retail_sale(settings.chain) & is_member_purchase(settings.chain)
     return (
@@ -49,7 +51,9 @@ def buyers_between(sketches: DataFrame, first_week: int, last_week: int) -> Data
     return span.groupBy(CLASS_PATH).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"))
 
 
-def price_share_quantiles(pos_lines: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def price_share_quantiles(
+    pos_lines: DataFrame, products: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per class and sold status, the spread of the price paid as a share of the list price."""
     levels = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     share = F.col("unit_price") / F.col("list_price")

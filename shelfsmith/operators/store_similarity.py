@@ -55,7 +55,11 @@ def near_identical_ranges(ranges: DataFrame, threshold: float = 0.6) -> DataFram
 
 
 def stores_by_look_alikes(
-    similar_members: DataFrame, store_members: DataFrame, similar_stores: DataFrame, k: int = 10, roaming: int = 50
+    similar_members: DataFrame,
+    store_members: DataFrame,
+    similar_stores: DataFrame,
+    k: int = 10,
+    roaming: int = 50,
 ) -> DataFrame:
     """For each store, the ``k`` other stores where most of its members' look-alikes shop.
 

@@ -18,6 +18,7 @@ from shelfsmith.sources.schemas import RANGE_DECISIONS, column_names
 WEAK = "new-lessthanmedian"
 # Decisions: in both ranges, only in the optimised one, only in the current one, in neither.
 KEEP, ADD, DROP, IGNORE = "Both", "Optim", "Current", "None"
+OUTCOME = ["kind", "pick_rank", "decision", "expected_units", "expected_revenue", "expected_margin"]
 NOISE = 1e-9
 
 
@@ -67,7 +68,9 @@ def value_products(prepared: DataFrame) -> DataFrame:
     price = F.coalesce("paid_price", F.col("list_price") * F.col("mean_price_share"))
     sell_through = F.coalesce("sell_through", "mean_sell_through")
     return (
-        prepared.withColumns({"price": F.when(competes, price), "sell_through": F.when(competes, sell_through)})
+        prepared.withColumns(
+            {"price": F.when(competes, price), "sell_through": F.when(competes, sell_through)}
+        )
         .withColumn("potential_units", F.col("units") * F.expm1(2 * F.col("sell_through")))
         .withColumn("potential_profit", F.col("potential_units") * (F.col("price") - F.col("unit_cost")))
     )
@@ -79,7 +82,7 @@ def range_candidates(valued: DataFrame, classes: DataFrame) -> DataFrame:
     ``slots`` is the size of the range to fill: as many products as the run has today.
     """
     return (
-        valued.where(F.col("potential_profit") > NOISE)
+        valued.where((F.col("potential_profit") > NOISE) & ~F.isnan("potential_profit"))
         .join(classes.select("store_id", "class_key").distinct(), ["store_id", "class_key"])
         .select(*STORE_PRODUCT, "div_group", "kind", "class_key", "potential_profit", "slots")
     )

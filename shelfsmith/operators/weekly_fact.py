@@ -34,17 +34,14 @@ def scope_skus(products: DataFrame, sku_hier: DataFrame, settings: Settings = DE
     wanted_name = reduce(or_, (F.col("bu_name").contains(word) for word in rules.unit_name_words))
     wanted_divisions = products.where(wanted_name).select("div_no").distinct()
     group = sku_hier.where(F.col("group_no") == rules.group_no)
-    in_scope = group.select("group_no", "div_no").distinct().join(wanted_divisions, "div_no", "left_semi")
-    at_most_one_row = F.broadcast(in_scope.select("group_no").distinct())
-    return (
-        group.where(F.col("chain_code") == settings.chain.code)
-        .join(at_most_one_row, "group_no", "left_semi")
-        .select(*SKU_PLACE, "group_no")
-        .distinct()
-    )
+    in_scope = not group.select("div_no").distinct().join(wanted_divisions, "div_no").isEmpty()
+    skus = group.where(F.lit(in_scope) & (F.col("chain_code") == settings.chain.code))
+    return skus.select(*SKU_PLACE, "group_no").distinct()
 
 
-def dated_receipts(daily_receipts: DataFrame, calendar: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def dated_receipts(
+    daily_receipts: DataFrame, calendar: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The year's receipts, each once however often it was sent, with the fiscal week of their date."""
     receipts = daily_receipts.where(within("receipt_date", settings.history.receipts)).select(RECEIPT)
     return receipts.distinct().join(fiscal_weeks(calendar, "receipt_date"), "receipt_date")

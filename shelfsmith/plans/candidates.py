@@ -53,7 +53,9 @@ class CandidatePlan:
 
     @cached_property
     def week_stock(self) -> DataFrame:
-        return candidates.product_week_stock(self.scope.of_stores(self.warehouse["weekly_stock"]), self.settings)
+        return candidates.product_week_stock(
+            self.scope.of_stores(self.warehouse["weekly_stock"]), self.settings
+        )
 
     @cached_property
     def positions(self) -> DataFrame:
@@ -65,14 +67,18 @@ class CandidatePlan:
 
     @cached_property
     def receipts(self) -> DataFrame:
-        return candidates.receipt_totals(self.scope.of_stores(self.warehouse["daily_receipts"]), self.settings)
+        return candidates.receipt_totals(
+            self.scope.of_stores(self.warehouse["daily_receipts"]), self.settings
+        )
+
+    @cached_property
+    def wanted(self) -> DataFrame:
+        demand, sales = together(self.warehouse.spark, lambda: self.pool_demand, lambda: self.stored_sales)
+        return candidates.products_to_introduce(demand, candidates.member_purchases(sales))
 
     @cached_property
     def eligible(self) -> DataFrame:
-        demand, sales, positions = together(
-            self.warehouse.spark, lambda: self.pool_demand, lambda: self.stored_sales, lambda: self.stored_positions
-        )
-        wanted = candidates.products_to_introduce(demand, candidates.member_purchases(sales))
+        wanted, positions = together(self.warehouse.spark, lambda: self.wanted, lambda: self.stored_positions)
         return candidates.eligible_products(wanted, self.receipts, positions, self.settings)
 
     @cached_property
@@ -85,7 +91,9 @@ class CandidatePlan:
     def store_products(self) -> DataFrame:
         # Divisions are selected last: a store's closest donor is judged over all of its offers.
         donors, products = self.donors, self.scope.of_divisions(self.warehouse["products"])
-        existing = candidates.existing_products(self.scope.of_stores(self.stored_sales), self.stored_positions)
+        existing = candidates.existing_products(
+            self.scope.of_stores(self.stored_sales), self.stored_positions
+        )
         return candidates.store_products(donors, existing, products)
 
     @cached_property

@@ -28,7 +28,8 @@ class ChoicePlan:
         cls, warehouse: Warehouse, settings: Settings = DEFAULTS, scope: Scope = WHOLE_CHAIN
     ) -> "ChoicePlan":
         """Compute both inputs, which do not depend on each other, from the source tables."""
-        products, classes = CandidatePlan(warehouse, settings, scope), ElasticityPlan(warehouse, settings, scope)
+        products = CandidatePlan(warehouse, settings, scope)
+        classes = ElasticityPlan(warehouse, settings, scope)
         valued, pairs = together(
             warehouse.spark,
             lambda: materialize(valuation.value_products(products.prepared), "valued"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsmith.functions.keys import CLASS, STORE_PRODUCT
 from shelfsmith.jobs import range_planning
-from shelfsmith.operators import candidates, members, sketches
+from shelfsmith.operators import candidates, members, reports, sketches
 from shelfsmith.plans.candidates import CandidatePlan
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.workspace import new_folder
@@ -68,7 +68,9 @@ def product_receipt_totals(spark: SparkSession, folder: str) -> DataFrame:
 def eligible_new_products(spark: SparkSession, folder: str) -> DataFrame:
     """The products to introduce that the store never received and hardly ever held."""
     plan = _plan(spark, folder)
-    eligible = candidates.eligible_products(products_to_introduce(spark, folder), plan.receipts, plan.positions)
+    eligible = candidates.eligible_products(
+        products_to_introduce(spark, folder), plan.receipts, plan.positions
+    )
     return eligible.select(*STORE_PRODUCT, "pool_size", "peak_on_hand")
 
 
@@ -82,6 +84,18 @@ def best_donor_stores(spark: SparkSession, folder: str) -> DataFrame:
     return _plan(spark, folder).donors
 
 
+def new_product_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How many products survive each step of the search, to explain why a store is offered few."""
+    plan = _plan(spark, folder)
+    steps = {
+        "in_demand": plan.pool_demand,
+        "unsold": plan.wanted,
+        "untried": plan.eligible,
+        "donated": plan.donors,
+    }
+    return reports.store_funnel(plan.warehouse["stores"], steps)
+
+
 def existing_product_sell_through(spark: SparkSession, folder: str) -> DataFrame:
     """Units, sell-through and price paid of the season's products that each store sells."""
     plan = _plan(spark, folder)

@@ -19,8 +19,7 @@ from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.workspace import materialize, new_folder
 
 _PRODUCT = [*STORE_PRODUCT, "div_group"]
-_OUTCOME = ["kind", "pick_rank", "decision", "expected_units", "expected_revenue", "expected_margin"]
-_SCORED = [*_PRODUCT, "bu_no", "season", *_OUTCOME]
+_SCORED = [*_PRODUCT, "bu_no", "season", *valuation.OUTCOME]
 
 FIRST_SCORING_DAY = date(2017, 12, 1)
 
@@ -92,10 +91,15 @@ def score_one_store(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.score_store(warehouse, new_folder(spark, "scoring"), store, request).select(_SCORED)
 
 
+def stores_to_score(spark: SparkSession, folder: str) -> DataFrame:
+    """The listed stores that the chain-wide run does not exclude."""
+    return scoring.stores_to_score(Warehouse(spark, folder))
+
+
 def score_all_stores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all but the excluded stores for division 38 of business unit 103."""
-    request = scoring.Request.parse("38", 103)
-    return scoring.score_stores(Warehouse(spark, folder), new_folder(spark, "scoring"), request).select(_SCORED)
+    warehouse, request = Warehouse(spark, folder), scoring.Request.parse("38", 103)
+    return scoring.score_stores(warehouse, new_folder(spark, "scoring"), request).select(_SCORED)
 
 
 def score_other_seasons(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,3 +125,15 @@ def range_change_summary(spark: SparkSession, folder: str) -> DataFrame:
 def product_rollout_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Products ranked by how many stores should add them, with the units to order."""
     return reports.rollout_ranking(_plan(spark, folder).decisions)
+
+
+def range_decision_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decision with the product's description, prices and donor store, for buyers to read."""
+    plan = _plan(spark, folder)
+    return reports.decision_sheet(plan.decisions, plan.valued, Warehouse(spark, folder)["products"])
+
+
+def choice_method_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the one-pass choice agrees with the greedy one, per store and division group."""
+    plan = _plan(spark, folder)
+    return reports.pick_agreement(plan.picks, choice.seed_choice(plan.candidates, plan.factors))

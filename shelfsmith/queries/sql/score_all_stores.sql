@@ -1,8 +1,5 @@
--- uses: optimize_store_ranges
+-- uses: optimize_store_ranges stores_to_score
 SELECT store_id, product_id, div_group, 103 AS bu_no, 'fw' AS season, kind, pick_rank, decision,
        expected_units, expected_revenue, expected_margin
-FROM optimize_store_ranges SEMI JOIN stores USING (store_id)
+FROM optimize_store_ranges JOIN stores_to_score USING (store_id)
 WHERE div_group = '38'
-  -- Stores that the chain-wide run leaves out.
-  AND store_id NOT IN (1004, 1114, 1333, 1364, 1404, 1414, 1504, 1584, 1624, 1674, 1733,
-                       1894, 1924, 1944, 1984, 2173, 2453, 2584, 2593, 2683, 2744, 2933)

@@ -34,6 +34,12 @@ def audit_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.audit_lookup_keys(facts, *masters)
 
 
+def sales_without_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Store weeks whose ranges are understated because skus sold without a stock row."""
+    plan = HistoryPlan(Warehouse(spark, folder))
+    return quality.sales_without_stock(plan.sold, plan.stock_counts, plan.skus)
+
+
 def merge_late_rows_into_weekly_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Build the weekly sku fact load by load, letting late rows correct weeks already stored."""
     fact = upkeep.backfill_fact(Warehouse(spark, folder), new_folder(spark, "upkeep"), LOAD_CUTOFFS)

@@ -25,7 +25,9 @@ class BatchLog:
     def read(self, without: str | None = None) -> DataFrame:
         """The rows of all committed batches, or of all but one."""
         names = [name for name in files.children(self.spark, self.path) if name != f"batch={without}"]
-        folders = [f"{self.path}/{name}" for name in names if files.is_complete(self.spark, f"{self.path}/{name}")]
+        folders = [
+            f"{self.path}/{name}" for name in names if files.is_complete(self.spark, f"{self.path}/{name}")
+        ]
         if not folders:
             return files.no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)

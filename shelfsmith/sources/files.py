@@ -1,7 +1,9 @@
 """Small operations on whatever file system a path names: local, HDFS or an object store."""
 
+import json
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,23 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_json(spark: SparkSession, path: str, value: object) -> None:
+    """Create a small JSON file, which appears whole or not at all."""
+    system, location = _resolve(spark, path)
+    draft = location.suffix(".draft")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(json.dumps(value).encode())
+    if not system.rename(draft, location):
+        raise OSError(f"could not create {path}")
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to this folder has committed."""
     return exists(spark, f"{path}/_SUCCESS")

@@ -1,44 +1,25 @@
 """Partitioned Parquet tables that jobs keep current, rewriting only the partitions that change."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsmith.sources import files
 from shelfsmith.sources.batch_log import checked_name
 from shelfsmith.sources.schemas import column_names
 
+# The Spark setting for the number of store buckets of a new table.
+BUCKETS_SETTING = "spark.shelfsmith.storeBuckets"
+_BUCKET_COLUMN = "store_bucket_of_"
 _TOMBSTONE = "is_tombstone"
 
 
-@dataclass(frozen=True)
-class Layout:
-    """An integer partition column and the SQL expression, never null, that computes it.
-
-    The partitions that a change touches are listed in Python. Their number must therefore be bounded
-    by the layout itself (weeks, hash buckets), not by the number of rows.
-    """
-
-    column: str
-    expression: str
-
-
-def weekly(column: str) -> Layout:
-    """One partition per value of a week column."""
-    return Layout(column, column)
-
-
-def hashed(*columns: str, buckets: int = 8) -> Layout:
-    """A fixed number of hash buckets, which a table must keep for life. A bucket may span many files."""
-    return Layout("bucket", f"cast(pmod(xxhash64({', '.join(columns)}), {buckets}) as int)")
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class StoredTable:
-    """A partitioned Parquet table with one writer at a time.
+    """A Parquet table, partitioned by week or by store bucket, with one writer at a time.
 
     Changes go through dynamic partition overwrite. That cannot empty a partition, so a partition that
     loses all its rows is left with one row flagged ``is_tombstone``, which ``read`` skips.
@@ -51,44 +32,60 @@ class StoredTable:
     spark: SparkSession
     path: str
     schema: str
-    layout: Layout
-
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
+    partition: str
+    partition_value: Column
+
+    @classmethod
+    def by_week(cls, spark: SparkSession, path: str, schema: str, week: str = "fiscal_week") -> "StoredTable":
+        """A table with one partition per value of a week column that is never null."""
+        return cls(spark, path, schema, week, F.col(week))
+
+    @classmethod
+    def by_store(cls, spark: SparkSession, path: str, schema: str) -> "StoredTable":
+        """A table partitioned by a hash of ``store_id``. It keeps the bucket count that it began with."""
+        stored = (name.partition("=")[0] for name in files.children(spark, path))
+        if_new = _BUCKET_COLUMN + spark.conf.get(BUCKETS_SETTING, "8")
+        column = next((name for name in stored if name.startswith(_BUCKET_COLUMN)), if_new)
+        buckets = F.lit(int(column.removeprefix(_BUCKET_COLUMN)))
+        return cls(spark, path, schema, column, F.pmod(F.hash(F.col("store_id").cast("bigint")), buckets))
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
-        names = column_names(self.schema)
-        if not self._stored_partitions():
-            return files.no_rows(self.spark, self.schema)
-        rows = self._scan(self.path).where(~F.col(_TOMBSTONE))
+        wanted = self._stored_partitions()
         if partitions is not None:
-            rows = rows.where(F.col(self.layout.column).isin(list(partitions)))
-        return rows.select(names)
+            wanted &= set(partitions)
+        if not wanted:
+            return files.no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, {_TOMBSTONE} boolean").option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{self.partition}={value}" for value in sorted(wanted)))
+        return rows.where(~F.col(_TOMBSTONE)).select(column_names(self.schema))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions into which ``rows`` fall."""
-        return rows.agg(F.collect_set(F.expr(self.layout.expression))).first()[0]
+        """The partitions into which ``rows`` fall: a list bounded by the calendar or the bucket count."""
+        return rows.agg(F.collect_set(self.partition_value)).first()[0]
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, its whole content."""
         self._finish_stopped_change()
-        self.replace_partitions(rows, list(self._stored_partitions()))
+        self._overwrite(rows, self._stored_partitions())
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[int]) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> None:
         """Make ``rows``, which must not be read from this table, the whole content of ``partitions``."""
-        self._overwrite(self._laid_out(rows), partitions)
+        self._finish_stopped_change()
+        self._overwrite(rows, partitions)
 
     def replace_where(self, rows: DataFrame, scope: DataFrame) -> None:
         """Replace by ``rows`` all stored rows that match a row of ``scope`` in the columns of ``scope``.
 
-        ``scope`` must have the layout's columns and cover ``rows``. A key that is in scope but not in
-        ``rows`` disappears from the table.
+        ``scope`` must have the column that the table is partitioned by, and cover ``rows``. A key that is
+        in scope but not in ``rows`` disappears from the table.
         """
         self._finish_stopped_change()
-        partitions = self.partitions_of(scope) if self._stored_partitions() else []
-        if self._stored_partitions().isdisjoint(partitions):
-            self.replace_partitions(rows, partitions)
-            return
-        others = self.read(partitions).join(scope, scope.columns, "left_anti")
-        self._stage_and_publish(uuid.uuid4().hex, others.unionByName(rows.select(others.columns)), partitions)
+        if touched := self._stored_partitions_of(scope):
+            others = self.read(touched).join(scope, scope.columns, "left_anti")
+            self._stage_and_publish(uuid.uuid4().hex, others.union(rows.select(others.columns)), touched)
+        else:
+            self._overwrite(rows, touched)
 
     def merge(self, batch: str, delta: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold ``delta`` into the table, exactly once per ``batch`` name.
@@ -96,14 +93,13 @@ class StoredTable:
         ``combine`` receives the stored rows of the touched partitions together with ``delta`` and
         reduces them to one row per key.
         """
-        if self.is_applied(batch):
-            return
-        partitions = self.partitions_of(delta) if self._stored_partitions() else []
-        stored = self.read(partitions)
-        self._stage_and_publish(batch, combine(stored.unionByName(delta.select(stored.columns))), partitions)
+        if not self.is_applied(batch):
+            touched = self._stored_partitions_of(delta)
+            stored = self.read(touched)
+            self._stage_and_publish(batch, combine(stored.union(delta.select(stored.columns))), touched)
 
     def is_applied(self, batch: str) -> bool:
-        """Whether a batch is in the table."""
+        """Whether a batch is in the table, once any stopped change has been finished."""
         self._finish_stopped_change()
         return files.exists(self.spark, self._marker(batch))
 
@@ -114,53 +110,44 @@ class StoredTable:
     def _marker(self, batch: str) -> str:
         return f"{self.path}/_applied/{checked_name(batch)}"
 
-    def _stage_and_publish(self, batch: str, rows: DataFrame, partitions: Sequence[int]) -> None:
+    def _stored_partitions(self) -> set[int]:
+        prefix = f"{self.partition}="
+        names = files.children(self.spark, self.path)
+        return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+
+    def _stored_partitions_of(self, rows: DataFrame) -> set[int]:
+        stored = self._stored_partitions()
+        return stored.intersection(self.partitions_of(rows)) if stored else stored
+
+    def _stage_and_publish(self, batch: str, rows: DataFrame, replaced: Collection[int]) -> None:
         stage = files.OwnFolder(self.spark, f"{self.path}/_staged", batch)
-        # A stage names the partitions that it replaces by holding a tombstone for each.
-        staged = self._laid_out(rows).unionByName(self._tombstones(partitions), allowMissingColumns=True)
-        staged.write.parquet(stage.path)
-        self._publish(batch, stage.path, partitions)
+        rows.select(column_names(self.schema)).write.parquet(f"{stage.path}/rows")
+        files.write_json(self.spark, f"{stage.path}/replaces.json", sorted(replaced))
+        self._publish(batch, stage.path)
         stage.remove()
 
     def _finish_stopped_change(self) -> None:
         for name in files.children(self.spark, f"{self.path}/_staged"):
             batch, stage = name.partition(".")[0], f"{self.path}/_staged/{name}"
-            if files.is_complete(self.spark, stage) and not files.exists(self.spark, self._marker(batch)):
-                listed = self._scan(stage).where(_TOMBSTONE).agg(F.collect_set(self.layout.column))
-                self._publish(batch, stage, listed.first()[0])
+            is_whole = files.exists(self.spark, f"{stage}/replaces.json")
+            if is_whole and not files.exists(self.spark, self._marker(batch)):
+                self._publish(batch, stage)
 
-    def _publish(self, batch: str, stage: str, partitions: Sequence[int]) -> None:
-        self._overwrite(self._scan(stage).where(~F.col(_TOMBSTONE)), partitions)
+    def _publish(self, batch: str, stage: str) -> None:
+        rows = self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
+        self._overwrite(rows, files.read_json(self.spark, f"{stage}/replaces.json"))
         self.mark_applied(batch)
 
-    def _overwrite(self, rows: DataFrame, partitions: Sequence[int]) -> None:
-        at_risk = self._stored_partitions().intersection(partitions)
-        written = Observation()
-        balanced = rows.hint("rebalance", self.layout.column)
-        self._write(balanced.observe(written, F.collect_set(self.layout.column).alias("partitions")))
+    def _overwrite(self, rows: DataFrame, replaced: Collection[int]) -> None:
+        at_risk, written = self._stored_partitions().intersection(replaced), Observation()
+        placed = rows.select(*column_names(self.schema), F.lit(False).alias(_TOMBSTONE))
+        placed = placed.withColumn(self.partition, self.partition_value).hint("rebalance", self.partition)
+        self._write(placed.observe(written, F.collect_set(self.partition).alias("partitions")))
         if at_risk and (emptied := at_risk.difference(written.get["partitions"])):
-            self._write(rows.limit(0).unionByName(self._tombstones(sorted(emptied)), True))
+            schema = f"{self.partition} int, {_TOMBSTONE} boolean"
+            tombstones = self.spark.createDataFrame([(value, True) for value in emptied], schema)
+            self._write(placed.limit(0).unionByName(tombstones, allowMissingColumns=True))
 
     def _write(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.layout.column).parquet(self.path)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        extra = {self.layout.column: F.expr(self.layout.expression), _TOMBSTONE: F.lit(False)}
-        return rows.select(column_names(self.schema)).withColumns(extra)
-
-    def _tombstones(self, partitions: Sequence[int]) -> DataFrame:
-        values = F.lit(list(partitions)).cast("array<int>")
-        one_row = self.spark.range(1, numPartitions=1)
-        return one_row.select(F.explode(values).alias(self.layout.column), F.lit(True).alias(_TOMBSTONE))
-
-    def _scan(self, path: str) -> DataFrame:
-        schema = f"{self.schema}, {_TOMBSTONE} boolean"
-        if self.layout.column not in column_names(self.schema):
-            schema += f", {self.layout.column} int"
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _stored_partitions(self) -> set[int]:
-        prefix = f"{self.layout.column}="
-        names = files.children(self.spark, self.path)
-        return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+        writer.partitionBy(self.partition).parquet(self.path)

@@ -19,7 +19,9 @@ def write_wide_tables(matrix: DataFrame, path: str) -> None:
     body = F.concat_ws(",", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _LEADING), cells)
     lines = F.when(F.col("row") == 1, F.array(header, body)).otherwise(F.array(body))
     (
-        matrix.withColumn("row", F.row_number().over(Window.partitionBy(*RUN).orderBy("cal_week", "class_key")))
+        matrix.withColumn(
+            "row", F.row_number().over(Window.partitionBy(*RUN).orderBy("cal_week", "class_key"))
+        )
         .select(joined(".", *RUN).alias("run"), "row", F.posexplode(lines).alias("position", "line"))
         .sortWithinPartitions("run", "row", "position")
         .select("run", "line")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shelfsmith.operators import demand, purchases, weekly_fact
 from shelfsmith.operators.joins import add_up
 from shelfsmith.settings import DEFAULTS, Settings
-from shelfsmith.sources.stored_table import StoredTable, weekly
+from shelfsmith.sources.stored_table import StoredTable
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.streaming.loads import catch_up, for_each_load
 
@@ -19,7 +19,7 @@ CLASS_DEMAND = """
 
 def maintain_units_sold(lines: DataFrame, out: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Weekly lines and units per store and sku. A late line corrects its own week, however old."""
-    table = StoredTable(lines.sparkSession, f"{out}/units_sold", UNITS_SOLD, weekly("fiscal_week"))
+    table = StoredTable.by_week(lines.sparkSession, f"{out}/units_sold", UNITS_SOLD)
     combine = partial(add_up, measures=["line_count", "sold_units"])
 
     def apply(load: DataFrame, batch: str) -> None:
@@ -33,11 +33,13 @@ def maintain_class_demand(
     lines: DataFrame, warehouse: Warehouse, out: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every store's weekly class demand, pooled over its similar stores."""
-    table = StoredTable(lines.sparkSession, f"{out}/class_demand", CLASS_DEMAND, weekly("cal_week"))
+    table = StoredTable.by_week(lines.sparkSession, f"{out}/class_demand", CLASS_DEMAND, "cal_week")
     products, similar_stores = warehouse["products"], warehouse["similar_stores"]
 
     def apply(load: DataFrame, batch: str) -> None:
-        table.merge(batch, demand.class_week_demand(load, products, similar_stores, settings), demand.total_demand)
+        table.merge(
+            batch, demand.class_week_demand(load, products, similar_stores, settings), demand.total_demand
+        )
 
     for_each_load(lines, f"{out}/checkpoints/class_demand", apply)
     return table.read()

@@ -10,7 +10,7 @@ from shelfsmith.operators.joins import add_up
 from shelfsmith.operators.masters import fiscal_weeks
 from shelfsmith.operators.weekly_fact import RECEIPT
 from shelfsmith.sources.batch_log import BatchLog
-from shelfsmith.sources.stored_table import StoredTable, hashed, weekly
+from shelfsmith.sources.stored_table import StoredTable
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.streaming.loads import for_each_load
 
@@ -33,7 +33,12 @@ def append_distinct_receipts(receipts: DataFrame, warehouse: Warehouse, out: str
         # Files are sorted by date, so the load's span of dates skips most of what is stored.
         first, last = load.agg(F.min("receipt_date"), F.max("receipt_date")).first()
         stored = table.read().where(F.col("receipt_date").between(F.lit(first), F.lit(last)))
-        new = load.select(whole).distinct().join(stored.select(whole), "receipt", "left_anti").select("receipt.*")
+        new = (
+            load.select(whole)
+            .distinct()
+            .join(stored.select(whole), "receipt", "left_anti")
+            .select("receipt.*")
+        )
         return new.join(weeks, "receipt_date", "left").sortWithinPartitions("receipt_date")
 
     def apply(load: DataFrame, batch: str) -> None:
@@ -45,7 +50,7 @@ def append_distinct_receipts(receipts: DataFrame, warehouse: Warehouse, out: str
 
 def maintain_latest_on_hand(stock_rows: DataFrame, out: str) -> DataFrame:
     """The latest known stock of every product in every store."""
-    table = StoredTable(stock_rows.sparkSession, f"{out}/latest_on_hand", LATEST_ON_HAND, hashed("store_id"))
+    table = StoredTable.by_store(stock_rows.sparkSession, f"{out}/latest_on_hand", LATEST_ON_HAND)
 
     def apply(load: DataFrame, batch: str) -> None:
         table.merge(batch, stock.on_hand_rows(load), stock.latest_on_hand)
@@ -60,9 +65,9 @@ def maintain_stocked_ranges(stock_rows: DataFrame, warehouse: Warehouse, out: st
     A late negative row can take a sku out of a range again. Sku balances are therefore kept as well, and
     the fingerprints of the weeks that a load touches are derived from them afresh.
     """
-    spark, layout = stock_rows.sparkSession, weekly("fiscal_week")
-    balances = StoredTable(spark, f"{out}/sku_balances", SKU_BALANCES, layout)
-    table = StoredTable(spark, f"{out}/stocked_ranges", STOCKED_RANGES, layout)
+    spark = stock_rows.sparkSession
+    balances = StoredTable.by_week(spark, f"{out}/sku_balances", SKU_BALANCES)
+    table = StoredTable.by_week(spark, f"{out}/stocked_ranges", STOCKED_RANGES)
 
     def apply(load: DataFrame, batch: str) -> None:
         balances.merge(batch, stock.sku_balances(load), partial(add_up, measures=["units"]))

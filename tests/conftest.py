@@ -56,9 +56,11 @@ def configure(spark):
 
     def change(settings):
         for key, value in settings.items():
-            original.setdefault(key, spark.conf.get(key))
+            original.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in original.items():
-        spark.conf.set(key, value)
+        spark.conf.unset(key)
+        if value is not None:
+            spark.conf.set(key, value)

@@ -15,7 +15,9 @@ def rows_of(result, *columns):
 
 def assert_same_rows(actual, expected, tolerance=1e-7):
     """Same columns, types and rows. Floats may differ by ``tolerance``; ``expected`` may be bare tuples."""
-    actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
+    actual, expected = (
+        side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)
+    )
     if isinstance(expected, pa.Table):
         assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
         expected = rows_of(expected)

@@ -20,7 +20,8 @@ class Expected:
     def of_folder(cls, folder, loaded_before=None):
         connection = duckdb.connect()
         for table, schema in schemas.WAREHOUSE.items():
-            cut = f"WHERE loaded_at < DATE '{loaded_before}'" if loaded_before and "loaded_at" in schema else ""
+            is_cut = loaded_before and "loaded_at" in schema
+            cut = f"WHERE loaded_at < DATE '{loaded_before}'" if is_cut else ""
             connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet' {cut}")
         return cls(connection)
 
@@ -81,7 +82,8 @@ class Expected:
 
 SEARCHES = {
     "own_elasticity_best_window": (
-        "store_id bigint, class_key text, div_group text, own_elasticity double, week_start int, week_end int",
+        "store_id bigint, class_key text, div_group text, own_elasticity double, "
+        "week_start int, week_end int",
         Expected._best_windows,
     ),
     "fit_elasticity_pairs": (

@@ -33,7 +33,9 @@ ORDINARY = {
         product_id=7, bu_no=104, bu_name="APPAREL", div_no=41, line_no=1, class_no=2, season_code="F7",
         list_price=20.0, unit_cost=4.0,
     ),
-    "product_attrs": dict(product_ref="7", div_no=41, line_no=1, class_no=2, product_type="Top", attr_type="Slim"),
+    "product_attrs": dict(
+        product_ref="7", div_no=41, line_no=1, class_no=2, product_type="Top", attr_type="Slim"
+    ),
     "sku_hier": dict(sku_id=7001, chain_code="S", group_no=803, div_no=41, line_no=1, class_no=2),
     "fiscal_calendar": dict(cal_date=date(2017, 6, 5), fiscal_year=2017, week_no=19),
 }
@@ -49,7 +51,9 @@ def frame(spark, schema, rows):
 def table(spark, name, *rows):
     """A source table of tuples, or of dicts that say how each row differs from an ordinary one."""
     ordinary = ORDINARY.get(name, {})
-    return frame(spark, schemas.WAREHOUSE[name], [ordinary | row if isinstance(row, dict) else row for row in rows])
+    return frame(
+        spark, schemas.WAREHOUSE[name], [ordinary | row if isinstance(row, dict) else row for row in rows]
+    )
 
 
 def _sometimes(one_in, column, *values, together_with=None):
@@ -68,7 +72,10 @@ _CORRUPTIONS = {
         _sometimes(3, "member_id", "(SELECT min(member_id) FROM store_members)"),
         _sometimes(90, "units", "NULL", "0", "-3"),
         _sometimes(900, "tran_date", "DATE '2017-01-01'", "DATE '2017-04-30'", "DATE '2025-01-01'"),
-        *(_sometimes(60, name, "NULL") for name in ("fiscal_week", "ringing_store_id", "unit_price", "div_no")),
+        *(
+            _sometimes(60, name, "NULL")
+            for name in ("fiscal_week", "ringing_store_id", "unit_price", "div_no")
+        ),
     ],
     "weekly_stock": [
         _sometimes(3, "store_id", "(SELECT min(store_id) FROM stores)"),
@@ -86,7 +93,9 @@ _CORRUPTIONS = {
         _sometimes(300, "div_nbr", "'٤١'", "'4294967337'", "NULL"),
     ],
     "products": [
-        _sometimes(25, "description", "''", "'null'", "' a,\"b\"\\ '", "'two' || chr(13) || chr(10) || 'lines'"),
+        _sometimes(
+            25, "description", "''", "'null'", "' a,\"b\"\\ '", "'two' || chr(13) || chr(10) || 'lines'"
+        ),
         _sometimes(80, "season_code", "'F7' || chr(10)", "'F,7'", "'F😀'", "'Fｆ'"),
         *(_sometimes(50, name, "NULL") for name in ("div_no", "class_no", "list_price", "unit_cost")),
     ],

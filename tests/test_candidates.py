@@ -27,7 +27,9 @@ def test_pool_rows_multiply_units_but_not_buyers(spark):
     pool = frame(spark, "store_id bigint, similar_member_id bigint", [(5, 1), (5, 1), (5, 2)])
     lines = [{"store_id": 5, "units": 50}, {"store_id": 10, "units": 3}, {"store_id": 9300, "units": -1}]
     lines = table(spark, "pos_lines", *lines, {"member_id": 2, "store_id": 9, "units": None})
-    bought = candidates.pool_purchases(candidates.purchases_elsewhere(pool, lines, table(spark, "products", {})))
+    bought = candidates.pool_purchases(
+        candidates.purchases_elsewhere(pool, lines, table(spark, "products", {}))
+    )
     assert rows_of(bought, "units", "buyers", "source_stores") == [(4, 2, "9,10,9300")]
 
 
@@ -53,7 +55,9 @@ def test_tied_donors_stay_and_losing_offers_set_the_closest_donor(spark):
 def test_two_counts_in_the_latest_week_are_averaged_and_double_the_sales(spark):
     sales = candidates.store_sales(table(spark, "pos_lines", {"units": 3}), table(spark, "products", {}))
     counts = [{"units": 1}, {"units": 3, "week_end": date(2017, 6, 9)}, {"units": 50, "fiscal_week": 201718}]
-    positions = candidates.stock_positions(candidates.product_week_stock(table(spark, "weekly_stock", *counts)))
+    positions = candidates.stock_positions(
+        candidates.product_week_stock(table(spark, "weekly_stock", *counts))
+    )
     assert_same_rows(candidates.existing_products(sales, positions), [(1, 7, 6, 2.0, 0.75, 10.0, 0.5)])
 
 

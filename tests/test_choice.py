@@ -15,7 +15,8 @@ from tests.support.tables import frame
 
 CANDIDATES = """store_id bigint, product_id bigint, div_group string, kind string, class_key string,
     potential_profit double, slots bigint"""
-FACTORS = "store_id bigint, div_group string, class_key string, price_class string, elasticity_sign int, factor double"
+FACTORS = """store_id bigint, div_group string, class_key string, price_class string, elasticity_sign int,
+    factor double"""
 # Equal, nearly tied and just untied profits, also across classes that differ by a factor of e.
 PROFITS = [base * (1 + gap) for base in (1.0, math.e, 5.0) for gap in (0, 1e-15, 7e-10, 14e-10)]
 
@@ -38,7 +39,10 @@ def random_run(seed, size, slots, store_id=1):
 
 def brute_picks(rows, signs):
     picks = enumerate(brute_force.greedy(rows, signs, rows[0]["slots"]), start=1)
-    return [(row["store_id"], row["product_id"], "7", row["class_key"], rank, score) for rank, (row, score) in picks]
+    return [
+        (row["store_id"], row["product_id"], "7", row["class_key"], rank, score)
+        for rank, (row, score) in picks
+    ]
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -52,11 +56,19 @@ def test_picking_from_class_heads_equals_scoring_everything(seed, size, slots):
 
 
 def test_large_runs_are_picked_in_passes_with_the_same_result(spark, monkeypatch):
-    runs = {1: random_run(1, 400, 14), 2: random_run(2, 4, 3, store_id=2), 3: random_run(3, 7, 20, store_id=3)}
+    runs = {
+        1: random_run(1, 400, 14),
+        2: random_run(2, 4, 3, store_id=2),
+        3: random_run(3, 7, 20, store_id=3),
+    }
     candidates = frame(spark, CANDIDATES, [row for rows, _ in runs.values() for row in rows])
-    factors = frame(spark, FACTORS, [row for store, (_, signs) in runs.items() for row in factor_rows(signs, store)])
+    factors = frame(
+        spark, FACTORS, [row for store, (_, signs) in runs.items() for row in factor_rows(signs, store)]
+    )
     handed_over, pick = [], choice._pick
-    monkeypatch.setattr(choice, "_pick", lambda state, *rest: handed_over.append(state.count()) or pick(state, *rest))
+    monkeypatch.setattr(
+        choice, "_pick", lambda state, *rest: handed_over.append(state.count()) or pick(state, *rest)
+    )
 
     picks = choice.greedy_choice(candidates, factors, replace(DEFAULTS, choice=ChoiceRules(picks_per_pass=5)))
     assert_same_rows(picks, [row for run in runs.values() for row in brute_picks(*run)])
@@ -74,17 +86,28 @@ def test_scores_beyond_the_range_of_floats_stay_right(spark):
         [(1, p, "7", 2000 - p, math.log(1 + p) + 1999 - p, math.log(1 + p) + 1999) for p in range(2000)],
     )
     whole_range = math.log(2000 * 2001 / 2) + 1999
-    assert_same_rows(choice.score_additions(candidates, factors), [(1, 5000, "7", math.log(2) - 2000, whole_range)])
+    assert_same_rows(
+        choice.score_additions(candidates, factors), [(1, 5000, "7", math.log(2) - 2000, whole_range)]
+    )
 
 
 def test_an_addition_to_an_empty_range_is_worth_its_profit(spark):
-    additions = choice.score_additions(frame(spark, CANDIDATES, [candidate(1, "a", math.e, 1)]), frame(spark, FACTORS, []))
+    additions = choice.score_additions(
+        frame(spark, CANDIDATES, [candidate(1, "a", math.e, 1)]), frame(spark, FACTORS, [])
+    )
     assert_same_rows(additions, [(1, 1, "7", 1.0, 1.0)])
 
 
 @pytest.mark.parametrize("method, order", [("seed", [1, 2, 3]), ("greedy", [1, 2, 4])])
 def test_only_greedy_choice_feels_later_picks(spark, method, order):
-    rows = [candidate(1, "a", 10.0, 3), candidate(2, "b", 5.0, 3), candidate(3, "b", 5.0, 3), candidate(4, "c", 6.0, 3)]
+    rows = [
+        candidate(1, "a", 10.0, 3),
+        candidate(2, "b", 5.0, 3),
+        candidate(3, "b", 5.0, 3),
+        candidate(4, "c", 6.0, 3),
+    ]
     factors = frame(spark, FACTORS, factor_rows({("b", "a"): -1, ("b", "b"): 1}))
-    picks = choice.choose_range(frame(spark, CANDIDATES, rows), factors, replace(DEFAULTS, choice=ChoiceRules(method)))
+    picks = choice.choose_range(
+        frame(spark, CANDIDATES, rows), factors, replace(DEFAULTS, choice=ChoiceRules(method))
+    )
     assert rows_of(picks, "pick_rank", "product_id") == list(enumerate(order, start=1))

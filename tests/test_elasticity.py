@@ -22,7 +22,9 @@ FITS = [window_search.fit_all_prices, window_search.fit_own_price]
 def history(class_key, log_prices, log_units):
     run = {"store_id": 1, "div_group": "7", "class_key": class_key}
     weeks = enumerate(zip(log_prices, log_units, strict=True), start=201701)
-    return [run | {"cal_week": week, "log_price": price, "log_units": units} for week, (price, units) in weeks]
+    return [
+        run | {"cal_week": week, "log_price": price, "log_units": units} for week, (price, units) in weeks
+    ]
 
 
 def search(fit, rows, include_last=False):
@@ -43,7 +45,8 @@ def search(fit, rows, include_last=False):
 def test_search_equals_fitting_every_window(seed, weeks, classes, steady, unsold, twin_gap):
     """Including prices that stand still, weeks without sales, and prices that move (almost) in step."""
     draw = np.random.default_rng(seed)
-    prices = 3 + (draw.normal(0, 0.2, (classes, weeks)) * (draw.random((classes, weeks)) >= steady)).cumsum(axis=1)
+    moves = draw.normal(0, 0.2, (classes, weeks)) * (draw.random((classes, weeks)) >= steady)
+    prices = 3 + moves.cumsum(axis=1)
     if twin_gap is not None:
         prices[-1] = prices[0] + twin_gap * draw.normal(size=weeks)
     units = np.where(draw.random(prices.shape) < unsold, None, np.log(draw.integers(1, 6, prices.shape)))
@@ -56,7 +59,9 @@ def test_search_equals_fitting_every_window(seed, weeks, classes, steady, unsold
 
 
 @pytest.mark.parametrize("fit", FITS)
-@pytest.mark.parametrize("weeks, include_last, windows", [(1, False, 0), (4, False, 0), (5, False, 1), (5, True, 3)])
+@pytest.mark.parametrize(
+    "weeks, include_last, windows", [(1, False, 0), (4, False, 0), (5, False, 1), (5, True, 3)]
+)
 def test_windows_span_four_weeks_and_spare_the_last(fit, weeks, include_last, windows):
     prices = np.arange(weeks, dtype=float)
     found = search(fit, history("a", prices, -2 * prices), include_last)["a"]
@@ -93,7 +98,9 @@ def test_pairs_are_zero_for_thin_classes_and_null_without_a_window(spark, three_
     fitted = [("a", "a", -2.0), ("a", "b", 0.5), ("b", "a", None), ("b", "b", None)]
     thin = [(*pair, 0.0) for pair in ("ac", "bc", "ca", "cb", "cc")]
     assert_same_rows(pairs.select("class_key", "price_class", "elasticity"), fitted + thin)
-    assert "1,b,b,7,null\n" in "".join(path.read_text() for path in Path(out).glob("elasticity_pairs_csv/*.csv"))
+    assert "1,b,b,7,null\n" in "".join(
+        path.read_text() for path in Path(out).glob("elasticity_pairs_csv/*.csv")
+    )
     factors = elasticity.pair_factors(pairs).select("factor")
     assert_same_rows(factors, [(math.e,), (1 / math.e,)] + [(1.0,)] * 7)
 
@@ -106,7 +113,9 @@ def test_gaps_get_the_mean_price_but_never_units(spark):
 
 
 def test_holdout_weeks_do_not_affect_the_slope(spark):
-    rows = history("a", [1.0, 2.0, 3.0, 4.0, 5.0], [4.0, 3.0, 2.0, 1.0, 7.0]) + history("b", [1.0] * 4, [1.0] * 4)
+    rows = history("a", [1.0, 2.0, 3.0, 4.0, 5.0], [4.0, 3.0, 2.0, 1.0, 7.0]) + history(
+        "b", [1.0] * 4, [1.0] * 4
+    )
     errors = elasticity.holdout_error(frame(spark, schemas.ELASTICITY_DATA, rows), first_test_week=201705)
     assert_same_rows(errors, [(1, "a", 4, 1, -1.0, 7.0, 4.5)])
 
@@ -116,4 +125,6 @@ def test_exporting_one_store_again_replaces_only_its_rows(spark, warehouse, expe
     others = elasticities.export_elasticity_data(warehouse, out).where(F.col("store_id") != store).toArrow()
     without_sales = Warehouse(spark, warehouse.folder, {"pos_lines": warehouse["pos_lines"].limit(0)})
     assert_same_rows(elasticities.export_elasticity_data(without_sales, out, stores=store), others)
-    assert_same_rows(elasticities.export_elasticity_data(warehouse, out, stores=store), expected["export_elasticity_data"])
+    assert_same_rows(
+        elasticities.export_elasticity_data(warehouse, out, stores=store), expected["export_elasticity_data"]
+    )

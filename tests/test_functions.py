@@ -1,7 +1,6 @@
 from datetime import date, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfsmith.functions import calendar, keys
 from shelfsmith.functions.stock import status_totals
@@ -37,7 +36,9 @@ def test_only_plain_decimal_text_is_an_id(spark):
 def test_a_null_piece_makes_a_key_null(spark):
     products = table(spark, "products", {}, {"class_no": None, "season_code": ""}, {"div_no": None})
     assert_same_rows(
-        products.select(keys.class_key(), keys.line_path(), keys.product_label(), keys.division_group([(43, 41)])),
+        products.select(
+            keys.class_key(), keys.line_path(), keys.product_label(), keys.division_group([(43, 41)])
+        ),
         [("104_41_1_2", "41_1", "41-7-F7", "41_43"), (None, "41_1", "41-7-", "41_43"), (None,) * 4],
     )
 
@@ -68,6 +69,10 @@ def test_season_codes(spark):
 
 def test_stock_statuses(spark):
     codes = [("H", "A"), ("H", ""), ("H", None), ("H", "R"), ("H", "D"), ("h", "A"), ("I", None), ("O", None)]
-    rows = [{"stock_type": kind, "stock_subtype": sub, "units": 2**bit} for bit, (kind, sub) in enumerate(codes)]
+    rows = [
+        {"stock_type": kind, "stock_subtype": sub, "units": 2**bit} for bit, (kind, sub) in enumerate(codes)
+    ]
     stock = table(spark, "weekly_stock", *rows, {"store_id": 2, "units": None})
-    assert_same_rows(stock.groupBy("store_id").agg(*status_totals()), [(1, 3, 16, 64, 128), (2, None, 0, 0, 0)])
+    assert_same_rows(
+        stock.groupBy("store_id").agg(*status_totals()), [(1, 3, 16, 64, 128), (2, None, 0, 0, 0)]
+    )

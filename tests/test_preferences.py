@@ -1,7 +1,7 @@
 import math
 import random
 from collections import Counter
-from datetime import date, timedelta
+from datetime import timedelta
 
 import pytest
 
@@ -13,7 +13,8 @@ from tests.support.expected import Expected
 from tests.support.tables import frame, table
 
 TODAY = preferences.PLANNING_DAY
-SHELF_WEEK = "store_id bigint, fiscal_week int, div_no int, product_type string, season string, season_status string"
+SHELF_WEEK = """store_id bigint, fiscal_week int, div_no int, product_type string, season string,
+    season_status string"""
 TOPS = (41, "Top", "fall", "current")
 APPEALS = {1: 4.0, 2: 2.0, 3: 1.0, 4: 0.5}
 # Product 4 mostly stands alone, so it sells the most although members like it the least.
@@ -22,7 +23,9 @@ RANGES = {1: [4], 2: [2, 3, 4], 3: [1, 2, 3]}
 
 def test_recommendations_equal_scoring_the_whole_catalogue(spark):
     draw, k = random.Random(6), 4
-    history = {(draw.randrange(25), draw.randrange(3), draw.randrange(16)): draw.randrange(1, 90) for _ in range(150)}
+    history = {
+        (draw.randrange(25), draw.randrange(3), draw.randrange(16)): draw.randrange(1, 90) for _ in range(150)
+    }
     history |= {(100, 0, product): 400 for product in range(15)} | {(101, 9, 20): 3}
     weight = {key: math.floor(1e6 * 0.5 ** (age / 10)) + 1 for key, age in history.items()}
 
@@ -35,7 +38,8 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
         own = [key for key in history if key[0] == member]
         loyalty = {store: count / len(own) for store, count in Counter(key[1] for key in own).items()}
         scores = {
-            product: max(share(product, [store]) * loyalty[store] for store in loyalty) or share(product, range(10)) - 1
+            product: max(share(product, [store]) * loyalty[store] for store in loyalty)
+            or share(product, range(10)) - 1
             for product in {key[2] for key in history} - {key[2] for key in own}
         }
         best = sorted(scores, key=lambda product: (-scores[product], product))[:k]
@@ -45,8 +49,15 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
         {"member_id": member, "store_id": store, "product_id": product, "tran_date": TODAY - timedelta(age)}
         for (member, store, product), age in history.items()
     ]
-    ignored = [{"product_id": 99, "tran_date": TODAY}, {"product_id": None}, {"member_id": None}, {"units": 0}]
-    found = member_similarity.recommend_products(table(spark, "pos_lines", *lines, *lines[:9], *ignored), TODAY, k)
+    ignored = [
+        {"product_id": 99, "tran_date": TODAY},
+        {"product_id": None},
+        {"member_id": None},
+        {"units": 0},
+    ]
+    found = member_similarity.recommend_products(
+        table(spark, "pos_lines", *lines, *lines[:9], *ignored), TODAY, k
+    )
     assert_same_rows(found, wanted)
 
 
@@ -55,7 +66,8 @@ def test_recommendations_beat_bestsellers_on_later_purchases(spark, data_dir):
     purchases = rows_of(
         Expected.of_folder(folder).sql(
             f"""SELECT DISTINCT member_id, product_id, tran_date < DATE '{TODAY}' FROM pos_lines
-                WHERE chain_code = 'S' AND tran_type = 'S' AND units > 0 AND member_id + product_id IS NOT NULL"""
+                WHERE chain_code = 'S' AND tran_type = 'S' AND units > 0
+                  AND member_id IS NOT NULL AND product_id IS NOT NULL"""
         )
     )
     earlier, later = ({row[:2] for row in purchases if row[2] == flag} for flag in (True, False))
@@ -78,9 +90,13 @@ def simulated(spark):
     for store, products in RANGES.items():
         for week in range(40):
             for member in range(60):
-                weights = [APPEALS[product] * (20 if (member, product) == (0, 3) else 1) for product in products]
+                weights = [
+                    APPEALS[product] * (20 if (member, product) == (0, 3) else 1) for product in products
+                ]
                 choices.append((member, store, week, *TOPS, str(store), draw.choices(products, weights)[0]))
-    options = [(str(store), p, "Wide" if p == 3 else "Slim") for store, products in RANGES.items() for p in products]
+    options = [
+        (str(store), p, "Wide" if p == 3 else "Slim") for store, products in RANGES.items() for p in products
+    ]
     data = choice_model.ChoiceData(
         shelves=frame(spark, f"{SHELF_WEEK}, type_tag string", {choice[1:-1] for choice in choices}),
         options=frame(spark, "type_tag string, product_id bigint, style string", options),
@@ -92,16 +108,20 @@ def simulated(spark):
 def test_the_fit_recovers_appeals_and_tastes(simulated):
     _, model = simulated
     appeal = dict(rows_of(model.appeal))
-    assert {product: value / appeal[3] for product, value in appeal.items()} == pytest.approx(APPEALS, rel=0.2)
+    relative = {product: value / appeal[3] for product, value in appeal.items()}
+    assert relative == pytest.approx(APPEALS, rel=0.2)
     assert max(rows_of(model.taste), key=lambda row: row[2])[:2] == (0, "Wide")
 
 
 @pytest.mark.parametrize("capture", [1.0, 0.5])
 def test_a_better_range_moves_demand_and_may_win_more(simulated, capture):
     data, model = simulated
-    demand = choice_model.predict_demand(model, data, choice_model.swap_weakest(model, data, week=39), capture)
+    demand = choice_model.predict_demand(
+        model, data, choice_model.swap_weakest(model, data, week=39), capture
+    )
     stores = brute_force.grouped(demand.toArrow().to_pylist(), "store_id")
-    assert {store: {row["product_id"]: row["change"] for row in rows} for (store,), rows in stores.items()} == {
+    changes = {store: {row["product_id"]: row["change"] for row in rows} for (store,), rows in stores.items()}
+    assert changes == {
         1: {4: "dropped", 1: "added"},
         2: {2: "kept", 3: "kept", 4: "dropped", 1: "added"},
         3: {1: "kept", 2: "kept", 3: "kept"},

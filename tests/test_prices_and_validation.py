@@ -42,7 +42,9 @@ def test_class_price_is_the_mean_over_skus_not_over_stores(spark):
         {"price": "0", "start_date": "2017-08-01"},
     )
     lowest = prices.sku_week_min_price(prices.accepted_prices(feed), table(spark, "products", {}))
-    intervals = prices.class_price_intervals(lowest, table(spark, "similar_stores", (5, 1, 1), (5, 1, 2), (5, 2, 1)))
+    intervals = prices.class_price_intervals(
+        lowest, table(spark, "similar_stores", (5, 1, 1), (5, 1, 2), (5, 2, 1))
+    )
     found = rows_of(intervals, "store_id", "start_week", "next_week", "log_price")
     assert found == [(5, 201723, 201800, 0.0), (5, 201800, 999999, 0.0)]
 
@@ -54,7 +56,9 @@ def test_the_order_of_price_loads_does_not_matter(spark, out):
     }
     for order in permutations(loads):
         for batch in order:
-            upkeep.upsert_prices(prices.accepted_prices(table(spark, "price_feed", *loads[batch])), out + order[0], batch)
+            upkeep.upsert_prices(
+                prices.accepted_prices(table(spark, "price_feed", *loads[batch])), out + order[0], batch
+            )
         assert_same_rows(upkeep.price_table(spark, out + order[0]).read(), [(1, 7, 1, date(2017, 6, 5), 7.0)])
 
 
@@ -65,11 +69,16 @@ def line_warehouse(spark, *lines):
 
 
 def test_lines_get_their_first_fault_and_a_rerun_replaces_both_outputs(spark, out):
-    lines = [{}, {"tran_date": date(2017, 8, 1)}, {"product_id": None, "sku_id": None}, {"sku_id": 8001, "units": None}]
-    lines += [{"units": None}, {"unit_price": None}, {"fiscal_week": None}, {"tran_date": date(2030, 1, 1)}]
-    assert rows_of(validation.validate_pos_lines(line_warehouse(spark, *lines), out), "status", "line_count") == [
-        ("bad_sku", 1), ("no_price", 1), ("no_units", 1), ("ok", 2), ("unknown_product", 1), ("wrong_week", 2),
+    lines = [
+        {},
+        {"tran_date": date(2017, 8, 1)},
+        {"product_id": None, "sku_id": None},
+        {"sku_id": 8001, "units": None},
     ]
+    lines += [{"units": None}, {"unit_price": None}, {"fiscal_week": None}, {"tran_date": date(2030, 1, 1)}]
+    counts = validation.validate_pos_lines(line_warehouse(spark, *lines), out)
+    wanted = {"ok": 2, "unknown_product": 1, "bad_sku": 1, "no_units": 1, "no_price": 1, "wrong_week": 2}
+    assert dict(rows_of(counts, "status", "line_count")) == wanted
     summer = validation.read_valid_lines(spark, out, Period(date(2017, 6, 6), date(2017, 8, 1)))
     assert rows_of(summer, "tran_date") == [(date(2017, 8, 1),)]
     assert_same_rows(validation.validate_pos_lines(line_warehouse(spark, {}), out), [(1, "ok", 1, 1)])

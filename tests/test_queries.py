@@ -18,7 +18,10 @@ def results(request, spark, warehouse):
     selected = [item for item in request.session.items if item.originalname == "test_matches_definition"]
     names = [item.callspec.params["name"] for item in selected]
     with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(lambda name: QUERIES[name](spark, warehouse.folder).toArrow(), name) for name in names}
+        yield {
+            name: pool.submit(lambda name: QUERIES[name](spark, warehouse.folder).toArrow(), name)
+            for name in names
+        }
         pool.shutdown(cancel_futures=True)
 
 

@@ -58,7 +58,9 @@ def test_what_counts_as_carried(spark, only_fiscal_year, products):
         {"product_id": 5, "fiscal_week": 201652, "received_units": 2},
     ]
     settings = replace(DEFAULTS, history=HistoryRules(only_fiscal_year=only_fiscal_year))
-    carried = ranges.carried_products(frame(spark, schemas.WEEKLY_FACT, rows), table(spark, "products"), settings)
+    carried = ranges.carried_products(
+        frame(spark, schemas.WEEKLY_FACT, rows), table(spark, "products"), settings
+    )
     assert rows_of(carried, "product_id", "season") == [(product, "special") for product in products]
 
 
@@ -102,7 +104,9 @@ def test_extending_the_dictionary_never_renumbers(spark, out):
 def test_churn_skips_missing_weeks_and_counts_a_return_as_added(spark):
     carried = [(1, 201752, 1), (1, 201752, 2), (1, 201802, 3), (1, 201803, 1), (1, 201803, 3), (1, 201803, 3)]
     churn = reports.range_churn(frame(spark, "store_id bigint, fiscal_week int, product_id bigint", carried))
-    assert_same_rows(churn, [(1, 201752, None, 2, 2, 0), (1, 201802, 201752, 1, 1, 2), (1, 201803, 201802, 2, 1, 0)])
+    assert_same_rows(
+        churn, [(1, 201752, None, 2, 2, 0), (1, 201802, 201752, 1, 1, 2), (1, 201803, 201802, 2, 1, 0)]
+    )
 
 
 def test_late_rows_reach_the_fact_in_any_order_and_only_once(spark, out):

@@ -51,7 +51,10 @@ def test_exact_quantiles_equal_numpy(spark, configure):
     levels = {"low": 0.0, "p25": 0.25, "p50": 0.5, "high": 1.0}
     assert_same_rows(
         ranking.exact_quantiles(frame(spark, "grp int, value double", rows), ["grp"], "value", levels),
-        [(size, size, *np.quantile(values, list(levels.values())).tolist()) for size, values in groups.items()],
+        [
+            (size, size, *np.quantile(values, list(levels.values())).tolist())
+            for size, values in groups.items()
+        ],
     )
 
 
@@ -78,4 +81,6 @@ def test_facts_are_summed_first_only_when_the_master_is_too_large(spark, configu
     master = frame(spark, "key int, name string", [(1, "a")])
     assert_same_rows(joins.look_up_for_sum(facts, master, "key", "units"), [(1, 2, "a"), (1, 3, "a")])
     configure(NO_BROADCAST)
-    assert_same_rows(joins.look_up_for_sum(facts, master, "key", "units", "left"), [(1, 5, "a"), (2, 4, None)])
+    assert_same_rows(
+        joins.look_up_for_sum(facts, master, "key", "units", "left"), [(1, 5, "a"), (2, 4, None)]
+    )

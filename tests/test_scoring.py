@@ -16,7 +16,9 @@ from tests.support.faults import data_files, stopped_at
 TOPS = scoring.Request.parse("43_41", "104")
 
 
-@pytest.mark.parametrize("store, divisions, unit", [("../1", "38", 103), (1, "38;", 103), (1, "38", -1), (None, "38", 1)])
+@pytest.mark.parametrize(
+    "store, divisions, unit", [("../1", "38", 103), (1, "38;", 103), (1, "38", -1), (None, "38", 1)]
+)
 def test_malformed_arguments_are_rejected_before_anything_is_written(warehouse, out, store, divisions, unit):
     with pytest.raises(ValueError):
         scoring.score_store(warehouse, out, store, scoring.Request.parse(divisions, unit))

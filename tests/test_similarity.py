@@ -14,14 +14,18 @@ def random_sets(seed, count):
     """Sets over items of very unequal popularity, many of them copies or near copies of another."""
     draw, sets = random.Random(seed), {}
     for set_id in draw.sample(range(10 * count), count):
-        fresh = set(draw.choices(range(80), [1 / (1 + item) for item in range(80)], k=draw.choice([2, 5, 9, 30])))
+        fresh = set(
+            draw.choices(range(80), [1 / (1 + item) for item in range(80)], k=draw.choice([2, 5, 9, 30]))
+        )
         known = list(sets.values())[:6] or [fresh]
         sets[set_id] = draw.choice([fresh, fresh, fresh, known[0], draw.choice(known) | {draw.randrange(80)}])
     return sets
 
 
 def as_rows(spark, sets):
-    return frame(spark, "set_id bigint, item bigint", [(key, item) for key, items in sets.items() for item in items])
+    return frame(
+        spark, "set_id bigint, item bigint", [(key, item) for key, items in sets.items() for item in items]
+    )
 
 
 @pytest.mark.parametrize("threshold", [0.6, 1.0])
@@ -46,14 +50,20 @@ def test_nearest_sets_equal_comparing_all_pairs(spark, threshold, min_size, crow
         if overlap >= threshold and ranks[a] < k:
             ranks[a] += 1
             wanted.append((a, b, overlap, ranks[a]))
-    assert_same_rows(nearest_sets.nearest_sets(as_rows(spark, sets), threshold, k, min_size, crowd, max_basket), wanted)
+    assert_same_rows(
+        nearest_sets.nearest_sets(as_rows(spark, sets), threshold, k, min_size, crowd, max_basket), wanted
+    )
 
 
 def test_counting_roaming_cards_apart_changes_nothing(spark):
     draw = random.Random(3)
     pairs = [(store, member) for store in range(30) for member in range(60)]
-    look_alikes, shoppers = ([p for p in pairs if draw.random() < (0.7 if p[1] < 3 else 0.03)] for _ in range(2))
-    counts = Counter((a, b) for a, member in look_alikes for b, other in shoppers if member == other and a != b)
+    look_alikes, shoppers = (
+        [p for p in pairs if draw.random() < (0.7 if p[1] < 3 else 0.03)] for _ in range(2)
+    )
+    counts = Counter(
+        (a, b) for a, member in look_alikes for b, other in shoppers if member == other and a != b
+    )
     ranks, wanted = Counter(), []
     for (a, b), count in sorted(counts.items(), key=lambda pair: (-pair[1], pair[0])):
         if ranks[a] < 4:
@@ -72,10 +82,19 @@ def test_counting_roaming_cards_apart_changes_nothing(spark):
 
 def test_groups_follow_long_chains_of_mutual_listings_only(spark):
     chain = random.Random(4).sample(range(100, 400), 120)
-    mutual = [*pairwise(chain), *((50, leaf) for leaf in range(10, 30)), (1, 9300), (9300, 2), (1, 777), (777, 2)]
+    mutual = [
+        *pairwise(chain),
+        *((50, leaf) for leaf in range(10, 30)),
+        (1, 9300),
+        (9300, 2),
+        (1, 777),
+        (777, 2),
+    ]
     listings = [*mutual, *(pair[::-1] for pair in mutual), (1, 1), (1, 2), (1, 2), (50, chain[0])]
     groups = [chain, [50, *range(10, 30)], [1], [2], [3], [9300]]
 
     stores = table(spark, "stores", *((store, None) for group in groups for store in group))
-    found = store_similarity.store_groups(stores, table(spark, "similar_stores", *((*pair, None) for pair in listings)))
+    found = store_similarity.store_groups(
+        stores, table(spark, "similar_stores", *((*pair, None) for pair in listings))
+    )
     assert_same_rows(found, [(store, min(group), len(group)) for group in groups for store in group])

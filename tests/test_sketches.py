@@ -48,7 +48,9 @@ def test_class_buyers_per_week_and_to_date(spark, folder):
 
 def test_any_span_of_weeks_counts_a_returning_buyer_once(spark):
     visits = [(1, 1), (2, 2), (2, 2), (3, 2), (3, 3), (4, 4)]
-    lines = table(spark, "pos_lines", *({"fiscal_week": week, "member_id": member} for week, member in visits))
+    lines = table(
+        spark, "pos_lines", *({"fiscal_week": week, "member_id": member} for week, member in visits)
+    )
     weekly = sketches.class_buyer_sketches(lines, table(spark, "products", {}))
     assert rows_of(sketches.buyers_between(weekly, 2, 3), "buyers") == [(2,)]
 

@@ -66,7 +66,9 @@ def test_schema_check_names_missing_and_mistyped_columns(spark, out):
 
 def test_loads_split_at_midnight_in_any_time_zone(spark, configure):
     times = [datetime(2017, 9, 30, 23, 59), datetime(2017, 10, 1)]
-    lines = table(spark, "pos_lines", *({"ticket_id": row, "loaded_at": time} for row, time in enumerate(times)))
+    lines = table(
+        spark, "pos_lines", *({"ticket_id": row, "loaded_at": time} for row, time in enumerate(times))
+    )
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
     warehouse = Warehouse(spark, "", {"pos_lines": lines})
     assert rows_of(warehouse.loaded_between(None, date(2017, 10, 1))["pos_lines"], "ticket_id") == [(0,)]
@@ -75,7 +77,8 @@ def test_loads_split_at_midnight_in_any_time_zone(spark, configure):
 
 def test_sql_with_named_tables_and_parameters(spark):
     warehouse = Warehouse(spark, "", {"stores": table(spark, "stores", (1, "North"), (2, "South"))})
-    assert rows_of(warehouse.sql("SELECT store_desc FROM {stores} WHERE store_id = :store", store=2)) == [("South",)]
+    found = warehouse.sql("SELECT store_desc FROM {stores} WHERE store_id = :store", store=2)
+    assert rows_of(found) == [("South",)]
 
 
 def test_working_tables_lie_in_the_shared_folder(spark):

@@ -6,12 +6,12 @@ import pytest
 from shelfsmith.operators.joins import add_up
 from shelfsmith.sources import files
 from shelfsmith.sources.batch_log import BatchLog
-from shelfsmith.sources.stored_table import StoredTable, hashed, weekly
+from shelfsmith.sources.stored_table import BUCKETS_SETTING, StoredTable
 from tests.support.compare import assert_same_rows
 from tests.support.faults import data_files, stopped_at
 from tests.support.tables import frame
 
-SCHEMA = "store int, week int, units bigint"
+SCHEMA = "store_id int, week int, units bigint"
 SUM = partial(add_up, measures=["units"])
 
 
@@ -22,7 +22,7 @@ def rows(spark):
 
 @pytest.fixture
 def totals(spark, out):
-    return StoredTable(spark, out, SCHEMA, weekly("week"))
+    return StoredTable.by_week(spark, out, SCHEMA, "week")
 
 
 def test_merge_applies_a_batch_once_and_spares_other_partitions(totals, rows, out):
@@ -61,10 +61,12 @@ def test_a_partition_lost_in_the_middle_of_a_commit_is_restored(totals, rows, ou
 
 
 @pytest.mark.parametrize("buckets", [1, 64])
-def test_replacing_keys_removes_vanished_rows_and_keeps_the_rest(spark, out, rows, buckets):
-    table = StoredTable(spark, out, SCHEMA, hashed("store", buckets=buckets))
-    table.replace_all(rows((1, 1, 1), (1, 2, 1), (2, 1, 2), (3, 1, 3)))
-    table.replace_where(rows((1, 9, 9), (4, 1, 4)), frame(spark, "store int", zip([1, 2, 4])))
+def test_replacing_keys_removes_vanished_rows_and_keeps_the_rest(spark, out, rows, configure, buckets):
+    configure({BUCKETS_SETTING: buckets})
+    StoredTable.by_store(spark, out, SCHEMA).replace_all(rows((1, 1, 1), (1, 2, 1), (2, 1, 2), (3, 1, 3)))
+    configure({BUCKETS_SETTING: 5})
+    table = StoredTable.by_store(spark, out, SCHEMA)
+    table.replace_where(rows((1, 9, 9), (4, 1, 4)), frame(spark, "store_id int", zip([1, 2, 4])))
     assert_same_rows(table.read(), [(1, 9, 9), (3, 1, 3), (4, 1, 4)])
     table.replace_all(rows((2, 5, 5)))
     assert_same_rows(table.read(), [(2, 5, 5)])

@@ -34,7 +34,9 @@ def masters(spark):
 
 def test_history_is_replayed_whole_in_several_batches(warehouse, out):
     sizes = []
-    stream = replay_history(warehouse, "daily_receipts", f"{out}/landing", [date(2018, 1, 1), date(2017, 10, 1)])
+    stream = replay_history(
+        warehouse, "daily_receipts", f"{out}/landing", [date(2018, 1, 1), date(2017, 10, 1)]
+    )
     for_each_load(stream, f"{out}/checkpoint", lambda load, _: sizes.append(load.count()))
     assert len(sizes) == 3 and sum(sizes) == warehouse["daily_receipts"].count()
 
@@ -50,7 +52,8 @@ def test_units_sold_resume_after_a_stop(land, out, step):
 
 def test_demand_of_a_class_with_a_null_number_is_updated_in_place(land, masters, out):
     lines = land("pos_lines", [{"product_id": 10}], [{"tran_type": "R"}], [{"product_id": 10, "units": 2}])
-    assert rows_of(sales.maintain_class_demand(lines, masters, out), "store_id", "class_no", "units") == [(2, None, 3)]
+    demand = sales.maintain_class_demand(lines, masters, out)
+    assert rows_of(demand, "store_id", "class_no", "units") == [(2, None, 3)]
 
 
 def test_tagged_lines_are_appended_once(spark, land, masters, out):
@@ -58,8 +61,15 @@ def test_tagged_lines_are_appended_once(spark, land, masters, out):
         season string, season_status string, range_tag string"""
     tags = frame(spark, schema, [(1, [201719], "prd", 41, "Top", "fall", "current", "tag")])
     sales.append_tagged_lines(land("pos_lines", [{}, {}]), masters, tags, out)
-    tagged = sales.append_tagged_lines(land("pos_lines", [{"store_id": 2}, {"product_id": 10}]), masters, tags, out)
-    assert rows_of(tagged, "product_type", "type_tag") == [(None, None), ("Top", None), ("Top", "tag"), ("Top", "tag")]
+    tagged = sales.append_tagged_lines(
+        land("pos_lines", [{"store_id": 2}, {"product_id": 10}]), masters, tags, out
+    )
+    assert rows_of(tagged, "product_type", "type_tag") == [
+        (None, None),
+        ("Top", None),
+        ("Top", "tag"),
+        ("Top", "tag"),
+    ]
 
 
 def test_a_receipt_with_nulls_passes_once_across_a_stop(land, masters, out):
@@ -73,14 +83,23 @@ def test_a_receipt_with_nulls_passes_once_across_a_stop(land, masters, out):
 
 def test_only_the_latest_week_counts_as_on_hand(land, out):
     newer = {"fiscal_week": 201720}
-    loads = [{"units": 50}, newer | {"stock_type": "I"}], [newer | {"units": 2}, {"units": 9}, newer | {"units": -1}]
+    loads = [{"units": 50}, newer | {"stock_type": "I"}], [
+        newer | {"units": 2},
+        {"units": 9},
+        newer | {"units": -1},
+    ]
     assert_same_rows(supply.maintain_latest_on_hand(land("weekly_stock", *loads), out), [(1, 7, 201720, 2)])
 
 
 def test_late_negative_rows_shrink_or_remove_a_range(land, masters, out):
-    first, corrections = [{}, {"sku_id": 10001}, {"fiscal_week": 201720}], [{"units": -1}, {"fiscal_week": 201720, "units": -1}]
+    first, corrections = [{}, {"sku_id": 10001}, {"fiscal_week": 201720}], [
+        {"units": -1},
+        {"fiscal_week": 201720, "units": -1},
+    ]
     ranges = supply.maintain_stocked_ranges(land("weekly_stock", first), masters, out)
     assert_same_rows(ranges, [(1, 201719, 41, 2, "41-10-F7,41-7-F7"), (1, 201720, 41, 1, "41-7-F7")])
     with stopped_at(StoredTable, "replace_partitions"):
         supply.maintain_stocked_ranges(land("weekly_stock", corrections), masters, out)
-    assert_same_rows(supply.maintain_stocked_ranges(land("weekly_stock"), masters, out), [(1, 201719, 41, 1, "41-10-F7")])
+    assert_same_rows(
+        supply.maintain_stocked_ranges(land("weekly_stock"), masters, out), [(1, 201719, 41, 1, "41-10-F7")]
+    )
