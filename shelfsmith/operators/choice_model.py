@@ -13,15 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsmith.concurrency import together
 from shelfsmith.functions.numeric import or_zero, total
-from shelfsmith.operators.purchases import SHELF_WEEK, shelf_offers, shelf_tags
-from shelfsmith.operators.ranges import SHELF
+from shelfsmith.operators.purchases import SHELF_WEEK, shelf_offers
+from shelfsmith.operators.ranges import SHELF, STORE_SHELF, join_shelves, shelf_tags
 from shelfsmith.operators.ranking import number_rows
 from shelfsmith.sources.workspace import materialize
 
 OPTION = ["type_tag", "product_id"]
-STORE_SHELF = ["store_id", *SHELF]
 # Imaginary average choices that pull a thinly observed appeal or taste towards 1.
 APPEAL_PRIOR = 2.0
 TASTE_PRIOR = 20.0
@@ -31,8 +29,8 @@ TASTE_PRIOR = 20.0
 class ChoiceData:
     """What was offered and what was chosen.
 
-    ``shelves`` has the ``type_tag`` of each store, week and shelf, ``options`` the products of each tag
-    with their ``style``, and ``choices`` one row per member, store week and offered product bought.
+    ``shelves`` holds the ``shelf_tags``, ``options`` the products of each ``type_tag`` with their ``style``,
+    and ``choices`` one row per member, store week and offered product bought.
     """
 
     shelves: DataFrame
@@ -44,14 +42,11 @@ class ChoiceData:
         """Store the three tables from tagged purchases, carried products and range tags."""
         shelves = shelf_tags(tags)
         styles = carried.groupBy("product_id").agg(F.coalesce(F.min("attr_type"), F.lit("")).alias("style"))
-        options = shelf_offers(carried).join(shelves, SHELF_WEEK).select("type_tag", "product_id").distinct()
+        options = join_shelves(shelf_offers(carried), shelves).select(OPTION).distinct()
+        options = materialize(options.join(styles, "product_id"), "options")
         bought = tagged.where(F.col("units") > 0).select("member_id", *SHELF_WEEK, "type_tag", "product_id")
-        options, choices = together(
-            tagged.sparkSession,
-            lambda: materialize(options.join(styles, "product_id"), "options"),
-            lambda: materialize(bought.distinct().join(options, OPTION), "choices"),
-        )
-        return cls(shelves, options, choices)
+        choices = bought.distinct().join(options, OPTION, "left_semi")
+        return cls(shelves, options, materialize(choices, "choices"))
 
 
 @dataclass(frozen=True)
@@ -113,7 +108,7 @@ def swap_weakest(model: ChoiceModel, data: ChoiceData, week: int) -> DataFrame:
     It has a row for each product that is in the store's range of ``week`` (``current``) or in the changed
     range (``proposed``). A shelf that the swap would not improve stays as it is.
     """
-    current = data.shelves.where(F.col("fiscal_week") == week).join(data.options, "type_tag")
+    current = data.shelves.where(F.array_contains("fiscal_weeks", week)).join(data.options, "type_tag")
     current = materialize(model.with_appeal(current.select(*STORE_SHELF, "product_id", "style")), "current")
     ladder = number_rows(
         current.drop("store_id").distinct(), SHELF, [F.desc("appeal"), "product_id"], "place"
@@ -177,10 +172,11 @@ def predict_demand(
         )
         for side in ("current", "proposed")
     }
+    weeks = data.shelves.groupBy(STORE_SHELF).agg(F.sum(F.size("fiscal_weeks")).alias("weeks"))
     change = F.when(~F.col("current"), "added").when(~F.col("proposed"), "dropped").otherwise("kept")
     return (
         products.join(per_appeal, [*STORE_SHELF, "style"], "left")
-        .join(data.shelves.groupBy(STORE_SHELF).agg(F.count("*").alias("weeks")), STORE_SHELF, "left")
+        .join(weeks, STORE_SHELF, "left")
         .withColumns({**demand, "change": change})
         .select(*STORE_SHELF, "product_id", "change", "appeal", *demand)
     )

@@ -9,7 +9,7 @@ from shelfsmith.functions.numeric import cents
 from shelfsmith.functions.sales import is_retail_sale
 from shelfsmith.operators.joins import spread_join
 from shelfsmith.operators.masters import decode_seasons, product_attributes, with_season_status
-from shelfsmith.operators.ranges import SHELF, STORE_WEEK, WHOLE_SHELF, by_week, level_key
+from shelfsmith.operators.ranges import SHELF, STORE_SHELF, STORE_WEEK, join_shelves, level_key, shelf_tags
 from shelfsmith.settings import DEFAULTS, Settings
 
 PURCHASE = ["member_id", "fiscal_week", "store_id", "ringing_store_id", "sold_status", "sku_id", "product_id"]
@@ -59,15 +59,14 @@ def tag_purchases(purchases: DataFrame, product_attrs: DataFrame, tags: DataFram
     Purchases are thus shuffled once instead of once per level.
     """
     packed = F.map_from_entries(F.collect_list(F.struct(joined(":", "level", "level_key"), "range_tag")))
-    shelves = by_week(tags.groupBy("store_id", *SHELF, "fiscal_weeks").agg(packed.alias("tags")))
+    shelves = tags.groupBy(*STORE_SHELF, "fiscal_weeks").agg(packed.alias("tags"))
     filings = product_attributes(product_attrs, "product_type", "attr_type", "class_path", "line_path")
     lookups = {
         column: F.try_element_at("tags", joined(":", F.lit(level), level_key(level)))
         for column, level in TAG_LEVELS.items()
     }
     return (
-        purchases.join(filings.dropna(), "product_id")
-        .join(shelves, SHELF_WEEK)
+        join_shelves(purchases.join(filings.dropna(), "product_id"), shelves)
         .withColumns({**lookups, "all_tag": F.lit(ALL_TAG)})
         .dropna(subset=list(TAG_LEVELS))
         .select(*PURCHASE, *TAG_LEVELS, "all_tag", "product_type", *PRODUCT_FACTS, "units", *AMOUNTS)
@@ -86,17 +85,8 @@ def tag_lines(
     known = known.join(product_attributes(product_attrs, "product_type").dropna(), "product_id", "left")
     line = ["ticket_id", "member_id", "store_id", "fiscal_week", "product_id", "sku_id", "units"]
     lines = member_lines(pos_lines, settings).select(line).join(known, "product_id")
-    return (
-        with_season_status(lines)
-        .join(shelf_tags(tags), SHELF_WEEK, "left")
-        .select(*line, "product_type", "type_tag")
-    )
-
-
-def shelf_tags(tags: DataFrame) -> DataFrame:
-    """The ``type_tag`` of each whole shelf in a store and week."""
-    whole_shelves = by_week(tags.where(F.col("level") == WHOLE_SHELF))
-    return whole_shelves.select(*SHELF_WEEK, F.col("range_tag").alias("type_tag"))
+    tagged = join_shelves(with_season_status(lines), shelf_tags(tags), "left")
+    return tagged.select(*line, "product_type", "type_tag")
 
 
 def shelf_offers(carried: DataFrame) -> DataFrame:

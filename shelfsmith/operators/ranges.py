@@ -22,6 +22,7 @@ WHOLE_SHELF = "prd"
 
 STORE_WEEK = ["store_id", "fiscal_week"]
 SHELF = ["div_no", "product_type", "season", "season_status"]
+STORE_SHELF = ["store_id", *SHELF]
 RANGE_GROUP = ["level", "div_no", "product_type", "level_key", "season", "season_status"]
 RANGE = [*RANGE_GROUP, "fingerprint"]
 
@@ -98,6 +99,24 @@ def range_tags(ranges: DataFrame, dictionary: DataFrame) -> DataFrame:
     return ranges.join(dictionary, RANGE).select("store_id", "fiscal_weeks", *RANGE_GROUP, tag)
 
 
+def shelf_tags(tags: DataFrame) -> DataFrame:
+    """From ``range_tags``, the ``type_tag`` of each whole shelf of a store, with its weeks."""
+    whole_shelves = tags.where(F.col("level") == WHOLE_SHELF)
+    return whole_shelves.select(*STORE_SHELF, "fiscal_weeks", F.col("range_tag").alias("type_tag"))
+
+
+def join_shelves(rows: DataFrame, shelves: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each row to the state that its store's shelf had in its ``fiscal_week``.
+
+    The weeks stay packed. Spark would estimate the spelled-out table at the size of the packed one, and
+    might broadcast it.
+    """
+    keys = {column: f"shelf_{column}" for column in STORE_SHELF}
+    same_shelf = [F.col(column) == F.col(renamed) for column, renamed in keys.items()]
+    that_week = F.array_contains("fiscal_weeks", F.col("fiscal_week"))
+    return rows.join(shelves.withColumnsRenamed(keys), [*same_shelf, that_week], how).drop(*keys.values())
+
+
 def _shelf_parts(level: str) -> Column:
     """The parts of a shelf's ``members`` at one level, each with its key and labels."""
 

@@ -13,8 +13,7 @@ from shelfsmith.functions.seasons import STATUSES
 from shelfsmith.functions.stock import is_on_hand
 from shelfsmith.operators.joins import look_up_for_sum
 from shelfsmith.operators.masters import decode_seasons, with_season_status
-from shelfsmith.operators.purchases import shelf_tags
-from shelfsmith.operators.ranges import STORE_WEEK
+from shelfsmith.operators.ranges import STORE_WEEK, shelf_tags
 from shelfsmith.operators.ranking import number_rows
 from shelfsmith.operators.valuation import ADD, DROP, KEEP, OUTCOME
 from shelfsmith.settings import DEFAULTS, Settings
@@ -112,7 +111,10 @@ def tag_performance(tags: DataFrame, tagged: DataFrame) -> DataFrame:
     presence = (
         shelf_tags(tags)
         .groupBy(F.col("type_tag").alias("range_tag"))
-        .agg(F.count("*").alias("store_weeks"), F.count_distinct("store_id").alias("store_count"))
+        .agg(
+            F.sum(F.size("fiscal_weeks")).alias("store_weeks"),
+            F.count_distinct("store_id").alias("store_count"),
+        )
     )
     trade = tagged.groupBy(F.col("type_tag").alias("range_tag")).agg(
         F.count_distinct("member_id").alias("buyers"),

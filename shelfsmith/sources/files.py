@@ -29,6 +29,13 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def any_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one file in a folder, if it has any."""
+    system, location = _resolve(spark, folder)
+    entries = system.listStatusIterator(location)
+    return entries.next().getPath().toString() if entries.hasNext() else None
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     system, location = _resolve(spark, path)
@@ -61,7 +68,10 @@ def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
     """Read the Parquet table at ``path``, first writing ``build()`` there unless a run already has."""
     if is_complete(spark, path):
         return spark.read.parquet(path)
-    return write_table(build(), path)
+    stored = write_table(build(), path)
+    # A cluster may be set not to write this marker itself.
+    touch(spark, f"{path}/_SUCCESS")
+    return stored
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsmith.sources import files
@@ -57,7 +57,7 @@ class StoredTable:
         if not wanted:
             return files.no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(f"{self.schema}, {_TOMBSTONE} boolean").option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{self.partition}={value}" for value in sorted(wanted)))
+        rows = reader.parquet(*map(self._folder, sorted(wanted)))
         return rows.where(~F.col(_TOMBSTONE)).select(column_names(self.schema))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
@@ -110,6 +110,9 @@ class StoredTable:
     def _marker(self, batch: str) -> str:
         return f"{self.path}/_applied/{checked_name(batch)}"
 
+    def _folder(self, partition: int) -> str:
+        return f"{self.path}/{self.partition}={partition}"
+
     def _stored_partitions(self) -> set[int]:
         prefix = f"{self.partition}="
         names = files.children(self.spark, self.path)
@@ -139,11 +142,14 @@ class StoredTable:
         self.mark_applied(batch)
 
     def _overwrite(self, rows: DataFrame, replaced: Collection[int]) -> None:
-        at_risk, written = self._stored_partitions().intersection(replaced), Observation()
+        folders = {value: self._folder(value) for value in self._stored_partitions().intersection(replaced)}
+        old_files = {value: files.any_file(self.spark, folder) for value, folder in folders.items()}
         placed = rows.select(*column_names(self.schema), F.lit(False).alias(_TOMBSTONE))
-        placed = placed.withColumn(self.partition, self.partition_value).hint("rebalance", self.partition)
-        self._write(placed.observe(written, F.collect_set(self.partition).alias("partitions")))
-        if at_risk and (emptied := at_risk.difference(written.get["partitions"])):
+        placed = placed.withColumn(self.partition, self.partition_value)
+        self._write(placed.hint("rebalance", self.partition))
+
+        # A partition that still has an old file has received no rows.
+        if emptied := [value for value, file in old_files.items() if file and files.exists(self.spark, file)]:
             schema = f"{self.partition} int, {_TOMBSTONE} boolean"
             tombstones = self.spark.createDataFrame([(value, True) for value in emptied], schema)
             self._write(placed.limit(0).unionByName(tombstones, allowMissingColumns=True))

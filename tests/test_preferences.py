@@ -13,8 +13,7 @@ from tests.support.expected import Expected
 from tests.support.tables import frame, table
 
 TODAY = preferences.PLANNING_DAY
-SHELF_WEEK = """store_id bigint, fiscal_week int, div_no int, product_type string, season string,
-    season_status string"""
+STORE_SHELF = "store_id bigint, div_no int, product_type string, season string, season_status string"
 TOPS = (41, "Top", "fall", "current")
 APPEALS = {1: 4.0, 2: 2.0, 3: 1.0, 4: 0.5}
 # Product 4 mostly stands alone, so it sells the most although members like it the least.
@@ -88,19 +87,20 @@ def simulated(spark):
     """Choices drawn from known appeals. Member 0 alone has a strong taste for the style of product 3."""
     draw, choices = random.Random(7), []
     for store, products in RANGES.items():
-        for week in range(40):
+        for _ in range(40):
             for member in range(60):
                 weights = [
                     APPEALS[product] * (20 if (member, product) == (0, 3) else 1) for product in products
                 ]
-                choices.append((member, store, week, *TOPS, str(store), draw.choices(products, weights)[0]))
+                choices.append((member, store, *TOPS, str(store), draw.choices(products, weights)[0]))
     options = [
         (str(store), p, "Wide" if p == 3 else "Slim") for store, products in RANGES.items() for p in products
     ]
+    shelves = [(store, *TOPS, list(range(40)), str(store)) for store in RANGES]
     data = choice_model.ChoiceData(
-        shelves=frame(spark, f"{SHELF_WEEK}, type_tag string", {choice[1:-1] for choice in choices}),
+        shelves=frame(spark, f"{STORE_SHELF}, fiscal_weeks array<int>, type_tag string", shelves),
         options=frame(spark, "type_tag string, product_id bigint, style string", options),
-        choices=frame(spark, f"member_id bigint, {SHELF_WEEK}, type_tag string, product_id bigint", choices),
+        choices=frame(spark, f"member_id bigint, {STORE_SHELF}, type_tag string, product_id bigint", choices),
     )
     return data, choice_model.fit_choice_model(data.choices, data.options)
 

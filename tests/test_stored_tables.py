@@ -70,7 +70,7 @@ def test_replacing_keys_removes_vanished_rows_and_keeps_the_rest(spark, out, row
     assert_same_rows(table.read(), [(1, 9, 9), (3, 1, 3), (4, 1, 4)])
     table.replace_all(rows((2, 5, 5)))
     assert_same_rows(table.read(), [(2, 5, 5)])
-    table.replace_all(rows())
+    table.replace_where(rows(), frame(spark, "store_id int", [(2,)]))
     assert table.read().count() == 0
 
 
