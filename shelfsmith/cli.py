@@ -87,14 +87,12 @@ class Commands:
 
     def merge_load(self, start: date, end: date) -> None:
         """Merge the rows loaded from START until before END into the weekly sku fact."""
-        upkeep.merge_into_fact(
-            self.warehouse.loaded_between(start, end), self.out, f"{start}_{end}", self.settings
-        )
+        upkeep.merge_into_fact(self.warehouse, self.out, start, end, self.settings)
 
     def extend_dictionary(self, batch: str) -> None:
         """Number the unseen ranges of the fact that merge-load maintains."""
         plan = HistoryPlan(self.warehouse, self.settings)
-        plan.fact = upkeep.fact_table(self.spark, self.out).read()
+        plan.fact = upkeep.fact_table(self.spark, self.out).read_existing()
         upkeep.extend_dictionary(store_ranges(plan.carried), self.out, batch)
 
     def upsert_prices(self) -> None:
@@ -132,6 +130,12 @@ def division_list(text: str) -> str:
     return group_name(parse_divisions(text))
 
 
+def spark_setting(text: str) -> tuple[str, str]:
+    """The two halves of ``KEY=VALUE``."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="shelfsmith", description=__doc__)
@@ -139,7 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--out", required=True, help="folder under which the jobs write")
     parser.add_argument("--season", choices=SEASONS, default="fw")
     parser.add_argument("--settings", type=Path, help="TOML file that overrides business rules")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", type=spark_setting, action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(method: Callable[..., None], arguments: dict[str, dict] | None = None) -> None:
@@ -172,11 +176,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Check the arguments, start Spark and run one command."""
-    arguments = vars(build_parser().parse_args(argv))
-    overrides = arguments.pop("settings")
-    settings = Settings.from_toml(
-        overrides.read_text("utf-8") if overrides else "", SEASONS[arguments.pop("season")]
-    )
-    spark = build_session(conf=dict(option.split("=", 1) for option in arguments.pop("conf")))
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
+    overrides, season = arguments.pop("settings"), SEASONS[arguments.pop("season")]
+    try:
+        settings = Settings.from_toml(overrides.read_text("utf-8") if overrides else "", season)
+    except (OSError, ValueError) as problem:
+        parser.error(f"argument --settings: {problem}")
+    spark = build_session(conf=dict(arguments.pop("conf")))
     commands = Commands(spark, Warehouse(spark, arguments.pop("warehouse")), arguments.pop("out"), settings)
     arguments.pop("method")(commands, **arguments)

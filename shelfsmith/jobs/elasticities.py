@@ -60,7 +60,7 @@ def fit_elasticity_pairs(
     spark: SparkSession, out: str, settings: Settings = DEFAULTS, divisions: str | None = None
 ) -> DataFrame:
     """Fit the stored elasticity data, replace the pair files and return them as read back."""
-    data = _one_group(elasticity_table(spark, out).read(), divisions)
+    data = _one_group(elasticity_table(spark, out).read_existing(), divisions)
     fits = elasticity.best_windows(elasticity.impute_prices(data, settings), settings)
     pairs = elasticity.elasticity_pairs(elasticity.screen_classes(data, settings), fits)
     return export_csv(pairs, f"{out}/elasticity_pairs_csv", ELASTICITY_PAIRS, MISSING)

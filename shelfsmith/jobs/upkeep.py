@@ -26,24 +26,29 @@ def fact_table(spark: SparkSession, out: str) -> StoredTable:
     return StoredTable.by_week(spark, f"{out}/current_sku_fact", WEEKLY_FACT)
 
 
-def merge_into_fact(load: Warehouse, out: str, batch: str, settings: Settings = DEFAULTS) -> None:
-    """Merge one load of stock, receipt and till rows into the weekly sku fact.
-
-    The load is summarised under its ``batch`` name. The weeks that it touches are then rebuilt from the
-    summaries of all loads, so sales wait for their stock row and a re-sent receipt meets its first copy.
-    No earlier raw row is read again, other weeks are not rewritten, and repeating a batch changes nothing.
+def merge_into_fact(
+    warehouse: Warehouse, out: str, start: date | None, end: date | None, settings: Settings = DEFAULTS
+) -> None:
+    """Merge the stock, receipt and till rows loaded from ``start`` until before ``end`` into the fact.
+
+    The load is summarised first. The weeks that it touches are then rebuilt from the summaries of all
+    loads, so sales wait for their stock row and a re-sent receipt meets its first copy. No earlier raw row
+    is read again and other weeks are not rewritten. Repeating a load changes nothing; one that overlaps
+    another is refused.
     """
-    spark, plan, table = load.spark, HistoryPlan(load, settings), fact_table(load.spark, out)
+    spark, table = warehouse.spark, fact_table(warehouse.spark, out)
+    batch = f"{start or date.min}_{end or date.max}"
     if table.is_applied(batch):
         return
+    plan = HistoryPlan(warehouse.loaded_between(start, end), settings)
     summaries = {"stock": plan.stock_counts, "sold": plan.sold, "receipts": plan.dated_receipts}
     logs = {name: BatchLog(spark, f"{out}/loaded_{name}", rows.schema) for name, rows in summaries.items()}
+    _refuse_overlap(batch, {other for log in logs.values() for other in log.batches()})
 
     def summarise(name: str) -> list[int]:
         # Sorted by week, the files' statistics let later loads skip the weeks that they do not touch.
-        return table.partitions_of(
-            logs[name].add(batch, lambda: summaries[name].sortWithinPartitions("fiscal_week"))
-        )
+        stored = logs[name].add(batch, lambda: summaries[name].sortWithinPartitions("fiscal_week"))
+        return table.partitions_of(stored)
 
     weeks = sorted(set().union(*together(spark, *(partial(summarise, name) for name in summaries))))
     stock, sold, receipts = (log.read().where(F.col("fiscal_week").isin(weeks)) for log in logs.values())
@@ -57,11 +62,9 @@ def merge_into_fact(load: Warehouse, out: str, batch: str, settings: Settings =
 def backfill_fact(
     warehouse: Warehouse, out: str, cutoffs: Sequence[date], settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Merge the warehouse's history in loads that are split at ``cutoffs``; return the fact."""
+    """Merge a finished history, in loads that are split at ``cutoffs``; return the fact."""
     for start, end in pairwise([None, *sorted(cutoffs), None]):
-        merge_into_fact(
-            warehouse.loaded_between(start, end), out, f"{start or 'first'}_{end or 'last'}", settings
-        )
+        merge_into_fact(warehouse, out, start, end, settings)
     return fact_table(warehouse.spark, out).read()
 
 
@@ -98,3 +101,11 @@ def extend_dictionary(store_ranges: DataFrame, out: str, batch: str) -> DataFram
     known = log.read(without=batch)
     added = log.add(batch, lambda: ranges.new_dictionary_entries(store_ranges, known))
     return known.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
+
+
+def _refuse_overlap(batch: str, merged: set[str]) -> None:
+    start, end = batch.split("_")
+    for other in merged - {batch}:
+        other_start, other_end = other.split("_")
+        if start < other_end and other_start < end:
+            raise ValueError(f"the load {batch} overlaps the load {other}, whose rows would count twice")

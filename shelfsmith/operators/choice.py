@@ -18,7 +18,7 @@ from shelfsmith.functions.numeric import or_zero, total
 from shelfsmith.operators import picking
 from shelfsmith.operators.candidates import EXISTING, NEW
 from shelfsmith.operators.ranking import number_rows, top_k
-from shelfsmith.session import shuffle_width
+from shelfsmith.session import compute_width
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.workspace import materialize
 
@@ -133,7 +133,7 @@ def _pressure(members: DataFrame, factors: DataFrame) -> DataFrame:
 
 def _pick(state: DataFrame, factors: DataFrame, limit: int) -> DataFrame:
     signs = factors.where(F.col("elasticity_sign") != 0).select(*RUN_CLASS, "price_class", "elasticity_sign")
-    width, pick_next = shuffle_width(state.sparkSession), picking.pick_next
+    width, pick_next = compute_width(state.sparkSession), picking.pick_next
 
     def pick_run(run_candidates: pa.Table, run_signs: pa.Table) -> pa.Table:
         return pick_next(run_candidates, run_signs, limit)

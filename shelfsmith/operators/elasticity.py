@@ -19,7 +19,7 @@ from shelfsmith.functions.sales import is_retail_sale
 from shelfsmith.operators import window_search
 from shelfsmith.operators.masters import apparel_classes
 from shelfsmith.operators.ranking import exact_quantiles
-from shelfsmith.session import shuffle_width
+from shelfsmith.session import compute_width
 from shelfsmith.settings import DEFAULTS, Settings
 
 # The numeric step travels with its tasks, so executors need not have this package installed.
@@ -39,7 +39,7 @@ def price_matrix(data: DataFrame) -> DataFrame:
     complaint = F.format_string("store %d has a class twice in week %d", "store_id", "cal_week")
     return (
         data.where(F.col("class_key").isNotNull())
-        .repartition(shuffle_width(data.sparkSession), *RUN)
+        .repartition(compute_width(data.sparkSession), *RUN)
         .withColumn("price_classes", F.sort_array(F.collect_set("class_key").over(run)))
         .withColumn("week", F.collect_list(F.struct("class_key", "log_price")).over(week))
         .withColumn(
@@ -188,14 +188,11 @@ def pooled_elasticity(pos_lines: DataFrame, products: DataFrame, settings: Setti
 
 
 def _class_histories(data: DataFrame, settings: Settings) -> DataFrame:
-    """One row per store and class. The partitioning by run serves all later steps of the fit.
-
-    Its width is explicit because the fit is heavy on little data, which Spark would pack into few tasks.
-    """
+    """One row per store and class. The partitioning by run serves all later steps of the fit."""
     week = F.struct("cal_week", F.struct("log_units", "log_price"))
     return (
         data.where(F.col("class_key").isNotNull())
-        .repartition(shuffle_width(data.sparkSession), *RUN)
+        .repartition(compute_width(data.sparkSession), *RUN)
         .groupBy(*RUN, "class_key")
         .agg(
             F.count("*").alias("sold_weeks"),

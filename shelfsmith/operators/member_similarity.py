@@ -9,7 +9,7 @@ from shelfsmith.functions.sales import is_member_purchase
 from shelfsmith.operators.joins import add_up
 from shelfsmith.operators.nearest_sets import nearest_sets
 from shelfsmith.operators.ranking import number_rows, top_k
-from shelfsmith.session import shuffle_width
+from shelfsmith.session import compute_width
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.workspace import materialize
 
@@ -51,7 +51,7 @@ def recommend_products(
     score = F.when(F.col("peers.is_chain"), F.col("share") - 1).otherwise(F.col("share") * F.col("loyalty"))
     scores = (
         _peer_groups(history, lists, k)
-        .repartition(shuffle_width(history.sparkSession), "member_id", "peers")
+        .repartition(compute_width(history.sparkSession), "member_id", "peers")
         .withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
         .join(lists, ["peers", "place"])
         .groupBy("member_id", "product_id")

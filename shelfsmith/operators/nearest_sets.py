@@ -4,7 +4,7 @@ This is prefix filtering (Bayardo, Ma and Srikant, 2007) with adaptive prefixes.
 first, and a pair meets in the bucket of its first common item. A crowded bucket is not compared in
 full, but split by the second common item, and then by the third. The split only loses pairs with
 nothing further in common. Among those, smaller sets overlap more, so meeting the bucket's k+1 smallest
-sets finds every such pair that can be in a top k. Nothing is approximated.
+sets finds every such pair that can be in a top k, so splitting never changes the result.
 """
 
 from functools import reduce
@@ -16,7 +16,7 @@ from shelfsmith.concurrency import together
 from shelfsmith.operators.joins import spread_join
 from shelfsmith.operators.ranking import top_k
 from shelfsmith.operators.similar_sets import overlap, set_sizes, similar_pairs
-from shelfsmith.session import shuffle_width
+from shelfsmith.session import compute_width
 from shelfsmith.sources.workspace import materialize
 
 MAX_DEPTH = 3
@@ -80,7 +80,7 @@ def _bucket_entries(baskets: DataFrame, threshold: float, crowd: int) -> DataFra
     ``used`` counts the set's items up to the bucket's last; ``split`` marks a crowded bucket.
     """
     levels = []
-    pending = baskets.repartition(shuffle_width(baskets.sparkSession), "set_id").withColumns(
+    pending = baskets.repartition(compute_width(baskets.sparkSession), "set_id").withColumns(
         {"bucket": F.slice("items", 1, 0), "used": F.lit(0)}
     )
     for depth in range(1, MAX_DEPTH + 1):

@@ -47,10 +47,9 @@ def carried_products(fact: DataFrame, products: DataFrame, settings: Settings =
 
     grain = [*STORE_WEEK, "product_id", "div_no", "product_type", "attr_type", "class_path", "line_path"]
     seasons = decode_seasons(products.select("product_id", "season_code"))
-    rows = fact.where(carried).select(grain).distinct().join(seasons, "product_id", "left")
-    return with_season_status(rows).select(
-        *grain, "season", "season_status", product_label().alias("product_label")
-    )
+    rows = with_season_status(fact.where(carried).join(seasons, "product_id", "left"))
+    # With the distinct last, Spark drops it where the next step collects sets anyway.
+    return rows.select(*grain, "season", "season_status", product_label().alias("product_label")).distinct()
 
 
 def store_ranges(carried: DataFrame) -> DataFrame:

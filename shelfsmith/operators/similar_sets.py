@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsmith.operators.joins import spread_join
-from shelfsmith.session import shuffle_width
+from shelfsmith.session import compute_width
 from shelfsmith.sources.workspace import materialize
 
 PAIR = ["set_id", "other_id", "size", "other_size"]
@@ -96,7 +96,7 @@ def _band_buckets(items: DataFrame, threshold: float) -> DataFrame:
     # Keep a set together, so that the partial aggregate shrinks it at once, unless it is huge.
     part = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / _ITEMS_PER_PART))
     return (
-        items.repartition(shuffle_width(items.sparkSession), "set_id", part)
+        items.repartition(compute_width(items.sparkSession), "set_id", part)
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("set_id", "size", "band")
         .agg(F.xxhash64("band", *minima).alias("bucket"))

@@ -19,6 +19,7 @@ TUNING = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_TASKS_PER_CORE = 3
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -32,3 +33,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def shuffle_width(spark: SparkSession) -> int:
     """The number of shuffle partitions that the cluster is configured for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def compute_width(spark: SparkSession) -> int:
+    """The number of tasks for heavy work on few bytes, which Spark would otherwise pack into too few."""
+    return min(shuffle_width(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)

@@ -22,12 +22,14 @@ class BatchLog:
         """Append ``build()`` unless the batch is already there; return the batch as stored."""
         return files.write_once(self.spark, f"{self.path}/batch={checked_name(batch)}", build)
 
+    def batches(self) -> list[str]:
+        """The names of the committed batches."""
+        names = (name.removeprefix("batch=") for name in files.children(self.spark, self.path))
+        return [name for name in names if files.is_complete(self.spark, f"{self.path}/batch={name}")]
+
     def read(self, without: str | None = None) -> DataFrame:
         """The rows of all committed batches, or of all but one."""
-        names = [name for name in files.children(self.spark, self.path) if name != f"batch={without}"]
-        folders = [
-            f"{self.path}/{name}" for name in names if files.is_complete(self.spark, f"{self.path}/{name}")
-        ]
+        folders = [f"{self.path}/batch={name}" for name in self.batches() if name != without]
         if not folders:
             return files.no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)

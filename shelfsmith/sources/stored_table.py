@@ -60,6 +60,13 @@ class StoredTable:
         rows = reader.parquet(*map(self._folder, sorted(wanted)))
         return rows.where(~F.col(_TOMBSTONE)).select(column_names(self.schema))
 
+    def read_existing(self) -> DataFrame:
+        """All rows of a table that an earlier job must have written."""
+        if not files.exists(self.spark, self.path):
+            raise FileNotFoundError(f"{self.path} has not been written yet")
+        self._finish_stopped_change()
+        return self.read()
+
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions into which ``rows`` fall: a list bounded by the calendar or the bucket count."""
         return rows.agg(F.collect_set(self.partition_value)).first()[0]

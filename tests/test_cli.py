@@ -25,7 +25,23 @@ def test_a_query_is_written_as_a_table(spark, run, expected, out):
     assert_same_rows(spark.read.parquet(f"{out}/product_seasons"), expected["product_seasons"])
 
 
-@pytest.mark.parametrize("arguments", ["", "score-store x 38 103", "score-store 1 38, 103", "query nothing"])
+@pytest.mark.parametrize("arguments", ["fit-elasticities", "extend-dictionary first"])
+def test_a_stage_refuses_to_run_before_the_one_that_feeds_it(run, arguments):
+    with pytest.raises(FileNotFoundError):
+        run(*arguments.split())
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "",
+        "score-store x 38 103",
+        "score-store 1 38, 103",
+        "query nothing",
+        "--conf flag validate",
+        "--settings missing.toml validate",
+    ],
+)
 def test_malformed_arguments_are_rejected(run, arguments):
     with pytest.raises(SystemExit):
         run(*arguments.split())

@@ -128,6 +128,8 @@ def test_late_rows_reach_the_fact_in_any_order_and_only_once(spark, out):
         found = rows_of(fact, "fiscal_week", "on_hand", "sold_units", "received_units")
         assert found == [(201718, 1, 0, 0), (201719, 8, 5, 6)]
     assert data_files(f"{out}/current_sku_fact/fiscal_week=201718") == untouched
+    with pytest.raises(ValueError, match="overlaps"):
+        upkeep.merge_into_fact(warehouse, out, date(2017, 9, 1), date(2017, 9, 2))
 
 
 def test_a_stopped_tagging_job_goes_on_from_its_complete_tables(warehouse, expected, out):
