@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsmith.functions.numeric import or_zero, total
-from shelfsmith.operators.purchases import SHELF_WEEK, shelf_offers
-from shelfsmith.operators.ranges import SHELF, STORE_SHELF, join_shelves, shelf_tags
+from shelfsmith.operators.masters import product_attributes
+from shelfsmith.operators.ranges import OPTION, SHELF, STORE_SHELF, shelf_tags
 from shelfsmith.operators.ranking import number_rows
 from shelfsmith.sources.workspace import materialize
 
-OPTION = ["type_tag", "product_id"]
 # Imaginary average choices that pull a thinly observed appeal or taste towards 1.
 APPEAL_PRIOR = 2.0
 TASTE_PRIOR = 20.0
@@ -38,15 +37,19 @@ class ChoiceData:
     choices: DataFrame
 
     @classmethod
-    def of(cls, tagged: DataFrame, carried: DataFrame, tags: DataFrame) -> "ChoiceData":
-        """Store the three tables from tagged purchases, carried products and range tags."""
-        shelves = shelf_tags(tags)
-        styles = carried.groupBy("product_id").agg(F.coalesce(F.min("attr_type"), F.lit("")).alias("style"))
-        options = join_shelves(shelf_offers(carried), shelves).select(OPTION).distinct()
-        options = materialize(options.join(styles, "product_id"), "options")
-        bought = tagged.where(F.col("units") > 0).select("member_id", *SHELF_WEEK, "type_tag", "product_id")
-        choices = bought.distinct().join(options, OPTION, "left_semi")
-        return cls(shelves, options, materialize(choices, "choices"))
+    def of(cls, tagged: DataFrame, tags: DataFrame, options: DataFrame, attrs: DataFrame) -> "ChoiceData":
+        """Store the tables, given tagged purchases, range tags and options, and the product attributes."""
+        styles = (
+            product_attributes(attrs, "attr_type")
+            .groupBy("product_id")
+            .agg(F.min("attr_type").alias("style"))
+        )
+        bought = tagged.where(F.col("units") > 0).select("member_id", "fiscal_week", *STORE_SHELF, *OPTION)
+        return cls(
+            shelves=shelf_tags(tags),
+            options=materialize(options.join(styles, "product_id", "left").fillna({"style": ""}), "styled"),
+            choices=materialize(bought.distinct().join(options, OPTION, "left_semi"), "choices"),
+        )
 
 
 @dataclass(frozen=True)

@@ -34,19 +34,19 @@ def price_matrix(data: DataFrame) -> DataFrame:
     Runs have different classes, so the price columns are the parallel arrays ``price_classes`` and
     ``log_prices``. Computing the result fails if a store has a class twice in one week.
     """
-    run, week = Window.partitionBy(*RUN), Window.partitionBy(*RUN, "cal_week")
+    classes_by_week = F.collect_set("week.class_key").over(Window.partitionBy(*RUN))
     repeated = F.size(F.array_distinct("week.class_key")) < F.size("week")
     complaint = F.format_string("store %d has a class twice in week %d", "store_id", "cal_week")
+    prices = F.map_from_arrays("week.class_key", "week.log_price")
     return (
-        data.where(F.col("class_key").isNotNull())
-        .repartition(compute_width(data.sparkSession), *RUN)
-        .withColumn("price_classes", F.sort_array(F.collect_set("class_key").over(run)))
-        .withColumn("week", F.collect_list(F.struct("class_key", "log_price")).over(week))
-        .withColumn(
-            "prices", F.when(repeated, F.raise_error(complaint)).otherwise(F.map_from_entries("week"))
-        )
+        _by_run(data)
+        .groupBy(*RUN, "cal_week")
+        .agg(F.sort_array(F.collect_list(F.struct("class_key", "log_units", "log_price"))).alias("week"))
+        .withColumn("price_classes", F.sort_array(F.array_distinct(F.flatten(classes_by_week))))
+        .withColumn("prices", F.when(~repeated, prices).otherwise(F.raise_error(complaint)))
         .withColumn("log_prices", F.transform("price_classes", lambda key: F.try_element_at("prices", key)))
-        .select(*RUN, "cal_week", "class_key", "log_units", "price_classes", "log_prices")
+        .select(*RUN, "cal_week", F.inline("week"), "price_classes", "log_prices")
+        .drop("log_price")
     )
 
 
@@ -187,12 +187,16 @@ def pooled_elasticity(pos_lines: DataFrame, products: DataFrame, settings: Setti
     )
 
 
+def _by_run(data: DataFrame) -> DataFrame:
+    """The rows that have a class, partitioned once for all the grouping and fitting that follows."""
+    return data.where(F.col("class_key").isNotNull()).repartition(compute_width(data.sparkSession), *RUN)
+
+
 def _class_histories(data: DataFrame, settings: Settings) -> DataFrame:
-    """One row per store and class. The partitioning by run serves all later steps of the fit."""
+    """One row per store and class. ``history`` maps its weeks to their units and price."""
     week = F.struct("cal_week", F.struct("log_units", "log_price"))
     return (
-        data.where(F.col("class_key").isNotNull())
-        .repartition(compute_width(data.sparkSession), *RUN)
+        _by_run(data)
         .groupBy(*RUN, "class_key")
         .agg(
             F.count("*").alias("sold_weeks"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsmith.session import shuffle_width
+from shelfsmith.sources.workspace import materialize
 
 
 def value_as_of(
@@ -59,11 +60,15 @@ def spread_join(
 
     Such a key is small going in and huge coming out, so adaptive skew handling does not see it. A key gets
     one slice for every ``fan_out`` right rows. Its left rows are dealt to the slices by the column
-    ``salt``, and its right rows are copied to each.
+    ``salt``, and its right rows are copied to each. ``right`` is read twice, so store a costly one first.
     """
     wanted = F.least(F.ceil(F.count("*") / fan_out), F.lit(shuffle_width(left.sparkSession)))
     hot = right.groupBy(keys).agg(wanted.alias("_slices")).where(F.col("_slices") > 1)
-    slices = F.coalesce("_slices", F.lit(1))
+    if hot.isEmpty():
+        return left.join(right, keys)
+
+    hot, slices = materialize(hot, "hot_keys"), F.coalesce("_slices", F.lit(1))
     dealt = left.join(hot, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(salt), slices))
     copied = right.join(hot, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(copied, [*keys, "_slice"]).drop("_slice", "_slices")
+    # A broadcast join would leave a hot key's rows in the task where they already are.
+    return dealt.join(copied.hint("merge"), [*keys, "_slice"]).drop("_slice", "_slices")

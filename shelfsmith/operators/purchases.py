@@ -9,13 +9,13 @@ from shelfsmith.functions.numeric import cents
 from shelfsmith.functions.sales import is_retail_sale
 from shelfsmith.operators.joins import spread_join
 from shelfsmith.operators.masters import decode_seasons, product_attributes, with_season_status
-from shelfsmith.operators.ranges import SHELF, STORE_SHELF, STORE_WEEK, join_shelves, level_key, shelf_tags
+from shelfsmith.operators.ranges import OPTION, STORE_SHELF, STORE_WEEK, join_shelves, level_key, shelf_tags
 from shelfsmith.settings import DEFAULTS, Settings
+from shelfsmith.sources.workspace import materialize
 
 PURCHASE = ["member_id", "fiscal_week", "store_id", "ringing_store_id", "sold_status", "sku_id", "product_id"]
 PRODUCT_FACTS = ["div_no", "line_no", "class_no", "season_code", "season", "season_status", "product_label"]
 AMOUNTS = ["net_amt", "gross_amt", "margin_amt", "earn_amt", "burn_amt"]
-SHELF_WEEK = [*STORE_WEEK, *SHELF]
 
 # Tag column to range level.
 TAG_LEVELS = {"class_tag": "cls", "attr_tag": "ima", "type_tag": "prd", "line_tag": "ln"}
@@ -89,28 +89,22 @@ def tag_lines(
     return tagged.select(*line, "product_type", "type_tag")
 
 
-def shelf_offers(carried: DataFrame) -> DataFrame:
-    """The distinct products that each shelf offered in a store and week."""
-    return carried.where(F.col("product_label").isNotNull()).select(*SHELF_WEEK, "product_id").distinct()
-
-
-def product_exposure(tagged: DataFrame, carried: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def product_exposure(tagged: DataFrame, options: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """How often each member stood before a product in a physical store, and how often they bought it.
 
-    An occasion is a member's purchase from a shelf in a store and week; it offers the whole shelf.
+    An occasion is a member's purchase from a shelf in a store and week; it offers the shelf's
+    ``range_options``. A member's occasions before the same range are expanded to its products only once.
     """
-    physical = F.col("store_id") != settings.chain.web_store
-    offers = shelf_offers(carried.where(physical))
-    chosen = (
-        tagged.where(physical)
-        .groupBy("member_id", *SHELF_WEEK, "product_id")
-        .agg(F.bool_or(F.col("units") > 0).alias("bought"))
+    chosen = materialize(
+        tagged.where(F.col("store_id") != settings.chain.web_store)
+        .groupBy("member_id", *STORE_WEEK, *OPTION)
+        .agg(F.bool_or(F.col("units") > 0).alias("bought")),
+        "chosen",
     )
-    offered = spread_join(chosen.select("member_id", *SHELF_WEEK).distinct(), offers, SHELF_WEEK, "member_id")
-    bought = chosen.where("bought").join(offers, [*SHELF_WEEK, "product_id"])
+    visits = chosen.groupBy("member_id", "type_tag").agg(F.count_distinct(*STORE_WEEK).alias("occasions"))
     return (
-        offered.select("member_id", "product_id", F.lit(False).alias("bought"))
-        .unionByName(bought.select("member_id", "product_id", "bought"))
+        spread_join(visits, options, ["type_tag"], salt="member_id")
+        .unionByName(chosen.join(options, OPTION, "left_semi"), allowMissingColumns=True)
         .groupBy("member_id", "product_id")
-        .agg(F.count_if(~F.col("bought")).alias("times_offered"), F.count_if("bought").alias("times_bought"))
+        .agg(F.sum("occasions").alias("times_offered"), F.count_if("bought").alias("times_bought"))
     )

@@ -25,6 +25,7 @@ SHELF = ["div_no", "product_type", "season", "season_status"]
 STORE_SHELF = ["store_id", *SHELF]
 RANGE_GROUP = ["level", "div_no", "product_type", "level_key", "season", "season_status"]
 RANGE = [*RANGE_GROUP, "fingerprint"]
+OPTION = ["type_tag", "product_id"]
 
 
 def level_key(level: str) -> Column:
@@ -116,6 +117,12 @@ def join_shelves(rows: DataFrame, shelves: DataFrame, how: str = "inner") -> Dat
     return rows.join(shelves.withColumnsRenamed(keys), [*same_shelf, that_week], how).drop(*keys.values())
 
 
+def range_options(carried: DataFrame, tags: DataFrame) -> DataFrame:
+    """The products that each whole-shelf range, named by its ``type_tag``, offers."""
+    labelled = carried.where(F.col("product_label").isNotNull())
+    return join_shelves(labelled, shelf_tags(tags)).select(OPTION).distinct()
+
+
 def _shelf_parts(level: str) -> Column:
     """The parts of a shelf's ``members`` at one level, each with its key and labels."""
 

@@ -32,7 +32,7 @@ class CandidatePlan:
 
     @cached_property
     def pool(self) -> DataFrame:
-        return members.member_pool(self.nearest_members)
+        return materialize(members.member_pool(self.nearest_members), "pool")
 
     @cached_property
     def elsewhere(self) -> DataFrame:

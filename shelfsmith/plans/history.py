@@ -73,3 +73,19 @@ class HistoryPlan:
     @cached_property
     def tagged(self) -> DataFrame:
         return purchases.tag_purchases(self.purchases, self.warehouse["product_attrs"], self.tags)
+
+
+class OfferPlan(HistoryPlan):
+    """The range history for analyses of what was on offer, which read some stages several times."""
+
+    @cached_property
+    def carried(self) -> DataFrame:
+        return materialize(super().carried, "carried")
+
+    @cached_property
+    def tags(self) -> DataFrame:
+        return materialize(super().tags, "tags")
+
+    @cached_property
+    def options(self) -> DataFrame:
+        return materialize(ranges.range_options(self.carried, self.tags), "options")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsmith.jobs import tagging
 from shelfsmith.operators import masters, purchases, ranges, reports
-from shelfsmith.plans.history import HistoryPlan
+from shelfsmith.plans.history import HistoryPlan, OfferPlan
 from shelfsmith.settings import DEFAULTS
 from shelfsmith.sources.files import write_table
 from shelfsmith.sources.warehouse import Warehouse
@@ -89,6 +89,5 @@ def weekly_range_churn(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_product_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """How often each member was offered a product and how often they bought it."""
-    plan = _plan(spark, folder)
-    plan.carried = materialize(plan.carried, "carried")
-    return purchases.product_exposure(plan.tagged, plan.carried)
+    plan = OfferPlan(Warehouse(spark, folder))
+    return purchases.product_exposure(plan.tagged, plan.options)

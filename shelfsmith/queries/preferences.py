@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsmith.operators import choice_model, member_similarity
-from shelfsmith.plans.history import HistoryPlan
+from shelfsmith.plans.history import OfferPlan
 from shelfsmith.sources.warehouse import Warehouse
-from shelfsmith.sources.workspace import materialize
 
 # The day from which purchases are predicted, and its fiscal week.
 PLANNING_DAY = date(2017, 11, 1)
@@ -16,10 +15,8 @@ PLANNING_WEEK = 201740
 
 
 def _choice_data(spark: SparkSession, folder: str) -> choice_model.ChoiceData:
-    plan = HistoryPlan(Warehouse(spark, folder))
-    plan.carried = materialize(plan.carried, "carried")
-    plan.tags = materialize(plan.tags, "tags")
-    return choice_model.ChoiceData.of(plan.tagged, plan.carried, plan.tags)
+    plan = OfferPlan(Warehouse(spark, folder))
+    return choice_model.ChoiceData.of(plan.tagged, plan.tags, plan.options, plan.warehouse["product_attrs"])
 
 
 def recommend_member_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The Spark session that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -30,6 +31,17 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return SparkSession.builder.config(conf=options).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: int | str) -> Iterator[None]:
+    """Change a tuning setting for the length of a block. Other threads of the session see it too."""
+    original = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, original)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of shuffle partitions that the cluster is configured for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfsmith.functions.keys import RUN, joined
+from shelfsmith.session import compute_width, setting
 
 _LEADING = ["cal_week", "class_key", "log_units"]
 
@@ -34,7 +35,9 @@ def write_wide_tables(matrix: DataFrame, path: str) -> None:
 
 def read_wide_tables(spark: SparkSession, path: str) -> DataFrame:
     """Read the wide tables in long form: a row per line and price column, null cells included."""
-    tables = spark.read.schema("value string, run string").text(path, wholetext=True)
+    # By default Spark would start a task for every run's folder merely to list it.
+    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", compute_width(spark)):
+        tables = spark.read.schema("value string, run string").text(path, wholetext=True)
     prices = F.arrays_zip(
         F.slice("header", len(_LEADING) + 1, F.size("header")).alias("price_class"),
         F.slice("fields", len(_LEADING) + 1, F.size("fields")).alias("cell"),

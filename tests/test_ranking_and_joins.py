@@ -68,9 +68,9 @@ def test_value_as_of(spark):
 
 
 def test_spread_join_equals_a_join_and_spreads_the_hot_key(skewed, configure):
-    configure(MANY_PARTITIONS | NO_BROADCAST)
+    configure(MANY_PARTITIONS)
     left, right = skewed.where("id < 400"), skewed.where("id < 200").select("grp", F.col("id").alias("other"))
-    spread = joins.spread_join(left, right, ["grp"], "id", fan_out=10)
+    spread = joins.spread_join(left.repartition("grp"), right.repartition("grp"), ["grp"], "id", fan_out=10)
     assert_same_rows(spread, left.join(right, "grp"))
     tasks = spread.withColumn("task", F.spark_partition_id())
     assert len({task for group, task in rows_of(tasks, "grp", "task") if group == "hot"}) > 3
