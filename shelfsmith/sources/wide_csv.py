@@ -37,13 +37,14 @@ def read_wide_tables(spark: SparkSession, path: str) -> DataFrame:
     """Read the wide tables in long form: a row per line and price column, null cells included."""
     # By default Spark would start a task for every run's folder merely to list it.
     with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", compute_width(spark)):
-        tables = spark.read.schema("value string, run string").text(path, wholetext=True)
+        tables = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    run = F.regexp_extract(tables.metadataColumn("_metadata")["file_path"], "run=([^/]+)/[^/]+$", 1)
     prices = F.arrays_zip(
         F.slice("header", len(_LEADING) + 1, F.size("header")).alias("price_class"),
         F.slice("fields", len(_LEADING) + 1, F.size("fields")).alias("cell"),
     )
     return (
-        tables.select(F.split("run", "[.]").alias("run"), F.split("value", "\n").alias("lines"))
+        tables.select(F.split(run, "[.]").alias("run"), F.split("value", "\n").alias("lines"))
         .withColumn("header", F.split(F.col("lines")[0], ","))
         .withColumn("line", F.explode(F.slice("lines", 2, F.size("lines") - 2)))
         .withColumn("fields", F.split("line", ","))

@@ -50,6 +50,9 @@ def test_each_run_gets_a_wide_file_with_its_own_columns(spark, out):
     }
     assert wide_csv.read_wide_tables(spark, out).count() == 3 * 2 + 1
 
+    wide_csv.write_wide_tables(price_matrix(frame(spark, DATA, [])), out)
+    assert wide_csv.read_wide_tables(spark, out).collect() == []
+
 
 def test_a_class_twice_in_a_week_cannot_be_widened(spark, out):
     data = frame(spark, DATA, [(1, "7", 5, "a", 1.0, 2.0), (1, "7", 5, "a", 1.0, None)])
