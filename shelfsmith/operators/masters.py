@@ -33,7 +33,7 @@ def product_seasons(products: DataFrame, year: int) -> DataFrame:
 
 
 def with_season_status(rows: DataFrame) -> DataFrame:
-    """Judge decoded seasons in the year of each row's fiscal week. Unknown products are special."""
+    """Add the season status for the year of each row's fiscal week. Unknown products are special."""
     status = season_status(year_of_week("fiscal_week"))
     return rows.withColumns({"season": F.coalesce("season", F.lit(SPECIAL)), "season_status": status})
 

@@ -37,6 +37,9 @@ class CandidatePlan:
     @cached_property
     def elsewhere(self) -> DataFrame:
         lines, products = self.warehouse["pos_lines"], self.warehouse["products"]
+        if self.scope.is_one_store:
+            pooled = self.pool.select("similar_member_id").toDF("member_id")
+            lines = lines.join(pooled, "member_id", "left_semi")
         return candidates.purchases_elsewhere(self.pool, lines, products, self.settings)
 
     @cached_property
@@ -45,7 +48,8 @@ class CandidatePlan:
 
     @cached_property
     def sales(self) -> DataFrame:
-        return candidates.store_sales(self.warehouse["pos_lines"], self.warehouse["products"], self.settings)
+        lines = self.scope.nearby(self.warehouse["pos_lines"], self.warehouse["similar_stores"])
+        return candidates.store_sales(lines, self.warehouse["products"], self.settings)
 
     @cached_property
     def stored_sales(self) -> DataFrame:

@@ -27,7 +27,8 @@ class ElasticityPlan:
 
     @cached_property
     def demand(self) -> DataFrame:
-        lines, products = self.warehouse["pos_lines"], self.scope.of_divisions(self.warehouse["products"])
+        lines = self.scope.nearby(self.warehouse["pos_lines"], self.similar_stores)
+        products = self.scope.of_divisions(self.warehouse["products"])
         return demand.class_week_demand(lines, products, self.similar_stores, self.settings)
 
     @cached_property
@@ -40,7 +41,7 @@ class ElasticityPlan:
 
     @cached_property
     def min_prices(self) -> DataFrame:
-        in_scope = self.scope.of_divisions(self.prices)
+        in_scope = self.scope.nearby(self.scope.of_divisions(self.prices), self.similar_stores)
         return prices.sku_week_min_price(in_scope, self.warehouse["products"], self.settings)
 
     @cached_property

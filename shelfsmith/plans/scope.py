@@ -17,9 +17,14 @@ class Scope:
     stores: int | DataFrame | None = None
     divisions: tuple[int, ...] | None = None
 
+    @property
+    def is_one_store(self) -> bool:
+        """Whether so little of the chain matters that facts are worth filtering before they are summed."""
+        return isinstance(self.stores, int)
+
     def store_ids(self, spark: SparkSession) -> DataFrame | None:
         """The stores as a DataFrame, or None for all."""
-        if isinstance(self.stores, int):
+        if self.is_one_store:
             return spark.range(self.stores, self.stores + 1, numPartitions=1).toDF("store_id")
         return self.stores
 
@@ -31,6 +36,13 @@ class Scope:
             return rows.join(self.stores, "store_id", "left_semi")
         return rows.where(F.col("store_id") == self.stores)
 
+    def nearby(self, rows: DataFrame, similar_stores: DataFrame) -> DataFrame:
+        """For one store, its own rows and those of its similar stores; otherwise all rows."""
+        if not self.is_one_store:
+            return rows
+        listed = self.of_stores(similar_stores).select("similar_store_id")
+        return rows.join(self.store_ids(rows.sparkSession).union(listed), "store_id", "left_semi")
+
     def of_divisions(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``div_no`` is in scope."""
         return rows if self.divisions is None else rows.where(F.col("div_no").isin(*self.divisions))
