@@ -34,7 +34,7 @@ def export_store_products(
     if not replace and files.exists(warehouse.spark, path):
         raise FileExistsError(f"{path} already exists")
     rows = CandidatePlan(warehouse, settings, Scope(stores)).store_products
-    table = files.write_table(rows, path, mode="overwrite" if replace else "errorifexists")
+    table = files.write_table(rows, path, replace)
     return export_csv(table, f"{out}/store_products_csv", STORE_PRODUCTS)
 
 

@@ -16,14 +16,15 @@ from shelfsmith.sources.warehouse import Warehouse
 
 def quarantine_prices(warehouse: Warehouse, out: str) -> DataFrame:
     """Replace ``<out>/price_quarantine`` with the unreadable feed rows, in their original text."""
-    return write_table(prices.rejected_prices(warehouse["price_feed"]), f"{out}/price_quarantine")
+    rejected = prices.rejected_prices(warehouse["price_feed"])
+    return write_table(rejected, f"{out}/price_quarantine", replace=True)
 
 
 def validate_price_feed(warehouse: Warehouse, out: str) -> DataFrame:
     """Write the typed ``prices`` table and the quarantine; return the rows of both, typed."""
     accepted, rejected = together(
         warehouse.spark,
-        lambda: write_table(prices.accepted_prices(warehouse["price_feed"]), f"{out}/prices"),
+        lambda: write_table(prices.accepted_prices(warehouse["price_feed"]), f"{out}/prices", replace=True),
         lambda: quarantine_prices(warehouse, out),
     )
     return accepted.drop("loaded_at").unionByName(prices.type_feed(rejected), allowMissingColumns=True)
@@ -39,13 +40,15 @@ def validate_pos_lines(warehouse: Warehouse, out: str) -> DataFrame:
         .withColumn("tran_month", month_number("tran_date"))
         .sortWithinPartitions("tran_month", "tran_date")
     )
-    _, faulty = together(
+    by_month = valid.write.partitionBy("tran_month").option("partitionOverwriteMode", "static")
+    faulty = lines.where(F.col("status") != quality.OK)
+    _, quarantined = together(
         warehouse.spark,
-        lambda: valid.write.mode("overwrite").partitionBy("tran_month").parquet(f"{out}/valid_lines"),
-        lambda: write_table(lines.where(F.col("status") != quality.OK), f"{out}/line_quarantine"),
+        lambda: by_month.parquet(f"{out}/valid_lines", mode="overwrite"),
+        lambda: write_table(faulty, f"{out}/line_quarantine", replace=True),
     )
     stored = read_valid_lines(warehouse.spark, out).withColumn("status", F.lit(quality.OK))
-    return quality.status_counts(stored.unionByName(faulty))
+    return quality.status_counts(stored.unionByName(quarantined))
 
 
 def read_valid_lines(spark: SparkSession, out: str, period: Period | None = None) -> DataFrame:

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. Each works on all stores at once."""
+"""Transformations from DataFrames to DataFrames. Each works on all stores at once.
+
+Most are lazy. Those that must check a size, iterate or store an intermediate result run Spark jobs when
+they are called.
+"""

@@ -19,7 +19,7 @@ from shelfsmith.functions.sales import (
     is_retail_sale,
 )
 from shelfsmith.functions.stock import status_totals
-from shelfsmith.operators.joins import spread_join
+from shelfsmith.operators.joins import look_up, spread_join
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.schemas import STORE_PRODUCTS, column_names
 
@@ -87,8 +87,8 @@ def purchases_elsewhere(
         pos_lines.where(is_retail_sale(settings.chain) & within("tran_date", settings.season.sales))
         .groupBy("member_id", "product_id", F.col("store_id").alias("source_store_id"))
         .agg(F.sum("units").alias("units"))
-        .join(seasonal.select("product_id"), "product_id")
     )
+    bought = look_up(bought, seasonal.select("product_id"), "product_id", ["member_id", "source_store_id"])
     return (
         spread_join(bought, weights, ["member_id"], salt="product_id")
         .where(F.col("source_store_id") != F.col("store_id"))

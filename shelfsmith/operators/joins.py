@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shelfsmith.session import shuffle_width
 from shelfsmith.sources.workspace import materialize
 
+MASTER_COPIES = 16
+
 
 def value_as_of(
     events: DataFrame, changes: DataFrame, keys: Sequence[str], time: str, value: str
@@ -40,6 +42,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def look_up(facts: DataFrame, master: DataFrame, key: str, salt: list[str], how: str = "inner") -> DataFrame:
+    """Join facts that cannot be aggregated first, or a stream, to a master table.
+
+    A master that is small enough is broadcast. Otherwise it is copied ``MASTER_COPIES`` times and the facts
+    are dealt to the copies by the ``salt`` columns. Adaptive execution splits what is still too large.
+    """
+    if fits_broadcast(master):
+        return facts.join(F.broadcast(master), key, how)
+    dealt = facts.withColumn("_copy", F.pmod(F.hash(*salt), F.lit(MASTER_COPIES)))
+    copies = master.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(MASTER_COPIES - 1))))
+    return dealt.join(copies, [key, "_copy"], how).drop("_copy")
+
+
 def look_up_for_sum(
     facts: DataFrame, master: DataFrame, key: str, measure: str, how: str = "inner"
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from shelfsmith.functions.calendar import within
 from shelfsmith.functions.keys import joined, product_label
 from shelfsmith.functions.numeric import cents
 from shelfsmith.functions.sales import is_retail_sale
-from shelfsmith.operators.joins import spread_join
+from shelfsmith.operators.joins import look_up, spread_join
 from shelfsmith.operators.masters import decode_seasons, product_attributes, with_season_status
 from shelfsmith.operators.ranges import OPTION, STORE_SHELF, STORE_WEEK, join_shelves, level_key, shelf_tags
 from shelfsmith.settings import DEFAULTS, Settings
@@ -16,6 +16,7 @@ from shelfsmith.sources.workspace import materialize
 PURCHASE = ["member_id", "fiscal_week", "store_id", "ringing_store_id", "sold_status", "sku_id", "product_id"]
 PRODUCT_FACTS = ["div_no", "line_no", "class_no", "season_code", "season", "season_status", "product_label"]
 AMOUNTS = ["net_amt", "gross_amt", "margin_amt", "earn_amt", "burn_amt"]
+_VISIT = ["member_id", *STORE_WEEK]
 
 # Tag column to range level.
 TAG_LEVELS = {"class_tag": "cls", "attr_tag": "ima", "type_tag": "prd", "line_tag": "ln"}
@@ -46,7 +47,7 @@ def member_week_purchases(
         .agg(F.sum("units").alias("units"), *(cents(F.sum(amount)).alias(amount) for amount in AMOUNTS))
     )
     return (
-        with_season_status(totals.join(known, "product_id"))
+        with_season_status(look_up(totals, known, "product_id", salt=_VISIT))
         .withColumn("product_label", product_label())
         .select(*PURCHASE, *PRODUCT_FACTS, "units", *AMOUNTS)
     )
@@ -66,7 +67,7 @@ def tag_purchases(purchases: DataFrame, product_attrs: DataFrame, tags: DataFram
         for column, level in TAG_LEVELS.items()
     }
     return (
-        join_shelves(purchases.join(filings.dropna(), "product_id"), shelves)
+        join_shelves(look_up(purchases, filings.dropna(), "product_id", salt=_VISIT), shelves)
         .withColumns({**lookups, "all_tag": F.lit(ALL_TAG)})
         .dropna(subset=list(TAG_LEVELS))
         .select(*PURCHASE, *TAG_LEVELS, "all_tag", "product_type", *PRODUCT_FACTS, "units", *AMOUNTS)
@@ -82,9 +83,10 @@ def tag_lines(
 ) -> DataFrame:
     """Attach the whole shelf's tag, or null, to single member lines. ``pos_lines`` may be a stream."""
     known = decode_seasons(products.select("product_id", "div_no", "season_code"))
-    known = known.join(product_attributes(product_attrs, "product_type").dropna(), "product_id", "left")
+    types = product_attributes(product_attrs, "product_type").dropna()
     line = ["ticket_id", "member_id", "store_id", "fiscal_week", "product_id", "sku_id", "units"]
-    lines = member_lines(pos_lines, settings).select(line).join(known, "product_id")
+    lines = look_up(member_lines(pos_lines, settings).select(line), known, "product_id", salt=["ticket_id"])
+    lines = look_up(lines, types, "product_id", salt=["ticket_id"], how="left")
     tagged = join_shelves(with_season_status(lines), shelf_tags(tags), "left")
     return tagged.select(*line, "product_type", "type_tag")
 

@@ -11,7 +11,7 @@ from shelfsmith.functions.numeric import cents, or_zero, total
 from shelfsmith.functions.sales import is_retail_sale
 from shelfsmith.functions.seasons import STATUSES
 from shelfsmith.functions.stock import is_on_hand
-from shelfsmith.operators.joins import look_up_for_sum
+from shelfsmith.operators.joins import look_up, look_up_for_sum
 from shelfsmith.operators.masters import decode_seasons, with_season_status
 from shelfsmith.operators.ranges import STORE_WEEK, shelf_tags
 from shelfsmith.operators.ranking import number_rows
@@ -180,10 +180,9 @@ def class_week_trips(pos_lines: DataFrame, products: DataFrame, settings: Settin
     """
     since_year_began = F.col("fiscal_week") > settings.history.fiscal_year * 100
     member = F.col("member_id").isNotNull()
+    lines = pos_lines.where(is_retail_sale(settings.chain) & since_year_began).drop("div_no")
     return (
-        pos_lines.where(is_retail_sale(settings.chain) & since_year_began)
-        .drop("div_no")
-        .join(products.select("product_id", *CLASS_PATH), "product_id")
+        look_up(lines, products.select("product_id", *CLASS_PATH), "product_id", salt=["ticket_id"])
         .groupBy(*CLASS_PATH, "fiscal_week", "member_id")
         .agg(
             F.count_distinct("tran_date").alias("days"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfsmith.functions.keys import CLASS_PATH
 from shelfsmith.functions.sales import is_member_purchase, is_retail_sale, is_sale
 from shelfsmith.operators.candidates import pool_demand
+from shelfsmith.operators.joins import look_up
 from shelfsmith.settings import DEFAULTS, Settings
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, and near-exact counts for small groups.
@@ -25,10 +26,9 @@ def class_buyer_sketches(
 ) -> DataFrame:
     """A sketch of the members who bought from each class in each fiscal week."""
     counted = is_retail_sale(settings.chain) & is_member_purchase(settings.chain)
+    lines = pos_lines.where(counted & F.col("fiscal_week").isNotNull()).drop("div_no")
     return (
-        pos_lines.where(counted & F.col("fiscal_week").isNotNull())
-        .select("product_id", "fiscal_week", "member_id")
-        .join(products.select("product_id", *CLASS_PATH), "product_id")
+        look_up(lines, products.select("product_id", *CLASS_PATH), "product_id", salt=["ticket_id"])
         .groupBy(*CLASS_PATH, "fiscal_week")
         .agg(F.hll_sketch_agg("member_id", HLL_LOG_SIZE).alias("sketch"))
     )
@@ -58,10 +58,9 @@ def price_share_quantiles(
     levels = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     share = F.col("unit_price") / F.col("list_price")
     listed = products.where(F.col("list_price") > 0).select("product_id", "list_price", *CLASS_PATH)
+    lines = pos_lines.where(is_sale(settings.chain) & (F.col("units") > 0) & F.col("unit_price").isNotNull())
     return (
-        pos_lines.where(is_sale(settings.chain) & (F.col("units") > 0) & F.col("unit_price").isNotNull())
-        .select("product_id", "sold_status", "unit_price")
-        .join(listed, "product_id")
+        look_up(lines.drop("div_no"), listed, "product_id", salt=["ticket_id"])
         .groupBy(*CLASS_PATH, "sold_status")
         .agg(
             F.count("*").alias("line_count"),

@@ -78,6 +78,10 @@ class Season:
     sales: Period
     supply: Period
 
+    def __post_init__(self) -> None:
+        if not self.name.isidentifier():
+            raise ValueError(f"a season names folders, so it needs a plain word, not {self.name!r}")
+
 
 FALL_WINTER = Season(
     name="fw",

@@ -68,15 +68,15 @@ def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
     """Read the Parquet table at ``path``, first writing ``build()`` there unless a run already has."""
     if is_complete(spark, path):
         return spark.read.parquet(path)
-    stored = write_table(build(), path)
+    stored = write_table(build(), path, replace=True)
     # A cluster may be set not to write this marker itself.
     touch(spark, f"{path}/_SUCCESS")
     return stored
 
 
-def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write a Parquet table and return it as read back."""
-    rows.write.mode(mode).parquet(path)
+def write_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write a Parquet table, which must be new unless ``replace`` is set, and return it as read back."""
+    rows.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -28,7 +28,7 @@ def write_wide_tables(matrix: DataFrame, path: str) -> None:
         .select("run", "line")
         .write.mode("overwrite")
         .partitionBy("run")
-        .option("maxRecordsPerFile", 0)
+        .options(partitionOverwriteMode="static", maxRecordsPerFile=0)
         .csv(path, sep="\t")
     )
 

@@ -30,6 +30,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     column and tells the planner its real size.
     """
     folder = OwnFolder(rows.sparkSession, shared_root(rows.sparkSession), label)
-    stored = write_table(rows, folder.path, mode="errorifexists")
+    stored = write_table(rows, folder.path)
     folder.remove_at_exit()
     return stored

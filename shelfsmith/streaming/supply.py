@@ -33,13 +33,15 @@ def append_distinct_receipts(receipts: DataFrame, warehouse: Warehouse, out: str
         # Files are sorted by date, so the load's span of dates skips most of what is stored.
         first, last = load.agg(F.min("receipt_date"), F.max("receipt_date")).first()
         stored = table.read().where(F.col("receipt_date").between(F.lit(first), F.lit(last)))
-        new = (
+        return (
             load.select(whole)
             .distinct()
             .join(stored.select(whole), "receipt", "left_anti")
             .select("receipt.*")
+            .join(weeks, "receipt_date", "left")
+            .select(*RECEIPT, "fiscal_week")
+            .sortWithinPartitions("receipt_date")
         )
-        return new.join(weeks, "receipt_date", "left").sortWithinPartitions("receipt_date")
 
     def apply(load: DataFrame, batch: str) -> None:
         table.add(batch, partial(unseen, load))

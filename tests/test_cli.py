@@ -20,6 +20,21 @@ def test_the_stages_run_one_by_one_with_settings_from_a_file(spark, run, expecte
     assert rows_of(picks, *columns) == rows_of(expected["seed_only_range_choice"], *columns)
 
 
+def test_loads_are_merged_and_their_ranges_numbered(spark, run, expected, out):
+    run("merge-load", "2016-01-01", "2019-01-01")
+    run("extend-dictionary", "first")
+    dictionary = spark.read.parquet(f"{out}/growing_dictionary").drop("batch")
+    assert_same_rows(dictionary, expected["range_dictionary"])
+
+
+def test_a_stream_catches_up_with_its_landing_folder(spark, warehouse, run, expected, out):
+    warehouse["daily_receipts"].write.parquet(f"{out}/landing")
+    run("stream", "receipts", f"{out}/landing")
+    assert_same_rows(
+        spark.read.parquet(f"{out}/receipts").drop("batch"), expected["stream_distinct_receipts"]
+    )
+
+
 def test_a_query_is_written_as_a_table(spark, run, expected, out):
     run("query", "product_seasons")
     assert_same_rows(spark.read.parquet(f"{out}/product_seasons"), expected["product_seasons"])

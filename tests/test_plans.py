@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfsmith.operators import members, reports
+from shelfsmith.operators import joins, members
 from shelfsmith.plans.candidates import CandidatePlan
 from shelfsmith.plans.scope import Scope
 from shelfsmith.queries.catalog import QUERIES
@@ -63,12 +63,21 @@ def test_top_members_are_merged_in_more_levels_on_a_wider_cluster(warehouse, con
     assert plan_of(members.top_members(warehouse["store_members"])).count("Exchange") == 3
 
 
-def test_a_hot_product_is_split_when_the_master_cannot_be_broadcast(warehouse, expected, configure, plan_of):
-    # Spark's size limits are scaled down to the size of the sample.
-    limits = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
-    configure(NO_BROADCAST | {f"spark.sql.adaptive.{limit}": "20k" for limit in limits})
-    configure({"spark.sql.shuffle.partitions": "32"})
-    lines = warehouse["pos_lines"].repartition(8, F.col("ticket_id"))
-    trips = reports.class_week_trips(lines, warehouse["products"])
-    assert_same_rows(trips, expected["class_week_trips"])
-    assert "skew=true" in plan_of(trips)
+def test_a_hot_product_is_split_when_the_master_cannot_be_broadcast(warehouse, configure):
+    configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    lines, products = warehouse["pos_lines"], warehouse["products"].select("product_id")
+
+    def largest_task_share(rows):
+        sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+        return max(sizes) / sum(sizes)
+
+    assert largest_task_share(lines.join(products, "product_id")) > 0.3
+    assert largest_task_share(joins.look_up(lines, products, "product_id", ["ticket_id"])) < 0.1
+
+
+@pytest.mark.parametrize(
+    "name", ["class_week_trips", "pool_purchases_elsewhere", "tag_member_purchases", "stream_tag_purchases"]
+)
+def test_results_are_the_same_without_broadcasts(spark, warehouse, expected, configure, name):
+    configure(NO_BROADCAST)
+    assert_same_rows(QUERIES[name](spark, warehouse.folder), expected[name])

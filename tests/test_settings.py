@@ -28,6 +28,7 @@ def test_toml_overrides_only_what_it_names():
         "choice.method = 'best'",
         "season.sales.last = 2001-01-01",
         "season.codes = 'F7'",
+        "season.name = '../fw'",
         "candidates.top_members = '5'",
     ],
 )
