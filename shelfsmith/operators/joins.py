@@ -55,6 +55,17 @@ def look_up(facts: DataFrame, master: DataFrame, key: str, salt: list[str], how:
     return dealt.join(copies, [key, "_copy"], how).drop("_copy")
 
 
+def look_up_in_slices(facts: DataFrame, values: DataFrame, key: str, salt: str) -> DataFrame:
+    """Left-join facts with hot keys to a table of one row per key that is too large to copy.
+
+    The facts are dealt to slices by the column ``salt``, and a value goes only to the slices that ask for
+    it. ``facts`` is read twice, so store a costly one first.
+    """
+    dealt = facts.withColumn("_slice", F.pmod(F.xxhash64(salt), F.lit(shuffle_width(facts.sparkSession))))
+    asked = dealt.select(key, "_slice").distinct().join(values, key)
+    return dealt.join(asked, [key, "_slice"], "left").drop("_slice")
+
+
 def look_up_for_sum(
     facts: DataFrame, master: DataFrame, key: str, measure: str, how: str = "inner"
 ) -> DataFrame:

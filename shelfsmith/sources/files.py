@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def to_uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI of a path, which means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _resolve(spark, path)
@@ -74,9 +80,9 @@ def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
     return stored
 
 
-def write_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
+def write_table(rows: DataFrame, path: str, replace: bool = False, **options: int | str) -> DataFrame:
     """Write a Parquet table, which must be new unless ``replace`` is set, and return it as read back."""
-    rows.write.mode("overwrite" if replace else "errorifexists").parquet(path)
+    rows.write.mode("overwrite" if replace else "errorifexists").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -12,7 +12,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfsmith-"))
     return context.getCheckpointDir()
@@ -23,13 +23,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return OwnFolder(spark, shared_root(spark), label).path
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **options: int | str) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table that lasts until the application ends.
 
     Unlike a cache, the table survives lost executors. Unlike an RDD checkpoint, it can be pruned by
-    column and tells the planner its real size.
+    column and tells the planner its real size. ``options`` go to the Parquet writer.
     """
     folder = OwnFolder(rows.sparkSession, shared_root(rows.sparkSession), label)
-    stored = write_table(rows, folder.path)
+    stored = write_table(rows, folder.path, **options)
     folder.remove_at_exit()
     return stored
