@@ -5,18 +5,25 @@ moves that as a block, where it would handle an array element by element, and ``
 reads it.
 """
 
+import re
+import string
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import tokenizers
 
-from shelfsmith.llm.arrays import from_binary, offsets_of, positions_in, row_sums, slices, to_binary
+from shelfsmith.llm.arrays import from_binary, from_lists, offsets_of, positions_in, row_sums, to_binary
 from shelfsmith.llm.tasks import MB
 from shelfsmith.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
-_WORDS_PER_CALL = 256
-_MEMORY_BYTES = 64 * MB
-_PROBE = " It's one\ttest,  of 12\r\nlines and  spaces .\n\nThe end "
+_MEMORY_BYTES = 32 * MB
+_SPACED_PROBE = " It's one\ttest,  of 12\r\nlines and  spaces .\n\nThe end "
+# A plain word is a run of Latin letters and then, perhaps, a run of punctuation other than apostrophes.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = string.punctuation.replace("'", "")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]*)([{re.escape(_MARKS)}]*)")
 
 
 class Tokenizer:
@@ -33,8 +40,9 @@ class Tokenizer:
         self._library.no_padding()
         self._by_words = by_words
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
-        if by_words and self._call(_PROBE).ids != self._call(_PROBE.split()).ids:
+        if by_words and self._call(_SPACED_PROBE) != sum(map(self._call, _SPACED_PROBE.split()), []):
             raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
+        self._spelling = self._plain_spelling() if by_words else None
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and how many each has."""
@@ -44,12 +52,12 @@ class Tokenizer:
             data, sizes = from_binary(self._recall(coded.dictionary).take(coded.indices))
             ids, lengths = data.view(ID_TYPE), row_sums(sizes, counts) // ID_TYPE.itemsize
         else:
-            rows = [np.array(self._call(text).ids, ID_TYPE) for text in texts.to_pylist()]
+            rows = [np.array(self._call(text), ID_TYPE) for text in texts.to_pylist()]
             ids, lengths = np.concatenate(rows), np.array([len(row) for row in rows])
         return np.insert(ids, offsets_of(lengths)[1:], end_id), lengths + 1
 
-    def _call(self, text: str | list[str]) -> tokenizers.Encoding:
-        return self._library.encode(text, is_pretokenized=isinstance(text, list), add_special_tokens=False)
+    def _call(self, text: str) -> list[int]:
+        return self._library.encode(text, add_special_tokens=False).ids
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, from memory where possible."""
@@ -59,9 +67,9 @@ class Tokenizer:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays(
-            [self._ids, *(self._encode_words(new[rows]) for rows in slices(np.ones(len(new), int), _WORDS_PER_CALL))]
-        )
+        encoded = self._encode_words(new.to_numpy(zero_copy_only=False).tolist(), self._spelling)
+        new_ids, lengths = from_lists(pa.array(encoded, pa.list_(pa.uint32())))
+        self._ids = pa.concat_arrays([self._ids, to_binary(new_ids.to_numpy().astype(ID_TYPE), lengths)])
         ids = self._ids.take(places)
         while self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             # Common words are met early, so the latest ones are forgotten.
@@ -69,7 +77,30 @@ class Tokenizer:
             self._words, self._ids = self._words[:kept], self._ids[:kept]
         return ids
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        encoding = self._call(words.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return to_binary(np.array(encoding.ids, ID_TYPE), lengths)
+    def _encode_words(self, words: list[str], spelling: dict[int, str] | None) -> list[list[int]]:
+        """With a ``spelling``, plain words skip the costly text handling and go straight to the model."""
+        tokenize, encoded = self._library.model.tokenize, []
+        for word in words:
+            if plain := spelling and _PLAIN_WORD.fullmatch(word):
+                runs = filter(None, plain.groups())
+                encoded.append([token.id for run in runs for token in tokenize(run.translate(spelling))])
+            else:
+                encoded.append(self._call(word))
+        return encoded
+
+    def _plain_spelling(self) -> dict[int, str] | None:
+        """What the tokenizer hands its model for each character of a plain word.
+
+        None unless that gives the library's own ids for every two characters that can meet in such a word.
+        """
+        normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+        added = (token.content for token in self._library.get_added_tokens_decoder().values())
+        if normalizer is None or splitter is None or any(map(_PLAIN_WORD.fullmatch, added)):
+            return None
+        spelling = {
+            ord(char): "".join(part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(char)))
+            for char in _LETTERS + _MARKS
+        }
+        probes = ["".join(map("".join, product(run, run))) for run in (_LETTERS, _MARKS)]
+        probes += map("".join, product(_LETTERS, _MARKS))
+        return spelling if self._encode_words(probes, spelling) == self._encode_words(probes, None) else None
