@@ -60,7 +60,7 @@ def fit_additive_model(
             np.bincount(cells, weights, term.table.size).reshape(term.table.shape)
             for weights in (labels - predicted, predicted * (1 - predicted))
         )
-        tree = _grow_tree(gradient, curvature, _TREE_DEPTH)
+        tree = _grow_tree(gradient, curvature) if gradient.ndim == 1 else _grow_quadrants(gradient, curvature)
         return tree, float((tree * gradient).sum())
 
     def boost(terms: list[Term]) -> None:
@@ -90,21 +90,29 @@ def _blank_terms(values: np.ndarray, width: int, cuts: int) -> list[Term]:
     ]
 
 
-def _grow_tree(gradient: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
-    """For every cell of a histogram, the Newton step of its leaf in the greedily grown tree."""
-    axes = [axis for axis, bins in enumerate(gradient.shape) if bins > 1]
-    if not (depth and axes):
-        return np.full(gradient.shape, gradient.sum() / (curvature.sum() + _RIDGE))
-    _, cut, axis = max((*_best_cut(gradient, curvature, axis), axis) for axis in axes)
-    sides = zip(np.split(gradient, [cut], axis), np.split(curvature, [cut], axis))
-    return np.concatenate([_grow_tree(*side, depth - 1) for side in sides], axis)
+def _grow_tree(gradient: np.ndarray, curvature: np.ndarray, depth: int = _TREE_DEPTH) -> np.ndarray:
+    """For every bin of one feature's histogram, the Newton step of its leaf in the greedily grown tree."""
+    if not depth or len(gradient) == 1:
+        return np.full(len(gradient), gradient.sum() / (curvature.sum() + _RIDGE))
+    errors, weights = (np.array([part[:-1], part[-1] - part[:-1]]) for part in map(np.cumsum, (gradient, curvature)))
+    gains = (errors**2 / (weights + _RIDGE)).sum(axis=0)
+    # Equal gains mean a gap between examples, which is best cut in the middle.
+    best = np.flatnonzero(gains == gains.max())
+    cut = [best[len(best) // 2] + 1]
+    sides = zip(np.split(gradient, cut), np.split(curvature, cut))
+    return np.concatenate([_grow_tree(*side, depth - 1) for side in sides])
 
 
-def _best_cut(gradient: np.ndarray, curvature: np.ndarray, axis: int) -> tuple[float, int]:
-    """The gain and place of the best cut along an axis. Among equals it is the middle one."""
-    others = tuple(other for other in range(gradient.ndim) if other != axis)
-    errors, weights = gradient.sum(others).cumsum(), curvature.sum(others).cumsum()
-    left = errors[:-1] ** 2 / (weights[:-1] + _RIDGE)
-    gains = left + (errors[-1] - errors[:-1]) ** 2 / (weights[-1] - weights[:-1] + _RIDGE)
-    best = np.flatnonzero(gains == gains.max())
-    return gains[best[0]], int(best[len(best) // 2]) + 1
+def _grow_quadrants(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """The same for two features. Both cuts are chosen at once, since neither need gain anything alone."""
+
+    def quadrant_sums(histogram: np.ndarray) -> np.ndarray:
+        corner = histogram.cumsum(axis=0).cumsum(axis=1)
+        above, left = corner[:, -1:], corner[-1:]
+        return np.array([corner, above - corner, left - corner, corner[-1, -1] - above - left + corner])
+
+    errors = quadrant_sums(gradient)
+    steps = errors / (quadrant_sums(curvature) + _RIDGE)
+    row, column = np.unravel_index((errors * steps).sum(axis=0).argmax(), gradient.shape)
+    rows, columns = np.indices(gradient.shape)
+    return steps[2 * (rows > row) + (columns > column), row, column]

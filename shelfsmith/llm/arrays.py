@@ -83,7 +83,8 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def logistic(values: np.ndarray) -> np.ndarray:
     """The probabilities that have the given log odds."""
-    return 1 / (1 + np.exp(-np.maximum(values, -700)))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-values))
 
 
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:

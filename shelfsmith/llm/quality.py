@@ -35,7 +35,7 @@ _KIND_OF_BYTE = np.array(
     [sum(kind for kind, members in enumerate(_BYTE_KINDS.values()) if byte in members) for byte in range(256)],
     np.uint8,
 )
-_WORD_FEATURES = ("words", "word_length", "short_words", "distinct_words", "top_word", "stutter", "fresh_pairs")
+_WORD_FEATURES = ("words", "word_length", "short_words", "distinct_words", "top_repeats", "stutter", "fresh_pairs")
 _LINE_FEATURES = ("line_length", "repeated_lines", "finished_lines")
 FEATURES = (*_BYTE_KINDS, *_WORD_FEATURES, *_LINE_FEATURES)
 
@@ -102,7 +102,7 @@ def _word_features(texts: pa.Array) -> list[np.ndarray]:
     text = owners(counts)
     text_of_word, _, times = count_rows(text, codes)
     top = np.zeros(len(texts), np.int64)
-    np.maximum.at(top, text_of_word, times)
+    np.maximum.at(top, text_of_word, times - 1)
     inside = text[1:] == text[:-1]
     text_of_pair, first, second, pair_times = count_rows(text[1:][inside], codes[:-1][inside], codes[1:][inside])
     totals = [
