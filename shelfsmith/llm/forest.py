@@ -57,7 +57,7 @@ class Forest:
         self._vectors = arrays["vectors"].reshape(-1, self.dimension)
         self._ids, self._copies, self._id_starts = arrays["ids"], arrays["copies"], offsets_of(arrays["copies"])
         self._directions = arrays["directions"].reshape(trees, self._depth, self.dimension)
-        self._splits, self._members = arrays["splits"].reshape(trees, -1).tolist(), arrays["members"]
+        self._splits, self._members = arrays["splits"].reshape(trees, -1).tolist(), arrays["members"].ravel()
         self._leaf_sizes = np.tile(np.diff(_node_bounds(len(self._vectors), self._depth)), trees)
         self._leaf_starts = offsets_of(self._leaf_sizes)
 
