@@ -1,12 +1,14 @@
-"""An ordinary and a toxic bigram model that back off to one shared distribution.
+"""An ordinary and a toxic language model that back off to shared counts.
 
-Each class interpolates three levels: its word pairs, its words, and the words of both classes together.
-Only distinctive expressions have counts at a class's levels. As in Kneser-Ney smoothing, such an expression
-is discounted and passes a count of one to the level below. Every other expression passes down its whole
-count (Siivola, Hirsimäki and Virpioja, 2007). So both classes explain rare expressions by the same shared
-counts, and chance differences between the two small corpora cancel out of the comparison.
+A term is predicted from the term before it, and failing that it is spelled out, each byte from the seven
+before it in the term. So a stem is recognised with endings that training has never seen. From the top, the
+levels are the class's term pairs, the class's byte grams, the grams of both classes together, byte pairs and
+single bytes. Every level is absolutely discounted and interpolated with the next.
 
-Arrays have a column per class, ordinary first. Their last row stands for unknown expressions.
+Only distinctive expressions have counts at a class's own levels. As in Kneser-Ney smoothing, a gram that a
+level holds passes a count of one to the level below. Any other gram passes down its whole count (Siivola,
+Hirsimäki and Virpioja, 2007). Both classes thus explain rare expressions by the same shared counts, and chance
+differences between two small corpora cancel out of the comparison.
 """
 
 from typing import NamedTuple
@@ -14,60 +16,130 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from shelfsmith.llm.arrays import combine, offsets_of, positions_in
+from shelfsmith.llm.arrays import combine, from_binary, offsets_of, positions_in, spans
 from shelfsmith.llm.words import term_tokens
 
+GRAM, TERM, PAIR = range(3)
+_GRAM_BYTES = 8
 
-class ClassModels(NamedTuple):
-    """P(word | previous, class) = ``pair_mass`` + ``backoff`` of the previous word × ``word_probability``."""
 
-    words: np.ndarray
-    word_probability: np.ndarray
+class Level(NamedTuple):
+    """P(symbol | context) = ``mass`` of the two + ``backoff`` of the context × the next level's probability.
+
+    Both tables have a column per class, ordinary first, and a last row for whatever is not listed.
+    """
+
+    expressions: np.ndarray
+    mass: np.ndarray
+    contexts: np.ndarray
     backoff: np.ndarray
-    pairs: np.ndarray
-    pair_mass: np.ndarray
+
+
+class ClassModels(NamedTuple):
+    """The levels of both models. ``byte_pairs`` has a probability for every byte after every byte."""
+
+    pairs: Level
+    grams: Level
+    byte_pairs: np.ndarray
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """For each text and class, the natural log of its probability per token, the end token included."""
         tokens = term_tokens(texts).with_ends()
-        hashes = tokens.hashes[tokens.codes]
-        word = positions_in(tokens.hashes, self.words)[tokens.codes]
+        grams, lengths = byte_grams(tokens.spellings)
+        spelled = np.add.reduceat(np.log(self.byte_probabilities(grams)), offsets_of(lengths)[:-1])
         # Rolling puts an end token before every text, where it marks the start.
-        pair = positions_in(combine(np.roll(hashes, 1), hashes), self.pairs)
-        probability = self.backoff.take(np.roll(word, 1), axis=0) * self.word_probability.take(word, axis=0)
-        probability += self.pair_mass.take(pair, axis=0)
-        return np.add.reduceat(np.log(probability), offsets_of(tokens.counts)[:-1]) / tokens.counts[:, None]
+        previous = np.roll(tokens.codes, 1)
+        context = positions_in(tokens.hashes, self.pairs.contexts)[previous]
+        logs = spelled.take(tokens.codes, axis=0) + np.log(self.pairs.backoff).take(context, axis=0)
+        pair = positions_in(combine(tokens.hashes[previous], tokens.hashes[tokens.codes]), self.pairs.expressions)
+        logs[pair >= 0] = np.logaddexp(logs[pair >= 0], _log(self.pairs.mass[pair[pair >= 0]]))
+        return np.add.reduceat(logs, offsets_of(tokens.counts)[:-1]) / tokens.counts[:, None]
+
+    def byte_probabilities(self, grams: np.ndarray) -> np.ndarray:
+        """For each gram and class, the probability of its last byte after its other ones."""
+        probabilities = self.grams.backoff.take(positions_in(grams >> 8, self.grams.contexts), axis=0)
+        probabilities *= self.byte_pairs.take(grams & 0xFFFF)[:, None]
+        probabilities += self.grams.mass.take(positions_in(grams, self.grams.expressions), axis=0)
+        return probabilities
+
+
+def byte_grams(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of each term and a closing space: it and up to seven bytes before it, as one number."""
+    data, sizes = from_binary(terms)
+    closed = np.insert(data, offsets_of(sizes)[1:], ord(" "))
+    padded = bytes(_GRAM_BYTES - 1) + closed.tobytes()
+    windows = np.ndarray(len(closed), ">i8", padded, strides=1)
+    masks = np.array([(1 << 8 * size) - 1 for size in range(_GRAM_BYTES)] + [-1])
+    return windows & masks.take(spans(1, sizes + 1), mode="clip"), sizes + 1
+
+
+def estimate(counts: pa.Table, discount: float, significant: float) -> ClassModels:
+    """The models for rows of ``kind``, ``previous``, ``symbol``, ``distinctive`` and counts by class.
+
+    A distinctive gram stays with its classes if a G-test finds its last byte ``significant`` too.
+    """
+    grams, terms, pairs = (counts.filter(counts["kind"].to_numpy() == kind) for kind in (GRAM, TERM, PAIR))
+    return ClassModels(
+        _pair_level(pairs, terms, discount),
+        _gram_level(grams, discount, significant),
+        _byte_pairs(grams["symbol"].to_numpy(), discount),
+    )
 
 
-def estimate(counts: pa.Table, discount: float) -> ClassModels:
-    """The models for a table of ``size``, ``previous``, ``word``, ``distinctive`` and counts by class.
+def _pair_level(pairs: pa.Table, terms: pa.Table, discount: float) -> Level:
+    previous = pairs["previous"].to_numpy()
+    contexts, context = np.unique(previous, return_inverse=True)
+    totals = _by_class(terms)[positions_in(previous, terms["symbol"].to_numpy())]
+    mass = _discounted(_by_class(pairs), totals, discount)
+    return _level(combine(previous, pairs["symbol"].to_numpy()), mass, contexts, 1 - _sums(context, mass))
 
-    ``size`` is 2 for a pair, 1 for a word and 0 for the row that counts all tokens.
-    """
-    everything, words, pairs = (counts.filter(counts["size"].to_numpy() == size) for size in range(3))
-    vocabulary, first, second = (c.to_numpy() for c in (words["word"], pairs["previous"], pairs["word"]))
-    before, after = (np.append(positions_in(side, vocabulary), -1) for side in (first, second))
-    word_counts, pair_counts = _by_class(words), _by_class(pairs)
-    distinctive = np.append(words["distinctive"].to_numpy(), False)[:, None]
 
-    pair_mass = np.maximum(pair_counts - discount, 0) / np.maximum(word_counts[before], 1)
-    backoff = np.ones_like(word_counts)
-    np.subtract.at(backoff, before, pair_mass)
+def _gram_level(rows: pa.Table, discount: float, significant: float) -> Level:
+    """The classes' level and the shared one, multiplied out."""
+    grams, counts = rows["symbol"].to_numpy(), _by_class(rows)
+    contexts, context = np.unique(grams >> 8, return_inverse=True)
+    totals = _sums(context, counts)[context]
+    held = (rows["distinctive"].to_numpy() & (_g_test(counts, totals) > significant))[:, None]
+    own = held * _discounted(counts, totals, discount)
+    passed = np.where(held, counts > 0, counts).sum(axis=1, keepdims=True)
+    shared = _discounted(passed, _sums(context, passed)[context], discount)
+    to_shared = 1 - _sums(context, own)
+    return _level(grams, own + to_shared[context] * shared, contexts, to_shared * (1 - _sums(context, shared)))
+
 
-    held_by_pairs = np.maximum(pair_counts - 1, 0)
-    continuations = word_counts.copy()
-    np.subtract.at(continuations, after, held_by_pairs)
-    totals = _by_class(everything).sum(axis=0) - held_by_pairs.sum(axis=0)
-    word_mass = distinctive * np.maximum(continuations - discount, 0) / np.maximum(totals, 1)
+def _byte_pairs(grams: np.ndarray, discount: float) -> np.ndarray:
+    pairs = np.bincount(grams & 0xFFFF, minlength=1 << 16).reshape(256, 256)
+    probabilities = np.full(256, 1 / 256)
+    for continuations in ((pairs > 0).sum(axis=0), pairs):
+        mass = _discounted(continuations, continuations.sum(axis=-1, keepdims=True), discount)
+        probabilities = mass + (1 - mass.sum(axis=-1, keepdims=True)) * probabilities
+    return probabilities
 
-    held_by_words = distinctive * np.maximum(continuations - 1, 0)
-    shared_counts = (continuations - held_by_words).sum(axis=1, keepdims=True)
-    shared = np.maximum(shared_counts - discount, 0) / max(totals.sum() - held_by_words.sum(), 1)
-    shared += (1 - shared.sum()) / len(shared)
 
-    word_probability = word_mass + (1 - word_mass.sum(axis=0)) * shared
-    return ClassModels(vocabulary, word_probability, backoff, combine(first, second), pair_mass)
+def _g_test(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """For each row, the evidence that the classes' counts are different shares of their totals."""
+
+    def log_likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
+        return sum(part * np.log(np.maximum(part, 1) / np.maximum(trials, 1)) for part in (hits, trials - hits))
+
+    return 2 * (log_likelihood(counts, totals).sum(axis=1) - log_likelihood(counts.sum(axis=1), totals.sum(axis=1)))
+
+
+def _level(expressions: np.ndarray, mass: np.ndarray, contexts: np.ndarray, backoff: np.ndarray) -> Level:
+    return Level(expressions, np.vstack([mass, np.zeros(2)]), contexts, np.vstack([backoff, np.ones(2)]))
+
+
+def _discounted(counts: np.ndarray, totals: np.ndarray, discount: float) -> np.ndarray:
+    return np.maximum(counts - discount, 0) / np.maximum(totals, 1)
+
+
+def _sums(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.bincount(groups, column) for column in values.T])
 
 
 def _by_class(rows: pa.Table) -> np.ndarray:
-    return np.column_stack([np.append(rows[name].to_numpy(), 0.0) for name in ("ordinary", "toxic")])
+    return np.column_stack([rows["ordinary"].to_numpy(), rows["toxic"].to_numpy()])
+
+
+def _log(values: np.ndarray) -> np.ndarray:
+    return np.log(values, out=np.full_like(values, -np.inf), where=values > 0)

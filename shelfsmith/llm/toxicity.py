@@ -1,8 +1,9 @@
 """Toxicity scores from class-conditional Kneser-Ney language models.
 
-Spark counts the words and word pairs of a labelled sample by class, and tests which of them tell the classes
-apart. A text's evidence is its log-likelihood per token under the toxic model less that under the ordinary
-one. A logistic curve, fitted on examples that the models have not seen, turns it into a probability.
+Spark counts the byte grams and term pairs of a labelled sample by class, and tests which of them tell the
+classes apart. A text's evidence is its log-likelihood per token under the toxic model less that under the
+ordinary one, so one rude word in a long text weighs little. A logistic curve, fitted on examples that the
+models have not seen, turns the evidence into a probability.
 """
 
 import math
@@ -16,15 +17,18 @@ from pyspark.sql import functions as F
 
 from shelfsmith.llm.arrays import combine, count_rows, logistic, offsets_of, owners, run_starts, spans
 from shelfsmith.llm.examples import labelled_sample
-from shelfsmith.llm.kneser_ney import ClassModels, estimate
+from shelfsmith.llm.kneser_ney import GRAM, PAIR, TERM, ClassModels, byte_grams, estimate
 from shelfsmith.llm.tasks import MB, chunks, map_text, share
 from shelfsmith.llm.words import term_tokens
 from shelfsmith.sources.workspace import materialize
 
 THRESHOLD = 0.5
 _CLASSES = ("ordinary", "toxic")
-_MEASURES = ("ordinary", "ordinary_texts", "toxic", "toxic_texts")
-_COUNTS = ", ".join(f"{name} long" for name in ("size", "previous", "word", *_MEASURES))
+_OUTPUTS = ("ordinary_log_likelihood", "toxic_log_likelihood", "score")
+_COUNTS = """kind long, previous long, symbol long, ordinary long, ordinary_density double, toxic long,
+    toxic_density double, squared_density double"""
+# Added to a text's length when densities are compared, so that very short texts do not dominate.
+_LENGTH_PADDING = 100
 # One example in so many is set aside to fit the curve.
 _CALIBRATION_FOLDS = 4
 # Evidence beyond this many nats per token counts logarithmically, which tames very short texts.
@@ -81,9 +85,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the whole text counts, so repeated rows score alike and other columns may be null. A null text is
     scored like an empty one, by its end token. Columns with these names are replaced. Nothing is shuffled.
     """
-    names = ["ordinary_log_likelihood", "toxic_log_likelihood", "score"]
     scored = docs.withColumn("score", _assessment(docs, model))
-    return scored.withColumns({name: F.col("score")[name] for name in names})
+    return scored.withColumns({name: F.col("score")[name] for name in _OUTPUTS})
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -93,15 +96,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def _assessment(docs: DataFrame, model: ToxicityModel) -> Column:
     shared = share(docs.sparkSession, model)
-    names = ["ordinary_log_likelihood", "toxic_log_likelihood", "score"]
 
     def assess(texts: pa.Array) -> pa.Array:
         models, slope, intercept = shared.value
         ordinary, toxic = models.log_likelihoods(texts).T
         score = logistic(slope * _evidence(toxic - ordinary) + intercept)
-        return pa.StructArray.from_arrays([ordinary, toxic, score], names)
+        return pa.StructArray.from_arrays([ordinary, toxic, score], _OUTPUTS)
 
-    return map_text(assess, ", ".join(f"{name} double" for name in names))
+    return map_text(assess, ", ".join(f"{name} double" for name in _OUTPUTS), 8 * MB)
 
 
 def _lowest_trigrams(texts: pa.Array) -> pa.Array:
@@ -119,45 +121,69 @@ def _class_sizes(examples: DataFrame) -> tuple[int, int]:
 
 def _fit_models(examples: DataFrame, discount: float) -> ClassModels:
     sizes = _class_sizes(examples)
-    # An expression that has nothing to do with the class exceeds this in fewer than 1 of sum(sizes) cases.
-    significant = 2 * math.log(max(sum(sizes), 2))
+    # More texts hold more expressions that could pass by chance, so the bar rises with their number.
+    significant = 1.5 * math.log(max(sum(sizes), 2))
+    partial = examples.select("text", "label").mapInArrow(_count_expressions, _COUNTS)
+    expression, measures = partial.columns[:3], partial.columns[3:]
     counts = (
-        examples.select("text", "label")
-        .mapInArrow(_count_expressions, _COUNTS)
-        .groupBy("size", "previous", "word")
-        .agg(*(F.sum(measure).alias(measure) for measure in _MEASURES))
+        partial.groupBy(expression)
+        .agg(*(F.sum(measure).alias(measure) for measure in measures))
         .where(F.col("ordinary") + F.col("toxic") > 1)
-        .withColumn("distinctive", _g_statistic(sizes) > significant)
-        .where((F.col("size") < 2) | F.col("distinctive"))
+        .select(*expression, *_CLASSES, (_g_statistic(sizes) > significant).alias("distinctive"))
+        .where((F.col("kind") != PAIR) | F.col("distinctive"))
     )
-    return estimate(counts.select("size", "previous", "word", "distinctive", *_CLASSES).toArrow(), discount)
+    return estimate(counts.toArrow(), discount, significant)
 
 
 def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For all tokens together, every word and every pair: its occurrences and its texts in each class."""
-    for chunk in chunks(batches, 4 * MB):
-        tokens = term_tokens(chunk["text"]).with_ends()
-        hashes, codes = np.append(0, tokens.hashes), tokens.codes + 1
-        anything = np.zeros_like(codes)
-        for size, expression in enumerate([(anything, anything), (anything, codes), (np.roll(codes, 1), codes)]):
-            previous, word, text, times = count_rows(*expression, owners(tokens.counts))
-            starts, labels = run_starts(previous, word), chunk["label"].to_numpy()[text]
-            columns = {"previous": hashes[previous[starts]], "word": hashes[word[starts]]}
-            for label, name in enumerate(_CLASSES):
-                columns[name] = np.add.reduceat(times * (labels == label), starts)
-                columns[f"{name}_texts"] = np.add.reduceat(labels == label, starts, dtype=np.int64)
-            yield pa.record_batch({"size": np.full(len(starts), size), **columns})
+    """By class, every expression's occurrences and the sum of its densities in the texts.
 
+    Its density in a text is the share of the text's distinct terms that hold it, which repetition cannot raise.
+    """
+    for chunk in chunks(batches, MB):
+        tokens, labels = term_tokens(chunk["text"]).with_ends(), chunk["label"].to_numpy()
+        texts = owners(tokens.counts)
+        term, text, times = count_rows(tokens.codes, texts)
+        units = 1 / (np.bincount(text) + _LENGTH_PADDING)
+        yield _tally(TERM, np.zeros_like(term), tokens.hashes[term], labels[text], times, units[text])
+
+        previous, following, text_of_pair, pair_times = count_rows(np.roll(tokens.codes, 1), tokens.codes, texts)
+        pairs = tokens.hashes[previous], tokens.hashes[following]
+        yield _tally(PAIR, *pairs, labels[text_of_pair], pair_times, units[text_of_pair])
+
+        grams, lengths = byte_grams(tokens.spellings)
+        grams, gram = np.unique(grams, return_inverse=True)
+        gram = gram[spans(offsets_of(lengths)[term], lengths[term])]
+        cells, cell = np.unique(gram * len(chunk) + text.repeat(lengths[term]), return_inverse=True)
+        gram, text = np.divmod(cells, len(chunk))
+        times = np.bincount(cell, times.repeat(lengths[term])).astype(np.int64)
+        yield _tally(GRAM, np.zeros_like(gram), grams[gram], labels[text], times, np.bincount(cell) * units[text])
+
+
+def _tally(
+    kind: int, previous: np.ndarray, symbols: np.ndarray, labels: np.ndarray, times: np.ndarray, density: np.ndarray
+) -> pa.RecordBatch:
+    """Sum rows of one expression in one text, which are sorted by expression."""
+    starts = run_starts(previous, symbols)
+    columns = {"kind": np.full(len(starts), kind), "previous": previous[starts], "symbol": symbols[starts]}
+    for label, name in enumerate(_CLASSES):
+        columns[name] = np.add.reduceat(times * (labels == label), starts)
+        columns[f"{name}_density"] = np.add.reduceat(density * (labels == label), starts)
+    return pa.record_batch({**columns, "squared_density": np.add.reduceat(np.square(density), starts)})
 
-def _g_statistic(sizes: tuple[int, int]) -> Column:
-    """The likelihood-ratio test of whether an expression is in the same share of both classes' texts."""
 
-    def log_likelihood(hits: Column, size: int) -> Column:
-        return sum(F.when(count > 0, count * F.ln(count / size)).otherwise(0) for count in (hits, size - hits))
+def _g_statistic(sizes: tuple[int, int]) -> Column:
+    """The likelihood-ratio test of whether an expression is equally dense in both classes' texts.
 
-    ordinary, toxic = F.col("ordinary_texts"), F.col("toxic_texts")
-    apart = log_likelihood(ordinary, sizes[0]) + log_likelihood(toxic, sizes[1])
-    return 2 * (apart - log_likelihood(ordinary + toxic, sum(sizes)))
+    Words come in bursts, so texts are the unit of evidence: densities are scaled to effective numbers of texts.
+    """
+    densities = [F.col(f"{name}_density") for name in _CLASSES]
+    total = sum(densities)
+    surprise = sum(
+        F.when(density > 0, density * F.ln(density * sum(sizes) / (total * max(size, 1)))).otherwise(0)
+        for density, size in zip(densities, sizes)
+    )
+    return 2 * surprise * total / F.col("squared_density")
 
 
 def _evidence(difference: np.ndarray) -> np.ndarray:

@@ -15,16 +15,22 @@ _TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for
 
 
 class Tokens(NamedTuple):
-    """The tokens of some texts: ``codes`` point into the distinct ``hashes``; ``counts`` are per text."""
+    """The tokens of some texts. ``codes`` point to distinct ``spellings`` and ``hashes``; ``counts`` are by text."""
 
+    spellings: pa.Array
     hashes: np.ndarray
     codes: np.ndarray
     counts: np.ndarray
 
     def with_ends(self) -> "Tokens":
         """The same texts, each followed by an end token. That is the empty word, which no text holds."""
-        codes = np.insert(self.codes, offsets_of(self.counts)[1:], len(self.hashes))
-        return Tokens(np.append(self.hashes, _hashes(pa.array([""]))), codes, self.counts + 1)
+        end = pa.array([""], self.spellings.type)
+        return Tokens(
+            pa.concat_arrays([self.spellings, end]),
+            np.append(self.hashes, _hashes(end)),
+            np.insert(self.codes, offsets_of(self.counts)[1:], len(self.hashes)),
+            self.counts + 1,
+        )
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -38,7 +44,7 @@ def word_tokens(texts: pa.Array) -> Tokens:
     """Words with their punctuation, and with A to Z in lower case."""
     words, counts = split_words(pc.ascii_lower(texts))
     coded = words.dictionary_encode()
-    return Tokens(_hashes(coded.dictionary), coded.indices.to_numpy(), counts)
+    return Tokens(coded.dictionary, _hashes(coded.dictionary), coded.indices.to_numpy(), counts)
 
 
 def term_tokens(texts: pa.Array) -> Tokens:
@@ -47,8 +53,9 @@ def term_tokens(texts: pa.Array) -> Tokens:
     spaced = np.frombuffer(data.tobytes().translate(_TERM_BYTES), np.uint8)
     terms, counts = split_words(to_binary(spaced, lengths).view(pa.string()))
     coded = terms.dictionary_encode()
-    folded = pa.array(_hashes(pc.utf8_lower(coded.dictionary))).dictionary_encode()
-    return Tokens(folded.dictionary.to_numpy(), folded.indices.take(coded.indices).to_numpy(), counts)
+    folded = pc.utf8_lower(coded.dictionary).dictionary_encode()
+    codes = folded.indices.take(coded.indices).to_numpy()
+    return Tokens(folded.dictionary, _hashes(folded.dictionary), codes, counts)
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
