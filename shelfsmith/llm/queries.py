@@ -26,6 +26,33 @@ SHARDS = 16
 # Searches ask for every row whose id is a multiple of this.
 QUERY_STRIDE = 20
 
+# What ``bm25_best_documents`` returns, in plain SQL (DuckDB dialect).
+BM25_BEST_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id,
+           regexp_extract_all(lower(coalesce(text, '')),
+                              '[0-9a-z\x{C0}-\x{1FFF}\x{2070}-\x{2FFF}\x{3040}-\x{10FFFF}]+') AS terms,
+           1 - 0.75 + 0.75 * len(terms)::DOUBLE / avg(len(terms)) OVER () AS norm, count(*) OVER () AS n
+    FROM documents
+), postings AS (
+    SELECT doc_id, term, norm, n, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT doc_id, norm, n, unnest(terms) AS term FROM texts)
+    GROUP BY doc_id, term, norm, n
+), shares AS (
+    SELECT doc_id, term, ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2 * norm) AS share
+    FROM postings
+), scores AS (
+    SELECT asked.doc_id AS query_id, found.doc_id, sum(ceil(found.share * 2 ** 32)) / 2 ** 32 AS score
+    FROM shares asked JOIN shares found USING (term)
+    WHERE asked.doc_id % 20 = 0
+    GROUP BY ALL
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores
+QUALIFY rank <= 10
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus's tables."""
