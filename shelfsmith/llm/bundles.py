@@ -16,7 +16,7 @@ import zstandard
 from shelfsmith.llm.arrays import run_starts, slices
 
 Columns = dict[str, np.ndarray]
-_BYTES_AT_ONCE = 2 << 20
+_BYTES_AT_ONCE = 1 << 19
 _ROWS_AT_ONCE = 500_000
 
 

@@ -122,13 +122,6 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             rows = {"word": tokens.hashes[code], "state": state, "doc_id": doc_id, "times": times}
             yield bundle(routes.of(tokens, code, doc_id), rows)
 
-    def copy_to_lanes(batches: Batches) -> Batches:
-        for batch in batches:
-            parts = batch["route"].to_numpy()
-            for row, lanes in enumerate(routes.lanes_of(parts)):
-                for route in parts[row] + routes.parts * np.arange(lanes):
-                    yield batch[row : row + 1].set_column(0, "route", pa.array([route]))
-
     def answer(asked: pa.Table, counts: pa.Table) -> pa.Table:
         if not len(asked):
             return pa.Table.from_batches([bundle(np.empty(0, int), dict.fromkeys(_SUMS, np.empty(0, int)))])
@@ -142,7 +135,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         yield pa.record_batch(add_up(portions(batches), "doc_id"))
 
     asked = _by_route(texts.mapInArrow(ask, bundle_schema("word", "state", "doc_id", "times")), routes.total)
-    known = _by_route(model.counts.mapInArrow(copy_to_lanes, _COUNTS), routes.total)
+    known = _by_route(_copy_to_lanes(model.counts, routes), routes.total)
     answers = asked.cogroup(known).applyInArrow(answer, bundle_schema(*_SUMS))
     sums = _by_route(answers, groups).applyInArrow(total, ", ".join(f"{name} long" for name in _SUMS))
     return sums.withColumns({name: F.col(name) * SCORE_UNIT for name in ("base_score", "score")})
@@ -202,6 +195,13 @@ def _find_routes(texts: DataFrame, parts: int, part_tokens: int) -> _Routes:
     return _Routes(parts, worst["part"].to_numpy(), worst["lanes"].to_numpy())
 
 
+def _copy_to_lanes(counts: DataFrame, routes: _Routes) -> DataFrame:
+    crowded = counts.sparkSession.createDataFrame(pa.table({"route": routes.crowded, "lanes": routes.lanes}))
+    lane = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1))
+    copies = counts.join(F.broadcast(crowded), "route", "left").withColumn("lane", lane)
+    return copies.withColumn("route", F.col("route") + routes.parts * F.col("lane")).select(counts.columns)
+
+
 def _count_next_tokens(texts: DataFrame, candidates: SuffixTree, routes: _Routes) -> DataFrame:
     """How often each word follows each state. Tokens are sent with their longest state only."""
     tree = share(texts.sparkSession, candidates)
