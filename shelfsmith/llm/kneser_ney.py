@@ -7,8 +7,8 @@ single bytes. Every level is absolutely discounted and interpolated with the nex
 
 Only distinctive expressions have counts at a class's own levels. As in Kneser-Ney smoothing, a gram that a
 level holds passes a count of one to the level below. Any other gram passes down its whole count (Siivola,
-Hirsimäki and Virpioja, 2007). Both classes thus explain rare expressions by the same shared counts, and chance
-differences between two small corpora cancel out of the comparison.
+Hirsimäki and Virpioja, 2007). Both classes thus explain rare expressions by the same shared counts, and
+chance differences between two small corpora cancel out of the comparison.
 """
 
 from typing import NamedTuple
@@ -42,8 +42,8 @@ class ClassModels(NamedTuple):
     grams: Level
     byte_pairs: np.ndarray
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """For each text and class, the natural log of its probability per token, the end token included."""
+    def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The natural log of each text's probability by class, and its number of tokens, the end included."""
         tokens = term_tokens(texts).with_ends()
         grams, lengths = byte_grams(tokens.spellings)
         spelled = np.add.reduceat(np.log(self.byte_probabilities(grams)), offsets_of(lengths)[:-1])
@@ -51,9 +51,10 @@ class ClassModels(NamedTuple):
         previous = np.roll(tokens.codes, 1)
         context = positions_in(tokens.hashes, self.pairs.contexts)[previous]
         logs = spelled.take(tokens.codes, axis=0) + np.log(self.pairs.backoff).take(context, axis=0)
-        pair = positions_in(combine(tokens.hashes[previous], tokens.hashes[tokens.codes]), self.pairs.expressions)
+        pairs = combine(tokens.hashes[previous], tokens.hashes[tokens.codes])
+        pair = positions_in(pairs, self.pairs.expressions)
         logs[pair >= 0] = np.logaddexp(logs[pair >= 0], _log(self.pairs.mass[pair[pair >= 0]]))
-        return np.add.reduceat(logs, offsets_of(tokens.counts)[:-1]) / tokens.counts[:, None]
+        return np.add.reduceat(logs, offsets_of(tokens.counts)[:-1]), tokens.counts
 
     def byte_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each gram and class, the probability of its last byte after its other ones."""
@@ -104,7 +105,8 @@ def _gram_level(rows: pa.Table, discount: float, significant: float) -> Level:
     passed = np.where(held, counts > 0, counts).sum(axis=1, keepdims=True)
     shared = _discounted(passed, _sums(context, passed)[context], discount)
     to_shared = 1 - _sums(context, own)
-    return _level(grams, own + to_shared[context] * shared, contexts, to_shared * (1 - _sums(context, shared)))
+    to_byte_pairs = to_shared * (1 - _sums(context, shared))
+    return _level(grams, own + to_shared[context] * shared, contexts, to_byte_pairs)
 
 
 def _byte_pairs(grams: np.ndarray, discount: float) -> np.ndarray:
@@ -120,9 +122,10 @@ def _g_test(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """For each row, the evidence that the classes' counts are different shares of their totals."""
 
     def log_likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
-        return sum(part * np.log(np.maximum(part, 1) / np.maximum(trials, 1)) for part in (hits, trials - hits))
+        return sum(n * np.log(np.maximum(n, 1) / np.maximum(trials, 1)) for n in (hits, trials - hits))
 
-    return 2 * (log_likelihood(counts, totals).sum(axis=1) - log_likelihood(counts.sum(axis=1), totals.sum(axis=1)))
+    apart = log_likelihood(counts, totals).sum(axis=1)
+    return 2 * (apart - log_likelihood(counts.sum(axis=1), totals.sum(axis=1)))
 
 
 def _level(expressions: np.ndarray, mass: np.ndarray, contexts: np.ndarray, backoff: np.ndarray) -> Level:

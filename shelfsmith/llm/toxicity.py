@@ -24,17 +24,17 @@ from shelfsmith.sources.workspace import materialize
 
 THRESHOLD = 0.5
 _CLASSES = ("ordinary", "toxic")
-_OUTPUTS = ("ordinary_log_likelihood", "toxic_log_likelihood", "score")
+_OUTPUTS = ("ordinary_log_likelihood", "toxic_log_likelihood", "evidence", "score")
 _COUNTS = """kind long, previous long, symbol long, ordinary long, ordinary_density double, toxic long,
     toxic_density double, squared_density double"""
-# Added to a text's length when densities are compared, so that very short texts do not dominate.
-_LENGTH_PADDING = 100
+# Added to a text's length wherever that divides, so that chance cannot decide on a very short text.
+_LENGTH_PADDING = 50
 # One example in so many is set aside to fit the curve.
 _CALIBRATION_FOLDS = 4
-# Evidence beyond this many nats per token counts logarithmically, which tames very short texts.
+# Evidence beyond this many nats per token counts logarithmically.
 _EVIDENCE_SCALE = 0.01
 # Without examples to say otherwise, the curve passes 0.5 where both models agree. Slope and intercept:
-_PRIOR_CURVE, _PRIOR_WEIGHT = np.array([2.0, 0.0]), 0.25
+_PRIOR_CURVE, _PRIOR_WEIGHT = np.array([2.0, 0.0]), np.array([4.0, 0.25])
 
 
 class ToxicityModel(NamedTuple):
@@ -72,18 +72,16 @@ def fit_toxicity(
         return ToxicityModel(models, 0.0, math.inf if toxic else -math.inf)
 
     trial = ToxicityModel(_fit_models(examples.where("NOT aside"), discount), *_PRIOR_CURVE)
-    unseen = score_toxicity(examples.where("aside"), trial).select(
-        "label", (F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")).alias("difference")
-    )
-    outcomes = unseen.toArrow()
-    return ToxicityModel(models, *_fit_curve(outcomes["difference"].to_numpy(), outcomes["label"].to_numpy()))
+    unseen = score_toxicity(examples.where("aside"), trial).select("evidence", "label").toArrow()
+    return ToxicityModel(models, *_fit_curve(unseen["evidence"].to_numpy(), unseen["label"].to_numpy()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score`` (0 to 1), ``ordinary_log_likelihood`` and ``toxic_log_likelihood`` to every row.
+    """Add ``score`` (0 to 1) to every row, with the ``evidence`` and the two log-likelihoods behind it.
 
     Only the whole text counts, so repeated rows score alike and other columns may be null. A null text is
-    scored like an empty one, by its end token. Columns with these names are replaced. Nothing is shuffled.
+    scored like an empty one, by its end token. Columns named ``score``, ``evidence``,
+    ``ordinary_log_likelihood`` or ``toxic_log_likelihood`` are replaced. Nothing is shuffled.
     """
     scored = docs.withColumn("score", _assessment(docs, model))
     return scored.withColumns({name: F.col("score")[name] for name in _OUTPUTS})
@@ -99,9 +97,11 @@ def _assessment(docs: DataFrame, model: ToxicityModel) -> Column:
 
     def assess(texts: pa.Array) -> pa.Array:
         models, slope, intercept = shared.value
-        ordinary, toxic = models.log_likelihoods(texts).T
-        score = logistic(slope * _evidence(toxic - ordinary) + intercept)
-        return pa.StructArray.from_arrays([ordinary, toxic, score], _OUTPUTS)
+        likelihoods, lengths = models.log_likelihoods(texts)
+        ordinary, toxic = likelihoods.T
+        evidence = (toxic - ordinary) / (lengths + _LENGTH_PADDING)
+        score = logistic(slope * _compressed(evidence) + intercept)
+        return pa.StructArray.from_arrays([ordinary, toxic, evidence, score], _OUTPUTS)
 
     return map_text(assess, ", ".join(f"{name} double" for name in _OUTPUTS), 8 * MB)
 
@@ -138,7 +138,8 @@ def _fit_models(examples: DataFrame, discount: float) -> ClassModels:
 def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """By class, every expression's occurrences and the sum of its densities in the texts.
 
-    Its density in a text is the share of the text's distinct terms that hold it, which repetition cannot raise.
+    Its density in a text is the share of the text's distinct terms that hold it, which repetition cannot
+    raise.
     """
     for chunk in chunks(batches, MB):
         tokens, labels = term_tokens(chunk["text"]).with_ends(), chunk["label"].to_numpy()
@@ -147,7 +148,8 @@ def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         units = 1 / (np.bincount(text) + _LENGTH_PADDING)
         yield _tally(TERM, np.zeros_like(term), tokens.hashes[term], labels[text], times, units[text])
 
-        previous, following, text_of_pair, pair_times = count_rows(np.roll(tokens.codes, 1), tokens.codes, texts)
+        before = np.roll(tokens.codes, 1)
+        previous, following, text_of_pair, pair_times = count_rows(before, tokens.codes, texts)
         pairs = tokens.hashes[previous], tokens.hashes[following]
         yield _tally(PAIR, *pairs, labels[text_of_pair], pair_times, units[text_of_pair])
 
@@ -157,11 +159,17 @@ def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         cells, cell = np.unique(gram * len(chunk) + text.repeat(lengths[term]), return_inverse=True)
         gram, text = np.divmod(cells, len(chunk))
         times = np.bincount(cell, times.repeat(lengths[term])).astype(np.int64)
-        yield _tally(GRAM, np.zeros_like(gram), grams[gram], labels[text], times, np.bincount(cell) * units[text])
+        density = np.bincount(cell) * units[text]
+        yield _tally(GRAM, np.zeros_like(gram), grams[gram], labels[text], times, density)
 
 
 def _tally(
-    kind: int, previous: np.ndarray, symbols: np.ndarray, labels: np.ndarray, times: np.ndarray, density: np.ndarray
+    kind: int,
+    previous: np.ndarray,
+    symbols: np.ndarray,
+    labels: np.ndarray,
+    times: np.ndarray,
+    density: np.ndarray,
 ) -> pa.RecordBatch:
     """Sum rows of one expression in one text, which are sorted by expression."""
     starts = run_starts(previous, symbols)
@@ -175,7 +183,8 @@ def _tally(
 def _g_statistic(sizes: tuple[int, int]) -> Column:
     """The likelihood-ratio test of whether an expression is equally dense in both classes' texts.
 
-    Words come in bursts, so texts are the unit of evidence: densities are scaled to effective numbers of texts.
+    Words come in bursts, so texts are the unit of evidence: densities are scaled to effective numbers of
+    texts.
     """
     densities = [F.col(f"{name}_density") for name in _CLASSES]
     total = sum(densities)
@@ -186,23 +195,23 @@ def _g_statistic(sizes: tuple[int, int]) -> Column:
     return 2 * surprise * total / F.col("squared_density")
 
 
-def _evidence(difference: np.ndarray) -> np.ndarray:
-    return np.arcsinh(difference / _EVIDENCE_SCALE)
+def _compressed(evidence: np.ndarray) -> np.ndarray:
+    return np.arcsinh(evidence / _EVIDENCE_SCALE)
 
 
-def _fit_curve(differences: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of the most probable logistic curve, by Newton steps that never raise the loss."""
-    inputs = np.column_stack([_evidence(differences), np.ones(len(labels))])
+    inputs = np.column_stack([_compressed(evidence), np.ones(len(labels))])
 
     def loss(curve: np.ndarray) -> float:
         misfit = np.logaddexp(0, (1 - 2 * labels) * (inputs @ curve)).sum()
-        return misfit + _PRIOR_WEIGHT / 2 * np.square(curve - _PRIOR_CURVE).sum()
+        return misfit + _PRIOR_WEIGHT @ np.square(curve - _PRIOR_CURVE) / 2
 
     curve, step = _PRIOR_CURVE, np.ones(2)
     while np.abs(step).max() > 1e-7:
         predicted = logistic(inputs @ curve)
         gradient = inputs.T @ (predicted - labels) + _PRIOR_WEIGHT * (curve - _PRIOR_CURVE)
-        curvature = (inputs.T * (predicted * (1 - predicted))) @ inputs + _PRIOR_WEIGHT * np.eye(2)
+        curvature = (inputs.T * (predicted * (1 - predicted))) @ inputs + np.diag(_PRIOR_WEIGHT)
         step = np.linalg.solve(curvature, gradient)
         while loss(curve - step) > loss(curve):
             step /= 2
