@@ -1,139 +1,165 @@
-"""The k most similar sets of every set, when there are very many sets and some items are in most.
+"""The k most similar sets of every set, exactly, when there are very many sets and some items are in most.
 
 This is prefix filtering (Bayardo, Ma and Srikant, 2007) with adaptive prefixes. Items are ordered rarest
-first, and a pair meets in the bucket of its first common item. A crowded bucket is not compared in
-full, but split by the second common item, and then by the third. The split only loses pairs with
-nothing further in common. Among those, smaller sets overlap more, so meeting the bucket's k+1 smallest
-sets finds every such pair that can be in a top k, so splitting never changes the result.
+first, and a pair meets in the bucket of its first common item. A crowded bucket is not compared in full, but
+split by the next common item, until no bucket is crowded. A split only loses pairs with nothing further in
+common. Among those, smaller sets overlap more, so meeting the bucket's k+1 smallest sets finds every such
+pair that can be in a top k.
+
+Two sets that skipped the same item on their way to a bucket have met in an earlier one. So the sets with a
+bucket's usual skipped item neither meet each other there nor make it crowded.
 """
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsmith.concurrency import together
-from shelfsmith.operators.joins import spread_join
-from shelfsmith.operators.ranking import top_k
-from shelfsmith.operators.similar_sets import overlap, set_sizes, similar_pairs
+from shelfsmith.operators.joins import look_up, spread_join
+from shelfsmith.operators.ranking import number_rows, top_k
+from shelfsmith.operators.similar_sets import CONTENT, PAIR, count_shared, overlap, set_profiles
 from shelfsmith.session import compute_width
 from shelfsmith.sources.workspace import materialize
 
-MAX_DEPTH = 3
 # Keeps bounds that are exact in theory from being lost to floating-point rounding.
 _SLACK = 1e-9
+# A bucket entry costs about as much as testing this many pairs.
+_PAIRS_PER_ENTRY = 64
 
 
 def nearest_sets(
-    items: DataFrame, threshold: float, k: int, min_size: int = 1, crowd: int = 256, max_basket: int = 128
+    items: DataFrame, threshold: float, k: int, min_size: int = 1, crowd: int = 256, array_items: int = 128
 ) -> DataFrame:
     """``set_id``, ``other_id``, ``overlap`` and ``rank`` of each set's ``k`` nearest within ``threshold``.
 
-    ``items`` holds distinct ``(set_id, item)`` rows; sets below ``min_size`` take no part. A bucket of more
-    than ``crowd`` sets is split. Sets of up to ``max_basket`` items travel as arrays. Pairs with a larger
-    set come from ``similar_pairs``, which never collects a set but can miss a pair.
+    ``items`` holds distinct ``(set_id, item)`` rows; sets below ``min_size`` take no part. The result is that
+    of comparing all pairs, whatever the other two arguments are: a bucket of more than ``crowd`` sets is
+    split, and the common items of a pair are counted in arrays up to ``array_items`` and in rows beyond.
     """
-    sized = materialize(items.join(set_sizes(items).where(F.col("size") >= min_size), "set_id"), "items")
-    small, large = together(
-        items.sparkSession,
-        lambda: _among_baskets(sized.where(F.col("size") <= max_basket), threshold, k, crowd),
-        lambda: _with_large_sets(sized, threshold, max_basket),
-    )
-    return top_k(small.unionByName(large), ["set_id"], [F.desc("overlap"), "other_id"], k, "rank")
+    items = materialize(items, "items")
+    profiles = materialize(set_profiles(items).where(F.col("size") >= min_size), "profiles")
+    # Of identical sets only the k+1 lowest ids can be anyone's neighbour. The rest stay out of the search.
+    searched = materialize(top_k(profiles, CONTENT, ["set_id"], k + 1, "copy").drop("copy"), "searched")
+    content = F.struct(CONTENT).alias("content")
+    twins = look_up(
+        profiles.join(searched, "set_id", "left_anti").select("set_id", content),
+        searched.select(F.col("set_id").alias("other_id"), content),
+        "content",
+        salt=["set_id"],
+    ).select("set_id", "other_id", F.lit(1.0).alias("overlap"))
+
+    met = meetings(items.join(searched.select("set_id", "size"), "set_id"), threshold, k, crowd, array_items)
+    pairs = _verified(met, items, threshold)
+    mirrored = F.struct(F.col("other_id").alias("set_id"), F.col("set_id").alias("other_id"))
+    directed = pairs.select(F.inline(F.array(F.struct("set_id", "other_id"), mirrored)), "overlap")
+    return top_k(directed.unionByName(twins), ["set_id"], [F.desc("overlap"), "other_id"], k, "rank")
+
+
+def meetings(items: DataFrame, threshold: float, k: int, crowd: int, array_items: int) -> DataFrame:
+    """Every pair that the search looks at, given ``(set_id, item, size)`` rows."""
+    entries = _bucket_entries(items, threshold, crowd, array_items)
+    smallest = top_k(entries.where("split"), ["bucket"], ["size", "set_id"], k + 1, "place").drop("place")
+    renamed = [F.col(name).alias(f"other_{name}") for name in ("size", "items", "mask", "used")]
+    hosts = entries.where("hosts").unionByName(smallest)
+    hosts = hosts.select("bucket", F.col("set_id").alias("other_id"), *renamed)
+    own, other = F.col("set_id"), F.col("other_id")
+    once = F.when(F.col("hosts"), own < other).otherwise(own != other)
+    return spread_join(entries, hosts, ["bucket"], "set_id", fan_out=crowd).where(once)
 
 
-def _with_large_sets(items: DataFrame, threshold: float, max_basket: int) -> DataFrame:
-    within_reach = items.where(F.col("size") > max_basket * threshold).drop("size")
-    return _directed(similar_pairs(within_reach, threshold, max_basket), mirror=F.lit(True))
+def _bucket_entries(items: DataFrame, threshold: float, crowd: int, array_items: int) -> DataFrame:
+    """A row for each set and ``bucket``, a hash of ``depth`` items that could be a pair's first common ones.
 
+    ``used`` counts the set's items up to the bucket's last. ``split`` marks a crowded bucket, and ``hosts`` a
+    set that meets all others in its bucket.
+    """
+    popularity = materialize(items.groupBy("item").count(), "popularity")
+    counted = look_up(items, popularity, "item", ["set_id"])
+    ordered = number_rows(counted, ["set_id"], ["count", "item"], "used")
+    ordered = materialize(ordered.drop("count"), "ordered_items")
+    earlier = ordered.select("set_id", (F.col("used") + 1).alias("used"), F.col("item").alias("previous"))
+    steps = materialize(ordered.drop("size").join(earlier, ["set_id", "used"], "left"), "steps")
 
-def _among_baskets(items: DataFrame, threshold: float, k: int, crowd: int) -> DataFrame:
-    baskets = materialize(_baskets(items), "baskets")
-    # Of identical sets only the k+1 lowest ids can be anyone's neighbour. The rest stay out of the search.
-    searched = materialize(
-        top_k(baskets, ["mask", "items"], ["set_id"], k + 1, "copy").drop("copy"), "searched"
-    )
-    twins = (
-        baskets.join(searched, "set_id", "left_anti")
-        .join(searched.select("items", F.col("set_id").alias("other_id")), "items")
-        .select("set_id", "other_id", F.lit(1.0).alias("overlap"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash("item"))
+    sets = ordered.groupBy("set_id", "size").agg(
+        F.collect_list(F.when(F.col("size") <= array_items, F.col("item"))).alias("items"),
+        F.bit_xor(bit).alias("mask"),
     )
-    return twins.unionByName(_compare(_bucket_entries(searched, threshold, crowd), threshold, k, crowd))
+    no_item = F.lit(None).cast(items.schema["item"].dataType)
+    start = {"depth": F.lit(0), "used": F.lit(0).cast("bigint"), "skipped": no_item}
+    bands = F.sequence(_size_band(F.col("size")), _size_band(F.col("size") / threshold + 1))
+    pending = sets.withColumns(start).withColumn("bucket", F.explode(bands))
+    columns, levels = pending.columns, []
+    for depth in count(1):
+        level = _marked(_one_item_deeper(pending, steps, threshold, depth).select(columns), crowd)
+        levels.append(level)
+        pending = level.where("split").select(columns)
+        entries, remaining = pending.agg(F.count("*"), F.count_distinct("set_id")).first()
+        if not entries:
+            break
+        if entries > remaining * max(_PAIRS_PER_ENTRY, remaining / _PAIRS_PER_ENTRY):
+            # Sets that share most of their items multiply the buckets faster than splitting thins them out.
+            together = {"bucket": F.lit(-1), "split": F.lit(False), "hosts": F.lit(True), **start}
+            levels.append(pending.dropDuplicates(["set_id"]).withColumns(together))
+            break
+    return reduce(DataFrame.unionByName, levels)
 
 
-def _baskets(items: DataFrame) -> DataFrame:
-    """Each set as an array, rarest item first, with a 64-bit summary ``mask``."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash("item"))
+def _size_band(size: Column) -> Column:
+    """Huge sets get buckets of their own, so that small ones, which cannot match them, do not crowd those."""
+    return F.greatest(F.floor(F.log2(size) / 2) - 3, F.lit(0))
+
+
+def _one_item_deeper(entries: DataFrame, steps: DataFrame, threshold: float, depth: int) -> DataFrame:
+    # A pair shares at least threshold * size items, which limits how late its depth-th can come.
+    reach = F.least("size", F.col("size") - F.ceil(F.col("size") * threshold - _SLACK) + depth)
+    skipped = F.when(F.col("used") > F.col("before") + 1, F.col("previous")).otherwise(F.col("skipped"))
     return (
-        items.join(items.groupBy("item").count(), "item")
-        .groupBy("set_id", "size")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items"),
-            F.bit_xor(bit).alias("mask"),
-        )
+        entries.where(F.col("used") < reach)
+        .withColumnRenamed("used", "before")
+        .withColumn("used", F.explode(F.sequence(F.col("before") + 1, reach)))
+        .repartition(compute_width(entries.sparkSession), "set_id", "used")
+        .join(steps, ["set_id", "used"])
+        .withColumns({"bucket": F.xxhash64("bucket", "item"), "skipped": skipped, "depth": F.lit(depth)})
     )
 
 
-def _bucket_entries(baskets: DataFrame, threshold: float, crowd: int) -> DataFrame:
-    """A row for each set and ``bucket``, an array of the items that could be a pair's first common ones.
-
-    ``used`` counts the set's items up to the bucket's last; ``split`` marks a crowded bucket.
-    """
-    levels = []
-    pending = baskets.repartition(compute_width(baskets.sparkSession), "set_id").withColumns(
-        {"bucket": F.slice("items", 1, 0), "used": F.lit(0)}
+def _marked(entries: DataFrame, crowd: int) -> DataFrame:
+    alike = F.when(F.col("skipped").isNotNull(), F.struct("count", "skipped"))
+    large = (
+        entries.groupBy("bucket", "skipped")
+        .count()
+        .groupBy("bucket")
+        .agg(F.sum("count").alias("total"), F.max(alike).alias("usual"))
+        .where(F.col("total") > crowd)
     )
-    for depth in range(1, MAX_DEPTH + 1):
-        # A pair shares at least threshold * size items, which limits how late its depth-th can come.
-        reach = F.col("size") - F.ceil(F.col("size") * threshold - _SLACK) + depth
-        following = F.slice("items", F.col("used") + 1, (reach - F.col("used")).cast("int"))
-        entries = (
-            pending.select("*", F.posexplode(following).alias("step", "item"))
-            .withColumns(
-                {"bucket": F.array_append("bucket", F.col("item")), "used": F.col("used") + F.col("step") + 1}
-            )
-            .drop("step", "item")
-        )
-        if depth == MAX_DEPTH:
-            levels.append(entries.withColumn("split", F.lit(False)))
-            break
-        crowded = materialize(entries.groupBy("bucket").count().where(F.col("count") > crowd), "crowded")
-        marked = entries.join(crowded, "bucket", "left").withColumn("split", F.col("count").isNotNull())
-        levels.append(marked.drop("count"))
-        pending = marked.where("split").drop("count", "split")
-    return materialize(reduce(DataFrame.unionByName, levels), "buckets")
-
+    split = F.coalesce(F.col("total") - F.coalesce("usual.count", F.lit(0)) > crowd, F.lit(False))
+    is_usual = F.coalesce(F.col("skipped") == F.col("usual.skipped"), F.lit(False))
+    marked = look_up(entries, materialize(large, "large_buckets"), "bucket", ["set_id"], "left")
+    roles = split.alias("split"), (~split & ~is_usual).alias("hosts")
+    return materialize(marked.select(*entries.columns, *roles), "buckets")
 
-def _compare(entries: DataFrame, threshold: float, k: int, crowd: int) -> DataFrame:
-    """The overlaps within the buckets. A pair counts only in the bucket of its first common items."""
-    smallest = top_k(entries.where("split"), ["bucket"], ["size", "set_id"], k + 1, "place").drop("place")
-    renamed = [F.col(name).alias(f"other_{name}") for name in ("size", "items", "mask", "used")]
-    partners = entries.where(~F.col("split")).unionByName(smallest)
-    partners = partners.select("bucket", F.col("set_id").alias("other_id"), *renamed)
-    own, other = F.col("set_id"), F.col("other_id")
-    once = F.when(F.col("split"), own != other).otherwise(own < other)
 
-    # Two cheap upper bounds on the common items spare most pairs the array intersection.
+def _verified(met: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs that reach the threshold, with their ``overlap``."""
+    # Two cheap upper bounds on the common items spare most pairs the exact count.
     both_sizes = F.col("size") + F.col("other_size")
     needed = both_sizes * (threshold / (1 + threshold)) - _SLACK
     unused = F.least(F.col("size") - F.col("used"), F.col("other_size") - F.col("other_used"))
-    by_position = F.size("bucket") + unused
+    by_position = F.col("depth") + unused
     by_mask = (both_sizes - F.bit_count(F.col("mask").bitwiseXOR(F.col("other_mask")))) / 2
-
-    leading = F.when(F.col("split"), F.col("common")).otherwise(F.slice("common", 1, F.size("bucket")))
-    pairs = (
-        spread_join(entries, partners, ["bucket"], "set_id", fan_out=crowd)
-        .where(once & (by_position >= needed) & (by_mask >= needed))
-        # As a generator, the intersection is computed once instead of once for each test below.
-        .withColumn("common", F.explode(F.array(F.array_intersect("items", "other_items"))))
-        .withColumn("shared", F.size("common"))
-        .where((overlap() >= threshold) & (leading == F.col("bucket")))
+    in_arrays = F.size("items") + F.size("other_items") == both_sizes
+    shared = F.when(in_arrays, F.size(F.array_intersect("items", "other_items")))
+    likely = materialize(
+        met.where((by_position >= needed) & (by_mask >= needed))
+        # As a generator, the intersection is computed once instead of once for each use below.
+        .withColumn("shared", F.explode(F.array(shared)))
+        .where(F.col("shared").isNull() | (overlap() >= threshold))
+        .select(*PAIR, "shared"),
+        "likely_pairs",
     )
-    return _directed(pairs, mirror=~F.col("split"))
-
-
-def _directed(pairs: DataFrame, mirror: Column) -> DataFrame:
-    forth = F.struct("set_id", "other_id")
-    back = F.struct(F.col("other_id").alias("set_id"), F.col("set_id").alias("other_id"))
-    directions = F.when(mirror, F.array(forth, back)).otherwise(F.array(forth))
-    return pairs.select(F.inline(directions), overlap().alias("overlap"))
+    large = likely.where(F.col("shared").isNull()).select(PAIR).distinct()
+    counted = likely.dropna().unionByName(count_shared(large, items))
+    ids = F.least("set_id", "other_id").alias("set_id"), F.greatest("set_id", "other_id").alias("other_id")
+    return counted.select(*ids, overlap().alias("overlap")).where(F.col("overlap") >= threshold).distinct()

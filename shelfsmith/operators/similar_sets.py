@@ -13,6 +13,7 @@ from shelfsmith.session import compute_width
 from shelfsmith.sources.workspace import materialize
 
 PAIR = ["set_id", "other_id", "size", "other_size"]
+CONTENT = ["size", "digest1", "digest2"]
 AS_OTHER = {"set_id": "other_id", "size": "other_size"}
 # The chance that a pair right at the threshold is missed. It falls quickly for closer pairs.
 MISS_CHANCE = 1e-4
@@ -32,6 +33,12 @@ def set_sizes(items: DataFrame) -> DataFrame:
     return items.groupBy("set_id").agg(F.count("*").alias("size"))
 
 
+def set_profiles(items: DataFrame) -> DataFrame:
+    """The ``CONTENT`` of each set: its size and a 128-bit digest, by which identical sets are recognised."""
+    digest = [F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(f"digest{seed}") for seed in (1, 2)]
+    return items.groupBy("set_id").agg(F.count("*").alias("size"), *digest)
+
+
 def count_shared(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``shared``, the exact number of common items, to distinct pairs with the ``PAIR`` columns.
 
@@ -52,30 +59,27 @@ def count_shared(pairs: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def similar_pairs(items: DataFrame, threshold: float, larger_than: int = 0) -> DataFrame:
+def similar_pairs(items: DataFrame, threshold: float) -> DataFrame:
     """Pairs with an overlap of at least ``threshold``, lower id first, with their exact ``shared``.
 
     Candidates come from MinHash bands, so a pair may be missed (``MISS_CHANCE``) but is never invented.
-    Identical sets are searched once. With ``larger_than``, one set of a pair must exceed that size.
+    Identical sets are searched once.
     """
-    digest = [F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(f"digest{seed}") for seed in (1, 2)]
-    profiles = items.groupBy("set_id").agg(F.count("*").alias("size"), *digest)
-    content = ["size", "digest1", "digest2"]
-    firsts = profiles.groupBy(content).agg(F.min("set_id").alias("original"))
-    copies = materialize(profiles.join(firsts, content).select("set_id", "size", "original"), "copies")
+    profiles = set_profiles(items)
+    firsts = profiles.groupBy(CONTENT).agg(F.min("set_id").alias("original"))
+    copies = materialize(profiles.join(firsts, CONTENT).select("set_id", "size", "original"), "copies")
     originals = copies.where(F.col("set_id") == F.col("original")).drop("original")
 
     buckets = materialize(_band_buckets(items.join(originals, "set_id"), threshold), "bands")
-    larger_sets = buckets.where(F.col("size") > larger_than).withColumnsRenamed(AS_OTHER)
     ascending = F.array("size", "set_id") < F.array("other_size", "other_id")
     candidates = (
-        spread_join(buckets, larger_sets, ["bucket"], "set_id")
+        spread_join(buckets, buckets.withColumnsRenamed(AS_OTHER), ["bucket"], "set_id")
         .where(ascending & (F.col("size") / F.col("other_size") >= threshold))
         .select(PAIR)
         .distinct()
     )
     matches = count_shared(candidates, items).where(overlap() >= threshold).drop("size", "other_size")
-    with_itself = originals.where(F.col("size") > larger_than).select("set_id", "set_id", "size")
+    with_itself = originals.select("set_id", "set_id", "size")
     return _between_copies(matches.union(with_itself).toDF("original", "partner", "shared"), copies)
 
 

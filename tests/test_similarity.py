@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfsmith.operators import nearest_sets, similar_sets, store_similarity
 from tests.support import brute_force
@@ -39,22 +40,47 @@ def test_similar_pairs_equal_comparing_all_pairs(spark, threshold):
     assert_same_rows(similar_sets.similar_pairs(as_rows(spark, sets), threshold), wanted)
 
 
-@pytest.mark.parametrize(
-    "threshold, min_size, crowd, max_basket", [(0.25, 3, 4, 128), (0.25, 1, 20, 12), (0.4, 1, 1, 128)]
-)
-def test_nearest_sets_equal_comparing_all_pairs(spark, threshold, min_size, crowd, max_basket):
-    sets, k = random_sets(2, 300), 3
-    overlaps = brute_force.overlaps({key: items for key, items in sets.items() if len(items) >= min_size})
+def nearest_by_brute_force(sets, threshold, k):
     ranks, wanted = Counter(), []
-    for (a, b), overlap in sorted(overlaps.items(), key=lambda pair: (-pair[1], pair[0])):
+    for (a, b), overlap in sorted(brute_force.overlaps(sets).items(), key=lambda pair: (-pair[1], pair[0])):
         if overlap >= threshold and ranks[a] < k:
             ranks[a] += 1
             wanted.append((a, b, overlap, ranks[a]))
+    return wanted
+
+
+@pytest.mark.parametrize(
+    "threshold, min_size, crowd, array_items", [(0.25, 3, 4, 128), (0.25, 1, 20, 12), (0.4, 1, 1, 128)]
+)
+def test_nearest_sets_equal_comparing_all_pairs(spark, threshold, min_size, crowd, array_items):
+    sets, k = random_sets(2, 300), 3
+    found = nearest_sets.nearest_sets(as_rows(spark, sets), threshold, k, min_size, crowd, array_items)
+    taking_part = {key: items for key, items in sets.items() if len(items) >= min_size}
+    assert_same_rows(found, nearest_by_brute_force(taking_part, threshold, k))
+
+
+def test_nearest_sets_are_exact_at_every_size(spark):
+    draw = random.Random(5)
+    sizes = [32, 64, 65, 127, 128, 129, 255, 256, 257, 600, 1024] * 4
+    sets = {key: set(draw.sample(range(size * 3 // 2), size)) for key, size in enumerate(sizes)}
+    sets |= {
+        100: set(range(2000, 2064)), 101: set(range(2000, 2256)), **dict.fromkeys(range(110, 120), sets[9])
+    }
     assert_same_rows(
-        nearest_sets.nearest_sets(as_rows(spark, sets), threshold, k, min_size, crowd, max_basket), wanted
+        nearest_sets.nearest_sets(as_rows(spark, sets), 0.25, 3), nearest_by_brute_force(sets, 0.25, 3)
     )
 
 
+def test_members_who_all_share_three_products_meet_in_proportion_to_their_number(spark):
+    def meetings(members):
+        items = as_rows(
+            spark, {key: {-1, -2, -3, key} for key in range(members)}
+        ).withColumn("size", F.lit(4))
+        return nearest_sets.meetings(items, threshold=0.25, k=10, crowd=256, array_items=128).count()
+
+    assert meetings(2000) < min(2.1 * meetings(1000), 100_000)
+
+
 def test_counting_roaming_cards_apart_changes_nothing(spark):
     draw = random.Random(3)
     pairs = [(store, member) for store in range(30) for member in range(60)]
