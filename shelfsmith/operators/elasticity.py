@@ -5,6 +5,7 @@ bounded by the calendar times the classes of a division group, however much its
 windows and grouped functions over a run are safe.
 """
 
+import math
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -149,7 +150,8 @@ def holdout_error(data: DataFrame, first_test_week: int, settings: Settings = DE
         return zero_below(F.sqrt(F.avg(F.when(~training, residual * residual))), NOISE)
 
     return (
-        data.dropna(subset=["class_key", "log_price"])
+        _finite_prices(data)
+        .dropna(subset=["class_key", "log_price"])
         .withColumns(model)
         .withColumn("slope", zero_below(F.col("slope"), window_search.TOLERANCE))
         .groupBy("store_id", "class_key")
@@ -192,11 +194,16 @@ def _by_run(data: DataFrame) -> DataFrame:
     return data.where(F.col("class_key").isNotNull()).repartition(compute_width(data.sparkSession), *RUN)
 
 
+def _finite_prices(data: DataFrame) -> DataFrame:
+    """A week whose price is too large for a double counts as unpriced, so that it cannot stop a fit."""
+    return data.withColumn("log_price", F.when(F.col("log_price") < math.inf, F.col("log_price")))
+
+
 def _class_histories(data: DataFrame, settings: Settings) -> DataFrame:
     """One row per store and class. ``history`` maps its weeks to their units and price."""
     week = F.struct("cal_week", F.struct("log_units", "log_price"))
     return (
-        _by_run(data)
+        _by_run(_finite_prices(data))
         .groupBy(*RUN, "class_key")
         .agg(
             F.count("*").alias("sold_weeks"),

@@ -46,8 +46,7 @@ FEED_FIELDS = (
     FeedField("sku_nbr", "sku_no", "bigint", _ID),
     FeedField("product_nbr", "product_id", "bigint", _ID),
     FeedField("start_date", "start_date", "date", "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"),
-    # More than 308 significant digits would be read as infinity.
-    FeedField("price", "price", "double", r"-?0*[0-9]{1,308}(\.[0-9]+)?"),
+    FeedField("price", "price", "double", r"-?[0-9]+(\.[0-9]+)?"),
 )
 
 

@@ -20,7 +20,7 @@ FITS = [window_search.fit_all_prices, window_search.fit_own_price]
 
 
 def history(class_key, log_prices, log_units):
-    run = {"store_id": 1, "div_group": "7", "class_key": class_key}
+    run = {"store_id": 1, "div_no": 7, "div_group": "7", "class_key": class_key}
     weeks = enumerate(zip(log_prices, log_units, strict=True), start=201701)
     return [
         run | {"cal_week": week, "log_price": price, "log_units": units} for week, (price, units) in weeks
@@ -112,6 +112,13 @@ def test_gaps_get_the_mean_price_but_never_units(spark):
     assert found == [("a", 201701, 1.0, 2.0), ("a", 201732, None, 2.0)]
 
 
+def test_an_infinite_price_counts_as_a_gap(spark):
+    rows = history("a", [math.inf] + [1.0, 3.0] * 15, [1.0] + [2.0, 1.0] * 15)
+    grid = elasticity.impute_prices(frame(spark, schemas.ELASTICITY_DATA, rows))
+    assert rows_of(grid.where("imputed"), "cal_week", "log_price") == [(201701, 2.0)]
+    assert elasticity.best_windows(grid).first().own_elasticity < 0
+
+
 def test_holdout_weeks_do_not_affect_the_slope(spark):
     rows = history("a", [1.0, 2.0, 3.0, 4.0, 5.0], [4.0, 3.0, 2.0, 1.0, 7.0]) + history(
         "b", [1.0] * 4, [1.0] * 4

@@ -17,10 +17,11 @@ def test_unreadable_feed_rows_are_quarantined_with_their_text(spark, out):
     faults = {
         "store_nbr": [None, "", "-1", "1.0", "1" * 19, "١", "1\n", "\t1"],
         "start_date": ["2017-02-30", "2017-6-5", "2017-06-05 10:00", "0000-01-01"],
-        "price": ["NaN", "1e2", "12,99", ".5", "5.", "+5", "1" * 400],
+        "price": ["NaN", "1e2", "12,99", ".5", "5.", "+5"],
     }
     bad = [(field, text) for field, texts in faults.items() for text in texts]
     good = [{"store_nbr": " 001 "}, {"price": "-0.50"}, {"price": "0"}, {"start_date": " 2016-02-29"}]
+    good += [{"price": "1" + "0" * 308}, {"price": "1" * 400}]
     feed = table(spark, "price_feed", *good, *({field: text} for field, text in bad))
     result = validation.validate_price_feed(Warehouse(spark, "", {"price_feed": feed}), out)
 
