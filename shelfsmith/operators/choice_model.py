@@ -8,19 +8,30 @@ Store weeks with the same range tag are the same choice situation. The fit there
 distinct ranges, not over purchases, and members are set against styles, not against products.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsmith.functions.numeric import or_zero, total
+from shelfsmith.operators import appeal_fit
+from shelfsmith.operators.appeal_fit import APPEAL_PRIOR, fit_appeals
+from shelfsmith.operators.components import connected_components
+from shelfsmith.operators.joins import look_up
 from shelfsmith.operators.masters import product_attributes
 from shelfsmith.operators.ranges import OPTION, SHELF, STORE_SHELF, shelf_tags
 from shelfsmith.operators.ranking import number_rows
+from shelfsmith.session import compute_width
+from shelfsmith.settings import DEFAULTS, PreferenceRules, Settings
 from shelfsmith.sources.workspace import materialize
 
-# Imaginary average choices that pull a thinly observed appeal or taste towards 1.
-APPEAL_PRIOR = 2.0
+# The numeric step travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(appeal_fit)
+
+# Imaginary average choices that pull a thinly observed taste towards 1.
 TASTE_PRIOR = 20.0
 
 
@@ -51,6 +62,12 @@ class ChoiceData:
             choices=materialize(bought.distinct().join(options, OPTION, "left_semi"), "choices"),
         )
 
+    def before(self, week: int) -> "ChoiceData":
+        """Only the shelves and choices of earlier fiscal weeks."""
+        weeks = F.filter("fiscal_weeks", lambda earlier: earlier < week)
+        choices = self.choices.where(F.col("fiscal_week") < week)
+        return replace(self, shelves=self.shelves.withColumn("fiscal_weeks", weeks), choices=choices)
+
 
 @dataclass(frozen=True)
 class ChoiceModel:
@@ -68,21 +85,26 @@ class ChoiceModel:
         return rows.join(self.taste, ["member_id", "style"], "left").fillna({"taste": 1.0})
 
 
-def fit_choice_model(choices: DataFrame, options: DataFrame, steps: int = 4) -> ChoiceModel:
-    """Fit appeals by maximum likelihood, then tastes as each member's observed over expected choices."""
+def fit_choice_model(
+    choices: DataFrame, options: DataFrame, settings: Settings = DEFAULTS, task_rows: int = 500_000
+) -> ChoiceModel:
+    """Fit the most probable appeals, then tastes as each member's observed over expected choices.
+
+    Choices only compare *rivals*, products that are linked by standing in a range together, so appeals are
+    scaled to a mean of 1 among rivals. Rivals with up to ``task_rows`` options are fitted inside a task and
+    others by Spark jobs, with the same steps. Raises ``RuntimeError`` if the appeals do not settle.
+    """
     entered = choices.groupBy("type_tag").agg(F.count("*").alias("entered"))
     won = choices.groupBy(OPTION).agg(F.count("*").alias("won"))
     contests = options.join(entered, "type_tag").join(won, OPTION, "left").fillna({"won": 0})
     contests = materialize(contests, "contests")
 
-    appeal = _improve_appeal(contests.withColumn("appeal", F.lit(1.0)))
-    for _ in range(steps - 1):
-        appeal = _improve_appeal(_with_appeal(contests, appeal))
+    appeal = _fit_appeals(contests, settings.preferences, task_rows)
     return ChoiceModel(appeal, _fit_taste(choices, _with_appeal(contests, appeal)))
 
 
 def choice_log_loss(model: ChoiceModel, choices: DataFrame, options: DataFrame) -> DataFrame:
-    """Per division, the mean log loss on ``choices`` of the model and of picking blindly from the range."""
+    """Per division, the mean log loss on ``choices`` of the model, of appeals alone and of a blind pick."""
     offered = model.with_appeal(options)
     styles = offered.groupBy("type_tag", "style").agg(
         F.sum("appeal").alias("appeal"), F.count("*").alias("size")
@@ -91,7 +113,11 @@ def choice_log_loss(model: ChoiceModel, choices: DataFrame, options: DataFrame)
     ranges = (
         model.with_taste(choices.select("member_id", "type_tag").distinct().join(styles, "type_tag"))
         .groupBy("member_id", "type_tag")
-        .agg(F.sum(weight).alias("range_weight"), F.sum("size").alias("size"))
+        .agg(
+            F.sum(weight).alias("range_weight"),
+            F.sum("appeal").alias("range_appeal"),
+            F.sum("size").alias("size"),
+        )
     )
     return (
         model.with_taste(choices.join(offered, OPTION))
@@ -100,6 +126,7 @@ def choice_log_loss(model: ChoiceModel, choices: DataFrame, options: DataFrame)
         .agg(
             F.count("*").alias("choices"),
             F.avg(F.ln(F.col("range_weight") / weight)).alias("model_log_loss"),
+            F.avg(F.ln(F.col("range_appeal") / F.col("appeal"))).alias("appeal_log_loss"),
             F.avg(F.ln("size")).alias("blind_log_loss"),
         )
     )
@@ -141,14 +168,15 @@ def swap_weakest(model: ChoiceModel, data: ChoiceData, week: int) -> DataFrame:
 
 
 def predict_demand(
-    model: ChoiceModel, data: ChoiceData, proposal: DataFrame, capture: float = 0.5
+    model: ChoiceModel, data: ChoiceData, proposal: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Weekly member purchases of each product of a proposal, under the current and the proposed range.
 
     Tills do not show who left without buying, so the share of interested members that today's range wins,
-    ``capture``, is an assumption (Vulcano, van Ryzin and Ratliff, 2012). With 1 a change only moves demand
-    between products; with less, a better range also wins more of it.
+    the setting ``capture``, is an assumption (Vulcano, van Ryzin and Ratliff, 2012). With 1 a change only
+    moves demand between products; with less, a better range also wins more of it.
     """
+    capture = settings.preferences.capture
     products = materialize(model.with_appeal(proposal), "proposal")
     styles = products.groupBy(*STORE_SHELF, "style").agg(
         *(total(F.when(F.col(side), F.col("appeal"))).alias(side) for side in ("current", "proposed"))
@@ -171,7 +199,7 @@ def predict_demand(
     )
     demand = {
         f"{side}_demand": or_zero(
-            F.when(F.col(side), F.col("appeal") * F.col(f"{side}_pull") / F.col("weeks"))
+            F.when(F.col(side), F.try_divide(F.col("appeal") * F.col(f"{side}_pull"), "weeks"))
         )
         for side in ("current", "proposed")
     }
@@ -185,13 +213,54 @@ def predict_demand(
     )
 
 
+def _fit_appeals(contests: DataFrame, rules: PreferenceRules, task_rows: int) -> DataFrame:
+    firsts = contests.groupBy("type_tag").agg(F.min("product_id").alias("first"))
+    roots = connected_components(contests.join(firsts, "type_tag").select("product_id", "first"))
+    grouped = contests.join(roots.toDF("product_id", "rivals"), "product_id", "left")
+    grouped = materialize(grouped.withColumn("rivals", F.coalesce("rivals", "product_id")), "rivals")
+    large = materialize(grouped.groupBy("rivals").count().where(F.col("count") > task_rows), "many_rivals")
+    tolerance, max_steps = rules.tolerance, rules.max_steps
+
+    def fit(rows: pa.Table) -> pa.Table:
+        return fit_appeals(rows, tolerance, max_steps)
+
+    tasks = max(compute_width(contests.sparkSession), math.ceil(grouped.count() / task_rows))
+    marked = look_up(grouped, large, "rivals", OPTION, "left")
+    in_tasks = (
+        marked.where(F.col("count").isNull())
+        .withColumn("task", F.pmod(F.xxhash64("rivals"), F.lit(tasks)))
+        .groupBy("task")
+        .applyInArrow(fit, "product_id bigint, appeal double, change double")
+    )
+    if not large.isEmpty():
+        in_tasks = in_tasks.unionByName(_iterate(marked.where(F.col("count").isNotNull()), rules))
+    fitted = materialize(in_tasks, "appeal")
+    if not fitted.where(F.col("change") > tolerance).isEmpty():
+        raise RuntimeError(f"appeals still move by over {tolerance} after {max_steps} steps")
+    return fitted.drop("change")
+
+
+def _iterate(contests: DataFrame, rules: PreferenceRules) -> DataFrame:
+    fitted = _improve_appeal(contests.withColumn("appeal", F.lit(1.0)))
+    for _ in range(rules.max_steps - 1):
+        if fitted.where(F.col("change") > rules.tolerance).isEmpty():
+            break
+        fitted = _improve_appeal(_with_appeal(contests, fitted.drop("change")))
+    return fitted
+
+
 def _improve_appeal(contests: DataFrame) -> DataFrame:
     """One step of Newman's fixed-point iteration (2023), damped because all products move at once."""
     surprising_wins = F.sum(F.col("won") * (1 - F.col("appeal") / F.col("range_appeal")))
     losses = F.sum((F.col("entered") - F.col("won")) / F.col("range_appeal"))
     target = (surprising_wins + APPEAL_PRIOR) / (losses + APPEAL_PRIOR)
-    damped = F.cbrt(target * target * F.first("appeal")).alias("appeal")
-    return materialize(_with_range_appeal(contests).groupBy("product_id").agg(damped), "appeal")
+    damped = F.cbrt(target * target * F.col("appeal")).alias("damped")
+    by_product = _with_range_appeal(contests).groupBy("rivals", "product_id", "appeal")
+    moved = materialize(by_product.agg(damped), "step")
+    scaled = F.col("damped") / F.col("mean")
+    return moved.join(moved.groupBy("rivals").agg(F.avg("damped").alias("mean")), "rivals").select(
+        "product_id", scaled.alias("appeal"), F.abs(F.ln(scaled / moved["appeal"])).alias("change")
+    )
 
 
 def _fit_taste(choices: DataFrame, options: DataFrame) -> DataFrame:

@@ -2,17 +2,24 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsmith.functions.sales import is_member_purchase
-from shelfsmith.operators.joins import add_up
+from shelfsmith.operators.joins import add_up, look_up
 from shelfsmith.operators.nearest_sets import nearest_sets
 from shelfsmith.operators.ranking import number_rows, top_k
 from shelfsmith.session import compute_width
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.workspace import materialize
 
+# Two products go together if a member bought them in one store, at most this many products apart.
+_NEARBY_PURCHASES = 3
+# How much the products that go with a member's own count beside plain popularity.
+AFFINITY_WEIGHT = 2.0
+# Whole-number weights add up to the same ranking in any order.
+_WHOLE = 1e6
+
 
 def purchase_neighbours(
     pos_lines: DataFrame, max_distance: float = 0.75, min_products: int = 3, settings: Settings = DEFAULTS
@@ -33,27 +40,43 @@ def recommend_products(
 ) -> DataFrame:
     """The ``k`` products that each member has not bought before ``today`` and is most likely to buy next.
 
-    In seasonal clothing, what matters is what hangs in a member's stores and sells there now. Members who
-    shop at a store are therefore peers. Through a store, a product scores the member's share of purchases
-    there times the product's share of the peers' recent purchases, and it keeps its best score. The chain's
-    favourites, with negative scores, fill in where a member's stores have too little to suggest.
+    In seasonal clothing, what matters most is what hangs in a member's stores and sells there now. Members
+    who shop at a store are therefore peers. Through a store, a product scores the member's share of purchases
+    there, times the product's share of the peers' recent purchases, times its relevance to the member, and it
+    keeps its best score. Relevance, at most 1, grows with the ``companions`` that link the product to the
+    member's own. The chain's favourites fill in where a member's stores have too little to suggest. They
+    score their share times their relevance, less 1.
 
-    A member with n purchases finds their best k within the first n+k of each list. Only those are looked
-    up, which gives the exact top k without scoring members against the catalogue.
+    Among the unlinked products, a member with n purchases finds their best k within the first n+k of each
+    list. Looking up those and the linked ones gives the exact top k without scoring the catalogue.
     """
     purchases = pos_lines.where(is_member_purchase(settings.chain) & (F.col("tran_date") < F.lit(today)))
     age = F.datediff(F.lit(today), F.max("tran_date"))
-    # Whole-number weights add up to the same ranking in any order; adding 1 keeps old products listed.
-    weight = (F.floor(1e6 * F.pow(0.5, age / half_life_days)) + 1).alias("weight")
-    history = materialize(purchases.groupBy("member_id", "store_id", "product_id").agg(weight), "history")
-
-    lists = _bestseller_lists(history)
-    score = F.when(F.col("peers.is_chain"), F.col("share") - 1).otherwise(F.col("share") * F.col("loyalty"))
-    scores = (
-        _peer_groups(history, lists, k)
-        .repartition(compute_width(history.sparkSession), "member_id", "peers")
-        .withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
+    # Adding 1 keeps old products listed.
+    weight = (F.floor(_WHOLE * F.pow(0.5, age / half_life_days)) + 1).alias("weight")
+    history = purchases.groupBy("member_id", "store_id", "product_id").agg(weight, age.alias("age"))
+    history = materialize(history, "history")
+
+    lists = _bestseller_lists(history.drop("age"))
+    groups = materialize(_peer_groups(history, lists, k), "peer_groups")
+    popular = (
+        groups.repartition(compute_width(history.sparkSession), "member_id", "peers")
+        .withColumns({"place": F.explode(F.sequence(F.lit(1), "depth")), "affinity": F.lit(0)})
         .join(lists, ["peers", "place"])
+    )
+    linked = (
+        look_up(history, materialize(companions(history, k), "companions"), "product_id", ["member_id"])
+        .withColumn("peers", F.explode(F.array(_peers(is_chain=False), _peers(is_chain=True))))
+        .groupBy("member_id", "peers", F.col("companion").alias("product_id"))
+        .agg(F.sum("affinity").alias("affinity"))
+        .join(groups, ["member_id", "peers"])
+        .join(lists, ["peers", "product_id"])
+    )
+    relevance = (1 + AFFINITY_WEIGHT * F.col("affinity") / _WHOLE) / (1 + AFFINITY_WEIGHT * F.col("bought"))
+    value = F.col("share") * relevance
+    score = F.when(F.col("peers.is_chain"), value - 1).otherwise(value * F.col("loyalty"))
+    scores = (
+        popular.unionByName(linked)
         .groupBy("member_id", "product_id")
         .agg(F.max(score).alias("score"))
         .join(history, ["member_id", "product_id"], "left_anti")
@@ -62,6 +85,31 @@ def recommend_products(
     return best.select("member_id", "pick_rank", "product_id", "score")
 
 
+def companions(history: DataFrame, k: int) -> DataFrame:
+    """For each product, the ``k`` that its buyers most typically buy just before or after it.
+
+    ``affinity`` is the cosine of the two in millionths: how often they go together, over the geometric mean
+    of how often each is bought. A purchase is paired with a few others, not with its member's whole history.
+    """
+    in_order = Window.partitionBy("member_id", "store_id").orderBy("age", "product_id")
+    nearby = F.array(*(F.lead("product_id", step + 1).over(in_order) for step in range(_NEARBY_PURCHASES)))
+    forth = F.struct("product_id", "companion")
+    back = F.struct(F.col("companion").alias("product_id"), F.col("product_id").alias("companion"))
+    sales = history.groupBy("product_id").count()
+    pairs = (
+        history.select("product_id", nearby.alias("nearby"))
+        .select("product_id", F.explode(F.array_compact("nearby")).alias("companion"))
+        .select(F.inline(F.array(forth, back)))
+        .groupBy("product_id", "companion")
+        .agg(F.count("*").alias("together"))
+        .join(sales, "product_id")
+        .join(sales.toDF("companion", "other_count"), "companion")
+    )
+    cosine = F.col("together") / F.sqrt(F.col("count").cast("double") * F.col("other_count"))
+    scored = pairs.select("product_id", "companion", F.floor(_WHOLE * cosine).alias("affinity"))
+    return top_k(scored, ["product_id"], [F.desc("affinity"), "companion"], k, "place").drop("place")
+
+
 def _peers(is_chain: bool) -> Column:
     store = F.lit(0).cast("bigint") if is_chain else F.col("store_id")
     return F.struct(F.lit(is_chain).alias("is_chain"), store.alias("store_id")).alias("peers")
@@ -91,5 +139,5 @@ def _peer_groups(history: DataFrame, lists: DataFrame, k: int) -> DataFrame:
     both = stores.join(members, "member_id").unionByName(chain, allowMissingColumns=True)
     loyalty = F.col("count") / F.col("bought")
     return both.select(
-        "member_id", "peers", loyalty.alias("loyalty"), F.least(needed, "length").alias("depth")
+        "member_id", "peers", "bought", loyalty.alias("loyalty"), F.least(needed, "length").alias("depth")
     )

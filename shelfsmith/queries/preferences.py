@@ -27,8 +27,9 @@ def recommend_member_products(spark: SparkSession, folder: str) -> DataFrame:
 def range_aware_choice_model(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly demand per store and product if each shelf swapped its weakest product for a better one."""
     data = _choice_data(spark, folder)
-    model = choice_model.fit_choice_model(data.choices, data.options)
-    return choice_model.predict_demand(model, data, choice_model.swap_weakest(model, data, PLANNING_WEEK))
+    known = data.before(PLANNING_WEEK)
+    model = choice_model.fit_choice_model(known.choices, known.options)
+    return choice_model.predict_demand(model, known, choice_model.swap_weakest(model, data, PLANNING_WEEK))
 
 
 def choice_model_holdout_loss(spark: SparkSession, folder: str) -> DataFrame:

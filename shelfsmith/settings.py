@@ -77,6 +77,8 @@ class Season:
     codes: tuple[str, ...]
     sales: Period
     supply: Period
+    # The season's label in the tables season_store_members and so on; empty for those without the prefix.
+    look_alikes: str = ""
 
     def __post_init__(self) -> None:
         if not self.name.isidentifier():
@@ -94,12 +96,14 @@ SPRING_SUMMER = Season(
     codes=("S7", "U7"),
     sales=Period(date(2017, 1, 1), date(2017, 8, 31)),
     supply=Period(date(2016, 9, 1), date(2017, 8, 31)),
+    look_alikes="ss",
 )
 BASICS = Season(
     name="basic",
     codes=("C7", "C8", "C9"),
     sales=Period(date(2017, 4, 1), date(2018, 3, 31)),
     supply=Period(date(2017, 1, 1), date(2018, 3, 31)),
+    look_alikes="basic",
 )
 SEASONS = {season.name: season for season in (FALL_WINTER, SPRING_SUMMER, BASICS)}
 
@@ -130,6 +134,21 @@ class ChoiceRules:
             raise ValueError("picks_per_pass must be positive")
 
 
+@dataclass(frozen=True)
+class PreferenceRules:
+    """How the choice model is fitted and used."""
+
+    # The share of interested members who buy from today's range. Tills do not show it, so it is assumed.
+    capture: float = 0.5
+    # The fit ends when no appeal moves by more than this share, and fails if that takes too many steps.
+    tolerance: float = 0.001
+    max_steps: int = 1000
+
+    def __post_init__(self) -> None:
+        if not 0 < self.capture <= 1:
+            raise ValueError(f"capture must lie above 0 and not above 1, unlike {self.capture}")
+
+
 @dataclass(frozen=True)
 class Settings:
     """All rules of one run."""
@@ -140,6 +159,13 @@ class Settings:
     season: Season = FALL_WINTER
     candidates: CandidateRules = CandidateRules()
     choice: ChoiceRules = ChoiceRules()
+    preferences: PreferenceRules = PreferenceRules()
+
+    def for_season(self, name: str) -> "Settings":
+        """The same rules for one of the ``SEASONS``."""
+        if name not in SEASONS:
+            raise ValueError(f"the season must be one of {', '.join(SEASONS)}, not {name!r}")
+        return replace(self, season=SEASONS[name])
 
     @classmethod
     def from_toml(cls, text: str, season: Season = FALL_WINTER) -> "Settings":

@@ -1,12 +1,14 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
 from shelfsmith.operators import choice_model, member_similarity
 from shelfsmith.queries import preferences
+from shelfsmith.settings import DEFAULTS, PreferenceRules
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import Expected
@@ -32,13 +34,32 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
         sold = {key: value for key, value in weight.items() if key[1] in stores}
         return sum(value for key, value in sold.items() if key[2] == product) / sum(sold.values())
 
+    sales, together = Counter(key[2] for key in history), Counter()
+    for visit in {key[:2] for key in history}:
+        in_order = [
+            product
+            for _, product in sorted((age, key[2]) for key, age in history.items() if key[:2] == visit)
+        ]
+        for pair in (pair for step in (1, 2, 3) for pair in zip(in_order, in_order[step:])):
+            together.update([pair, pair[::-1]])
+    cosine = {
+        (a, b): math.floor(1e6 * (n / math.sqrt(sales[a] * sales[b]))) for (a, b), n in together.items()
+    }
+    ranked = sorted(cosine, key=lambda pair: (-cosine[pair], pair))
+    links = {pair: cosine[pair] for a in sales for pair in [pair for pair in ranked if pair[0] == a][:k]}
+
+    def value(product, own, stores):
+        affinity = sum(links.get((key[2], product), 0) for key in own if key[1] in stores)
+        boost = member_similarity.AFFINITY_WEIGHT
+        return share(product, stores) * ((1 + boost * affinity / 1e6) / (1 + boost * len(own)))
+
     wanted = []
     for member in {key[0] for key in history}:
         own = [key for key in history if key[0] == member]
         loyalty = {store: count / len(own) for store, count in Counter(key[1] for key in own).items()}
         scores = {
-            product: max(share(product, [store]) * loyalty[store] for store in loyalty)
-            or share(product, range(10)) - 1
+            product: max(value(product, own, [store]) * loyalty[store] for store in loyalty)
+            or value(product, own, range(10)) - 1
             for product in {key[2] for key in history} - {key[2] for key in own}
         }
         best = sorted(scores, key=lambda product: (-scores[product], product))[:k]
@@ -60,6 +81,20 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
     assert_same_rows(found, wanted)
 
 
+def test_members_of_one_store_get_scores_that_follow_their_own_baskets(spark):
+    # Store 2 sells only products 1 and 2, so products 3 and 4 reach its members from the chain's list.
+    baskets = {(1, 1): [1, 3], (2, 1): [2, 4], (3, 1): [1], (4, 1): [2], (5, 2): [1], (6, 2): [2]}
+    lines = [
+        {"member_id": member, "store_id": store, "product_id": product}
+        for (member, store), products in baskets.items()
+        for product in products
+    ]
+    found = member_similarity.recommend_products(table(spark, "pos_lines", *lines), TODAY)
+    score = {row[:2]: row[2] for row in rows_of(found, "member_id", "product_id", "score")}
+    assert score[3, 3] == score[4, 4] > score[3, 4] == score[4, 3] > 0
+    assert 0 > score[5, 3] == score[6, 4] > score[5, 4] == score[6, 3]
+
+
 def test_recommendations_beat_bestsellers_on_later_purchases(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     purchases = rows_of(
@@ -113,11 +148,31 @@ def test_the_fit_recovers_appeals_and_tastes(simulated):
     assert max(rows_of(model.taste), key=lambda row: row[2])[:2] == (0, "Wide")
 
 
+def with_rules(**rules):
+    return replace(DEFAULTS, preferences=PreferenceRules(**rules))
+
+
+def test_the_fit_ends_at_its_tolerance_or_fails(simulated):
+    data, model = simulated
+    settled = choice_model.fit_choice_model(data.choices, data.options, with_rules(tolerance=1e-9))
+    assert_same_rows(model.appeal, settled.appeal, tolerance=0.005)
+    assert sum(appeal for _, appeal in rows_of(settled.appeal)) == pytest.approx(len(APPEALS))
+    with pytest.raises(RuntimeError, match="still move"):
+        choice_model.fit_choice_model(data.choices, data.options, with_rules(max_steps=2))
+
+
+def test_rivals_too_many_for_a_task_get_the_same_appeals(simulated):
+    data, model = simulated
+    assert_same_rows(
+        choice_model.fit_choice_model(data.choices, data.options, task_rows=3).appeal, model.appeal
+    )
+
+
 @pytest.mark.parametrize("capture", [1.0, 0.5])
 def test_a_better_range_moves_demand_and_may_win_more(simulated, capture):
     data, model = simulated
     demand = choice_model.predict_demand(
-        model, data, choice_model.swap_weakest(model, data, week=39), capture
+        model, data, choice_model.swap_weakest(model, data, week=39), with_rules(capture=capture)
     )
     stores = brute_force.grouped(demand.toArrow().to_pylist(), "store_id")
     changes = {store: {row["product_id"]: row["change"] for row in rows} for (store,), rows in stores.items()}
@@ -135,6 +190,15 @@ def test_a_better_range_moves_demand_and_may_win_more(simulated, capture):
 def test_the_model_beats_a_blind_pick_on_held_out_weeks(spark, data_dir):
     losses = preferences.choice_model_holdout_loss(spark, f"{data_dir}/sf0.01").collect()
     assert sum(row.choices * (row.blind_log_loss - row.model_log_loss) for row in losses) > 0
+    assert sum(row.choices * (row.blind_log_loss - row.appeal_log_loss) for row in losses) > 0
+
+
+def test_later_weeks_are_kept_from_the_fit(spark):
+    shelves, choices = frame(
+        spark, "fiscal_weeks array<int>", [([1, 2, 3],)]
+    ), frame(spark, "fiscal_week int", zip([1, 3]))
+    known = choice_model.ChoiceData(shelves, None, choices).before(3)
+    assert rows_of(known.shelves) == [([1, 2],)] and rows_of(known.choices) == [(1,)]
 
 
 def test_every_shelf_of_a_warehouse_gets_a_finite_forecast(spark, warehouse):
