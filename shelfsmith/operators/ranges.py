@@ -25,6 +25,8 @@ SHELF = ["div_no", "product_type", "season", "season_status"]
 STORE_SHELF = ["store_id", *SHELF]
 RANGE_GROUP = ["level", "div_no", "product_type", "level_key", "season", "season_status"]
 RANGE = [*RANGE_GROUP, "fingerprint"]
+# Fingerprints grow with a shelf, so ranges are grouped and joined by a digest instead.
+_RANGE_KEY = [*RANGE_GROUP, "digest"]
 OPTION = ["type_tag", "product_id"]
 
 
@@ -53,22 +55,20 @@ def carried_products(fact: DataFrame, products: DataFrame, settings: Settings =
     return rows.select(*grain, "season", "season_status", product_label().alias("product_label")).distinct()
 
 
-def store_ranges(carried: DataFrame) -> DataFrame:
-    """Fingerprint the ranges of ``carried_products`` at all four levels.
+def weekly_ranges(carried: DataFrame) -> DataFrame:
+    """Fingerprint the ranges of ``carried_products`` at all four levels, week by week.
 
     A shelf's products are collected once, which its own fingerprint needs anyway, and the finer levels
     are cut from that array.
     """
-    member = F.struct("product_label", *filter(None, LEVELS.values()))
-    return (
-        carried.groupBy(*STORE_WEEK, *SHELF)
-        .agg(F.sort_array(F.collect_set(member)).alias("members"))
-        .groupBy("store_id", *SHELF, "members")
-        .agg(F.sort_array(F.collect_list("fiscal_week")).alias("fiscal_weeks"))
-        .select("*", F.inline(F.concat(*(_shelf_parts(level) for level in LEVELS))))
-        .where(F.col("product_type").isNotNull() | ~F.col("level").isin("cls", "ln"))
-        .select("store_id", "fiscal_weeks", *RANGE_GROUP, fingerprint(F.col("labels")).alias("fingerprint"))
-    )
+    return _at_all_levels(_weekly_shelves(carried), "fiscal_week")
+
+
+def store_ranges(carried: DataFrame) -> DataFrame:
+    """The ``weekly_ranges`` of each distinct state of a store's shelf, with its ``fiscal_weeks``."""
+    states = _weekly_shelves(carried).groupBy(*STORE_SHELF, _digest(F.to_json("members")))
+    weeks = F.sort_array(F.collect_list("fiscal_week")).alias("fiscal_weeks")
+    return _at_all_levels(states.agg(weeks, F.first("members").alias("members")), "fiscal_weeks")
 
 
 def by_week(rows: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def range_dictionary(ranges: DataFrame) -> DataFrame:
 
 def new_dictionary_entries(ranges: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Entries for the ranges that ``dictionary`` lacks, numbered on from each group's highest number."""
-    unseen = _distinct_ranges(ranges).join(dictionary, RANGE, "left_anti")
+    unseen = _distinct_ranges(ranges).join(_with_digest(dictionary), _RANGE_KEY, "left_anti")
     highest = dictionary.groupBy(RANGE_GROUP).agg(F.max("range_no").alias("highest"))
     return (
         _numbered(unseen)
@@ -96,7 +96,8 @@ def new_dictionary_entries(ranges: DataFrame, dictionary: DataFrame) -> DataFram
 def range_tags(ranges: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Replace fingerprints by their short tags, so that the long texts never travel with purchases."""
     tag = joined("_", "prefix", "range_no").alias("range_tag")
-    return ranges.join(dictionary, RANGE).select("store_id", "fiscal_weeks", *RANGE_GROUP, tag)
+    tagged = _with_digest(ranges).join(_with_digest(dictionary), _RANGE_KEY)
+    return tagged.select("store_id", "fiscal_weeks", *RANGE_GROUP, tag)
 
 
 def shelf_tags(tags: DataFrame) -> DataFrame:
@@ -108,13 +109,10 @@ def shelf_tags(tags: DataFrame) -> DataFrame:
 def join_shelves(rows: DataFrame, shelves: DataFrame, how: str = "inner") -> DataFrame:
     """Join each row to the state that its store's shelf had in its ``fiscal_week``.
 
-    The weeks stay packed. Spark would estimate the spelled-out table at the size of the packed one, and
-    might broadcast it.
+    The week is part of the join key, so the year of a busy shelf spreads over tasks. The join is never a
+    broadcast, since Spark would estimate the spelled-out shelves at the size of the packed ones.
     """
-    keys = {column: f"shelf_{column}" for column in STORE_SHELF}
-    same_shelf = [F.col(column) == F.col(renamed) for column, renamed in keys.items()]
-    that_week = F.array_contains("fiscal_weeks", F.col("fiscal_week"))
-    return rows.join(shelves.withColumnsRenamed(keys), [*same_shelf, that_week], how).drop(*keys.values())
+    return rows.join(by_week(shelves).hint("merge"), [*STORE_WEEK, *SHELF], how)
 
 
 def range_options(carried: DataFrame, tags: DataFrame) -> DataFrame:
@@ -123,6 +121,19 @@ def range_options(carried: DataFrame, tags: DataFrame) -> DataFrame:
     return join_shelves(labelled, shelf_tags(tags)).select(OPTION).distinct()
 
 
+def _weekly_shelves(carried: DataFrame) -> DataFrame:
+    member = F.struct("product_label", *filter(None, LEVELS.values()))
+    return carried.groupBy(*STORE_WEEK, *SHELF).agg(F.sort_array(F.collect_set(member)).alias("members"))
+
+
+def _at_all_levels(shelves: DataFrame, when: str) -> DataFrame:
+    return (
+        shelves.select("*", F.inline(F.concat(*(_shelf_parts(level) for level in LEVELS))))
+        .where(F.col("product_type").isNotNull() | ~F.col("level").isin("cls", "ln"))
+        .select("store_id", when, *RANGE_GROUP, fingerprint(F.col("labels")).alias("fingerprint"))
+    )
+
+
 def _shelf_parts(level: str) -> Column:
     """The parts of a shelf's ``members`` at one level, each with its key and labels."""
 
@@ -138,8 +149,16 @@ def _shelf_parts(level: str) -> Column:
     )
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _with_digest(ranges: DataFrame) -> DataFrame:
+    return ranges.withColumn("digest", _digest(F.col("fingerprint")))
+
+
 def _distinct_ranges(ranges: DataFrame) -> DataFrame:
-    return ranges.select(RANGE).dropna().distinct()
+    return _with_digest(ranges.select(RANGE).dropna()).dropDuplicates(_RANGE_KEY)
 
 
 def _numbered(ranges: DataFrame) -> DataFrame:
@@ -147,4 +166,5 @@ def _numbered(ranges: DataFrame) -> DataFrame:
     division = F.col("div_no").cast("string")
     place = F.when(F.col("level") == WHOLE_SHELF, division).otherwise(F.col("level_key"))
     prefix = joined("_", "level", place, "product_type", "season", "season_status")
-    return number_rows(ranges, RANGE_GROUP, ["fingerprint"], "range_no").withColumn("prefix", prefix)
+    numbered = number_rows(ranges.select(RANGE), RANGE_GROUP, ["fingerprint"], "range_no")
+    return numbered.withColumn("prefix", prefix)

@@ -64,11 +64,14 @@ class HistoryPlan:
     def tags(self) -> DataFrame:
         return ranges.range_tags(self.ranges, self.dictionary)
 
+    @cached_property
+    def divisions(self) -> DataFrame:
+        return weekly_fact.stocked_divisions(self.stock_counts, self.skus)
+
     @cached_property
     def purchases(self) -> DataFrame:
-        divisions = weekly_fact.stocked_divisions(self.stock_counts, self.skus)
         lines, products = self.warehouse["pos_lines"], self.warehouse["products"]
-        return purchases.member_week_purchases(lines, products, divisions, self.settings)
+        return purchases.member_week_purchases(lines, products, self.divisions, self.settings)
 
     @cached_property
     def tagged(self) -> DataFrame:

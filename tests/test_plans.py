@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfsmith.operators import joins, members
+from shelfsmith.operators import joins, members, ranges
 from shelfsmith.plans.candidates import CandidatePlan
+from shelfsmith.plans.history import HistoryPlan
 from shelfsmith.plans.scope import Scope
 from shelfsmith.queries.catalog import QUERIES
 from tests.support.compare import assert_same_rows
@@ -24,6 +25,11 @@ def plan_of(capsys):
     return explain
 
 
+def largest_task_share(rows):
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @pytest.mark.parametrize(
     "name", [
         "weekly_store_ranges",
@@ -66,15 +72,37 @@ def test_top_members_are_merged_in_more_levels_on_a_wider_cluster(warehouse, con
 def test_a_hot_product_is_split_when_the_master_cannot_be_broadcast(warehouse, configure):
     configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
     lines, products = warehouse["pos_lines"], warehouse["products"].select("product_id")
-
-    def largest_task_share(rows):
-        sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-        return max(sizes) / sum(sizes)
-
     assert largest_task_share(lines.join(products, "product_id")) > 0.3
     assert largest_task_share(joins.look_up(lines, products, "product_id", ["ticket_id"])) < 0.1
 
 
+def test_a_hot_key_is_split_when_its_values_cannot_be_copied(warehouse, configure):
+    configure(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    lines, products = warehouse["pos_lines"].select("product_id", "ticket_id"), warehouse["products"]
+    found = joins.look_up_in_slices(lines, products.select("product_id", "bu_no"), "product_id", "ticket_id")
+    assert largest_task_share(found.where(F.coalesce("bu_no", F.lit(0)) >= 0)) < 0.1
+    assert_same_rows(found, lines.join(products, "product_id", "left").select(found.columns))
+
+
+def test_the_year_of_a_hot_shelf_spreads_over_tasks(spark, configure, plan_of):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    shelf = dict.fromkeys(ranges.STORE_SHELF, F.col("id") * 0)
+    lines = spark.range(5200).withColumns({**shelf, "fiscal_week": F.col("id") % 52})
+    states = spark.range(1).withColumns({**shelf, "fiscal_weeks": F.sequence("id", F.lit(51))}).drop("id")
+    joined = ranges.join_shelves(lines, states)
+    assert re.search(r"SortMergeJoin \[[^]]*fiscal_week", plan_of(joined))
+    assert joined.count() == 5200 and largest_task_share(joined) < 0.15
+
+
+def test_ranges_are_not_shuffled_by_their_members_or_fingerprints(warehouse, configure, plan_of):
+    configure(NO_BROADCAST)
+    states = ranges.store_ranges(HistoryPlan(warehouse).carried)
+    tags = ranges.range_tags(
+        states, states.select(*ranges.RANGE, F.lit(1).alias("range_no"), F.lit("").alias("prefix"))
+    )
+    assert not re.search(r"hashpartitioning\([^)]*(members|fingerprint)", plan_of(tags))
+
+
 @pytest.mark.parametrize(
     "name", ["class_week_trips", "pool_purchases_elsewhere", "tag_member_purchases", "stream_tag_purchases"]
 )
