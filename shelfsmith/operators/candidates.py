@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfsmith.functions.calendar import within
 from shelfsmith.functions.keys import CLASS, STORE_PRODUCT, product_of_sku
-from shelfsmith.functions.numeric import or_zero, sum_where
+from shelfsmith.functions.numeric import or_zero, sum_where, total
 from shelfsmith.functions.sales import (
     is_apparel,
     is_in_season,
@@ -25,6 +25,7 @@ from shelfsmith.sources.schemas import STORE_PRODUCTS, column_names
 
 EXISTING, NEW = "existing", "new"
 STORE_DIVISION = ["store_id", "bu_no", "div_no"]
+PRODUCT_TEXTS = ["div_name", "line_name", "class_name", "description"]
 
 
 def store_sales(pos_lines: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,29 +74,56 @@ def with_division_units(units: DataFrame) -> DataFrame:
     return units.join(division_units(units), STORE_DIVISION, "left").select(*units.columns, "div_units")
 
 
-def purchases_elsewhere(
-    pool: DataFrame, pos_lines: DataFrame, products: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """What each member of a store's pool bought of the season's products in each other store.
-
-    A member who is in the pool several times is joined once, and their units are multiplied instead. A
-    house card that is in many pools is spread over tasks by product.
-    """
-    weights = pool.groupBy("store_id", F.col("similar_member_id").alias("member_id")).count()
+def season_purchases(pos_lines: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The units of the season's products that each member bought in each store."""
     seasonal = products.where(is_apparel(settings.chain) & is_in_season(settings.season))
+    counted = is_retail_sale(settings.chain) & within("tran_date", settings.season.sales)
     bought = (
-        pos_lines.where(is_retail_sale(settings.chain) & within("tran_date", settings.season.sales))
-        .groupBy("member_id", "product_id", F.col("store_id").alias("source_store_id"))
-        .agg(F.sum("units").alias("units"))
+        pos_lines.where(counted & F.col("member_id").isNotNull())
+        .groupBy("member_id", *STORE_PRODUCT)
+        .agg(total("units").alias("units"))
     )
-    bought = look_up(bought, seasonal.select("product_id"), "product_id", ["member_id", "source_store_id"])
-    return (
-        spread_join(bought, weights, ["member_id"], salt="product_id")
-        .where(F.col("source_store_id") != F.col("store_id"))
-        .select(
-            *STORE_PRODUCT, "member_id", "source_store_id", (F.col("units") * F.col("count")).alias("units")
-        )
+    return look_up(bought, seasonal.select("product_id"), "product_id", ["member_id", "store_id"])
+
+
+def purchases_elsewhere(pool: DataFrame, bought: DataFrame, asked: DataFrame | None = None) -> DataFrame:
+    """Rows that add up to the ``season_purchases`` that each store's pool made in other stores.
+
+    A member's total of a product counts once for every time that they are in the pool, and what they bought
+    in the store itself is taken off again. So a row does not repeat for each store that they bought in.
+    ``member_id`` is set only for those who did buy elsewhere. ``asked`` limits the rows to some distinct
+    stores and products. All inputs are read several times, so store them first.
+    """
+    weights = _pool_weights(pool)
+    only_store = F.when(F.count("*") == 1, F.min("store_id")).alias("only_store")
+    totals = bought.groupBy("member_id", "product_id").agg(F.sum("units").alias("units"), only_store)
+    if asked is None:
+        anywhere = spread_join(totals, weights, ["member_id"], salt="product_id")
+    else:
+        anywhere = _by_shorter_list(weights, totals, asked)
+    buyer = F.when(~F.col("only_store").eqNullSafe(F.col("store_id")), F.col("member_id"))
+    units = F.col("units") * F.col("count")
+    rows = anywhere.select(*STORE_PRODUCT, units.alias("units"), buyer.alias("member_id")).unionByName(
+        bought.join(weights, ["store_id", "member_id"]).select(*STORE_PRODUCT, (-units).alias("units")),
+        allowMissingColumns=True,
     )
+    return rows if asked is None else rows.join(asked, STORE_PRODUCT, "left_semi")
+
+
+def _pool_weights(pool: DataFrame) -> DataFrame:
+    return pool.groupBy("store_id", F.col("similar_member_id").alias("member_id")).count()
+
+
+def _by_shorter_list(weights: DataFrame, totals: DataFrame, asked: DataFrame) -> DataFrame:
+    """Join pools to totals through the member's products or the store's asked ones, whichever are fewer.
+
+    A house card in every pool thus costs one row per asked product, however much it has bought.
+    """
+    sized = weights.join(totals.groupBy("member_id").agg(F.count("*").alias("bought")), "member_id")
+    sized = sized.join(asked.groupBy("store_id").agg(F.count("*").alias("asked")), "store_id")
+    by_member = sized.where(F.col("bought") <= F.col("asked")).join(totals, "member_id")
+    by_store = sized.where(F.col("bought") > F.col("asked")).join(asked, "store_id")
+    return by_member.unionByName(by_store.join(totals, ["member_id", "product_id"]))
 
 
 def pool_demand(elsewhere: DataFrame, *measures: Column) -> DataFrame:
@@ -104,15 +132,26 @@ def pool_demand(elsewhere: DataFrame, *measures: Column) -> DataFrame:
     return totals.where(F.col("units") > 0)
 
 
-def pool_purchases(elsewhere: DataFrame) -> DataFrame:
-    """``pool_demand`` with the exact number of buyers and the stores in which they bought."""
-    buyers, sources = F.count_distinct("member_id").alias("buyers"), F.collect_set("source_store_id")
+def pool_buyers(elsewhere: DataFrame, *measures: Column) -> DataFrame:
+    """``pool_demand`` with the exact number of buyers."""
+    return pool_demand(elsewhere, F.count_distinct("member_id").alias("buyers"), *measures)
+
+
+def pool_purchases(pool: DataFrame, bought: DataFrame) -> DataFrame:
+    """``pool_buyers`` with the stores in which they bought. A card in many pools is spread by product."""
+    by_source = bought.withColumnRenamed("store_id", "source_store_id")
+    elsewhere = (
+        spread_join(by_source, _pool_weights(pool), ["member_id"], salt="product_id")
+        .where(F.col("source_store_id") != F.col("store_id"))
+        .withColumn("units", F.col("units") * F.col("count"))
+    )
+    sources = F.collect_set("source_store_id")
     listed = F.concat_ws(",", F.sort_array(sources).cast("array<string>")).alias("source_stores")
-    return pool_demand(elsewhere, buyers, F.size(sources).cast("bigint").alias("source_store_count"), listed)
+    return pool_buyers(elsewhere, F.size(sources).cast("bigint").alias("source_store_count"), listed)
 
 
 def products_to_introduce(demand: DataFrame, bought_here: DataFrame) -> DataFrame:
-    """The rows of ``pool_demand`` whose product is not among the store's own ``member_purchases``."""
+    """The rows of ``demand`` whose product is not among the store's own ``member_purchases``."""
     return demand.join(bought_here, STORE_PRODUCT, "left_anti")
 
 
@@ -171,16 +210,12 @@ def eligible_products(
     )
 
 
-def donor_offers(eligible: DataFrame, similar_stores: DataFrame, units: DataFrame) -> DataFrame:
-    """For each eligible product, the ``product_units`` of every similar store that sells it."""
+def donor_offers(similar_stores: DataFrame, units: DataFrame) -> DataFrame:
+    """For each store, the ``product_units`` of every similar store."""
     donors = similar_stores.select(
         "store_id", F.col("similar_store_id").alias("donor_store_id"), "member_count"
     )
-    return (
-        eligible.select(STORE_PRODUCT)
-        .join(donors.distinct(), "store_id")
-        .join(units.withColumnRenamed("store_id", "donor_store_id"), ["donor_store_id", "product_id"])
-    )
+    return donors.distinct().join(units.withColumnRenamed("store_id", "donor_store_id"), "donor_store_id")
 
 
 def best_donors(offers: DataFrame, units: DataFrame) -> DataFrame:

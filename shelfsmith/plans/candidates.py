@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from shelfsmith.concurrency import together
+from shelfsmith.functions.keys import STORE_PRODUCT
 from shelfsmith.operators import candidates, members, valuation
 from shelfsmith.plans.scope import WHOLE_CHAIN, Scope
 from shelfsmith.settings import DEFAULTS, Settings
@@ -21,13 +22,18 @@ class CandidatePlan:
     settings: Settings = DEFAULTS
     scope: Scope = WHOLE_CHAIN
 
+    @cached_property
+    def similar_stores(self) -> DataFrame:
+        return self.scope.of_stores(self.warehouse.of_season("similar_stores", self.settings.season))
+
     @cached_property
     def top_members(self) -> DataFrame:
-        return members.top_members(self.warehouse["store_members"], self.settings)
+        store_members = self.warehouse.of_season("store_members", self.settings.season)
+        return members.top_members(store_members, self.settings)
 
     @cached_property
     def nearest_members(self) -> DataFrame:
-        look_alikes = self.scope.of_stores(self.warehouse["similar_members"])
+        look_alikes = self.scope.of_stores(self.warehouse.of_season("similar_members", self.settings.season))
         return members.nearest_members(look_alikes, self.top_members, self.settings)
 
     @cached_property
@@ -35,12 +41,22 @@ class CandidatePlan:
         return materialize(members.member_pool(self.nearest_members), "pool")
 
     @cached_property
-    def elsewhere(self) -> DataFrame:
+    def bought(self) -> DataFrame:
         lines, products = self.warehouse["pos_lines"], self.warehouse["products"]
         if self.scope.is_one_store:
             pooled = self.pool.select("similar_member_id").toDF("member_id")
             lines = lines.join(pooled, "member_id", "left_semi")
-        return candidates.purchases_elsewhere(self.pool, lines, products, self.settings)
+        return materialize(candidates.season_purchases(lines, products, self.settings), "season_purchases")
+
+    @cached_property
+    def pool_and_bought(self) -> list[DataFrame]:
+        if self.scope.is_one_store:
+            return [self.pool, self.bought]
+        return together(self.warehouse.spark, lambda: self.pool, lambda: self.bought)
+
+    @cached_property
+    def elsewhere(self) -> DataFrame:
+        return candidates.purchases_elsewhere(*self.pool_and_bought)
 
     @cached_property
     def pool_demand(self) -> DataFrame:
@@ -48,7 +64,7 @@ class CandidatePlan:
 
     @cached_property
     def sales(self) -> DataFrame:
-        lines = self.scope.nearby(self.warehouse["pos_lines"], self.warehouse["similar_stores"])
+        lines = self.scope.nearby(self.warehouse["pos_lines"], self.similar_stores)
         return candidates.store_sales(lines, self.warehouse["products"], self.settings)
 
     @cached_property
@@ -85,11 +101,24 @@ class CandidatePlan:
         wanted, positions = together(self.warehouse.spark, lambda: self.wanted, lambda: self.stored_positions)
         return candidates.eligible_products(wanted, self.receipts, positions, self.settings)
 
+    @cached_property
+    def offers(self) -> DataFrame:
+        spark = self.warehouse.spark
+        sales, positions = together(spark, lambda: self.stored_sales, lambda: self.stored_positions)
+        in_season = candidates.product_units(sales.where("in_season"))
+        offers = candidates.donor_offers(self.similar_stores, in_season)
+        unsold = candidates.products_to_introduce(offers, candidates.member_purchases(sales))
+        untried = candidates.eligible_products(unsold, self.receipts, positions, self.settings)
+        return materialize(untried, "offers")
+
     @cached_property
     def donors(self) -> DataFrame:
-        eligible, units = self.eligible, candidates.product_units(self.stored_sales)
-        offers = candidates.donor_offers(eligible, self.warehouse["similar_stores"], units)
-        return candidates.best_donors(materialize(offers, "offers"), units)
+        # The pool's demand is the dearest test, so it comes last, for the products that pass all others.
+        offers, pooled = together(self.warehouse.spark, lambda: self.offers, lambda: self.pool_and_bought)
+        elsewhere = candidates.purchases_elsewhere(*pooled, asked=offers.select(STORE_PRODUCT).distinct())
+        wanted = offers.join(candidates.pool_demand(elsewhere), STORE_PRODUCT, "left_semi")
+        units = candidates.product_units(self.stored_sales)
+        return candidates.best_donors(materialize(wanted, "wanted"), units)
 
     @cached_property
     def store_products(self) -> DataFrame:
@@ -102,5 +131,5 @@ class CandidatePlan:
 
     @cached_property
     def prepared(self) -> DataFrame:
-        numbers = self.store_products.drop("description", "div_name", "line_name", "class_name")
+        numbers = self.store_products.drop(*candidates.PRODUCT_TEXTS)
         return valuation.prepare_products(materialize(numbers, "store_products"), self.settings)

@@ -23,7 +23,7 @@ class ElasticityPlan:
 
     @cached_property
     def similar_stores(self) -> DataFrame:
-        return self.scope.of_stores(self.warehouse["similar_stores"])
+        return self.scope.of_stores(self.warehouse.of_season("similar_stores", self.settings.season))
 
     @cached_property
     def demand(self) -> DataFrame:

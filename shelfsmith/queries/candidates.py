@@ -33,7 +33,7 @@ def similar_member_pool(spark: SparkSession, folder: str) -> DataFrame:
 def pool_purchases_elsewhere(spark: SparkSession, folder: str) -> DataFrame:
     """The season's products that each store's pool bought at other stores."""
     plan = _plan(spark, folder)
-    sized = members.with_pool_size(candidates.pool_purchases(plan.elsewhere), plan.pool)
+    sized = members.with_pool_size(candidates.pool_purchases(*plan.pool_and_bought), plan.pool)
     return sized.select(*STORE_PRODUCT, "pool_size", "buyers", "units", "source_store_count", "source_stores")
 
 
@@ -49,9 +49,10 @@ def store_member_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 def products_to_introduce(spark: SparkSession, folder: str) -> DataFrame:
     """Products that a store's pool buys elsewhere but that no member buys there."""
-    demand, bought_here = pool_purchases_elsewhere(spark, folder), store_member_purchases(spark, folder)
-    wanted = candidates.products_to_introduce(demand, bought_here)
-    classified = candidates.with_class(wanted, Warehouse(spark, folder)["products"])
+    plan = _plan(spark, folder)
+    demand = members.with_pool_size(candidates.pool_buyers(plan.elsewhere), plan.pool)
+    wanted = candidates.products_to_introduce(demand, candidates.member_purchases(plan.sales))
+    classified = candidates.with_class(wanted, plan.warehouse["products"])
     return classified.select(*STORE_PRODUCT, *CLASS, "pool_size", "buyers", "units")
 
 

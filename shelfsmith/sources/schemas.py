@@ -30,6 +30,9 @@ WAREHOUSE = {
     "similar_members": "store_id bigint, member_id bigint, similar_member_id bigint, avg_distance double",
     "similar_stores": "store_id bigint, similar_store_id bigint, member_count bigint",
 }
+# The look-alike model's tables. Those for further seasons come together, under these names after "season_".
+LOOK_ALIKE_TABLES = ("store_members", "similar_members", "similar_stores")
+WAREHOUSE |= {f"season_{name}": f"{WAREHOUSE[name]}, season string" for name in LOOK_ALIKE_TABLES}
 
 WEEKLY_FACT = """
     sku_id bigint, business_no int, div_no int, line_no int, subline_no int, class_no int, store_id bigint,
@@ -42,6 +45,13 @@ RANGE_DICTIONARY = """
     level string, div_no int, product_type string, level_key string, season string, season_status string,
     fingerprint string, range_no bigint, prefix string"""
 
+TAGGED_PURCHASES = """
+    member_id bigint, fiscal_week int, store_id bigint, ringing_store_id bigint, sold_status string,
+    sku_id bigint, product_id bigint, class_tag string, attr_tag string, type_tag string, line_tag string,
+    all_tag string, product_type string, div_no int, line_no int, class_no int, season_code string,
+    season string, season_status string, product_label string, units bigint, net_amt double,
+    gross_amt double, margin_amt double, earn_amt double, burn_amt double, run_no int"""
+
 CURRENT_PRICES = "store_id bigint, product_id bigint, sku_no bigint, start_date date, price double"
 
 ELASTICITY_DATA = """
@@ -63,6 +73,15 @@ RANGE_DECISIONS = """
     potential_profit double, kind string, pick_rank int, decision string, expected_units double,
     expected_revenue double, expected_margin double"""
 
+RANGE_RESULTS = """
+    season string, store_id bigint, product_id bigint, div_group string, kind string, pick_rank int,
+    decision string, bu_no int, div_no int, div_name string, line_no int, line_name string, class_no int,
+    class_name string, item_no int, description string, list_price double, unit_cost double,
+    donor_store_id bigint, member_count bigint, max_member_count bigint, donor_units bigint,
+    donor_div_units bigint, store_div_units bigint, units bigint, sell_through double, paid_price double,
+    price_share double, scaled_units double, price double, potential_units double, potential_profit double,
+    expected_units double, expected_revenue double, expected_margin double"""
+
 
 def column_types(schema: str) -> dict[str, str]:
     """Column name to type name, in order, for one of the flat schemas declared here."""

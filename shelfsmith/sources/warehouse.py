@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsmith.settings import Season
 from shelfsmith.sources import schemas
 
 
@@ -41,6 +42,12 @@ class Warehouse:
                 rows = rows.where(F.col("loaded_at") < F.lit(self.loaded_before))
         return rows
 
+    def of_season(self, name: str, season: Season) -> DataFrame:
+        """One of the ``LOOK_ALIKE_TABLES`` as it was delivered for a season."""
+        if not season.look_alikes:
+            return self[name]
+        return self[f"season_{name}"].where(F.col("season") == season.look_alikes).drop("season")
+
     def loaded_between(self, start: date | None, end: date | None) -> "Warehouse":
         """Only the fact rows loaded from ``start`` until before ``end``; master tables stay whole."""
         return replace(self, loaded_from=start, loaded_before=end)

@@ -6,6 +6,7 @@ import duckdb
 import pyarrow as pa
 
 from shelfsmith.queries import definitions
+from shelfsmith.settings import FALL_WINTER
 from shelfsmith.sources import schemas
 from tests.support import brute_force
 
@@ -13,17 +14,23 @@ from tests.support import brute_force
 class Expected:
     """``expected[name]`` is what a query should return, as an Arrow table. No Spark is involved."""
 
-    def __init__(self, connection):
-        self._db, self._built = connection, set()
+    def __init__(self, connection, season):
+        self._db, self._season, self._built = connection, season, set()
 
     @classmethod
-    def of_folder(cls, folder, loaded_before=None):
+    def of_folder(cls, folder, loaded_before=None, season=FALL_WINTER):
         connection = duckdb.connect()
         for table, schema in schemas.WAREHOUSE.items():
             is_cut = loaded_before and "loaded_at" in schema
             cut = f"WHERE loaded_at < DATE '{loaded_before}'" if is_cut else ""
             connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet' {cut}")
-        return cls(connection)
+        if loaded_before:
+            later = f"FROM '{folder}/pos_lines.parquet' WHERE tran_date >= DATE '{loaded_before}'"
+            connection.sql(f"CREATE VIEW later_lines AS {later}")
+        for table in schemas.LOOK_ALIKE_TABLES if season.look_alikes else ():
+            own_rows = f"SELECT * EXCLUDE (season) FROM season_{table} WHERE season = '{season.name}'"
+            connection.sql(f"CREATE OR REPLACE VIEW {table} AS {own_rows}")
+        return cls(connection, season)
 
     def __getitem__(self, name):
         return self.sql(f"SELECT * FROM {name}", uses=[name])
@@ -39,7 +46,7 @@ class Expected:
 
     def _build(self, name):
         if name in definitions.names():
-            self._db.sql(f"CREATE TABLE {name} AS {definitions.definition(name)}")
+            self._db.sql(f"CREATE TABLE {name} AS {_in_season(definitions.definition(name), self._season)}")
             return
         schema, build = SEARCHES[name]
         self._db.sql(f"CREATE TABLE {name} ({schema})")
@@ -80,6 +87,22 @@ class Expected:
                 yield store, row["product_id"], group, row["class_key"], rank, score
 
 
+def _in_season(definition, season):
+    """A definition with the codes and periods of a season in place of those of fall and winter."""
+    sales, supply = (
+        f"BETWEEN DATE '{days.first}' AND DATE '{days.last}'" for days in (season.sales, season.supply)
+    )
+    changes = {
+        "season_code IN ('H7', 'F7')": f"season_code IN {season.codes}",
+        "tran_date > DATE '2017-04-30' AND tran_date < DATE '2017-12-31'": f"tran_date {sales}",
+        "year(week_end) = 2017": f"week_end {supply}",
+        "year(receipt_date) = 2017": f"receipt_date {supply}",
+    }
+    for old, new in changes.items() if season != FALL_WINTER else ():
+        definition = definition.replace(old, new)
+    return definition
+
+
 SEARCHES = {
     "own_elasticity_best_window": (
         "store_id bigint, class_key text, div_group text, own_elasticity double, "

@@ -111,6 +111,8 @@ _CORRUPTIONS = {
     ],
     "similar_stores": [_sometimes(12, "member_count", "NULL", "0"), _sometimes(25, "similar_store_id", "77")],
 }
+_NEAR_TWIN_STORE = """SELECT * REPLACE (78 AS store_id) FROM stock
+    WHERE store_id = (SELECT max(store_id) FROM stores WHERE store_id <> 9300) AND sku_id // 1000 % 7 <> 0"""
 
 
 def write_roughened_copy(source, target):
@@ -125,4 +127,6 @@ def write_roughened_copy(source, target):
             # The product master has one row per product; the other tables may repeat rows.
             repeats = "" if name == "products" else f"UNION ALL {rows} WHERE file_row_number % 9 = 0"
             rows = f"{corrupted} {repeats}"
+        if name == "weekly_stock":
+            rows = f"WITH stock AS ({rows}) FROM stock UNION ALL {_NEAR_TWIN_STORE}"
         db.sql(f"COPY ({rows}) TO '{target}/{name}.parquet'")

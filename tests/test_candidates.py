@@ -27,10 +27,24 @@ def test_pool_rows_multiply_units_but_not_buyers(spark):
     pool = frame(spark, "store_id bigint, similar_member_id bigint", [(5, 1), (5, 1), (5, 2)])
     lines = [{"store_id": 5, "units": 50}, {"store_id": 10, "units": 3}, {"store_id": 9300, "units": -1}]
     lines = table(spark, "pos_lines", *lines, {"member_id": 2, "store_id": 9, "units": None})
-    bought = candidates.pool_purchases(
-        candidates.purchases_elsewhere(pool, lines, table(spark, "products", {}))
-    )
-    assert rows_of(bought, "units", "buyers", "source_stores") == [(4, 2, "9,10,9300")]
+    bought = candidates.season_purchases(lines, table(spark, "products", {}))
+    assert rows_of(
+        candidates.pool_purchases(pool, bought), "units", "buyers", "source_stores"
+    ) == [(4, 2, "9,10,9300")]
+    assert rows_of(candidates.pool_buyers(candidates.purchases_elsewhere(pool, bought))) == [(5, 7, 4, 2)]
+
+
+def test_a_house_card_in_every_pool_costs_a_row_per_product_or_per_asked_product(spark):
+    stores, products = range(20), range(50)
+    pool = frame(spark, "store_id bigint, similar_member_id bigint", [(store, 1) for store in stores])
+    everything = [(1, store, product, 1) for store in stores for product in products]
+    bought = frame(spark, "member_id bigint, store_id bigint, product_id bigint, units bigint", everything)
+    assert candidates.purchases_elsewhere(pool, bought).count() == 2 * len(everything)
+
+    asked = frame(spark, "store_id bigint, product_id bigint", [(store, store) for store in stores])
+    elsewhere = candidates.purchases_elsewhere(pool, bought, asked)
+    assert elsewhere.count() == 2 * len(stores)
+    assert_same_rows(candidates.pool_demand(elsewhere), [(store, store, 19) for store in stores])
 
 
 def test_a_product_is_eligible_unless_received_or_held_in_quantity(spark):
@@ -44,11 +58,10 @@ def test_a_product_is_eligible_unless_received_or_held_in_quantity(spark):
 
 
 def test_tied_donors_stay_and_losing_offers_set_the_closest_donor(spark):
-    eligible = frame(spark, "store_id bigint, product_id bigint", [(1, 7)])
     similar = table(spark, "similar_stores", (1, 2, 5), (1, 2, 5), (1, 3, None), (1, 4, 9), (1, 5, 99))
     sold = [(2, 7, 104, 41, 6), (2, 8, 104, 41, 4), (3, 7, 104, 41, 6), (4, 7, 104, 41, 1)]
     units = frame(spark, "store_id bigint, product_id bigint, bu_no int, div_no int, units bigint", sold)
-    donors = candidates.best_donors(candidates.donor_offers(eligible, similar, units), units)
+    donors = candidates.best_donors(candidates.donor_offers(similar, units).where("product_id = 7"), units)
     assert_same_rows(donors, [(1, 7, 2, 5, 6, 9, 10, None), (1, 7, 3, None, 6, 9, 6, None)])
 
 

@@ -27,7 +27,7 @@ def results(request, spark, warehouse):
 
 @pytest.mark.parametrize("name", EXACT)
 def test_matches_definition(results, expected, name):
-    assert expected[name].num_rows > 0 or name == "near_identical_store_ranges"
+    assert expected[name].num_rows > 0
     assert_same_rows(results[name].result(), expected[name])
 
 
