@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from shelfsmith.functions.keys import group_name, parse_divisions
-from shelfsmith.jobs import elasticities, range_planning, scoring, tagging, upkeep, validation
+from shelfsmith.jobs import elasticities, follow_up, range_planning, scoring, tagging, upkeep, validation
 from shelfsmith.operators.ranges import store_ranges
 from shelfsmith.plans.history import HistoryPlan
 from shelfsmith.queries.catalog import QUERIES
@@ -48,6 +48,10 @@ class Commands:
         """Reconstruct weekly ranges and tag member purchases with them."""
         tagging.tag_member_purchases(self.warehouse, self.out, self.settings)
 
+    def append_purchases(self, first_week: int, last_week: int) -> None:
+        """Tag the purchases of further fiscal weeks, keeping all tags that were handed out."""
+        tagging.append_tagged_purchases(self.warehouse, self.out, first_week, last_week, self.settings)
+
     def export_elasticity_data(self, store: int | None) -> None:
         """Store and export weekly class demand beside prices."""
         elasticities.export_elasticity_data(self.warehouse, self.out, self.settings, store)
@@ -85,6 +89,20 @@ class Commands:
         """Score every store and division group anew, and count what changed."""
         scoring.rescore_chain(self.warehouse, self.out, self.settings).groupBy("change_type").count().show()
 
+    def export_results(self) -> None:
+        """Write the season's result files for buyers, without changing its decision table."""
+        follow_up.export_results(self.warehouse, self.out, self.settings)
+
+    def plan_transfers(self) -> None:
+        """Plan the transfers, orders and clearances that carry out the season's stored decisions."""
+        decisions = range_planning.season_table(self.spark, self.out, self.settings).read_existing()
+        follow_up.plan_transfers(self.warehouse, self.out, decisions, self.settings)
+
+    def backtest(self, day: date) -> None:
+        """Decide with what was known before DAY, and compare with the sales since."""
+        outcomes = follow_up.backtest(self.warehouse, day, self.settings)
+        outcomes.write.parquet(f"{self.out}/backtest_{self.settings.season.name}_{day}")
+
     def merge_load(self, start: date, end: date) -> None:
         """Merge the rows loaded from START until before END into the weekly sku fact."""
         upkeep.merge_into_fact(self.warehouse, self.out, start, end, self.settings)
@@ -158,6 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
     exclude = {**store, "nargs": "*", "default": scoring.EXCLUDED_STORES}
     add(Commands.validate)
     add(Commands.tag_purchases)
+    add(Commands.append_purchases, {"first_week": {"type": int}, "last_week": {"type": int}})
     add(Commands.export_elasticity_data, {"--store": store})
     add(Commands.widen_elasticity_data, {"--divisions": divisions})
     add(Commands.fit_elasticities, {"--divisions": divisions})
@@ -166,6 +185,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.score_store, {"store": store, "divisions": divisions, "unit": unit})
     add(Commands.score_stores, {"divisions": {**divisions, "nargs": "+"}, "unit": unit, "--exclude": exclude})
     add(Commands.score_chain)
+    add(Commands.export_results)
+    add(Commands.plan_transfers)
+    add(Commands.backtest, {"day": day})
     add(Commands.merge_load, {"start": day, "end": day})
     add(Commands.extend_dictionary, {"batch": {"help": "a new name for this extension"}})
     add(Commands.upsert_prices)

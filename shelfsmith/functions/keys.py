@@ -80,6 +80,11 @@ def group_name(divisions: Sequence[int]) -> str:
     return "_".join(map(str, sorted(divisions)))
 
 
+def group_of(division: int, joint_divisions: Sequence[Sequence[int]]) -> str:
+    """The name of one division's group, as ``division_group`` gives it."""
+    return group_name(next((group for group in joint_divisions if division in group), [division]))
+
+
 def in_divisions(divisions: str | None) -> Column:
     """Whether ``div_no`` is in a list written like ``41_43``. None means any division."""
     return F.lit(True) if divisions is None else F.col("div_no").isin(*parse_divisions(divisions))

@@ -1,28 +1,33 @@
 """The three elasticity jobs. They share an output folder; the later two read what the first wrote."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsmith.concurrency import together
-from shelfsmith.functions.keys import group_name, in_divisions, parse_divisions
+from shelfsmith.functions.keys import division_group, group_name, group_of, in_divisions, parse_divisions
 from shelfsmith.jobs.validation import quarantine_prices
 from shelfsmith.operators import elasticity
 from shelfsmith.plans.elasticity import ElasticityPlan
 from shelfsmith.plans.scope import Scope
 from shelfsmith.settings import DEFAULTS, Settings
+from shelfsmith.sources import files
 from shelfsmith.sources.csv_files import export_csv, read_csv
+from shelfsmith.sources.folded_log import ReplacingTable
 from shelfsmith.sources.schemas import ELASTICITY_DATA, ELASTICITY_PAIRS
-from shelfsmith.sources.stored_table import StoredTable
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.wide_csv import read_wide_tables, write_wide_tables
 
 # How a missing elasticity is written in the pair files.
 MISSING = "null"
+# A run without pairs may have no evidence, or may not have been fitted. These tell the two apart.
+_FITTED_SCOPE, _FITTED_STORES = "elasticity_pairs_csv/_scope.json", "elasticity_pairs_stores"
 
 
-def elasticity_table(spark: SparkSession, out: str) -> StoredTable:
+def elasticity_table(spark: SparkSession, out: str) -> ReplacingTable:
     """The stored elasticity data."""
-    return StoredTable.by_store(spark, f"{out}/elasticity_data", ELASTICITY_DATA)
+    return ReplacingTable(spark, f"{out}/elasticity_data", ELASTICITY_DATA, ["store_id"])
 
 
 def export_elasticity_data(
@@ -30,19 +35,14 @@ def export_elasticity_data(
 ) -> DataFrame:
     """Replace the stored elasticity data of some or all stores, and export the table as CSV.
 
-    Unreadable feed rows go to a quarantine. Returns the export as read back.
+    Returns the export as read back. The run for all stores also puts unreadable feed rows in a quarantine.
     """
     spark, scope = warehouse.spark, Scope(stores)
-    table = elasticity_table(spark, out)
-
-    def store_data() -> None:
-        data = ElasticityPlan(warehouse, settings, scope).data
-        if stores is None:
-            table.replace_all(data)
-        else:
-            table.replace_where(data, scope.store_ids(spark))
-
-    together(spark, store_data, lambda: quarantine_prices(warehouse, out))
+    table, data = elasticity_table(spark, out), ElasticityPlan(warehouse, settings, scope).data
+    if stores is None:
+        together(spark, lambda: table.replace_all(data), lambda: quarantine_prices(warehouse, out))
+    else:
+        table.replace_where(data, scope.store_ids(spark))
     return export_csv(table.read(), f"{out}/elasticity_data_csv", ELASTICITY_DATA)
 
 
@@ -59,11 +59,40 @@ def widen_elasticity_data(spark: SparkSession, out: str, divisions: str | None =
 def fit_elasticity_pairs(
     spark: SparkSession, out: str, settings: Settings = DEFAULTS, divisions: str | None = None
 ) -> DataFrame:
-    """Fit the stored elasticity data, replace the pair files and return them as read back."""
-    data = _one_group(elasticity_table(spark, out).read_existing(), divisions)
+    """Fit the stored elasticity data, replace the pair files and return them as read back.
+
+    The files note which stores and divisions they are about, for ``fitted_only``.
+    """
+    joint = settings.chain.joint_divisions if divisions is None else [parse_divisions(divisions)]
+    table = elasticity_table(spark, out)
+    data = table.read_existing().where(in_divisions(divisions)).withColumn("div_group", division_group(joint))
     fits = elasticity.best_windows(elasticity.impute_prices(data, settings), settings)
     pairs = elasticity.elasticity_pairs(elasticity.screen_classes(data, settings), fits)
-    return export_csv(pairs, f"{out}/elasticity_pairs_csv", ELASTICITY_PAIRS, MISSING)
+    exported = export_csv(pairs, f"{out}/elasticity_pairs_csv", ELASTICITY_PAIRS, MISSING)
+    if (stores := table.covered_keys()) is not None:
+        files.write_table(stores, f"{out}/{_FITTED_STORES}", replace=True)
+    scope = {"all_stores": stores is None, "divisions": divisions, "joint_divisions": joint}
+    files.write_json(spark, f"{out}/{_FITTED_SCOPE}", scope)
+    return exported
+
+
+def fitted_only(rows: DataFrame, out: str, settings: Settings) -> DataFrame:
+    """The rows whose ``store_id`` and ``div_no`` the pair files are about.
+
+    Any other run would seem to have no known class, and lose its whole range. Raises ``ValueError`` if the
+    fit grouped its divisions differently from ``settings``.
+    """
+    spark = rows.sparkSession
+    if not files.exists(spark, f"{out}/{_FITTED_SCOPE}"):
+        raise FileNotFoundError(f"no elasticities have been fitted in {out}")
+    scope = files.read_json(spark, f"{out}/{_FITTED_SCOPE}")
+    fitted, wanted = scope["joint_divisions"], settings.chain.joint_divisions
+    for division in chain(*fitted, *([] if scope["divisions"] else wanted)):
+        if (then := group_of(division, fitted)) != (now := group_of(division, wanted)):
+            raise ValueError(f"division {division} was fitted in the group {then}, but now belongs to {now}")
+    rows = rows.where(in_divisions(scope["divisions"]))
+    stores = None if scope["all_stores"] else spark.read.parquet(f"{out}/{_FITTED_STORES}")
+    return Scope(stores).of_stores(rows)
 
 
 def read_elasticity_pairs(spark: SparkSession, out: str) -> DataFrame:

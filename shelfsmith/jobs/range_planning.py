@@ -1,20 +1,21 @@
-"""The jobs that list each store's products and decide on them."""
+"""The jobs that list each store's products and decide on them. Every season has its own files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsmith.concurrency import together
-from shelfsmith.functions.keys import division_group, in_divisions
-from shelfsmith.jobs.elasticities import read_elasticity_pairs
+from shelfsmith.functions.keys import RUN, division_group
+from shelfsmith.jobs.elasticities import fitted_only, read_elasticity_pairs
 from shelfsmith.operators import valuation
+from shelfsmith.operators.candidates import PRODUCT_TEXTS
 from shelfsmith.plans.candidates import CandidatePlan
 from shelfsmith.plans.choice import ChoicePlan
 from shelfsmith.plans.scope import Scope
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources import files
 from shelfsmith.sources.csv_files import export_csv, read_csv
+from shelfsmith.sources.folded_log import ReplacingTable
 from shelfsmith.sources.schemas import RANGE_DECISIONS, STORE_PRODUCTS
-from shelfsmith.sources.stored_table import StoredTable
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.workspace import materialize
 
@@ -25,46 +26,73 @@ def export_store_products(
     settings: Settings = DEFAULTS,
     stores: int | DataFrame | None = None,
     replace: bool = False,
+    divisions: tuple[int, ...] | None = None,
 ) -> DataFrame:
     """Create the store product table, export it as CSV and return the export as read back.
 
     Unless ``replace`` is set, the job refuses to start if the table exists.
     """
-    path = f"{out}/store_products"
+    path = _products_path(out, settings)
     if not replace and files.exists(warehouse.spark, path):
         raise FileExistsError(f"{path} already exists")
-    rows = CandidatePlan(warehouse, settings, Scope(stores)).store_products
+    rows = CandidatePlan(warehouse, settings, Scope(stores, divisions)).store_products
     table = files.write_table(rows, path, replace)
-    return export_csv(table, f"{out}/store_products_csv", STORE_PRODUCTS)
+    return export_csv(table, f"{path}_csv", STORE_PRODUCTS)
 
 
 def decide_ranges(
-    spark: SparkSession, out: str, settings: Settings = DEFAULTS, divisions: str | None = None
-) -> DataFrame:
-    """Decide on the exported store products with the exported pairs, and write the decisions as CSV."""
-    products = _exported_products(spark, out).where(in_divisions(divisions))
-    valued = valuation.value_products(valuation.prepare_products(products, settings))
-    inputs = together(
-        spark,
-        lambda: materialize(valued, "valued"),
-        lambda: materialize(read_elasticity_pairs(spark, out), "pairs"),
+    spark: SparkSession, out: str, settings: Settings = DEFAULTS
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Decide on those exported store products that the exported pairs are about, and write that as CSV.
+
+    Returns the decisions as read back, the ``value_products`` behind them, and the runs that were decided.
+    """
+    source = f"{_products_path(out, settings)}_csv"
+    if not files.exists(spark, source):
+        raise FileNotFoundError(f"the store products of the season {settings.season.name} are not in {out}")
+    fitted = fitted_only(read_csv(spark, source, STORE_PRODUCTS), out, settings).drop(*PRODUCT_TEXTS)
+
+    def value() -> tuple[DataFrame, DataFrame]:
+        stored = materialize(fitted, "store_products")
+        prepared = valuation.prepare_products(stored, settings)
+        return stored, materialize(valuation.value_products(prepared), "valued")
+
+    (products, valued), pairs = together(
+        spark, value, lambda: materialize(read_elasticity_pairs(spark, out), "pairs")
     )
-    return export_csv(ChoicePlan(*inputs, settings).decisions, f"{out}/decisions_csv", RANGE_DECISIONS)
+    decisions = ChoicePlan(valued, pairs, settings).decisions
+    runs = products.select("store_id", division_group(settings.chain.joint_divisions).alias("div_group"))
+    path = f"{out}/decisions_{settings.season.name}_csv"
+    return export_csv(decisions, path, RANGE_DECISIONS), valued, runs.distinct()
 
 
 def optimize_store_ranges(spark: SparkSession, out: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run ``decide_ranges`` and put its runs into the season's table, whose other runs stay."""
-    decisions = decide_ranges(spark, out, settings)
-    group = division_group(settings.chain.joint_divisions).alias("div_group")
-    runs = _exported_products(spark, out).select("store_id", group).distinct()
-    season_table(spark, out, settings).replace_where(labelled(decisions, settings), runs)
+    decisions, _, runs = decide_ranges(spark, out, settings)
+    table = season_table(spark, out, settings)
+    refuse_regrouping(table, runs)
+    table.replace_where(labelled(decisions, settings), runs)
     return decisions
 
 
-def season_table(spark: SparkSession, out: str, settings: Settings = DEFAULTS) -> StoredTable:
+def season_table(spark: SparkSession, out: str, settings: Settings = DEFAULTS) -> ReplacingTable:
     """The table in which a season's ``labelled`` decisions accumulate."""
     schema = f"{RANGE_DECISIONS}, bu_no int, season string"
-    return StoredTable.by_store(spark, f"{out}/decisions_{settings.season.name}", schema)
+    return ReplacingTable(spark, f"{out}/decisions_{settings.season.name}", schema, RUN)
+
+
+def refuse_regrouping(table: ReplacingTable, runs: DataFrame) -> None:
+    """Raise ``ValueError`` if a run shares a division with a differently grouped run of its store.
+
+    Neither would replace the other, so the table would hold two decisions on one product.
+    """
+    stored = table.read().select("store_id", F.col("div_group").alias("stored")).distinct()
+    shared = F.arrays_overlap(F.split("div_group", "_"), F.split("stored", "_"))
+    if clash := runs.join(stored, "store_id").where(shared & (F.col("div_group") != F.col("stored"))).first():
+        raise ValueError(
+            f"the divisions {clash.div_group} overlap the stored group {clash.stored} of store "
+            f"{clash.store_id}; to regroup, score the whole chain or use another output folder"
+        )
 
 
 def labelled(decisions: DataFrame, settings: Settings, bu_no: int | None = None) -> DataFrame:
@@ -72,5 +100,5 @@ def labelled(decisions: DataFrame, settings: Settings, bu_no: int | None = None)
     return decisions.withColumns({"bu_no": F.lit(bu_no).cast("int"), "season": F.lit(settings.season.name)})
 
 
-def _exported_products(spark: SparkSession, out: str) -> DataFrame:
-    return read_csv(spark, f"{out}/store_products_csv", STORE_PRODUCTS)
+def _products_path(out: str, settings: Settings) -> str:
+    return f"{out}/store_products_{settings.season.name}"

@@ -1,5 +1,6 @@
 """Entry points that run every stage, from the source tables to the season's decision table."""
 
+import hashlib
 import math
 import re
 from collections.abc import Sequence
@@ -11,12 +12,20 @@ from pyspark.sql import functions as F
 from shelfsmith.concurrency import together
 from shelfsmith.functions.keys import group_name, parse_divisions
 from shelfsmith.jobs import elasticities
+from shelfsmith.jobs.follow_up import results_path, write_results
 from shelfsmith.jobs.progress import FINISHED, STARTED, ProgressLog
-from shelfsmith.jobs.range_planning import decide_ranges, export_store_products, labelled, season_table
+from shelfsmith.jobs.range_planning import (
+    decide_ranges,
+    export_store_products,
+    labelled,
+    refuse_regrouping,
+    season_table,
+)
 from shelfsmith.operators.reports import decision_changes
 from shelfsmith.plans.choice import ChoicePlan
 from shelfsmith.plans.scope import Scope
 from shelfsmith.settings import DEFAULTS, Settings
+from shelfsmith.sources import files
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.workspace import materialize
 
@@ -67,12 +76,14 @@ def score_store(
 ) -> DataFrame:
     """Score one store and return its rows of the season's table.
 
-    Every intermediate file is left for inspection in ``<out>/<store>_<unit>_<divisions>_<season>``.
+    Its result files and every intermediate one are left in ``<out>/<store>_<unit>_<divisions>_<season>``.
     """
     spark, store_id = warehouse.spark, parse_store(store)
     settings, scope = request.applied_to(settings), Scope(store_id)
     folder = f"{out}/{store_id}_{request.bu_no}_{request.div_group}_{settings.season.name}"
     stores, log = scope.store_ids(spark), request.log(spark, out, settings)
+    table = season_table(spark, out, settings)
+    refuse_regrouping(table, request.runs(stores))
 
     def fit_elasticities() -> None:
         elasticities.export_elasticity_data(warehouse, folder, settings, store_id)
@@ -80,12 +91,14 @@ def score_store(
         elasticities.fit_elasticity_pairs(spark, folder, settings, request.div_group)
 
     def list_products() -> None:
-        export_store_products(warehouse, folder, settings, store_id, replace=True)
+        export_store_products(
+            warehouse, folder, settings, store_id, replace=True, divisions=request.divisions
+        )
 
     log.record(STARTED, stores)
     together(spark, fit_elasticities, list_products)
-    decisions = decide_ranges(spark, folder, settings, request.div_group)
-    table = season_table(spark, out, settings)
+    decisions, valued, _ = decide_ranges(spark, folder, settings)
+    write_results(warehouse, folder, decisions, valued, settings)
     table.replace_where(labelled(decisions, settings, request.bu_no), request.runs(stores))
     log.record(FINISHED, stores)
     return scope.of_stores(table.read()).where(F.col("div_group") == request.div_group)
@@ -102,39 +115,58 @@ def score_stores(
     request: Request,
     settings: Settings = DEFAULTS,
     excluded: Sequence[int] = EXCLUDED_STORES,
-    stores_per_wave: int = 20_000,
+    stores_per_wave: int = 2_000,
 ) -> DataFrame:
     """Score the stores that the progress log does not show as finished; return the season's table.
 
-    The source tables are read once for all of them. Decisions are then recorded and logged in waves, so a
-    stop loses no finished wave, and repeating a wave replaces its rows.
+    The source tables are read once for all of them, into evidence that is kept in ``run_folder``. Decisions
+    are then recorded and logged in waves, and the result files come last. After a stop, neither complete
+    evidence nor a finished wave is computed again.
     """
     spark, settings = warehouse.spark, request.applied_to(settings)
     log, table = request.log(spark, out, settings), season_table(spark, out, settings)
-    pending = materialize(log.unfinished(stores_to_score(warehouse, excluded)), "pending")
+    listed = stores_to_score(warehouse, excluded)
+    folder, pending = together(
+        spark,
+        lambda: run_folder(out, request, settings, listed),
+        lambda: materialize(log.unfinished(listed), "pending"),
+    )
     if waves := math.ceil(pending.count() / stores_per_wave):
+        refuse_regrouping(table, request.runs(pending))
         log.record(STARTED, pending)
-        evidence = ChoicePlan.from_warehouse(warehouse, settings, Scope(pending, request.divisions))
+        evidence = ChoicePlan.from_warehouse(warehouse, settings, Scope(pending, request.divisions), folder)
         for wave in range(waves):
             in_wave = F.pmod(F.xxhash64("store_id"), F.lit(waves)) == wave
             stores = pending.where(in_wave)
-            plan = ChoicePlan(evidence.valued.where(in_wave), evidence.pairs.where(in_wave), settings)
+            # After a restart, the evidence also covers stores that have been finished since.
+            valued = Scope(stores).of_stores(evidence.valued.where(in_wave))
+            plan = ChoicePlan(valued, evidence.pairs.where(in_wave), settings)
             table.replace_where(labelled(plan.decisions, settings, request.bu_no), request.runs(stores))
             log.record(FINISHED, stores)
+    results = results_path(folder, settings)
+    if files.is_complete(spark, f"{folder}/valued") and not files.is_complete(spark, results):
+        write_results(warehouse, folder, table.read(), spark.read.parquet(f"{folder}/valued"), settings)
     return table.read()
 
 
+def run_folder(out: str, request: Request, settings: Settings, stores: DataFrame) -> str:
+    """The folder of a run over many stores. It is the same for the same stores and settings only."""
+    listing = stores.agg(F.count("*"), F.bit_xor(F.xxhash64("store_id"))).first()
+    digest = hashlib.sha256(repr((settings, *listing)).encode()).hexdigest()[:16]
+    return f"{out}/stores_{request.bu_no}_{request.div_group}_{settings.season.name}/{digest}"
+
+
 def score_chain(warehouse: Warehouse, out: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score every store and division group anew, replace the season's table and return it."""
-    table = season_table(warehouse.spark, out, settings)
-    table.replace_all(labelled(ChoicePlan.from_warehouse(warehouse, settings).decisions, settings))
+    """Score every store and division group anew; replace the season's table and result files."""
+    table, plan = season_table(warehouse.spark, out, settings), ChoicePlan.from_warehouse(warehouse, settings)
+    table.replace_all(labelled(plan.decisions, settings))
+    write_results(warehouse, out, table.read(), plan.valued, settings)
     return table.read()
 
 
 def rescore_chain(warehouse: Warehouse, out: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run ``score_chain`` and report the products whose stored kind or rank it changed."""
-    table = season_table(warehouse.spark, out, settings)
-    before = materialize(table.read().select("store_id", "product_id", "kind", "pick_rank"), "before")
+    before = season_table(warehouse.spark, out, settings).read()
     return decision_changes(before, score_chain(warehouse, out, settings))
 
 

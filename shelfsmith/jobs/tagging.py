@@ -3,32 +3,41 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfsmith.concurrency import together
+from shelfsmith.jobs.upkeep import extend_dictionary
 from shelfsmith.operators.ranges import store_ranges
 from shelfsmith.plans.history import HistoryPlan
 from shelfsmith.settings import DEFAULTS, Settings
+from shelfsmith.sources.batch_log import BatchLog, refuse_overlap
 from shelfsmith.sources.files import write_once
+from shelfsmith.sources.schemas import TAGGED_PURCHASES
 from shelfsmith.sources.warehouse import Warehouse
 
+# Later than any fiscal week.
+LAST_WEEK = 999999
+
 
 def tag_member_purchases(warehouse: Warehouse, out: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write every stage as a table under ``out`` and return the tagged purchases.
 
-    Tables that are already complete are kept, so a stopped run goes on where it was. For new data or new
-    settings, use a new folder.
+    Tables that are already complete are kept, so a stopped run goes on where it was. For new settings, use a
+    new folder. For weeks that arrive over time, use ``append_tagged_purchases``, which never renumbers.
     """
     spark, plan = warehouse.spark, HistoryPlan(warehouse, settings)
 
     def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return write_once(spark, f"{out}/{name}", build)
 
+    plan.stock, plan.receipts = together(
+        spark,
+        lambda: stored("weekly_stock", lambda: plan.stock),
+        lambda: stored("weekly_receipts", lambda: plan.receipts),
+    )
+    plan.divisions = plan.stock.select("div_no").distinct()
+
     def trace_ranges() -> None:
-        plan.stock, plan.receipts = together(
-            spark,
-            lambda: stored("weekly_stock", lambda: plan.stock),
-            lambda: stored("weekly_receipts", lambda: plan.receipts),
-        )
         plan.fact = stored("weekly_sku_fact", lambda: plan.fact)
         plan.ranges = stored("store_ranges", lambda: store_ranges(plan.carried))
         plan.dictionary = stored("range_dictionary", lambda: plan.dictionary)
@@ -40,6 +49,30 @@ def tag_member_purchases(warehouse: Warehouse, out: str, settings: Settings = DE
     return stored("tagged_purchases", lambda: plan.tagged)
 
 
+def append_tagged_purchases(
+    warehouse: Warehouse, out: str, first_week: int, last_week: int, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Tag the purchases of some fiscal weeks from the growing dictionary; return all runs' purchases.
+
+    The weeks' unseen ranges are numbered on from the stored ones, so earlier purchases keep their tags.
+    ``run_no`` counts the runs. Repeating a run finishes it or changes nothing; overlapping ones are refused.
+    """
+    if not 0 <= first_week <= last_week <= LAST_WEEK:
+        raise ValueError(f"{first_week} to {last_week} is no span of fiscal weeks")
+    batch, plan = f"{first_week:06d}_{last_week:06d}", HistoryPlan(warehouse, settings)
+    log = BatchLog(warehouse.spark, f"{out}/growing_purchases", TAGGED_PURCHASES)
+    refuse_overlap(batch, log.batches(), end_included=True)
+    in_weeks, run_no = F.col("fiscal_week").between(first_week, last_week), len(log.batches()) + 1
+
+    def tag() -> DataFrame:
+        plan.fact, plan.purchases = plan.fact.where(in_weeks), plan.purchases.where(in_weeks)
+        plan.dictionary = extend_dictionary(plan.ranges, out, batch)
+        return plan.tagged.withColumn("run_no", F.lit(run_no))
+
+    log.add(batch, tag)
+    return log.read()
+
+
 def read_range_tags(spark: SparkSession, out: str) -> DataFrame:
     """The range tags that ``tag_member_purchases`` stored."""
     return spark.read.parquet(f"{out}/range_tags")

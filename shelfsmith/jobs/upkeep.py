@@ -14,7 +14,8 @@ from shelfsmith.operators import prices, ranges
 from shelfsmith.operators.joins import add_up
 from shelfsmith.plans.history import HistoryPlan
 from shelfsmith.settings import DEFAULTS, Settings
-from shelfsmith.sources.batch_log import BatchLog
+from shelfsmith.sources.batch_log import BatchLog, refuse_overlap
+from shelfsmith.sources.folded_log import FoldedLog
 from shelfsmith.sources.schemas import CURRENT_PRICES, RANGE_DICTIONARY, WEEKLY_FACT
 from shelfsmith.sources.stored_table import StoredTable
 from shelfsmith.sources.warehouse import Warehouse
@@ -23,7 +24,7 @@ from shelfsmith.sources.workspace import materialize
 
 def fact_table(spark: SparkSession, out: str) -> StoredTable:
     """The maintained weekly sku fact."""
-    return StoredTable.by_week(spark, f"{out}/current_sku_fact", WEEKLY_FACT)
+    return StoredTable(spark, f"{out}/current_sku_fact", WEEKLY_FACT)
 
 
 def merge_into_fact(
@@ -43,7 +44,7 @@ def merge_into_fact(
     plan = HistoryPlan(warehouse.loaded_between(start, end), settings)
     summaries = {"stock": plan.stock_counts, "sold": plan.sold, "receipts": plan.dated_receipts}
     logs = {name: BatchLog(spark, f"{out}/loaded_{name}", rows.schema) for name, rows in summaries.items()}
-    _refuse_overlap(batch, {other for log in logs.values() for other in log.batches()})
+    refuse_overlap(batch, (other for log in logs.values() for other in log.batches()), end_included=False)
 
     def summarise(name: str) -> list[int]:
         # Sorted by week, the files' statistics let later loads skip the weeks that they do not touch.
@@ -68,14 +69,14 @@ def backfill_fact(
     return fact_table(warehouse.spark, out).read()
 
 
-def price_table(spark: SparkSession, out: str) -> StoredTable:
+def price_table(spark: SparkSession, out: str) -> FoldedLog:
     """The newest price of every store and sku."""
-    return StoredTable.by_store(spark, f"{out}/current_prices", CURRENT_PRICES)
+    return FoldedLog(spark, f"{out}/current_prices", CURRENT_PRICES, prices.newest_prices)
 
 
 def upsert_prices(accepted: DataFrame, out: str, batch: str) -> None:
     """Merge one load of ``accepted_prices`` into the current prices, unless ``batch`` already is."""
-    price_table(accepted.sparkSession, out).merge(batch, accepted, prices.newest_prices)
+    price_table(accepted.sparkSession, out).add(batch, prices.newest_prices(accepted))
 
 
 def backfill_prices(warehouse: Warehouse, out: str) -> DataFrame:
@@ -101,11 +102,3 @@ def extend_dictionary(store_ranges: DataFrame, out: str, batch: str) -> DataFram
     known = log.read(without=batch)
     added = log.add(batch, lambda: ranges.new_dictionary_entries(store_ranges, known))
     return known.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
-
-
-def _refuse_overlap(batch: str, merged: set[str]) -> None:
-    start, end = batch.split("_")
-    for other in merged - {batch}:
-        other_start, other_end = other.split("_")
-        if start < other_end and other_start < end:
-            raise ValueError(f"the load {batch} overlaps the load {other}, whose rows would count twice")

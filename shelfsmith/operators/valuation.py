@@ -62,15 +62,15 @@ def value_products(prepared: DataFrame) -> DataFrame:
     """Add ``price``, ``potential_units`` and ``potential_profit``; weak products get none.
 
     A product that nearly sold out could have sold more, so units are scaled by e^(2 * sell-through) - 1.
-    Missing prices and sell-throughs are filled from the run's existing products.
+    Missing prices and sell-throughs are filled from the run's existing products; ``own_sell_through`` stays
+    as measured.
     """
     competes = F.col("kind") != WEAK
     price = F.coalesce("paid_price", F.col("list_price") * F.col("mean_price_share"))
     sell_through = F.coalesce("sell_through", "mean_sell_through")
     return (
-        prepared.withColumns(
-            {"price": F.when(competes, price), "sell_through": F.when(competes, sell_through)}
-        )
+        prepared.withColumn("own_sell_through", F.col("sell_through"))
+        .withColumns({"price": F.when(competes, price), "sell_through": F.when(competes, sell_through)})
         .withColumn("potential_units", F.col("units") * F.expm1(2 * F.col("sell_through")))
         .withColumn("potential_profit", F.col("potential_units") * (F.col("price") - F.col("unit_cost")))
     )

@@ -1,5 +1,6 @@
 """From candidate products and class factors to range decisions."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,6 +12,7 @@ from shelfsmith.plans.candidates import CandidatePlan
 from shelfsmith.plans.elasticity import ElasticityPlan
 from shelfsmith.plans.scope import WHOLE_CHAIN, Scope
 from shelfsmith.settings import DEFAULTS, Settings
+from shelfsmith.sources.files import write_once
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.workspace import materialize
 
@@ -25,15 +27,27 @@ class ChoicePlan:
 
     @classmethod
     def from_warehouse(
-        cls, warehouse: Warehouse, settings: Settings = DEFAULTS, scope: Scope = WHOLE_CHAIN
+        cls,
+        warehouse: Warehouse,
+        settings: Settings = DEFAULTS,
+        scope: Scope = WHOLE_CHAIN,
+        folder: str | None = None,
     ) -> "ChoicePlan":
-        """Compute both inputs, which do not depend on each other, from the source tables."""
+        """Compute both inputs, which do not depend on each other, from the source tables.
+
+        With a ``folder`` they are kept there, and one that is already complete is not computed again.
+        """
+        spark = warehouse.spark
         products = CandidatePlan(warehouse, settings, scope)
         classes = ElasticityPlan(warehouse, settings, scope)
+
+        def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+            return write_once(spark, f"{folder}/{name}", build) if folder else materialize(build(), name)
+
         valued, pairs = together(
-            warehouse.spark,
-            lambda: materialize(valuation.value_products(products.prepared), "valued"),
-            lambda: materialize(classes.pairs, "pairs"),
+            spark,
+            lambda: stored("valued", lambda: valuation.value_products(products.prepared)),
+            lambda: stored("pairs", lambda: classes.pairs),
         )
         return cls(valued, pairs, settings)
 

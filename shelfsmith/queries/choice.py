@@ -1,20 +1,19 @@
 """Queries on the choice of each store's range, up to the whole scoring runs."""
 
-from dataclasses import replace
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsmith.concurrency import together
 from shelfsmith.functions.keys import STORE_PRODUCT
-from shelfsmith.jobs import elasticities, range_planning, scoring
+from shelfsmith.jobs import elasticities, follow_up, range_planning, scoring
 from shelfsmith.operators import choice, reports, valuation
 from shelfsmith.plans.candidates import CandidatePlan
 from shelfsmith.plans.choice import ChoicePlan
 from shelfsmith.plans.elasticity import ElasticityPlan
-from shelfsmith.settings import BASICS, DEFAULTS, SPRING_SUMMER
+from shelfsmith.settings import DEFAULTS, SEASONS
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.workspace import materialize, new_folder
 
@@ -105,7 +104,7 @@ def score_all_stores(spark: SparkSession, folder: str) -> DataFrame:
 def score_other_seasons(spark: SparkSession, folder: str) -> DataFrame:
     """Score all stores for spring and summer and for basics; both seasons' tables together."""
     score = partial(scoring.score_chain, Warehouse(spark, folder), new_folder(spark, "scoring"))
-    seasons = (replace(DEFAULTS, season=season) for season in (SPRING_SUMMER, BASICS))
+    seasons = map(DEFAULTS.for_season, ("ss", "basic"))
     spring_summer, basics = together(spark, *(partial(score, settings) for settings in seasons))
     return spring_summer.unionByName(basics).select(_SCORED)
 
@@ -117,6 +116,24 @@ def rescore_after_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.rescore_chain(warehouse, out)
 
 
+def export_range_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every season's result files, with each decision's product, donor and valuation; as read back."""
+    export = partial(follow_up.export_results, Warehouse(spark, folder), new_folder(spark, "results"))
+    exports = together(spark, *(partial(export, DEFAULTS.for_season(name)) for name in SEASONS))
+    return reduce(DataFrame.unionByName, exports)
+
+
+def plan_range_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """The transfers between stores, orders and clearances that carry out the range decisions."""
+    decisions = _plan(spark, folder).decisions
+    return follow_up.plan_transfers(Warehouse(spark, folder), new_folder(spark, "transfers"), decisions)
+
+
+def backtest_range_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """What the products kept, added or dropped with the data of 1 December 2017 went on to sell."""
+    return follow_up.backtest(Warehouse(spark, folder), FIRST_SCORING_DAY)
+
+
 def range_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How each proposed range differs from the current one in products, revenue and margin."""
     return reports.range_change_summary(_plan(spark, folder).decisions)

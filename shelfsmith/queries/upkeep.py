@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsmith.jobs import upkeep, validation
+from shelfsmith.jobs import tagging, upkeep, validation
 from shelfsmith.operators import quality
 from shelfsmith.plans.history import HistoryPlan
 from shelfsmith.sources.warehouse import Warehouse
@@ -58,3 +58,10 @@ def extend_range_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     late = ranges.where(F.array_max("fiscal_weeks") > END_OF_FIRST_HALF)
     upkeep.extend_dictionary(early, out, "first_half")
     return upkeep.extend_dictionary(late, out, "later_weeks")
+
+
+def append_tagged_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag the purchases of the year's first half, then append the later ones without changing a tag."""
+    warehouse, out = Warehouse(spark, folder), new_folder(spark, "upkeep")
+    tagging.append_tagged_purchases(warehouse, out, 0, END_OF_FIRST_HALF)
+    return tagging.append_tagged_purchases(warehouse, out, END_OF_FIRST_HALF + 1, tagging.LAST_WEEK)

@@ -1,7 +1,7 @@
 """Append-only Parquet tables to which a named batch is added exactly once."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,11 @@ class BatchLog:
 
     def read(self, without: str | None = None) -> DataFrame:
         """The rows of all committed batches, or of all but one."""
-        folders = [f"{self.path}/batch={name}" for name in self.batches() if name != without]
+        return self.read_batches([name for name in self.batches() if name != without])
+
+    def read_batches(self, names: list[str]) -> DataFrame:
+        """The rows of some committed batches."""
+        folders = [f"{self.path}/batch={name}" for name in names]
         if not folders:
             return files.no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
@@ -40,3 +44,11 @@ def checked_name(batch: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", batch):
         raise ValueError(f"a batch name has only letters, digits, '_' and '-', unlike {batch!r}")
     return batch
+
+
+def refuse_overlap(batch: str, others: Iterable[str], end_included: bool) -> None:
+    """Raise if the span of a batch named ``<start>_<end>`` overlaps that of a different batch."""
+    for other in set(others) - {batch}:
+        starts, ends = zip(batch.split("_"), other.split("_"))
+        if max(starts) < min(ends) or (end_included and max(starts) == min(ends)):
+            raise ValueError(f"the batch {batch} overlaps the batch {other}, whose rows would count twice")

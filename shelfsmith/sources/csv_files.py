@@ -19,9 +19,12 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, path: str, null_text: str = "") -> None:
-    """Replace the CSV export at ``path``. Null is written as ``null_text``, empty text as ``""``."""
-    options = {**_DIALECT, "nullValue": null_text, "maxRecordsPerFile": _ROWS_PER_FILE}
+def write_csv(rows: DataFrame, path: str, null_text: str = "", rows_per_file: int = _ROWS_PER_FILE) -> None:
+    """Replace the CSV export at ``path``. Null is written as ``null_text``, empty text as ``""``.
+
+    With ``rows_per_file`` 0, the rows of a partition stay in one file.
+    """
+    options = {**_DIALECT, "nullValue": null_text, "maxRecordsPerFile": rows_per_file}
     rows.write.mode("overwrite").options(**options).csv(path)
 
 
@@ -35,7 +38,9 @@ def read_csv(spark: SparkSession, path: str, schema: str, null_text: str = "") -
     return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
-def export_csv(rows: DataFrame, path: str, schema: str, null_text: str = "") -> DataFrame:
+def export_csv(
+    rows: DataFrame, path: str, schema: str, null_text: str = "", rows_per_file: int = _ROWS_PER_FILE
+) -> DataFrame:
     """Write the columns of ``schema`` as CSV and return the rows as read back."""
-    write_csv(rows.select(column_names(schema)), path, null_text)
+    write_csv(rows.select(column_names(schema)), path, null_text, rows_per_file)
     return read_csv(rows.sparkSession, path, schema, null_text)

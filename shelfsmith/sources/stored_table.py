@@ -1,25 +1,22 @@
-"""Partitioned Parquet tables that jobs keep current, rewriting only the partitions that change."""
+"""Parquet tables by week that jobs keep current, rewriting only the weeks that change."""
 
-import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsmith.sources import files
 from shelfsmith.sources.batch_log import checked_name
 from shelfsmith.sources.schemas import column_names
+from shelfsmith.sources.workspace import temporarily
 
-# The Spark setting for the number of store buckets of a new table.
-BUCKETS_SETTING = "spark.shelfsmith.storeBuckets"
-_BUCKET_COLUMN = "store_bucket_of_"
 _TOMBSTONE = "is_tombstone"
 
 
 @dataclass(frozen=True, eq=False)
 class StoredTable:
-    """A Parquet table, partitioned by week or by store bucket, with one writer at a time.
+    """A Parquet table, partitioned by a week column that is never null, with one writer at a time.
 
     Changes go through dynamic partition overwrite. That cannot empty a partition, so a partition that
     loses all its rows is left with one row flagged ``is_tombstone``, which ``read`` skips.
@@ -32,22 +29,7 @@ class StoredTable:
     spark: SparkSession
     path: str
     schema: str
-    partition: str
-    partition_value: Column
-
-    @classmethod
-    def by_week(cls, spark: SparkSession, path: str, schema: str, week: str = "fiscal_week") -> "StoredTable":
-        """A table with one partition per value of a week column that is never null."""
-        return cls(spark, path, schema, week, F.col(week))
-
-    @classmethod
-    def by_store(cls, spark: SparkSession, path: str, schema: str) -> "StoredTable":
-        """A table partitioned by a hash of ``store_id``. It keeps the bucket count that it began with."""
-        stored = (name.partition("=")[0] for name in files.children(spark, path))
-        if_new = _BUCKET_COLUMN + spark.conf.get(BUCKETS_SETTING, "8")
-        column = next((name for name in stored if name.startswith(_BUCKET_COLUMN)), if_new)
-        buckets = F.lit(int(column.removeprefix(_BUCKET_COLUMN)))
-        return cls(spark, path, schema, column, F.pmod(F.hash(F.col("store_id").cast("bigint")), buckets))
+    partition: str = "fiscal_week"
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
@@ -68,42 +50,26 @@ class StoredTable:
         return self.read()
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions into which ``rows`` fall: a list bounded by the calendar or the bucket count."""
-        return rows.agg(F.collect_set(self.partition_value)).first()[0]
-
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be read from this table, its whole content."""
-        self._finish_stopped_change()
-        self._overwrite(rows, self._stored_partitions())
+        """The partitions into which ``rows`` fall: a list bounded by the calendar."""
+        return rows.agg(F.collect_set(self.partition)).first()[0]
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> None:
         """Make ``rows``, which must not be read from this table, the whole content of ``partitions``."""
         self._finish_stopped_change()
         self._overwrite(rows, partitions)
 
-    def replace_where(self, rows: DataFrame, scope: DataFrame) -> None:
-        """Replace by ``rows`` all stored rows that match a row of ``scope`` in the columns of ``scope``.
-
-        ``scope`` must have the column that the table is partitioned by, and cover ``rows``. A key that is
-        in scope but not in ``rows`` disappears from the table.
-        """
-        self._finish_stopped_change()
-        if touched := self._stored_partitions_of(scope):
-            others = self.read(touched).join(scope, scope.columns, "left_anti")
-            self._stage_and_publish(uuid.uuid4().hex, others.union(rows.select(others.columns)), touched)
-        else:
-            self._overwrite(rows, touched)
-
     def merge(self, batch: str, delta: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold ``delta`` into the table, exactly once per ``batch`` name.
 
         ``combine`` receives the stored rows of the touched partitions together with ``delta`` and
         reduces them to one row per key.
         """
-        if not self.is_applied(batch):
-            touched = self._stored_partitions_of(delta)
+        if self.is_applied(batch):
+            return
+        with temporarily(delta, "delta") as rows:
+            touched = self._stored_partitions_of(rows)
             stored = self.read(touched)
-            self._stage_and_publish(batch, combine(stored.union(delta.select(stored.columns))), touched)
+            self._stage_and_publish(batch, combine(stored.union(rows.select(stored.columns))), touched)
 
     def is_applied(self, batch: str) -> bool:
         """Whether a batch is in the table, once any stopped change has been finished."""
@@ -152,7 +118,6 @@ class StoredTable:
         folders = {value: self._folder(value) for value in self._stored_partitions().intersection(replaced)}
         old_files = {value: files.any_file(self.spark, folder) for value, folder in folders.items()}
         placed = rows.select(*column_names(self.schema), F.lit(False).alias(_TOMBSTONE))
-        placed = placed.withColumn(self.partition, self.partition_value)
         self._write(placed.hint("rebalance", self.partition))
 
         # A partition that still has an old file has received no rows.

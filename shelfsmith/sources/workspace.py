@@ -1,6 +1,8 @@
 """Working space in the folder that the cluster shares, named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +35,13 @@ def materialize(rows: DataFrame, label: str, **options: int | str) -> DataFrame:
     stored = write_table(rows, folder.path, **options)
     folder.remove_at_exit()
     return stored
+
+
+@contextmanager
+def temporarily(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table lasts only as long as the block."""
+    folder = OwnFolder(rows.sparkSession, shared_root(rows.sparkSession), label)
+    try:
+        yield write_table(rows, folder.path)
+    finally:
+        folder.remove()

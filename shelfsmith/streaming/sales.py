@@ -19,7 +19,7 @@ CLASS_DEMAND = """
 
 def maintain_units_sold(lines: DataFrame, out: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Weekly lines and units per store and sku. A late line corrects its own week, however old."""
-    table = StoredTable.by_week(lines.sparkSession, f"{out}/units_sold", UNITS_SOLD)
+    table = StoredTable(lines.sparkSession, f"{out}/units_sold", UNITS_SOLD)
     combine = partial(add_up, measures=["line_count", "sold_units"])
 
     def apply(load: DataFrame, batch: str) -> None:
@@ -33,7 +33,7 @@ def maintain_class_demand(
     lines: DataFrame, warehouse: Warehouse, out: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every store's weekly class demand, pooled over its similar stores."""
-    table = StoredTable.by_week(lines.sparkSession, f"{out}/class_demand", CLASS_DEMAND, "cal_week")
+    table = StoredTable(lines.sparkSession, f"{out}/class_demand", CLASS_DEMAND, "cal_week")
     products, similar_stores = warehouse["products"], warehouse["similar_stores"]
 
     def apply(load: DataFrame, batch: str) -> None:

@@ -10,6 +10,7 @@ from shelfsmith.operators.joins import add_up
 from shelfsmith.operators.masters import fiscal_weeks
 from shelfsmith.operators.weekly_fact import RECEIPT
 from shelfsmith.sources.batch_log import BatchLog
+from shelfsmith.sources.folded_log import FoldedLog
 from shelfsmith.sources.stored_table import StoredTable
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.streaming.loads import for_each_load
@@ -52,10 +53,10 @@ def append_distinct_receipts(receipts: DataFrame, warehouse: Warehouse, out: str
 
 def maintain_latest_on_hand(stock_rows: DataFrame, out: str) -> DataFrame:
     """The latest known stock of every product in every store."""
-    table = StoredTable.by_store(stock_rows.sparkSession, f"{out}/latest_on_hand", LATEST_ON_HAND)
+    table = FoldedLog(stock_rows.sparkSession, f"{out}/latest_on_hand", LATEST_ON_HAND, stock.latest_on_hand)
 
     def apply(load: DataFrame, batch: str) -> None:
-        table.merge(batch, stock.on_hand_rows(load), stock.latest_on_hand)
+        table.add(batch, stock.latest_on_hand(stock.on_hand_rows(load)))
 
     for_each_load(stock_rows, f"{out}/checkpoints/latest_on_hand", apply)
     return table.read()
@@ -68,8 +69,8 @@ def maintain_stocked_ranges(stock_rows: DataFrame, warehouse: Warehouse, out: st
     the fingerprints of the weeks that a load touches are derived from them afresh.
     """
     spark = stock_rows.sparkSession
-    balances = StoredTable.by_week(spark, f"{out}/sku_balances", SKU_BALANCES)
-    table = StoredTable.by_week(spark, f"{out}/stocked_ranges", STOCKED_RANGES)
+    balances = StoredTable(spark, f"{out}/sku_balances", SKU_BALANCES)
+    table = StoredTable(spark, f"{out}/stocked_ranges", STOCKED_RANGES)
 
     def apply(load: DataFrame, batch: str) -> None:
         balances.merge(batch, stock.sku_balances(load), partial(add_up, measures=["units"]))

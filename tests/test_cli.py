@@ -18,6 +18,10 @@ def test_the_stages_run_one_by_one_with_settings_from_a_file(spark, run, expecte
     picks = range_planning.season_table(spark, out).read().where("pick_rank > 0")
     columns = ("store_id", "product_id", "pick_rank")
     assert rows_of(picks, *columns) == rows_of(expected["seed_only_range_choice"], *columns)
+    for _ in range(2):
+        run("plan-transfers")
+    moves = rows_of(spark.read.parquet(f"{out}/transfers_fw"), "product_id", "from_store_id", "to_store_id")
+    assert 0 < len(moves) == len(set(moves))
 
 
 def test_loads_are_merged_and_their_ranges_numbered(spark, run, expected, out):
@@ -40,7 +44,9 @@ def test_a_query_is_written_as_a_table(spark, run, expected, out):
     assert_same_rows(spark.read.parquet(f"{out}/product_seasons"), expected["product_seasons"])
 
 
-@pytest.mark.parametrize("arguments", ["fit-elasticities", "extend-dictionary first"])
+@pytest.mark.parametrize(
+    "arguments", ["fit-elasticities", "extend-dictionary first", "optimize", "plan-transfers"]
+)
 def test_a_stage_refuses_to_run_before_the_one_that_feeds_it(run, arguments):
     with pytest.raises(FileNotFoundError):
         run(*arguments.split())

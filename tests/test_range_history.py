@@ -139,3 +139,28 @@ def test_a_stopped_tagging_job_goes_on_from_its_complete_tables(warehouse, expec
     assert {"weekly_stock", "weekly_receipts", "weekly_sku_fact"} < {path.parent.name for path in written}
     assert_same_rows(tagging.tag_member_purchases(warehouse, out), expected["tag_member_purchases"])
     assert written < data_files(out)
+
+
+def test_appended_weeks_leave_earlier_purchases_and_their_tags_alone(spark, out):
+    # Product 10 joins the shelf in the later week, and the new range sorts before the old one.
+    later = {"fiscal_week": 201720}
+    warehouse = small_warehouse(
+        spark,
+        products=[{}, {"product_id": 10}],
+        product_attrs=[{}, {"product_ref": "10"}],
+        sku_hier=[{}, {"sku_id": 10001}],
+        weekly_stock=[{}, later, later | {"sku_id": 10001}],
+        pos_lines=[{}, later],
+    )
+
+    def append(first, last):
+        return rows_of(tagging.append_tagged_purchases(warehouse, out, first, last), "run_no", "type_tag")
+
+    assert append(0, 201719) == [(1, "prd_41_Top_fall_current_1")]
+    written = data_files(out)
+    with stopped_at(tagging, "extend_dictionary", after=True):
+        append(201720, 201730)
+    both = [(1, "prd_41_Top_fall_current_1"), (2, "prd_41_Top_fall_current_2")]
+    assert append(201720, 201730) == append(0, 201719) == both and written < data_files(out)
+    with pytest.raises(ValueError, match="overlaps"):
+        append(201730, 201740)

@@ -6,9 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shelfsmith.jobs import range_planning, scoring
+from shelfsmith import Warehouse
+from shelfsmith.jobs import elasticities, range_planning, scoring
 from shelfsmith.settings import DEFAULTS, SEASONS
-from shelfsmith.sources.stored_table import StoredTable
+from shelfsmith.sources.csv_files import read_csv
+from shelfsmith.sources.folded_log import ReplacingTable
+from shelfsmith.sources.schemas import RANGE_RESULTS
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import Expected
 from tests.support.faults import data_files, stopped_at
@@ -33,28 +36,67 @@ def test_scoring_a_store_twice_leaves_its_rows_once_and_its_files_behind(spark,
     assert scoring.score_store(warehouse, out, 123456, TOPS).count() == 0
 
     assert range_planning.season_table(spark, out).read().count() == wanted.num_rows
-    exports = {"elasticity_data", "elasticity_wide", "elasticity_pairs", "store_products", "decisions"}
+    exports = {"elasticity_data", "elasticity_wide", "elasticity_pairs", "store_products_fw", "decisions_fw"}
     assert all(any(Path(out, f"{store}_104_41_43_fw", f"{name}_csv").rglob("*.csv")) for name in exports)
+    results = read_csv(spark, f"{out}/{store}_104_41_43_fw/results_fw_csv", RANGE_RESULTS).drop("season")
+    own_results = f"FROM season_results WHERE store_id = {store} AND div_group = '41_43'"
+    assert_same_rows(results, expected.sql(own_results, uses=["season_results"]))
+    with pytest.raises(ValueError, match="overlap the stored group 41_43"):
+        scoring.score_store(warehouse, out, store, scoring.Request.parse("41", 104))
+    with pytest.raises(ValueError, match="overlap the stored group 41_43"):
+        scoring.score_stores(warehouse, out, scoring.Request.parse("38_43", 104), excluded=())
     log = spark.read.parquet(f"{out}/progress").where(F.col("store_id") == store)
     assert [event for _, event in rows_of(log, "logged_at", "event")] == ["started", "finished"] * 2
 
 
 def test_a_stopped_run_finishes_the_remaining_stores(spark, warehouse, expected, out):
-    def run():
-        return scoring.score_stores(warehouse, out, scoring.Request.parse("38", 103), stores_per_wave=6)
+    def run(source):
+        return scoring.score_stores(source, out, scoring.Request.parse("38", 103), stores_per_wave=6)
 
     def finished():
         return Counter(rows_of(spark.read.parquet(f"{out}/progress").where("event = 'finished'"), "store_id"))
 
     stores, wanted = Counter(rows_of(scoring.stores_to_score(warehouse))), expected["score_all_stores"]
-    with stopped_at(StoredTable, "replace_where", call=2, after=True):
-        run()
+    with stopped_at(ReplacingTable, "replace_where"):
+        run(warehouse)
+    masters_only = Warehouse(
+        spark, f"{out}/nowhere", {name: warehouse[name] for name in ("stores", "products")}
+    )
+    with stopped_at(ReplacingTable, "replace_where", call=2, after=True):
+        run(masters_only)
     assert Counter() < finished() < stores
-    assert_same_rows(run().select(wanted.column_names), wanted)
+    assert_same_rows(run(masters_only).select(wanted.column_names), wanted)
     assert finished() == stores
+    results = read_csv(spark, f"{out}/stores_103_38_fw/*/results_fw_csv", RANGE_RESULTS)
+    assert rows_of(
+        results, "store_id", "product_id", "decision"
+    ) == rows_of(wanted, "store_id", "product_id", "decision")
 
     written = data_files(out)
-    assert run().count() == wanted.num_rows and data_files(out) == written
+    assert run(masters_only).count() == wanted.num_rows and data_files(out) == written
+
+
+def test_stages_that_share_a_folder_never_spoil_other_runs_or_seasons(spark, warehouse, expected, out):
+    def optimized():
+        range_planning.optimize_store_ranges(spark, out)
+        return range_planning.season_table(spark, out).read().drop("bu_no", "season")
+
+    everything, store = expected["optimize_store_ranges"], expected["score_one_store"]["store_id"][0].as_py()
+    range_planning.export_store_products(warehouse, out)
+    elasticities.export_elasticity_data(warehouse, out, stores=store)
+    elasticities.fit_elasticity_pairs(spark, out)
+    assert_same_rows(optimized(), expected.sql(f"FROM optimize_store_ranges WHERE store_id = {store}"))
+
+    elasticities.export_elasticity_data(warehouse, out)
+    for divisions in (None, "41_43"):
+        elasticities.fit_elasticity_pairs(spark, out, divisions=divisions)
+        assert_same_rows(optimized(), everything)
+
+    with pytest.raises(FileNotFoundError, match="season ss"):
+        range_planning.optimize_store_ranges(spark, out, DEFAULTS.for_season("ss"))
+    elasticities.fit_elasticity_pairs(spark, out, divisions="41")
+    with pytest.raises(ValueError, match="fitted in the group 41, but now belongs to 41_43"):
+        optimized()
 
 
 def test_rescoring_replaces_the_table_and_reports_the_changes(spark, warehouse, expected, out):
@@ -81,7 +123,7 @@ def test_rescoring_replaces_the_table_and_reports_the_changes(spark, warehouse,
 @pytest.mark.parametrize("name", ["ss", "basic"])
 def test_another_season_decides_on_its_own_products_in_its_own_table(warehouse, out, name):
     decisions = scoring.score_chain(warehouse, out, replace(DEFAULTS, season=SEASONS[name]))
-    assert [path.name for path in Path(out).iterdir()] == [f"decisions_{name}"]
+    assert {path.name for path in Path(out).iterdir()} == {f"decisions_{name}", f"results_{name}_csv"}
     rows = rows_of(decisions.join(warehouse["products"], "product_id"), "season_code", "decision")
     assert {code for code, _ in rows} <= set(SEASONS[name].codes)
     counts = Counter(decision for _, decision in rows)
@@ -89,7 +131,7 @@ def test_another_season_decides_on_its_own_products_in_its_own_table(warehouse,
 
 
 def test_an_existing_store_product_table_is_not_overwritten(spark, warehouse, out):
-    spark.range(1).write.parquet(f"{out}/store_products")
+    spark.range(1).write.parquet(f"{out}/store_products_fw")
     before = data_files(out)
     with pytest.raises(FileExistsError):
         range_planning.export_store_products(warehouse, out)

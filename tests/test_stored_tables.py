@@ -2,11 +2,13 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfsmith.operators.joins import add_up
 from shelfsmith.sources import files
 from shelfsmith.sources.batch_log import BatchLog
-from shelfsmith.sources.stored_table import BUCKETS_SETTING, StoredTable
+from shelfsmith.sources.folded_log import FoldedLog, ReplacingTable
+from shelfsmith.sources.stored_table import StoredTable
 from tests.support.compare import assert_same_rows
 from tests.support.faults import data_files, stopped_at
 from tests.support.tables import frame
@@ -22,7 +24,7 @@ def rows(spark):
 
 @pytest.fixture
 def totals(spark, out):
-    return StoredTable.by_week(spark, out, SCHEMA, "week")
+    return StoredTable(spark, out, SCHEMA, "week")
 
 
 def test_merge_applies_a_batch_once_and_spares_other_partitions(totals, rows, out):
@@ -60,14 +62,40 @@ def test_a_partition_lost_in_the_middle_of_a_commit_is_restored(totals, rows, ou
     assert_same_rows(totals.read(), [(1, 1, 5), (2, 1, 1)])
 
 
-@pytest.mark.parametrize("buckets", [1, 64])
-def test_replacing_keys_removes_vanished_rows_and_keeps_the_rest(spark, out, rows, configure, buckets):
-    configure({BUCKETS_SETTING: buckets})
-    StoredTable.by_store(spark, out, SCHEMA).replace_all(rows((1, 1, 1), (1, 2, 1), (2, 1, 2), (3, 1, 3)))
-    configure({BUCKETS_SETTING: 5})
-    table = StoredTable.by_store(spark, out, SCHEMA)
+def test_a_merge_computes_its_delta_once(spark, totals, rows):
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda week: calls.add(1) or week, "int")
+    totals.merge("a", rows((1, 1, 5)), SUM)
+    totals.merge("b", rows((1, 1, 1)).withColumn("week", counted("week")), SUM)
+    assert calls.value == 1
+
+
+def test_a_batch_costs_only_its_own_rows_until_the_log_is_compacted(spark, out, rows):
+    log = FoldedLog(spark, out, SCHEMA, SUM, compact_after=3)
+    log.add("a", rows(*((store, 1, 1) for store in range(500))))
+    before, snapshot = data_files(out), log.read()
+    for _ in range(2):
+        log.add("b", rows((1, 1, 10), (None, 2, 7)))
+    assert before < data_files(out)
+    assert spark.read.parquet(*map(str, data_files(out) - before)).count() == 2
+
+    with stopped_at(FoldedLog, "rebase"):
+        log.add("c", rows((1, 1, 100)))
+    for batch in "cba":
+        log.add(batch, rows((1, 1, 100)))
+    assert all("/bases/" in path for path in log.read().inputFiles())
+    log.add("d", rows((None, 2, 1)))
+    assert_same_rows(log.read().where("units > 1"), [(1, 1, 111), (None, 2, 8)])
+    assert snapshot.where("units = 1").count() == 500
+
+
+def test_replacing_keys_removes_vanished_rows_and_keeps_the_rest(spark, out, rows):
+    table = ReplacingTable(spark, out, SCHEMA, ["store_id"])
+    table.replace_all(rows((1, 1, 1), (1, 2, 1), (2, 1, 2), (3, 1, 3)))
+    untouched = data_files(out)
     table.replace_where(rows((1, 9, 9), (4, 1, 4)), frame(spark, "store_id int", zip([1, 2, 4])))
     assert_same_rows(table.read(), [(1, 9, 9), (3, 1, 3), (4, 1, 4)])
+    assert untouched < data_files(out)
     table.replace_all(rows((2, 5, 5)))
     assert_same_rows(table.read(), [(2, 5, 5)])
     table.replace_where(rows(), frame(spark, "store_id int", [(2,)]))
@@ -91,3 +119,5 @@ def test_a_batch_name_cannot_leave_its_table(spark, out, totals, rows, batch):
         BatchLog(spark, out, SCHEMA).add(batch, rows)
     with pytest.raises(ValueError):
         totals.merge(batch, rows(), SUM)
+    with pytest.raises(ValueError):
+        FoldedLog(spark, out, SCHEMA, SUM).add(batch, rows())
