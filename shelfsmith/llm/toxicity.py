@@ -15,11 +15,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsmith.llm.arrays import combine, count_rows, logistic, offsets_of, owners, run_starts, spans
+from shelfsmith.llm.arrays import (
+    combine,
+    count_rows,
+    logistic,
+    offsets_of,
+    owners,
+    positions_in,
+    run_starts,
+    spans,
+)
 from shelfsmith.llm.examples import labelled_sample
 from shelfsmith.llm.kneser_ney import GRAM, PAIR, TERM, ClassModels, byte_grams, estimate
 from shelfsmith.llm.tasks import MB, chunks, map_text, share
-from shelfsmith.llm.words import term_tokens
+from shelfsmith.llm.words import Tokens, term_tokens
 from shelfsmith.sources.workspace import materialize
 
 THRESHOLD = 0.5
@@ -123,7 +132,13 @@ def _fit_models(examples: DataFrame, discount: float) -> ClassModels:
     sizes = _class_sizes(examples)
     # More texts hold more expressions that could pass by chance, so the bar rises with their number.
     significant = 1.5 * math.log(max(sum(sizes), 2))
-    partial = examples.select("text", "label").mapInArrow(_count_expressions, _COUNTS)
+    candidates = share(examples.sparkSession, _repeated_toxic_pairs(examples))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, MB):
+            yield from _count_expressions(chunk, *candidates.value)
+
+    partial = examples.select("text", "label").mapInArrow(count, _COUNTS)
     expression, measures = partial.columns[:3], partial.columns[3:]
     counts = (
         partial.groupBy(expression)
@@ -135,32 +150,54 @@ def _fit_models(examples: DataFrame, discount: float) -> ClassModels:
     return estimate(counts.toArrow(), discount, significant)
 
 
-def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """By class, every expression's occurrences and the sum of its densities in the texts.
+def _repeated_toxic_pairs(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The two terms of each pair that is in several toxic examples. No other can prove typical of them."""
+
+    def pairs_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            tokens = term_tokens(chunk["text"]).with_ends()
+            previous, following, _, _ = _pair_counts(tokens)
+            yield pa.record_batch({"previous": tokens.hashes[previous], "symbol": tokens.hashes[following]})
+
+    toxic = examples.where(F.col("label") == 1).select("text")
+    texts = toxic.mapInArrow(
+        pairs_by_text, "previous long, symbol long"
+    ).groupBy("previous", "symbol").count()
+    repeated = texts.where(F.col("count") > 1).toArrow()
+    return repeated["previous"].to_numpy(), repeated["symbol"].to_numpy()
+
+
+def _pair_counts(tokens: Tokens) -> tuple[np.ndarray, ...]:
+    return count_rows(np.roll(tokens.codes, 1), tokens.codes, owners(tokens.counts))
+
+
+def _count_expressions(
+    chunk: pa.RecordBatch, firsts: np.ndarray, seconds: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """By class, the occurrences and summed densities of the given pairs, their first terms and all grams.
 
-    Its density in a text is the share of the text's distinct terms that hold it, which repetition cannot
-    raise.
+    An expression's density in a text is the share of the text's distinct terms that hold it, which repetition
+    cannot raise.
     """
-    for chunk in chunks(batches, MB):
-        tokens, labels = term_tokens(chunk["text"]).with_ends(), chunk["label"].to_numpy()
-        texts = owners(tokens.counts)
-        term, text, times = count_rows(tokens.codes, texts)
-        units = 1 / (np.bincount(text) + _LENGTH_PADDING)
-        yield _tally(TERM, np.zeros_like(term), tokens.hashes[term], labels[text], times, units[text])
-
-        before = np.roll(tokens.codes, 1)
-        previous, following, text_of_pair, pair_times = count_rows(before, tokens.codes, texts)
-        pairs = tokens.hashes[previous], tokens.hashes[following]
-        yield _tally(PAIR, *pairs, labels[text_of_pair], pair_times, units[text_of_pair])
-
-        grams, lengths = byte_grams(tokens.spellings)
-        grams, gram = np.unique(grams, return_inverse=True)
-        gram = gram[spans(offsets_of(lengths)[term], lengths[term])]
-        cells, cell = np.unique(gram * len(chunk) + text.repeat(lengths[term]), return_inverse=True)
-        gram, text = np.divmod(cells, len(chunk))
-        times = np.bincount(cell, times.repeat(lengths[term])).astype(np.int64)
-        density = np.bincount(cell) * units[text]
-        yield _tally(GRAM, np.zeros_like(gram), grams[gram], labels[text], times, density)
+    tokens, labels = term_tokens(chunk["text"]).with_ends(), chunk["label"].to_numpy()
+    term, text, times = count_rows(tokens.codes, owners(tokens.counts))
+    units = 1 / (np.bincount(text) + _LENGTH_PADDING)
+    terms = _tally(TERM, np.zeros_like(term), tokens.hashes[term], labels[text], times, units[text])
+    yield terms.filter(positions_in(terms["symbol"], firsts) >= 0)
+
+    *codes, text_of_pair, pair_times = _pair_counts(tokens)
+    pairs = _tally(PAIR, *tokens.hashes[codes], labels[text_of_pair], pair_times, units[text_of_pair])
+    hashes = combine(pairs["previous"].to_numpy(), pairs["symbol"].to_numpy())
+    yield pairs.filter(positions_in(hashes, combine(firsts, seconds)) >= 0)
+
+    grams, lengths = byte_grams(tokens.spellings)
+    grams, gram = np.unique(grams, return_inverse=True)
+    gram = gram[spans(offsets_of(lengths)[term], lengths[term])]
+    cells, cell = np.unique(gram * len(chunk) + text.repeat(lengths[term]), return_inverse=True)
+    gram, text = np.divmod(cells, len(chunk))
+    times = np.bincount(cell, times.repeat(lengths[term])).astype(np.int64)
+    density = np.bincount(cell) * units[text]
+    yield _tally(GRAM, np.zeros_like(gram), grams[gram], labels[text], times, density)
 
 
 def _tally(
