@@ -27,7 +27,7 @@ class Term(NamedTuple):
 
     def cells(self, values: np.ndarray) -> np.ndarray:
         """The flat position in the table of every row of feature values."""
-        bins = [np.searchsorted(edges, values[:, feature]) for feature, edges in zip(self.features, self.edges)]
+        bins = [np.searchsorted(edges, values[:, f]) for f, edges in zip(self.features, self.edges)]
         return np.ravel_multi_index(bins, self.table.shape)
 
 
@@ -83,7 +83,9 @@ def _blank_terms(values: np.ndarray, width: int, cuts: int) -> list[Term]:
     Bins end at quantiles, which resolve the crowded ranges, and at even steps, which resolve the gaps.
     """
     levels = np.linspace(0, 1, cuts, endpoint=False)
-    edges = [np.union1d(np.quantile(column, levels), column.min() + levels * np.ptp(column)) for column in values.T]
+    edges = [
+        np.union1d(np.quantile(column, levels), column.min() + levels * np.ptp(column)) for column in values.T
+    ]
     return [
         Term(features, tuple(edges[f] for f in features), np.zeros([len(edges[f]) + 1 for f in features]))
         for features in combinations(range(len(edges)), width)
@@ -94,7 +96,8 @@ def _grow_tree(gradient: np.ndarray, curvature: np.ndarray, depth: int = _TREE_D
     """For every bin of one feature's histogram, the Newton step of its leaf in the greedily grown tree."""
     if not depth or len(gradient) == 1:
         return np.full(len(gradient), gradient.sum() / (curvature.sum() + _RIDGE))
-    errors, weights = (np.array([part[:-1], part[-1] - part[:-1]]) for part in map(np.cumsum, (gradient, curvature)))
+    running = np.cumsum(gradient), np.cumsum(curvature)
+    errors, weights = (np.array([sums[:-1], sums[-1] - sums[:-1]]) for sums in running)
     gains = (errors**2 / (weights + _RIDGE)).sum(axis=0)
     # Equal gains mean a gap between examples, which is best cut in the middle.
     best = np.flatnonzero(gains == gains.max())

@@ -32,7 +32,8 @@ def bundle(routes: np.ndarray, columns: Columns) -> pa.RecordBatch:
     cells = {"route": pa.array(routes[order[starts]], pa.int64())}
     for name, values in columns.items():
         ordered = values[order].astype("<i8", copy=False)
-        cells[name] = pa.array([compress(ordered[a:b]) for a, b in pairwise([*starts, len(order)])], pa.binary())
+        pieces = (ordered[start:stop] for start, stop in pairwise([*starts, len(order)]))
+        cells[name] = pa.array(map(compress, pieces), pa.binary())
     return pa.record_batch(cells)
 
 

@@ -55,7 +55,8 @@ def connecting_links(fingerprints: DataFrame, max_distance: int, tile_rows: int
         values = rows["fingerprint"].to_numpy()
         distinct, node = np.unique(values, return_inverse=True)
         roots = np.arange(len(distinct))
-        for left, right, tally in shared_bytes(values, rows["cell"].to_numpy(), rows["first_position"].to_numpy()):
+        tallies = shared_bytes(values, rows["cell"].to_numpy(), rows["first_position"].to_numpy())
+        for left, right, tally in tallies:
             left, right = left[leading + tally >= needed], right[leading + tally >= needed]
             close = np.bitwise_count((values[left] ^ values[right]).view(np.uint64)) <= max_distance
             _unite(roots, node[left[close]], node[right[close]])

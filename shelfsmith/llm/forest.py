@@ -18,7 +18,9 @@ import numpy as np
 from shelfsmith.llm.arrays import offsets_of, owners, run_starts, spans
 
 
-def grow_forest(ids: np.ndarray, vectors: np.ndarray, trees: int, leaf_rows: int, seed: int) -> dict[str, np.ndarray]:
+def grow_forest(
+    ids: np.ndarray, vectors: np.ndarray, trees: int, leaf_rows: int, seed: int
+) -> dict[str, np.ndarray]:
     """The arrays of a forest. Equal vectors take one place in it; a repeated id keeps its lowest vector."""
     order = np.lexsort([*vectors.T[::-1], ids])
     order = order[run_starts(ids[order])]
@@ -55,20 +57,25 @@ class Forest:
     def __init__(self, arrays: dict[str, np.ndarray]) -> None:
         trees, self._depth, self.dimension = arrays["shape"].tolist()
         self._vectors = arrays["vectors"].reshape(-1, self.dimension)
-        self._ids, self._copies, self._id_starts = arrays["ids"], arrays["copies"], offsets_of(arrays["copies"])
+        self._ids, self._copies = arrays["ids"], arrays["copies"]
+        self._id_starts = offsets_of(self._copies)
         self._directions = arrays["directions"].reshape(trees, self._depth, self.dimension)
         self._splits, self._members = arrays["splits"].reshape(trees, -1).tolist(), arrays["members"].ravel()
         self._leaf_sizes = np.tile(np.diff(_node_bounds(len(self._vectors), self._depth)), trees)
         self._leaf_starts = offsets_of(self._leaf_sizes)
 
-    def search(self, query: np.ndarray, own_id: int | None, k: int, leaves: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and exact scores of the best ``k`` in the first ``leaves``, or in more if those hold too few."""
+    def search(
+        self, query: np.ndarray, own_id: int | None, k: int, leaves: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and exact scores of the best ``k`` in the first ``leaves``, or more if they hold too few."""
         queue, candidate = self._leaves(query), np.zeros(len(self._vectors), bool)
         while np.count_nonzero(candidate) < min(k + 1, len(candidate)):
             candidate[self._rows_of(np.fromiter(islice(queue, leaves), int))] = True
         return self._rerank(query, own_id, k, np.flatnonzero(candidate))[1:]
 
-    def audit(self, query: np.ndarray, own_id: int | None, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def audit(
+        self, query: np.ndarray, own_id: int | None, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids and scores of the true best ``k``, by brute force, and the leaves it takes to find each."""
         rows, ids, scores = self._rerank(query, own_id, k, np.arange(len(self._vectors)))
         queue, visited = self._leaves(query), 0
@@ -95,14 +102,17 @@ class Forest:
     def _rows_of(self, leaves: np.ndarray) -> np.ndarray:
         return self._members[spans(self._leaf_starts[leaves], self._leaf_sizes[leaves])]
 
-    def _rerank(self, query: np.ndarray, own_id: int | None, k: int, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _rerank(
+        self, query: np.ndarray, own_id: int | None, k: int, rows: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         # Unlike a matrix product, this sums every row in the same order, so copies in all shards tie.
         scores = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
         if len(rows) > k + 1:
             leading = scores >= np.partition(scores, -k - 1)[-k - 1]
             rows, scores = rows[leading], scores[leading]
         copies = np.minimum(self._copies[rows], k + 1)
-        ids, rows, scores = self._ids[spans(self._id_starts[rows], copies)], rows.repeat(copies), scores.repeat(copies)
+        ids = self._ids[spans(self._id_starts[rows], copies)]
+        rows, scores = rows.repeat(copies), scores.repeat(copies)
         order = np.lexsort([ids, -scores])
         best = order[ids[order] != own_id][:k]
         return rows[best], ids[best], scores[best]

@@ -3,8 +3,8 @@
 Training finds the frequent contexts, counts every token after them, and retains the contexts whose next-token
 distribution diverges from that of their suffix. The tree of contexts has a bounded size and is broadcast. The
 vocabulary and the distributions grow with the corpus, so they stay in a table that is split by next word. A
-part thus has all that smoothing needs for its words. To be scored, tokens travel to their word's part with the
-longest state that they follow, and the parts' sums are added by document.
+part thus has all that smoothing needs for its words. To be scored, tokens travel to their word's part with
+the longest state that they follow, and the parts' sums are added by document.
 
 Every route is a function of a row's content, so repeated tasks send each row to the same place.
 """
@@ -78,10 +78,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from all whole texts. Tokens are words, with A to Z in lower case, and an end after each text.
 
-    A context of up to ``max_depth`` tokens is retained if it precedes at least ``min_share`` of all tokens and
-    its leave-one-out Kullback-Leibler divergence from its suffix is at least ``min_divergence`` nats. So are
-    its suffixes. No more than ``2 / min_share`` contexts of a depth are ever collected or broadcast. No word
-    and no count after a retained context is left out, however rare.
+    A context of up to ``max_depth`` tokens is retained if it precedes at least ``min_share`` of all tokens
+    and its leave-one-out Kullback-Leibler divergence from its suffix is at least ``min_divergence`` nats. So
+    are its suffixes. No more than ``2 / min_share`` contexts of a depth are ever collected or broadcast. No
+    word and no count after a retained context is left out, however rare.
 
     Only the texts count. A null text is empty, and repeated rows count each time.
     """
@@ -104,10 +104,10 @@ def fit_language_model(
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each ``doc_id``, the model's log10 probability of its whole text as ``score``.
 
-    ``n_tokens`` counts its tokens, the end included, and ``n_known`` those seen in training. ``base_score`` is
-    the log10 probability under the add-one unigram model of the same counts. A null or empty text is its end
-    token. Rows that share an id are added up as the texts of one document, rows without an id are left out,
-    and other columns are ignored. A model that has seen no text gives every text probability 1.
+    ``n_tokens`` counts its tokens, the end included, and ``n_known`` those seen in training. ``base_score``
+    is the log10 probability under the add-one unigram model of the same counts. A null or empty text is its
+    end token. Rows that share an id are added up as the texts of one document, rows without an id are left
+    out, and other columns are ignored. A model that has seen no text gives every text probability 1.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).where(F.col("doc_id").isNotNull())
@@ -117,7 +117,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def ask(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             tokens = _tokens(chunk)
-            code, state, doc, times = count_rows(tokens.codes, tree.value.longest_states(tokens), owners(tokens.counts))
+            states = tree.value.longest_states(tokens)
+            code, state, doc, times = count_rows(tokens.codes, states, owners(tokens.counts))
             doc_id = chunk["doc_id"].to_numpy()[doc]
             rows = {"word": tokens.hashes[code], "state": state, "doc_id": doc_id, "times": times}
             yield bundle(routes.of(tokens, code, doc_id), rows)
@@ -126,7 +127,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         if not len(asked):
             return pa.Table.from_batches([bundle(np.empty(0, int), dict.fromkeys(_SUMS, np.empty(0, int)))])
         part = NextTokens(tree.value, unbundle(counts))
-        sums = add_up((_token_scores(tree.value, part, rows) for rows in portions(asked.to_batches())), "doc_id")
+        scores = (_token_scores(tree.value, part, rows) for rows in portions(asked.to_batches()))
+        sums = add_up(scores, "doc_id")
         order = np.argsort(sums["doc_id"])
         sums = {name: values[order] for name, values in sums.items()}
         return pa.Table.from_batches([bundle(scramble(sums["doc_id"]) % groups, sums)])
@@ -173,11 +175,12 @@ def _candidate_tree(texts: DataFrame, max_depth: int, min_share: float, discount
             yield from map(pa.record_batch, frequent_contexts(_tokens(chunk), max_depth, min_share / 2))
 
     reports = texts.mapInArrow(report, "context long, parent long, depth long, count long")
-    sums = materialize(reports.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count")), "contexts")
+    sums = reports.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count"))
+    sums = materialize(sums, "contexts")
     tokens = sums.agg(F.max("count")).first()[0] or 0
     likely = sums.where((F.col("depth") > 0) & (F.col("count") >= max(min_share / 2 * tokens, 2)))
     found = likely.toArrow().sort_by([("count", "descending"), ("context", "ascending")])
-    contexts, parents, depths = (np.append(0, found[name].to_numpy()) for name in ("context", "parent", "depth"))
+    contexts, parents, depths = (np.append(0, column.to_numpy()) for column in found.columns[:3])
     at_least = np.append(tokens, found["count"].to_numpy())
     parents = positions_in(parents, contexts).astype(np.int64)
     return SuffixTree(contexts, parents, depths, at_least, np.zeros_like(at_least), discount)
@@ -209,7 +212,8 @@ def _count_next_tokens(texts: DataFrame, candidates: SuffixTree, routes: _Routes
     def count(batches: Batches) -> Batches:
         for tokens in map(_tokens, chunks(batches)):
             code, state, times = count_rows(tokens.codes, tree.value.longest_states(tokens))
-            yield bundle(routes.of(tokens, code, state), {"word": tokens.hashes[code], "state": state, "count": times})
+            rows = {"word": tokens.hashes[code], "state": state, "count": times}
+            yield bundle(routes.of(tokens, code, state), rows)
 
     def add_lane(route: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         yield _bundle_part(route[0].as_py() % routes.parts, add_up(portions(batches), "word", "state"))
@@ -242,7 +246,9 @@ def _gains(tree: SuffixTree, counts: DataFrame) -> np.ndarray:
     return _sum_by_state(counts, len(tree.parents), measure, "gain")["gain"]
 
 
-def _sum_by_state(counts: DataFrame, states: int, measure: Callable[[Columns], Columns], *names: str) -> Columns:
+def _sum_by_state(
+    counts: DataFrame, states: int, measure: Callable[[Columns], Columns], *names: str
+) -> Columns:
     def add(batches: Batches) -> Batches:
         for _, rows in _stored_parts(batches):
             measured = measure(rows)

@@ -72,7 +72,8 @@ def leaves_needed(
                 if len(vector) == forest.dimension:
                     ids, scores, needed = forest.audit(vector, query_id if exclude_own else None, k)
                     asker = np.full(len(ids), query_id)
-                    yield pa.record_batch({"query_id": asker, "match_id": ids, "score": scores, "needed": needed})
+                    matches = {"query_id": asker, "match_id": ids, "score": scores}
+                    yield pa.record_batch({**matches, "needed": needed})
 
     found = forests.mapInArrow(audit, "query_id long, match_id long, score double, needed long")
     return best_matches(found, k).toArrow()["needed"].to_numpy()
@@ -90,9 +91,9 @@ def nearest_neighbours(
     """For each query: ``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest vectors found.
 
     Queries have the columns of the embeddings and follow the same rules. The score is the exact inner
-    product in double precision, and ties go to the lower id. With ``exclude_own``, the row with the query's id
-    is no candidate. A query visits ``leaves`` in every shard; by default as many as ``leaves_needed`` measures
-    for the given ``recall``. At most ``block_values`` numbers are broadcast at a time.
+    product in double precision, and ties go to the lower id. With ``exclude_own``, the row with the query's
+    id is no candidate. A query visits ``leaves`` in every shard; by default as many as ``leaves_needed``
+    measures for the given ``recall``. At most ``block_values`` numbers are broadcast at a time.
     """
     asked = materialize(_distinct(queries), "vector_queries")
     if leaves is None:
@@ -118,7 +119,8 @@ def nearest_neighbours(
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("items"))
+    vector = F.col("embedding").cast("array<double>")
+    rows = embeddings.select(F.col("vec_id").cast("long"), vector.alias("items"))
     # Spark orders NaN above infinity, so it shows in the maximum.
     extent = F.greatest(F.abs(F.array_max("items")), F.abs(F.array_min("items")))
     complete = F.forall("items", lambda value: value.isNotNull())

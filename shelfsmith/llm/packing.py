@@ -105,13 +105,18 @@ def pack_documents(
             counts = -(-totals // capacity)
             doc, piece = owners(counts), spans(0, counts)
             length = np.minimum(totals[doc] - piece * capacity, capacity)
-            place = {"doc_id": chunk["doc_id"].take(doc), "piece": piece.astype(np.int32), "start": piece * capacity}
+            place = {
+                "doc_id": chunk["doc_id"].take(doc),
+                "piece": piece.astype(np.int32),
+                "start": piece * capacity,
+            }
             yield pa.record_batch({**place, "length": length, "ids": to_binary(ids, length)})
 
     pieces = materialize(
         docs.select(F.col("doc_id").cast("long"), whole_text())
         .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
-        .withColumns({"piece_id": F.monotonically_increasing_id(), "lot": F.xxhash64("doc_id", "piece", "ids")}),
+        .withColumn("piece_id", F.monotonically_increasing_id())
+        .withColumn("lot", F.xxhash64("doc_id", "piece", "ids")),
         "pieces",
     )
     groups = max(1, math.ceil(pieces.count() / group_pieces))

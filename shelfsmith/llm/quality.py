@@ -32,10 +32,10 @@ _BYTE_KINDS = {
     "non_ascii": bytes(range(128, 256)),
 }
 _KIND_OF_BYTE = np.array(
-    [sum(kind for kind, members in enumerate(_BYTE_KINDS.values()) if byte in members) for byte in range(256)],
+    [sum(n for n, members in enumerate(_BYTE_KINDS.values()) if byte in members) for byte in range(256)],
     np.uint8,
 )
-_WORD_FEATURES = ("words", "word_length", "short_words", "distinct_words", "top_repeats", "stutter", "fresh_pairs")
+_WORD_FEATURES = tuple("words word_length short_words distinct_words top_repeats stutter fresh_pairs".split())
 _LINE_FEATURES = ("line_length", "repeated_lines", "finished_lines")
 FEATURES = (*_BYTE_KINDS, *_WORD_FEATURES, *_LINE_FEATURES)
 
@@ -104,7 +104,8 @@ def _word_features(texts: pa.Array) -> list[np.ndarray]:
     top = np.zeros(len(texts), np.int64)
     np.maximum.at(top, text_of_word, times - 1)
     inside = text[1:] == text[:-1]
-    text_of_pair, first, second, pair_times = count_rows(text[1:][inside], codes[:-1][inside], codes[1:][inside])
+    pairs = text[1:][inside], codes[:-1][inside], codes[1:][inside]
+    text_of_pair, first, second, pair_times = count_rows(*pairs)
     totals = [
         row_sums(sizes, counts),
         row_sums((sizes > 1) & (sizes <= 3), counts),

@@ -61,7 +61,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def training_labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
     """One column of ``labels``, without the fifth of the documents that is held out to judge classifiers."""
-    return read_table(spark, folder, "labels").where(~_held_out()).select("doc_id", F.col(label).alias("label"))
+    labels = read_table(spark, folder, "labels").where(~_held_out())
+    return labels.select("doc_id", F.col(label).alias("label"))
 
 
 def word_tokenizer() -> Tokenizer:
@@ -98,7 +99,8 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def bm25_best_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches among all documents for the whole text of every twentieth one."""
     docs = read_table(spark, folder, "documents")
-    queries = docs.where(F.col("doc_id") % QUERY_STRIDE == 0).select(F.col("doc_id").alias("query_id"), "text")
+    asked = docs.where(F.col("doc_id") % QUERY_STRIDE == 0)
+    queries = asked.select(F.col("doc_id").alias("query_id"), "text")
     return bm25.search(bm25.build_index(docs), queries, k=10)
 
 

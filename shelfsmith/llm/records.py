@@ -1,8 +1,8 @@
 """Token ids as files of checksummed records, with an offset index for shuffled reads.
 
 A folder holds ``part-*.records`` files, whose names sort in document order, and the Parquet table ``index``.
-A record's payload is the document id (8 bytes), whether there is one (1), the width of a token id (1), and the
-ids: two bytes each if all of them fit, else four. Numbers are little-endian.
+A record's payload is the document id (8 bytes), whether there is one (1), the width of a token id (1), and
+the ids: two bytes each if all of them fit, else four. Numbers are little-endian.
 
 Tasks write under a hidden name and then rename. A repeated task writes the same bytes under the same name,
 and the index is committed last, so a folder with an index is complete.
@@ -45,7 +45,9 @@ def write_records(
         raise FileExistsError(f"{folder} is not empty")
     shared, uri = share(spark, tokenizer), to_uri(spark, folder)
 
-    def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, np.ndarray, list[bytes]]]:
+    def serialize(
+        batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[tuple[int, pa.Array, np.ndarray, list[bytes]]]:
         written = 0
         for chunk in chunks(batches):
             ids, lengths = shared.value.encode(chunk["text"], end_id)
@@ -75,9 +77,11 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     index = spark.read.schema(INDEX).parquet(f"{folder}/index")
     # The running sum is over one row per file.
     earlier = F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens")
-    files = index.groupBy("file").agg(F.sum("n_tokens").alias("tokens")).select("file", earlier.alias("earlier"))
+    sizes = index.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
+    files = sizes.select("file", earlier.alias("earlier"))
     start = F.col("earlier") + F.col("start_in_file")
-    return index.join(files, "file").select("file", "offset", "size", "doc_id", start.alias("start"), "n_tokens")
+    placed = index.join(files, "file").withColumn("start", start)
+    return placed.select("file", "offset", "size", "doc_id", "start", "n_tokens")
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,13 +104,15 @@ def fetch_records(entries: DataFrame, folder: str) -> DataFrame:
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
-        for wanted in (batch[rows] for batch in batches for rows in slices(batch["size"].to_numpy(), MB // 2)):
+        portions = (batch[rows] for batch in batches for rows in slices(batch["size"].to_numpy(), MB // 2))
+        for wanted in portions:
             doc_ids, sequences = zip(*map(_from_payload, unframe(list(_read_frames(system, root, wanted)))))
             lengths = np.array([len(sequence) for sequence in sequences])
             if not np.array_equal(lengths, wanted["n_tokens"]):
                 raise CorruptRecord(f"the index of {uri} does not match its records")
             ids = to_binary(np.concatenate(sequences, dtype=ID_TYPE), lengths)
-            yield pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "start": wanted["start"], "ids": ids})
+            doc_id = pa.array(doc_ids, pa.int64())
+            yield pa.record_batch({"doc_id": doc_id, "start": wanted["start"], "ids": ids})
 
     places = entries.select("file", "offset", "size", "start", "n_tokens")
     return places.mapInArrow(fetch, "doc_id long, start long, ids binary")

@@ -91,7 +91,8 @@ def _blocks(queries: DataFrame, block_items: int) -> Iterator[DataFrame]:
     """Deal the queries into small lots, weigh those, and combine as many as fit a block."""
     total = queries.agg(F.sum(F.size("items"))).first()[0] or 1
     lot = F.pmod(F.xxhash64("query_id"), F.lit(math.ceil(_LOTS_PER_BLOCK * total / block_items)))
-    lots = queries.groupBy(lot.alias("lot")).agg(F.sum(F.size("items")).alias("size")).toArrow().sort_by("lot")
+    weighed = queries.groupBy(lot.alias("lot")).agg(F.sum(F.size("items")).alias("size"))
+    lots = weighed.toArrow().sort_by("lot")
     for block in slices(lots["size"].to_numpy(), block_items):
         members = lots["lot"][block].to_pylist()
         yield queries.where(lot.between(members[0], members[-1]))

@@ -39,8 +39,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     others. Null and empty texts are thus one group. Rows with a null or repeated id are grouped like the
     rest; a group without any id has a null ``component_id``. Other columns are ignored.
     """
-    prints = materialize(with_fingerprints(docs, shingle_words).select("doc_id", "fingerprint"), "fingerprints")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")), "distinct_prints")
+    prints = materialize(with_fingerprints(docs, shingle_words).select("doc_id", "fingerprint"), "prints")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")), "distinct")
     roots = connected_components(connecting_links(distinct.select("fingerprint"), max_distance))
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "lowest", F.coalesce("root", "fingerprint").alias("root")

@@ -1,9 +1,9 @@
 """The parts of a probabilistic suffix tree (Ron, Singer and Tishby, 1996) that tasks work with.
 
 A *state* is the number of a context, a run of preceding tokens. Its parent is the context without its oldest
-token, and state 0 is the empty context. A state's next-token distribution is its absolutely discounted counts,
-interpolated with its parent's distribution. The empty context interpolates with the uniform distribution over
-the known tokens and one unknown token.
+token, and state 0 is the empty context. A state's next-token distribution is its absolutely discounted
+counts, interpolated with its parent's distribution. The empty context interpolates with the uniform
+distribution over the known tokens and one unknown token.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from shelfsmith.llm.words import Tokens
 
 
 class SuffixTree(NamedTuple):
-    """By state: its context's hash, its parent and depth, and how many tokens and kinds of token follow it."""
+    """By state: its context's hash, its parent and depth, and the tokens and kinds of token after it."""
 
     contexts: np.ndarray
     parents: np.ndarray
@@ -118,13 +118,14 @@ def frequent_contexts(tokens: Tokens, max_depth: int, share: float) -> Iterator[
         counts, parents = np.bincount(codes), np.empty_like(contexts)
         parents[codes] = shorter
         frequent = counts >= share * len(tokens.codes)
-        found = {"context": contexts, "parent": parents, "depth": np.full(len(counts), depth), "count": counts}
+        depths = np.full(len(counts), depth)
+        found = {"context": contexts, "parent": parents, "depth": depths, "count": counts}
         yield {name: values[frequent] for name, values in found.items()}
         walk.keep(frequent[codes])
 
 
 class _Walk:
-    """Ever longer contexts of some tokens. The end token before a text marks its start, where contexts stop."""
+    """Ever longer contexts of some tokens. They stop at the end token that marks their text's start."""
 
     def __init__(self, tokens: Tokens) -> None:
         self._hashes, self._history, self._depth = tokens.hashes[tokens.codes], spans(1, tokens.counts), 0

@@ -15,7 +15,7 @@ _TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for
 
 
 class Tokens(NamedTuple):
-    """The tokens of some texts. ``codes`` point to distinct ``spellings`` and ``hashes``; ``counts`` are by text."""
+    """Texts of ``counts`` tokens each, as ``codes`` that point to distinct ``spellings`` and ``hashes``."""
 
     spellings: pa.Array
     hashes: np.ndarray
