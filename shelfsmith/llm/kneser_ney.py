@@ -77,7 +77,8 @@ def byte_grams(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def estimate(counts: pa.Table, discount: float, significant: float) -> ClassModels:
     """The models for rows of ``kind``, ``previous``, ``symbol``, ``distinctive`` and counts by class.
 
-    A distinctive gram stays with its classes if a G-test finds its last byte ``significant`` too.
+    A distinctive gram stays with its classes if they also differ in its last byte: by a G-test above
+    ``significant``, or because only one of them has the bytes before it.
     """
     grams, terms, pairs = (counts.filter(counts["kind"].to_numpy() == kind) for kind in (GRAM, TERM, PAIR))
     return ClassModels(
@@ -100,7 +101,8 @@ def _gram_level(rows: pa.Table, discount: float, significant: float) -> Level:
     grams, counts = rows["symbol"].to_numpy(), _by_class(rows)
     contexts, context = np.unique(grams >> 8, return_inverse=True)
     totals = _sums(context, counts)[context]
-    held = (rows["distinctive"].to_numpy() & (_g_test(counts, totals) > significant))[:, None]
+    differs = (_g_test(counts, totals) > significant) | (totals.min(axis=1) == 0)
+    held = (rows["distinctive"].to_numpy() & differs)[:, None]
     own = held * _discounted(counts, totals, discount)
     passed = np.where(held, counts > 0, counts).sum(axis=1, keepdims=True)
     shared = _discounted(passed, _sums(context, passed)[context], discount)
