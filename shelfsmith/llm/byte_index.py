@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsmith.llm.arrays import count_rows, offsets_of, owners, row_sums, slices, spans
+from shelfsmith.llm.tasks import spread_groups
 from shelfsmith.session import compute_width
 from shelfsmith.sources.workspace import materialize
 
@@ -63,8 +64,8 @@ def connecting_links(fingerprints: DataFrame, max_distance: int, tile_rows: int
         linked = roots != np.arange(len(roots))
         return pa.table({"one": distinct[linked], "other": distinct[roots[linked]]})
 
-    dealt = members.withColumn("task", F.pmod("cell", F.lit(tasks))).repartition(tasks, "task")
-    return dealt.groupBy("task").applyInArrow(link, "one long, other long")
+    dealt = members.withColumn("task", F.pmod("cell", F.lit(tasks)))
+    return spread_groups(dealt, tasks, "task").applyInArrow(link, "one long, other long")
 
 
 def shared_bytes(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfsmith.llm.arrays import SCORE_UNIT, count_rows, owners, positions_in, scramble
 from shelfsmith.llm.bundles import Columns, add_up, bundle, bundle_schema, portions, unbundle
 from shelfsmith.llm.suffix_tree import NextTokens, SuffixTree, frequent_contexts
-from shelfsmith.llm.tasks import chunks, share, whole_text
+from shelfsmith.llm.tasks import chunks, share, spread_groups, whole_text
 from shelfsmith.llm.words import Tokens, word_tokens
 from shelfsmith.session import compute_width
 from shelfsmith.sources.workspace import materialize
@@ -147,8 +147,8 @@ def _tokens(chunk: pa.RecordBatch) -> Tokens:
     return word_tokens(chunk["text"]).with_ends()
 
 
-def _by_route(bundles: DataFrame, tasks: int) -> GroupedData:
-    return bundles.repartition(tasks, "route").groupBy("route")
+def _by_route(bundles: DataFrame, routes: int) -> GroupedData:
+    return spread_groups(bundles, routes, "route")
 
 
 def _stored_parts(batches: Batches) -> Iterator[tuple[int, Columns]]:

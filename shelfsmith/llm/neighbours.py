@@ -24,6 +24,7 @@ from shelfsmith.llm.sharded_search import (
     shard_row,
     store_shards,
 )
+from shelfsmith.llm.tasks import spread_groups
 from shelfsmith.sources.workspace import materialize
 
 _SHARD = (
@@ -52,7 +53,7 @@ def build_forests(
         return pa.Table.from_batches([shard_row(forest)])
 
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-    grown = dealt.repartition(shards, "shard").groupBy("shard", "dimension").applyInArrow(grow, _SHARD)
+    grown = spread_groups(dealt, shards, "shard", "dimension").applyInArrow(grow, _SHARD)
     return store_shards(grown, "forests")
 
 

@@ -8,10 +8,11 @@ from itertools import pairwise
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsmith.llm.arrays import offsets_of, run_starts
+from shelfsmith.session import shuffle_width
 
 MB = 1 << 20
 
@@ -41,6 +42,11 @@ def map_text(function: Callable[[pa.Array], pa.Array], result_type: str, limit:
     return F.arrow_udf(apply, result_type).asNondeterministic()(whole_text())
 
 
+def spread_groups(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
+    """Group rows whose work is heavy for their size, which Spark would otherwise pack into few tasks."""
+    return rows.repartition(min(groups, shuffle_width(rows.sparkSession)), *keys).groupBy(*keys)
+
+
 class _WithCode:
     """Pickles as its value together with the value's classes."""
 
