@@ -20,7 +20,7 @@ from shelfsmith.operators.candidates import EXISTING, NEW
 from shelfsmith.operators.ranking import number_rows, top_k
 from shelfsmith.session import compute_width
 from shelfsmith.settings import DEFAULTS, Settings
-from shelfsmith.sources.workspace import materialize
+from shelfsmith.sources.workspace import LoopState, materialize
 
 # The sequential step travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(picking)
@@ -51,11 +51,12 @@ def greedy_choice(candidates: DataFrame, factors: DataFrame, settings: Settings
         return _pick(state, factors, limit)
 
     picks = [_pick(state.join(large_runs, RUN, "left_anti"), factors, limit)]
-    waiting = materialize(state.join(large_runs, RUN, "left_semi"), "waiting")
+    passes = LoopState("waiting")
+    waiting = passes.advance(state.join(large_runs, RUN, "left_semi"))
     factors = materialize(factors.join(large_runs, RUN, "left_semi"), "factors")
     while not waiting.isEmpty():
         picks.append(materialize(_pick(_within_reach(waiting, limit), factors, limit), "picks"))
-        waiting = materialize(_after(waiting, picks[-1], factors), "waiting")
+        waiting = passes.advance(_after(waiting, picks[-1], factors))
     return reduce(DataFrame.unionByName, picks)
 
 

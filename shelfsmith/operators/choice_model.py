@@ -26,7 +26,7 @@ from shelfsmith.operators.ranges import OPTION, SHELF, STORE_SHELF, shelf_tags
 from shelfsmith.operators.ranking import number_rows
 from shelfsmith.session import compute_width
 from shelfsmith.settings import DEFAULTS, PreferenceRules, Settings
-from shelfsmith.sources.workspace import materialize
+from shelfsmith.sources.workspace import LoopState, materialize
 
 # The numeric step travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(appeal_fit)
@@ -241,22 +241,23 @@ def _fit_appeals(contests: DataFrame, rules: PreferenceRules, task_rows: int) ->
 
 
 def _iterate(contests: DataFrame, rules: PreferenceRules) -> DataFrame:
-    fitted = _improve_appeal(contests.withColumn("appeal", F.lit(1.0)))
+    state = LoopState("appeal_step")
+    fitted = _improve_appeal(contests.withColumn("appeal", F.lit(1.0)), state)
     for _ in range(rules.max_steps - 1):
         if fitted.where(F.col("change") > rules.tolerance).isEmpty():
             break
-        fitted = _improve_appeal(_with_appeal(contests, fitted.drop("change")))
+        fitted = _improve_appeal(_with_appeal(contests, fitted.drop("change")), state)
     return fitted
 
 
-def _improve_appeal(contests: DataFrame) -> DataFrame:
+def _improve_appeal(contests: DataFrame, state: LoopState) -> DataFrame:
     """One step of Newman's fixed-point iteration (2023), damped because all products move at once."""
     surprising_wins = F.sum(F.col("won") * (1 - F.col("appeal") / F.col("range_appeal")))
     losses = F.sum((F.col("entered") - F.col("won")) / F.col("range_appeal"))
     target = (surprising_wins + APPEAL_PRIOR) / (losses + APPEAL_PRIOR)
     damped = F.cbrt(target * target * F.col("appeal")).alias("damped")
     by_product = _with_range_appeal(contests).groupBy("rivals", "product_id", "appeal")
-    moved = materialize(by_product.agg(damped), "step")
+    moved = state.advance(by_product.agg(damped))
     scaled = F.col("damped") / F.col("mean")
     return moved.join(moved.groupBy("rivals").agg(F.avg("damped").alias("mean")), "rivals").select(
         "product_id", scaled.alias("appeal"), F.abs(F.ln(scaled / moved["appeal"])).alias("change")

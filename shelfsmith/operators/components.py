@@ -7,16 +7,16 @@ neighbours are only ever aggregated, never collected, so hubs are safe.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsmith.sources.workspace import materialize
+from shelfsmith.sources.workspace import LoopState
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two-column edges, each ``node`` but its component's lowest, with that lowest one as ``root``."""
-    ends = edges.columns
+    ends, state = edges.columns, LoopState("links")
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = materialize(links.where(F.col("high") > F.col("low")).distinct(), "links")
+    links = state.advance(links.where(F.col("high") > F.col("low")).distinct())
     while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = state.advance(_small_star(_large_star(links)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -45,3 +45,21 @@ def temporarily(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         yield write_table(rows, folder.path)
     finally:
         folder.remove()
+
+
+class LoopState:
+    """Stores the successive states of a loop like ``materialize``, but keeps only the latest."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._latest: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state, after which the one before it can no longer be read."""
+        folder = OwnFolder(rows.sparkSession, shared_root(rows.sparkSession), self._label)
+        stored = write_table(rows, folder.path)
+        folder.remove_at_exit()
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
