@@ -12,7 +12,7 @@ numbers, and therefore all bounds and ties are exact.
 
 import numpy as np
 
-from shelfsmith.llm.arrays import offsets_of, owners, spans
+from shelfsmith.llm.arrays import offsets_of, owners, spans, to_binary
 
 BLOCK = 64
 _FIRST_BLOCKS, _GROWTH = 32, 8
@@ -30,8 +30,10 @@ class BlockMaxIndex:
 
         is_long = sizes > 2 * self._blocks
         in_long = np.repeat(is_long, sizes)
-        self._sizes = np.where(is_long, 0, sizes)
-        self._starts, self._docs, self._scores = offsets_of(self._sizes), docs[~in_long], scores[~in_long]
+        # Joining byte strings is the fastest way to bring many short lists together.
+        self._doc_type, short_sizes = docs.dtype, np.where(is_long, 0, sizes)
+        self._short_docs = to_binary(docs[~in_long], short_sizes).to_numpy(zero_copy_only=False)
+        self._short_scores = to_binary(scores[~in_long], short_sizes).to_numpy(zero_copy_only=False)
 
         self._rows = np.where(is_long, np.cumsum(is_long) - 1, -1)
         rows, docs, scores = owners(sizes[is_long]).astype(np.int32), docs[in_long], scores[in_long]
@@ -40,6 +42,8 @@ class BlockMaxIndex:
         rounded[rows, docs] = np.ceil(scores / self._step)
         self._rounded = rounded.reshape(-1, BLOCK)
         self._block_max = self._rounded.max(axis=1).reshape(-1, self._blocks)
+        # However many terms a query has, a document cannot score more than all of its own postings.
+        self._block_totals = np.bincount(docs, scores, self._blocks * BLOCK).reshape(-1, BLOCK).max(axis=1)
 
         by_doc = np.argsort(docs, kind="stable")
         self._doc_sizes = np.bincount(docs, minlength=len(ids))
@@ -52,12 +56,14 @@ class BlockMaxIndex:
             return ids, scores
         rows = self._rows.take(terms)
         rows = rows[rows >= 0]
-        postings = spans(self._starts.take(terms), self._sizes.take(terms))
-        known = np.bincount(self._docs.take(postings), self._scores.take(postings), self._blocks * BLOCK)
+        short_docs = np.frombuffer(b"".join(self._short_docs.take(terms).tolist()), self._doc_type)
+        short_scores = np.frombuffer(b"".join(self._short_scores.take(terms).tolist()))
+        known = np.bincount(short_docs, short_scores, self._blocks * BLOCK)
         by_block = known.reshape(-1, BLOCK)
-        bounds = by_block.max(axis=1) + self._add_rounded(self._block_max.take(rows, axis=0))
+        block_maxima = self._add_rounded(self._block_max.take(rows, axis=0))
+        bounds = by_block.max(axis=1) + np.minimum(block_maxima, self._block_totals)
 
-        waiting, portion = np.argsort(-bounds), _FIRST_BLOCKS
+        waiting, portion = np.argsort(-bounds), _FIRST_BLOCKS * (_GROWTH if floor > 0 else 1)
         while len(waiting := waiting[bounds[waiting] >= threshold]):
             live, waiting, portion = np.sort(waiting[:portion]), waiting[portion:], portion * _GROWTH
             rounded = self._rounded.take(rows[:, None] * self._blocks + live, axis=0)

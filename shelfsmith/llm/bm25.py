@@ -35,6 +35,7 @@ _SHARD = (
     "docs array<int>, counts array<int>"
 )
 _CHUNKS_PER_SHARD = 8
+_COMMON_TERMS = 12
 
 
 class Bm25Index(NamedTuple):
@@ -98,14 +99,17 @@ def search(
         known = block.select(F.explode("items").alias("term")).distinct().join(index.frequencies, "term").toArrow()
         holders = np.append(known["documents"].to_numpy(), 0)[positions_in(terms, known["term"].to_numpy())]
         idf = np.log(1 + (documents - holders + 0.5) / (holders + 0.5))
+        # Queries with the same common terms run in succession, while those lists are in the processor's cache.
+        weights = np.split(idf[numbers], offsets[1:-1])
+        order = np.argsort([np.sort(query)[:_COMMON_TERMS].mean() for query in weights])
 
         def search_shard(shard: Shard, floors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             lists = _scored_lists(shard, terms, idf, k1, 1 - b + b * shard["lengths"] / average_length)
-            for start, stop, floor in zip(offsets, offsets[1:], floors / SCORE_UNIT):
+            for start, stop, floor in zip(offsets[order], offsets[order + 1], floors / SCORE_UNIT):
                 ids, scores = lists.top(numbers[start:stop], k, floor)
                 yield ids, scores * SCORE_UNIT
 
-        return table["query_id"].to_numpy(), search_shard
+        return table["query_id"].to_numpy()[order], search_shard
 
     stored = materialize(asked, "bm25_queries").where(F.size("items") > 0)
     return search_shards(index.shards, stored, prepare, k, block_terms).withColumnRenamed("match_id", "doc_id")
