@@ -47,10 +47,11 @@ class BlockMaxIndex:
 
         by_doc = np.argsort(docs, kind="stable")
         self._doc_sizes = np.bincount(docs, minlength=len(ids))
-        self._doc_starts, self._doc_rows, self._doc_scores = offsets_of(self._doc_sizes), rows[by_doc], scores[by_doc]
+        self._doc_starts = offsets_of(self._doc_sizes)
+        self._doc_rows, self._doc_scores = rows[by_doc], scores[by_doc]
 
     def top(self, terms: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best documents that hold any of the distinct terms and reach ``floor``."""
+        """Ids and scores of the ``k`` best matches for some distinct terms that reach ``floor``."""
         ids, scores, threshold = self._ids[:0], np.empty(0), max(floor, 1)
         if self._list_max.take(terms).sum() < threshold:
             return ids, scores

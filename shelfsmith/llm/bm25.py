@@ -63,7 +63,8 @@ def build_index(docs: DataFrame, shard_bytes: int = 36 * MB) -> Bm25Index:
     lists = shards.select(F.inline(F.arrays_zip("terms", "list_sizes")))
     frequencies = lists.groupBy(F.col("terms").alias("term")).agg(F.sum("list_sizes").alias("documents"))
     documents, terms = shards.select(F.explode("lengths")).agg(F.count("*"), F.sum("col")).first()
-    return Bm25Index(shards, materialize(frequencies, "frequencies"), documents, terms / documents if terms else 1)
+    average_length = terms / documents if terms else 1
+    return Bm25Index(shards, materialize(frequencies, "frequencies"), documents, average_length)
 
 
 def search(
@@ -78,9 +79,9 @@ def search(
 
     Each distinct term of a query adds ``idf × tf × (k1 + 1) / (tf + k1 × (1 - b + b × length / average))``,
     with ``idf = ln(1 + (N - df + 0.5) / (df + 0.5))``, rounded up to a multiple of 2**-32. Ties go to the
-    lower ``doc_id``. Only documents that share a term match, so a null or empty query has no rows. Neither has
-    a query without an id, and of a repeated id the lowest text is asked. At most ``block_terms`` query terms
-    are broadcast at a time.
+    lower ``doc_id``. Only documents that share a term match, so a null or empty query has no rows. Neither
+    has a query without an id, and of a repeated id the lowest text is asked. At most ``block_terms`` query
+    terms are broadcast at a time.
     """
     asked = (
         queries.select(F.col("query_id").cast("long"), whole_text())
@@ -96,10 +97,11 @@ def search(
         items, counts = from_lists(table["items"].combine_chunks())
         coded, offsets = items.dictionary_encode(), offsets_of(counts)
         terms, numbers = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-        known = block.select(F.explode("items").alias("term")).distinct().join(index.frequencies, "term").toArrow()
+        distinct = block.select(F.explode("items").alias("term")).distinct()
+        known = distinct.join(index.frequencies, "term").toArrow()
         holders = np.append(known["documents"].to_numpy(), 0)[positions_in(terms, known["term"].to_numpy())]
         idf = np.log(1 + (documents - holders + 0.5) / (holders + 0.5))
-        # Queries with the same common terms run in succession, while those lists are in the processor's cache.
+        # Queries with the same common terms run in succession, while those lists are in the CPU's cache.
         weights = np.split(idf[numbers], offsets[1:-1])
         order = np.argsort([np.sort(query)[:_COMMON_TERMS].mean() for query in weights])
 
@@ -112,7 +114,8 @@ def search(
         return table["query_id"].to_numpy()[order], search_shard
 
     stored = materialize(asked, "bm25_queries").where(F.size("items") > 0)
-    return search_shards(index.shards, stored, prepare, k, block_terms).withColumnRenamed("match_id", "doc_id")
+    matches = search_shards(index.shards, stored, prepare, k, block_terms)
+    return matches.withColumnRenamed("match_id", "doc_id")
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
@@ -126,7 +129,8 @@ def _invert(members: tuple[pa.RecordBatch, ...]) -> Shard:
         tokens = term_tokens(chunk["text"])
         doc, code, counts = count_rows(owners(tokens.counts), tokens.codes)
         distinct = np.bincount(doc, minlength=len(chunk))
-        return chunk["doc_id"].to_numpy(), tokens.counts, distinct, tokens.hashes[code], counts.astype(np.int32)
+        by_doc = chunk["doc_id"].to_numpy(), tokens.counts, distinct
+        return *by_doc, tokens.hashes[code], counts.astype(np.int32)
 
     doc_ids, lengths, distinct, hashes, counts = map(np.concatenate, zip(*map(postings, members)))
     coded = pa.array(hashes).dictionary_encode()
@@ -150,7 +154,9 @@ def _invert(members: tuple[pa.RecordBatch, ...]) -> Shard:
     }
 
 
-def _scored_lists(shard: Shard, terms: np.ndarray, idf: np.ndarray, k1: float, norms: np.ndarray) -> BlockMaxIndex:
+def _scored_lists(
+    shard: Shard, terms: np.ndarray, idf: np.ndarray, k1: float, norms: np.ndarray
+) -> BlockMaxIndex:
     """The shard's lists of the given terms, in their order, with every posting's share of a score."""
     place = positions_in(terms, shard["terms"])
     sizes = np.append(shard["list_sizes"], 0)[place]
