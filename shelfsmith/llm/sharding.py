@@ -47,9 +47,11 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
         (position - _quotient(shard * total + shards - 1, shards)).alias("slot"),
     ).withColumn("turn", F.row_number().over(Window.partitionBy("place_key").orderBy("shard", "slot")))
 
-    rows = docs.drop("shard", "slot").select(key, F.struct("*").alias("row"))
+    # One shuffle of the texts serves the window and the join, if both have the very same key. So the key gets
+    # the stored key's type, and the second condition is written as a difference.
+    same_type = key.cast(places.schema["place_key"].dataType).alias("key")
+    rows = docs.drop("shard", "slot").select(same_type, F.struct("*").alias("row"))
     rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
-    # As a difference the second condition is no join key, so one shuffle of the texts serves both steps.
     matching = (F.col("key") == F.col("place_key")) & (F.col("copy") - F.col("turn") == 0)
     return rows.join(places, matching).select("row.*", "shard", "slot")
 
