@@ -7,7 +7,6 @@ from shelfsmith.llm.arrays import offsets_of
 from shelfsmith.llm.tasks import whole_text
 from shelfsmith.sources.workspace import materialize
 
-# No example may take up more than this share of a sample's bytes.
 _LARGEST_SHARE = 1 / 16
 
 
@@ -16,7 +15,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
 
     ``labels`` has a ``doc_id`` and a ``label`` of 0 or 1. Other labels, null ids and ids whose labels
     disagree are ignored, and a repeated id gives one example. The choice is by a hash of the id, so it does
-    not depend on the order or partitioning of the rows.
+    not depend on the order or partitioning of the rows. A text of over a sixteenth of ``max_bytes`` is not
+    chosen, since a few such texts would fill the sample.
     """
     chosen = (
         labels.select("doc_id", F.col("label").cast("int"))
