@@ -26,6 +26,7 @@ from shelfsmith.sources.schemas import STORE_PRODUCTS, column_names
 EXISTING, NEW = "existing", "new"
 STORE_DIVISION = ["store_id", "bu_no", "div_no"]
 PRODUCT_TEXTS = ["div_name", "line_name", "class_name", "description"]
+_PRODUCTS_PER_PAGE = 256
 
 
 def store_sales(pos_lines: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -119,11 +120,20 @@ def _by_shorter_list(weights: DataFrame, totals: DataFrame, asked: DataFrame) ->
 
     A house card in every pool thus costs one row per asked product, however much it has bought.
     """
-    sized = weights.join(totals.groupBy("member_id").agg(F.count("*").alias("bought")), "member_id")
-    sized = sized.join(asked.groupBy("store_id").agg(F.count("*").alias("asked")), "store_id")
-    by_member = sized.where(F.col("bought") <= F.col("asked")).join(totals, "member_id")
+    lengths = totals.groupBy("member_id").agg(F.count("*").alias("bought"))
+    wishes = asked.groupBy("store_id").agg(F.count("*").alias("asked"))
+    sized = weights.join(lengths, "member_id").join(wishes, "store_id")
     by_store = sized.where(F.col("bought") > F.col("asked")).join(asked, "store_id")
-    return by_member.unionByName(by_store.join(totals, ["member_id", "product_id"]))
+
+    # A long list is joined page by page, which spreads a member of many pools over tasks.
+    pages = F.ceil(F.col("bought") / _PRODUCTS_PER_PAGE)
+    paged = totals.join(lengths, "member_id").withColumn("page", F.pmod(F.xxhash64("product_id"), pages))
+    by_member = (
+        sized.where(F.col("bought") <= F.col("asked"))
+        .withColumn("page", F.explode(F.sequence(F.lit(0), pages - 1)))
+        .join(paged.drop("bought"), ["member_id", "page"])
+    )
+    return by_member.drop("page").unionByName(by_store.join(totals, ["member_id", "product_id"]))
 
 
 def pool_demand(elsewhere: DataFrame, *measures: Column) -> DataFrame:
