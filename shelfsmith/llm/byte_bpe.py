@@ -19,7 +19,7 @@ from shelfsmith.llm.tasks import MB, map_text, share
 
 # How the GPT-2 family of vocabularies cuts a text into pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_IDS_AT_ONCE = 1_000_000
+_TEXT_AT_ONCE, _IDS_AT_ONCE = 3 * MB, 1_000_000
 
 
 class Vocabulary:
@@ -37,6 +37,20 @@ class Vocabulary:
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def to_ids(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of some texts."""
+        found = pa.array(map(self.pattern.findall, texts.to_pylist()), pa.list_(pa.binary()))
+        pieces, counts = from_lists(found)
+        coded = pieces.dictionary_encode()
+        ids, lengths = from_lists(self.merger.encode(coded.dictionary).take(coded.indices))
+        return to_lists(ids, row_sums(lengths, counts))
+
+    def to_bytes(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of some lists of ids."""
+        ids, counts = from_lists(lists)
+        data, lengths = from_binary(self.merger.tokens.take(ids).fill_null(b""))
+        return to_binary(data, row_sums(lengths, counts))
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``ids``, the tokens of the whole text, to every row. A column of that name is replaced.
@@ -45,15 +59,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     equal pairs the leftmost is merged first. Other columns may be null, and repeated rows stay.
     """
     shared = share(docs.sparkSession, vocabulary)
-
-    def to_ids(texts: pa.Array) -> pa.Array:
-        found = pa.array(map(shared.value.pattern.findall, texts.to_pylist()), pa.list_(pa.binary()))
-        pieces, counts = from_lists(found)
-        coded = pieces.dictionary_encode()
-        ids, lengths = from_lists(shared.value.merger.encode(coded.dictionary).take(coded.indices))
-        return to_lists(ids, row_sums(lengths, counts))
-
-    return docs.withColumn("ids", map_text(to_ids, "array<int>", 3 * MB))
+    ids = map_text(lambda texts: shared.value.to_ids(texts), "array<int>", _TEXT_AT_ONCE)
+    return docs.withColumn("ids", ids)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -62,14 +69,22 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The result is binary because a cut sequence can end inside a character. A null list or id gives no
     bytes. An id beyond the vocabulary is an error.
     """
-    tokens = share(rows.sparkSession, vocabulary.merger.tokens)
-
-    def spell(lists: pa.Array) -> pa.Array:
-        ids, counts = from_lists(lists)
-        data, lengths = from_binary(tokens.value.take(ids).fill_null(b""))
-        return to_binary(data, row_sums(lengths, counts))
+    shared = share(rows.sparkSession, vocabulary)
 
     def to_bytes(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([spell(lists[part]) for part in slices(from_lists(lists)[1], _IDS_AT_ONCE)])
+        parts = slices(from_lists(lists)[1], _IDS_AT_ONCE)
+        return pa.concat_arrays([shared.value.to_bytes(lists[part]) for part in parts])
 
     return rows.withColumn("decoded", F.arrow_udf(to_bytes, "binary")("ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+    shared = share(docs.sparkSession, vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared.value.to_ids(texts)
+        return pa.StructArray.from_arrays([ids, shared.value.to_bytes(ids)], ["ids", "decoded"])
+
+    both = docs.withColumn("ids", map_text(there_and_back, "ids array<int>, decoded binary", _TEXT_AT_ONCE))
+    return both.withColumns({name: F.col("ids")[name] for name in ("ids", "decoded")})

@@ -87,8 +87,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = byte_bpe.Vocabulary.from_file(_vocabulary_file("byte_bpe_50k.tiktoken"))
-    encoded = byte_bpe.encode(read_table(spark, folder, "documents"), vocabulary).select("doc_id", "ids")
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.round_trip(read_table(spark, folder, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

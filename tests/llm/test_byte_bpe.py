@@ -48,6 +48,7 @@ def test_odd_rows_encode_as_in_the_library_and_decode_to_their_bytes(spark, name
     found = byte_bpe.decode(byte_bpe.encode(documents(spark, ODD_ROWS), vocabulary), vocabulary)
     wanted = [(doc_id, encode(text or ""), (text or "").encode(), "a.b") for doc_id, text in ODD_ROWS]
     assert_same_rows(found.select("doc_id", "ids", "decoded", "`a.b`"), wanted)
+    assert_same_rows(byte_bpe.round_trip(documents(spark, ODD_ROWS), vocabulary), found)
     assert byte_bpe.decode(byte_bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 
 
