@@ -58,7 +58,7 @@ class Commands:
 
     def widen_elasticity_data(self, divisions: str | None) -> None:
         """Turn the exported elasticity data into one wide table per store and division group."""
-        elasticities.widen_elasticity_data(self.spark, self.out, divisions)
+        elasticities.widen_elasticity_data(self.spark, self.out, divisions, self.settings)
 
     def fit_elasticities(self, divisions: str | None) -> None:
         """Fit the stored elasticity data and export the class pairs."""

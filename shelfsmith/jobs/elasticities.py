@@ -1,4 +1,7 @@
-"""The three elasticity jobs. They share an output folder; the later two read what the first wrote."""
+"""The three elasticity jobs. They share an output folder; the later two read what the first wrote.
+
+Demand is pooled over similar stores, so a season with look-alike tables of its own has its own files.
+"""
 
 from itertools import chain
 
@@ -22,12 +25,12 @@ from shelfsmith.sources.wide_csv import read_wide_tables, write_wide_tables
 # How a missing elasticity is written in the pair files.
 MISSING = "null"
 # A run without pairs may have no evidence, or may not have been fitted. These tell the two apart.
-_FITTED_SCOPE, _FITTED_STORES = "elasticity_pairs_csv/_scope.json", "elasticity_pairs_stores"
+_FITTED_SCOPE, _FITTED_STORES = "pairs_csv/_scope.json", "pairs_stores"
 
 
-def elasticity_table(spark: SparkSession, out: str) -> ReplacingTable:
+def elasticity_table(spark: SparkSession, out: str, settings: Settings = DEFAULTS) -> ReplacingTable:
     """The stored elasticity data."""
-    return ReplacingTable(spark, f"{out}/elasticity_data", ELASTICITY_DATA, ["store_id"])
+    return ReplacingTable(spark, f"{_stem(out, settings)}_data", ELASTICITY_DATA, ["store_id"])
 
 
 def export_elasticity_data(
@@ -38,22 +41,25 @@ def export_elasticity_data(
     Returns the export as read back. The run for all stores also puts unreadable feed rows in a quarantine.
     """
     spark, scope = warehouse.spark, Scope(stores)
-    table, data = elasticity_table(spark, out), ElasticityPlan(warehouse, settings, scope).data
+    table, data = elasticity_table(spark, out, settings), ElasticityPlan(warehouse, settings, scope).data
     if stores is None:
         together(spark, lambda: table.replace_all(data), lambda: quarantine_prices(warehouse, out))
     else:
         table.replace_where(data, scope.store_ids(spark))
-    return export_csv(table.read(), f"{out}/elasticity_data_csv", ELASTICITY_DATA)
+    return export_csv(table.read(), f"{_stem(out, settings)}_data_csv", ELASTICITY_DATA)
 
 
-def widen_elasticity_data(spark: SparkSession, out: str, divisions: str | None = None) -> DataFrame:
+def widen_elasticity_data(
+    spark: SparkSession, out: str, divisions: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write a wide CSV table per run from the export, and return the written tables in long form.
 
     ``divisions``, written like ``41_43``, selects those divisions as one group.
     """
-    data = _one_group(read_csv(spark, f"{out}/elasticity_data_csv", ELASTICITY_DATA), divisions)
-    write_wide_tables(elasticity.price_matrix(data), f"{out}/elasticity_wide_csv")
-    return read_wide_tables(spark, f"{out}/elasticity_wide_csv")
+    stem = _stem(out, settings)
+    data = _one_group(read_csv(spark, f"{stem}_data_csv", ELASTICITY_DATA), divisions)
+    write_wide_tables(elasticity.price_matrix(data), f"{stem}_wide_csv")
+    return read_wide_tables(spark, f"{stem}_wide_csv")
 
 
 def fit_elasticity_pairs(
@@ -64,15 +70,15 @@ def fit_elasticity_pairs(
     The files note which stores and divisions they are about, for ``fitted_only``.
     """
     joint = settings.chain.joint_divisions if divisions is None else [parse_divisions(divisions)]
-    table = elasticity_table(spark, out)
+    table, stem = elasticity_table(spark, out, settings), _stem(out, settings)
     data = table.read_existing().where(in_divisions(divisions)).withColumn("div_group", division_group(joint))
     fits = elasticity.best_windows(elasticity.impute_prices(data, settings), settings)
     pairs = elasticity.elasticity_pairs(elasticity.screen_classes(data, settings), fits)
-    exported = export_csv(pairs, f"{out}/elasticity_pairs_csv", ELASTICITY_PAIRS, MISSING)
+    exported = export_csv(pairs, f"{stem}_pairs_csv", ELASTICITY_PAIRS, MISSING)
     if (stores := table.covered_keys()) is not None:
-        files.write_table(stores, f"{out}/{_FITTED_STORES}", replace=True)
+        files.write_table(stores, f"{stem}_{_FITTED_STORES}", replace=True)
     scope = {"all_stores": stores is None, "divisions": divisions, "joint_divisions": joint}
-    files.write_json(spark, f"{out}/{_FITTED_SCOPE}", scope)
+    files.write_json(spark, f"{stem}_{_FITTED_SCOPE}", scope)
     return exported
 
 
@@ -82,22 +88,27 @@ def fitted_only(rows: DataFrame, out: str, settings: Settings) -> DataFrame:
     Any other run would seem to have no known class, and lose its whole range. Raises ``ValueError`` if the
     fit grouped its divisions differently from ``settings``.
     """
-    spark = rows.sparkSession
-    if not files.exists(spark, f"{out}/{_FITTED_SCOPE}"):
-        raise FileNotFoundError(f"no elasticities have been fitted in {out}")
-    scope = files.read_json(spark, f"{out}/{_FITTED_SCOPE}")
+    spark, stem = rows.sparkSession, _stem(out, settings)
+    if not files.exists(spark, f"{stem}_{_FITTED_SCOPE}"):
+        raise FileNotFoundError(f"no elasticities for the season {settings.season.name} are in {out}")
+    scope = files.read_json(spark, f"{stem}_{_FITTED_SCOPE}")
     fitted, wanted = scope["joint_divisions"], settings.chain.joint_divisions
     for division in chain(*fitted, *([] if scope["divisions"] else wanted)):
         if (then := group_of(division, fitted)) != (now := group_of(division, wanted)):
             raise ValueError(f"division {division} was fitted in the group {then}, but now belongs to {now}")
     rows = rows.where(in_divisions(scope["divisions"]))
-    stores = None if scope["all_stores"] else spark.read.parquet(f"{out}/{_FITTED_STORES}")
+    stores = None if scope["all_stores"] else spark.read.parquet(f"{stem}_{_FITTED_STORES}")
     return Scope(stores).of_stores(rows)
 
 
-def read_elasticity_pairs(spark: SparkSession, out: str) -> DataFrame:
+def read_elasticity_pairs(spark: SparkSession, out: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The pair files that ``fit_elasticity_pairs`` wrote."""
-    return read_csv(spark, f"{out}/elasticity_pairs_csv", ELASTICITY_PAIRS, MISSING)
+    return read_csv(spark, f"{_stem(out, settings)}_pairs_csv", ELASTICITY_PAIRS, MISSING)
+
+
+def _stem(out: str, settings: Settings) -> str:
+    label = settings.season.look_alikes
+    return f"{out}/elasticity_{label}" if label else f"{out}/elasticity"
 
 
 def _one_group(data: DataFrame, divisions: str | None) -> DataFrame:

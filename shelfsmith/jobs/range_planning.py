@@ -58,7 +58,7 @@ def decide_ranges(
         return stored, materialize(valuation.value_products(prepared), "valued")
 
     (products, valued), pairs = together(
-        spark, value, lambda: materialize(read_elasticity_pairs(spark, out), "pairs")
+        spark, value, lambda: materialize(read_elasticity_pairs(spark, out, settings), "pairs")
     )
     decisions = ChoicePlan(valued, pairs, settings).decisions
     runs = products.select("store_id", division_group(settings.chain.joint_divisions).alias("div_group"))
@@ -70,7 +70,7 @@ def optimize_store_ranges(spark: SparkSession, out: str, settings: Settings = DE
     """Run ``decide_ranges`` and put its runs into the season's table, whose other runs stay."""
     decisions, _, runs = decide_ranges(spark, out, settings)
     table = season_table(spark, out, settings)
-    refuse_regrouping(table, runs)
+    refuse_regrouping(table.read(), runs)
     table.replace_where(labelled(decisions, settings), runs)
     return decisions
 
@@ -81,12 +81,12 @@ def season_table(spark: SparkSession, out: str, settings: Settings = DEFAULTS) -
     return ReplacingTable(spark, f"{out}/decisions_{settings.season.name}", schema, RUN)
 
 
-def refuse_regrouping(table: ReplacingTable, runs: DataFrame) -> None:
-    """Raise ``ValueError`` if a run shares a division with a differently grouped run of its store.
+def refuse_regrouping(decisions: DataFrame, runs: DataFrame) -> None:
+    """Raise ``ValueError`` if a run shares a division with its store's differently grouped ``decisions``.
 
     Neither would replace the other, so the table would hold two decisions on one product.
     """
-    stored = table.read().select("store_id", F.col("div_group").alias("stored")).distinct()
+    stored = decisions.select("store_id", F.col("div_group").alias("stored")).distinct()
     shared = F.arrays_overlap(F.split("div_group", "_"), F.split("stored", "_"))
     if clash := runs.join(stored, "store_id").where(shared & (F.col("div_group") != F.col("stored"))).first():
         raise ValueError(

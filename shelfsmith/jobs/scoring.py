@@ -83,11 +83,11 @@ def score_store(
     folder = f"{out}/{store_id}_{request.bu_no}_{request.div_group}_{settings.season.name}"
     stores, log = scope.store_ids(spark), request.log(spark, out, settings)
     table = season_table(spark, out, settings)
-    refuse_regrouping(table, request.runs(stores))
+    refuse_regrouping(scope.of_stores(table.read()), request.runs(stores))
 
     def fit_elasticities() -> None:
         elasticities.export_elasticity_data(warehouse, folder, settings, store_id)
-        elasticities.widen_elasticity_data(spark, folder, request.div_group)
+        elasticities.widen_elasticity_data(spark, folder, request.div_group, settings)
         elasticities.fit_elasticity_pairs(spark, folder, settings, request.div_group)
 
     def list_products() -> None:
@@ -132,9 +132,12 @@ def score_stores(
         lambda: materialize(log.unfinished(listed), "pending"),
     )
     if waves := math.ceil(pending.count() / stores_per_wave):
-        refuse_regrouping(table, request.runs(pending))
-        log.record(STARTED, pending)
-        evidence = ChoicePlan.from_warehouse(warehouse, settings, Scope(pending, request.divisions), folder)
+        refuse_regrouping(table.read(), request.runs(pending))
+        evidence, _ = together(
+            spark,
+            lambda: ChoicePlan.from_warehouse(warehouse, settings, Scope(pending, request.divisions), folder),
+            lambda: log.record(STARTED, pending),
+        )
         for wave in range(waves):
             in_wave = F.pmod(F.xxhash64("store_id"), F.lit(waves)) == wave
             stores = pending.where(in_wave)

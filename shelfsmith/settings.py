@@ -81,8 +81,9 @@ class Season:
     look_alikes: str = ""
 
     def __post_init__(self) -> None:
-        if not self.name.isidentifier():
-            raise ValueError(f"a season names folders, so it needs a plain word, not {self.name!r}")
+        for word in (self.name, self.look_alikes or self.name):
+            if not word.isidentifier():
+                raise ValueError(f"a season names folders, so it needs a plain word, not {word!r}")
 
 
 FALL_WINTER = Season(

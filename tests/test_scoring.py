@@ -92,8 +92,12 @@ def test_stages_that_share_a_folder_never_spoil_other_runs_or_seasons(spark, war
         elasticities.fit_elasticity_pairs(spark, out, divisions=divisions)
         assert_same_rows(optimized(), everything)
 
-    with pytest.raises(FileNotFoundError, match="season ss"):
-        range_planning.optimize_store_ranges(spark, out, DEFAULTS.for_season("ss"))
+    spring = DEFAULTS.for_season("ss")
+    with pytest.raises(FileNotFoundError, match="products of the season ss"):
+        range_planning.optimize_store_ranges(spark, out, spring)
+    range_planning.export_store_products(warehouse, out, spring)
+    with pytest.raises(FileNotFoundError, match="elasticities for the season ss"):
+        range_planning.optimize_store_ranges(spark, out, spring)
     elasticities.fit_elasticity_pairs(spark, out, divisions="41")
     with pytest.raises(ValueError, match="fitted in the group 41, but now belongs to 41_43"):
         optimized()

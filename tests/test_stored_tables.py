@@ -9,6 +9,7 @@ from shelfsmith.sources import files
 from shelfsmith.sources.batch_log import BatchLog
 from shelfsmith.sources.folded_log import FoldedLog, ReplacingTable
 from shelfsmith.sources.stored_table import StoredTable
+from shelfsmith.sources.workspace import LoopState
 from tests.support.compare import assert_same_rows
 from tests.support.faults import data_files, stopped_at
 from tests.support.tables import frame
@@ -121,3 +122,11 @@ def test_a_batch_name_cannot_leave_its_table(spark, out, totals, rows, batch):
         totals.merge(batch, rows(), SUM)
     with pytest.raises(ValueError):
         FoldedLog(spark, out, SCHEMA, SUM).add(batch, rows())
+
+
+def test_a_loop_keeps_only_its_latest_state(spark, rows):
+    state = LoopState("doubling")
+    first = state.advance(rows((1, 1, 1)))
+    paths = first.inputFiles()
+    assert_same_rows(state.advance(SUM(first.union(first))), [(1, 1, 2)])
+    assert paths and not any(files.exists(spark, path) for path in paths)
