@@ -29,7 +29,7 @@ def history(class_key, log_prices, log_units):
 
 def search(fit, rows, include_last=False):
     grid = pa.Table.from_pylist(rows)
-    grid = grid.set_column(5, "log_units", grid["log_units"].cast(pa.float64()))
+    grid = grid.drop_columns("log_units").append_column("log_units", grid["log_units"].cast(pa.float64()))
     return {row["class_key"]: row for row in fit(grid, 4, include_last).to_pylist()}
 
 
