@@ -160,9 +160,8 @@ def _repeated_toxic_pairs(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             yield pa.record_batch({"previous": tokens.hashes[previous], "symbol": tokens.hashes[following]})
 
     toxic = examples.where(F.col("label") == 1).select("text")
-    texts = toxic.mapInArrow(
-        pairs_by_text, "previous long, symbol long"
-    ).groupBy("previous", "symbol").count()
+    pairs = toxic.mapInArrow(pairs_by_text, "previous long, symbol long")
+    texts = pairs.groupBy("previous", "symbol").count()
     repeated = texts.where(F.col("count") > 1).toArrow()
     return repeated["previous"].to_numpy(), repeated["symbol"].to_numpy()
 

@@ -44,9 +44,8 @@ def as_queries(spark, rows):
 def test_pruning_scores_few_documents_and_loses_none(k, floor):
     random = np.random.default_rng(0)
     density = 0.8 / (1 + np.arange(120))[:, None]
-    table = (
-        random.random((120, 4000)) < density
-    ) * random.integers(1, 4, (120, 4000)) * np.ceil(-700 * np.log(density))
+    counts = (random.random((120, 4000)) < density) * random.integers(1, 4, (120, 4000))
+    table = counts * np.ceil(-700 * np.log(density))
     ids, (term, doc) = random.permutation(4000), np.nonzero(table)
     index, matching = BlockMaxIndex(ids, np.bincount(term), doc, table[term, doc]), 0
     for size in (1, 2, 3, 5, 20, 120):

@@ -42,9 +42,8 @@ def test_any_ranks_merge_as_in_the_library(tokens, repeated):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_odd_rows_encode_as_in_the_library_and_decode_to_their_bytes(spark, name):
-    vocabulary, encode = byte_bpe.Vocabulary.from_file(
-        vocabulary_path(name)
-    ), library_for(name).encode_ordinary
+    vocabulary = byte_bpe.Vocabulary.from_file(vocabulary_path(name))
+    encode = library_for(name).encode_ordinary
     found = byte_bpe.decode(byte_bpe.encode(documents(spark, ODD_ROWS), vocabulary), vocabulary)
     wanted = [(doc_id, encode(text or ""), (text or "").encode(), "a.b") for doc_id, text in ODD_ROWS]
     assert_same_rows(found.select("doc_id", "ids", "decoded", "`a.b`"), wanted)

@@ -95,9 +95,8 @@ def test_only_contexts_that_change_the_next_token_are_retained(spark):
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []))
     assert_same_rows(score_texts(documents(spark, [(1, "two words")]), model), [(1, 3, 0, 0.0, 0.0)])
-    assert score_texts(
-        documents(spark, []), fit_language_model(documents(spark, ODD_ROWS[:5]))
-    ).collect() == []
+    model = fit_language_model(documents(spark, ODD_ROWS[:5]))
+    assert score_texts(documents(spark, []), model).collect() == []
 
 
 def test_the_tree_beats_the_unigram_model_on_held_out_documents(spark, sample_dir, sample_rows):

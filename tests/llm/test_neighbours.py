@@ -53,12 +53,9 @@ def test_a_few_leaves_find_the_neighbours_in_clustered_data():
 def test_measured_leaves_predict_the_recall_of_vectors_of_unequal_length(spark):
     random = np.random.default_rng(1)
     vectors = dict(enumerate(random.standard_normal((3000, 24)) * random.lognormal(0, 0.4, (3000, 1))))
-    table, asked = embeddings(
-        spark, [(key, list(vector)) for key, vector in vectors.items()]
-    ), range(0, 3000, 60)
-    forests, wanted = build_forests(
-        table, trees=8, leaf_rows=8, shard_values=6000
-    ), table.where("vec_id % 60 = 0")
+    table = embeddings(spark, [(key, list(vector)) for key, vector in vectors.items()])
+    forests = build_forests(table, trees=8, leaf_rows=8, shard_values=6000)
+    asked, wanted = range(0, 3000, 60), table.where("vec_id % 60 = 0")
     hasty = recall_of(nearest_neighbours(forests, wanted, 10, leaves=4, block_values=800), vectors, asked, 10)
     assert (leaves_needed(forests, wanted, 10) <= 4).mean() == pytest.approx(hasty, abs=0.01)
     assert hasty < 0.8 and recall_of(nearest_neighbours(forests, wanted, 10), vectors, asked, 10) >= 0.95

@@ -14,9 +14,8 @@ from tests.support.compare import assert_same_rows, rows_of
 def pieces_of(rows, capacity):
     for (doc_id, _), ids in zip(rows, library_ids([text for _, text in rows], 1)):
         for piece, start in enumerate(range(0, len(ids), capacity)):
-            yield doc_id, piece, start, len(
-                ids[start : start + capacity]
-            ), as_bytes(ids[start : start + capacity])
+            part = ids[start : start + capacity]
+            yield doc_id, piece, start, len(part), as_bytes(part)
 
 
 def gapless_fills(placed):

@@ -29,9 +29,8 @@ def test_each_stage_removes_what_it_should_and_little_else(spark, sample_dir):
     assert len(poor & good.keys()) < 0.05 * len(poor)
     assert len(toxic & civil.keys()) < 0.3 * len(toxic & good.keys())
     assert len(clean & civil.keys()) > 0.98 * len(clean)
-    assert 0.9 * len(set(civil.values())) < len(distinct) == len(
-        set(distinct.values())
-    ) < len(civil) < len(everything)
+    assert len(distinct) == len(set(distinct.values()))
+    assert 0.9 * len(set(civil.values())) < len(distinct) < len(civil) < len(everything)
 
     packed = rows_of(corpus_pipeline.run(spark, sample_dir))
     assert packed == rows_of(results[-1]) and all(row[4] == zlib.crc32(row[-1]) for row in packed)

@@ -44,9 +44,8 @@ def test_a_frame_has_masked_checksums_and_any_damage_shows():
         return struct.pack("<I", ((crc >> 15 | crc << 17) + 0xA282EAD8) % 2**32)
 
     (framed,), length = frame([b"payload"]), struct.pack("<Q", 7)
-    assert framed == length + masked(length) + b"payload" + masked(
-        b"payload"
-    ) and unframe([framed]) == [b"payload"]
+    assert framed == length + masked(length) + b"payload" + masked(b"payload")
+    assert unframe([framed]) == [b"payload"]
     for place in range(len(framed)):
         for damaged in (framed[:place], framed[:place] + bytes([framed[place] ^ 1]) + framed[place + 1 :]):
             with pytest.raises(CorruptRecord):

@@ -60,9 +60,8 @@ def test_stems_and_phrases_count_by_their_density(spark, model):
 def test_each_class_has_a_distribution_after_any_context(model):
     grams, _ = byte_grams(pa.array(["zorgish", "kalomineru", "unseen", ""]))
     for context in grams >> 8:
-        assert model.models.byte_probabilities(
-            context << 8 | np.arange(256)
-        ).sum(axis=0) == pytest.approx([1, 1])
+        probabilities = model.models.byte_probabilities(context << 8 | np.arange(256))
+        assert probabilities.sum(axis=0) == pytest.approx([1, 1])
 
 
 def test_both_classes_explain_unseen_expressions_by_the_shared_counts(model):
@@ -90,9 +89,8 @@ def test_odd_rows_get_a_score_and_pass_the_filter_unchanged(spark, model):
     ],
 )
 def test_a_class_without_examples_is_never_predicted(spark, rows, given, score):
-    assert scores_of(
-        spark, fit_toxicity(documents(spark, rows), labels(spark, given)), "", "any text"
-    ) == [score] * 2
+    model = fit_toxicity(documents(spark, rows), labels(spark, given))
+    assert scores_of(spark, model, "", "any text") == [score] * 2
 
 
 def test_the_sample_keeps_its_bounds_and_only_clear_labels(spark):
@@ -101,15 +99,13 @@ def test_the_sample_keeps_its_bounds_and_only_clear_labels(spark):
     unclear = labels(spark, [*given, *given, (100, 1), (101, None), (102, 7), (999, 1)])
     assert_same_rows(labelled_sample(docs, unclear, 1000, 10**6), [(text, n % 2) for n, text in rows[1:]])
     assert labelled_sample(docs, unclear, 30, 10**6).count() == 30
-    assert 19_000 < sum(
-        len(text.encode()) for text, _ in rows_of(labelled_sample(docs, unclear, 1000, 20_000))
-    ) <= 20_000
+    small = rows_of(labelled_sample(docs, unclear, 1000, 20_000))
+    assert 19_000 < sum(len(text.encode()) for text, _ in small) <= 20_000
 
 
 def test_held_out_documents_are_classified_well(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     held_out = queries.toxicity_scores(spark, folder).where("held_out")
-    truth, predicted = np.array(
-        rows_of(held_out.join(queries.read_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted")
-    ).T
+    labelled = held_out.join(queries.read_table(spark, folder, "labels"), "doc_id")
+    truth, predicted = np.array(rows_of(labelled, "toxic", "predicted")).T
     assert predicted[truth == 1].mean() > 0.9 and predicted[truth == 0].mean() < 0.01
