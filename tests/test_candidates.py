@@ -28,9 +28,8 @@ def test_pool_rows_multiply_units_but_not_buyers(spark):
     lines = [{"store_id": 5, "units": 50}, {"store_id": 10, "units": 3}, {"store_id": 9300, "units": -1}]
     lines = table(spark, "pos_lines", *lines, {"member_id": 2, "store_id": 9, "units": None})
     bought = candidates.season_purchases(lines, table(spark, "products", {}))
-    assert rows_of(
-        candidates.pool_purchases(pool, bought), "units", "buyers", "source_stores"
-    ) == [(4, 2, "9,10,9300")]
+    listed = candidates.pool_purchases(pool, bought)
+    assert rows_of(listed, "units", "buyers", "source_stores") == [(4, 2, "9,10,9300")]
     assert rows_of(candidates.pool_buyers(candidates.purchases_elsewhere(pool, bought))) == [(5, 7, 4, 2)]
 
 

@@ -194,9 +194,8 @@ def test_the_model_beats_a_blind_pick_on_held_out_weeks(spark, data_dir):
 
 
 def test_later_weeks_are_kept_from_the_fit(spark):
-    shelves, choices = frame(
-        spark, "fiscal_weeks array<int>", [([1, 2, 3],)]
-    ), frame(spark, "fiscal_week int", zip([1, 3]))
+    shelves = frame(spark, "fiscal_weeks array<int>", [([1, 2, 3],)])
+    choices = frame(spark, "fiscal_week int", zip([1, 3]))
     known = choice_model.ChoiceData(shelves, None, choices).before(3)
     assert rows_of(known.shelves) == [([1, 2],)] and rows_of(known.choices) == [(1,)]
 

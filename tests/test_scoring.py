@@ -68,9 +68,8 @@ def test_a_stopped_run_finishes_the_remaining_stores(spark, warehouse, expected,
     assert_same_rows(run(masters_only).select(wanted.column_names), wanted)
     assert finished() == stores
     results = read_csv(spark, f"{out}/stores_103_38_fw/*/results_fw_csv", RANGE_RESULTS)
-    assert rows_of(
-        results, "store_id", "product_id", "decision"
-    ) == rows_of(wanted, "store_id", "product_id", "decision")
+    decided = ["store_id", "product_id", "decision"]
+    assert rows_of(results, *decided) == rows_of(wanted, *decided)
 
     written = data_files(out)
     assert run(masters_only).count() == wanted.num_rows and data_files(out) == written

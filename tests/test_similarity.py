@@ -73,9 +73,8 @@ def test_nearest_sets_are_exact_at_every_size(spark):
 
 def test_members_who_all_share_three_products_meet_in_proportion_to_their_number(spark):
     def meetings(members):
-        items = as_rows(
-            spark, {key: {-1, -2, -3, key} for key in range(members)}
-        ).withColumn("size", F.lit(4))
+        sets = {key: {-1, -2, -3, key} for key in range(members)}
+        items = as_rows(spark, sets).withColumn("size", F.lit(4))
         return nearest_sets.meetings(items, threshold=0.25, k=10, crowd=256, array_items=128).count()
 
     assert meetings(2000) < min(2.1 * meetings(1000), 100_000)
