@@ -60,6 +60,7 @@ def add_up(parts: Iterable[Columns], *keys: str) -> Columns:
         names = tables[0].column_names
         sums = [(name, "sum") for name in names if name not in keys]
         summed = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate(sums)
+        pa.default_memory_pool().release_unused()
         return summed.rename_columns({f"{name}_sum": name for name, _ in sums}).select(names)
 
     held: list[pa.Table] = []

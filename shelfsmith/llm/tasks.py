@@ -29,6 +29,8 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = 8 * MB) -> Iterator[p
         chunk_of_row = offsets[:-1] * math.ceil(offsets[-1] / limit) // offsets[-1]
         for start, stop in pairwise([*run_starts(chunk_of_row), len(batch)]):
             yield batch[start:stop]
+            # Arrow and numpy allocate apart, so memory that Arrow kept for reuse would add to numpy's peak.
+            pa.default_memory_pool().release_unused()
 
 
 def map_text(function: Callable[[pa.Array], pa.Array], result_type: str, limit: int = 2 * MB) -> Column:
