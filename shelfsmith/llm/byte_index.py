@@ -6,8 +6,11 @@ are verified bit by bit.
 
 There are only 2,048 such lists, so they are first intersected: a *cell* holds the fingerprints that agree in
 a few leading positions, and indexes only the later ones. A pair meets in the cell of its first shared bytes.
-Cells are spread over tasks, and one that is still crowded is cut into tiles that meet two at a time. None of
-this changes which fingerprints end up connected.
+
+Near copies crowd their cells, and linking random handfuls of such a cell already connects most of it. The
+largest connected part is *settled*: its members have nothing to learn from each other. The cell is then cut
+into tiles, and only the other members meet those, in growing waves, until they are settled too or have met
+them all. None of this changes which fingerprints end up connected.
 """
 
 import math
@@ -21,11 +24,15 @@ from pyspark.sql import functions as F
 
 from shelfsmith.llm.arrays import count_rows, offsets_of, owners, row_sums, slices, spans
 from shelfsmith.llm.tasks import spread_groups
+from shelfsmith.operators.components import connected_components
+from shelfsmith.operators.joins import look_up
 from shelfsmith.session import compute_width
 from shelfsmith.sources.workspace import materialize
 
 _BYTES = 8
 _USUAL_CELL = 64
+# A member meets a handful, then a tile of so many handfuls, then so many tiles, and so on.
+_WAVE_GROWTH = 16
 _ROWS_PER_TASK = 100_000
 _TALLIES_AT_ONCE = 1_000_000
 
@@ -38,40 +45,29 @@ def connecting_links(fingerprints: DataFrame, max_distance: int, tile_rows: int
     """
     if not 0 <= max_distance < _BYTES:
         raise ValueError("only distances from 0 to 7 bits guarantee a shared byte")
-    needed, total = _BYTES - max_distance, fingerprints.count()
-    leading = min(needed - 1, max(1, math.ceil(math.log(max(total, 1) / _USUAL_CELL, 256))))
-    choices = list(combinations(range(max_distance + leading), leading))
-    byte = [F.shiftright("fingerprint", 8 * position).bitwiseAND(255) for position in range(_BYTES)]
-    cells = [
-        F.struct(
-            F.xxhash64(F.lit(number), *(byte[position] for position in positions)).alias("cell"),
-            F.lit(max(positions, default=-1) + 1).alias("first_position"),
-        )
-        for number, positions in enumerate(choices)
-    ]
-    members = _in_tiles(fingerprints.select("fingerprint", F.inline(F.array(*cells))), tile_rows)
-    tasks = max(compute_width(fingerprints.sparkSession), math.ceil(members.count() / _ROWS_PER_TASK))
-
-    def link(rows: pa.Table) -> pa.Table:
-        values = rows["fingerprint"].to_numpy()
-        distinct, node = np.unique(values, return_inverse=True)
-        roots = np.arange(len(distinct))
-        tallies = shared_bytes(values, rows["cell"].to_numpy(), rows["first_position"].to_numpy())
-        for left, right, tally in tallies:
-            left, right = left[leading + tally >= needed], right[leading + tally >= needed]
-            close = np.bitwise_count((values[left] ^ values[right]).view(np.uint64)) <= max_distance
-            _unite(roots, node[left[close]], node[right[close]])
-        linked = roots != np.arange(len(roots))
-        return pa.table({"one": distinct[linked], "other": distinct[roots[linked]]})
+    wanted = math.ceil(math.log(max(fingerprints.count(), 1) / _USUAL_CELL, 256))
+    leading = min(_BYTES - max_distance - 1, max(1, wanted))
+    members = _in_cells(fingerprints, max_distance, leading)
+    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    crowded = materialize(sizes.where(F.col("tiles") > 2), "crowded_cells")
 
-    dealt = members.withColumn("task", F.pmod("cell", F.lit(tasks)))
-    return spread_groups(dealt, tasks, "task").applyInArrow(link, "one long, other long")
+    links, reach = _link_cells(_in_handfuls(members, crowded), max_distance, leading), 1
+    while not crowded.isEmpty():
+        roots = connected_components(links)
+        waiting = look_up(members, crowded.select("cell"), "cell", ["fingerprint"])
+        tiled, unsettled = _tiles_by_standing(waiting, roots, tile_rows, seed=reach)
+        links = _link_cells(_meetings(tiled, reach), max_distance, leading).union(roots)
+        crowded, reach = unsettled.where(F.col("tiles") > reach), reach * _WAVE_GROWTH
+    return links
 
 
 def shared_bytes(
-    values: np.ndarray, cells: np.ndarray, first_positions: np.ndarray
+    values: np.ndarray, cells: np.ndarray, first_positions: np.ndarray, askers: int | None = None
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """In bounded portions, the pairs of rows of one cell that share indexed bytes, and how many."""
+    """In bounded portions, the pairs of rows of one cell that share indexed bytes, and how many.
+
+    With ``askers``, only the pairs that hold one of the first so many rows.
+    """
     entries = _BYTES - first_positions
     row, position = owners(entries), spans(first_positions, entries)
     cell = np.unique(cells, return_inverse=True)[1]
@@ -83,26 +79,92 @@ def shared_bytes(
     following[order] = np.arange(1, len(order) + 1)
     partners[order] = np.searchsorted(listed, listed, "right") - following[order]
     bounds = offsets_of(entries)
-    for rows in slices(row_sums(partners, entries), _TALLIES_AT_ONCE):
+    for rows in slices(row_sums(partners, entries)[:askers], _TALLIES_AT_ONCE):
         own = slice(bounds[rows.start], bounds[rows.stop])
         yield count_rows(np.repeat(row[own], partners[own]), postings[spans(following[own], partners[own])])
 
 
-def _in_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
-    """Replace each crowded cell by one cell for every two of its tiles."""
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    crowded = materialize(sizes.where(F.col("tiles") > 2), "crowded_cells")
-    tiles = F.coalesce("tiles", F.lit(1))
-    own, other = F.pmod(F.xxhash64("fingerprint"), tiles), F.col("other")
+def _in_cells(fingerprints: DataFrame, max_distance: int, leading: int) -> DataFrame:
+    """Each fingerprint in a ``cell`` for every choice of a pair's first shared positions."""
+    byte = [F.shiftright("fingerprint", 8 * position).bitwiseAND(255) for position in range(_BYTES)]
+    cells = [
+        F.struct(
+            F.xxhash64(F.lit(number), *(byte[position] for position in positions)).alias("cell"),
+            F.lit(max(positions, default=-1) + 1).alias("first_position"),
+        )
+        for number, positions in enumerate(combinations(range(max_distance + leading), leading))
+    ]
+    return fingerprints.select("fingerprint", F.inline(F.array(*cells)))
+
+
+def _in_handfuls(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Deal the members of each crowded cell into many small cells. Other cells stay whole."""
+    handful = F.pmod(F.xxhash64("cell", "fingerprint"), F.col("tiles") * _WAVE_GROWTH)
+    return look_up(members, crowded, "cell", ["fingerprint"], "left").withColumns(
+        {"cell": F.xxhash64("cell", handful), "settled": F.lit(False)}
+    )
+
+
+def _tiles_by_standing(
+    members: DataFrame, roots: DataFrame, tile_rows: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The members of cells that are not connected yet, each with a ``tile``, and those cells.
+
+    A cell's first ``settled_tiles`` hold its ``settled`` members, and the rest of its ``tiles`` the others.
+    """
+    rooted = members.join(roots, F.col("fingerprint") == F.col("node"), "left")
+    rooted = rooted.select(*members.columns, F.coalesce("root", "fingerprint").alias("root"))
+    rooted = materialize(rooted, "crowds")
+    settled_tiles = F.ceil(F.max("count") / tile_rows)
+    other_tiles = F.ceil((F.sum("count") - F.max("count")) / tile_rows)
+    parts = rooted.groupBy("cell", "root").count()
+    cells = parts.groupBy("cell").agg(
+        F.max_by("root", "count").alias("largest"),
+        settled_tiles.alias("settled_tiles"),
+        (settled_tiles + other_tiles).alias("tiles"),
+    )
+    first_other, tiles = F.col("settled_tiles"), F.col("tiles")
+    unsettled = materialize(cells.where(tiles > first_other), "unsettled_cells")
+
+    settled, lot = F.col("root") == F.col("largest"), F.xxhash64(F.lit(seed), "cell", "fingerprint")
+    tile = F.when(settled, F.pmod(lot, first_other)).otherwise(first_other + F.pmod(lot, tiles - first_other))
+    tiled = look_up(rooted, unsettled, "cell", ["fingerprint"])
+    return tiled.withColumns({"settled": settled, "tile": tile}), unsettled
+
+
+def _meetings(tiled: DataFrame, reach: int) -> DataFrame:
+    """One cell for every two tiles of which one is among the first ``reach`` and one is not settled."""
+    own, other = F.col("tile"), F.col("other")
+    first = F.when(F.col("settled"), F.col("settled_tiles")).otherwise(0)
+    last = F.when(own < reach, F.col("tiles")).otherwise(reach) - 1
     return (
-        members.join(crowded, "cell", "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .where((own != other) | (tiles == 1))
+        tiled.withColumn("other", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .where(own != other)
         .withColumn("cell", F.xxhash64("cell", F.least(own, other), F.greatest(own, other)))
-        .select(members.columns)
     )
 
 
+def _link_cells(members: DataFrame, max_distance: int, leading: int) -> DataFrame:
+    """Spanning forests of the close pairs within each ``cell``, but for pairs of two ``settled`` members."""
+    needed = _BYTES - max_distance - leading
+    tasks = max(compute_width(members.sparkSession), math.ceil(members.count() / _ROWS_PER_TASK))
+
+    def link(rows: pa.Table) -> pa.Table:
+        values, cells, first_positions, settled, _ = map(np.asarray, rows.sort_by("settled").columns)
+        distinct, node = np.unique(values, return_inverse=True)
+        roots = np.arange(len(distinct))
+        for left, right, tally in shared_bytes(values, cells, first_positions, np.count_nonzero(~settled)):
+            left, right = left[tally >= needed], right[tally >= needed]
+            close = np.bitwise_count((values[left] ^ values[right]).view(np.uint64)) <= max_distance
+            _unite(roots, node[left[close]], node[right[close]])
+        linked = roots != np.arange(len(roots))
+        return pa.table({"one": distinct[linked], "other": distinct[roots[linked]]})
+
+    task = F.pmod("cell", F.lit(tasks)).alias("task")
+    dealt = members.select("fingerprint", "cell", "first_position", "settled", task)
+    return spread_groups(dealt, tasks, "task").applyInArrow(link, "one long, other long")
+
+
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Join the sets of all pairs, in a forest in which every node points straight at its lowest relative."""
     while (apart := roots[left] != roots[right]).any():

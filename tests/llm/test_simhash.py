@@ -3,8 +3,9 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from shelfsmith.llm import queries
+from shelfsmith.llm import byte_index, queries
 from shelfsmith.llm.byte_index import connecting_links, shared_bytes
 from shelfsmith.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_ROWS, corpus, documents, plain_words
@@ -52,6 +53,19 @@ def brute_force(rows):
         yield doc_id, value, min((other for other in relatives if other is not None), default=None)
 
 
+def near_copies(seed, count, noise):
+    """Distinct fingerprints of one text whose votes for each bit were disturbed."""
+    draw = np.random.default_rng(seed)
+    bits = draw.standard_normal(64) + noise * draw.standard_normal((20 * count, 64)) > 0
+    return np.array(list(dict.fromkeys(np.packbits(bits, axis=1).view(np.int64).ravel()))[:count])
+
+
+def linked_relatives(spark, values, tile_rows):
+    numbers = {value: number for number, value in enumerate(values.tolist())}
+    links = rows_of(connecting_links(frame(spark, "fingerprint bigint", zip(numbers)), 4, tile_rows))
+    return lowest_relatives(len(values), [(numbers[one], numbers[other]) for one, other in links])
+
+
 def test_pairs_of_a_cell_are_tallied_by_their_shared_later_bytes():
     values = np.array([0x0102030405060708, 0x0102030405FFFF08, 0x7F7F7F7F7F060708, 0x0102030405060708])
     (found,) = shared_bytes(values, cells=np.array([9, 9, 9, 5]), first_positions=np.full(4, 1))
@@ -77,6 +91,29 @@ def test_links_connect_what_comparing_all_pairs_connects(spark, distance, strang
     assert found == lowest_relatives(len(values), close_pairs(values, distance))
 
 
+def test_loose_crowds_lose_no_link_over_several_waves(spark):
+    crowd = near_copies(1, 700, noise=0.35)
+    values = np.unique([*crowd, *crowd[:300] ^ 0x0F0F << 48])
+    wanted = lowest_relatives(len(values), close_pairs(values.view(np.uint64), 4))
+    assert 20 < len(set(wanted)) < len(values) - 200
+    assert linked_relatives(spark, values, tile_rows=4) == wanted
+
+
+def test_a_dense_crowd_is_compared_in_proportion_to_its_members(spark, monkeypatch):
+    link_cells, compared = byte_index._link_cells, []
+
+    def counting(members, *arguments):
+        cells = members.groupBy("cell").agg((F.count("*") * F.count_if(~F.col("settled"))).alias("pairs"))
+        compared[-1] += cells.agg(F.sum("pairs")).first()[0] or 0
+        return link_cells(members, *arguments)
+
+    monkeypatch.setattr(byte_index, "_link_cells", counting)
+    for count in (1000, 4000):
+        compared.append(0)
+        assert linked_relatives(spark, near_copies(0, count, noise=0.15), tile_rows=64) == [0] * count
+    assert compared[1] < 6 * compared[0]
+
+
 def test_odd_rows_and_near_copies_are_grouped_as_by_brute_force(spark):
     long_text = dict(ODD_ROWS)[6]
     rows = [
