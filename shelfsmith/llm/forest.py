@@ -15,15 +15,14 @@ from itertools import islice
 
 import numpy as np
 
-from shelfsmith.llm.arrays import offsets_of, owners, run_starts, spans
+from shelfsmith.llm.arrays import offsets_of, owners, spans
 
 
 def grow_forest(
     ids: np.ndarray, vectors: np.ndarray, trees: int, leaf_rows: int, seed: int
 ) -> dict[str, np.ndarray]:
-    """The arrays of a forest. Equal vectors take one place in it; a repeated id keeps its lowest vector."""
-    order = np.lexsort([*vectors.T[::-1], ids])
-    order = order[run_starts(ids[order])]
+    """The arrays of a forest over vectors with distinct ids. Equal vectors take one place in it."""
+    order = np.argsort(ids)
     vectors, row, copies = np.unique(vectors[order], axis=0, return_inverse=True, return_counts=True)
     count, dimension = vectors.shape
     depth = max(0, math.ceil(math.log2(count / leaf_rows)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfsmith.llm.arrays import from_lists, offsets_of
 from shelfsmith.llm.forest import Forest, grow_forest
+from shelfsmith.llm.repeats import mend_repeats
 from shelfsmith.llm.sharded_search import (
     Search,
     Shard,
@@ -43,7 +44,7 @@ def build_forests(
     component. Of a repeated id the lowest vector counts. Other columns are ignored. Vectors of different
     lengths are indexed apart and never match.
     """
-    vectors = _usable(embeddings).withColumn("dimension", F.size("items"))
+    vectors = mend_repeats(_usable(embeddings), ["vec_id"], _lowest).withColumn("dimension", F.size("items"))
     values = vectors.agg(F.sum(F.col("dimension") + trees)).first()[0] or 0
     shards = max(_FEWEST_SHARDS, math.ceil(values / shard_values))
 
@@ -128,8 +129,12 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & (extent > 0) & (extent < math.inf) & complete)
 
 
+def _lowest(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("vec_id").agg(F.min("items").alias("items"))
+
+
 def _distinct(queries: DataFrame) -> DataFrame:
-    return _usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("items").alias("items"))
+    return _lowest(_usable(queries)).withColumnRenamed("vec_id", "query_id")
 
 
 def _collect(queries: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:

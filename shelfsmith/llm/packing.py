@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsmith.llm.arrays import owners, spans, to_binary
+from shelfsmith.llm.repeats import mend_repeats
 from shelfsmith.llm.tasks import chunks, share, whole_text
 from shelfsmith.llm.tokenizer import Tokenizer
 from shelfsmith.sources.workspace import materialize
@@ -128,6 +129,10 @@ def pack_documents(
         sequence_ids = numbers * groups + ordered["group"].to_numpy()
         return pa.table({"piece_id": ordered["piece_id"], "sequence_id": sequence_ids, "offset": offsets})
 
-    dealt = pieces.drop("ids", "start").withColumn("group", F.pmod("lot", F.lit(groups)))
+    # Copies of one row draw the same lot, and would all fall to one group.
+    lengths = mend_repeats(
+        pieces.drop("ids", "start"), ["lot"], lambda copies: copies.withColumn("lot", F.xxhash64("piece_id"))
+    )
+    dealt = lengths.withColumn("group", F.pmod("lot", F.lit(groups)))
     places = dealt.groupBy("group").applyInArrow(place, "piece_id long, sequence_id long, offset long")
     return Packing(pieces.drop("lot"), materialize(places, "places"))

@@ -5,14 +5,16 @@ every source evenly over the range 0 to 1, so any stretch of the rows sorted by
 mixture. Both rankings are distributed sorts of keys alone, so a source may be of any size.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfsmith.llm.repeats import with_serials
 from shelfsmith.operators.joins import look_up
 from shelfsmith.operators.ranking import number_rows
 from shelfsmith.sources.workspace import materialize
 
 _PHASES = 1 << 30
+_KEY = ("stratum", "doc_id", "serial")
 
 
 def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: int = 0) -> DataFrame:
@@ -20,40 +22,32 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
 
     Shard sizes differ by one row at most. The result depends on ``doc_id``, the column ``stratum`` and
     ``seed`` only; texts may be null, equal or of any length. Null is a stratum and an id like any other. Rows
-    that agree in both get a slot each, in no fixed order. Columns named ``shard`` or ``slot`` are replaced,
-    and no rows give no rows.
+    that agree in both, however many, get a slot each, in no fixed order. Columns named ``shard`` or ``slot``
+    are replaced, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     # Inside a struct, null values equal each other.
-    key = F.struct(F.struct(F.col(stratum).alias("name")).alias("stratum"), "doc_id").alias("key")
-    keys = docs.select(key).select("key.*").withColumn("lot", F.xxhash64(F.lit(seed), "doc_id"))
+    boxed = F.struct(F.col(stratum).alias("name")).alias("stratum")
+    rows = docs.drop("shard", "slot").select(boxed, "doc_id", F.struct("*").alias("row"))
+    rows = with_serials(rows, ["stratum", "doc_id"])
+    keys = rows.select(*_KEY, F.xxhash64(F.lit(seed), "doc_id").alias("lot"))
     sizes = materialize(keys.groupBy("stratum").agg(F.count("*").alias("size")), "strata")
     total = sizes.agg(F.sum("size")).first()[0] or 1
 
-    ranked = number_rows(keys, ["stratum"], ["lot", "doc_id"], "rank")
+    ranked = number_rows(keys, ["stratum"], ["lot", "doc_id", "serial"], "rank")
     # Each stratum starts at a phase of its own, or all tiny ones would meet in the middle shard.
     phase = F.pmod(F.xxhash64(F.lit(seed), "stratum"), F.lit(_PHASES)) / _PHASES
     spread = look_up(ranked, sizes, "stratum", ["rank"]).select(
-        "stratum", "doc_id", ((F.col("rank") - phase) / F.col("size")).alias("fraction")
+        *_KEY, ((F.col("rank") - phase) / F.col("size")).alias("fraction")
     )
     interleaved = number_rows(materialize(spread, "fractions"), [], ["fraction", "stratum"], "number")
 
-    position = F.col("number") - 1
+    position, key = F.col("number") - 1, F.struct(*_KEY).alias("key")
     shard = _quotient(position * shards, total)
-    places = interleaved.select(
-        F.struct("stratum", "doc_id").alias("place_key"),
-        shard.cast("int").alias("shard"),
-        (position - _quotient(shard * total + shards - 1, shards)).alias("slot"),
-    ).withColumn("turn", F.row_number().over(Window.partitionBy("place_key").orderBy("shard", "slot")))
-
-    # One shuffle of the texts serves the window and the join, if both have the very same key. So the key gets
-    # the stored key's type, and the second condition is written as a difference.
-    same_type = key.cast(places.schema["place_key"].dataType).alias("key")
-    rows = docs.drop("shard", "slot").select(same_type, F.struct("*").alias("row"))
-    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
-    matching = (F.col("key") == F.col("place_key")) & (F.col("copy") - F.col("turn") == 0)
-    return rows.join(places, matching).select("row.*", "shard", "slot")
+    slot = position - _quotient(shard * total + shards - 1, shards)
+    places = interleaved.select(key, shard.cast("int").alias("shard"), slot.alias("slot"))
+    return rows.select(key, "row").join(places, "key", "left").select("row.*", "shard", "slot")
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfsmith.llm.arrays import offsets_of, owners, spans, to_lists
 from shelfsmith.llm.byte_index import connecting_links
+from shelfsmith.llm.repeats import mend_repeats
 from shelfsmith.llm.tasks import map_text
 from shelfsmith.llm.words import split_words
 from shelfsmith.operators.components import connected_components
@@ -58,12 +59,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     without an id stay. Of rows that repeat both id and text, one stays.
     """
     leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
-    by_id = near_duplicate_groups(docs, shingle_words, max_distance).groupBy("doc_id")
-    verdicts = by_id.agg(leads, (F.count("*") > 1).alias("repeated"))
-    unusual = materialize(verdicts.where(~F.col("leads") | F.col("repeated")), "duplicates")
-    dropped = unusual.where(~F.col("leads")).select("doc_id")
-    kept = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
-    return kept if unusual.where("repeated").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    verdicts = near_duplicate_groups(docs, shingle_words, max_distance).groupBy("doc_id").agg(leads)
+    dropped = materialize(verdicts.where(~F.col("leads")).select("doc_id"), "duplicates")
+    distinct = mend_repeats(docs, ["doc_id"], lambda repeats: repeats.dropDuplicates(["doc_id", "text"]))
+    return distinct.join(dropped, distinct["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -75,6 +75,13 @@ def test_odd_vectors_take_no_part_and_ties_go_to_lower_ids(spark):
     )
 
 
+def test_a_repeated_id_is_reduced_before_it_is_dealt_to_a_shard(spark):
+    rows = [(key, [1.0, float(key)]) for key in range(100)] + [(7, [2.0, float(n)]) for n in range(5000)]
+    forests = build_forests(embeddings(spark, rows), trees=2, shard_values=100)
+    assert forests.count() == 4
+    assert rows_of(forests.select(F.explode("ids"))) == list(zip(range(100)))
+
+
 def test_empty_tables_give_no_rows(spark):
     nothing, one = embeddings(spark, []), embeddings(spark, [(1, [1.0])])
     for indexed, asked in [(nothing, one), (one, nothing), (one, one)]:

@@ -1,5 +1,6 @@
 import math
 import zlib
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -57,6 +58,12 @@ def test_odd_rows_are_packed_whole_and_tightly(spark, tokenizer, group_pieces):
         assert sequence.doc_ids[sequence.offsets.index(piece.offset)] == piece.doc_id
 
 
+def test_copies_of_one_row_are_spread_over_the_groups(spark, tokenizer):
+    packing = pack_documents(documents(spark, [(7, "the same row")] * 1000), tokenizer, 1, 64, 100)
+    groups = Counter(sequence_id % 10 for (sequence_id,) in rows_of(packing.places, "sequence_id"))
+    assert groups.total() == 1000 and max(groups.values()) < 150
+
+
 def test_no_documents_give_no_sequences(spark, tokenizer):
     assert pack_documents(documents(spark, []), tokenizer, 1).sequences().collect() == []
 

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfsmith.llm import queries
 from shelfsmith.llm.sharding import assign_shards, write_shards
@@ -59,6 +60,14 @@ def test_odd_rows_each_get_a_slot_and_keep_their_columns(spark, rows, shards):
     assert_same_rows(assigned.drop("shard", "slot"), docs.drop("shard", "slot"))
 
 
+def test_a_third_of_the_rows_may_lack_an_id(spark):
+    # Pairing these rows with each other's slots would take ten billion comparisons.
+    doc_id = F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id")
+    assigned = assign_shards(spark.range(300_000).select("id", doc_id, F.lit("web").alias("source")), 2)
+    places = F.count_distinct("shard", "slot")
+    assert assigned.agg(F.count_distinct("id"), places, F.max("slot")).first() == (300_000, 300_000, 149_999)
+
+
 def test_written_shards_hold_their_rows_in_slot_order(mixed, out):
     write_shards(assign_shards(mixed, 2), out)
     files = sorted(Path(out, "shard=1").glob("*.parquet"))
