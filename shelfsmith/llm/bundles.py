@@ -18,6 +18,8 @@ from shelfsmith.llm.arrays import run_starts, slices
 Columns = dict[str, np.ndarray]
 _BYTES_AT_ONCE = 1 << 19
 _ROWS_AT_ONCE = 500_000
+# Stands for any value that does not fit into three bytes.
+_WIDE = (1 << 24) - 1
 
 
 def bundle_schema(*names: str) -> str:
@@ -28,29 +30,29 @@ def bundle_schema(*names: str) -> str:
 def bundle(routes: np.ndarray, columns: Columns) -> pa.RecordBatch:
     """One bundle for each distinct route, with its rows in their given order."""
     order = pc.sort_indices(pa.array(routes)).to_numpy().view(np.int64)
-    starts, compress = run_starts(routes[order]), zstandard.ZstdCompressor(level=1).compress
+    starts, compressor = run_starts(routes[order]), zstandard.ZstdCompressor(level=1)
     cells = {"route": pa.array(routes[order[starts]], pa.int64())}
     for name, values in columns.items():
         ordered = values[order].astype("<i8", copy=False)
         pieces = (ordered[start:stop] for start, stop in pairwise([*starts, len(order)]))
-        cells[name] = pa.array(map(compress, pieces), pa.binary())
+        cells[name] = pa.array((_pack(piece, compressor) for piece in pieces), pa.binary())
     return pa.record_batch(cells)
 
 
 def unbundle(bundles: pa.RecordBatch | pa.Table) -> Columns:
     """The rows of all the given bundles."""
-    decompress = zstandard.ZstdDecompressor().decompress
+    decompressor, none = zstandard.ZstdDecompressor(), np.empty(0, np.int64)
     return {
-        name: np.frombuffer(b"".join(map(decompress, bundles[name].to_pylist())), "<i8")
+        name: np.concatenate([none, *(_unpack(cell, decompressor) for cell in bundles[name].to_pylist())])
         for name in bundles.drop_columns("route").column_names
     }
 
 
-def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+def portions(batches: Iterable[pa.RecordBatch | pa.Table], limit: int = _BYTES_AT_ONCE) -> Iterator[Columns]:
     """The rows of a stream of bundles, a bounded number at a time."""
     for batch in batches:
         sizes = sum(pc.binary_length(cells).to_numpy() for cells in batch.drop_columns("route").columns)
-        yield from (unbundle(batch[rows]) for rows in slices(sizes, _BYTES_AT_ONCE))
+        yield from (unbundle(batch[rows]) for rows in slices(sizes, limit))
 
 
 def add_up(parts: Iterable[Columns], *keys: str) -> Columns:
@@ -70,3 +72,21 @@ def add_up(parts: Iterable[Columns], *keys: str) -> Columns:
         held.append(pa.table(columns))
     total = merge(held)
     return {name: total[name].to_numpy() for name in total.column_names}
+
+
+def _pack(values: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    """The number of values, their three low bytes one plane after another, and the wide values in full."""
+    narrow = np.minimum(values.view("<u8"), _WIDE).astype("<u4")
+    blocks = [*((narrow >> shift).astype(np.uint8) for shift in (0, 8, 16)), values[narrow == _WIDE]]
+    stream = compressor.compressobj(sum(block.nbytes for block in blocks))
+    # Each block gets a code of its own, since the high bytes are far more predictable than the low ones.
+    packed = [stream.compress(block) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for block in blocks]
+    return b"".join([len(values).to_bytes(4, "little"), *packed, stream.flush()])
+
+
+def _unpack(cell: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
+    length, data = int.from_bytes(cell[:4], "little"), decompressor.decompress(cell[4:])
+    low, middle, high = np.frombuffer(data, np.uint8, 3 * length).reshape(3, length).astype(np.uint32)
+    values = (low | middle << 8 | high << 16).astype(np.int64)
+    values[values == _WIDE] = np.frombuffer(data[3 * length :], "<i8")
+    return values

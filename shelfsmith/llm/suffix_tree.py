@@ -45,14 +45,14 @@ class SuffixTree(NamedTuple):
             counts["state"] = self.parents[counts["state"]]
             yield counts
 
-    def pruned(self, wanted: np.ndarray) -> tuple["SuffixTree", np.ndarray]:
-        """The tree of the wanted states and their ancestors, and every state's number in it, or -1."""
-        kept = wanted | (self.depths == 0)
+    def nearest_retained(self, wanted: np.ndarray) -> np.ndarray:
+        """For every state, the longest suffix among the wanted states and their ancestors."""
+        kept, nearest = wanted | (self.depths == 0), np.arange(len(wanted))
         for _ in range(self.depths.max()):
             kept[self.parents[kept]] = True
-        numbers = np.where(kept, np.cumsum(kept) - 1, -1)
-        arrays = (self.contexts, numbers[self.parents], self.depths, self.totals, self.kinds)
-        return SuffixTree(*(values[kept] for values in arrays), self.discount), numbers
+        for _ in range(self.depths.max()):
+            nearest = np.where(kept[nearest], nearest, self.parents[nearest])
+        return nearest
 
 
 class NextTokens:
@@ -77,6 +77,11 @@ class NextTokens:
         logs = np.log(self._smoothed(left_out=1))
         return self._states, self._counts * (logs - logs[self._shorter])
 
+    def left_out(self, words: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """The probability of each counted word in its state, predicted from the other occurrences."""
+        keys = positions_in(words, self._words).astype(np.int64) * len(self._tree.parents) + states
+        return self._smoothed(left_out=1)[np.searchsorted(self._keys, keys)]
+
     def look_up(self, words: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each word in its state, and its count in all states."""
         tree, probabilities = self._tree, np.ones(len(words))

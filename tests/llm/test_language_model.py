@@ -16,15 +16,13 @@ END, DISCOUNT = b"", 0.75
 class PlainTree:
     """The suffix tree by its definition, with every context spelled out."""
 
-    def __init__(self, texts, depth, min_share, min_divergence):
+    def __init__(self, texts, depth, min_count, min_divergence):
         self.depth, self.following = depth, defaultdict(Counter)
         for context, token in (event for text in texts for event in self.events(text)):
             for start in range(len(context) + 1):
                 self.following[context[start:]][token] += 1
         self.totals = Counter({context: counts.total() for context, counts in self.following.items()})
-        frequent = [
-            context for context, total in self.totals.items() if total >= max(2, min_share * self.totals[()])
-        ]
+        frequent = [context for context, total in self.totals.items() if total >= min_count]
         diverging = [
             context for context in frequent if context and self.divergence(context) >= min_divergence
         ]
@@ -65,13 +63,13 @@ class PlainTree:
         return [(doc_id, *values) for doc_id, values in sums.items()]
 
 
-@pytest.mark.parametrize("min_share, part_tokens", [(1e-5, 10**6), (1e-3, 1000)])
-def test_any_partitioning_gives_the_scores_of_the_definition(spark, min_share, part_tokens):
+@pytest.mark.parametrize("min_count, part_tokens", [(2, 10**6), (2, 1000), (51, 1000)])
+def test_any_partitioning_gives_the_scores_of_the_definition(spark, min_count, part_tokens):
     refrains = [(500 + n, "la " * (n % 40) + "the red fox ran and the blue fox hid") for n in range(400)]
     training, unseen = [*ODD_ROWS, *corpus(1, 150), *refrains], [(50, "the blue fox ran far"), *corpus(2, 30)]
-    model = fit_language_model(documents(spark, training), 3, min_share, 0.02, DISCOUNT, part_tokens)
-    plain = PlainTree([text for _, text in training], 3, min_share, 0.02)
-    assert Counter(model.tree.depths.tolist()) == Counter(map(len, plain.states))
+    model = fit_language_model(documents(spark, training), 3, min_count, 0.02, DISCOUNT, part_tokens)
+    plain = PlainTree([text for _, text in training], 3, min_count, 0.02)
+    assert model.states_by_depth() == Counter(map(len, plain.states))
     rows = [*ODD_ROWS, *unseen, *refrains]
     assert_same_rows(score_texts(documents(spark, rows), model), plain.scores(rows))
 
@@ -79,17 +77,35 @@ def test_any_partitioning_gives_the_scores_of_the_definition(spark, min_share, p
 def test_only_contexts_that_change_the_next_token_are_retained(spark):
     draw = random.Random(3)
     independent = [(n, " ".join(draw.choices("abcde", k=300))) for n in range(100)]
-    assert fit_language_model(documents(spark, independent), 2, 0.01).tree.depths.tolist() == [0]
+    assert fit_language_model(documents(spark, independent), 2, 301).states_by_depth() == {0: 1}
 
     # The word after "x" repeats the word before it, which takes a context of two to see.
     echoes = [
         (n, " ".join(f"{word} x {word}{word}" for word in draw.choices("ab", k=50))) for n in range(100)
     ]
-    model = fit_language_model(documents(spark, echoes), 4, 0.01)
+    model = fit_language_model(documents(spark, echoes), 4, 151)
     (right,), (wrong,) = (
         rows_of(score_texts(documents(spark, [(1, text)]), model), "score") for text in ("a x aa", "a x bb")
     )
-    assert model.tree.depths.max() == 2 and right[0] > wrong[0] + 3
+    assert max(model.states_by_depth()) == 2 and right[0] > wrong[0] + 3
+
+
+def test_a_rare_context_is_retained_however_much_other_text_there_is(spark):
+    rare = [(1, "red x apple"), (2, "blue x sky")]
+    training = [*rare * 2, *((n, "la di " * 1500) for n in range(10, 110))]
+    model = fit_language_model(documents(spark, training))
+    rows = [*rare, (3, "red x sky"), (4, "la di la di x")]
+    plain = PlainTree([text for _, text in training], 4, 2, 0.02)
+    assert (b"red", b"x") in plain.states
+    assert_same_rows(score_texts(documents(spark, rows), model), plain.scores(rows))
+
+
+def test_scoring_far_more_text_than_was_learned_from(spark):
+    training = [*corpus(1, 20), (1, "the red fox ran"), (2, "the red fox ran")]
+    model = fit_language_model(documents(spark, training), part_tokens=1000)
+    rows = [(n, "the red fox ran " * 10) for n in range(500)]
+    plain = PlainTree([text for _, text in training], 4, 2, 0.02)
+    assert_same_rows(score_texts(documents(spark, rows), model), plain.scores(rows))
 
 
 def test_empty_tables(spark):
