@@ -132,7 +132,7 @@ def _fit_models(examples: DataFrame, discount: float) -> ClassModels:
     sizes = _class_sizes(examples)
     # More texts hold more expressions that could pass by chance, so the bar rises with their number.
     significant = 1.5 * math.log(max(sum(sizes), 2))
-    candidates = share(examples.sparkSession, _repeated_toxic_pairs(examples))
+    candidates = share(examples.sparkSession, _candidate_pairs(examples, sizes, significant))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, MB):
@@ -150,20 +150,43 @@ def _fit_models(examples: DataFrame, discount: float) -> ClassModels:
     return estimate(counts.toArrow(), discount, significant)
 
 
-def _repeated_toxic_pairs(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The two terms of each pair that is in several toxic examples. No other can prove typical of them."""
+def _candidate_pairs(
+    examples: DataFrame, sizes: tuple[int, int], significant: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The two terms of each pair that enough examples of either class may hold to pass the G-test."""
+    if not all(sizes):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    needed = [_texts_needed(size / sum(sizes), significant) for size in sizes]
+    # Chunks do not report their rarest pairs. The bar is lowered by as many texts as that can hide in all.
+    hidden = [texts // 3 for texts in needed]
 
-    def pairs_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            tokens = term_tokens(chunk["text"]).with_ends()
-            previous, following, _, _ = _pair_counts(tokens)
-            yield pa.record_batch({"previous": tokens.hashes[previous], "symbol": tokens.hashes[following]})
-
-    toxic = examples.where(F.col("label") == 1).select("text")
-    pairs = toxic.mapInArrow(pairs_by_text, "previous long, symbol long")
-    texts = pairs.groupBy("previous", "symbol").count()
-    repeated = texts.where(F.col("count") > 1).toArrow()
-    return repeated["previous"].to_numpy(), repeated["symbol"].to_numpy()
+            labels = chunk["label"].to_numpy()
+            for label in np.unique(labels).tolist():
+                tokens = term_tokens(chunk["text"].filter(labels == label)).with_ends()
+                *codes, texts = count_rows(*_pair_counts(tokens)[:2])
+                shown = texts * sizes[label] > hidden[label] * len(tokens.counts)
+                terms = (tokens.hashes[code[shown]] for code in codes)
+                columns = [*terms, np.full(shown.sum(), label), texts[shown]]
+                yield pa.record_batch(columns, ["previous", "symbol", "label", "texts"])
+
+    pairs = examples.select("text", "label")
+    pairs = pairs.mapInArrow(report, "previous long, symbol long, label long, texts long")
+    sums = pairs.groupBy("previous", "symbol", "label").agg(F.sum("texts").alias("texts"))
+    bar = F.when(F.col("label") == 0, needed[0] - hidden[0]).otherwise(needed[1] - hidden[1])
+    found = sums.where(F.col("texts") >= bar).select("previous", "symbol").toArrow()
+    return found["previous"].to_numpy(), found["symbol"].to_numpy()
+
+
+def _texts_needed(class_share: float, significant: float) -> float:
+    """An expression in fewer of a class's texts cannot prove typical of that class.
+
+    If n texts of the class hold the part p of its density, it has at most n / p² effective texts, each with a
+    surprise of at most p ln(p / ``class_share``). The product peaks where p is e times ``class_share``.
+    """
+    part = min(math.e * class_share, 1)
+    return significant * part / (2 * math.log(part / class_share))
 
 
 def _pair_counts(tokens: Tokens) -> tuple[np.ndarray, ...]:

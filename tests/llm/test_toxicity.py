@@ -4,10 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfsmith.llm import queries
+from shelfsmith.llm import queries, toxicity
 from shelfsmith.llm.examples import labelled_sample
 from shelfsmith.llm.kneser_ney import byte_grams
 from shelfsmith.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from shelfsmith.llm.words import term_tokens
 from tests.llm.support import ODD_ROWS, corpus, documents, labels, prose
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -57,6 +58,25 @@ def test_stems_and_phrases_count_by_their_density(spark, model):
     assert min(unseen_endings, phrase) > 0.5 > max(same_words_apart, lone_mention, clean)
 
 
+def test_every_pair_that_passes_the_g_test_counts_for_its_class(spark, monkeypatch):
+    # Both classes use both words of the polite phrase, but only ordinary texts put them together.
+    draw = random.Random(4)
+    texts = [
+        sprinkled(draw, 100, ["thank zorgy", "zorged you"] if n % 4 == 0 else ["thank you"])
+        for n in range(400)
+    ]
+    docs = documents(spark, enumerate(texts))
+    given = labels(spark, [(n, int(n % 4 == 0)) for n in range(400)])
+    fitted = fit_toxicity(docs, given)
+    together, apart = scores_of(spark, fitted, "ka thank you lo mi", "ka thank lo you mi")
+    assert together < apart / 2
+
+    tokens = term_tokens(pa.array(texts)).with_ends()
+    terms = tokens.hashes[tokens.codes]
+    monkeypatch.setattr(toxicity, "_candidate_pairs", lambda *_: (np.roll(terms, 1), terms))
+    assert set(fitted.models.pairs.expressions) == set(fit_toxicity(docs, given).models.pairs.expressions)
+
+
 def test_each_class_has_a_distribution_after_any_context(model):
     grams, _ = byte_grams(pa.array(["zorgish", "kalomineru", "unseen", ""]))
     for context in grams >> 8:
