@@ -2,19 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsmith.functions.sales import is_member_purchase
-from shelfsmith.operators.joins import add_up, look_up
+from shelfsmith.operators.joins import add_up, look_up, spread_join
 from shelfsmith.operators.nearest_sets import nearest_sets
 from shelfsmith.operators.ranking import number_rows, top_k
 from shelfsmith.session import compute_width
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.workspace import materialize
 
-# Two products go together if a member bought them in one store, at most this many products apart.
-_NEARBY_PURCHASES = 3
 # How much the products that go with a member's own count beside plain popularity.
 AFFINITY_WEIGHT = 2.0
 # Whole-number weights add up to the same ranking in any order.
@@ -65,10 +63,7 @@ def recommend_products(
         .join(lists, ["peers", "place"])
     )
     linked = (
-        look_up(history, materialize(companions(history, k), "companions"), "product_id", ["member_id"])
-        .withColumn("peers", F.explode(F.array(_peers(is_chain=False), _peers(is_chain=True))))
-        .groupBy("member_id", "peers", F.col("companion").alias("product_id"))
-        .agg(F.sum("affinity").alias("affinity"))
+        _affinities(history, groups, lists)
         .join(groups, ["member_id", "peers"])
         .join(lists, ["peers", "product_id"])
     )
@@ -85,29 +80,41 @@ def recommend_products(
     return best.select("member_id", "pick_rank", "product_id", "score")
 
 
-def companions(history: DataFrame, k: int) -> DataFrame:
-    """For each product, the ``k`` that its buyers most typically buy just before or after it.
+def companions(history: DataFrame) -> DataFrame:
+    """For each product, all that go together with it: those that a member bought in the same store.
 
     ``affinity`` is the cosine of the two in millionths: how often they go together, over the geometric mean
-    of how often each is bought. A purchase is paired with a few others, not with its member's whole history.
+    of how often each is bought. The pairs of a member with a long history are spread over several tasks.
     """
-    in_order = Window.partitionBy("member_id", "store_id").orderBy("age", "product_id")
-    nearby = F.array(*(F.lead("product_id", step + 1).over(in_order) for step in range(_NEARBY_PURCHASES)))
-    forth = F.struct("product_id", "companion")
-    back = F.struct(F.col("companion").alias("product_id"), F.col("product_id").alias("companion"))
+    bought = history.select("member_id", "store_id", "product_id")
+    others = bought.withColumnRenamed("product_id", "companion")
     sales = history.groupBy("product_id").count()
     pairs = (
-        history.select("product_id", nearby.alias("nearby"))
-        .select("product_id", F.explode(F.array_compact("nearby")).alias("companion"))
-        .select(F.inline(F.array(forth, back)))
+        spread_join(bought, others, ["member_id", "store_id"], "product_id")
+        .where(F.col("product_id") != F.col("companion"))
         .groupBy("product_id", "companion")
         .agg(F.count("*").alias("together"))
         .join(sales, "product_id")
         .join(sales.toDF("companion", "other_count"), "companion")
     )
     cosine = F.col("together") / F.sqrt(F.col("count").cast("double") * F.col("other_count"))
-    scored = pairs.select("product_id", "companion", F.floor(_WHOLE * cosine).alias("affinity"))
-    return top_k(scored, ["product_id"], [F.desc("affinity"), "companion"], k, "place").drop("place")
+    return pairs.select("product_id", "companion", F.floor(_WHOLE * cosine).alias("affinity"))
+
+
+def _affinities(history: DataFrame, groups: DataFrame, lists: DataFrame) -> DataFrame:
+    """In each list that a member draws on, the products' summed ``affinity`` to the member's own there."""
+    peers = F.explode(F.array(_peers(is_chain=False), _peers(is_chain=True))).alias("peers")
+    own = history.select("member_id", "product_id", peers).join(groups, ["member_id", "peers"], "left_semi")
+    asked = own.select("peers", "product_id").distinct()
+    links = look_up(asked, materialize(companions(history), "companions"), "product_id", ["peers"])
+    # A companion scores only in the lists that have it, which is settled before members multiply the rows.
+    listed = lists.select("peers", F.col("product_id").alias("companion"))
+    links = materialize(links.join(listed, ["peers", "companion"], "left_semi"), "links")
+    return (
+        spread_join(own, links, ["peers", "product_id"], "member_id")
+        .groupBy("member_id", "peers", F.col("companion").alias("product_id"))
+        .agg(F.sum("affinity").alias("affinity"))
+    )
 
 
 def _peers(is_chain: bool) -> Column:

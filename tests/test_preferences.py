@@ -3,6 +3,7 @@ import random
 from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
+from itertools import permutations
 
 import pytest
 
@@ -36,17 +37,10 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
 
     sales, together = Counter(key[2] for key in history), Counter()
     for visit in {key[:2] for key in history}:
-        in_order = [
-            product
-            for _, product in sorted((age, key[2]) for key, age in history.items() if key[:2] == visit)
-        ]
-        for pair in (pair for step in (1, 2, 3) for pair in zip(in_order, in_order[step:])):
-            together.update([pair, pair[::-1]])
-    cosine = {
+        together.update(permutations((key[2] for key in history if key[:2] == visit), 2))
+    links = {
         (a, b): math.floor(1e6 * (n / math.sqrt(sales[a] * sales[b]))) for (a, b), n in together.items()
     }
-    ranked = sorted(cosine, key=lambda pair: (-cosine[pair], pair))
-    links = {pair: cosine[pair] for a in sales for pair in [pair for pair in ranked if pair[0] == a][:k]}
 
     def value(product, own, stores):
         affinity = sum(links.get((key[2], product), 0) for key in own if key[1] in stores)
@@ -95,6 +89,19 @@ def test_members_of_one_store_get_scores_that_follow_their_own_baskets(spark):
     assert 0 > score[5, 3] == score[6, 4] > score[5, 4] == score[6, 3]
 
 
+def test_all_products_of_a_large_basket_go_together_whatever_their_ids(spark):
+    lines = [
+        {"member_id": member, "store_id": 1, "product_id": product}
+        for member, products in {1: range(1, 15), 2: range(1, 13)}.items()
+        for product in products
+    ]
+    found = member_similarity.recommend_products(table(spark, "pos_lines", *lines), TODAY)
+    # Products 13 and 14 each have one of the 26 purchases, and a cosine of 1 / √2 with each of the twelve.
+    boost = 12 * member_similarity.AFFINITY_WEIGHT
+    score = (1 + boost * 0.707106) / (1 + boost) / 26
+    assert_same_rows(found, [(2, 1, 13, score), (2, 2, 14, score)])
+
+
 def test_recommendations_beat_bestsellers_on_later_purchases(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     purchases = rows_of(
