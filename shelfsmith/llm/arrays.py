@@ -67,6 +67,40 @@ def positions_in(values: np.ndarray | pa.Array, keys: np.ndarray | pa.Array) ->
     return pc.index_in(pa.array(values), value_set=pa.array(keys)).fill_null(-1).to_numpy()
 
 
+def positions_in_sorted(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """``positions_in`` for ascending keys. Its cost hardly depends on how many keys there are."""
+    positions = np.full(len(values), -1)
+    if len(keys):
+        order = np.argsort(values)
+        ordered = values.take(order)
+        found = np.searchsorted(keys, ordered)
+        positions[order] = np.where(keys.take(found, mode="clip") == ordered, found, -1)
+    return positions
+
+
+def sorted_order(keys: np.ndarray) -> np.ndarray:
+    """The positions of non-negative keys in ascending order. Equal keys keep theirs."""
+    shift = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + shift > 63:
+        return np.argsort(keys, kind="stable")
+    # Sorting keys that carry their positions in their low bits is several times faster than any argsort.
+    packed = np.left_shift(keys, shift, dtype=np.int64)
+    packed |= np.arange(len(keys))
+    packed.sort()
+    packed &= (1 << shift) - 1
+    return packed
+
+
+def number_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's number among the sorted distinct pairs of small non-negative values, and a row of each."""
+    keys = first * (np.int64(second.max(initial=0)) + 1) + second
+    order = sorted_order(keys)
+    starts, numbers = run_starts(keys.take(order)), np.zeros(len(keys), np.int64)
+    numbers[starts[1:]] = 1
+    numbers[order] = np.cumsum(numbers)
+    return numbers, order.take(starts)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers."""
     mixed = values.view(np.uint64) * _GOLDEN

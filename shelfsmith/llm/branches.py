@@ -1,141 +1,215 @@
-"""The branches of a suffix tree: everything below its frequent top.
+"""One part of a suffix tree: whole branches, which a task counts, tests and applies in one go.
 
 A branch starts at a context whose parent is in the top, and holds all longer contexts that end in it. The
-tokens after that one context are all that it depends on, given their probabilities in the top. So a task can
-count, test and apply whole branches on its own.
+tokens after that one context are all that it depends on, given their counts in the top.
 
-Tokens come as rows of their top ``state``, their ``word``, and one column for each ``level`` of a branch with
-the next older word. A branch is stored as one row for each context and next word. A context is its ``older``
-word and its ``parent``: a top state at level 0, and otherwise a position among the contexts one level up.
+Tokens come as columns of their top state, their word, ``max_depth`` ever older words below that state, their
+document, and how many times they are learned from and scored.
 """
 
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
-from shelfsmith.llm.arrays import combine, owners, positions_in, row_sums, run_starts, spans
-from shelfsmith.llm.bundles import Columns
-from shelfsmith.llm.suffix_tree import SuffixTree
-from shelfsmith.llm.words import Tokens
+from shelfsmith.llm.arrays import SCORE_UNIT, combine, number_pairs, sorted_order, to_lists
+from shelfsmith.llm.bundles import add_runs, add_up, bundle
+from shelfsmith.llm.suffix_tree import NO_WORD, Grams, Rules, ShortWords, Top
 
-BRANCH_COLUMNS = ("level", "depth", "parent", "older", "word", "count")
-# Stands for the older word of a context that cannot be lengthened.
-NO_WORD = 0
+# The columns of ``Branches.sums``. Costs are negative log10 probabilities, in multiples of ``SCORE_UNIT``.
+SUMS = ("doc_id", "state", "n_tokens", "n_known", "base_cost", "cost")
 
 
-class _Level(NamedTuple):
-    """By context: whether it is ``wanted``, its parent and older word. By count: its context and word."""
+class Trunk(NamedTuple):
+    """What every task knows: the top, with the ``totals`` and ``kinds`` of the tokens after each state."""
 
-    wanted: np.ndarray
-    parents: np.ndarray
-    older: np.ndarray
-    contexts: np.ndarray
+    rules: Rules
+    top: Top
+    totals: np.ndarray
+    kinds: np.ndarray
+    short: ShortWords
+
+    @property
+    def width(self) -> int:
+        """The number of a token's columns."""
+        return self.rules.max_depth + 5
+
+    def deal(self, grams: Grams, parts: range) -> list[pa.RecordBatch]:
+        """Bundles of the tokens that belong to the given parts. A token's content alone decides its part."""
+        states, size = self.top.states_of(grams), len(grams.scored)
+        # Positions in the flattened codes. Those beyond the end are clipped to the line of ``NO_WORD``.
+        below = (self.top.depths.take(states) + 1) * size + np.arange(size)
+        keys = grams.words.take(grams.codes.take(below))
+        # A token whose whole context is in the top has no branch, so any part can take it.
+        ends = keys == NO_WORD
+        keys[ends] = combine(grams.doc_ids[ends], grams.words.take(grams.codes[0][ends]))
+        routes, words = self.top.parts_of(states, keys), self.short.shorten(grams.words)
+
+        def columns_of(places: np.ndarray) -> np.ndarray:
+            first = below.take(places)
+            older = (grams.codes.take(first + n * size, mode="clip") for n in range(self.rules.max_depth))
+            spelled = map(words.take, [grams.codes[0].take(places), *older])
+            uses = (column.take(places) for column in (grams.doc_ids, grams.learned, grams.scored))
+            return np.stack([routes.take(places), states.take(places), *spelled, *uses])
+
+        wanted = (routes >= parts.start) & (routes < parts.stop)
+        # A branch is small, or it would be in the top. Only the other tokens can repeat without bound.
+        summed = add_up(columns_of(np.flatnonzero(wanted & ends)), keys=self.width - 1)
+        return [bundle(rows[0], rows[1:]) for rows in (columns_of(np.flatnonzero(wanted & ~ends)), summed)]
+
+
+class Questions(NamedTuple):
+    """A part's distinct top ``states`` and ``words``, the ``routes`` to their counts, and each token's."""
+
+    states: np.ndarray
     words: np.ndarray
-    counts: np.ndarray
+    routes: np.ndarray
+    of_token: np.ndarray
 
+    @classmethod
+    def of(cls, tokens: np.ndarray, trunk: Trunk) -> "Questions":
+        """The questions by route, in an order that does not depend on that of the tokens."""
+        states, words = tokens[:2]
+        numbers, examples = number_pairs(states - states.min(), trunk.short.number(words))
+        routes = trunk.short.restore(words.take(examples)) % trunk.top.parts
+        order = sorted_order(routes)
+        examples = examples.take(order)
+        return cls(states[examples], words[examples], routes[order], sorted_order(order).take(numbers))
 
-class Trunk(NamedTuple):
-    """The ``top`` that branches grow from. ``common_words`` travel as short ranks, and others as hashes."""
 
-    top: SuffixTree
-    common_words: np.ndarray
-    max_depth: int
+class _Estimate(NamedTuple):
+    """Probabilities of tokens from all counts, and from all but one of the token's own occurrences.
 
-    @property
-    def levels(self) -> list[str]:
-        """The names of the columns of older words."""
-        return [f"older_{level}" for level in range(self.max_depth)]
-
-    def rows_of(self, tokens: Tokens) -> Columns:
-        """A row for every token."""
-        ranks = positions_in(tokens.hashes, self.common_words)
-        words = np.where(ranks >= 0, ranks + 1, tokens.hashes)[tokens.codes]
-        states = self.top.longest_states(tokens).astype(np.int64)
-        depths = self.top.depths[states]
-        room = np.minimum(spans(1, tokens.counts), self.max_depth) - depths
-        rows, places = {"state": states, "word": words}, np.arange(len(words)) - depths
-        for level, name in enumerate(self.levels):
-            places -= 1
-            # Wrapping puts an end token before the first text, where it marks the start.
-            rows[name] = words.take(places, mode="wrap")
-            rows[name][room <= level] = NO_WORD
-        return rows
-
-    def first_older(self, rows: Columns) -> np.ndarray:
-        """The word that leads each row from its top state into a branch, or ``NO_WORD``."""
-        return rows[self.levels[0]] if self.max_depth else np.full_like(rows["word"], NO_WORD)
-
-    def hashes_of(self, words: np.ndarray) -> np.ndarray:
-        """The hashes of the words in a column of rows."""
-        hashes, ranked = words.copy(), (words > 0) & (words <= len(self.common_words))
-        hashes[ranked] = self.common_words[words[ranked] - 1]
-        return hashes
-
-    def grow(self, rows: Columns, shorter: np.ndarray, min_count: int, min_divergence: float) -> Columns:
-        """The retained contexts of whole branches. ``shorter`` has leave-one-out probabilities in the top."""
-        places, parents, levels, discount = np.arange(len(shorter)), rows["state"], [], self.top.discount
-        for name in self.levels:
-            older = rows[name][places]
-            context, example = number_pairs(parents, older)
-            totals = np.bincount(context)
-            tested = (totals >= min_count) & (older[example] != NO_WORD)
-            example, totals, going_on = example[tested], totals[tested], tested[context]
-            places, shorter = places[going_on], shorter[going_on]
-            context, words = (np.cumsum(tested) - 1)[context[going_on]], rows["word"][places]
-
-            entry, one = number_pairs(context, words)
-            counts, owner = np.bincount(entry), context[one]
-            backoff = discount * (np.bincount(owner)[owner] - (counts == 1))
-            left_out = (np.maximum(counts - 1 - discount, 0) + backoff * shorter[one]) / (totals[owner] - 1)
-            wanted = np.bincount(owner, counts * np.log(left_out / shorter[one])) >= min_divergence * totals
-            levels.append(_Level(wanted, parents[example], older[example], owner, words[one], counts))
-            parents, shorter = context, left_out[entry]
+    The divergence test uses the latter. Otherwise any context with few counts would seem to diverge from its
+    parent, through chance alone.
+    """
+
+    whole: np.ndarray
+    left_out: np.ndarray
+
+    def take(self, places: np.ndarray) -> Self:
+        return _Estimate(self.whole.take(places), self.left_out.take(places))
+
+    def refined(self, counts: np.ndarray, totals: np.ndarray, kinds: np.ndarray, discount: float) -> Self:
+        """The estimate one level deeper. A context without tokens leaves it as it is."""
+        left_out = _smoothed(counts - 1, totals - 1, kinds - (counts == 1), self.left_out, discount)
+        return _Estimate(_smoothed(counts, totals, kinds, self.whole, discount), left_out)
+
+
+class _Level(NamedTuple):
+    """By tested context: whether it is retained, and its parent. By token after one: the rest."""
+
+    retained: np.ndarray
+    parents: np.ndarray
+    places: np.ndarray
+    contexts: np.ndarray
+    probabilities: np.ndarray
+
+
+class Branches:
+    """A part's grown branches. ``answers`` has each question's count at every depth of its state's path."""
 
+    def __init__(self, tokens: np.ndarray, answers: np.ndarray, trunk: Trunk) -> None:
+        self._tokens, self._trunk, self._questions = tokens, trunk, Questions.of(tokens, trunk)
+        self._word_counts, self._gains = answers[0], np.zeros(len(trunk.totals))
+        self._in_top: list[np.ndarray] = []
+        levels = self._grow(self._descend_top(answers).take(self._questions.of_token))
         for deeper, level in pairwise(reversed(levels)):
-            level.wanted[deeper.parents[deeper.wanted]] = True
-        return self._stored(levels)
-
-    def refine(self, rows: Columns, shorter: np.ndarray, branches: Columns) -> np.ndarray:
-        """Each row's probability in its longest state, given ``shorter``, its probability in the top."""
-        places, parents, discount = np.arange(len(shorter)), rows["state"], self.top.discount
-        probabilities = shorter.copy()
-        for level, name in enumerate(self.levels):
-            span = slice(*np.searchsorted(branches["level"], [level, level + 1]))
-            parent, older, word, count = (branches[column][span] for column in BRANCH_COLUMNS[2:])
-            starts = run_starts(parent, older)
-            kinds = np.diff(starts, append=len(word))
-            context = find_pairs(parents, rows[name][places], parent[starts], older[starts])
-            places, context = places[context >= 0], context[context >= 0]
-            entry = find_pairs(context, rows["word"][places], owners(kinds), word)
-            own = np.append(np.maximum(count - discount, 0), 0)[entry]
-            passed = discount * kinds[context] * probabilities[places]
-            probabilities[places] = (own + passed) / row_sums(count, kinds)[context]
-            parents = context
-        return probabilities
-
-    def _stored(self, levels: list[_Level]) -> Columns:
-        numbers, depths, pieces = np.arange(len(self.top.depths)), self.top.depths, []
-        for level, (wanted, parents, older, contexts, words, counts) in enumerate(levels):
-            parents, depths, kept = numbers[parents], depths[parents] + 1, np.flatnonzero(wanted)
-            numbers = np.full(len(wanted), -1)
-            numbers[kept[np.argsort(parents[kept])]] = np.arange(len(kept))
-            entries = np.flatnonzero(wanted[contexts])
-            entries = entries[np.argsort(numbers[contexts[entries]])]
-            of_context = (values[contexts[entries]] for values in (depths, parents, older))
-            pieces.append([np.full(len(entries), level), *of_context, words[entries], counts[entries]])
-        return dict(zip(BRANCH_COLUMNS, map(np.concatenate, zip(*pieces))))
-
-
-def number_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's number among the distinct pairs, and for each of those a row that has it."""
-    coded = pa.array(combine(first, second)).dictionary_encode()
-    numbers, examples = coded.indices.to_numpy().astype(np.int64), np.empty(len(coded.dictionary), np.int64)
-    examples[numbers] = np.arange(len(numbers))
-    return numbers, examples
-
-
-def find_pairs(first: np.ndarray, second: np.ndarray, *known: np.ndarray) -> np.ndarray:
-    """The position of each pair among the ``known`` ones, or -1."""
-    return positions_in(combine(first, second), combine(*known)).astype(np.int64)
+            level.retained[deeper.parents[deeper.retained]] = True
+        for level in levels[:1]:
+            self._gains[level.parents[level.retained]] = np.inf
+
+        # By token: how many older words its longest retained context has below the top, and its probability.
+        self._lengths, self._probabilities = np.zeros(tokens.shape[1], np.int32), np.ones(tokens.shape[1])
+        for length, level in enumerate(levels, start=1):
+            kept = np.flatnonzero(level.retained.take(level.contexts))
+            places = level.places.take(kept)
+            self._lengths[places], self._probabilities[places] = length, level.probabilities.take(kept)
+
+    def gains(self) -> pa.Table:
+        """What each top ``state`` gains on this part's tokens: infinitely much if a branch needs it."""
+        states = np.flatnonzero(self._gains)
+        return pa.table({"state": states, "gain": self._gains[states]})
+
+    def sums(self) -> np.ndarray:
+        """The ``SUMS`` of the scored tokens. A row counts only if its state proves to be retained.
+
+        Whether a top state is retained depends on all parts. Unless a branch here has settled that, a token
+        is scored by a shorter state, and what each longer one would change gets a row of its own.
+        """
+        top, question = self._trunk.top, self._questions.of_token
+        states, doc_ids, scored = self._tokens[[0, -3, -1]]
+        settled, in_top = top.kept_depths(self._gains == np.inf).take(states), _costs(np.array(self._in_top))
+        costs = np.where(self._lengths > 0, _costs(self._probabilities), in_top[settled, question])
+        add_one = (self._word_counts + 1) / (self._trunk.totals[0] + self._trunk.kinds[0] + 1)
+        measures = 1, (self._word_counts > 0).take(question), _costs(add_one).take(question), costs
+        rows = [np.stack([doc_ids, np.zeros_like(states), *(scored * measure for measure in measures)])]
+
+        places = np.flatnonzero(settled < top.depths.take(states))
+        for depth in range(1, len(in_top)):
+            unsure = places[(settled[places] < depth) & (depth <= top.depths[states[places]])]
+            change = np.zeros((len(SUMS), len(unsure)), np.int64)
+            change[0], change[1] = doc_ids[unsure], top.paths[depth, states[unsure]]
+            change[-1] = scored[unsure] * (in_top[depth] - in_top[depth - 1])[question[unsure]]
+            rows.append(change)
+        sums = np.hstack([add_runs(some, keys=2) for some in rows])
+        return sums.compress(sums[2:].any(axis=0), axis=1)
+
+    def counts(self) -> pa.Table:
+        """How often each ``word`` was learned after its longest ``context``, if the top ``state`` stays."""
+        top, short, kept = self._trunk.top, self._trunk.short, self._tokens[-2] > 0
+        states, words, *older, _, learned, _ = self._tokens.compress(kept, axis=1)
+        pruned = (np.where(self._lengths[kept] > level, each, NO_WORD) for level, each in enumerate(older))
+        states, words, *older, counts = add_up(np.stack([states, words, *pruned, learned]), len(older) + 2)
+        in_top = top.words[top.paths[:, states]] * (np.arange(len(top.paths))[:, None] <= top.depths[states])
+        spelled = np.vstack([in_top, *map(short.restore, older)]).T
+        contexts = to_lists(spelled[spelled != NO_WORD], (spelled != NO_WORD).sum(axis=1))
+        return pa.table({"context": contexts, "word": short.restore(words), "count": counts, "state": states})
+
+    def _descend_top(self, answers: np.ndarray) -> _Estimate:
+        trunk, asked = self._trunk, self._questions.states
+        learned = np.bincount(self._questions.of_token, self._tokens[-2])
+        uniform = np.full(len(asked), 1 / (trunk.kinds[0] + 1))
+        shorter = _Estimate(uniform, uniform)
+        for depth, (counts, path) in enumerate(zip(answers, trunk.top.paths)):
+            states = path.take(asked)
+            totals = trunk.totals.take(states) * (trunk.top.depths.take(asked) >= depth)
+            longer = shorter.refined(counts, totals, trunk.kinds.take(states), trunk.rules.discount)
+            np.add.at(self._gains, states, learned * np.log(longer.left_out / shorter.left_out))
+            self._in_top.append(longer.whole)
+            shorter = longer
+        return shorter
+
+    def _grow(self, shorter: _Estimate) -> list[_Level]:
+        rules, short, levels = self._trunk.rules, self._trunk.short, []
+        parents, words, *columns, _, learned, _ = self._tokens
+        places, words, learned = np.arange(len(words)), short.number(words), learned.astype(np.float64)
+        for column in columns:
+            older = short.number(column.take(places))
+            contexts, examples = number_pairs(parents, older)
+            totals = np.bincount(contexts, learned)
+            tested = (totals >= rules.min_count) & (older.take(examples) != NO_WORD)
+            going_on = np.flatnonzero(tested.take(contexts))
+            places, words, learned, contexts = (a.take(going_on) for a in (places, words, learned, contexts))
+
+            entries, firsts = number_pairs(contexts, words)
+            counts, owners = np.bincount(entries, learned), contexts.take(firsts)
+            shorter, kinds = shorter.take(going_on.take(firsts)), np.bincount(owners, counts > 0)
+            longer = shorter.refined(counts, totals.take(owners), kinds.take(owners), rules.discount)
+            gains = np.bincount(owners, counts * np.log(longer.left_out / shorter.left_out), len(totals))
+            retained, shorter = tested & rules.retains(totals, gains), longer.take(entries)
+            levels.append(_Level(retained, parents.take(examples), places, contexts, shorter.whole))
+            parents = contexts
+        return levels
+
+
+def _smoothed(
+    counts: np.ndarray, totals: np.ndarray, kinds: np.ndarray, shorter: np.ndarray, discount: float
+) -> np.ndarray:
+    mass = np.maximum(counts - discount, 0) + discount * kinds * shorter
+    return np.divide(mass, totals, out=shorter.copy(), where=totals > 0)
+
+
+def _costs(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(probabilities) / -SCORE_UNIT).astype(np.int64)

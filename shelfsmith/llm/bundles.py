@@ -1,92 +1,116 @@
-"""Shuffling and summing very many narrow rows of integers.
+"""Shuffling and summing very many narrow rows of integers, held as a matrix with one line per column.
 
-A row per token would cost more to shuffle than the text that it came from. So a task bundles all of its rows
-for one ``route`` into a single Spark row, whose cells are the compressed columns. Spark shuffles and groups
-the bundles.
+A Spark row per token would cost more to shuffle than the text that it came from. So a task bundles all of its
+rows for one ``route`` into a single Spark row. Every value has a byte in ``heads``, with its five low bits
+and a size, and its other bits take that many bytes of ``tails``.
+
+All rows are coded in one go and the bundles are cut from the result, so the number of routes adds no work. At
+worst a bundle holds one row, and costs what a plain Spark row does.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 
-from shelfsmith.llm.arrays import run_starts, slices
+from shelfsmith.llm.arrays import (
+    combine,
+    from_binary,
+    offsets_of,
+    row_sums,
+    run_starts,
+    slices,
+    sorted_order,
+    to_binary,
+)
+
+BUNDLES = "route long, heads binary, tails binary"
+Bundles = pa.RecordBatch | pa.Table
+
+_LOW_BITS = 5
+_TAIL_BYTES = np.array([0, 1, 2, 3, 4, 5, 6, 8])
+_TAIL_MASKS = np.array([(1 << 8 * size) - 1 for size in _TAIL_BYTES.tolist()], np.uint64)
+# Sets of a value's eight bytes have a bit for each: the size that a set needs, and the set that a size keeps.
+_SIZE_OF_BYTES = np.array([min(filled.bit_length(), 7) for filled in range(256)], np.uint8)
+_BYTES_OF_SIZE = ((1 << _TAIL_BYTES) - 1).astype(np.uint8)
+# Rows are coded in blocks that fit the CPU's cache, and handed on in portions that fit a task's memory.
+_BLOCK_ROWS, _PORTION_ROWS = 4096, 500_000
+
+
+def bundle(routes: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
+    """One bundle for each distinct route, with its rows in their given order."""
+    order, width = sorted_order(routes), len(columns)
+    blocks = np.split(order, range(_BLOCK_ROWS, len(order), _BLOCK_ROWS))
+    heads, tails, sizes = map(np.concatenate, zip(*(_pack(columns.take(block, axis=1)) for block in blocks)))
+    starts = run_starts(routes.take(order))
+    rows = np.diff(starts, append=len(order))
+    return pa.record_batch(
+        {
+            "route": pa.array(routes[order[starts]], pa.int64()),
+            "heads": to_binary(heads, rows * width),
+            "tails": to_binary(tails, row_sums(sizes, rows)),
+        }
+    )
+
+
+def unbundle(bundles: Bundles, width: int) -> np.ndarray:
+    """The ``width`` columns of the rows in all the given bundles."""
+    heads, tails = (_joined(bundles, name) for name in ("heads", "tails"))
+    padded = np.append(tails, np.zeros(8, np.uint8))
+    windows = np.ndarray(len(tails) + 1, "<u8", padded, strides=1)
+    columns, read = np.empty((width, len(heads) // width), np.int64), 0
+    for start in range(0, columns.shape[1], _BLOCK_ROWS):
+        block = heads[start * width : (start + _BLOCK_ROWS) * width]
+        sizes = (block >> _LOW_BITS).astype(np.intp)
+        offsets = offsets_of(_TAIL_BYTES.take(sizes))
+        high = windows[read:][offsets[:-1]] & _TAIL_MASKS.take(sizes)
+        values = high << _LOW_BITS | block & (1 << _LOW_BITS) - 1
+        columns[:, start : start + _BLOCK_ROWS] = values.view(np.int64).reshape(-1, width).T
+        read += offsets[-1]
+    return columns
+
+
+def portions(batches: Iterable[Bundles], width: int) -> Iterator[np.ndarray]:
+    """The rows of a stream of bundles, a bounded number of whole bundles at a time."""
+    for batch in batches:
+        for some in slices(pc.binary_length(batch["heads"]).to_numpy(), _PORTION_ROWS * width):
+            yield unbundle(batch[some], width)
 
-Columns = dict[str, np.ndarray]
-_BYTES_AT_ONCE = 1 << 19
-_ROWS_AT_ONCE = 500_000
-# Stands for any value that does not fit into three bytes.
-_WIDE = (1 << 24) - 1
 
+def add_runs(columns: np.ndarray, keys: int) -> np.ndarray:
+    """Sum the later columns over successive rows that agree in the first ``keys`` columns."""
+    starts = run_starts(*columns[:keys])
+    lengths = np.diff(starts, append=columns.shape[1])
+    sums = (row_sums(column, lengths) for column in columns[keys:])
+    return np.stack([*columns[:keys].take(starts, axis=1), *sums])
 
-def bundle_schema(*names: str) -> str:
-    """The Spark schema of bundles with these columns."""
-    return ", ".join(["route long", *(f"{name} binary" for name in names)])
 
+def add_up(columns: np.ndarray, keys: int) -> np.ndarray:
+    """Sum the later columns over all rows that agree in the first ``keys`` columns."""
+    return add_runs(columns.take(np.argsort(reduce(combine, columns[:keys])), axis=1), keys)
 
-def bundle(routes: np.ndarray, columns: Columns) -> pa.RecordBatch:
-    """One bundle for each distinct route, with its rows in their given order."""
-    order = pc.sort_indices(pa.array(routes)).to_numpy().view(np.int64)
-    starts, compressor = run_starts(routes[order]), zstandard.ZstdCompressor(level=1)
-    cells = {"route": pa.array(routes[order[starts]], pa.int64())}
-    for name, values in columns.items():
-        ordered = values[order].astype("<i8", copy=False)
-        pieces = (ordered[start:stop] for start, stop in pairwise([*starts, len(order)]))
-        cells[name] = pa.array((_pack(piece, compressor) for piece in pieces), pa.binary())
-    return pa.record_batch(cells)
-
-
-def unbundle(bundles: pa.RecordBatch | pa.Table) -> Columns:
-    """The rows of all the given bundles."""
-    decompressor, none = zstandard.ZstdDecompressor(), np.empty(0, np.int64)
-    return {
-        name: np.concatenate([none, *(_unpack(cell, decompressor) for cell in bundles[name].to_pylist())])
-        for name in bundles.drop_columns("route").column_names
-    }
-
-
-def portions(batches: Iterable[pa.RecordBatch | pa.Table], limit: int = _BYTES_AT_ONCE) -> Iterator[Columns]:
-    """The rows of a stream of bundles, a bounded number at a time."""
-    for batch in batches:
-        sizes = sum(pc.binary_length(cells).to_numpy() for cells in batch.drop_columns("route").columns)
-        yield from (unbundle(batch[rows]) for rows in slices(sizes, limit))
-
-
-def add_up(parts: Iterable[Columns], *keys: str) -> Columns:
-    """Sum the other columns by key over one or more parts. Memory follows the number of distinct keys."""
-
-    def merge(tables: list[pa.Table]) -> pa.Table:
-        names = tables[0].column_names
-        sums = [(name, "sum") for name in names if name not in keys]
-        summed = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate(sums)
-        pa.default_memory_pool().release_unused()
-        return summed.rename_columns({f"{name}_sum": name for name, _ in sums}).select(names)
-
-    held: list[pa.Table] = []
-    for columns in parts:
-        if sum(map(len, held[1:])) > _ROWS_AT_ONCE:
-            held = [merge(held)]
-        held.append(pa.table(columns))
-    total = merge(held)
-    return {name: total[name].to_numpy() for name in total.column_names}
-
-
-def _pack(values: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """The number of values, their three low bytes one plane after another, and the wide values in full."""
-    narrow = np.minimum(values.view("<u8"), _WIDE).astype("<u4")
-    blocks = [*((narrow >> shift).astype(np.uint8) for shift in (0, 8, 16)), values[narrow == _WIDE]]
-    stream = compressor.compressobj(sum(block.nbytes for block in blocks))
-    # Each block gets a code of its own, since the high bytes are far more predictable than the low ones.
-    packed = [stream.compress(block) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for block in blocks]
-    return b"".join([len(values).to_bytes(4, "little"), *packed, stream.flush()])
-
-
-def _unpack(cell: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
-    length, data = int.from_bytes(cell[:4], "little"), decompressor.decompress(cell[4:])
-    low, middle, high = np.frombuffer(data, np.uint8, 3 * length).reshape(3, length).astype(np.uint32)
-    values = (low | middle << 8 | high << 16).astype(np.int64)
-    values[values == _WIDE] = np.frombuffer(data[3 * length :], "<i8")
-    return values
+
+def add_bundles(batches: Iterable[Bundles], width: int, keys: int) -> np.ndarray:
+    """``add_up`` a stream of bundles. Memory follows the number of distinct keys."""
+    total = np.empty((width, 0), np.int64)
+    for columns in portions(batches, width):
+        total = add_up(np.hstack([total, columns]), keys)
+    return total
+
+
+def _pack(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The heads and tails of some rows, and the bytes of each row's tails."""
+    values = columns.T.astype("<u8", order="C").ravel()
+    high = (values >> _LOW_BITS).view(np.uint8)
+    sizes = _SIZE_OF_BYTES.take(np.packbits(high, bitorder="little"))
+    kept = pa.Array.from_buffers(pa.bool_(), len(high), [None, pa.py_buffer(_BYTES_OF_SIZE.take(sizes))])
+    heads = sizes << _LOW_BITS | values.astype(np.uint8) & (1 << _LOW_BITS) - 1
+    row_bytes = np.einsum("ij->i", _TAIL_BYTES.take(sizes).reshape(-1, len(columns)))
+    return heads, pa.array(high).filter(kept).to_numpy(), row_bytes
+
+
+def _joined(bundles: Bundles, name: str) -> np.ndarray:
+    chunks = pa.table(bundles)[name].chunks
+    return np.concatenate([np.empty(0, np.uint8), *(from_binary(chunk)[0] for chunk in chunks)])

@@ -1,105 +1,48 @@
 """Scoring texts with a probabilistic suffix tree that is learned from a whole corpus.
 
 Training counts every token after every context, and retains the contexts whose next-token distribution
-diverges from that of their suffix. The tree grows with the corpus, so it stays in a table, split by context
-into whole branches. Tokens travel to their branch's part to be counted or scored, and the parts' scores are
-added by document.
+diverges from that of their suffix. A token is scored by the longest retained suffix of the text before it.
+The tree grows with the corpus, so it is never in one place; ``growth`` says how it is spread over tasks.
 
-A few contexts precede too many tokens for one task. They form the top of the tree, which is broadcast. Its
-counts, the vocabulary among them, stay in a table that is split by next word. A part of the branches asks
-that table once for each pair of top state and word that it meets. No score depends on where the top ends.
-
-Every route is a function of a row's content, so repeated tasks send each row to the same place.
+To score a corpus by its own statistics, use ``fit_and_score``, which moves every token once. To keep a model
+for other texts, use ``fit_language_model`` and ``score_texts``. Both ways give the same scores.
 """
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsmith.llm.arrays import SCORE_UNIT, combine, count_rows, positions_in, run_starts, scramble
-from shelfsmith.llm.branches import BRANCH_COLUMNS, NO_WORD, Trunk, find_pairs, number_pairs
-from shelfsmith.llm.bundles import Columns, add_up, bundle, bundle_schema, portions, unbundle
-from shelfsmith.llm.suffix_tree import NextTokens, SuffixTree, frequent_contexts
-from shelfsmith.llm.tasks import MB, chunks, share, spread_groups, whole_text
-from shelfsmith.llm.words import Tokens, word_tokens
-from shelfsmith.session import compute_width, setting, shuffle_width
+from shelfsmith.llm.arrays import SCORE_UNIT, scramble
+from shelfsmith.llm.branches import SUMS, Branches
+from shelfsmith.llm.bundles import BUNDLES, add_bundles, bundle
+from shelfsmith.llm.growth import Growth, Source
+from shelfsmith.llm.suffix_tree import Grams, Rules
+from shelfsmith.llm.tasks import MB, chunks, whole_text
 from shelfsmith.sources.workspace import materialize
 
-Batches = Iterator[pa.RecordBatch]
-
-_COUNTS = bundle_schema("word", "state", "count")
-_ANSWERS = ("state", "word", "probability", "count")
-_SUMS = ("doc_id", "n_tokens", "n_known", "base_score", "score")
-_DOCS_PER_TASK = 200_000
-# Crowded parts and the top are spotted in this share of the texts. That only decides how work is spread.
-_PROBE_SHARE, _MOST_CROWDED = 0.02, 100_000
-# Sizes the parts before the tokens have been counted.
-_BYTES_PER_TOKEN = 6
-# Words with this share of the tokens get a short number, which only makes rows smaller.
-_COMMON_SHARE = 2e-7
-# A token's row for a branch takes about this many times the memory of a count.
-_ROW_WEIGHT = 3
-_TEXT_BYTES_AT_ONCE, _ROW_BYTES_AT_ONCE = 4 * MB, 10 * MB
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TEXT_AT_ONCE, _BATCHES_AT_ONCE = 4 * MB, 30
 
 
 class LanguageModel(NamedTuple):
-    """A tree of contexts: its top's ``counts`` in ``parts`` bundles, its ``branches`` in ``branch_parts``.
+    """The pruned tree as a plain table, which can be written and read like any other.
 
-    ``nearest`` has the longest retained suffix of each state of the top.
+    ``counts`` says how often each ``word`` had a ``context`` as its longest retained one. Words are hashes,
+    and a context lists them latest first. Its counts are those of all rows whose context starts with it.
     """
 
-    trunk: Trunk
-    nearest: np.ndarray
     counts: DataFrame
-    parts: int
-    branches: DataFrame
-    branch_parts: int
-    part_tokens: int
-
-    @property
-    def train_tokens(self) -> int:
-        """The number of tokens that the model has learned from."""
-        return int(self.trunk.top.totals[0])
+    rules: Rules
 
     def states_by_depth(self) -> Counter[int]:
         """The number of retained contexts of each length."""
-
-        def count(batches: Batches) -> Batches:
-            for _, rows in _stored_parts(batches):
-                depths = rows["depth"][run_starts(rows["level"], rows["parent"], rows["older"])]
-                yield pa.record_batch(list(count_rows(depths)), ["depth", "states"])
-
-        below = self.branches.mapInArrow(count, "depth long, states long").groupBy("depth").sum("states")
-        in_top = self.trunk.top.depths[np.unique(self.nearest)]
-        return Counter(in_top.tolist()) + Counter(dict(below.collect()))
-
-
-class _Routes(NamedTuple):
-    """Where a part's rows go: to the part itself, or to one of several lanes if it is crowded."""
-
-    parts: int
-    crowded: np.ndarray
-    lanes: np.ndarray
-
-    @property
-    def total(self) -> int:
-        return self.parts + int((self.lanes - 1).sum())
-
-    def lanes_of(self, parts: np.ndarray) -> np.ndarray:
-        return np.append(self.lanes, 1)[positions_in(parts, self.crowded)]
-
-    def of(self, parts: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        if not len(self.crowded):
-            return parts
-        return parts + self.parts * (scramble(salts) % self.lanes_of(parts))
+        depth = F.explode(F.sequence(F.lit(0), F.size("context"))).alias("depth")
+        suffixes = self.counts.select("context", depth).select("depth", F.slice("context", 1, "depth"))
+        return Counter(dict(suffixes.distinct().groupBy("depth").count().collect()) | {0: 1})
 
 
 def fit_language_model(
@@ -108,34 +51,25 @@ def fit_language_model(
     min_count: int = 2,
     min_divergence: float = 0.02,
     discount: float = 0.75,
-    part_tokens: int = 2_000_000,
+    part_tokens: int = 400_000,
 ) -> LanguageModel:
     """Learn from all whole texts. Tokens are words, with A to Z in lower case, and an end after each text.
 
     A context of up to ``max_depth`` tokens is retained if it occurs at least ``min_count`` times and its
     leave-one-out Kullback-Leibler divergence from its suffix is at least ``min_divergence`` nats. So are its
     suffixes. Leaving one out takes two occurrences, so by default every context that can be tested is. No
-    word and no count after a retained context is left out, however rare.
+    word and no count after a retained context is left out, however rare. A task works on about
+    ``part_tokens`` tokens at a time, at 400 bytes each; no result depends on it.
 
-    Only the texts count. A null text is empty, and repeated rows count each time.
+    Only the texts count, so other columns may have any names. A null text is empty, repeated rows count each
+    time, and a very long text counts whole if it fits a task. No rows give a model of the empty context.
     """
-    if min_count < 2:
-        raise ValueError(f"min_count must be at least 2, not {min_count}")
-    spark, texts = docs.sparkSession, docs.select(whole_text())
-    expected = texts.agg(F.sum(F.octet_length("text") / _BYTES_PER_TOKEN + 1)).first()[0] or 1
-    parts = max(compute_width(spark), math.ceil(expected / part_tokens))
-    branch_tokens = part_tokens / _ROW_WEIGHT
-    top = _frequent_top(texts, max_depth, branch_tokens / expected, discount)
-    routes = _find_routes(texts, parts, part_tokens, lambda chunk: _word_parts(_tokens(chunk), parts))
-    counts = _count_next_tokens(texts, top, routes)
-    top = _with_totals(top, counts)
-    trunk = Trunk(top, _common_words(counts, top.totals[0]), max_depth)
-
-    branch_parts = max(compute_width(spark), math.ceil(top.totals[0] / branch_tokens))
-    branches = _grow_branches(texts, trunk, counts, parts, branch_parts, min_count, min_divergence)
-    diverging = (top.totals >= min_count) & (_gains(top, counts) >= min_divergence * top.totals)
-    nearest = top.nearest_retained(diverging | _has_branches(top, branches))
-    return LanguageModel(trunk, nearest, counts, parts, branches, branch_parts, part_tokens)
+    rules = _checked(Rules(max_depth, min_count, min_divergence, discount, part_tokens))
+    growth = Growth([_texts(docs, F.lit(None), F.lit(True), max_depth)], rules)
+    counts = growth.harvest(Branches.counts, "context array<long>, word long, count long, state long")
+    context = F.slice("context", 1, F.coalesce("kept_depth", F.lit(max_depth))).alias("context")
+    summed = counts.groupBy(context, "word").agg(F.sum("count").alias("count"))
+    return LanguageModel(materialize(summed, "language_model"), rules)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -143,310 +77,79 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``n_tokens`` counts its tokens, the end included, and ``n_known`` those seen in training. ``base_score``
     is the log10 probability under the add-one unigram model of the same counts. A null or empty text is its
-    end token. Rows that share an id are added up as the texts of one document, rows without an id are left
-    out, and other columns are ignored. A model that has seen no text gives every text probability 1.
+    end token, and a very long one is scored whole if it fits a task. Rows that share an id are added up as
+    the texts of one document, rows without an id are left out, and other columns are ignored. No rows give no
+    rows, and a model that has seen no text gives every text probability 1.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text()).where(F.col("doc_id").isNotNull())
-    if model.branch_parts <= compute_width(docs.sparkSession):
-        return _score_at_once(texts, model)
-    # Shuffled tokens take several times the disk of their texts, so a large corpus goes one half at a time.
-    in_first = F.xxhash64("doc_id") < 0
-    first = _store_and_free(_score_at_once(texts.where(in_first), model), "scores")
-    return first.unionByName(_score_at_once(texts.where(~in_first), model))
-
-
-def _score_at_once(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    spark = texts.sparkSession
-    trunk, nearest, parts = share(spark, model.trunk), model.nearest, model.branch_parts
-    groups = max(compute_width(spark), math.ceil(texts.count() / _DOCS_PER_TASK))
-
-    def place(chunk: pa.RecordBatch) -> tuple[np.ndarray, Columns]:
-        tokens = _tokens(chunk)
-        rows = {**trunk.value.rows_of(tokens), "doc_id": chunk["doc_id"].to_numpy().repeat(tokens.counts)}
-        older = trunk.value.first_older(rows)
-        # Any part can score a token whose whole context is in the top.
-        return _branch_parts(rows["state"], np.where(older == NO_WORD, rows["doc_id"], older), parts), rows
-
-    routes = _find_routes(texts, parts, model.part_tokens, lambda chunk: place(chunk)[0])
-
-    def send(batches: Batches) -> Batches:
-        for part, rows in map(place, chunks(batches, _TEXT_BYTES_AT_ONCE)):
-            yield bundle(routes.of(part, rows["doc_id"]), rows)
-
-    def look_up(part: NextTokens, words: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return part.look_up(words, nearest[states])
-
-    def score(sent: pa.Table, known: pa.Table) -> pa.Table:
-        if not len(sent):
-            return _no_bundles(*_SUMS)
-        answers, branches = (
-            unbundle(known.select(["route", *names]).drop_null()) for names in (_ANSWERS, BRANCH_COLUMNS)
-        )
-        asked = portions([sent], _ROW_BYTES_AT_ONCE)
-        sums = add_up((_text_scores(trunk.value, rows, answers, branches) for rows in asked), "doc_id")
-        order = np.argsort(sums["doc_id"])
-        sums = {name: values[order] for name, values in sums.items()}
-        return pa.Table.from_batches([bundle(scramble(sums["doc_id"]) % groups, sums)])
-
-    def total(batches: Batches) -> Batches:
-        yield pa.record_batch(add_up(portions(batches), "doc_id"))
-
-    sent = _to_branches(texts.mapInArrow(send, bundle_schema("state", "word", *model.trunk.levels, "doc_id")))
-    answers = _ask_top(sent, trunk, model.counts, model.parts, look_up)
-    known = answers.unionByName(_copy_to_lanes(model.branches, routes), allowMissingColumns=True)
-    scores = sent.cogroup(_to_branches(known)).applyInArrow(score, bundle_schema(*_SUMS))
-    sums = _by_route(scores, groups).applyInArrow(total, ", ".join(f"{name} long" for name in _SUMS))
-    return sums.withColumns({name: F.col(name) * SCORE_UNIT for name in ("base_score", "score")})
-
-
-def _tokens(chunk: pa.RecordBatch) -> Tokens:
-    return word_tokens(chunk["text"]).with_ends()
-
-
-def _by_route(bundles: DataFrame, routes: int) -> GroupedData:
-    return spread_groups(bundles, routes, "route")
-
-
-def _to_branches(bundles: DataFrame) -> GroupedData:
-    # At the full width, which a cogroup insists on, one shuffle serves all steps that read these groups.
-    return _by_route(bundles, shuffle_width(bundles.sparkSession))
-
-
-def _word_parts(tokens: Tokens, parts: int) -> np.ndarray:
-    return (tokens.hashes % parts)[tokens.codes]
-
-
-def _branch_parts(states: np.ndarray, older: np.ndarray, parts: int) -> np.ndarray:
-    return scramble(combine(states, older)) % parts
-
-
-def _no_bundles(*names: str) -> pa.Table:
-    return pa.Table.from_batches([bundle(np.empty(0, int), dict.fromkeys(names, np.empty(0, int)))])
-
-
-def _stored_parts(batches: Batches) -> Iterator[tuple[int, Columns]]:
-    for batch in batches:
-        for row, part in enumerate(batch["route"].to_pylist()):
-            yield part, unbundle(batch[row : row + 1])
-
-
-def _bundle_part(part: int, counts: Columns) -> pa.RecordBatch:
-    # Sorted rows compress several times better.
-    order = np.lexsort([counts["state"], counts["word"]])
-    return bundle(np.full(len(order), part), {name: values[order] for name, values in counts.items()})
-
-
-def _frequent_top(texts: DataFrame, max_depth: int, top_share: float, discount: float) -> SuffixTree:
-    """A tree with all contexts that precede ``top_share`` of the tokens of a probe, found in one pass.
-
-    A chunk reports only what has half of ``top_share`` there. That hides less than half of ``top_share`` of
-    all tokens from any context's sum, so a frequent context is left with over the other half.
-    """
-    half = min(top_share / 2, 1)
-
-    def report(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
-            yield from map(pa.record_batch, frequent_contexts(_tokens(chunk), max_depth, half))
-
-    probe = texts.sample(_PROBE_SHARE, seed=0)
-    reports = probe.mapInArrow(report, "context long, parent long, depth long, count long")
-    sums = reports.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count"))
-    sums = materialize(sums, "contexts")
-    tokens = sums.agg(F.max("count")).first()[0] or 0
-    likely = sums.where((F.col("depth") > 0) & (F.col("count") >= max(half * tokens, 2)))
-    found = likely.toArrow().sort_by([("count", "descending"), ("context", "ascending")])
-    contexts, parents, depths = (np.append(0, column.to_numpy()) for column in found.columns[:3])
-    at_least = np.append(tokens, found["count"].to_numpy())
-    parents = positions_in(parents, contexts).astype(np.int64)
-    return SuffixTree(contexts, parents, depths, at_least, np.zeros_like(at_least), discount)
-
-
-def _find_routes(
-    texts: DataFrame, parts: int, part_tokens: int, parts_of: Callable[[pa.RecordBatch], np.ndarray]
-) -> _Routes:
-    def weigh(batches: Batches) -> Batches:
-        for chunk in chunks(batches, _TEXT_BYTES_AT_ONCE):
-            yield pa.record_batch(list(count_rows(parts_of(chunk))), ["part", "tokens"])
-
-    loads = texts.sample(_PROBE_SHARE, seed=0).mapInArrow(weigh, "part long, tokens long")
-    lanes = F.floor(F.sum("tokens") / _PROBE_SHARE / part_tokens + 0.5).alias("lanes")
-    crowded = loads.groupBy("part").agg(lanes).where(F.col("lanes") > 1)
-    worst = crowded.orderBy(F.desc("lanes")).limit(_MOST_CROWDED).toArrow()
-    return _Routes(parts, worst["part"].to_numpy(), worst["lanes"].to_numpy())
-
-
-def _copy_to_lanes(counts: DataFrame, routes: _Routes) -> DataFrame:
-    crowded = counts.sparkSession.createDataFrame(pa.table({"route": routes.crowded, "lanes": routes.lanes}))
-    lane = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1))
-    copies = counts.join(F.broadcast(crowded), "route", "left").withColumn("lane", lane)
-    return copies.withColumn("route", F.col("route") + routes.parts * F.col("lane")).select(counts.columns)
-
-
-def _count_next_tokens(texts: DataFrame, candidates: SuffixTree, routes: _Routes) -> DataFrame:
-    """How often each word follows each state. Tokens are sent with their longest state only."""
-    tree = share(texts.sparkSession, candidates)
-
-    def count(batches: Batches) -> Batches:
-        for tokens in map(_tokens, chunks(batches)):
-            code, state, times = count_rows(tokens.codes, tree.value.longest_states(tokens))
-            rows = {"word": tokens.hashes[code], "state": state, "count": times}
-            yield bundle(routes.of(rows["word"] % routes.parts, state), rows)
-
-    def add_lane(route: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        yield _bundle_part(route[0].as_py() % routes.parts, add_up(portions(batches), "word", "state"))
-
-    def add_part(route: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        levels = (level for rows in portions(batches) for level in tree.value.with_ancestors(rows))
-        yield _bundle_part(route[0].as_py(), add_up(levels, "word", "state"))
-
-    counts = texts.mapInArrow(count, _COUNTS)
-    if len(routes.crowded):
-        counts = _by_route(counts, routes.total).applyInArrow(add_lane, _COUNTS)
-    return _store_and_free(_by_route(counts, routes.parts).applyInArrow(add_part, _COUNTS), "next_tokens")
-
-
-def _common_words(counts: DataFrame, tokens: float) -> np.ndarray:
-    """The hashes of the words that are worth a short number, the most frequent first."""
-
-    def pick(batches: Batches) -> Batches:
-        for _, rows in _stored_parts(batches):
-            common = (rows["state"] == 0) & (rows["count"] >= max(_COMMON_SHARE * tokens, 2))
-            yield pa.record_batch({name: rows[name][common] for name in ("word", "count")})
-
-    words = counts.mapInArrow(pick, "word long, count long").toArrow()
-    return words.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy()
-
-
-def _grow_branches(
-    texts: DataFrame,
-    trunk: Trunk,
-    counts: DataFrame,
-    parts: int,
-    branch_parts: int,
-    min_count: int,
-    min_divergence: float,
-) -> DataFrame:
-    """The retained contexts below the top and their counts, as one bundle for each part."""
-    shared = share(texts.sparkSession, trunk)
-
-    def send(batches: Batches) -> Batches:
-        for tokens in map(_tokens, chunks(batches, _TEXT_BYTES_AT_ONCE)):
-            rows = shared.value.rows_of(tokens)
-            older = shared.value.first_older(rows)
-            part = np.where(older == NO_WORD, -1, _branch_parts(rows["state"], older, branch_parts))
-            bundles = bundle(part, rows)
-            yield bundles.filter(bundles["route"].to_numpy() >= 0)
-
-    def look_up(part: NextTokens, words: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return part.left_out(words, states), np.zeros_like(words)
-
-    def grow(sent: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = unbundle(sent)
-        shorter, _ = _answered(rows, unbundle(answers))
-        grown = shared.value.grow(rows, shorter, min_count, min_divergence)
-        pa.default_memory_pool().release_unused()
-        return pa.Table.from_batches([bundle(np.full(len(grown["word"]), sent["route"][0].as_py()), grown)])
-
-    sent = _to_branches(texts.mapInArrow(send, bundle_schema("state", "word", *trunk.levels)))
-    answers = _to_branches(_ask_top(sent, shared, counts, parts, look_up))
-    branches = sent.cogroup(answers).applyInArrow(grow, bundle_schema(*BRANCH_COLUMNS))
-    return _store_and_free(branches, "branches")
-
-
-def _store_and_free(rows: DataFrame, label: str) -> DataFrame:
-    """Store ``rows``, and have Spark release the shuffles behind them before the next ones are written."""
-    with setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
-        return materialize(rows, label)
-
-
-def _ask_top(
-    sent: GroupedData,
-    trunk: Broadcast,
-    counts: DataFrame,
-    parts: int,
-    look_up: Callable[[NextTokens, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    depth = model.rules.max_depth
+    counts = Source(
+        model.counts,
+        lambda batches: (
+            Grams.of_counts(pa.concat_batches(some), depth) for some in batched(batches, _BATCHES_AT_ONCE)
+        ),
+    )
+    # The model's contexts have passed their tests, so each one that has a count stays.
+    rules = model.rules._replace(min_count=1, min_divergence=-math.inf)
+    return _scores(Growth([counts, _texts(docs, F.col("doc_id"), F.lit(False), depth)], rules))
+
+
+def fit_and_score(
+    docs: DataFrame,
+    learn_from: Column,
+    max_depth: int = 4,
+    min_count: int = 2,
+    min_divergence: float = 0.02,
+    discount: float = 0.75,
+    part_tokens: int = 400_000,
 ) -> DataFrame:
-    """By route, the probability and count that ``look_up`` gives each distinct top state and word there."""
-
-    def ask(route: tuple[pa.Scalar, ...], bundles: pa.Table) -> pa.Table:
-        questions = []
-        for rows in portions([bundles.select(["route", "state", "word"])], _ROW_BYTES_AT_ONCE):
-            _, distinct = number_pairs(rows["state"], rows["word"])
-            # Sorted rows compress several times better, and so do their answers.
-            distinct = distinct[np.lexsort([rows["word"][distinct], rows["state"][distinct]])]
-            rows = {name: values[distinct] for name, values in rows.items()}
-            rows["asker"] = np.full(len(distinct), route[0].as_py())
-            questions.append(bundle(trunk.value.hashes_of(rows["word"]) % parts, rows))
-        pa.default_memory_pool().release_unused()
-        return pa.Table.from_batches(questions)
-
-    def answer(questions: pa.Table, known: pa.Table) -> pa.Table:
-        if not len(questions):
-            return _no_bundles(*_ANSWERS)
-        part, answers = NextTokens(trunk.value.top, unbundle(known)), []
-        for rows in portions([questions]):
-            probabilities, seen = look_up(part, trunk.value.hashes_of(rows["word"]), rows["state"])
-            columns = rows["state"], rows["word"], probabilities.view(np.int64), seen
-            answers.append(bundle(rows["asker"], dict(zip(_ANSWERS, columns))))
-        return pa.Table.from_batches(answers)
-
-    questions = _by_route(sent.applyInArrow(ask, bundle_schema("state", "word", "asker")), parts)
-    return questions.cogroup(_by_route(counts, parts)).applyInArrow(answer, bundle_schema(*_ANSWERS))
-
-
-def _answered(rows: Columns, answers: Columns) -> tuple[np.ndarray, np.ndarray]:
-    answer = find_pairs(rows["state"], rows["word"], answers["state"], answers["word"])
-    return answers["probability"].view(np.float64)[answer], answers["count"][answer]
-
-
-def _has_branches(top: SuffixTree, branches: DataFrame) -> np.ndarray:
-    def measure(rows: Columns) -> Columns:
-        states = rows["parent"][rows["level"] == 0]
-        return {"state": states, "rows": np.ones_like(states)}
-
-    links = branches.select("route", "level", "parent")
-    return _sum_by_state(links, len(top.parents), measure, "rows")["rows"] > 0
-
+    """``score_texts`` for all rows, under the ``fit_language_model`` of those where ``learn_from`` is true.
 
-def _with_totals(tree: SuffixTree, counts: DataFrame) -> SuffixTree:
-    def measure(rows: Columns) -> Columns:
-        return {"state": rows["state"], "totals": rows["count"], "kinds": np.ones_like(rows["count"])}
-
-    return tree._replace(**_sum_by_state(counts, len(tree.parents), measure, "totals", "kinds"))
-
-
-def _gains(tree: SuffixTree, counts: DataFrame) -> np.ndarray:
-    """For each state, the log-likelihood in nats that it gains over its parent on the tokens after it."""
-    shared = share(counts.sparkSession, tree)
-
-    def measure(rows: Columns) -> Columns:
-        states, gains = NextTokens(shared.value, rows).gains()
-        return {"state": states, "gain": gains}
-
-    return _sum_by_state(counts, len(tree.parents), measure, "gain")["gain"]
-
-
-def _sum_by_state(
-    counts: DataFrame, states: int, measure: Callable[[Columns], Columns], *names: str
-) -> Columns:
-    def add(batches: Batches) -> Batches:
-        for _, rows in _stored_parts(batches):
-            measured = measure(rows)
-            present = np.flatnonzero(np.bincount(measured["state"]))
-            sums = {name: np.bincount(measured["state"], measured[name])[present] for name in names}
-            yield pa.record_batch({"state": present, **sums})
-
-    partial = counts.mapInArrow(add, ", ".join(["state long", *(f"{name} double" for name in names)]))
-    sums = partial.groupBy("state").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    return {name: np.bincount(sums["state"].to_numpy(), sums[name].to_numpy(), states) for name in names}
-
-
-def _text_scores(trunk: Trunk, rows: Columns, answers: Columns, branches: Columns) -> Columns:
-    """The sums over each run of rows from one document."""
-    shorter, counts = _answered(rows, answers)
-    probabilities = trunk.refine(rows, shorter, branches)
-    add_one = (counts + 1) / (trunk.top.totals[0] + trunk.top.kinds[0] + 1)
-    logs = (np.rint(np.log10(values) / SCORE_UNIT).astype(np.int64) for values in (add_one, probabilities))
-    starts = run_starts(rows["doc_id"])
-    sums = (np.add.reduceat(each, starts) for each in (np.ones_like(counts), np.sign(counts), *logs))
-    return dict(zip(_SUMS, [rows["doc_id"][starts], *sums]))
+    ``train_tokens`` is the number of tokens that were learned from. Odd rows are treated as they are there.
+    """
+    rules = _checked(Rules(max_depth, min_count, min_divergence, discount, part_tokens))
+    growth = Growth([_texts(docs, F.col("doc_id"), learn_from, max_depth)], rules)
+    return _scores(growth).withColumn("train_tokens", F.lit(int(growth.trunk.totals[0])).cast("long"))
+
+
+def _checked(rules: Rules) -> Rules:
+    if rules.min_count < 2:
+        raise ValueError(f"min_count must be at least 2, not {rules.min_count}")
+    if not 0 < rules.discount <= 1:
+        raise ValueError(f"discount must lie above 0 and not above 1, unlike {rules.discount}")
+    return rules
+
+
+def _texts(docs: DataFrame, doc_id: Column, learned: Column, max_depth: int) -> Source:
+    """Texts as a source of tokens. Those with a ``doc_id`` are scored."""
+    rows = docs.select(
+        whole_text(),
+        F.coalesce(doc_id.cast("long"), F.lit(0)).alias("doc_id"),
+        learned.eqNullSafe(True).cast("tinyint").alias("learned"),
+        doc_id.isNotNull().cast("tinyint").alias("scored"),
+    )
+    return Source(
+        rows, lambda batches: (Grams.of_texts(chunk, max_depth) for chunk in chunks(batches, _TEXT_AT_ONCE))
+    )
+
+
+def _scores(growth: Growth) -> DataFrame:
+    parts = growth.trunk.top.parts
+
+    def to_documents(branches: Branches) -> pa.Table:
+        sums = branches.sums()
+        return pa.table(bundle(scramble(sums[0]) % parts, sums))
+
+    def add(rows: pa.Table) -> pa.Table:
+        sums = add_bundles([rows.select(["heads", "tails"]).drop_null()], len(SUMS), keys=2)
+        gains = rows.select(["state", "gain"]).drop_null()
+        return pa.concat_tables([pa.table(list(sums), SUMS), gains], promote_options="default")
+
+    def by_document(rows: DataFrame) -> DataFrame:
+        return growth.by_route(rows).applyInArrow(add, f"{' long, '.join(SUMS)} long, gain double")
+
+    sums = growth.harvest(to_documents, f"{BUNDLES}, state long", by_document).where(F.isnull("kept_depth"))
+    return sums.groupBy("doc_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_tokens", "n_known")),
+        (-F.sum("base_cost") * SCORE_UNIT).alias("base_score"),
+        (-F.sum("cost") * SCORE_UNIT).alias("score"),
+    )

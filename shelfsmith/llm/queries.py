@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsmith.llm import bm25, byte_bpe, quality, toxicity
-from shelfsmith.llm.language_model import fit_language_model, score_texts
+from shelfsmith.llm.language_model import fit_and_score
 from shelfsmith.llm.neighbours import build_forests, nearest_neighbours
 from shelfsmith.llm.packing import pack_documents
 from shelfsmith.llm.records import read_records, write_records
@@ -126,16 +126,9 @@ def stratified_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def suffix_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability under a suffix tree and a unigram model of six sevenths of the corpus."""
-    docs, held_out = read_table(spark, folder, "documents"), _fold(7) == 2
-    model = fit_language_model(docs.where(~held_out))
-    return score_texts(docs, model).select(
-        "doc_id",
-        held_out.alias("held_out"),
-        "n_tokens",
-        "n_known",
-        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
+    held_out = _fold(7) == 2
+    return fit_and_score(read_table(spark, folder, "documents"), learn_from=~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
 

@@ -1,149 +1,184 @@
-"""The parts of a probabilistic suffix tree (Ron, Singer and Tishby, 1996) that tasks work with.
+"""A probabilistic suffix tree (Ron, Singer and Tishby, 1996): its rules, its input and its frequent top.
 
-A *state* is the number of a context, a run of preceding tokens. Its parent is the context without its oldest
-token, and state 0 is the empty context. A state's next-token distribution is its absolutely discounted
-counts, interpolated with its parent's distribution. The empty context interpolates with the uniform
-distribution over the known tokens and one unknown token.
+A *context* is a run of preceding tokens, written latest first. Its parent is the context without its oldest
+token. Its next-token distribution is its absolutely discounted counts, interpolated with its parent's
+distribution. The empty context interpolates with the uniform distribution over the known tokens and one
+unknown token.
+
+A few contexts precede too many tokens for one task. They form the *top* of the tree, and their numbers are
+*states*. State 0 is the empty context.
 """
 
-from collections.abc import Iterator
+import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from shelfsmith.llm.arrays import combine, positions_in, spans
-from shelfsmith.llm.bundles import Columns
-from shelfsmith.llm.words import Tokens
+from shelfsmith.llm.arrays import (
+    combine,
+    from_lists,
+    offsets_of,
+    owners,
+    positions_in_sorted,
+    scramble,
+    spans,
+)
+from shelfsmith.llm.words import word_tokens
 
+# Stands for the words beyond the end of a context, as a hash and as a code.
+NO_WORD = 0
 
-class SuffixTree(NamedTuple):
-    """By state: its context's hash, its parent and depth, and the tokens and kinds of token after it."""
 
-    contexts: np.ndarray
-    parents: np.ndarray
-    depths: np.ndarray
-    totals: np.ndarray
-    kinds: np.ndarray
+class Rules(NamedTuple):
+    """The parameters of ``fit_language_model``."""
+
+    max_depth: int
+    min_count: int
+    min_divergence: float
     discount: float
+    part_tokens: int
+
+    def retains(self, totals: np.ndarray, gains: np.ndarray) -> np.ndarray:
+        """The divergence test, given contexts' tokens and the nats that they gain over their parents."""
+        return (totals >= self.min_count) & (gains >= self.min_divergence * np.maximum(totals, 1))
+
+
+class Grams(NamedTuple):
+    """Some tokens with their contexts, and how many times each is ``learned`` from and ``scored``.
+
+    ``codes`` point to the hashes in ``words``. Its first line has the tokens, the next ones have ever older
+    words of their contexts, and the last has only ``NO_WORD``.
+    """
+
+    words: np.ndarray
+    codes: np.ndarray
+    doc_ids: np.ndarray
+    learned: np.ndarray
+    scored: np.ndarray
+
+    @classmethod
+    def of_texts(cls, chunk: pa.RecordBatch, max_depth: int) -> "Grams":
+        """Every token of rows of ``text``, ``doc_id``, ``learned`` and ``scored``."""
+        tokens = word_tokens(chunk["text"]).with_ends()
+        codes = np.zeros((max_depth + 2, len(tokens.codes)), np.int32)
+        codes[0] = tokens.codes + 1
+        for depth in range(1, max_depth + 1):
+            # Rolling puts an end token before every text. It marks the start, and nothing precedes it.
+            codes[depth] = np.roll(codes[depth - 1], 1)
+            if depth > 1:
+                codes[depth, offsets_of(tokens.counts)[:-1]] = NO_WORD
+        uses = (chunk[name].to_numpy().repeat(tokens.counts) for name in ("doc_id", "learned", "scored"))
+        return cls(np.append(NO_WORD, tokens.hashes), codes, *uses)
+
+    @classmethod
+    def of_counts(cls, rows: pa.RecordBatch, max_depth: int) -> "Grams":
+        """A model's rows of ``context``, ``word`` and ``count``, to be learned from."""
+        older, depths = from_lists(rows["context"])
+        words, numbers = np.unique(np.append(rows["word"].to_numpy(), older.to_numpy()), return_inverse=True)
+        codes, none = np.zeros((max_depth + 2, len(rows)), np.int32), np.zeros(len(rows), np.int64)
+        codes[0], codes[spans(1, depths), owners(depths)] = np.split(numbers + 1, [len(rows)])
+        return cls(np.append(NO_WORD, words), codes, none, rows["count"].to_numpy(), none)
+
+    def contexts(self, places: np.ndarray) -> pa.RecordBatch:
+        """All contexts of some tokens: each one's hash, its parent's, its oldest word and its depth."""
+        contexts = np.zeros(len(places), np.int64)
+        levels = [np.zeros((4, len(places)), np.int64)]
+        for depth, codes in enumerate(self.codes[1:-1], start=1):
+            longer = codes[places] != NO_WORD
+            places, parents = places[longer], contexts[longer]
+            words = self.words[codes[places]]
+            contexts = combine(parents, words)
+            levels.append(np.stack([contexts, parents, words, np.full(len(places), depth)]))
+        return pa.record_batch(list(np.hstack(levels)), ["context", "parent", "word", "depth"])
+
+
+class Top(NamedTuple):
+    """The frequent contexts, and the parts to which the tokens after each of them go.
+
+    ``contexts`` has the ascending hashes of the states from 1 on, and ``alphabet`` their distinct words. By
+    state, ``words`` has its oldest word, and ``paths`` its suffix of every depth, or itself beyond its own.
+
+    States lie side by side on a line that is cut into ``parts``, and take room by their tokens. So a part
+    meets few states, however large the top is.
+    """
 
-    def longest_states(self, tokens: Tokens) -> np.ndarray:
-        """For every token, the state of the longest suffix of the text before it that is in the tree."""
-        states, walk = np.zeros(len(tokens.codes), np.int32), _Walk(tokens)
-        for _ in range(self.depths.max()):
-            walk.lengthen()
-            found = positions_in(walk.contexts, self.contexts)
-            walk.keep(found >= 0)
-            states[walk.places] = found[found >= 0]
+    contexts: np.ndarray
+    alphabet: np.ndarray
+    words: np.ndarray
+    depths: np.ndarray
+    paths: np.ndarray
+    bounds: np.ndarray
+    parts: int
+
+    @classmethod
+    def of_sample(cls, found: pa.Table, hits_per_part: float, fewest_parts: int) -> "Top":
+        """From the frequent rows of ``Grams.contexts`` in a sample, each with its ``count`` there."""
+        tokens = found["count"].to_numpy().max(initial=0)
+        found = found.filter(found["depth"].to_numpy() > 0).sort_by("context")
+        contexts = found["context"].to_numpy()
+        parents = np.append(0, positions_in_sorted(found["parent"].to_numpy(), contexts) + 1)
+        words, depths = (np.append(0, found[name].to_numpy()) for name in ("word", "depth"))
+
+        paths = [np.arange(len(depths))]
+        for depth in reversed(range(depths.max())):
+            paths.insert(0, np.where(depths[paths[0]] > depth, parents[paths[0]], paths[0]))
+
+        hits = np.append(tokens, found["count"].to_numpy())
+        # One more hit stands for the tokens that a state may have although the sample missed them all.
+        bounds = offsets_of(hits - np.bincount(parents[1:], hits[1:], len(hits)).astype(np.int64) + 1)
+        parts = max(fewest_parts, math.ceil(bounds[-1] / hits_per_part))
+        line = bounds * (parts / bounds[-1])
+        return cls(contexts, np.unique(words[1:]), words, depths, np.array(paths, np.int32), line, parts)
+
+    def states_of(self, grams: Grams) -> np.ndarray:
+        """For every token, the state of the longest suffix of its context that is in the top."""
+        frequent = positions_in_sorted(grams.words, self.alphabet) >= 0
+        states, places = np.zeros(len(grams.scored), np.int64), np.flatnonzero(frequent.take(grams.codes[1]))
+        contexts = np.zeros(len(places), np.int64)
+        for depth in range(1, len(self.paths)):
+            contexts = combine(contexts, grams.words.take(grams.codes[depth].take(places)))
+            found = positions_in_sorted(contexts, self.contexts) + 1
+            states[places[found > 0]] = found[found > 0]
+            longer = np.flatnonzero((found > 0) & frequent.take(grams.codes[depth + 1].take(places)))
+            places, contexts = places.take(longer), contexts.take(longer)
         return states
 
-    def with_ancestors(self, counts: Columns) -> Iterator[Columns]:
-        """Counts at their states, and again at every shorter context of those."""
-        yield counts
-        while (inner := counts["state"] > 0).any():
-            counts = {name: values[inner] for name, values in counts.items()}
-            counts["state"] = self.parents[counts["state"]]
-            yield counts
-
-    def nearest_retained(self, wanted: np.ndarray) -> np.ndarray:
-        """For every state, the longest suffix among the wanted states and their ancestors."""
-        kept, nearest = wanted | (self.depths == 0), np.arange(len(wanted))
-        for _ in range(self.depths.max()):
-            kept[self.parents[kept]] = True
-        for _ in range(self.depths.max()):
-            nearest = np.where(kept[nearest], nearest, self.parents[nearest])
-        return nearest
-
-
-class NextTokens:
-    """The counts of some words after every state: one part of a tree's distributions."""
-
-    def __init__(self, tree: SuffixTree, counts: Columns) -> None:
-        coded = pa.array(counts["word"]).dictionary_encode()
-        keys = coded.indices.to_numpy().astype(np.int64) * len(tree.parents) + counts["state"]
-        order = np.argsort(keys)
-        self._tree, self._words, self._keys = tree, coded.dictionary, keys[order]
-        self._states, self._counts = counts["state"][order], counts["count"][order]
-        self._shorter = np.searchsorted(self._keys, self._keys - self._states + tree.parents[self._states])
-        self._uniform = 1 / (tree.kinds[0] + 1)
-        self._probabilities = self._smoothed(left_out=0)
-
-    def gains(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each count, its state and the log-likelihood that the state gains on it over the parent state.
-
-        Each occurrence is predicted from the other ones. Otherwise any context with few counts would seem to
-        diverge from its parent, through chance alone.
-        """
-        logs = np.log(self._smoothed(left_out=1))
-        return self._states, self._counts * (logs - logs[self._shorter])
-
-    def left_out(self, words: np.ndarray, states: np.ndarray) -> np.ndarray:
-        """The probability of each counted word in its state, predicted from the other occurrences."""
-        keys = positions_in(words, self._words).astype(np.int64) * len(self._tree.parents) + states
-        return self._smoothed(left_out=1)[np.searchsorted(self._keys, keys)]
-
-    def look_up(self, words: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each word in its state, and its count in all states."""
-        tree, probabilities = self._tree, np.ones(len(words))
-        backoff = self._backoff(tree.totals, tree.kinds)
-        code = positions_in(words, self._words).astype(np.int64)
-        waiting, keys = np.arange(len(words)), np.append(self._keys, np.iinfo(np.int64).max)
-        while len(waiting):
-            wanted = code[waiting] * len(tree.parents) + states
-            entry = np.searchsorted(keys, wanted)
-            seen = keys[entry] == wanted
-            probabilities[waiting[seen]] *= self._probabilities[entry[seen]]
-            waiting, states = waiting[~seen], states[~seen]
-            probabilities[waiting] *= backoff[states] * np.where(states > 0, 1, self._uniform)
-            waiting, states = waiting[states > 0], tree.parents[states[states > 0]]
-        return probabilities, np.append(self._counts[self._states == 0], 0)[code]
-
-    def _smoothed(self, left_out: int) -> np.ndarray:
-        tree, counts = self._tree, self._counts - left_out
-        totals, depths = tree.totals[self._states] - left_out, tree.depths[self._states]
-        own = np.maximum(counts - tree.discount, 0) / np.maximum(totals, 1)
-        backoff = self._backoff(totals, tree.kinds[self._states] - (counts == 0))
-        probabilities = np.full(len(counts), self._uniform)
-        for depth in range(tree.depths.max() + 1):
-            level = np.flatnonzero(depths == depth)
-            probabilities[level] = own[level] + backoff[level] * probabilities[self._shorter[level]]
-        return probabilities
-
-    def _backoff(self, totals: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-        return np.where(totals > 0, self._tree.discount * kinds / np.maximum(totals, 1), 1)
-
-
-def frequent_contexts(tokens: Tokens, max_depth: int, share: float) -> Iterator[Columns]:
-    """Depth by depth, the contexts that precede at least ``share`` of these tokens."""
-    walk = _Walk(tokens)
-    for depth in range(max_depth + 1):
-        shorter = walk.lengthen() if depth else walk.contexts
-        coded = pa.array(walk.contexts).dictionary_encode()
-        contexts, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-        counts, parents = np.bincount(codes), np.empty_like(contexts)
-        parents[codes] = shorter
-        frequent = counts >= share * len(tokens.codes)
-        depths = np.full(len(counts), depth)
-        found = {"context": contexts, "parent": parents, "depth": depths, "count": counts}
-        yield {name: values[frequent] for name, values in found.items()}
-        walk.keep(frequent[codes])
-
-
-class _Walk:
-    """Ever longer contexts of some tokens. They stop at the end token that marks their text's start."""
-
-    def __init__(self, tokens: Tokens) -> None:
-        self._hashes, self._history, self._depth = tokens.hashes[tokens.codes], spans(1, tokens.counts), 0
-        self.places, self.contexts = np.arange(len(self._hashes)), np.zeros_like(self._hashes)
-
-    def keep(self, wanted: np.ndarray) -> None:
-        """Go on with only some of the places."""
-        self.places, self.contexts = self.places[wanted], self.contexts[wanted]
-
-    def lengthen(self) -> np.ndarray:
-        """Add one older token to every context, and give the contexts as they were."""
-        self._depth += 1
-        self.keep(self._history[self.places] >= self._depth)
-        shorter = self.contexts
-        self.contexts = combine(shorter, self._hashes[self.places - self._depth])
-        return shorter
+    def parts_of(self, states: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The part at which each hashed key falls within its state's room."""
+        fractions = (scramble(keys) & 0xFFFFFFFF) * 2.0**-32
+        starts = self.bounds.take(states)
+        points = starts + fractions * (self.bounds.take(states + 1) - starts)
+        return np.minimum(points.astype(np.int64), self.parts - 1)
+
+    def kept_depths(self, wanted: np.ndarray) -> np.ndarray:
+        """For every state, the depth of its longest suffix among the wanted states and their suffixes."""
+        kept = np.zeros(len(self.depths), bool)
+        kept[self.paths[:, wanted]] = True
+        return np.minimum(kept.take(self.paths[1:]).sum(axis=0), self.depths)
+
+
+class ShortWords:
+    """Frequent words travel as their ranks, which only makes rows smaller. Other words travel as hashes."""
+
+    def __init__(self, by_frequency: np.ndarray) -> None:
+        self._hashes = np.append(NO_WORD, by_frequency)
+        self._sorted, self._ranks = np.unique(self._hashes, return_index=True)
+
+    def shorten(self, hashes: np.ndarray) -> np.ndarray:
+        """The form in which each word travels."""
+        found = positions_in_sorted(hashes, self._sorted)
+        return np.where(found >= 0, self._ranks.take(found), hashes)
+
+    def restore(self, words: np.ndarray) -> np.ndarray:
+        """The hashes of words that have travelled."""
+        return np.where(self._is_rank(words), self._hashes.take(words, mode="clip"), words)
+
+    def number(self, words: np.ndarray) -> np.ndarray:
+        """Small numbers that are equal where the words are. ``NO_WORD`` stays what it is."""
+        rare, numbers = np.flatnonzero(~self._is_rank(words)), words.copy()
+        numbers[rare] = len(self._hashes) + np.unique(words.take(rare), return_inverse=True)[1]
+        return numbers
+
+    def _is_rank(self, words: np.ndarray) -> np.ndarray:
+        return words.view(np.uint64) < len(self._hashes)

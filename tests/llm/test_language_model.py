@@ -4,9 +4,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfsmith.llm import queries
-from shelfsmith.llm.language_model import fit_language_model, score_texts
+from shelfsmith.llm import growth, queries
+from shelfsmith.llm.language_model import fit_and_score, fit_language_model, score_texts
 from tests.llm.support import ODD_ROWS, corpus, documents, plain_words
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -74,6 +75,42 @@ def test_any_partitioning_gives_the_scores_of_the_definition(spark, min_count, p
     assert_same_rows(score_texts(documents(spark, rows), model), plain.scores(rows))
 
 
+@pytest.mark.parametrize("max_depth, min_count, part_tokens", [(4, 2, 10**6), (3, 51, 600), (0, 2, 5000)])
+def test_learning_and_scoring_in_one_go_gives_the_same_scores(spark, max_depth, min_count, part_tokens):
+    draw = random.Random(5)
+    # These contexts are frequent, but tell nothing about the next token. So the top has to be pruned.
+    independent = [(1000 + n, " ".join(draw.choices("abc", k=200))) for n in range(60)]
+    rows = [*ODD_ROWS, *corpus(1, 100), *independent, *[(9, "one of many copies")] * 700]
+    learn_from = F.coalesce(F.col("doc_id") % 5 != 0, F.lit(True))
+    found = fit_and_score(documents(spark, rows), learn_from, max_depth, min_count, part_tokens=part_tokens)
+    training = [text for doc_id, text in rows if doc_id is None or doc_id % 5]
+    plain = PlainTree(training, max_depth, min_count, 0.02)
+    assert_same_rows(found, [(*row, plain.totals[()]) for row in plain.scores(rows)])
+
+
+@pytest.mark.parametrize("first_id", [0, 5000, -77])
+def test_a_few_long_repetitive_texts_overfill_no_part(spark, monkeypatch, first_id):
+    draw, loads, deal = random.Random(first_id), [], growth.Growth.deal
+
+    def measured(self, parts):
+        bundles = deal(self, parts)
+        loads.extend(bundles.groupBy("route").agg(F.sum(F.length("heads")) / self.trunk.width).collect())
+        return bundles
+
+    monkeypatch.setattr(growth.Growth, "deal", measured)
+    chants = ["la " * 50_000, "hip hop " * 25_000, " ".join(f"oh my {draw.random()}" for _ in range(9000))]
+    rows = [*corpus(1, 300), *((first_id + n, chants[n % 3]) for n in range(10))]
+    draw.shuffle(rows)
+    fit_and_score(documents(spark, rows), F.lit(True), part_tokens=20_000)
+    assert max(load for _, load in loads) <= 1.5 * 20_000
+
+
+def test_a_top_too_large_to_broadcast_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(growth, "_MOST_STATES", 5)
+    with pytest.raises(ValueError, match="raise part_tokens"):
+        fit_language_model(documents(spark, corpus(1, 100)), part_tokens=100)
+
+
 def test_only_contexts_that_change_the_next_token_are_retained(spark):
     draw = random.Random(3)
     independent = [(n, " ".join(draw.choices("abcde", k=300))) for n in range(100)]
@@ -113,6 +150,7 @@ def test_empty_tables(spark):
     assert_same_rows(score_texts(documents(spark, [(1, "two words")]), model), [(1, 3, 0, 0.0, 0.0)])
     model = fit_language_model(documents(spark, ODD_ROWS[:5]))
     assert score_texts(documents(spark, []), model).collect() == []
+    assert fit_and_score(documents(spark, []), F.lit(True)).collect() == []
 
 
 def test_the_tree_beats_the_unigram_model_on_held_out_documents(spark, sample_dir, sample_rows):
