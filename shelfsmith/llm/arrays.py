@@ -69,13 +69,15 @@ def positions_in(values: np.ndarray | pa.Array, keys: np.ndarray | pa.Array) ->
 
 def positions_in_sorted(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """``positions_in`` for ascending keys. Its cost hardly depends on how many keys there are."""
-    positions = np.full(len(values), -1)
-    if len(keys):
-        order = np.argsort(values)
-        ordered = values.take(order)
-        found = np.searchsorted(keys, ordered)
-        positions[order] = np.where(keys.take(found, mode="clip") == ordered, found, -1)
-    return positions
+    if not len(keys):
+        return np.full(len(values), -1)
+    # A search is fast if it follows the one before it, so values are first sorted unless they nearly are.
+    if np.count_nonzero(values[1:] < values[:-1]) > 1:
+        order, positions = np.argsort(values), np.empty(len(values), np.int64)
+        positions[order] = positions_in_sorted(values.take(order), keys)
+        return positions
+    found = np.searchsorted(keys, values)
+    return np.where(keys.take(found, mode="clip") == values, found, -1)
 
 
 def sorted_order(keys: np.ndarray) -> np.ndarray:

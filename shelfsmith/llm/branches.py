@@ -35,25 +35,25 @@ class Trunk(NamedTuple):
         """The number of a token's columns."""
         return self.rules.max_depth + 5
 
-    def deal(self, grams: Grams, parts: range) -> list[pa.RecordBatch]:
-        """Bundles of the tokens that belong to the given parts. A token's content alone decides its part."""
+    def deal(self, grams: Grams, wave: int) -> list[pa.RecordBatch]:
+        """Bundles of the tokens of one wave's parts. A token's content alone decides its part."""
         states, size = self.top.states_of(grams), len(grams.scored)
-        # Positions in the flattened codes. Those beyond the end are clipped to the line of ``NO_WORD``.
-        below = (self.top.depths.take(states) + 1) * size + np.arange(size)
-        keys = grams.words.take(grams.codes.take(below))
+        inner, keys = np.flatnonzero(states > 0), grams.words.take(grams.codes[1])
+        keys[inner] = grams.words.take(grams.codes[self.top.depths.take(states.take(inner)) + 1, inner])
         # A token whose whole context is in the top has no branch, so any part can take it.
         ends = keys == NO_WORD
         keys[ends] = combine(grams.doc_ids[ends], grams.words.take(grams.codes[0][ends]))
-        routes, words = self.top.parts_of(states, keys), self.short.shorten(grams.words)
+        wanted, words = self.top.waves_of(keys) == wave, self.short.shorten(grams.words)
 
         def columns_of(places: np.ndarray) -> np.ndarray:
-            first = below.take(places)
-            older = (grams.codes.take(first + n * size, mode="clip") for n in range(self.rules.max_depth))
+            own = states.take(places)
+            # Positions in the flattened codes. Those beyond the end are clipped to the line of ``NO_WORD``.
+            below = (self.top.depths.take(own) + 1) * size + places
+            older = (grams.codes.take(below + n * size, mode="clip") for n in range(self.rules.max_depth))
             spelled = map(words.take, [grams.codes[0].take(places), *older])
             uses = (column.take(places) for column in (grams.doc_ids, grams.learned, grams.scored))
-            return np.stack([routes.take(places), states.take(places), *spelled, *uses])
+            return np.stack([self.top.routes_of(own, keys.take(places)), own, *spelled, *uses])
 
-        wanted = (routes >= parts.start) & (routes < parts.stop)
         # A branch is small, or it would be in the top. Only the other tokens can repeat without bound.
         summed = add_up(columns_of(np.flatnonzero(wanted & ends)), keys=self.width - 1)
         return [bundle(rows[0], rows[1:]) for rows in (columns_of(np.flatnonzero(wanted & ~ends)), summed)]

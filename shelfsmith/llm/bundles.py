@@ -29,14 +29,15 @@ from shelfsmith.llm.arrays import (
 BUNDLES = "route long, heads binary, tails binary"
 Bundles = pa.RecordBatch | pa.Table
 
-_LOW_BITS = 5
-_TAIL_BYTES = np.array([0, 1, 2, 3, 4, 5, 6, 8])
-_TAIL_MASKS = np.array([(1 << 8 * size) - 1 for size in _TAIL_BYTES.tolist()], np.uint64)
+_LOW_BITS, _LOW_MASK = 5, 0b11111
+# A size is a tail's number of bytes, except that the highest stands for all eight.
+_FULL_SIZE = 7
+_TAIL_MASKS = np.array([(1 << 8 * size) - 1 for size in (*range(_FULL_SIZE), 8)], np.uint64)
 # Sets of a value's eight bytes have a bit for each: the size that a set needs, and the set that a size keeps.
-_SIZE_OF_BYTES = np.array([min(filled.bit_length(), 7) for filled in range(256)], np.uint8)
-_BYTES_OF_SIZE = ((1 << _TAIL_BYTES) - 1).astype(np.uint8)
+_SIZE_OF_BYTES = np.array([min(filled.bit_length(), _FULL_SIZE) for filled in range(256)], np.uint8)
+_BYTES_OF_SIZE = np.array([(1 << size) - 1 for size in (*range(_FULL_SIZE), 8)], np.uint8)
 # Rows are coded in blocks that fit the CPU's cache, and handed on in portions that fit a task's memory.
-_BLOCK_ROWS, _PORTION_ROWS = 4096, 500_000
+_BLOCK_ROWS, _PORTION_ROWS = 2048, 500_000
 
 
 def bundle(routes: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
@@ -55,19 +56,21 @@ def bundle(routes: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def unbundle(bundles: Bundles, width: int) -> np.ndarray:
-    """The ``width`` columns of the rows in all the given bundles."""
+def unbundle(bundles: Bundles, width: int, leading: int | None = None) -> np.ndarray:
+    """The ``width`` columns of the rows in all the given bundles, or only some ``leading`` ones."""
     heads, tails = (_joined(bundles, name) for name in ("heads", "tails"))
-    padded = np.append(tails, np.zeros(8, np.uint8))
+    heads, padded = heads.reshape(-1, width), np.append(tails, np.zeros(8, np.uint8))
     windows = np.ndarray(len(tails) + 1, "<u8", padded, strides=1)
-    columns, read = np.empty((width, len(heads) // width), np.int64), 0
-    for start in range(0, columns.shape[1], _BLOCK_ROWS):
-        block = heads[start * width : (start + _BLOCK_ROWS) * width]
-        sizes = (block >> _LOW_BITS).astype(np.intp)
-        offsets = offsets_of(_TAIL_BYTES.take(sizes))
-        high = windows[read:][offsets[:-1]] & _TAIL_MASKS.take(sizes)
-        values = high << _LOW_BITS | block & (1 << _LOW_BITS) - 1
-        columns[:, start : start + _BLOCK_ROWS] = values.view(np.int64).reshape(-1, width).T
+    columns, read = np.empty((leading or width, len(heads)), np.int64), 0
+    for start in range(0, len(heads), _BLOCK_ROWS):
+        block = heads[start : start + _BLOCK_ROWS]
+        sizes = block >> _LOW_BITS
+        offsets = offsets_of(_tail_bytes(sizes).ravel())
+        values = windows[read : read + offsets[-1] + 1].take(offsets[:-1].reshape(-1, width)[:, :leading])
+        values &= _TAIL_MASKS.take(sizes[:, :leading])
+        values <<= _LOW_BITS
+        values |= block[:, :leading] & _LOW_MASK
+        columns[:, start : start + _BLOCK_ROWS] = values.view(np.int64).T
         read += offsets[-1]
     return columns
 
@@ -106,11 +109,15 @@ def _pack(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     high = (values >> _LOW_BITS).view(np.uint8)
     sizes = _SIZE_OF_BYTES.take(np.packbits(high, bitorder="little"))
     kept = pa.Array.from_buffers(pa.bool_(), len(high), [None, pa.py_buffer(_BYTES_OF_SIZE.take(sizes))])
-    heads = sizes << _LOW_BITS | values.astype(np.uint8) & (1 << _LOW_BITS) - 1
-    row_bytes = np.einsum("ij->i", _TAIL_BYTES.take(sizes).reshape(-1, len(columns)))
+    heads = sizes << _LOW_BITS | values.astype(np.uint8) & _LOW_MASK
+    row_bytes = np.einsum("ij->i", _tail_bytes(sizes).reshape(-1, len(columns)).astype(np.int32))
     return heads, pa.array(high).filter(kept).to_numpy(), row_bytes
 
 
+def _tail_bytes(sizes: np.ndarray) -> np.ndarray:
+    return sizes + (sizes == _FULL_SIZE).view(np.uint8)
+
+
 def _joined(bundles: Bundles, name: str) -> np.ndarray:
     chunks = pa.table(bundles)[name].chunks
     return np.concatenate([np.empty(0, np.uint8), *(from_binary(chunk)[0] for chunk in chunks)])

@@ -12,7 +12,6 @@ per chunk of text or per part to the task that gets it.
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -37,8 +36,6 @@ _HITS_PER_PART = 128
 _MOST_STATES = 5_000_000
 # Words with this share of the tokens get a short number. There can be no more than five million.
 _SHORT_SHARE = 2e-7
-# Shuffled tokens take more disk than their texts, so the parts of a large corpus are grown in waves.
-_WAVES = 3
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -60,10 +57,10 @@ class Growth:
         self.trunk = Trunk(rules, top, totals, kinds, self._short_words(totals[0]))
         self._shared = share(self._spark, self.trunk)
 
-    def deal(self, parts: range) -> DataFrame:
-        """The bundled tokens of some parts."""
+    def deal(self, wave: int) -> DataFrame:
+        """The bundled tokens of one wave's parts."""
         trunk = self._shared
-        return self._map(lambda grams: trunk.value.deal(grams, parts), BUNDLES)
+        return self._map(lambda grams: trunk.value.deal(grams, wave), BUNDLES)
 
     def harvest(
         self,
@@ -76,10 +73,7 @@ class Growth:
         The rows have a ``state``, and get a ``kept_depth`` if that is not retained: the depth of its longest
         suffix that is. ``condense`` must pass on the rows with a ``gain``, from which that is decided.
         """
-        parts = self.trunk.top.parts
-        waves = _WAVES if parts > compute_width(self._spark) else 1
-        cuts = (parts * wave // waves for wave in range(waves + 1))
-        grown = (condense(self._grow(range(*span), pick, schema)) for span in pairwise(cuts))
+        grown = (condense(self._grow(wave, pick, schema)) for wave in range(self.trunk.top.waves))
         rows = reduce(DataFrame.unionByName, (self._store_and_free(wave, "branches") for wave in grown))
         return rows.where(F.isnull("gain")).join(F.broadcast(self._pruned_states(rows)), "state", "left")
 
@@ -123,7 +117,7 @@ class Growth:
         shared, parts = share(self._spark, top), top.parts
 
         def count(grams: Grams) -> Batches:
-            learned = np.flatnonzero(grams.learned)
+            learned = np.flatnonzero(grams.learned > 0)
             states, codes = shared.value.states_of(grams).take(learned), grams.codes[0].take(learned)
             pairs, examples = number_pairs(states, codes)
             states, words = states.take(examples), grams.words.take(codes.take(examples))
@@ -165,7 +159,7 @@ class Growth:
         common = self._counts.mapInArrow(pick, "word long, count long").toArrow()
         return ShortWords(common.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy())
 
-    def _grow(self, parts: range, pick: Callable[[Branches], pa.Table], schema: str) -> DataFrame:
+    def _grow(self, wave: int, pick: Callable[[Branches], pa.Table], schema: str) -> DataFrame:
         shared = self._shared
 
         def grow(sent: pa.Table, answers: pa.Table) -> pa.Table:
@@ -175,7 +169,7 @@ class Growth:
             pa.default_memory_pool().release_unused()
             return pa.concat_tables([pick(branches), branches.gains()], promote_options="default")
 
-        sent = self.by_route(self.deal(parts))
+        sent = self.by_route(self.deal(wave))
         return sent.cogroup(self.by_route(self._ask_top(sent))).applyInArrow(grow, f"{schema}, gain double")
 
     def _ask_top(self, sent: GroupedData) -> DataFrame:
@@ -183,7 +177,7 @@ class Growth:
         shared = self._shared
 
         def ask(route: tuple[pa.Scalar, ...], bundles: pa.Table) -> pa.Table:
-            asked = Questions.of(unbundle(bundles, shared.value.width), shared.value)
+            asked = Questions.of(unbundle(bundles, shared.value.width, leading=2), shared.value)
             asker = np.full(len(asked.routes), route[0].as_py())
             pa.default_memory_pool().release_unused()
             return pa.table(bundle(asked.routes, np.stack([asker, asked.states, asked.words])))

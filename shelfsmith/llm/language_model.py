@@ -10,6 +10,7 @@ for other texts, use ``fit_language_model`` and ``score_texts``. Both ways give
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from itertools import batched
 from typing import NamedTuple
 
@@ -20,12 +21,12 @@ from pyspark.sql import functions as F
 from shelfsmith.llm.arrays import SCORE_UNIT, scramble
 from shelfsmith.llm.branches import SUMS, Branches
 from shelfsmith.llm.bundles import BUNDLES, add_bundles, bundle
-from shelfsmith.llm.growth import Growth, Source
-from shelfsmith.llm.suffix_tree import Grams, Rules
+from shelfsmith.llm.growth import Batches, Growth, Source
+from shelfsmith.llm.suffix_tree import TOKENIZED, Grams, Rules, tokenized
 from shelfsmith.llm.tasks import MB, chunks, whole_text
 from shelfsmith.sources.workspace import materialize
 
-_TEXT_AT_ONCE, _BATCHES_AT_ONCE = 4 * MB, 30
+_TEXT_AT_ONCE, _CHUNKS_PER_FILE, _BATCHES_AT_ONCE = 4 * MB, 6, 30
 
 
 class LanguageModel(NamedTuple):
@@ -120,16 +121,22 @@ def _checked(rules: Rules) -> Rules:
 
 
 def _texts(docs: DataFrame, doc_id: Column, learned: Column, max_depth: int) -> Source:
-    """Texts as a source of tokens. Those with a ``doc_id`` are scored."""
+    """Texts as a source of tokens, which are stored for all passes. Those with a ``doc_id`` are scored."""
+
+    def write(batches: Batches) -> Batches:
+        return map(tokenized, chunks(batches, _TEXT_AT_ONCE))
+
+    def read(batches: Batches) -> Iterator[Grams]:
+        return (Grams.of_texts(batch[row:], max_depth) for batch in batches for row in range(len(batch)))
+
     rows = docs.select(
         whole_text(),
         F.coalesce(doc_id.cast("long"), F.lit(0)).alias("doc_id"),
-        learned.eqNullSafe(True).cast("tinyint").alias("learned"),
-        doc_id.isNotNull().cast("tinyint").alias("scored"),
-    )
-    return Source(
-        rows, lambda batches: (Grams.of_texts(chunk, max_depth) for chunk in chunks(batches, _TEXT_AT_ONCE))
+        learned.eqNullSafe(True).cast("int").alias("learned"),
+        doc_id.isNotNull().cast("int").alias("scored"),
     )
+    options = {"compression": "zstd", "maxRecordsPerFile": _CHUNKS_PER_FILE}
+    return Source(materialize(rows.mapInArrow(write, TOKENIZED), "tokens", **options), read)
 
 
 def _scores(growth: Growth) -> DataFrame:

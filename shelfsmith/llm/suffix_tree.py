@@ -28,6 +28,8 @@ from shelfsmith.llm.words import word_tokens
 
 # Stands for the words beyond the end of a context, as a hash and as a code.
 NO_WORD = 0
+TOKENIZED = "words binary, codes binary, texts binary"
+_WAVES = 4
 
 
 class Rules(NamedTuple):
@@ -44,6 +46,15 @@ class Rules(NamedTuple):
         return (totals >= self.min_count) & (gains >= self.min_divergence * np.maximum(totals, 1))
 
 
+def tokenized(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows of ``text``, ``doc_id``, ``learned`` and ``scored`` as one row that is quick to read again."""
+    tokens = word_tokens(chunk["text"]).with_ends()
+    hashes, numbers = np.unique(tokens.hashes, return_inverse=True)
+    codes = (numbers + 1).astype(np.int32).take(tokens.codes)
+    texts = np.concatenate([tokens.counts, *(chunk[name] for name in ("doc_id", "learned", "scored"))])
+    return pa.record_batch(list(map(_to_planes, (hashes, codes, texts))), ["words", "codes", "texts"])
+
+
 class Grams(NamedTuple):
     """Some tokens with their contexts, and how many times each is ``learned`` from and ``scored``.
 
@@ -58,18 +69,18 @@ class Grams(NamedTuple):
     scored: np.ndarray
 
     @classmethod
-    def of_texts(cls, chunk: pa.RecordBatch, max_depth: int) -> "Grams":
-        """Every token of rows of ``text``, ``doc_id``, ``learned`` and ``scored``."""
-        tokens = word_tokens(chunk["text"]).with_ends()
-        codes = np.zeros((max_depth + 2, len(tokens.codes)), np.int32)
-        codes[0] = tokens.codes + 1
+    def of_texts(cls, row: pa.RecordBatch, max_depth: int) -> "Grams":
+        """Every token in one row from ``tokenized``."""
+        hashes, texts = (_from_planes(row[name][0], np.int64) for name in ("words", "texts"))
+        (lengths, doc_ids, *uses), tokens = texts.reshape(4, -1), _from_planes(row["codes"][0], np.int32)
+        codes = np.zeros((max_depth + 2, len(tokens)), np.int32)
+        codes[0] = tokens
         for depth in range(1, max_depth + 1):
-            # Rolling puts an end token before every text. It marks the start, and nothing precedes it.
-            codes[depth] = np.roll(codes[depth - 1], 1)
-            if depth > 1:
-                codes[depth, offsets_of(tokens.counts)[:-1]] = NO_WORD
-        uses = (chunk[name].to_numpy().repeat(tokens.counts) for name in ("doc_id", "learned", "scored"))
-        return cls(np.append(NO_WORD, tokens.hashes), codes, *uses)
+            codes[depth, 1:] = codes[depth - 1, :-1]
+            # An end token before every text marks its start, and nothing precedes that.
+            codes[depth, offsets_of(lengths)[:-1]] = tokens[-1] if depth == 1 else NO_WORD
+        by_token = (column.repeat(lengths) for column in (doc_ids, *np.array(uses, np.int8)))
+        return cls(np.append(NO_WORD, hashes), codes, *by_token)
 
     @classmethod
     def of_counts(cls, rows: pa.RecordBatch, max_depth: int) -> "Grams":
@@ -99,8 +110,9 @@ class Top(NamedTuple):
     ``contexts`` has the ascending hashes of the states from 1 on, and ``alphabet`` their distinct words. By
     state, ``words`` has its oldest word, and ``paths`` its suffix of every depth, or itself beyond its own.
 
-    States lie side by side on a line that is cut into ``parts``, and take room by their tokens. So a part
-    meets few states, however large the top is.
+    Shuffled tokens take more disk than their texts, so a large corpus's ``parts`` are grown in ``waves``. In
+    each wave the states lie side by side on a line that is cut into its parts, and take room by their tokens.
+    So a part meets few states, however large the top is.
     """
 
     contexts: np.ndarray
@@ -110,6 +122,7 @@ class Top(NamedTuple):
     paths: np.ndarray
     bounds: np.ndarray
     parts: int
+    waves: int
 
     @classmethod
     def of_sample(cls, found: pa.Table, hits_per_part: float, fewest_parts: int) -> "Top":
@@ -128,28 +141,33 @@ class Top(NamedTuple):
         # One more hit stands for the tokens that a state may have although the sample missed them all.
         bounds = offsets_of(hits - np.bincount(parents[1:], hits[1:], len(hits)).astype(np.int64) + 1)
         parts = max(fewest_parts, math.ceil(bounds[-1] / hits_per_part))
-        line = bounds * (parts / bounds[-1])
-        return cls(contexts, np.unique(words[1:]), words, depths, np.array(paths, np.int32), line, parts)
+        waves = _WAVES if parts > fewest_parts else 1
+        line, alphabet = bounds * (math.ceil(parts / waves) / bounds[-1]), np.unique(words[1:])
+        return cls(contexts, alphabet, words, depths, np.array(paths, np.int32), line, parts, waves)
 
     def states_of(self, grams: Grams) -> np.ndarray:
         """For every token, the state of the longest suffix of its context that is in the top."""
         frequent = positions_in_sorted(grams.words, self.alphabet) >= 0
-        states, places = np.zeros(len(grams.scored), np.int64), np.flatnonzero(frequent.take(grams.codes[1]))
-        contexts = np.zeros(len(places), np.int64)
-        for depth in range(1, len(self.paths)):
-            contexts = combine(contexts, grams.words.take(grams.codes[depth].take(places)))
-            found = positions_in_sorted(contexts, self.contexts) + 1
-            states[places[found > 0]] = found[found > 0]
-            longer = np.flatnonzero((found > 0) & frequent.take(grams.codes[depth + 1].take(places)))
-            places, contexts = places.take(longer), contexts.take(longer)
+        alone = combine(np.zeros_like(grams.words), grams.words)
+        states = (positions_in_sorted(alone, self.contexts) + 1).take(grams.codes[1])
+        places = np.flatnonzero(states > 0)
+        for codes in grams.codes[2 : len(self.paths)]:
+            places = places.compress(frequent.take(codes.take(places)))
+            longer = combine(self.contexts[states[places] - 1], grams.words[codes[places]])
+            found = positions_in_sorted(longer, self.contexts) + 1
+            places = places.compress(found > 0)
+            states[places] = found.compress(found > 0)
         return states
 
-    def parts_of(self, states: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """The part at which each hashed key falls within its state's room."""
+    def waves_of(self, keys: np.ndarray) -> np.ndarray:
+        """The wave of each hashed key."""
+        return (keys & 0xFFFFFFFF) * self.waves >> 32
+
+    def routes_of(self, states: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The part of its wave at which each hashed key falls within its state's room."""
         fractions = (scramble(keys) & 0xFFFFFFFF) * 2.0**-32
         starts = self.bounds.take(states)
-        points = starts + fractions * (self.bounds.take(states + 1) - starts)
-        return np.minimum(points.astype(np.int64), self.parts - 1)
+        return (starts + fractions * (self.bounds.take(states + 1) - starts)).astype(np.int64)
 
     def kept_depths(self, wanted: np.ndarray) -> np.ndarray:
         """For every state, the depth of its longest suffix among the wanted states and their suffixes."""
@@ -182,3 +200,13 @@ class ShortWords:
 
     def _is_rank(self, words: np.ndarray) -> np.ndarray:
         return words.view(np.uint64) < len(self._hashes)
+
+
+def _to_planes(values: np.ndarray) -> pa.Array:
+    """All first bytes, then all second ones, and so on. The higher planes compress to almost nothing."""
+    return pa.array([values.view(np.uint8).reshape(-1, values.itemsize).T.copy().tobytes()], pa.binary())
+
+
+def _from_planes(cell: pa.BinaryScalar, kind: type) -> np.ndarray:
+    planes = np.frombuffer(cell.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.stack(planes, axis=1).view(kind).ravel()

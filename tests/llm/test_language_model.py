@@ -92,8 +92,8 @@ def test_learning_and_scoring_in_one_go_gives_the_same_scores(spark, max_depth,
 def test_a_few_long_repetitive_texts_overfill_no_part(spark, monkeypatch, first_id):
     draw, loads, deal = random.Random(first_id), [], growth.Growth.deal
 
-    def measured(self, parts):
-        bundles = deal(self, parts)
+    def measured(self, wave):
+        bundles = deal(self, wave)
         loads.extend(bundles.groupBy("route").agg(F.sum(F.length("heads")) / self.trunk.width).collect())
         return bundles
 
