@@ -1,22 +1,11 @@
-"""Members who buy alike, and what their peers suggest they will buy next."""
+"""Members who buy alike."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsmith.functions.sales import is_member_purchase
-from shelfsmith.operators.joins import add_up, look_up, spread_join
 from shelfsmith.operators.nearest_sets import nearest_sets
-from shelfsmith.operators.ranking import number_rows, top_k
-from shelfsmith.session import compute_width
 from shelfsmith.settings import DEFAULTS, Settings
-from shelfsmith.sources.workspace import materialize
-
-# How much the products that go with a member's own count beside plain popularity.
-AFFINITY_WEIGHT = 2.0
-# Whole-number weights add up to the same ranking in any order.
-_WHOLE = 1e6
 
 
 def purchase_neighbours(
@@ -31,120 +20,3 @@ def purchase_neighbours(
         (1 - F.col("overlap")).alias("set_distance"),
         F.col("rank").alias("neighbour_rank"),
     )
-
-
-def recommend_products(
-    pos_lines: DataFrame, today: date, k: int = 10, half_life_days: float = 10, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The ``k`` products that each member has not bought before ``today`` and is most likely to buy next.
-
-    In seasonal clothing, what matters most is what hangs in a member's stores and sells there now. Members
-    who shop at a store are therefore peers. Through a store, a product scores the member's share of purchases
-    there, times the product's share of the peers' recent purchases, times its relevance to the member, and it
-    keeps its best score. Relevance, at most 1, grows with the ``companions`` that link the product to the
-    member's own. The chain's favourites fill in where a member's stores have too little to suggest. They
-    score their share times their relevance, less 1.
-
-    Among the unlinked products, a member with n purchases finds their best k within the first n+k of each
-    list. Looking up those and the linked ones gives the exact top k without scoring the catalogue.
-    """
-    purchases = pos_lines.where(is_member_purchase(settings.chain) & (F.col("tran_date") < F.lit(today)))
-    age = F.datediff(F.lit(today), F.max("tran_date"))
-    # Adding 1 keeps old products listed.
-    weight = (F.floor(_WHOLE * F.pow(0.5, age / half_life_days)) + 1).alias("weight")
-    history = purchases.groupBy("member_id", "store_id", "product_id").agg(weight, age.alias("age"))
-    history = materialize(history, "history")
-
-    lists = _bestseller_lists(history.drop("age"))
-    groups = materialize(_peer_groups(history, lists, k), "peer_groups")
-    popular = (
-        groups.repartition(compute_width(history.sparkSession), "member_id", "peers")
-        .withColumns({"place": F.explode(F.sequence(F.lit(1), "depth")), "affinity": F.lit(0)})
-        .join(lists, ["peers", "place"])
-    )
-    linked = (
-        _affinities(history, groups, lists)
-        .join(groups, ["member_id", "peers"])
-        .join(lists, ["peers", "product_id"])
-    )
-    relevance = (1 + AFFINITY_WEIGHT * F.col("affinity") / _WHOLE) / (1 + AFFINITY_WEIGHT * F.col("bought"))
-    value = F.col("share") * relevance
-    score = F.when(F.col("peers.is_chain"), value - 1).otherwise(value * F.col("loyalty"))
-    scores = (
-        popular.unionByName(linked)
-        .groupBy("member_id", "product_id")
-        .agg(F.max(score).alias("score"))
-        .join(history, ["member_id", "product_id"], "left_anti")
-    )
-    best = top_k(scores, ["member_id"], [F.desc("score"), "product_id"], k, "pick_rank")
-    return best.select("member_id", "pick_rank", "product_id", "score")
-
-
-def companions(history: DataFrame) -> DataFrame:
-    """For each product, all that go together with it: those that a member bought in the same store.
-
-    ``affinity`` is the cosine of the two in millionths: how often they go together, over the geometric mean
-    of how often each is bought. The pairs of a member with a long history are spread over several tasks.
-    """
-    bought = history.select("member_id", "store_id", "product_id")
-    others = bought.withColumnRenamed("product_id", "companion")
-    sales = history.groupBy("product_id").count()
-    pairs = (
-        spread_join(bought, others, ["member_id", "store_id"], "product_id")
-        .where(F.col("product_id") != F.col("companion"))
-        .groupBy("product_id", "companion")
-        .agg(F.count("*").alias("together"))
-        .join(sales, "product_id")
-        .join(sales.toDF("companion", "other_count"), "companion")
-    )
-    cosine = F.col("together") / F.sqrt(F.col("count").cast("double") * F.col("other_count"))
-    return pairs.select("product_id", "companion", F.floor(_WHOLE * cosine).alias("affinity"))
-
-
-def _affinities(history: DataFrame, groups: DataFrame, lists: DataFrame) -> DataFrame:
-    """In each list that a member draws on, the products' summed ``affinity`` to the member's own there."""
-    peers = F.explode(F.array(_peers(is_chain=False), _peers(is_chain=True))).alias("peers")
-    own = history.select("member_id", "product_id", peers).join(groups, ["member_id", "peers"], "left_semi")
-    asked = own.select("peers", "product_id").distinct()
-    links = look_up(asked, materialize(companions(history), "companions"), "product_id", ["peers"])
-    # A companion scores only in the lists that have it, which is settled before members multiply the rows.
-    listed = lists.select("peers", F.col("product_id").alias("companion"))
-    links = materialize(links.join(listed, ["peers", "companion"], "left_semi"), "links")
-    return (
-        spread_join(own, links, ["peers", "product_id"], "member_id")
-        .groupBy("member_id", "peers", F.col("companion").alias("product_id"))
-        .agg(F.sum("affinity").alias("affinity"))
-    )
-
-
-def _peers(is_chain: bool) -> Column:
-    store = F.lit(0).cast("bigint") if is_chain else F.col("store_id")
-    return F.struct(F.lit(is_chain).alias("is_chain"), store.alias("store_id")).alias("peers")
-
-
-def _bestseller_lists(history: DataFrame) -> DataFrame:
-    """Each product's ``place`` and ``share`` in the list of every store and of the chain."""
-    by_store = add_up(history.drop("member_id"), ["weight"])
-    groups = F.explode(F.array(_peers(is_chain=False), _peers(is_chain=True))).alias("peers")
-    weights = add_up(by_store.select(groups, "product_id", "weight"), ["weight"])
-    ranked = number_rows(weights, ["peers"], [F.desc("weight"), "product_id"], "place")
-    totals = ranked.groupBy("peers").agg(F.sum("weight").alias("total"), F.count("*").alias("length"))
-    shares = ranked.join(totals, "peers").withColumn("share", F.col("weight") / F.col("total"))
-    return materialize(shares.drop("weight", "total"), "lists")
-
-
-def _peer_groups(history: DataFrame, lists: DataFrame, k: int) -> DataFrame:
-    """The lists that each member draws on, and the ``depth`` to which each must be read."""
-    lengths = lists.where(F.col("place") == 1).select("peers", "length")
-    stores = history.groupBy("member_id", _peers(is_chain=False)).count().join(lengths, "peers")
-    members = stores.groupBy("member_id").agg(
-        F.sum("count").alias("bought"), F.max("length").alias("longest")
-    )
-    needed = F.col("bought") + k
-    chain = members.where(F.col("longest") < needed).select("*", _peers(is_chain=True))
-    chain = chain.withColumn("length", needed)
-    both = stores.join(members, "member_id").unionByName(chain, allowMissingColumns=True)
-    loyalty = F.col("count") / F.col("bought")
-    return both.select(
-        "member_id", "peers", "bought", loyalty.alias("loyalty"), F.least(needed, "length").alias("depth")
-    )

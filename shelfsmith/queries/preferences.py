@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsmith.operators import choice_model, member_similarity
+from shelfsmith.operators import choice_model, recommendations
 from shelfsmith.plans.history import OfferPlan
 from shelfsmith.sources.warehouse import Warehouse
 
@@ -20,8 +20,8 @@ def _choice_data(spark: SparkSession, folder: str) -> choice_model.ChoiceData:
 
 
 def recommend_member_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten products that each member is most likely to buy next, learnt from their peers."""
-    return member_similarity.recommend_products(Warehouse(spark, folder)["pos_lines"], PLANNING_DAY)
+    """The ten products that each member is most likely to buy next, from their peers and their taste."""
+    return recommendations.recommend_products(Warehouse(spark, folder)["pos_lines"], PLANNING_DAY)
 
 
 def range_aware_choice_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,11 +3,16 @@ import random
 from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
-from itertools import permutations
 
 import pytest
 
-from shelfsmith.operators import choice_model, member_similarity
+from shelfsmith.operators import choice_model
+from shelfsmith.operators.recommendations import (
+    TASTE_WEIGHT,
+    purchase_history,
+    recommend_products,
+    shortlists,
+)
 from shelfsmith.queries import preferences
 from shelfsmith.settings import DEFAULTS, PreferenceRules
 from tests.support import brute_force
@@ -35,17 +40,12 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
         sold = {key: value for key, value in weight.items() if key[1] in stores}
         return sum(value for key, value in sold.items() if key[2] == product) / sum(sold.values())
 
-    sales, together = Counter(key[2] for key in history), Counter()
-    for visit in {key[:2] for key in history}:
-        together.update(permutations((key[2] for key in history if key[:2] == visit), 2))
-    links = {
-        (a, b): math.floor(1e6 * (n / math.sqrt(sales[a] * sales[b]))) for (a, b), n in together.items()
-    }
+    def division(product):
+        return [41, 43, 38, 0][product % 4]
 
     def value(product, own, stores):
-        affinity = sum(links.get((key[2], product), 0) for key in own if key[1] in stores)
-        boost = member_similarity.AFFINITY_WEIGHT
-        return share(product, stores) * ((1 + boost * affinity / 1e6) / (1 + boost * len(own)))
+        taste = sum(division(key[2]) == division(product) != 0 for key in own) / len(own)
+        return share(product, stores) * ((1 + TASTE_WEIGHT * taste) / (1 + TASTE_WEIGHT))
 
     wanted = []
     for member in {key[0] for key in history}:
@@ -61,6 +61,7 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
 
     lines = [
         {"member_id": member, "store_id": store, "product_id": product, "tran_date": TODAY - timedelta(age)}
+        | {"div_no": division(product)}
         for (member, store, product), age in history.items()
     ]
     ignored = [
@@ -69,9 +70,7 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
         {"member_id": None},
         {"units": 0},
     ]
-    found = member_similarity.recommend_products(
-        table(spark, "pos_lines", *lines, *lines[:9], *ignored), TODAY, k
-    )
+    found = recommend_products(table(spark, "pos_lines", *lines, *lines[:9], *ignored), TODAY, k)
     assert_same_rows(found, wanted)
 
 
@@ -79,27 +78,27 @@ def test_members_of_one_store_get_scores_that_follow_their_own_baskets(spark):
     # Store 2 sells only products 1 and 2, so products 3 and 4 reach its members from the chain's list.
     baskets = {(1, 1): [1, 3], (2, 1): [2, 4], (3, 1): [1], (4, 1): [2], (5, 2): [1], (6, 2): [2]}
     lines = [
-        {"member_id": member, "store_id": store, "product_id": product}
+        {"member_id": member, "store_id": store, "product_id": product, "div_no": 41 + product % 2}
         for (member, store), products in baskets.items()
         for product in products
     ]
-    found = member_similarity.recommend_products(table(spark, "pos_lines", *lines), TODAY)
+    found = recommend_products(table(spark, "pos_lines", *lines), TODAY)
     score = {row[:2]: row[2] for row in rows_of(found, "member_id", "product_id", "score")}
     assert score[3, 3] == score[4, 4] > score[3, 4] == score[4, 3] > 0
     assert 0 > score[5, 3] == score[6, 4] > score[5, 4] == score[6, 3]
 
 
-def test_all_products_of_a_large_basket_go_together_whatever_their_ids(spark):
-    lines = [
-        {"member_id": member, "store_id": 1, "product_id": product}
-        for member, products in {1: range(1, 15), 2: range(1, 13)}.items()
-        for product in products
-    ]
-    found = member_similarity.recommend_products(table(spark, "pos_lines", *lines), TODAY)
-    # Products 13 and 14 each have one of the 26 purchases, and a cosine of 1 / √2 with each of the twelve.
-    boost = 12 * member_similarity.AFFINITY_WEIGHT
-    score = (1 + boost * 0.707106) / (1 + boost) / 26
-    assert_same_rows(found, [(2, 1, 13, score), (2, 2, 14, score)])
+def test_twice_the_products_on_one_card_give_twice_the_work_and_the_same_picks(spark):
+    def work_and_picks(products):
+        card = [{"product_id": product, "div_no": 41 + product % 2} for product in range(products)]
+        others = [{"member_id": 2 + n, "product_id": product} for n in range(30) for product in (n, 9000 + n)]
+        lines = table(spark, "pos_lines", *card, *others)
+        picks = recommend_products(lines, TODAY).where("member_id = 1")
+        return shortlists(purchase_history(lines, TODAY), 10).count(), rows_of(picks, "product_id")
+
+    (work, picks), (more_work, same_picks) = work_and_picks(1000), work_and_picks(2000)
+    assert work < more_work <= 2 * work < 6000
+    assert picks == same_picks == list(zip(range(9000, 9010)))
 
 
 def test_recommendations_beat_bestsellers_on_later_purchases(spark, data_dir):
