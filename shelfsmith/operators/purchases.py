@@ -9,7 +9,15 @@ from shelfsmith.functions.numeric import cents
 from shelfsmith.functions.sales import is_retail_sale
 from shelfsmith.operators.joins import look_up, spread_join
 from shelfsmith.operators.masters import decode_seasons, product_attributes, with_season_status
-from shelfsmith.operators.ranges import OPTION, STORE_SHELF, STORE_WEEK, join_shelves, level_key, shelf_tags
+from shelfsmith.operators.ranges import (
+    OPTION,
+    STORE_SHELF,
+    STORE_WEEK,
+    join_shelves,
+    level_key,
+    only_visited,
+    shelf_tags,
+)
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.workspace import materialize
 
@@ -57,17 +65,19 @@ def tag_purchases(purchases: DataFrame, product_attrs: DataFrame, tags: DataFram
     """Attach to purchases the tags of all four levels, leaving out those that lack one.
 
     The tags of a shelf and week, one per class, line and attribute type, are first packed into a map.
-    Purchases are thus shuffled once instead of once per level.
+    Purchases are thus shuffled once instead of once per level. Only the weeks that have purchases get a map,
+    so ``purchases`` is read twice.
     """
     packed = F.map_from_entries(F.collect_list(F.struct(joined(":", "level", "level_key"), "range_tag")))
-    shelves = tags.groupBy(*STORE_SHELF, "fiscal_weeks").agg(packed.alias("tags"))
     filings = product_attributes(product_attrs, "product_type", "attr_type", "class_path", "line_path")
+    filed = look_up(purchases, filings.dropna(), "product_id", salt=_VISIT)
+    shelves = only_visited(tags, filed).groupBy(*STORE_SHELF, "fiscal_weeks").agg(packed.alias("tags"))
     lookups = {
         column: F.try_element_at("tags", joined(":", F.lit(level), level_key(level)))
         for column, level in TAG_LEVELS.items()
     }
     return (
-        join_shelves(look_up(purchases, filings.dropna(), "product_id", salt=_VISIT), shelves)
+        join_shelves(filed, shelves)
         .withColumns({**lookups, "all_tag": F.lit(ALL_TAG)})
         .dropna(subset=list(TAG_LEVELS))
         .select(*PURCHASE, *TAG_LEVELS, "all_tag", "product_type", *PRODUCT_FACTS, "units", *AMOUNTS)
@@ -81,13 +91,13 @@ def tag_lines(
     tags: DataFrame,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Attach the whole shelf's tag, or null, to single member lines. ``pos_lines`` may be a stream."""
+    """Attach the whole shelf's tag, or null, to single member lines. They are read twice."""
     known = decode_seasons(products.select("product_id", "div_no", "season_code"))
     types = product_attributes(product_attrs, "product_type").dropna()
     line = ["ticket_id", "member_id", "store_id", "fiscal_week", "product_id", "sku_id", "units"]
     lines = look_up(member_lines(pos_lines, settings).select(line), known, "product_id", salt=["ticket_id"])
-    lines = look_up(lines, types, "product_id", salt=["ticket_id"], how="left")
-    tagged = join_shelves(with_season_status(lines), shelf_tags(tags), "left")
+    lines = with_season_status(look_up(lines, types, "product_id", salt=["ticket_id"], how="left"))
+    tagged = join_shelves(lines, only_visited(shelf_tags(tags), lines), "left")
     return tagged.select(*line, "product_type", "type_tag")
 
 

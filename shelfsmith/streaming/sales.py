@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame
 from shelfsmith.operators import demand, purchases, weekly_fact
 from shelfsmith.operators.joins import add_up
 from shelfsmith.settings import DEFAULTS, Settings
+from shelfsmith.sources.batch_log import BatchLog
 from shelfsmith.sources.stored_table import StoredTable
 from shelfsmith.sources.warehouse import Warehouse
-from shelfsmith.streaming.loads import catch_up, for_each_load
+from shelfsmith.streaming.loads import for_each_load
 
 UNITS_SOLD = "store_id bigint, fiscal_week int, sku_id bigint, line_count bigint, sold_units bigint"
 CLASS_DEMAND = """
     store_id bigint, bu_no int, div_no int, line_no int, class_no int, cal_week int, units bigint,
     log_units double"""
+TAGGED_LINES = """
+    ticket_id bigint, member_id bigint, store_id bigint, fiscal_week int, product_id bigint, sku_id bigint,
+    units bigint, product_type string, type_tag string"""
 
 
 def maintain_units_sold(lines: DataFrame, out: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,7 +53,11 @@ def append_tagged_lines(
     lines: DataFrame, warehouse: Warehouse, tags: DataFrame, out: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Member lines with the tag, from the stored ``tags``, of the range that they were chosen from."""
-    tagged = purchases.tag_lines(lines, warehouse["products"], warehouse["product_attrs"], tags, settings)
-    path = f"{out}/tagged_lines"
-    catch_up(tagged.writeStream.format("parquet").option("path", path), f"{out}/checkpoints/tagged_lines")
-    return lines.sparkSession.read.schema(tagged.schema).parquet(path)
+    table = BatchLog(lines.sparkSession, f"{out}/tagged_lines", TAGGED_LINES)
+    masters = warehouse["products"], warehouse["product_attrs"]
+
+    def apply(load: DataFrame, batch: str) -> None:
+        table.add(batch, partial(purchases.tag_lines, load, *masters, tags, settings))
+
+    for_each_load(lines, f"{out}/checkpoints/tagged_lines", apply)
+    return table.read()

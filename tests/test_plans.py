@@ -94,6 +94,13 @@ def test_the_year_of_a_hot_shelf_spreads_over_tasks(spark, configure, plan_of):
     assert joined.count() == 5200 and largest_task_share(joined) < 0.15
 
 
+def test_a_shelf_is_spelled_out_only_for_the_weeks_that_have_purchases(spark):
+    shelf = dict.fromkeys(ranges.STORE_SHELF, F.col("id") % 2)
+    lines = spark.range(0, 60, 2).withColumns({**shelf, "fiscal_week": F.col("id") % 6})
+    states = spark.range(2).withColumns({**shelf, "fiscal_weeks": F.sequence(F.col("id") + 1, F.lit(51))})
+    assert_same_rows(ranges.only_visited(states, lines).select("id", "fiscal_weeks"), [(0, [2, 4])])
+
+
 def test_ranges_are_not_shuffled_by_their_members_or_fingerprints(warehouse, configure, plan_of):
     configure(NO_BROADCAST)
     states = ranges.store_ranges(HistoryPlan(warehouse).carried)
