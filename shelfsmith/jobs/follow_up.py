@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfsmith.functions.keys import RUN
 from shelfsmith.operators import follow_up
+from shelfsmith.operators.delisting import delisting_risk
 from shelfsmith.plans.candidates import CandidatePlan
 from shelfsmith.plans.choice import ChoicePlan
 from shelfsmith.settings import DEFAULTS, Settings
@@ -20,11 +21,12 @@ def results_path(folder: str, settings: Settings) -> str:
     return f"{folder}/results_{settings.season.name}_csv"
 
 
-def write_results(
-    warehouse: Warehouse, folder: str, decisions: DataFrame, valued: DataFrame, settings: Settings
-) -> DataFrame:
-    """Replace the season's result files, in which a run's rows stand together; return them as read back."""
-    results = follow_up.range_results(decisions, valued, warehouse["products"], settings.season.name)
+def write_results(warehouse: Warehouse, folder: str, decisions: DataFrame, settings: Settings) -> DataFrame:
+    """Replace the season's result files by decisions ``with_evidence``; return them as read back.
+
+    A run's rows stand together in one file.
+    """
+    results = follow_up.range_results(decisions, warehouse["products"], settings.season.name)
     by_run = results.repartition(*RUN).sortWithinPartitions(*RUN, "product_id")
     return export_csv(by_run, results_path(folder, settings), RANGE_RESULTS, rows_per_file=0)
 
@@ -32,7 +34,7 @@ def write_results(
 def export_results(warehouse: Warehouse, out: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Decide the season's ranges of all stores and ``write_results``. No other output changes."""
     plan = ChoicePlan.from_warehouse(warehouse, settings)
-    return write_results(warehouse, out, plan.decisions, plan.valued, settings)
+    return write_results(warehouse, out, follow_up.with_evidence(plan.decisions, plan.valued), settings)
 
 
 def plan_transfers(
@@ -43,6 +45,14 @@ def plan_transfers(
     return write_table(plan, f"{out}/transfers_{settings.season.name}", replace=True)
 
 
+def assess_delisting(
+    warehouse: Warehouse, out: str, decisions: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Replace the season's table of the members and margin that hang on the products to be dropped."""
+    risks = delisting_risk(decisions, warehouse["pos_lines"], warehouse["products"], settings)
+    return write_table(risks, f"{out}/delisting_risk_{settings.season.name}", replace=True)
+
+
 def backtest(warehouse: Warehouse, day: date, settings: Settings = DEFAULTS) -> DataFrame:
     """Decide with the rows loaded before ``day``, and judge by the sales from then on. No output changes."""
     plan = ChoicePlan.from_warehouse(warehouse.loaded_between(warehouse.loaded_from, day), settings)

@@ -8,6 +8,7 @@ from shelfsmith.functions.keys import RUN, division_group
 from shelfsmith.jobs.elasticities import fitted_only, read_elasticity_pairs
 from shelfsmith.operators import valuation
 from shelfsmith.operators.candidates import PRODUCT_TEXTS
+from shelfsmith.operators.follow_up import with_evidence
 from shelfsmith.plans.candidates import CandidatePlan
 from shelfsmith.plans.choice import ChoicePlan
 from shelfsmith.plans.scope import Scope
@@ -15,11 +16,47 @@ from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources import files
 from shelfsmith.sources.csv_files import export_csv, read_csv
 from shelfsmith.sources.folded_log import ReplacingTable
-from shelfsmith.sources.schemas import RANGE_DECISIONS, STORE_PRODUCTS
+from shelfsmith.sources.schemas import RANGE_DECISIONS, STORE_PRODUCTS, STORED_DECISIONS, column_names
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.workspace import materialize
 
 
+class SeasonTable:
+    """A season's decisions by run. Each is stored with its evidence, in the same change.
+
+    Result files can thus be written for any stored runs, whichever jobs decided them and when.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, season: str) -> None:
+        self._table, self._season = ReplacingTable(spark, path, STORED_DECISIONS, RUN), season
+
+    def record(
+        self, decisions: DataFrame, valued: DataFrame, runs: DataFrame | None = None, bu_no: int | None = None
+    ) -> None:
+        """Replace the given ``runs``, or the whole table. ``bu_no`` is the unit that they were asked for."""
+        rows = with_evidence(decisions, valued).withColumn("requested_bu_no", F.lit(bu_no))
+        if runs is None:
+            self._table.replace_all(rows)
+        else:
+            self._table.replace_where(rows, runs)
+
+    def read(self) -> DataFrame:
+        """All decisions with their ``bu_no`` and ``season``. A table that was never written is empty."""
+        return self._labelled(self._table.read())
+
+    def read_existing(self) -> DataFrame:
+        """``read`` for a table that an earlier job must have written."""
+        return self._labelled(self._table.read_existing())
+
+    def with_evidence(self, runs: DataFrame | None = None) -> DataFrame:
+        """The decisions of the given ``runs``, or of all, with everything that led to them."""
+        return self._table.read() if runs is None else self._table.read().join(runs, RUN, "left_semi")
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        labels = F.col("requested_bu_no").alias("bu_no"), F.lit(self._season).alias("season")
+        return rows.select(*column_names(RANGE_DECISIONS), *labels)
+
+
 def export_store_products(
     warehouse: Warehouse,
     out: str,
@@ -68,17 +105,16 @@ def decide_ranges(
 
 def optimize_store_ranges(spark: SparkSession, out: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run ``decide_ranges`` and put its runs into the season's table, whose other runs stay."""
-    decisions, _, runs = decide_ranges(spark, out, settings)
+    decisions, valued, runs = decide_ranges(spark, out, settings)
     table = season_table(spark, out, settings)
     refuse_regrouping(table.read(), runs)
-    table.replace_where(labelled(decisions, settings), runs)
+    table.record(decisions, valued, runs)
     return decisions
 
 
-def season_table(spark: SparkSession, out: str, settings: Settings = DEFAULTS) -> ReplacingTable:
-    """The table in which a season's ``labelled`` decisions accumulate."""
-    schema = f"{RANGE_DECISIONS}, bu_no int, season string"
-    return ReplacingTable(spark, f"{out}/decisions_{settings.season.name}", schema, RUN)
+def season_table(spark: SparkSession, out: str, settings: Settings = DEFAULTS) -> SeasonTable:
+    """The table under ``out`` in which a season's decisions accumulate."""
+    return SeasonTable(spark, f"{out}/decisions_{settings.season.name}", settings.season.name)
 
 
 def refuse_regrouping(decisions: DataFrame, runs: DataFrame) -> None:
@@ -95,10 +131,5 @@ def refuse_regrouping(decisions: DataFrame, runs: DataFrame) -> None:
         )
 
 
-def labelled(decisions: DataFrame, settings: Settings, bu_no: int | None = None) -> DataFrame:
-    """Decisions with their season and, if they were requested for one, their business unit."""
-    return decisions.withColumns({"bu_no": F.lit(bu_no).cast("int"), "season": F.lit(settings.season.name)})
-
-
 def _products_path(out: str, settings: Settings) -> str:
     return f"{out}/store_products_{settings.season.name}"

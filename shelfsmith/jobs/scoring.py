@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from shelfsmith.concurrency import together
 from shelfsmith.functions.keys import group_name, parse_divisions
 from shelfsmith.jobs import elasticities
-from shelfsmith.jobs.follow_up import results_path, write_results
+from shelfsmith.jobs.follow_up import write_results
 from shelfsmith.jobs.progress import FINISHED, STARTED, ProgressLog
 from shelfsmith.jobs.range_planning import (
     decide_ranges,
     export_store_products,
-    labelled,
     refuse_regrouping,
     season_table,
 )
@@ -25,7 +24,6 @@ from shelfsmith.operators.reports import decision_changes
 from shelfsmith.plans.choice import ChoicePlan
 from shelfsmith.plans.scope import Scope
 from shelfsmith.settings import DEFAULTS, Settings
-from shelfsmith.sources import files
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.workspace import materialize
 
@@ -98,8 +96,8 @@ def score_store(
     log.record(STARTED, stores)
     together(spark, fit_elasticities, list_products)
     decisions, valued, _ = decide_ranges(spark, folder, settings)
-    write_results(warehouse, folder, decisions, valued, settings)
-    table.replace_where(labelled(decisions, settings, request.bu_no), request.runs(stores))
+    table.record(decisions, valued, request.runs(stores), request.bu_no)
+    write_results(warehouse, folder, table.with_evidence(request.runs(stores)), settings)
     log.record(FINISHED, stores)
     return scope.of_stores(table.read()).where(F.col("div_group") == request.div_group)
 
@@ -120,8 +118,9 @@ def score_stores(
     """Score the stores that the progress log does not show as finished; return the season's table.
 
     The source tables are read once for all of them, into evidence that is kept in ``run_folder``. Decisions
-    are then recorded and logged in waves, and the result files come last. After a stop, neither complete
-    evidence nor a finished wave is computed again.
+    are then recorded and logged in waves. After a stop, neither complete evidence nor a finished wave is
+    computed again. The result files come last, from the table, so they also hold the listed stores that
+    earlier runs have scored.
     """
     spark, settings = warehouse.spark, request.applied_to(settings)
     log, table = request.log(spark, out, settings), season_table(spark, out, settings)
@@ -144,11 +143,9 @@ def score_stores(
             # After a restart, the evidence also covers stores that have been finished since.
             valued = Scope(stores).of_stores(evidence.valued.where(in_wave))
             plan = ChoicePlan(valued, evidence.pairs.where(in_wave), settings)
-            table.replace_where(labelled(plan.decisions, settings, request.bu_no), request.runs(stores))
+            table.record(plan.decisions, valued, request.runs(stores), request.bu_no)
             log.record(FINISHED, stores)
-    results = results_path(folder, settings)
-    if files.is_complete(spark, f"{folder}/valued") and not files.is_complete(spark, results):
-        write_results(warehouse, folder, table.read(), spark.read.parquet(f"{folder}/valued"), settings)
+    write_results(warehouse, folder, table.with_evidence(request.runs(listed)), settings)
     return table.read()
 
 
@@ -162,8 +159,8 @@ def run_folder(out: str, request: Request, settings: Settings, stores: DataFrame
 def score_chain(warehouse: Warehouse, out: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every store and division group anew; replace the season's table and result files."""
     table, plan = season_table(warehouse.spark, out, settings), ChoicePlan.from_warehouse(warehouse, settings)
-    table.replace_all(labelled(plan.decisions, settings))
-    write_results(warehouse, out, table.read(), plan.valued, settings)
+    table.record(plan.decisions, plan.valued)
+    write_results(warehouse, out, table.with_evidence(), settings)
     return table.read()
 
 

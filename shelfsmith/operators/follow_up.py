@@ -14,16 +14,16 @@ from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.schemas import RANGE_RESULTS, column_names
 
 
-def range_results(decisions: DataFrame, valued: DataFrame, products: DataFrame, season: str) -> DataFrame:
-    """Each decision beside its product's names, its donor, and the ``value_products`` that led to it."""
+def with_evidence(decisions: DataFrame, valued: DataFrame) -> DataFrame:
+    """Each decision beside its donor and the ``value_products`` that led to it."""
     evidence = valued.drop("kind", *PRODUCT_TEXTS).withColumn("sell_through", F.col("own_sell_through"))
-    return (
-        decisions.select(*STORE_PRODUCT, *OUTCOME)
-        .join(evidence, STORE_PRODUCT)
-        .join(products.select("product_id", *PRODUCT_TEXTS), "product_id", "left")
-        .withColumn("season", F.lit(season))
-        .select(column_names(RANGE_RESULTS))
-    )
+    return decisions.select(*STORE_PRODUCT, *OUTCOME).join(evidence, STORE_PRODUCT)
+
+
+def range_results(decisions: DataFrame, products: DataFrame, season: str) -> DataFrame:
+    """Decisions ``with_evidence`` as buyers read them, beside their products' names."""
+    named = decisions.join(products.select("product_id", *PRODUCT_TEXTS), "product_id", "left")
+    return named.withColumn("season", F.lit(season)).select(column_names(RANGE_RESULTS))
 
 
 def transfer_plan(decisions: DataFrame, positions: DataFrame) -> DataFrame:

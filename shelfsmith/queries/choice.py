@@ -14,6 +14,7 @@ from shelfsmith.plans.candidates import CandidatePlan
 from shelfsmith.plans.choice import ChoicePlan
 from shelfsmith.plans.elasticity import ElasticityPlan
 from shelfsmith.settings import DEFAULTS, SEASONS
+from shelfsmith.sources.schemas import RANGE_DECISIONS, column_names
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.workspace import materialize, new_folder
 
@@ -106,7 +107,7 @@ def score_other_seasons(spark: SparkSession, folder: str) -> DataFrame:
     score = partial(scoring.score_chain, Warehouse(spark, folder), new_folder(spark, "scoring"))
     seasons = map(DEFAULTS.for_season, ("ss", "basic"))
     spring_summer, basics = together(spark, *(partial(score, settings) for settings in seasons))
-    return spring_summer.unionByName(basics).select(_SCORED)
+    return spring_summer.unionByName(basics).select("season", *column_names(RANGE_DECISIONS))
 
 
 def rescore_after_late_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,6 +130,12 @@ def plan_range_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return follow_up.plan_transfers(Warehouse(spark, folder), new_folder(spark, "transfers"), decisions)
 
 
+def assess_delisting_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """For each dropped product, the members left with nothing, and the margin that its baskets bring."""
+    decisions = _plan(spark, folder).decisions
+    return follow_up.assess_delisting(Warehouse(spark, folder), new_folder(spark, "delisting"), decisions)
+
+
 def backtest_range_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """What the products kept, added or dropped with the data of 1 December 2017 went on to sell."""
     return follow_up.backtest(Warehouse(spark, folder), FIRST_SCORING_DAY)

@@ -35,6 +35,8 @@ class Chain:
     apparel_units: tuple[int, ...] = (101, 102, 103, 104, 105)
     # Regular and promotional sales, as opposed to clearance.
     regular_statuses: tuple[str, ...] = ("R", "P")
+    promotion_status: str = "P"
+    clearance_status: str = "C"
     web_store: int = 9300
     # Divisions that share shelves and are therefore modelled as one group.
     joint_divisions: tuple[tuple[int, ...], ...] = ((41, 43),)
@@ -103,7 +105,7 @@ BASICS = Season(
     name="basic",
     codes=("C7", "C8", "C9"),
     sales=Period(date(2017, 4, 1), date(2018, 3, 31)),
-    supply=Period(date(2017, 1, 1), date(2018, 3, 31)),
+    supply=Period(date(2017, 4, 1), date(2018, 3, 31)),
     look_alikes="basic",
 )
 SEASONS = {season.name: season for season in (FALL_WINTER, SPRING_SUMMER, BASICS)}

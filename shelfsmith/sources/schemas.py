@@ -82,6 +82,12 @@ RANGE_RESULTS = """
     price_share double, scaled_units double, price double, potential_units double, potential_profit double,
     expected_units double, expected_revenue double, expected_margin double"""
 
+# What a season's table keeps: the results without their products' texts, and the unit that was asked for.
+STORED_DECISIONS = f"""{RANGE_DECISIONS}, bu_no int, div_no int, line_no int, class_no int, item_no int,
+    list_price double, unit_cost double, donor_store_id bigint, member_count bigint, max_member_count bigint,
+    donor_units bigint, donor_div_units bigint, store_div_units bigint, sell_through double,
+    paid_price double, price_share double, potential_units double, requested_bu_no int"""
+
 
 def column_types(schema: str) -> dict[str, str]:
     """Column name to type name, in order, for one of the flat schemas declared here."""

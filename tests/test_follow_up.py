@@ -4,12 +4,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfsmith.operators.delisting import delisting_risk
 from shelfsmith.operators.follow_up import transfer_plan
 from shelfsmith.queries import choice
 from shelfsmith.settings import DEFAULTS, SEASONS
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import Expected
-from tests.support.tables import frame
+from tests.support.tables import frame, table
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +33,7 @@ def test_every_season_gets_its_own_result_files_with_whole_runs(spark, warehouse
 
 
 def test_other_seasons_are_scored_with_their_own_look_alikes(spark, warehouse, season_results):
-    scored = choice.score_other_seasons(spark, warehouse.folder).drop("bu_no")
+    scored = choice.score_other_seasons(spark, warehouse.folder)
     assert_same_rows(
         scored, pa.concat_tables(season_results[name] for name in ("ss", "basic")).select(scored.columns)
     )
@@ -65,3 +66,21 @@ def test_the_nth_unit_given_meets_the_nth_unit_needed(spark):
     assert_same_rows(
         plan, [*moves, (7, None, 3, "order", 2), (8, 4, None, "clear", 2), (9, 5, None, "clear", 2)]
     )
+
+
+def test_a_basket_is_shared_by_its_dropped_products_and_only_their_group_serves_a_member(spark):
+    divisions = {1: 41, 2: 41, 3: 41, 5: 43, 6: 38}
+    products = table(spark, "products", *({"product_id": p, "div_no": div} for p, div in divisions.items()))
+    decided = [(1, product, "41_43", "Current") for product in (1, 2, 3)] + [(2, 5, "41_43", "Both")]
+    decisions = frame(spark, "store_id bigint, product_id bigint, div_group string, decision string", decided)
+    sales = [
+        # Member 10 buys only in another group besides. Member 11 is served by a product that stays.
+        *((1, 10, 1, 2.0), (1, 10, 1, 2.0), (1, 10, 2, None), (1, 10, 6, 9.0), (1, 10, 99, 50.0)),
+        *((2, 11, 1, 1.0), (3, 11, 5, 7.0)),
+        *((4, None, 2, 3.0), (4, None, 5, -4.5)),
+    ]
+    lines = [dict(zip(("ticket_id", "member_id", "product_id", "margin_amt"), sale)) for sale in sales]
+    elsewhere = {"store_id": 2, "member_id": 10, "product_id": 5, "margin_amt": 50.0}
+    found = delisting_risk(decisions, table(spark, "pos_lines", *lines, elsewhere), products)
+    wanted = [(1, 1, 2, 1, 2, 5.0, 4.5), (1, 2, 1, 1, 2, 3.0, 0.0), (1, 3, 0, 0, 0, 0.0, 0.0)]
+    assert rows_of(found.drop("div_group")) == wanted

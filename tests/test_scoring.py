@@ -75,6 +75,19 @@ def test_a_stopped_run_finishes_the_remaining_stores(spark, warehouse, expected,
     assert run(masters_only).count() == wanted.num_rows and data_files(out) == written
 
 
+def test_the_result_files_hold_the_stores_that_earlier_runs_scored(spark, warehouse, expected, out):
+    everything = "FROM season_results WHERE div_group = '41_43'"
+    stores = sorted(set(expected.sql(everything, uses=["season_results"])["store_id"].to_pylist()))
+    scoring.score_store(warehouse, out, stores[0], TOPS)
+    # The second run's list has gained a store, and the third finds nothing left to score.
+    for excluded in (stores[-1], -1, stores[1]):
+        scoring.score_stores(warehouse, out, TOPS, excluded=[excluded])
+        listed = scoring.stores_to_score(warehouse, [excluded])
+        folder = scoring.run_folder(out, TOPS, TOPS.applied_to(DEFAULTS), listed)
+        results = read_csv(spark, f"{folder}/results_fw_csv", RANGE_RESULTS).drop("season")
+        assert_same_rows(results, expected.sql(f"{everything} AND store_id <> {excluded}"))
+
+
 def test_stages_that_share_a_folder_never_spoil_other_runs_or_seasons(spark, warehouse, expected, out):
     def optimized():
         range_planning.optimize_store_ranges(spark, out)
