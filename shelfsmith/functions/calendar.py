@@ -23,6 +23,11 @@ def calendar_week(day: str) -> Column:
     return (F.year(day) * 100 + sundays_so_far).cast("int")
 
 
+def week_ending(day: str) -> Column:
+    """The Saturday on or after a date, which ends its fiscal week."""
+    return F.date_add(day, 7 - F.dayofweek(day))
+
+
 def year_of_week(week: str) -> Column:
     """The year in a week number."""
     return floor_div(week, 100)

@@ -12,6 +12,7 @@ SKUS_PER_PRODUCT = 1000
 CLASS_PATH = ["div_no", "line_no", "class_no"]
 CLASS = ["bu_no", *CLASS_PATH]
 STORE_PRODUCT = ["store_id", "product_id"]
+STORE_SKU = ["store_id", "sku_id"]
 # A run is the unit that gets its own elasticities and its own range.
 RUN = ["store_id", "div_group"]
 

@@ -20,6 +20,11 @@ def is_on_hand() -> Column:
     return is_held() & ~F.col("stock_subtype").isin("R", "D", "N")
 
 
+def is_inbound() -> Column:
+    """Stock that is on its way to the store: in transit or on order."""
+    return F.col("stock_type").isin("I", "O")
+
+
 def status_totals() -> list[Column]:
     """Aggregates that split ``units`` into the four ``STOCK_STATUSES``."""
     tests = {

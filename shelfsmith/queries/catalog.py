@@ -12,14 +12,16 @@ from shelfsmith.queries import (
     history,
     preferences,
     similarity,
+    stock,
     streams,
     trade,
     upkeep,
 )
 
+_TOPICS = history, elasticity, candidates, choice, upkeep, streams, trade, stock, similarity, preferences
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (history, elasticity, candidates, choice, upkeep, streams, trade, similarity, preferences)
+    for module in _TOPICS
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
