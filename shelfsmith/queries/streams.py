@@ -7,7 +7,7 @@ from shelfsmith.queries.upkeep import LOAD_CUTOFFS
 from shelfsmith.sources.files import write_table
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.workspace import new_folder
-from shelfsmith.streaming import sales, supply
+from shelfsmith.streaming import sales, sku_histories, supply
 from shelfsmith.streaming.loads import replay_history
 
 
@@ -53,3 +53,15 @@ def stream_store_ranges(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder)
     stock_rows, out = _backfill(warehouse, "weekly_stock")
     return supply.maintain_stocked_ranges(stock_rows, warehouse, out)
+
+
+def stream_stock_out_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts that open when a store runs out of a sku and close when it is back, as stock rows stream in."""
+    return sku_histories.maintain_stock_out_alerts(*_backfill(Warehouse(spark, folder), "weekly_stock"))
+
+
+def stream_receipt_to_first_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """The days from each delivery to the sku's next sale, as receipts and till lines stream in."""
+    warehouse = Warehouse(spark, folder)
+    (receipts, out), (lines, _) = (_backfill(warehouse, table) for table in ("daily_receipts", "pos_lines"))
+    return sku_histories.maintain_first_sales(receipts, lines, out)

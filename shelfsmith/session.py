@@ -15,6 +15,11 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A whole job has far more than the 100 generated classes that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Keep the state of streams on the executors' disks instead of their heaps, and checkpoint only changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column costs seconds on the larger plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

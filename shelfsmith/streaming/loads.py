@@ -18,13 +18,19 @@ def read_loads(spark: SparkSession, table: str, landing: str, files_per_batch: i
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(landing)
 
 
+def read_log(log: BatchLog) -> DataFrame:
+    """A log as a stream, about one of its batches at a time. It must have a batch, and no unfinished one."""
+    files_per_batch = max(1, len(log.read().inputFiles()) // len(log.batches()))
+    reader = log.spark.readStream.schema(log.schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(log.path)
+
+
 def replay_history(warehouse: Warehouse, table: str, landing: str, cutoffs: Sequence[date]) -> DataFrame:
     """Backfill: land a table's rows as they arrived, split at ``cutoffs``, and stream them load by load."""
-    spark, loads = warehouse.spark, list(pairwise([None, *sorted(cutoffs), None]))
-    log = BatchLog(spark, landing, schemas.WAREHOUSE[table])
-    for number, (start, end) in enumerate(loads):
+    log = BatchLog(warehouse.spark, landing, schemas.WAREHOUSE[table])
+    for number, (start, end) in enumerate(pairwise([None, *sorted(cutoffs), None])):
         log.add(str(number), lambda: warehouse.loaded_between(start, end)[table])
-    return read_loads(spark, table, landing, max(1, len(log.read().inputFiles()) // len(loads)))
+    return read_log(log)
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -5,8 +5,9 @@ import os
 import pytest
 
 from shelfsmith import Warehouse, build_session
+from shelfsmith.streaming.loads import read_loads
 from tests.support.expected import Expected
-from tests.support.tables import write_roughened_copy
+from tests.support.tables import table, write_roughened_copy
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +52,18 @@ def out(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def land(spark, tmp_path):
+    """Land loads of rows, one file each, and return the stream of all loads so far."""
+
+    def land_loads(name, *loads):
+        for rows in loads:
+            table(spark, name, *rows).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+        return read_loads(spark, name, str(tmp_path / name), files_per_batch=1)
+
+    return land_loads
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -6,24 +6,12 @@ from shelfsmith import Warehouse
 from shelfsmith.sources.batch_log import BatchLog
 from shelfsmith.sources.stored_table import StoredTable
 from shelfsmith.streaming import sales, supply
-from shelfsmith.streaming.loads import for_each_load, read_loads, replay_history
+from shelfsmith.streaming.loads import for_each_load, replay_history
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import stopped_at
 from tests.support.tables import frame, table
 
 
-@pytest.fixture
-def land(spark, tmp_path):
-    """Land loads of rows, one file each, and return the stream of all loads so far."""
-
-    def land_loads(name, *loads):
-        for rows in loads:
-            table(spark, name, *rows).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
-        return read_loads(spark, name, str(tmp_path / name), files_per_batch=1)
-
-    return land_loads
-
-
 @pytest.fixture(scope="module")
 def masters(spark):
     tables = {name: table(spark, name, {}) for name in ("product_attrs", "fiscal_calendar")}
