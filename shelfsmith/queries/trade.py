@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsmith.operators import prices, reports, sketches
+from shelfsmith.operators import markdowns, prices, reports, sketches, spells
 from shelfsmith.sources.files import write_table
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.workspace import new_folder
@@ -37,3 +37,14 @@ def approx_price_share_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per class and sold status, estimated quantiles of the price paid as a share of list price."""
     warehouse = Warehouse(spark, folder)
     return sketches.price_share_quantiles(warehouse["pos_lines"], warehouse["products"])
+
+
+def markdown_loss_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue given away in promotions and clearances, from single products up to the whole chain."""
+    warehouse = Warehouse(spark, folder)
+    return markdowns.markdown_rollup(warehouse["pos_lines"], warehouse["products"])
+
+
+def member_shopping_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Each member's spells of regular shopping, which end after more than 28 days without a purchase."""
+    return spells.shopping_spells(Warehouse(spark, folder)["pos_lines"])
