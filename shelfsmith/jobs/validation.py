@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsmith.concurrency import together
 from shelfsmith.functions.calendar import month_number, within
-from shelfsmith.operators import prices, quality
+from shelfsmith.operators import feeds, prices, quality
 from shelfsmith.settings import Period
 from shelfsmith.sources import schemas
 from shelfsmith.sources.files import write_table
@@ -59,3 +59,11 @@ def read_valid_lines(spark: SparkSession, out: str, period: Period | None = None
         first, last = (month_number(F.lit(day)) for day in (period.first, period.last or date.max))
         lines = lines.where(F.col("tran_month").between(first, last) & within("tran_date", period))
     return lines.drop("tran_month")
+
+
+def reconcile_deliveries(first: Warehouse, second: Warehouse, table: str, out: str) -> DataFrame:
+    """Replace ``<table>_differences`` by the rows that a second delivery withdraws or adds."""
+    for warehouse in (first, second):
+        warehouse.check_schema(table)
+    differences = feeds.reconcile(first[table], second[table]).where("withdrawn + added > 0")
+    return write_table(differences, f"{out}/{table}_differences", replace=True)

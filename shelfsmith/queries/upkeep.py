@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsmith.jobs import tagging, upkeep, validation
-from shelfsmith.operators import quality
+from shelfsmith.operators import feeds, quality
 from shelfsmith.plans.history import HistoryPlan
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.workspace import new_folder
@@ -40,6 +40,16 @@ def sales_without_stock(spark: SparkSession, folder: str) -> DataFrame:
     return quality.sales_without_stock(plan.sold, plan.stock_counts, plan.skus)
 
 
+def late_load_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which a store's till lines reached the warehouse late far more often than usual."""
+    return feeds.late_load_bursts(feeds.late_load_windows(Warehouse(spark, folder)["pos_lines"], "tran_date"))
+
+
+def reconcile_resent_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """For receipts that were sent again, which rows the latest load confirms, withdraws or adds."""
+    return feeds.reconcile_resent(Warehouse(spark, folder)["daily_receipts"])
+
+
 def merge_late_rows_into_weekly_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Build the weekly sku fact load by load, letting late rows correct weeks already stored."""
     fact = upkeep.backfill_fact(Warehouse(spark, folder), new_folder(spark, "upkeep"), LOAD_CUTOFFS)
