@@ -9,24 +9,36 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from shelfsmith.functions.keys import group_name, parse_divisions
-from shelfsmith.jobs import elasticities, follow_up, range_planning, scoring, tagging, upkeep, validation
+from shelfsmith.jobs import (
+    elasticities,
+    follow_up,
+    range_planning,
+    scoring,
+    stock,
+    tagging,
+    upkeep,
+    validation,
+)
 from shelfsmith.operators.ranges import store_ranges
 from shelfsmith.plans.history import HistoryPlan
 from shelfsmith.queries.catalog import QUERIES
 from shelfsmith.session import build_session
 from shelfsmith.settings import SEASONS, Settings
+from shelfsmith.sources.schemas import WAREHOUSE
 from shelfsmith.sources.warehouse import Warehouse
-from shelfsmith.streaming import sales, supply
+from shelfsmith.streaming import sales, sku_histories, supply
 from shelfsmith.streaming.loads import read_loads
 
-# The streaming jobs and the table whose loads each one reads.
+# The streaming jobs and the tables whose loads each one reads.
 STREAMS = {
-    "units-sold": "pos_lines",
-    "class-demand": "pos_lines",
-    "tagged-lines": "pos_lines",
-    "receipts": "daily_receipts",
-    "latest-on-hand": "weekly_stock",
-    "stocked-ranges": "weekly_stock",
+    "units-sold": ["pos_lines"],
+    "class-demand": ["pos_lines"],
+    "tagged-lines": ["pos_lines"],
+    "receipts": ["daily_receipts"],
+    "latest-on-hand": ["weekly_stock"],
+    "stocked-ranges": ["weekly_stock"],
+    "stock-out-alerts": ["weekly_stock"],
+    "first-sales": ["daily_receipts", "pos_lines"],
 }
 
 
@@ -44,6 +56,12 @@ class Commands:
         validation.validate_price_feed(self.warehouse, self.out)
         validation.validate_pos_lines(self.warehouse, self.out).groupBy("status").sum("line_count").show()
 
+    def reconcile(self, table: str, delivery: str) -> None:
+        """Compare a source table with a second delivery of it, and store the rows that differ."""
+        second = Warehouse(self.spark, delivery)
+        differences = validation.reconcile_deliveries(self.warehouse, second, table, self.out)
+        differences.groupBy().sum("withdrawn", "added").show()
+
     def tag_purchases(self) -> None:
         """Reconstruct weekly ranges and tag member purchases with them."""
         tagging.tag_member_purchases(self.warehouse, self.out, self.settings)
@@ -98,6 +116,15 @@ class Commands:
         decisions = range_planning.season_table(self.spark, self.out, self.settings).read_existing()
         follow_up.plan_transfers(self.warehouse, self.out, decisions, self.settings)
 
+    def assess_delisting(self) -> None:
+        """Show the members and margin that hang on the products that the stored decisions drop."""
+        decisions = range_planning.season_table(self.spark, self.out, self.settings).read_existing()
+        follow_up.assess_delisting(self.warehouse, self.out, decisions, self.settings)
+
+    def balance_ledger(self) -> None:
+        """Balance all stock counts against receipts and sales, and store what stays unexplained."""
+        stock.balance_ledger(self.warehouse, self.out)
+
     def backtest(self, day: date) -> None:
         """Decide with what was known before DAY, and compare with the sales since."""
         outcomes = follow_up.backtest(self.warehouse, day, self.settings)
@@ -117,9 +144,12 @@ class Commands:
         """Bring the table of current prices up to date with the feed."""
         upkeep.backfill_prices(self.warehouse, self.out)
 
-    def stream(self, job: str, landing: str) -> None:
+    def stream(self, job: str, landing: list[str]) -> None:
         """Process the loads that have landed since a streaming job last ran."""
-        rows, warehouse, out = read_loads(self.spark, STREAMS[job], landing), self.warehouse, self.out
+        if len(landing) != len(STREAMS[job]):
+            raise ValueError(f"{job} needs one landing folder for each of {', '.join(STREAMS[job])}")
+        rows, *more = (read_loads(self.spark, *source) for source in zip(STREAMS[job], landing))
+        warehouse, out = self.warehouse, self.out
         match job:
             case "units-sold":
                 sales.maintain_units_sold(rows, out, self.settings)
@@ -135,6 +165,10 @@ class Commands:
                 supply.maintain_latest_on_hand(rows, out)
             case "stocked-ranges":
                 supply.maintain_stocked_ranges(rows, warehouse, out)
+            case "stock-out-alerts":
+                sku_histories.maintain_stock_out_alerts(rows, out)
+            case "first-sales":
+                sku_histories.maintain_first_sales(rows, *more, out, self.settings)
 
     def query(self, name: str) -> None:
         """Write a ready-made query, which uses the default settings, to the new table OUT/NAME."""
@@ -174,7 +208,9 @@ def build_parser() -> argparse.ArgumentParser:
     divisions = {"type": division_list, "help": "divisions modelled together, such as 41_43"}
     unit = {"type": int, "help": "business unit that labels the result"}
     exclude = {**store, "nargs": "*", "default": scoring.EXCLUDED_STORES}
+    landing = {"nargs": "+", "help": "folder in which loads land, one for each table that the job reads"}
     add(Commands.validate)
+    add(Commands.reconcile, {"table": {"choices": WAREHOUSE}, "delivery": {"help": "a second warehouse"}})
     add(Commands.tag_purchases)
     add(Commands.append_purchases, {"first_week": {"type": int}, "last_week": {"type": int}})
     add(Commands.export_elasticity_data, {"--store": store})
@@ -187,11 +223,13 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.score_chain)
     add(Commands.export_results)
     add(Commands.plan_transfers)
+    add(Commands.assess_delisting)
+    add(Commands.balance_ledger)
     add(Commands.backtest, {"day": day})
     add(Commands.merge_load, {"start": day, "end": day})
     add(Commands.extend_dictionary, {"batch": {"help": "a new name for this extension"}})
     add(Commands.upsert_prices)
-    add(Commands.stream, {"job": {"choices": STREAMS}, "landing": {"help": "folder in which loads land"}})
+    add(Commands.stream, {"job": {"choices": STREAMS}, "landing": landing})
     add(Commands.query, {"name": {"choices": QUERIES, "metavar": "NAME", "help": ", ".join(QUERIES)}})
     return parser
 

@@ -2,6 +2,8 @@ import pytest
 
 from shelfsmith import cli
 from shelfsmith.jobs import range_planning
+from shelfsmith.sources.folded_log import ReplacingTable
+from shelfsmith.streaming.sku_histories import FIRST_SALES
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -22,6 +24,10 @@ def test_the_stages_run_one_by_one_with_settings_from_a_file(spark, run, expecte
         run("plan-transfers")
     moves = rows_of(spark.read.parquet(f"{out}/transfers_fw"), "product_id", "from_store_id", "to_store_id")
     assert 0 < len(moves) == len(set(moves))
+    run("assess-delisting")
+    dropped = range_planning.season_table(spark, out).read().where("decision = 'Current'")
+    risks = spark.read.parquet(f"{out}/delisting_risk_fw")
+    assert rows_of(risks, *columns[:2]) == rows_of(dropped, *columns[:2])
 
 
 def test_loads_are_merged_and_their_ranges_numbered(spark, run, expected, out):
@@ -39,6 +45,16 @@ def test_a_stream_catches_up_with_its_landing_folder(spark, warehouse, run, expe
     )
 
 
+def test_a_stream_of_two_tables_takes_two_landing_folders(spark, warehouse, run, expected, out):
+    for name in cli.STREAMS["first-sales"]:
+        warehouse[name].write.parquet(f"{out}/{name}")
+    with pytest.raises(ValueError, match="daily_receipts, pos_lines"):
+        run("stream", "first-sales", f"{out}/daily_receipts")
+    run("stream", "first-sales", f"{out}/daily_receipts", f"{out}/pos_lines")
+    stored = ReplacingTable(spark, f"{out}/first_sales", FIRST_SALES, ["store_id", "sku_id"])
+    assert_same_rows(stored.read(), expected["stream_receipt_to_first_sale"])
+
+
 def test_a_query_is_written_as_a_table(spark, run, expected, out):
     run("query", "product_seasons")
     assert_same_rows(spark.read.parquet(f"{out}/product_seasons"), expected["product_seasons"])
