@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: quality, toxicity, near duplicates, packing.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder with the ``labels``
-table. The classifiers learn from the labelled part of their own input. The operators' docstrings say what
-becomes of null, empty and repeated rows; a stage that gets no rows gives none.
+table. The classifiers learn from the labelled part of their own input. One text must fit a task's memory. A
+stage that gets no rows gives none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +15,38 @@ from shelfsmith.sources.workspace import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that the quality classifier accepts, unchanged. Without labels, that is all of them."""
+    """The rows that the quality classifier accepts. Without labels, that is all of them.
+
+    A score exactly at the threshold stays. A null text is judged as an empty one, a very long text is judged
+    whole, and repeated rows share their fate. All columns stay as they are, whatever their names or nulls.
+    """
     return drop_poor(docs, fit_quality(docs, queries.training_labels(spark, sf_dir, "quality")))
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that the toxicity classifier accepts, unchanged. Without labels, that is all of them."""
+    """The rows that the toxicity classifier accepts. Without labels, that is all of them.
+
+    A score exactly at the threshold goes. A null text is judged as an empty one, a very long text is judged
+    whole, and repeated rows share their fate. All columns stay as they are, whatever their names or nulls.
+    """
     return drop_toxic(docs, fit_toxicity(docs, queries.training_labels(spark, sf_dir, "toxic")))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The row with the lowest id of every group of near duplicates. Null and empty texts are one group."""
+    """The row with the lowest id of every group of near duplicates, once however often it is repeated.
+
+    Null and empty texts are one group, a very long text counts whole, and texts without an id stay. All
+    columns stay as they are, whatever their names or nulls.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every row, with its place in a sequence and its token ids. A null text is empty."""
+    """Every piece of every row, with its place in a sequence and its token ids.
+
+    A null text is empty, and a very long one is cut into pieces without loss. Equally long pieces are placed
+    in document order. Rows with a null or repeated id are packed too. Other columns are dropped unread.
+    """
     return queries.packing_plan(docs, with_ids=True)
 
 
