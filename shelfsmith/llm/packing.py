@@ -97,6 +97,7 @@ def pack_documents(
     Longer documents are cut into pieces of ``capacity`` and a rest. A task packs about ``group_pieces``
     pieces, and takes equally long ones in document order. A null or empty text is the end id alone. Every row
     is packed, also one whose id is null or repeated. Other columns are ignored, and no rows give no pieces.
+    A very long text is encoded whole before it is cut, and must fit a task.
     """
     shared = share(docs.sparkSession, tokenizer)
 

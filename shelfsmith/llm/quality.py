@@ -53,6 +53,7 @@ def fit_quality(
 
     The sample has at most ``max_rows`` texts and ``max_bytes``, and only its features are collected. The
     model's terms name features by their place in ``FEATURES``. Without examples, every text scores 0.5.
+    ``labelled_sample`` says what becomes of odd labels and very long texts. Other columns are ignored.
     """
 
     def measure(texts: pa.Array) -> pa.Array:
@@ -70,13 +71,14 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add ``score``, the probability that a text is good, to every row. A column of that name is replaced.
 
     Only the whole text counts, so repeated rows score alike and other columns may be null. A null text is
-    scored like an empty one, all of whose features are 0.
+    scored like an empty one, all of whose features are 0. A very long text is measured whole, and must fit a
+    task. No rows give no rows.
     """
     return docs.withColumn("score", _score(model))
 
 
 def drop_poor(docs: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score at least ``threshold``, unchanged."""
+    """The rows whose ``score_quality`` reaches ``threshold``, with all columns unchanged. A tie stays."""
     return docs.where(_score(model) >= threshold)
 
 

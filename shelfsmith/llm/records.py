@@ -38,7 +38,8 @@ def write_records(
 
     ``folder`` must be unused, and on a file system that pyarrow can reach from the executors. Files end
     after about ``file_bytes``. A null or empty text gives the end id alone. Rows without an id come first,
-    rows with the same id each get a record, and other columns are ignored. No rows give an empty index.
+    rows with the same id each get a record, and other columns are ignored. No rows give an empty index. A
+    very long text is one record, and must fit a task.
     """
     spark = docs.sparkSession
     if children(spark, folder):

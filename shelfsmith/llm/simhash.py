@@ -28,7 +28,9 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """Add ``fingerprint``, whose bits are those set in over half of the XXH64 hashes of a text's shingles.
 
     A shingle is ``shingle_words`` successive words, with A to Z in lower case and one space between them.
-    Repeats count. A shorter text is one shingle, and a null text or one without words has fingerprint 0.
+    Repeats count. A shorter text is one shingle, and a null text or one without words has fingerprint 0. A
+    very long text counts whole, and must fit a task. A column named ``fingerprint`` is replaced, repeated
+    rows stay, and no rows give no rows.
     """
     return docs.withColumn("fingerprint", map_text(lambda texts: _fingerprints(texts, shingle_words), "long"))
 
@@ -38,7 +40,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, directly or through
     others. Null and empty texts are thus one group. Rows with a null or repeated id are grouped like the
-    rest; a group without any id has a null ``component_id``. Other columns are ignored.
+    rest; a group without any id has a null ``component_id``. A very long text counts whole, and must fit a
+    task. Other columns are ignored, and no rows give no rows.
     """
     prints = materialize(with_fingerprints(docs, shingle_words).select("doc_id", "fingerprint"), "prints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")), "distinct")
@@ -56,7 +59,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """Keep the document with the lowest id of every group, with all of its columns unchanged.
 
     Rows are dropped by id: different texts under one id stay if any of them leads its group, and texts
-    without an id stay. Of rows that repeat both id and text, one stays.
+    without an id stay. Of rows that repeat both id and text, one stays. Null, empty and very long texts are
+    grouped as by ``near_duplicate_groups``. Columns may have any names, and no rows give no rows.
     """
     leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
     verdicts = near_duplicate_groups(docs, shingle_words, max_distance).groupBy("doc_id").agg(leads)

@@ -68,9 +68,15 @@ def test_no_documents_give_no_sequences(spark, tokenizer):
     assert pack_documents(documents(spark, []), tokenizer, 1).sequences().collect() == []
 
 
-def test_the_sample_corpus_needs_hardly_more_sequences_than_its_tokens_fill(spark, sample_dir, sample_rows):
+def test_the_sample_corpus_is_placed_as_by_plain_best_fit_decreasing(spark, sample_dir, sample_rows):
     found = queries.packed_pieces(spark, sample_dir).toArrow()
     wanted = [(*piece, zlib.crc32(ids)) for *piece, ids in pieces_of(sample_rows, 4096)]
     assert_same_rows(found.drop_columns(["sequence_id", "offset"]), wanted)
     fills = gapless_fills(found)
+    plain = []
+    for piece in sorted(found.to_pylist(), key=lambda row: (-row["length"], row["doc_id"], row["piece"])):
+        tightest = max((fill for fill in plain if fill + piece["length"] <= 4096), default=0)
+        plain += [] if tightest else [0]
+        assert piece["offset"] == plain[piece["sequence_id"]] == tightest
+        plain[piece["sequence_id"]] += piece["length"]
     assert max(fills) <= 4096 and len(fills) <= math.ceil(sum(fills) / 4096) + 1

@@ -1,9 +1,11 @@
+from itertools import combinations, product
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from shelfsmith.llm import queries
-from shelfsmith.llm.additive_model import fit_additive_model
+from shelfsmith.llm.additive_model import AdditiveModel, fit_additive_model
 from shelfsmith.llm.quality import FEATURES, drop_poor, fit_quality, score_quality, text_features
 from tests.llm.support import ODD_ROWS, corpus, documents, labels
 from tests.support.compare import assert_same_rows, rows_of
@@ -27,6 +29,62 @@ def test_features_of_a_small_text():
     )
 
 
+def plain_boosting(values, truth, unseen, cycles, rate):
+    """The probabilities of ``unseen`` rows from trees that are grown on rows and applied one by one."""
+    rows, known = np.vstack([values, unseen]), np.arange(len(values) + len(unseen)) < len(values)
+    odds = np.full(len(rows), np.log((truth.sum() + 0.5) / (len(truth) - truth.sum() + 0.5)))
+
+    def sides(feature, cuts):
+        column, levels = values[:, feature], np.arange(cuts) / cuts
+        edges = {*np.quantile(column, levels), *(column.min() + levels * np.ptp(column))}
+        return [(rows[:, feature] <= edge, rows[:, feature] > edge) for edge in sorted(edges)]
+
+    def step(leaf):
+        predicted = 1 / (1 + np.exp(-odds[leaf & known]))
+        error = (truth[leaf[known]] - predicted).sum()
+        return error / ((predicted * (1 - predicted)).sum() + 1), error
+
+    def gain(leaves):
+        return sum(np.prod(step(leaf)) for leaf in leaves)
+
+    def tree(node, cuts, depth):
+        if not depth or not cuts:
+            return [node]
+        gains = [gain([node & low, node & high]) for low, high in cuts]
+        best = [n for n, each in enumerate(gains) if each == max(gains)]
+        (low, high), cut = cuts[best[len(best) // 2]], best[len(best) // 2]
+        return tree(node & low, cuts[:cut], depth - 1) + tree(node & high, cuts[cut + 1 :], depth - 1)
+
+    def quadrants(pair):
+        choices = product(*([*sides(feature, 12), (known | ~known,)] for feature in pair))
+        return max(([first & second for first, second in product(*choice)] for choice in choices), key=gain)
+
+    def boost(leaves):
+        odds[:] += sum(rate * step(leaf)[0] * leaf for leaf in leaves)
+
+    for feature in [*range(values.shape[1])] * cycles:
+        boost(tree(known | ~known, sides(feature, 128), 2))
+    pair = max(combinations(range(values.shape[1]), 2), key=lambda pair: gain(quadrants(pair)))
+    for _ in range(cycles):
+        boost(quadrants(pair))
+    return 1 / (1 + np.exp(-odds[~known]))
+
+
+def test_the_tables_score_like_the_trees_of_plain_boosting():
+    draw = np.random.default_rng(3)
+    values, unseen = draw.random((300, 3)), draw.random((100, 3)) * 1.2 - 0.1
+    truth = (draw.random(300) < values[:, 0] * ((values[:, 1] > 0.5) ^ (values[:, 2] > 0.4))).astype(int)
+    model = fit_additive_model(values, truth, pairs=1, cycles=3, learning_rate=0.5)
+    assert model.probabilities(unseen) == pytest.approx(plain_boosting(values, truth, unseen, 3, 0.5))
+
+
+def test_a_score_exactly_at_the_threshold_is_good(spark):
+    docs, undecided = documents(spark, ODD_ROWS[:5]), AdditiveModel(0.0, [])
+    verdicts = queries._verdicts(score_quality(docs, undecided), 0.5)
+    assert set(rows_of(verdicts, "score", "predicted")) == {(0.5, 1)}
+    assert [drop_poor(docs, undecided, bar).count() for bar in (0.5, 0.5000001)] == [5, 0]
+
+
 def test_a_pair_table_learns_what_single_features_cannot():
     values = np.random.default_rng(0).random((4000, 4))
     truth = (values[:, 1] > 0.5) ^ (values[:, 3] > 0.5)

@@ -91,6 +91,14 @@ def test_links_connect_what_comparing_all_pairs_connects(spark, distance, strang
     assert found == lowest_relatives(len(values), close_pairs(values, distance))
 
 
+def test_cells_of_three_leading_bytes_lose_no_link(spark, monkeypatch):
+    # Cells this small are otherwise chosen only for millions of fingerprints.
+    monkeypatch.setattr(byte_index, "_USUAL_CELL", 1e-4)
+    values = near_copies(2, 700, noise=0.35)
+    wanted = lowest_relatives(len(values), close_pairs(values.view(np.uint64), 4))
+    assert linked_relatives(spark, values, tile_rows=1024) == wanted
+
+
 def test_loose_crowds_lose_no_link_over_several_waves(spark):
     crowd = near_copies(1, 700, noise=0.35)
     values = np.unique([*crowd, *crowd[:300] ^ 0x0F0F << 48])
