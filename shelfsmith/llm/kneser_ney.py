@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from shelfsmith.llm.arrays import combine, from_binary, offsets_of, positions_in, spans
+from shelfsmith.llm.arrays import combine, from_binary, offsets_of, positions_in, positions_in_sorted, spans
 from shelfsmith.llm.words import term_tokens
 
 GRAM, TERM, PAIR = range(3)
@@ -36,7 +36,7 @@ class Level(NamedTuple):
 
 
 class ClassModels(NamedTuple):
-    """The levels of both models. ``byte_pairs`` has a probability for every byte after every byte."""
+    """The levels of both models. ``grams`` is sorted; ``byte_pairs`` has every byte after every byte."""
 
     pairs: Level
     grams: Level
@@ -58,10 +58,11 @@ class ClassModels(NamedTuple):
 
     def byte_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each gram and class, the probability of its last byte after its other ones."""
-        probabilities = self.grams.backoff.take(positions_in(grams >> 8, self.grams.contexts), axis=0)
+        grams, places = np.unique(grams, return_inverse=True)
+        probabilities = self.grams.backoff.take(positions_in_sorted(grams >> 8, self.grams.contexts), axis=0)
         probabilities *= self.byte_pairs.take(grams & 0xFFFF)[:, None]
-        probabilities += self.grams.mass.take(positions_in(grams, self.grams.expressions), axis=0)
-        return probabilities
+        probabilities += self.grams.mass.take(positions_in_sorted(grams, self.grams.expressions), axis=0)
+        return probabilities.take(places, axis=0)
 
 
 def byte_grams(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +84,7 @@ def estimate(counts: pa.Table, discount: float, significant: float) -> ClassMode
     grams, terms, pairs = (counts.filter(counts["kind"].to_numpy() == kind) for kind in (GRAM, TERM, PAIR))
     return ClassModels(
         _pair_level(pairs, terms, discount),
-        _gram_level(grams, discount, significant),
+        _gram_level(grams.sort_by("symbol"), discount, significant),
         _byte_pairs(grams["symbol"].to_numpy(), discount),
     )
 

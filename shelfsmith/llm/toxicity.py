@@ -6,6 +6,7 @@ ordinary one, so one rude word in a long text weighs little. A logistic curve, f
 models have not seen, turns the evidence into a probability.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -29,7 +30,7 @@ from shelfsmith.llm.examples import labelled_sample
 from shelfsmith.llm.kneser_ney import GRAM, PAIR, TERM, ClassModels, byte_grams, estimate
 from shelfsmith.llm.tasks import MB, chunks, map_text, share
 from shelfsmith.llm.words import Tokens, term_tokens
-from shelfsmith.sources.workspace import materialize
+from shelfsmith.sources.workspace import materialize, temporarily
 
 THRESHOLD = 0.5
 _CLASSES = ("ordinary", "toxic")
@@ -59,13 +60,15 @@ def fit_toxicity(
     labels: DataFrame,
     max_rows: int = 20_000,
     max_bytes: int = 64 * MB,
+    max_expressions: int = 4_000_000,
     discount: float = 0.75,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, and ``label`` 1 for toxic) on a sample of the labelled documents.
 
-    The sample has at most ``max_rows`` texts and ``max_bytes``, which bounds the model too. Copies and most
-    near copies in it count once, since their words would otherwise look typical of their class. If a class
-    has no example, every text scores 0, or 1 if all examples are toxic.
+    The sample has at most ``max_rows`` whole texts and ``max_bytes``. Every gram in it is counted, however
+    rare. The model is broadcast, so half of the texts are left out for as long as the sample gives it more
+    than ``max_expressions``. Copies and most near copies count once, since their words would otherwise look
+    typical of their class. If a class has no example, every text scores 0, or 1 if all examples are toxic.
     """
     examples = materialize(
         labelled_sample(docs, labels, max_rows, max_bytes)
@@ -75,12 +78,13 @@ def fit_toxicity(
         .withColumn("aside", F.pmod(F.xxhash64("family"), F.lit(_CALIBRATION_FOLDS)) == 0),
         "distinct_examples",
     )
-    models = _fit_models(examples, discount)
+    models, examples = _fit_models(examples, discount, max_expressions)
     ordinary, toxic = _class_sizes(examples)
     if not (ordinary and toxic):
         return ToxicityModel(models, 0.0, math.inf if toxic else -math.inf)
 
-    trial = ToxicityModel(_fit_models(examples.where("NOT aside"), discount), *_PRIOR_CURVE)
+    trial_models, _ = _fit_models(examples.where("NOT aside"), discount, max_expressions)
+    trial = ToxicityModel(trial_models, *_PRIOR_CURVE)
     unseen = score_toxicity(examples.where("aside"), trial).select("evidence", "label").toArrow()
     return ToxicityModel(models, *_fit_curve(unseen["evidence"].to_numpy(), unseen["label"].to_numpy()))
 
@@ -89,15 +93,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` (0 to 1) to every row, with the ``evidence`` and the two log-likelihoods behind it.
 
     Only the whole text counts, so repeated rows score alike and other columns may be null. A null text is
-    scored like an empty one, by its end token. Columns named ``score``, ``evidence``,
-    ``ordinary_log_likelihood`` or ``toxic_log_likelihood`` are replaced. Nothing is shuffled.
+    scored like an empty one, by its end token. A very long one is not cut, and must fit a task. Columns named
+    ``score``, ``evidence``, ``ordinary_log_likelihood`` or ``toxic_log_likelihood`` are replaced. No rows
+    give no rows, and nothing is shuffled.
     """
     scored = docs.withColumn("score", _assessment(docs, model))
     return scored.withColumns({name: F.col("score")[name] for name in _OUTPUTS})
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below ``threshold``, unchanged."""
+    """The rows that score below ``threshold``, with all columns unchanged. A score exactly at it goes."""
     return docs.where(_assessment(docs, model)["score"] < threshold)
 
 
@@ -128,10 +133,20 @@ def _class_sizes(examples: DataFrame) -> tuple[int, int]:
     return tuple(examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first())
 
 
-def _fit_models(examples: DataFrame, discount: float) -> ClassModels:
-    sizes = _class_sizes(examples)
-    # More texts hold more expressions that could pass by chance, so the bar rises with their number.
-    significant = 1.5 * math.log(max(sum(sizes), 2))
+def _fit_models(examples: DataFrame, discount: float, max_expressions: int) -> tuple[ClassModels, DataFrame]:
+    """Models of at most ``max_expressions``, and the examples that they have learned from."""
+    for halvings in itertools.count():
+        sizes = _class_sizes(examples)
+        # More texts hold more expressions that could pass by chance, so the bar rises with their number.
+        significant = 1.5 * math.log(max(sum(sizes), 2))
+        with temporarily(_expression_counts(examples, sizes, significant), "expressions") as counts:
+            if counts.count() <= max(max_expressions, 0):
+                return estimate(counts.toArrow(), discount, significant), examples
+        examples = examples.where(F.xxhash64(F.lit(halvings), "family") < 0)
+
+
+def _expression_counts(examples: DataFrame, sizes: tuple[int, int], significant: float) -> DataFrame:
+    """By class, the occurrences of all grams, of the distinctive pairs, and of the terms that start pairs."""
     candidates = share(examples.sparkSession, _candidate_pairs(examples, sizes, significant))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,14 +155,12 @@ def _fit_models(examples: DataFrame, discount: float) -> ClassModels:
 
     partial = examples.select("text", "label").mapInArrow(count, _COUNTS)
     expression, measures = partial.columns[:3], partial.columns[3:]
-    counts = (
+    return (
         partial.groupBy(expression)
         .agg(*(F.sum(measure).alias(measure) for measure in measures))
-        .where(F.col("ordinary") + F.col("toxic") > 1)
         .select(*expression, *_CLASSES, (_g_statistic(sizes) > significant).alias("distinctive"))
         .where((F.col("kind") != PAIR) | F.col("distinctive"))
     )
-    return estimate(counts.toArrow(), discount, significant)
 
 
 def _candidate_pairs(

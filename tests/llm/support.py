@@ -12,6 +12,7 @@ from tests.support.tables import frame
 
 _SYLLABLES = "ka lo mi ne ru sa ti vo é ßu".split()
 _WORDS = ["".join(random.Random(n).choices(_SYLLABLES, k=1 + n % 4)) for n in range(600)]
+_TERM = re.compile("[0-9A-Za-z\xc0-\u1fff\u2070-\u2fff\u3040-\U0010ffff]+")
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = "score ids decoded shard slot fingerprint key row copy lot label route piece size a.b".split()
 
@@ -62,6 +63,11 @@ def plain_words(text):
     return re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
 
 
+def plain_terms(text):
+    """What stands between a text's white space and punctuation, in lower case."""
+    return ["".join(map(str.lower, term)) for term in _TERM.findall(text or "")]
+
+
 def vocabulary_path(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 

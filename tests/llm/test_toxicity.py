@@ -9,7 +9,8 @@ from shelfsmith.llm.examples import labelled_sample
 from shelfsmith.llm.kneser_ney import byte_grams
 from shelfsmith.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from shelfsmith.llm.words import term_tokens
-from tests.llm.support import ODD_ROWS, corpus, documents, labels, prose
+from tests.llm.plain_kneser_ney import PlainModels
+from tests.llm.support import ODD_ROWS, corpus, documents, labels, plain_terms, prose
 from tests.support.compare import assert_same_rows, rows_of
 
 # Harmless stand-ins for insults, made up for the tests: a stem with endings, and a phrase of two plain words.
@@ -58,6 +59,48 @@ def test_stems_and_phrases_count_by_their_density(spark, model):
     assert min(unseen_endings, phrase) > 0.5 > max(same_words_apart, lone_mention, clean)
 
 
+def distinct_examples(count):
+    """Labelled texts of which no two count as near copies. Each has a word of its own."""
+    draw = random.Random(5)
+    texts = [
+        sprinkled(draw, 60, [f"{draw.getrandbits(48):x}", *(draw.choices(RUDE, k=5) if n % 4 == 0 else [])])
+        for n in range(count)
+    ]
+    families = toxicity._lowest_trigrams(pa.array(texts)).to_pylist()
+    return list({family: (texts[n], int(n % 4 == 0)) for n, family in enumerate(families)}.values())
+
+
+def fitted_to(spark, examples, **bounds):
+    texts, given = zip(*examples)
+    return fit_toxicity(documents(spark, enumerate(texts)), labels(spark, enumerate(given)), **bounds)
+
+
+def test_both_log_likelihoods_equal_those_of_plain_models(spark):
+    examples = distinct_examples(160)
+    fitted, plain = fitted_to(spark, examples), PlainModels(examples)
+    assert len(fitted.models.grams.expressions) == len(plain.gram_counts)
+    assert list(plain.gram_counts.values()).count(1) > len(plain.gram_counts) / 3
+    assert plain.own_pairs[1]["go"]["away"] and plain.own_grams[1][b"zor"][ord("g")]
+
+    texts = [None, "Go away, ZORGLING!", "unheard of", ODD_ROWS[8][1], *(text for text, _ in examples[:8])]
+    found = score_toxicity(documents(spark, enumerate(texts)), fitted)
+    wanted = [(n, *(plain.log_likelihood(text, label) for label in (0, 1))) for n, text in enumerate(texts)]
+    assert_same_rows(found.select("doc_id", "ordinary_log_likelihood", "toxic_log_likelihood"), wanted)
+
+
+def test_a_model_that_is_too_large_loses_whole_examples_and_no_gram_of_the_others(spark):
+    examples = distinct_examples(160)
+    grams = set(fitted_to(spark, examples, max_expressions=2000).models.grams.expressions)
+    by_text = [set(byte_grams(pa.array([*plain_terms(text), ""]))[0]) for text, _ in examples]
+    assert 500 < len(grams) <= 2000 and grams == set().union(*(own for own in by_text if own <= grams))
+
+
+def test_a_score_exactly_at_the_threshold_is_toxic(spark, model):
+    docs, undecided = documents(spark, ODD_ROWS[:4]), model._replace(slope=0.0, intercept=0.0)
+    verdicts = queries._verdicts(score_toxicity(docs, undecided), toxicity.THRESHOLD)
+    assert rows_of(verdicts, "score", "predicted") == [(0.5, 1)] * 4 and drop_toxic(docs, undecided).isEmpty()
+
+
 def test_every_pair_that_passes_the_g_test_counts_for_its_class(spark, monkeypatch):
     # Both classes use both words of the polite phrase, but only ordinary texts put them together.
     draw = random.Random(4)
