@@ -25,7 +25,16 @@ from shelfsmith.llm.arrays import (
     to_lists,
 )
 from shelfsmith.llm.block_max import BlockMaxIndex
-from shelfsmith.llm.sharded_search import Search, Shard, search_shards, shard_row, store_shards
+from shelfsmith.llm.sharded_search import (
+    Floors,
+    Matches,
+    Shard,
+    deal_blocks,
+    search_shards,
+    shard_row,
+    store_blocks,
+    store_shards,
+)
 from shelfsmith.llm.tasks import MB, chunks, map_text, whole_text
 from shelfsmith.llm.words import term_tokens
 from shelfsmith.sources.workspace import materialize
@@ -50,8 +59,9 @@ class Bm25Index(NamedTuple):
 def build_index(docs: DataFrame, shard_bytes: int = 36 * MB) -> Bm25Index:
     """Index the terms of all whole texts, in shards of at most about ``shard_bytes`` of text.
 
-    Null and empty texts count as documents of length 0 and match nothing. Rows without an id are left out.
-    Every other row is a document, also if its id is repeated. Other columns are ignored.
+    Null and empty texts count as documents of length 0 and match nothing. A very long text is not cut, and
+    must fit a task. Rows without an id are left out. Every other row is a document, also if its id is
+    repeated. Other columns are ignored, and no rows give an index in which nothing is found.
     """
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,8 +90,9 @@ def search(
     Each distinct term of a query adds ``idf × tf × (k1 + 1) / (tf + k1 × (1 - b + b × length / average))``,
     with ``idf = ln(1 + (N - df + 0.5) / (df + 0.5))``, rounded up to a multiple of 2**-32. Ties go to the
     lower ``doc_id``. Only documents that share a term match, so a null or empty query has no rows. Neither
-    has a query without an id, and of a repeated id the lowest text is asked. At most ``block_terms`` query
-    terms are broadcast at a time.
+    has a query without an id, and of a repeated id the lowest text is asked. A very long query keeps all its
+    terms. Other columns are ignored, and no queries or no documents give no rows. A task holds about
+    ``block_terms`` query terms at a time.
     """
     asked = (
         queries.select(F.col("query_id").cast("long"), whole_text())
@@ -90,32 +101,32 @@ def search(
         .agg(F.min("text").alias("text"))
         .select("query_id", map_text(_distinct_terms, "array<long>").alias("items"))
     )
+    dealt, blocks = deal_blocks(materialize(asked, "bm25_queries").where(F.size("items") > 0), block_terms)
+    wanted = dealt.select("block", F.explode("items").alias("term")).distinct()
+    holders = store_blocks(wanted.join(index.frequencies, "term"), "bm25_holders")
+    stored = store_blocks(dealt, "bm25_blocks")
     documents, average_length = index.documents, index.average_length
 
-    def prepare(block: DataFrame) -> tuple[np.ndarray, Search]:
-        table = block.toArrow()
-        items, counts = from_lists(table["items"].combine_chunks())
-        coded, offsets = items.dictionary_encode(), offsets_of(counts)
-        terms, numbers = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-        distinct = block.select(F.explode("items").alias("term")).distinct()
-        known = distinct.join(index.frequencies, "term").toArrow()
-        holders = np.append(known["documents"].to_numpy(), 0)[positions_in(terms, known["term"].to_numpy())]
-        idf = np.log(1 + (documents - holders + 0.5) / (holders + 0.5))
+    def search_block(shard: Shard, block: int, floors_of: Floors) -> Matches:
+        query_ids, terms, numbers = _coded(stored.read(block))
+        pa.default_memory_pool().release_unused()
+        frequencies, floors = holders.look_up(block, terms, 0), floors_of(query_ids) / SCORE_UNIT
+        idf = np.log(1 + (documents - frequencies + 0.5) / (frequencies + 0.5))
+        lists = _scored_lists(shard, terms, idf, k1, 1 - b + b * shard["lengths"] / average_length)
         # Queries with the same common terms run in succession, while those lists are in the CPU's cache.
-        weights = np.split(idf[numbers], offsets[1:-1])
-        order = np.argsort([np.sort(query)[:_COMMON_TERMS].mean() for query in weights])
+        for query in np.argsort([np.sort(idf.take(own))[:_COMMON_TERMS].sum() for own in numbers]):
+            ids, scores = lists.top(numbers[query], k, floors[query])
+            yield query_ids[query], ids, scores * SCORE_UNIT
 
-        def search_shard(shard: Shard, floors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            lists = _scored_lists(shard, terms, idf, k1, 1 - b + b * shard["lengths"] / average_length)
-            for start, stop, floor in zip(offsets[order], offsets[order + 1], floors / SCORE_UNIT):
-                ids, scores = lists.top(numbers[start:stop], k, floor)
-                yield ids, scores * SCORE_UNIT
+    return search_shards(index.shards, blocks, search_block, k).withColumnRenamed("match_id", "doc_id")
 
-        return table["query_id"].to_numpy()[order], search_shard
 
-    stored = materialize(asked, "bm25_queries").where(F.size("items") > 0)
-    matches = search_shards(index.shards, stored, prepare, k, block_terms)
-    return matches.withColumnRenamed("match_id", "doc_id")
+def _coded(block: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """A block's query ids, its distinct terms, and each query's terms as positions among those."""
+    items, counts = from_lists(block["items"].combine_chunks())
+    coded = items.dictionary_encode()
+    numbers = np.split(coded.indices.to_numpy(), offsets_of(counts)[1:])[:-1]
+    return block["query_id"].to_numpy(), coded.dictionary.to_numpy(), numbers
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:

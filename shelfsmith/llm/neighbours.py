@@ -17,12 +17,15 @@ from shelfsmith.llm.arrays import from_lists, offsets_of
 from shelfsmith.llm.forest import Forest, grow_forest
 from shelfsmith.llm.repeats import mend_repeats
 from shelfsmith.llm.sharded_search import (
-    Search,
+    Floors,
+    Matches,
     Shard,
     best_matches,
+    deal_blocks,
     read_shards,
     search_shards,
     shard_row,
+    store_blocks,
     store_shards,
 )
 from shelfsmith.llm.tasks import spread_groups
@@ -42,7 +45,7 @@ def build_forests(
 
     Rows without an id take no part, nor do vectors that are null, empty, zero, or hold a null or non-finite
     component. Of a repeated id the lowest vector counts. Other columns are ignored. Vectors of different
-    lengths are indexed apart and never match.
+    lengths are indexed apart and never match. No rows give an index in which nothing is found.
     """
     vectors = mend_repeats(_usable(embeddings), ["vec_id"], _lowest).withColumn("dimension", F.size("items"))
     values = vectors.agg(F.sum(F.col("dimension") + trees)).first()[0] or 0
@@ -66,7 +69,8 @@ def leaves_needed(
     The true ``k`` nearest come from brute force over all shards. The share of these numbers that is at most
     ``n`` is the recall of a search of ``n`` leaves per shard.
     """
-    query_ids, vectors = _collect(_distinct(queries).orderBy(F.xxhash64("query_id")).limit(sample))
+    drawn = _distinct(queries).orderBy(F.xxhash64("query_id")).limit(sample)
+    query_ids, vectors = _ids_and_vectors(drawn.toArrow())
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for forest in map(Forest, read_shards(batches)):
@@ -95,7 +99,8 @@ def nearest_neighbours(
     Queries have the columns of the embeddings and follow the same rules. The score is the exact inner
     product in double precision, and ties go to the lower id. With ``exclude_own``, the row with the query's
     id is no candidate. A query visits ``leaves`` in every shard; by default as many as ``leaves_needed``
-    measures for the given ``recall``. At most ``block_values`` numbers are broadcast at a time.
+    measures for the given ``recall``. No queries or no vectors give no rows. A task holds queries of about
+    ``block_values`` numbers at a time.
     """
     asked = materialize(_distinct(queries), "vector_queries")
     if leaves is None:
@@ -104,20 +109,17 @@ def nearest_neighbours(
     if leaves < 1:
         raise ValueError("a search must visit at least one leaf")
 
-    def prepare(block: DataFrame) -> tuple[np.ndarray, Search]:
-        query_ids, vectors = _collect(block)
+    dealt, blocks = deal_blocks(asked, block_values)
+    stored = store_blocks(dealt, "vector_blocks")
 
-        def search_shard(shard: Shard, floors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            forest = Forest(shard)
-            for query_id, vector, floor in zip(query_ids, vectors, floors):
-                ids, scores = np.empty(0, np.int64), np.empty(0)
-                if len(vector) == forest.dimension:
-                    ids, scores = forest.search(vector, query_id if exclude_own else None, k, leaves)
-                yield ids[scores >= floor], scores[scores >= floor]
-
-        return query_ids, search_shard
+    def search_block(shard: Shard, block: int, floors_of: Floors) -> Matches:
+        forest, (query_ids, vectors) = Forest(shard), _ids_and_vectors(stored.read(block))
+        for query_id, vector, floor in zip(query_ids, vectors, floors_of(query_ids)):
+            if len(vector) == forest.dimension:
+                ids, scores = forest.search(vector, query_id if exclude_own else None, k, leaves)
+                yield query_id, ids[scores >= floor], scores[scores >= floor]
 
-    return search_shards(forests, asked, prepare, k, block_values).withColumnRenamed("match_id", "vec_id")
+    return search_shards(forests, blocks, search_block, k).withColumnRenamed("match_id", "vec_id")
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -137,7 +139,6 @@ def _distinct(queries: DataFrame) -> DataFrame:
     return _lowest(_usable(queries)).withColumnRenamed("vec_id", "query_id")
 
 
-def _collect(queries: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
-    table = queries.toArrow()
-    values, lengths = from_lists(table["items"].combine_chunks())
-    return table["query_id"].to_numpy(), np.split(values.to_numpy(), offsets_of(lengths)[1:-1])
+def _ids_and_vectors(queries: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    values, lengths = from_lists(queries["items"].combine_chunks())
+    return queries["query_id"].to_numpy(), np.split(values.to_numpy(), offsets_of(lengths)[1:-1])

@@ -1,33 +1,77 @@
 """Top-k search of many queries against every shard of an index.
 
-The index stays where it is stored. Queries go to it in blocks of a measured size. A block visits the shards
-in waves that grow fourfold, and each wave learns every query's k-th best score so far. Later shards can thus
-prune more, and report about k matches per wave between them instead of k each.
+The index stays where it is stored. The queries are stored in blocks in the shared folder, and each shard's
+task streams them from there. So they never pass through the driver, and their number adds no Spark job.
+
+A block visits the shards in waves that grow fourfold, and each wave learns every query's k-th best score so
+far. Later shards can thus prune more, and report about k matches per wave between them instead of k each.
+Every block starts at other shards, so that even the first wave has work for all of them.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfsmith.llm.arrays import positions_in, slices
-from shelfsmith.llm.tasks import share
+from shelfsmith.llm.arrays import positions_in
 from shelfsmith.operators.ranking import top_k
-from shelfsmith.sources.files import OwnFolder, no_rows, write_table
-from shelfsmith.sources.workspace import materialize, shared_root
+from shelfsmith.sources.files import OwnFolder, no_rows, to_uri
+from shelfsmith.sources.workspace import LoopState, materialize, shared_root
 
 Shard = dict[str, np.ndarray]
-# For a shard and the score that each query must at least reach: each query's matching ids and their scores.
-Search = Callable[[Shard, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
-
-_MATCHES = "query_id long, match_id long, score double"
+# For some query ids, the score that a match must at least reach.
+Floors = Callable[[np.ndarray], np.ndarray]
+# Query by query: its id, and the ids and scores of its matches.
+Matches = Iterator[tuple[int, np.ndarray, np.ndarray]]
+# Searches a shard for the queries of one block.
+Search = Callable[[Shard, int, Floors], Matches]
+
+_MATCHES = "query_id long, match_id long, score double, block long"
 _FIRST_WAVE, _WAVE_GROWTH = 8, 4
-_LOTS_PER_BLOCK = 16
+# Shards stand at random places on a ring of this size.
+_TURNS = _WAVE_GROWTH**12
+
+
+class BlockTable(NamedTuple):
+    """A table in the shared folder, of which a task can read one block at a time."""
+
+    uri: str
+    schema: pa.Schema
+
+    def read(self, block: int) -> pa.Table:
+        """The rows of a block; none if it has no files."""
+        system, root = FileSystem.from_uri(self.uri)
+        entries = system.get_file_info(FileSelector(f"{root}/block={block}", allow_not_found=True))
+        paths = [entry.path for entry in entries if entry.extension == "parquet"]
+        parts = (pq.ParquetFile(path, filesystem=system).read(use_threads=False) for path in paths)
+        return pa.concat_tables([self.schema.empty_table(), *(part.cast(self.schema) for part in parts)])
+
+    def look_up(self, block: int, keys: np.ndarray, default: float) -> np.ndarray:
+        """In a table of a key and a value: the block's value for each of ``keys``."""
+        known, values = map(np.asarray, self.read(block).columns)
+        return np.append(values, default)[positions_in(keys, known)]
+
+
+def store_blocks(rows: DataFrame, label: str) -> BlockTable:
+    """Store rows by their ``block``, until the application ends. pyarrow must reach the shared folder."""
+    folder = OwnFolder(rows.sparkSession, shared_root(rows.sparkSession), label)
+    rows.repartition("block").write.partitionBy("block").parquet(folder.path)
+    folder.remove_at_exit()
+    return BlockTable(to_uri(rows.sparkSession, folder.path), to_arrow_schema(rows.drop("block").schema))
+
+
+def deal_blocks(queries: DataFrame, block_items: int) -> tuple[DataFrame, int]:
+    """Stored rows of ``query_id`` and ``items`` with a ``block`` of about ``block_items``, and the blocks."""
+    blocks = math.ceil((queries.agg(F.sum(F.size("items"))).first()[0] or 1) / block_items)
+    return queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks))), blocks
 
 
 def shard_row(shard: Shard) -> pa.RecordBatch:
@@ -46,7 +90,7 @@ def read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
 
 def store_shards(rows: DataFrame, label: str) -> DataFrame:
     """Store a file per shard, so that readers load one at a time, and draw each shard's ``turn``."""
-    return materialize(rows.withColumn("turn", F.rand(0)), label, maxRecordsPerFile=1)
+    return materialize(rows.withColumn("turn", F.floor(F.rand(0) * _TURNS)), label, maxRecordsPerFile=1)
 
 
 def best_matches(matches: DataFrame, k: int) -> DataFrame:
@@ -54,62 +98,43 @@ def best_matches(matches: DataFrame, k: int) -> DataFrame:
     return top_k(matches, ["query_id"], [F.desc("score"), "match_id"], k, "rank")
 
 
-def search_shards(
-    shards: DataFrame,
-    queries: DataFrame,
-    prepare: Callable[[DataFrame], tuple[np.ndarray, Search]],
-    k: int,
-    block_items: int,
-) -> DataFrame:
+def search_shards(shards: DataFrame, blocks: int, search: Search, k: int) -> DataFrame:
     """The ``query_id``, ``rank``, ``match_id`` and ``score`` of each query's ``k`` best matches.
 
-    ``queries`` is stored and has a unique ``query_id`` and an array of ``items``. ``prepare`` gets a block of
-    them with at most ``block_items`` items, and gives their ids and how to search a shard for them.
+    ``search`` runs in the shards' tasks, once for every shard and each of the ``blocks``.
     """
-    spark, count = shards.sparkSession, shards.count()
-    waves = math.floor(math.log(max(count / _FIRST_WAVE, 1) * 2, _WAVE_GROWTH))
-    turns = [0.0, *(float(_WAVE_GROWTH) ** -later for later in range(waves, -1, -1))]
-    nothing = best_matches(no_rows(spark, _MATCHES), k)
-    folder = OwnFolder(spark, shared_root(spark), "matches")
-    write_table(nothing, f"{folder.path}/none")
-    folder.remove_at_exit()
-
-    for number, block in enumerate(_blocks(queries, block_items)):
-        query_ids, search = prepare(block)
-        shared, best = share(spark, search), nothing
-        for first, last in pairwise(turns):
-            wave = shards.where((F.col("turn") >= first) & (F.col("turn") < last))
-            found = _visit(wave, shared, query_ids, _floors(best, query_ids, k))
-            best = best_matches(best.drop("rank").unionByName(found), k)
-            best = materialize(best, "best") if last < 1 else write_table(best, f"{folder.path}/{number}")
-        shared.destroy()
-    stored = spark.read.schema(nothing.schema).parquet(folder.path, recursiveFileLookup=True)
-    return stored.select("query_id", "rank", "match_id", "score")
-
-
-def _blocks(queries: DataFrame, block_items: int) -> Iterator[DataFrame]:
-    """Deal the queries into small lots, weigh those, and combine as many as fit a block."""
-    total = queries.agg(F.sum(F.size("items"))).first()[0] or 1
-    lot = F.pmod(F.xxhash64("query_id"), F.lit(math.ceil(_LOTS_PER_BLOCK * total / block_items)))
-    weighed = queries.groupBy(lot.alias("lot")).agg(F.sum(F.size("items")).alias("size"))
-    lots = weighed.toArrow().sort_by("lot")
-    for block in slices(lots["size"].to_numpy(), block_items):
-        members = lots["lot"][block].to_pylist()
-        yield queries.where(lot.between(members[0], members[-1]))
-
-
-def _floors(best: DataFrame, query_ids: np.ndarray, k: int) -> np.ndarray:
-    last = best.where(F.col("rank") == k).select("query_id", "score").toArrow()
-    return np.append(last["score"].to_numpy(), -np.inf)[positions_in(query_ids, last["query_id"].to_numpy())]
-
+    waves = math.floor(math.log(max(shards.count() / _FIRST_WAVE, 1) * 2, _WAVE_GROWTH))
+    reaches = [0, *(_TURNS // _WAVE_GROWTH**later for later in range(waves, -1, -1))]
+    state, best = LoopState("matches"), best_matches(no_rows(shards.sparkSession, _MATCHES), k)
+    for near, far in pairwise(reaches):
+        last_places = best.where(F.col("rank") == k).select("block", "query_id", "score")
+        floors = store_blocks(last_places, "floors") if near else None
+        first, stop = (_blocks_within(reach, blocks) for reach in (near, far))
+        visited = shards.where(first < stop).withColumn("guests", F.array(first, stop))
+        found = _visit(visited, blocks, search, floors)
+        best = state.advance(best_matches(found.unionByName(best.drop("rank")), k))
+    return best.select("query_id", "rank", "match_id", "score")
+
+
+def _blocks_within(reach: int, blocks: int) -> Column:
+    """Blocks stand evenly on the ring. This counts those up to ``reach`` past a shard, lap after lap."""
+    return F.call_function("div", (F.col("turn") + reach) * blocks, F.lit(_TURNS))
+
+
+def _visit(shards: DataFrame, blocks: int, search: Search, floors: BlockTable | None) -> DataFrame:
+    def matches(shard: Shard, block: int) -> Iterator[pa.RecordBatch]:
+        def floors_of(query_ids: np.ndarray) -> np.ndarray:
+            return floors.look_up(block, query_ids, -np.inf) if floors else np.full(len(query_ids), -np.inf)
+
+        if found := list(search(shard, block, floors_of)):
+            query_ids, ids, scores = zip(*found)
+            askers = np.repeat(query_ids, list(map(len, ids)))
+            columns = {"query_id": askers, "match_id": np.concatenate(ids), "score": np.concatenate(scores)}
+            yield pa.record_batch({**columns, "block": np.full(len(askers), block)})
 
-def _visit(shards: DataFrame, search: Broadcast, query_ids: np.ndarray, floors: np.ndarray) -> DataFrame:
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in read_shards(batches):
-            ids, scores = zip(*search.value(shard, floors))
-            askers = np.repeat(query_ids, [len(found) for found in ids])
-            yield pa.record_batch(
-                {"query_id": askers, "match_id": np.concatenate(ids), "score": np.concatenate(scores)}
-            )
+            for guest in range(*shard.pop("guests")):
+                yield from matches(shard, guest % blocks)
 
     return shards.mapInArrow(visit, _MATCHES)

@@ -1,5 +1,4 @@
 import math
-import re
 from collections import Counter
 
 import duckdb
@@ -9,14 +8,12 @@ import pytest
 
 from shelfsmith.llm import bm25, queries
 from shelfsmith.llm.block_max import BlockMaxIndex
-from tests.llm.support import ODD_ROWS, corpus, documents
+from tests.llm.support import ODD_ROWS, corpus, documents, plain_terms
 from tests.support.compare import assert_same_rows
 
-TERM = re.compile("[0-9A-Za-z\xc0-῿⁰-⿿぀-\U0010ffff]+")
-
 
 def terms_of(text):
-    return Counter("".join(map(str.lower, term)) for term in TERM.findall(text or ""))
+    return Counter(plain_terms(text))
 
 
 def brute_force(rows, asked, k):
@@ -66,6 +63,18 @@ def test_any_sharding_equals_scoring_every_document(spark, shard_bytes, block_te
     assert_same_rows(found, list(brute_force(rows, asked, 5)))
 
 
+def test_more_blocks_of_queries_add_no_spark_jobs(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    index, jobs = bm25.build_index(documents(spark, corpus(1, 100))), []
+    for block_terms in (10**6, 100):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := f"blocks of {block_terms}")
+        found = bm25.search(index, as_queries(spark, corpus(2, 60)), k=1, block_terms=block_terms)
+        assert found.count() == 60
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0]
+
+
 @pytest.mark.parametrize("rows, asked", [([], ODD_ROWS), (ODD_ROWS[:3], ODD_ROWS), (ODD_ROWS, [])])
 def test_nothing_to_search_or_to_ask_gives_no_rows(spark, rows, asked):
     assert bm25.search(bm25.build_index(documents(spark, rows)), as_queries(spark, asked)).collect() == []
