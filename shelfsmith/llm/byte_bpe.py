@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfsmith.llm.arrays import from_binary, from_lists, row_sums, slices, to_binary, to_lists
 from shelfsmith.llm.merging import Merger
+from shelfsmith.llm.split_pattern import pin_unicode_classes
 from shelfsmith.llm.tasks import MB, map_text, share
 
 # How the GPT-2 family of vocabularies cuts a text into pieces that are merged separately.
@@ -27,7 +28,7 @@ class Vocabulary:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self.merger = Merger(ranks)
-        self.pattern = regex.compile(pattern)
+        self.pattern = regex.compile(pin_unicode_classes(pattern))
         if self.pattern.groups:
             raise ValueError("the split pattern must not have capturing groups")
 
@@ -55,8 +56,9 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``ids``, the tokens of the whole text, to every row. A column of that name is replaced.
 
-    A null or empty text has no ids. There are no special tokens; their spellings are ordinary text. Of
-    equal pairs the leftmost is merged first. Other columns may be null, and repeated rows stay.
+    A null or empty text has no ids. A very long one is not cut, and must fit a task. There are no special
+    tokens; their spellings are ordinary text. Of equal pairs the leftmost is merged first. Other columns may
+    be null, repeated rows stay, and no rows give no rows.
     """
     shared = share(docs.sparkSession, vocabulary)
     ids = map_text(lambda texts: shared.value.to_ids(texts), "array<int>", _TEXT_AT_ONCE)
@@ -67,7 +69,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for, to every row. A column of that name is replaced.
 
     The result is binary because a cut sequence can end inside a character. A null list or id gives no
-    bytes. An id beyond the vocabulary is an error.
+    bytes, and a very long list is decoded whole. An id beyond the vocabulary is an error. Repeated rows stay,
+    and no rows give no rows.
     """
     shared = share(rows.sparkSession, vocabulary)
 

@@ -1,7 +1,9 @@
 import base64
+import sys
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -51,6 +53,17 @@ def test_odd_rows_encode_as_in_the_library_and_decode_to_their_bytes(spark, name
     assert byte_bpe.decode(byte_bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 
 
+@pytest.mark.parametrize("before, after", [("a", "'s"), ("1", "'s")])
+def test_every_code_point_is_split_as_in_the_library(before, after):
+    # With these ranks, two characters share a token exactly if they share a piece.
+    joints = [before.encode() + bytes([byte]) for byte in range(256)] + [after.encode()]
+    ranks = BYTES | {joint: rank for rank, joint in enumerate(joints, 256)}
+    points = [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]
+    text = "\n".join(before + chr(point) + after for point in points)
+    found = byte_bpe.Vocabulary(ranks).to_ids(pa.array([text])).flatten()
+    assert np.array_equal(found, library(ranks).encode_ordinary(text))
+
+
 def test_missing_ids_decode_to_nothing_and_unknown_ones_fail(spark):
     def decoded(*lists):
         return rows_of(
