@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfsmith.concurrency import together
 from shelfsmith.functions.calendar import month_number, within
-from shelfsmith.operators import feeds, prices, quality
-from shelfsmith.settings import Period
+from shelfsmith.operators import attributes, feeds, prices, quality
+from shelfsmith.settings import DEFAULTS, Period, Settings
 from shelfsmith.sources import schemas
 from shelfsmith.sources.files import write_table
 from shelfsmith.sources.warehouse import Warehouse
@@ -61,6 +61,22 @@ def read_valid_lines(spark: SparkSession, out: str, period: Period | None = None
     return lines.drop("tran_month")
 
 
+def validate_web_events(warehouse: Warehouse, out: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replace the typed table ``web_events`` and ``event_quarantine``; return the rows of both, typed.
+
+    The quarantine keeps the original text beside the problem, so its rows can be mended and sent again.
+    """
+    warehouse.check_schema("events")
+    typed = attributes.type_events(warehouse["events"], settings)
+    usable, faulty = typed.where(F.isnull("problem")).drop("props", "problem"), typed.dropna(subset="problem")
+    accepted, rejected = together(
+        warehouse.spark,
+        lambda: write_table(usable, f"{out}/web_events", replace=True),
+        lambda: write_table(faulty, f"{out}/event_quarantine", replace=True),
+    )
+    return accepted.unionByName(rejected.drop("props"), allowMissingColumns=True)
+
+
 def reconcile_deliveries(first: Warehouse, second: Warehouse, table: str, out: str) -> DataFrame:
     """Replace ``<table>_differences`` by the rows that a second delivery withdraws or adds."""
     for warehouse in (first, second):

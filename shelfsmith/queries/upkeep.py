@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsmith.jobs import tagging, upkeep, validation
-from shelfsmith.operators import feeds, quality
+from shelfsmith.operators import attributes, feeds, quality
 from shelfsmith.plans.history import HistoryPlan
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.workspace import new_folder
@@ -26,6 +26,16 @@ def validate_pos_lines(spark: SparkSession, folder: str) -> DataFrame:
     return validation.validate_pos_lines(Warehouse(spark, folder), new_folder(spark, "validation"))
 
 
+def validate_web_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Type the JSON attributes of the web store's events and quarantine those that are not as declared."""
+    return validation.validate_web_events(Warehouse(spark, folder), new_folder(spark, "validation"))
+
+
+def web_event_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which JSON attributes each type of web event carries, of which kind, and since when."""
+    return attributes.attribute_profile(Warehouse(spark, folder)["events"])
+
+
 def audit_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Skus whose missing or ambiguous master data would drop or multiply fact rows."""
     warehouse = Warehouse(spark, folder)

@@ -152,6 +152,23 @@ class PreferenceRules:
             raise ValueError(f"capture must lie above 0 and not above 1, unlike {self.capture}")
 
 
+# The JSON kinds that an attribute can be declared as, and the types of their columns.
+ATTRIBUTE_TYPES = {"integer": "bigint", "number": "double", "text": "string", "flag": "boolean"}
+
+
+@dataclass(frozen=True)
+class WebRules:
+    """The attributes that the web store's events carry, each as its name and one of ``ATTRIBUTE_TYPES``."""
+
+    required: tuple[tuple[str, str], ...] = (("k", "integer"),)
+    optional: tuple[tuple[str, str], ...] = ()
+
+    def __post_init__(self) -> None:
+        for name, kind in self.required + self.optional:
+            if kind not in ATTRIBUTE_TYPES:
+                raise ValueError(f"{name} must be one of {', '.join(ATTRIBUTE_TYPES)}, not {kind!r}")
+
+
 @dataclass(frozen=True)
 class Settings:
     """All rules of one run."""
@@ -163,6 +180,7 @@ class Settings:
     candidates: CandidateRules = CandidateRules()
     choice: ChoiceRules = ChoiceRules()
     preferences: PreferenceRules = PreferenceRules()
+    web: WebRules = WebRules()
 
     def for_season(self, name: str) -> "Settings":
         """The same rules for one of the ``SEASONS``."""

@@ -29,6 +29,8 @@ WAREHOUSE = {
     "store_members": "store_id bigint, member_id bigint, units bigint",
     "similar_members": "store_id bigint, member_id bigint, similar_member_id bigint, avg_distance double",
     "similar_stores": "store_id bigint, similar_store_id bigint, member_count bigint",
+    "events": """
+        event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string""",
 }
 # The look-alike model's tables. Those for further seasons come together, under these names after "season_".
 LOOK_ALIKE_TABLES = ("store_members", "similar_members", "similar_stores")

@@ -65,6 +65,11 @@ def _sometimes(one_in, column, *values, together_with=None):
 _HOT_SKU = """(SELECT sku_id FROM pos_lines JOIN products USING (product_id)
                WHERE season_code = 'F7' AND bu_no = 104 AND sku_id IS NOT NULL
                GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"""
+_ODD_PROPS = [
+    "", "{", "{k: 1}", '{"k": 1, "k": 2}', "[1]", "7", "null", "{}", '{"k": null}', '{"k": "12"}',
+    '{"k": 1.5}', '{"k": 9223372036854775808}', '{"k": [1]}', '{"K": 1}', '{"k": 1} and more',
+    '{"coupon": {"code": "é"}, "gift": true, "k": -3}',
+]
 _CORRUPTIONS = {
     "pos_lines": [
         _sometimes(3, "sku_id", _HOT_SKU),
@@ -110,6 +115,10 @@ _CORRUPTIONS = {
         _sometimes(20, "avg_distance", "NULL"),
     ],
     "similar_stores": [_sometimes(12, "member_count", "NULL", "0"), _sometimes(25, "similar_store_id", "77")],
+    "events": [
+        _sometimes(100, "props", "NULL", *(f"'{text}'" for text in _ODD_PROPS)),
+        *(_sometimes(40, name, "NULL") for name in ("event_type", "ts")),
+    ],
 }
 _NEAR_TWIN_STORE = """SELECT * REPLACE (78 AS store_id) FROM stock
     WHERE store_id = (SELECT max(store_id) FROM stores WHERE store_id <> 9300) AND sku_id // 1000 % 7 <> 0"""
