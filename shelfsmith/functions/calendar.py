@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from shelfsmith.functions.keys import floor_div
 from shelfsmith.settings import Period
 
+SECONDS_PER_DAY = 24 * 60 * 60
+
 
 def within(day: str, period: Period) -> Column:
     """Whether a date column lies in a period."""
@@ -28,6 +30,11 @@ def week_ending(day: str) -> Column:
     return F.date_add(day, 7 - F.dayofweek(day))
 
 
+def midnight(day: str) -> Column:
+    """The instant at which a date starts in UTC, whatever the session's time zone: a watermark's clock."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
+
+
 def year_of_week(week: str) -> Column:
     """The year in a week number."""
     return floor_div(week, 100)

@@ -25,6 +25,14 @@ def stock_levels(weekly_stock: DataFrame) -> DataFrame:
     return add_up(counted.select(*STORE_SKU, week_ending("week_end").alias("count_date"), level), ["level"])
 
 
+def count_arrivals(weekly_stock: DataFrame) -> DataFrame:
+    """The newest ``count_date`` that a store ``loaded_on`` each day. No count is newer than its load."""
+    loaded_on = F.to_date("loaded_at")
+    newest = F.max(F.least(week_ending("week_end"), loaded_on)).alias("count_date")
+    counted = weekly_stock.where(F.isnotnull("units"))
+    return counted.groupBy("store_id", loaded_on.alias("loaded_on")).agg(newest)
+
+
 def stock_out_alerts(levels: DataFrame) -> DataFrame:
     """From ``stock_levels``, one row for each run of empty counts that follows a stocked one.
 
