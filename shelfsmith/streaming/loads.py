@@ -1,6 +1,6 @@
 """Streams of loads, and running a stream over what has landed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from itertools import pairwise
 
@@ -27,10 +27,18 @@ def read_log(log: BatchLog) -> DataFrame:
 
 def replay_history(warehouse: Warehouse, table: str, landing: str, cutoffs: Sequence[date]) -> DataFrame:
     """Backfill: land a table's rows as they arrived, split at ``cutoffs``, and stream them load by load."""
+    *_, stream = replay_in_steps(warehouse, table, landing, cutoffs)
+    return stream
+
+
+def replay_in_steps(
+    warehouse: Warehouse, table: str, landing: str, cutoffs: Sequence[date]
+) -> Iterator[DataFrame]:
+    """Like ``replay_history``, but give the stream each time that another load has landed."""
     log = BatchLog(warehouse.spark, landing, schemas.WAREHOUSE[table])
     for number, (start, end) in enumerate(pairwise([None, *sorted(cutoffs), None])):
         log.add(str(number), lambda: warehouse.loaded_between(start, end)[table])
-    return read_log(log)
+        yield read_log(log)
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:

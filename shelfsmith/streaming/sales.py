@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 
 from shelfsmith.operators import demand, purchases, weekly_fact
 from shelfsmith.operators.joins import add_up
+from shelfsmith.operators.price_response import daily_units, price_response, price_starts
+from shelfsmith.operators.prices import STORE_SKU
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.batch_log import BatchLog
 from shelfsmith.sources.stored_table import StoredTable
 from shelfsmith.sources.warehouse import Warehouse
+from shelfsmith.streaming.interval_join import Feed, IntervalJoin
 from shelfsmith.streaming.loads import for_each_load
 
 UNITS_SOLD = "store_id bigint, fiscal_week int, sku_id bigint, line_count bigint, sold_units bigint"
@@ -61,3 +64,23 @@ def append_tagged_lines(
 
     for_each_load(lines, f"{out}/checkpoints/tagged_lines", apply)
     return table.read()
+
+
+def maintain_price_response(
+    price_rows: DataFrame,
+    lines: DataFrame,
+    out: str,
+    settings: Settings = DEFAULTS,
+    days: int = 14,
+    lateness_days: int = 7,
+) -> DataFrame:
+    """Catch up with both streams, and return the ``price_response`` over ``days`` on either side of a price.
+
+    Spark's state holds only the recent weeks. Rows that are over ``lateness_days`` late count all the same.
+    Keep both numbers the same for as long as the folder ``price_response``.
+    """
+    starts = Feed("price_starts", price_rows, price_starts, "start_date")
+    sold = Feed("daily_units", lines, partial(daily_units, settings=settings), "tran_date")
+    join = IntervalJoin(starts, sold, STORE_SKU, -days, days - 1, f"{out}/price_response", lateness_days)
+    join.catch_up()
+    return price_response(join.log(starts).read(), join.pairs())
