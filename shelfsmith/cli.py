@@ -24,9 +24,10 @@ from shelfsmith.plans.history import HistoryPlan
 from shelfsmith.queries.catalog import QUERIES
 from shelfsmith.session import build_session
 from shelfsmith.settings import SEASONS, Settings
+from shelfsmith.sources.files import write_table
 from shelfsmith.sources.schemas import WAREHOUSE
 from shelfsmith.sources.warehouse import Warehouse
-from shelfsmith.streaming import sales, sku_histories, supply
+from shelfsmith.streaming import overdue, sales, sku_histories, supply
 from shelfsmith.streaming.loads import read_loads
 
 # The streaming jobs and the tables whose loads each one reads.
@@ -39,6 +40,8 @@ STREAMS = {
     "stocked-ranges": ["weekly_stock"],
     "stock-out-alerts": ["weekly_stock"],
     "first-sales": ["daily_receipts", "pos_lines"],
+    "overdue-counts": ["weekly_stock"],
+    "price-response": ["price_feed", "pos_lines"],
 }
 
 
@@ -56,6 +59,11 @@ class Commands:
         validation.validate_price_feed(self.warehouse, self.out)
         validation.validate_pos_lines(self.warehouse, self.out).groupBy("status").sum("line_count").show()
 
+    def validate_events(self) -> None:
+        """Type the attributes of the web store's events, and quarantine those that are not as declared."""
+        events = validation.validate_web_events(self.warehouse, self.out, self.settings)
+        events.groupBy("problem").count().show()
+
     def reconcile(self, table: str, delivery: str) -> None:
         """Compare a source table with a second delivery of it, and store the rows that differ."""
         second = Warehouse(self.spark, delivery)
@@ -169,6 +177,11 @@ class Commands:
                 sku_histories.maintain_stock_out_alerts(rows, out)
             case "first-sales":
                 sku_histories.maintain_first_sales(rows, *more, out, self.settings)
+            case "overdue-counts":
+                overdue.maintain_overdue_counts(rows, out).where("closed_on IS NULL").show()
+            case "price-response":
+                response = sales.maintain_price_response(rows, *more, out, self.settings)
+                write_table(response, f"{out}/price_response_report", replace=True)
 
     def query(self, name: str) -> None:
         """Write a ready-made query, which uses the default settings, to the new table OUT/NAME."""
@@ -210,6 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
     exclude = {**store, "nargs": "*", "default": scoring.EXCLUDED_STORES}
     landing = {"nargs": "+", "help": "folder in which loads land, one for each table that the job reads"}
     add(Commands.validate)
+    add(Commands.validate_events)
     add(Commands.reconcile, {"table": {"choices": WAREHOUSE}, "delivery": {"help": "a second warehouse"}})
     add(Commands.tag_purchases)
     add(Commands.append_purchases, {"first_week": {"type": int}, "last_week": {"type": int}})

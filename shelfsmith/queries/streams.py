@@ -7,8 +7,8 @@ from shelfsmith.queries.upkeep import LOAD_CUTOFFS
 from shelfsmith.sources.files import write_table
 from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.workspace import new_folder
-from shelfsmith.streaming import sales, sku_histories, supply
-from shelfsmith.streaming.loads import replay_history
+from shelfsmith.streaming import overdue, sales, sku_histories, supply
+from shelfsmith.streaming.loads import replay_history, replay_in_steps
 
 
 def _backfill(warehouse: Warehouse, table: str) -> tuple[DataFrame, str]:
@@ -65,3 +65,16 @@ def stream_receipt_to_first_sale(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder)
     (receipts, out), (lines, _) = (_backfill(warehouse, table) for table in ("daily_receipts", "pos_lines"))
     return sku_histories.maintain_first_sales(receipts, lines, out)
+
+
+def stream_overdue_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts that open when a store's stock counts stop arriving and close when a fresh one is loaded."""
+    return overdue.maintain_overdue_counts(*_backfill(Warehouse(spark, folder), "weekly_stock"))
+
+
+def stream_price_change_response(spark: SparkSession, folder: str) -> DataFrame:
+    """The units sold in the two weeks before and after each new price, as prices and till lines stream in."""
+    warehouse, out = Warehouse(spark, folder), new_folder(spark, "stream")
+    tables = "price_feed", "pos_lines"
+    steps = (replay_in_steps(warehouse, table, f"{out}/landing/{table}", LOAD_CUTOFFS) for table in tables)
+    return [sales.maintain_price_response(prices, lines, out) for prices, lines in zip(*steps)][-1]
