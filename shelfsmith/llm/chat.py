@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsmith.llm.reply_trees import best_paths
+from shelfsmith.llm.reply_trees import CROWD, best_paths
 from shelfsmith.sources.workspace import materialize
 
 _PATH = ["conv_id", "branch", "score"]
@@ -85,7 +85,7 @@ def format_conversations(
     branches: int = 1,
     learned_roles: Sequence[str] = ("assistant",),
     learn_closing: bool = False,
-    crowd: int = 20_000,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """One row for each of the ``best_paths``: ``conv_id``, ``branch``, ``score``, ``text``, ``loss_spans``.
 
@@ -98,7 +98,7 @@ def format_conversations(
     a repeated id, the lowest role and text count. Other columns are ignored, and no rows give no rows.
     """
     said = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))).alias("said")
-    steps = best_paths(messages, branches).withColumn("step", F.struct("branch", "score", "position"))
+    steps = best_paths(messages, branches, crowd).withColumn("step", F.struct("branch", "score", "position"))
     rows = messages.select("conv_id", "message_id", said).unionByName(steps, allowMissingColumns=True)
 
     def write(some: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ a ``score``. Each join doubles the stretch of its path that a message knows, so
 logarithm of the longest path. A stretch is held as its totals and the message above it, never as a list. Only
 the chosen paths are spelled out, by following the same stretches again.
 
-No text takes part, and rows are joined by message, so a tree may be of any size.
+No text takes part, and rows are joined by message, so a tree may be of any size. Where one is crowded, the
+joins are salted, since all of its messages may ask for the same one above them.
 """
 
 import math
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 
 from shelfsmith.functions.numeric import or_zero
 from shelfsmith.llm.repeats import mend_repeats
+from shelfsmith.operators.joins import look_up_in_slices
 from shelfsmith.operators.ranking import top_k
 from shelfsmith.sources.workspace import materialize
 
+# A tree of more messages than this is spread over tasks.
+CROWD = 20_000
 _TOTALS = ("length", "rated", "score")
 
 
@@ -41,7 +45,7 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     return rows.select("conv_id", *links, F.lit(None).cast("double").alias("score"), "role", "text")
 
 
-def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
+def best_paths(messages: DataFrame, branches: int = 1, crowd: int = CROWD) -> DataFrame:
     """Each conversation's best paths: ``conv_id``, ``branch``, ``score``, ``position`` and ``message_id``.
 
     A path's score is the mean of its messages' finite scores. ``branch`` ranks from 1 to ``branches`` by
@@ -50,9 +54,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     Ids may be of any type that sorts. A message is a root if its parent is null, missing or itself, and a
     conversation may have several. Messages that lead into a cycle reach no root and are left out. Of a
-    repeated id, the lowest parent and the highest score count. Other columns are ignored.
+    repeated id, the lowest parent and the highest score count. Other columns are ignored, and no rows give no
+    rows. No result depends on ``crowd``.
     """
-    rounds = _climb(_links(messages))
+    rounds = _climb(_links(messages), crowd)
     answered = rounds[0].select(F.col("above").alias("node")).distinct()
     leaves = _rooted(rounds).join(answered, "node", "left_anti")
     scored = leaves.select("node.conv_id", F.try_divide("score", "rated").alias("score"), "length", "node")
@@ -91,9 +96,10 @@ def _links(messages: DataFrame) -> DataFrame:
     )
 
 
-def _climb(links: DataFrame) -> list[DataFrame]:
+def _climb(links: DataFrame, crowd: int) -> list[DataFrame]:
     """The stretches after 0, 1, 2, ... doublings. A message leaves once its stretch has reached a root."""
     rounds = [materialize(links, "links")]
+    is_crowded = not rounds[0].groupBy("node.conv_id").count().where(F.col("count") > crowd).isEmpty()
     while True:
         climbing, arrived = rounds[-1].agg(F.count("above"), F.count_if(F.isnull("above"))).first()
         # Every join brings some message of an unfinished path to its root, unless only cycles are left.
@@ -103,8 +109,11 @@ def _climb(links: DataFrame) -> list[DataFrame]:
         known = lower.union(_rooted(rounds))
         upper = known.select(F.col("node").alias("above"), F.struct("*").alias("upper"))
         totals = ((F.col(name) + or_zero(f"upper.{name}")).alias(name) for name in _TOTALS)
-        longer = lower.join(upper, "above", "left").select("node", "upper.above", *totals)
-        rounds.append(materialize(longer, "stretches"))
+        if is_crowded:
+            met = look_up_in_slices(lower, upper, "above", salt="node")
+        else:
+            met = lower.join(upper, "above", "left")
+        rounds.append(materialize(met.select("node", "upper.above", *totals), "stretches"))
 
 
 def _rooted(rounds: list[DataFrame]) -> DataFrame:

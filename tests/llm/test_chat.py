@@ -69,14 +69,28 @@ def read_back(formatted, template):
     return {tuple(row[:2]): (list(map(tuple, row[2])), *row[3:]) for row in rows}
 
 
-def test_the_best_paths_are_those_of_a_plain_walk(spark):
+@pytest.mark.parametrize("crowd", [1000, 100])
+def test_the_best_paths_are_those_of_a_plain_walk(spark, crowd):
     rows = random_trees(1, [1, 2, 3, 5, 8, 40, 40, 300])
     wanted = [
         (conv_id, branch, score, position, row[1])
         for conv_id, branch, score, path in plain_paths(rows, 4)
         for position, row in enumerate(path)
     ]
-    assert_same_rows(best_paths(table(spark, MESSAGES, rows), 4), wanted)
+    assert_same_rows(best_paths(table(spark, MESSAGES, rows), 4, crowd), wanted)
+
+
+def test_a_third_of_all_messages_may_answer_one(spark):
+    messages = spark.range(90_000).selectExpr(
+        "if(id < 30000, 0, id div 2) AS conv_id",
+        "id AS message_id",
+        "if(id < 30000, 0, id - id % 2) AS parent_id",
+        "double(id % 1000) AS score",
+        "if(parent_id = id, 'user', 'assistant') AS role",
+        "string(id) AS text",
+    )
+    found = read_back(format_conversations(messages, branches=2), Template())
+    assert len(found) == 30_002 and [found[0, branch][1] for branch in (1, 2)] == [["999"], ["1999"]]
 
 
 def test_broken_links_have_defined_paths(spark):
