@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current as loads land in a folder.
 
-Rows arrive months late and none may be dropped, so no watermark could ever expire state. Where a row changes
-only its own week, the state is therefore the stored table itself: a micro-batch is aggregated and folded into
-the partitions that it touches. Where a row can change any week, ``sku_histories`` uses Spark's state store.
-Either way, the batch operators are reused as they are.
+Rows arrive months late and none may be dropped. Where a row changes only its own week, the state is therefore
+the stored table itself: a micro-batch is aggregated and folded into the partitions that it touches. Where a
+row can change any week, ``sku_histories`` uses Spark's state store. Watermarks only ever bound state, in
+``interval_join``, or fire timeouts, in ``overdue``. The batch operators are reused as they are.
 """
