@@ -112,10 +112,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def stratified_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in shards that have equal numbers of rows and the same mixture of sources."""
     data = F.coalesce("text", F.lit("")).cast("binary")
-    return assign_shards(read_table(spark, folder, "documents"), SHARDS).select(
+    digests = (F.length(data).cast("long") + 1).alias("size"), F.crc32(data).alias("text_crc32")
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", *digests)
+    return assign_shards(docs, SHARDS).select(
         "doc_id",
-        (F.length(data).cast("long") + 1).alias("size"),
-        F.crc32(data).alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

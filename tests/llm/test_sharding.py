@@ -1,3 +1,4 @@
+import re
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -40,6 +41,22 @@ def test_every_shard_and_every_stretch_of_it_has_the_mixture(mixed):
             )
 
 
+@pytest.mark.parametrize("shards, seed", [(7, 0), (16, 3)])
+def test_places_equal_those_of_a_plain_sort_by_fractional_rank(mixed, shards, seed):
+    lots = (F.xxhash64(F.lit(seed), name).alias(f"{name}_lot") for name in ("doc_id", "source"))
+    ranks, by_fraction = Counter(), []
+    for row in sorted(mixed.select(*lots, "*").collect()):
+        ranks[row.source] += 1
+        phase = row.source_lot % 2**30 / 2**30
+        by_fraction.append(((ranks[row.source] - phase) / SIZES[row.source], row.doc_id))
+    filled, wanted = Counter(), []
+    for position, (_, doc_id) in enumerate(sorted(by_fraction)):
+        shard = position * shards // len(by_fraction)
+        wanted.append((doc_id, shard, filled[shard]))
+        filled[shard] += 1
+    assert_same_rows(assign_shards(mixed, shards, seed=seed).select("doc_id", "shard", "slot"), wanted)
+
+
 def test_the_seed_alone_decides_the_order(mixed):
     def order(docs, seed):
         return [
@@ -74,8 +91,12 @@ def test_written_shards_hold_their_rows_in_slot_order(mixed, out):
     assert [slot for path in files for slot in pq.read_table(path)["slot"].to_pylist()] == list(range(968))
 
 
-def test_the_sample_corpus_is_dealt_whole(spark, sample_dir, sample_rows):
-    found = queries.stratified_shards(spark, sample_dir).toArrow()
+def test_the_sample_corpus_is_dealt_whole(spark, sample_dir, sample_rows, capsys):
+    dealt = queries.stratified_shards(spark, sample_dir)
+    dealt.explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+    found = dealt.toArrow()
     assert_even_and_gapless(found, 16)
     wanted = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in sample_rows]
     assert rows_of(found, "doc_id", "size", "text_crc32") == wanted
