@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from shelfsmith.llm.arrays import SCORE_UNIT, combine, number_pairs, sorted_order, to_lists
-from shelfsmith.llm.bundles import add_runs, add_up, bundle
+from shelfsmith.llm.bundles import add_runs, add_up, bundle, bundle_entries
 from shelfsmith.llm.suffix_tree import NO_WORD, Grams, Rules, ShortWords, Top
 
 # The columns of ``Branches.sums``. Costs are negative log10 probabilities, in multiples of ``SCORE_UNIT``.
@@ -37,26 +37,36 @@ class Trunk(NamedTuple):
 
     def deal(self, grams: Grams, wave: int) -> list[pa.RecordBatch]:
         """Bundles of the tokens of one wave's parts. A token's content alone decides its part."""
-        states, size = self.top.states_of(grams), len(grams.scored)
-        inner, keys = np.flatnonzero(states > 0), grams.words.take(grams.codes[1])
-        keys[inner] = grams.words.take(grams.codes[self.top.depths.take(states.take(inner)) + 1, inner])
-        # A token whose whole context is in the top has no branch, so any part can take it.
-        ends = keys == NO_WORD
-        keys[ends] = combine(grams.doc_ids[ends], grams.words.take(grams.codes[0][ends]))
-        wanted, words = self.top.waves_of(keys) == wave, self.short.shorten(grams.words)
-
-        def columns_of(places: np.ndarray) -> np.ndarray:
-            own = states.take(places)
-            # Positions in the flattened codes. Those beyond the end are clipped to the line of ``NO_WORD``.
-            below = (self.top.depths.take(own) + 1) * size + places
-            older = (grams.codes.take(below + n * size, mode="clip") for n in range(self.rules.max_depth))
-            spelled = map(words.take, [grams.codes[0].take(places), *older])
-            uses = (column.take(places) for column in (grams.doc_ids, grams.learned, grams.scored))
-            return np.stack([self.top.routes_of(own, keys.take(places)), own, *spelled, *uses])
-
-        # A branch is small, or it would be in the top. Only the other tokens can repeat without bound.
-        summed = add_up(columns_of(np.flatnonzero(wanted & ends)), keys=self.width - 1)
-        return [bundle(rows[0], rows[1:]) for rows in (columns_of(np.flatnonzero(wanted & ~ends)), summed)]
+        top, size, words = self.top, len(grams.texts), self.short.shorten(grams.words)
+        states = top.states_of(grams)
+        # Positions in the flattened codes. Those beyond the end are clipped to the line of ``NO_WORD``.
+        below = ((top.depths + 1) * size).take(states) + np.arange(size)
+        branches = grams.codes.take(below)
+
+        def spelled(places: np.ndarray) -> list[np.ndarray]:
+            firsts = below.take(places)
+            older = (grams.codes.take(firsts + n * size, mode="clip") for n in range(self.rules.max_depth))
+            return [grams.codes[0].take(places), *older]
+
+        wanted = (top.waves_of(grams.words) == wave) & (grams.words != NO_WORD)
+        places = np.flatnonzero(wanted.take(branches))
+        own, codes, texts = states.take(places), spelled(places), grams.texts.take(places)
+        routes = top.routes_of(own, grams.words.take(branches.take(places)))
+        order, met = sorted_order(routes), pa.array(own).dictionary_encode()
+        by_state = met.dictionary.to_numpy()[None], [met.indices.to_numpy()]
+        tables = by_state, (words[None], codes), (grams.uses, [texts])
+        in_order = ((table, [pick.take(order) for pick in picks]) for table, picks in tables)
+        branching = bundle_entries(routes.take(order), *in_order)
+
+        # A token whose whole context is in the top has no branch, so any part can take it. Only such tokens
+        # can repeat without bound, since a branch is small or it would be in the top.
+        places = np.flatnonzero(branches == NO_WORD)
+        keys = combine(grams.uses[0, grams.texts[places]], grams.words[grams.codes[0, places]])
+        places, keys = (column.compress(top.waves_of(keys) == wave) for column in (places, keys))
+        routes, uses = top.routes_of(states[places], keys), grams.uses[:, grams.texts[places]]
+        ends = np.stack([routes, states[places], *map(words.take, spelled(places)), *uses])
+        summed = add_up(ends, keys=self.width - 1)
+        return [branching, bundle(summed[0], summed[1:])]
 
 
 class Questions(NamedTuple):

@@ -42,16 +42,32 @@ _BLOCK_ROWS, _PORTION_ROWS = 2048, 500_000
 
 def bundle(routes: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
     """One bundle for each distinct route, with its rows in their given order."""
-    order, width = sorted_order(routes), len(columns)
-    blocks = np.split(order, range(_BLOCK_ROWS, len(order), _BLOCK_ROWS))
-    heads, tails, sizes = map(np.concatenate, zip(*(_pack(columns.take(block, axis=1)) for block in blocks)))
-    starts = run_starts(routes.take(order))
-    rows = np.diff(starts, append=len(order))
+    order = sorted_order(routes)
+    return bundle_entries(routes.take(order), (columns, [order]))
+
+
+def bundle_entries(routes: np.ndarray, *tables: tuple[np.ndarray, list[np.ndarray]]) -> pa.RecordBatch:
+    """``bundle`` for rows that are sorted by route, and put together from the entries of small tables.
+
+    A table is its columns and some picks, each of which names an entry for every row. An entry is coded only
+    once, however many rows have it.
+    """
+    heads, tails, places, known = [], [], [], 0
+    for columns, picks in tables:
+        blocks = np.split(columns, range(_BLOCK_ROWS, columns.shape[1], _BLOCK_ROWS), axis=1)
+        head, tail, sizes = map(np.concatenate, zip(*map(_pack, blocks)))
+        heads += [head.reshape(-1, len(columns)).take(pick, axis=0) for pick in picks]
+        places += [pick + known for pick in picks]
+        tails.append(to_binary(tail, sizes))
+        known += len(sizes)
+    picked = pa.concat_arrays(tails).take(np.stack(places, axis=1, dtype=np.int32).ravel())
+    starts = run_starts(routes)
+    rows, (data, sizes) = np.diff(starts, append=len(routes)), from_binary(picked)
     return pa.record_batch(
         {
-            "route": pa.array(routes[order[starts]], pa.int64()),
-            "heads": to_binary(heads, rows * width),
-            "tails": to_binary(tails, row_sums(sizes, rows)),
+            "route": pa.array(routes.take(starts), pa.int64()),
+            "heads": to_binary(np.hstack(heads).ravel(), rows * sum(head.shape[1] for head in heads)),
+            "tails": to_binary(data, np.add.reduceat(sizes, starts * len(places))),
         }
     )
 

@@ -77,10 +77,6 @@ class Growth:
         rows = reduce(DataFrame.unionByName, (self._store_and_free(wave, "branches") for wave in grown))
         return rows.where(F.isnull("gain")).join(F.broadcast(self._pruned_states(rows)), "state", "left")
 
-    def by_route(self, bundles: DataFrame) -> GroupedData:
-        """Group at the full width, which a cogroup insists on. One shuffle then serves all who read it."""
-        return spread_groups(bundles, shuffle_width(self._spark), "route")
-
     def _map(self, function: Callable[[Grams], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         return self._map_tasks(lambda chunks: (rows for grams in chunks for rows in function(grams)), schema)
 
@@ -102,7 +98,7 @@ class Growth:
         def sample(chunks: Iterable[Grams]) -> Batches:
             draw = np.random.default_rng(TaskContext.get().partitionId())
             for grams in chunks:
-                yield grams.contexts(np.flatnonzero(draw.random(len(grams.scored)) < rate))
+                yield grams.contexts(np.flatnonzero(draw.random(len(grams.texts)) < rate))
 
         hits = self._map_tasks(sample, "context long, parent long, word long, depth long")
         counted = hits.groupBy(hits.columns).count()
@@ -117,11 +113,12 @@ class Growth:
         shared, parts = share(self._spark, top), top.parts
 
         def count(grams: Grams) -> Batches:
-            learned = np.flatnonzero(grams.learned > 0)
+            times = grams.uses[1].take(grams.texts)
+            learned = np.flatnonzero(times > 0)
             states, codes = shared.value.states_of(grams).take(learned), grams.codes[0].take(learned)
             pairs, examples = number_pairs(states, codes)
             states, words = states.take(examples), grams.words.take(codes.take(examples))
-            counts = np.bincount(pairs, grams.learned.take(learned)).astype(np.int64)
+            counts = np.bincount(pairs, times.take(learned)).astype(np.int64)
             # A frequent word follows very many states, so the rows first meet by state and word together.
             yield bundle(scramble(combine(states, words)) % parts, np.stack([states, words, counts]))
 
@@ -136,8 +133,8 @@ class Growth:
             rows = add_bundles(batches, width=3, keys=2)
             yield bundle(rows[1] % parts, rows)
 
-        by_pair = self.by_route(self._map(count, BUNDLES)).applyInArrow(add_pairs, BUNDLES)
-        return self._store_and_free(self.by_route(by_pair).applyInArrow(add_words, BUNDLES), "top_counts")
+        by_pair = self._map(count, BUNDLES).groupBy("route").applyInArrow(add_pairs, BUNDLES)
+        return self._store_and_free(by_pair.groupBy("route").applyInArrow(add_words, BUNDLES), "top_counts")
 
     def _sizes(self, top: Top) -> tuple[np.ndarray, np.ndarray]:
         """By state, the tokens and the kinds of token after it."""
@@ -169,8 +166,8 @@ class Growth:
             pa.default_memory_pool().release_unused()
             return pa.concat_tables([pick(branches), branches.gains()], promote_options="default")
 
-        sent = self.by_route(self.deal(wave))
-        return sent.cogroup(self.by_route(self._ask_top(sent))).applyInArrow(grow, f"{schema}, gain double")
+        sent = _by_route(self.deal(wave))
+        return sent.cogroup(_by_route(self._ask_top(sent))).applyInArrow(grow, f"{schema}, gain double")
 
     def _ask_top(self, sent: GroupedData) -> DataFrame:
         """The counts for each part's ``Questions``. Taken by ``sender``, they are in the questions' order."""
@@ -193,8 +190,8 @@ class Growth:
             table = pa.concat_tables(answers)
             return table.append_column("sender", pa.repeat(route[0], len(table)))
 
-        questions = self.by_route(sent.applyInArrow(ask, BUNDLES))
-        return questions.cogroup(self.by_route(self._counts)).applyInArrow(answer, f"{BUNDLES}, sender long")
+        questions, counts = sent.applyInArrow(ask, BUNDLES).groupBy("route"), self._counts.groupBy("route")
+        return questions.cogroup(counts).applyInArrow(answer, f"{BUNDLES}, sender long")
 
     def _pruned_states(self, rows: DataFrame) -> DataFrame:
         trunk, top = self.trunk, self.trunk.top
@@ -204,6 +201,11 @@ class Growth:
         return self._spark.createDataFrame(pa.table({"state": pruned, "kept_depth": depths[pruned]}))
 
 
+def _by_route(bundles: DataFrame) -> GroupedData:
+    """Group at the full width, which a cogroup insists on. One shuffle then serves all who read it."""
+    return spread_groups(bundles, shuffle_width(bundles.sparkSession), "route")
+
+
 def _sums_by_state(rows: DataFrame, top: Top, *names: str) -> tuple[np.ndarray, ...]:
     states, *sums = (column.to_numpy() for column in rows.groupBy("state").sum(*names).toArrow().columns)
     return tuple(np.bincount(states, values, len(top.depths)) for values in sums)

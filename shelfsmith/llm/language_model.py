@@ -152,7 +152,7 @@ def _scores(growth: Growth) -> DataFrame:
         return pa.concat_tables([pa.table(list(sums), SUMS), gains], promote_options="default")
 
     def by_document(rows: DataFrame) -> DataFrame:
-        return growth.by_route(rows).applyInArrow(add, f"{' long, '.join(SUMS)} long, gain double")
+        return rows.groupBy("route").applyInArrow(add, f"{' long, '.join(SUMS)} long, gain double")
 
     sums = growth.harvest(to_documents, f"{BUNDLES}, state long", by_document).where(F.isnull("kept_depth"))
     return sums.groupBy("doc_id").agg(

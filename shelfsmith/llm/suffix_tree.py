@@ -56,31 +56,30 @@ def tokenized(chunk: pa.RecordBatch) -> pa.RecordBatch:
 
 
 class Grams(NamedTuple):
-    """Some tokens with their contexts, and how many times each is ``learned`` from and ``scored``.
+    """Some tokens with their contexts, and the ``texts`` that they come from.
 
     ``codes`` point to the hashes in ``words``. Its first line has the tokens, the next ones have ever older
-    words of their contexts, and the last has only ``NO_WORD``.
+    words of their contexts, and the last has only ``NO_WORD``. ``texts`` point into ``uses``, whose lines
+    have a text's document, and how many times its tokens are learned from and scored.
     """
 
     words: np.ndarray
     codes: np.ndarray
-    doc_ids: np.ndarray
-    learned: np.ndarray
-    scored: np.ndarray
+    texts: np.ndarray
+    uses: np.ndarray
 
     @classmethod
     def of_texts(cls, row: pa.RecordBatch, max_depth: int) -> "Grams":
         """Every token in one row from ``tokenized``."""
         hashes, texts = (_from_planes(row[name][0], np.int64) for name in ("words", "texts"))
-        (lengths, doc_ids, *uses), tokens = texts.reshape(4, -1), _from_planes(row["codes"][0], np.int32)
+        (lengths, *uses), tokens = texts.reshape(4, -1), _from_planes(row["codes"][0], np.int32)
         codes = np.zeros((max_depth + 2, len(tokens)), np.int32)
         codes[0] = tokens
         for depth in range(1, max_depth + 1):
             codes[depth, 1:] = codes[depth - 1, :-1]
             # An end token before every text marks its start, and nothing precedes that.
             codes[depth, offsets_of(lengths)[:-1]] = tokens[-1] if depth == 1 else NO_WORD
-        by_token = (column.repeat(lengths) for column in (doc_ids, *np.array(uses, np.int8)))
-        return cls(np.append(NO_WORD, hashes), codes, *by_token)
+        return cls(np.append(NO_WORD, hashes), codes, owners(lengths), np.stack(uses))
 
     @classmethod
     def of_counts(cls, rows: pa.RecordBatch, max_depth: int) -> "Grams":
@@ -89,7 +88,8 @@ class Grams(NamedTuple):
         words, numbers = np.unique(np.append(rows["word"].to_numpy(), older.to_numpy()), return_inverse=True)
         codes, none = np.zeros((max_depth + 2, len(rows)), np.int32), np.zeros(len(rows), np.int64)
         codes[0], codes[spans(1, depths), owners(depths)] = np.split(numbers + 1, [len(rows)])
-        return cls(np.append(NO_WORD, words), codes, none, rows["count"].to_numpy(), none)
+        uses = np.stack([none, rows["count"].to_numpy(), none])
+        return cls(np.append(NO_WORD, words), codes, np.arange(len(rows)), uses)
 
     def contexts(self, places: np.ndarray) -> pa.RecordBatch:
         """All contexts of some tokens: each one's hash, its parent's, its oldest word and its depth."""

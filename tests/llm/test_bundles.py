@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfsmith.llm.arrays import number_pairs, positions_in, positions_in_sorted, sorted_order
-from shelfsmith.llm.bundles import add_bundles, bundle, unbundle
+from shelfsmith.llm.bundles import add_bundles, bundle, bundle_entries, unbundle
 
 LONGS = st.integers(-(2**63), 2**63 - 1) | st.builds(
     lambda bits, step: 2**bits + step, st.integers(0, 62), st.integers(-1, 0)
@@ -28,6 +28,14 @@ def test_each_route_gets_its_rows_back_in_their_order(rows):
         assert np.array_equal(unbundle(bundles[place : place + 1], 2), columns[1:, columns[0] == route])
 
 
+def test_rows_put_together_from_entries_are_bundled_like_whole_ones():
+    draw = np.random.default_rng(0)
+    words, pairs = np.array([[0, 31, 32, -1, 2**62]]), draw.integers(-5, 2**40, (2, 7))
+    routes, first, second, pair = np.sort(draw.integers(0, 9, 300)), *draw.integers(0, 5, (3, 300))
+    whole = np.vstack([words[:, first], words[:, second], pairs[:, pair]])
+    assert bundle_entries(routes, (words, [first, second]), (pairs, [pair])).equals(bundle(routes, whole))
+
+
 def test_bundles_from_many_tasks_add_up():
     draw = np.random.default_rng(1)
     columns = np.stack([draw.choice([-(2**63), -1, 0, 7, 2**40], 700_000), draw.integers(0, 9, 700_000)])
