@@ -16,7 +16,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from shelfsmith.llm.arrays import combine, from_binary, offsets_of, positions_in, positions_in_sorted, spans
+from shelfsmith.llm.arrays import (
+    combine,
+    from_binary,
+    offsets_of,
+    positions_in,
+    positions_in_sorted,
+    run_starts,
+    spans,
+)
 from shelfsmith.llm.words import term_tokens
 
 GRAM, TERM, PAIR = range(3)
@@ -26,7 +34,8 @@ _GRAM_BYTES = 8
 class Level(NamedTuple):
     """P(symbol | context) = ``mass`` of the two + ``backoff`` of the context × the next level's probability.
 
-    Both tables have a column per class, ordinary first, and a last row for whatever is not listed.
+    Both tables have a column per class, ordinary first, or one that the classes share. Their last row is for
+    whatever is not listed.
     """
 
     expressions: np.ndarray
@@ -36,10 +45,11 @@ class Level(NamedTuple):
 
 
 class ClassModels(NamedTuple):
-    """The levels of both models. ``grams`` is sorted; ``byte_pairs`` has every byte after every byte."""
+    """The levels of both models. Grams are sorted; ``byte_pairs`` has every byte after every byte."""
 
     pairs: Level
-    grams: Level
+    own_grams: Level
+    shared_grams: Level
     byte_pairs: np.ndarray
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,9 +69,11 @@ class ClassModels(NamedTuple):
     def byte_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each gram and class, the probability of its last byte after its other ones."""
         grams, places = np.unique(grams, return_inverse=True)
-        probabilities = self.grams.backoff.take(positions_in_sorted(grams >> 8, self.grams.contexts), axis=0)
-        probabilities *= self.byte_pairs.take(grams & 0xFFFF)[:, None]
-        probabilities += self.grams.mass.take(positions_in_sorted(grams, self.grams.expressions), axis=0)
+        probabilities = self.byte_pairs.take(grams & 0xFFFF)[:, None]
+        for level in (self.shared_grams, self.own_grams):
+            mass = level.mass.take(positions_in_sorted(grams, level.expressions), axis=0)
+            backoff = level.backoff.take(positions_in_sorted(grams >> 8, level.contexts), axis=0)
+            probabilities = mass + backoff * probabilities
         return probabilities.take(places, axis=0)
 
 
@@ -75,41 +87,41 @@ def byte_grams(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return windows & masks.take(spans(1, sizes + 1), mode="clip"), sizes + 1
 
 
-def estimate(counts: pa.Table, discount: float, significant: float) -> ClassModels:
-    """The models for rows of ``kind``, ``previous``, ``symbol``, ``distinctive`` and counts by class.
+def estimate(grams: pa.Table, others: pa.Table, discount: float, significant: float) -> ClassModels:
+    """The models for rows of ``symbol``, ``distinctive`` and counts by class.
 
-    A distinctive gram stays with its classes if they also differ in its last byte: by a G-test above
+    ``grams`` is sorted. The ``others`` also have a ``kind``, and a pair has its ``previous`` term. A
+    distinctive gram stays with its classes if they also differ in its last byte: by a G-test above
     ``significant``, or because only one of them has the bytes before it.
     """
-    grams, terms, pairs = (counts.filter(counts["kind"].to_numpy() == kind) for kind in (GRAM, TERM, PAIR))
+    terms, pairs = (others.filter(others["kind"].to_numpy() == kind) for kind in (TERM, PAIR))
     return ClassModels(
         _pair_level(pairs, terms, discount),
-        _gram_level(grams.sort_by("symbol"), discount, significant),
+        *_gram_levels(grams, discount, significant),
         _byte_pairs(grams["symbol"].to_numpy(), discount),
     )
 
 
 def _pair_level(pairs: pa.Table, terms: pa.Table, discount: float) -> Level:
+    pairs = pairs.sort_by("previous")
     previous = pairs["previous"].to_numpy()
-    contexts, context = np.unique(previous, return_inverse=True)
     totals = _by_class(terms)[positions_in(previous, terms["symbol"].to_numpy())]
     mass = _discounted(_by_class(pairs), totals, discount)
-    return _level(combine(previous, pairs["symbol"].to_numpy()), mass, contexts, 1 - _sums(context, mass))
+    return _level(combine(previous, pairs["symbol"].to_numpy()), previous, mass)
 
 
-def _gram_level(rows: pa.Table, discount: float, significant: float) -> Level:
-    """The classes' level and the shared one, multiplied out."""
+def _gram_levels(rows: pa.Table, discount: float, significant: float) -> tuple[Level, Level]:
+    """From sorted grams, the classes' own level and the shared one."""
     grams, counts = rows["symbol"].to_numpy(), _by_class(rows)
-    contexts, context = np.unique(grams >> 8, return_inverse=True)
-    totals = _sums(context, counts)[context]
-    differs = (_g_test(counts, totals) > significant) | (totals.min(axis=1) == 0)
-    held = (rows["distinctive"].to_numpy() & differs)[:, None]
-    own = held * _discounted(counts, totals, discount)
-    passed = np.where(held, counts > 0, counts).sum(axis=1, keepdims=True)
-    shared = _discounted(passed, _sums(context, passed)[context], discount)
-    to_shared = 1 - _sums(context, own)
-    to_byte_pairs = to_shared * (1 - _sums(context, shared))
-    return _level(grams, own + to_shared[context] * shared, contexts, to_byte_pairs)
+    tested = np.flatnonzero(rows["distinctive"].to_numpy())
+    totals = _context_totals(grams >> 8, counts)[tested]
+    differs = (_g_test(counts[tested], totals) > significant) | (totals.min(axis=1) == 0)
+    held = tested[differs]
+    own = _level(grams[held], grams[held] >> 8, _discounted(counts[held], totals[differs], discount))
+
+    counts[held] = counts[held] > 0
+    counts = counts.sum(axis=1, keepdims=True)
+    return own, _level(grams, grams >> 8, _discounted(counts, _context_totals(grams >> 8, counts), discount))
 
 
 def _byte_pairs(grams: np.ndarray, discount: float) -> np.ndarray:
@@ -131,16 +143,20 @@ def _g_test(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return 2 * (apart - log_likelihood(counts.sum(axis=1), totals.sum(axis=1)))
 
 
-def _level(expressions: np.ndarray, mass: np.ndarray, contexts: np.ndarray, backoff: np.ndarray) -> Level:
-    return Level(expressions, np.vstack([mass, np.zeros(2)]), contexts, np.vstack([backoff, np.ones(2)]))
+def _level(expressions: np.ndarray, contexts: np.ndarray, mass: np.ndarray) -> Level:
+    """From expressions that are sorted by their ``contexts``."""
+    starts, mass = run_starts(contexts), np.pad(mass, [(0, 1), (0, 0)])
+    backoff = 1 - np.add.reduceat(mass, np.append(starts, len(contexts)))
+    return Level(expressions, mass, contexts[starts], backoff)
 
 
 def _discounted(counts: np.ndarray, totals: np.ndarray, discount: float) -> np.ndarray:
     return np.maximum(counts - discount, 0) / np.maximum(totals, 1)
 
 
-def _sums(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column) for column in values.T])
+def _context_totals(contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    starts = run_starts(contexts)
+    return np.add.reduceat(counts, starts).repeat(np.diff(starts, append=len(contexts)), axis=0)
 
 
 def _by_class(rows: pa.Table) -> np.ndarray:

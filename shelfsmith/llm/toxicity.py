@@ -78,15 +78,12 @@ def fit_toxicity(
         .withColumn("aside", F.pmod(F.xxhash64("family"), F.lit(_CALIBRATION_FOLDS)) == 0),
         "distinct_examples",
     )
+    curve = _calibrate(examples, discount, max_expressions)
     models, examples = _fit_models(examples, discount, max_expressions)
     ordinary, toxic = _class_sizes(examples)
     if not (ordinary and toxic):
         return ToxicityModel(models, 0.0, math.inf if toxic else -math.inf)
-
-    trial_models, _ = _fit_models(examples.where("NOT aside"), discount, max_expressions)
-    trial = ToxicityModel(trial_models, *_PRIOR_CURVE)
-    unseen = score_toxicity(examples.where("aside"), trial).select("evidence", "label").toArrow()
-    return ToxicityModel(models, *_fit_curve(unseen["evidence"].to_numpy(), unseen["label"].to_numpy()))
+    return ToxicityModel(models, *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -133,6 +130,13 @@ def _class_sizes(examples: DataFrame) -> tuple[int, int]:
     return tuple(examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first())
 
 
+def _calibrate(examples: DataFrame, discount: float, max_expressions: int) -> tuple[float, float]:
+    """The curve that suits the examples set aside, under trial models of the others."""
+    models, _ = _fit_models(examples.where("NOT aside"), discount, max_expressions)
+    scored = score_toxicity(examples.where("aside"), ToxicityModel(models, *_PRIOR_CURVE))
+    return _fit_curve(*map(np.asarray, scored.select("evidence", "label").toArrow().columns))
+
+
 def _fit_models(examples: DataFrame, discount: float, max_expressions: int) -> tuple[ClassModels, DataFrame]:
     """Models of at most ``max_expressions``, and the examples that they have learned from."""
     for halvings in itertools.count():
@@ -141,7 +145,9 @@ def _fit_models(examples: DataFrame, discount: float, max_expressions: int) -> t
         significant = 1.5 * math.log(max(sum(sizes), 2))
         with temporarily(_expression_counts(examples, sizes, significant), "expressions") as counts:
             if counts.count() <= max(max_expressions, 0):
-                return estimate(counts.toArrow(), discount, significant), examples
+                is_gram = F.col("kind") == GRAM
+                grams = counts.where(is_gram).drop("kind", "previous").toArrow().sort_by("symbol")
+                return estimate(grams, counts.where(~is_gram).toArrow(), discount, significant), examples
         examples = examples.where(F.xxhash64(F.lit(halvings), "family") < 0)
 
 

@@ -78,7 +78,7 @@ def fitted_to(spark, examples, **bounds):
 def test_both_log_likelihoods_equal_those_of_plain_models(spark):
     examples = distinct_examples(160)
     fitted, plain = fitted_to(spark, examples), PlainModels(examples)
-    assert len(fitted.models.grams.expressions) == len(plain.gram_counts)
+    assert len(fitted.models.shared_grams.expressions) == len(plain.gram_counts)
     assert list(plain.gram_counts.values()).count(1) > len(plain.gram_counts) / 3
     assert plain.own_pairs[1]["go"]["away"] and plain.own_grams[1][b"zor"][ord("g")]
 
@@ -90,7 +90,7 @@ def test_both_log_likelihoods_equal_those_of_plain_models(spark):
 
 def test_a_model_that_is_too_large_loses_whole_examples_and_no_gram_of_the_others(spark):
     examples = distinct_examples(160)
-    grams = set(fitted_to(spark, examples, max_expressions=2000).models.grams.expressions)
+    grams = set(fitted_to(spark, examples, max_expressions=2000).models.shared_grams.expressions)
     by_text = [set(byte_grams(pa.array([*plain_terms(text), ""]))[0]) for text, _ in examples]
     assert 500 < len(grams) <= 2000 and grams == set().union(*(own for own in by_text if own <= grams))
 
