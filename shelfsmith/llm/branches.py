@@ -13,7 +13,16 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 
-from shelfsmith.llm.arrays import SCORE_UNIT, combine, number_pairs, sorted_order, to_lists
+from shelfsmith.llm.arrays import (
+    SCORE_UNIT,
+    combine,
+    owners,
+    row_sums,
+    run_starts,
+    sorted_order,
+    spans,
+    to_lists,
+)
 from shelfsmith.llm.bundles import add_runs, add_up, bundle, bundle_entries
 from shelfsmith.llm.suffix_tree import NO_WORD, Grams, Rules, ShortWords, Top
 
@@ -70,22 +79,29 @@ class Trunk(NamedTuple):
 
 
 class Questions(NamedTuple):
-    """A part's distinct top ``states`` and ``words``, the ``routes`` to their counts, and each token's."""
+    """A part's distinct top ``states`` and ``words``, the ``routes`` to their counts, and each token's.
+
+    ``in_order`` lists the tokens by state and word.
+    """
 
     states: np.ndarray
     words: np.ndarray
     routes: np.ndarray
     of_token: np.ndarray
+    in_order: np.ndarray
 
     @classmethod
     def of(cls, tokens: np.ndarray, trunk: Trunk) -> "Questions":
         """The questions by route, in an order that does not depend on that of the tokens."""
         states, words = tokens[:2]
-        numbers, examples = number_pairs(states - states.min(), trunk.short.number(words))
+        numbers = trunk.short.number(words)
+        in_order = sorted_order(keys := (states - states.min()) * (numbers.max() + 1) + numbers)
+        firsts = run_starts(keys.take(in_order))
+        examples = in_order.take(firsts)
         routes = trunk.short.restore(words.take(examples)) % trunk.top.parts
-        order = sorted_order(routes)
-        examples = examples.take(order)
-        return cls(states[examples], words[examples], routes[order], sorted_order(order).take(numbers))
+        order, of_token = sorted_order(routes), np.empty(len(words), np.int64)
+        of_token[in_order] = sorted_order(order).repeat(np.diff(firsts, append=len(words)))
+        return cls(states[examples[order]], words[examples[order]], routes[order], of_token, in_order)
 
 
 class _Estimate(NamedTuple):
@@ -124,7 +140,7 @@ class Branches:
         self._tokens, self._trunk, self._questions = tokens, trunk, Questions.of(tokens, trunk)
         self._word_counts, self._gains = answers[0], np.zeros(len(trunk.totals))
         self._in_top: list[np.ndarray] = []
-        levels = self._grow(self._descend_top(answers).take(self._questions.of_token))
+        levels = self._grow(self._descend_top(answers))
         for deeper, level in pairwise(reversed(levels)):
             level.retained[deeper.parents[deeper.retained]] = True
         for level in levels[:1]:
@@ -149,12 +165,14 @@ class Branches:
         is scored by a shorter state, and what each longer one would change gets a row of its own.
         """
         top, question = self._trunk.top, self._questions.of_token
-        states, doc_ids, scored = self._tokens[[0, -3, -1]]
+        states, *_, doc_ids, _, scored = self._tokens
         settled, in_top = top.kept_depths(self._gains == np.inf).take(states), _costs(np.array(self._in_top))
         costs = np.where(self._lengths > 0, _costs(self._probabilities), in_top[settled, question])
         add_one = (self._word_counts + 1) / (self._trunk.totals[0] + self._trunk.kinds[0] + 1)
         measures = 1, (self._word_counts > 0).take(question), _costs(add_one).take(question), costs
-        rows = [np.stack([doc_ids, np.zeros_like(states), *(scored * measure for measure in measures)])]
+        starts = run_starts(doc_ids)
+        totals = (np.add.reduceat(scored * measure, starts) for measure in measures)
+        rows = [np.stack([doc_ids.take(starts), np.zeros_like(starts), *totals])]
 
         places = np.flatnonzero(settled < top.depths.take(states))
         for depth in range(1, len(in_top)):
@@ -162,8 +180,8 @@ class Branches:
             change = np.zeros((len(SUMS), len(unsure)), np.int64)
             change[0], change[1] = doc_ids[unsure], top.paths[depth, states[unsure]]
             change[-1] = scored[unsure] * (in_top[depth] - in_top[depth - 1])[question[unsure]]
-            rows.append(change)
-        sums = np.hstack([add_runs(some, keys=2) for some in rows])
+            rows.append(add_runs(change, keys=2))
+        sums = np.hstack(rows)
         return sums.compress(sums[2:].any(axis=0), axis=1)
 
     def counts(self) -> pa.Table:
@@ -192,25 +210,31 @@ class Branches:
         return shorter
 
     def _grow(self, shorter: _Estimate) -> list[_Level]:
-        rules, short, levels = self._trunk.rules, self._trunk.short, []
-        parents, words, *columns, _, learned, _ = self._tokens
-        places, words, learned = np.arange(len(words)), short.number(words), learned.astype(np.float64)
+        """An *entry* is a context and a word. Its tokens stay together, so a level takes one stable sort."""
+        rules, places, levels = self._trunk.rules, self._questions.in_order, []
+        states, _, *columns, _, learned, _ = self._tokens
+        parents, entries = states.take(places), self._questions.of_token.take(places)
         for column in columns:
-            older = short.number(column.take(places))
-            contexts, examples = number_pairs(parents, older)
-            totals = np.bincount(contexts, learned)
-            tested = (totals >= rules.min_count) & (older.take(examples) != NO_WORD)
+            older = self._trunk.short.number(column.take(places))
+            bits = int(older.max(initial=0)).bit_length()
+            order = sorted_order(keys := parents << bits | older)
+            keys, places, entries = (by_token.take(order) for by_token in (keys, places, entries))
+            firsts = run_starts(keys, entries)
+            keys, sizes = keys.take(firsts), np.diff(firsts, append=len(places))
+            starts, counts = run_starts(keys), row_sums(learned.take(places), sizes).astype(np.float64)
+            contexts, keys = owners(np.diff(starts, append=len(keys))), keys.take(starts)
+            totals = np.bincount(contexts, counts)
+            tested = (totals >= rules.min_count) & (keys & (1 << bits) - 1 != NO_WORD)
+
             going_on = np.flatnonzero(tested.take(contexts))
-            places, words, learned, contexts = (a.take(going_on) for a in (places, words, learned, contexts))
-
-            entries, firsts = number_pairs(contexts, words)
-            counts, owners = np.bincount(entries, learned), contexts.take(firsts)
-            shorter, kinds = shorter.take(going_on.take(firsts)), np.bincount(owners, counts > 0)
-            longer = shorter.refined(counts, totals.take(owners), kinds.take(owners), rules.discount)
-            gains = np.bincount(owners, counts * np.log(longer.left_out / shorter.left_out), len(totals))
-            retained, shorter = tested & rules.retains(totals, gains), longer.take(entries)
-            levels.append(_Level(retained, parents.take(examples), places, contexts, shorter.whole))
-            parents = contexts
+            firsts, sizes, counts, contexts = (a.take(going_on) for a in (firsts, sizes, counts, contexts))
+            shorter, kinds = shorter.take(entries.take(firsts)), np.bincount(contexts, counts > 0)
+            longer = shorter.refined(counts, totals.take(contexts), kinds.take(contexts), rules.discount)
+            gains = np.bincount(contexts, counts * np.log(longer.left_out / shorter.left_out), len(totals))
+
+            places, entries, shorter = places.take(spans(firsts, sizes)), owners(sizes), longer
+            parents, retained = contexts.take(entries), tested & rules.retains(totals, gains)
+            levels.append(_Level(retained, keys >> bits, places, parents, longer.whole.take(entries)))
         return levels
 
 

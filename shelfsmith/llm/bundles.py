@@ -32,12 +32,12 @@ Bundles = pa.RecordBatch | pa.Table
 _LOW_BITS, _LOW_MASK = 5, 0b11111
 # A size is a tail's number of bytes, except that the highest stands for all eight.
 _FULL_SIZE = 7
-_TAIL_MASKS = np.array([(1 << 8 * size) - 1 for size in (*range(_FULL_SIZE), 8)], np.uint64)
+_TAIL_MASKS = np.array([(1 << 8 * length) - 1 for length in range(8)] + [-1])
 # Sets of a value's eight bytes have a bit for each: the size that a set needs, and the set that a size keeps.
 _SIZE_OF_BYTES = np.array([min(filled.bit_length(), _FULL_SIZE) for filled in range(256)], np.uint8)
 _BYTES_OF_SIZE = np.array([(1 << size) - 1 for size in (*range(_FULL_SIZE), 8)], np.uint8)
 # Rows are coded in blocks that fit the CPU's cache, and handed on in portions that fit a task's memory.
-_BLOCK_ROWS, _PORTION_ROWS = 2048, 500_000
+_BLOCK_ROWS, _PORTION_ROWS = 4096, 500_000
 
 
 def bundle(routes: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
@@ -56,18 +56,19 @@ def bundle_entries(routes: np.ndarray, *tables: tuple[np.ndarray, list[np.ndarra
     for columns, picks in tables:
         blocks = np.split(columns, range(_BLOCK_ROWS, columns.shape[1], _BLOCK_ROWS), axis=1)
         head, tail, sizes = map(np.concatenate, zip(*map(_pack, blocks)))
-        heads += [head.reshape(-1, len(columns)).take(pick, axis=0) for pick in picks]
+        heads += [line for pick in picks for line in head.reshape(-1, len(columns)).take(pick, axis=0).T]
         places += [pick + known for pick in picks]
         tails.append(to_binary(tail, sizes))
         known += len(sizes)
     picked = pa.concat_arrays(tails).take(np.stack(places, axis=1, dtype=np.int32).ravel())
     starts = run_starts(routes)
-    rows, (data, sizes) = np.diff(starts, append=len(routes)), from_binary(picked)
+    bounds, (_, offsets, data) = np.append(starts, len(routes)), picked.buffers()
+    cuts = pa.py_buffer(np.frombuffer(offsets, np.int32).take(bounds * len(places)))
     return pa.record_batch(
         {
             "route": pa.array(routes.take(starts), pa.int64()),
-            "heads": to_binary(np.hstack(heads).ravel(), rows * sum(head.shape[1] for head in heads)),
-            "tails": to_binary(data, np.add.reduceat(sizes, starts * len(places))),
+            "heads": to_binary(np.stack(heads, axis=1).ravel(), np.diff(bounds) * len(heads)),
+            "tails": pa.Array.from_buffers(pa.binary(), len(starts), [None, cuts, data]),
         }
     )
 
@@ -76,18 +77,19 @@ def unbundle(bundles: Bundles, width: int, leading: int | None = None) -> np.nda
     """The ``width`` columns of the rows in all the given bundles, or only some ``leading`` ones."""
     heads, tails = (_joined(bundles, name) for name in ("heads", "tails"))
     heads, padded = heads.reshape(-1, width), np.append(tails, np.zeros(8, np.uint8))
-    windows = np.ndarray(len(tails) + 1, "<u8", padded, strides=1)
+    windows = np.ndarray(len(tails) + 1, "<i8", padded, strides=1)
     columns, read = np.empty((leading or width, len(heads)), np.int64), 0
     for start in range(0, len(heads), _BLOCK_ROWS):
-        block = heads[start : start + _BLOCK_ROWS]
-        sizes = block >> _LOW_BITS
-        offsets = offsets_of(_tail_bytes(sizes).ravel())
-        values = windows[read : read + offsets[-1] + 1].take(offsets[:-1].reshape(-1, width)[:, :leading])
-        values &= _TAIL_MASKS.take(sizes[:, :leading])
-        values <<= _LOW_BITS
-        values |= block[:, :leading] & _LOW_MASK
-        columns[:, start : start + _BLOCK_ROWS] = values.view(np.int64).T
+        block = heads[start : start + _BLOCK_ROWS].T.copy()
+        lengths = _tail_bytes(block >> _LOW_BITS)
+        offsets = offsets_of(lengths.sum(axis=0, dtype=np.uint16))
+        places, aligned = offsets[:-1], windows[read : read + offsets[-1] + 1].copy()
         read += offsets[-1]
+        for values, head, length in zip(columns[:, start : start + _BLOCK_ROWS], block, lengths):
+            np.bitwise_and(aligned.take(places), _TAIL_MASKS.take(length), out=values)
+            values <<= _LOW_BITS
+            values |= head & _LOW_MASK
+            places += length
     return columns
 
 

@@ -23,7 +23,7 @@ from shelfsmith.llm.branches import SUMS, Branches
 from shelfsmith.llm.bundles import BUNDLES, add_bundles, bundle
 from shelfsmith.llm.growth import Batches, Growth, Source
 from shelfsmith.llm.suffix_tree import TOKENIZED, Grams, Rules, tokenized
-from shelfsmith.llm.tasks import MB, chunks, whole_text
+from shelfsmith.llm.tasks import MB, chunks, settle_worker, whole_text
 from shelfsmith.sources.workspace import materialize
 
 _TEXT_AT_ONCE, _CHUNKS_PER_FILE, _BATCHES_AT_ONCE = 4 * MB, 6, 30
@@ -127,6 +127,7 @@ def _texts(docs: DataFrame, doc_id: Column, learned: Column, max_depth: int) ->
         return map(tokenized, chunks(batches, _TEXT_AT_ONCE))
 
     def read(batches: Batches) -> Iterator[Grams]:
+        settle_worker()
         return (Grams.of_texts(batch[row:], max_depth) for batch in batches for row in range(len(batch)))
 
     rows = docs.select(

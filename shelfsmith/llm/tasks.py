@@ -1,5 +1,6 @@
 """How texts and models reach Python tasks."""
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
@@ -15,6 +16,8 @@ from shelfsmith.llm.arrays import offsets_of, run_starts
 from shelfsmith.session import shuffle_width
 
 MB = 1 << 20
+# Importing numpy and pyarrow alone makes more objects than this.
+_LIBRARY_OBJECTS = 10_000
 
 
 def whole_text() -> Column:
@@ -33,6 +36,15 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = 8 * MB) -> Iterator[p
             pa.default_memory_pool().release_unused()
 
 
+def settle_worker() -> None:
+    """A Python worker collects its garbage after every task. Spare it the walk over its imported libraries.
+
+    That walk takes longer than many a short task. Only the first call in a worker has an effect.
+    """
+    if gc.get_freeze_count() < _LIBRARY_OBJECTS:
+        gc.freeze()
+
+
 def map_text(function: Callable[[pa.Array], pa.Array], result_type: str, limit: int = 2 * MB) -> Column:
     """The column that ``function`` computes from whole texts, given ``limit`` bytes of them at a time."""
 
