@@ -11,10 +11,11 @@ the two arrives, by a batch join that reads only the days within reach. Both kin
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfsmith.functions.calendar import midnight
 from shelfsmith.sources.batch_log import BatchLog
@@ -31,6 +32,11 @@ class Feed:
     summarize: Callable[[DataFrame], DataFrame]
     day: str
 
+    @cached_property
+    def logged(self) -> StructType:
+        """A summed row, with the number of its ``load`` and whether it ``is_aside``."""
+        return self.summarize(self.rows).withColumns({"load": F.lit(0), "is_aside": F.lit(False)}).schema
+
 
 @dataclass(frozen=True)
 class IntervalJoin:
@@ -57,19 +63,19 @@ class IntervalJoin:
             catch_up(writer, f"{self.folder}/checkpoints/pairs")
 
     def log(self, feed: Feed) -> BatchLog:
-        """A feed's summed loads, with the number of their ``load`` and whether a row ``is_aside``."""
-        schema = feed.summarize(feed.rows).withColumns({"load": F.lit(0), "is_aside": F.lit(False)}).schema
-        return BatchLog(feed.rows.sparkSession, f"{self.folder}/{feed.name}", schema)
+        """A feed's summed loads."""
+        return BatchLog(feed.rows.sparkSession, f"{self.folder}/{feed.name}", feed.logged)
 
     def pairs(self) -> DataFrame:
         """Every logged event once for each anchor day that it is near, with that day."""
-        late, path = self._late_pairs(), f"{self.folder}/pairs"
+        late, path = self._late_pairs, f"{self.folder}/pairs"
         pairs = late.read()
         if exists(late.spark, path):
             pairs = pairs.union(late.spark.read.schema(late.schema).parquet(path))
         # An anchor may be in several loads, and after a stop both of a pair's rows may have looked for it.
         return pairs.distinct()
 
+    @cached_property
     def _late_pairs(self) -> BatchLog:
         logs = self.log(self.anchors), self.log(self.events)
         nothing = (_timed(log.read_batches([]), feed) for log, feed in zip(logs, (self.anchors, self.events)))
@@ -77,7 +83,7 @@ class IntervalJoin:
 
     def _take(self, feed: Feed, load: DataFrame, batch: str) -> None:
         rows = self.log(feed).add(batch, partial(self._mark, feed, load, int(batch)))
-        self._late_pairs().add(f"{feed.name}_{batch}", partial(self._pair_aside, feed, rows))
+        self._late_pairs.add(f"{feed.name}_{batch}", partial(self._pair_aside, feed, rows))
 
     def _mark(self, feed: Feed, load: DataFrame, number: int) -> DataFrame:
         newest = self.log(feed).read().where("NOT is_aside").agg(F.max(feed.day)).first()[0]
@@ -89,15 +95,13 @@ class IntervalJoin:
     def _pair_aside(self, feed: Feed, rows: DataFrame) -> DataFrame:
         """The pairs of new rows with the other feed's log that the stream cannot see."""
         other, reach = self.events if feed is self.anchors else self.anchors, max(-self.first, self.last)
-
-        def meet(new: DataFrame, known: DataFrame) -> DataFrame:
-            days = new.agg(F.min(F.unix_date(feed.day)) - reach, F.max(F.unix_date(feed.day)) + reach).first()
-            near = known.where(F.col(other.day).between(*(F.date_from_unix_date(F.lit(day)) for day in days)))
-            sides = {feed.name: _timed(new, feed), other.name: _timed(near, other)}
-            return self._join(sides[self.anchors.name], sides[self.events.name])
-
-        logged, aside = self.log(other).read(), F.col("is_aside")
-        return meet(rows.where(aside), logged).union(meet(rows.where(~aside), logged.where(aside)))
+        logged, pairs, day = self.log(other).read(), self._late_pairs.read_batches([]), F.unix_date(feed.day)
+        for is_aside, *ends in rows.groupBy("is_aside").agg(F.min(day) - reach, F.max(day) + reach).collect():
+            near = logged.where(F.col(other.day).between(*map(F.date_from_unix_date, map(F.lit, ends))))
+            new = _timed(rows.where(F.col("is_aside") == is_aside), feed)
+            known = _timed(near if is_aside else near.where("is_aside"), other)
+            pairs = pairs.union(self._join(new, known) if feed is self.anchors else self._join(known, new))
+        return pairs
 
     def _follow(self, feed: Feed) -> DataFrame:
         # A micro-batch takes whole loads, since one part of a load could move the watermark past the rest.
