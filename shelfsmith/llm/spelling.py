@@ -90,7 +90,7 @@ def near_pairs(words: DataFrame, shard_words: int = 100_000) -> DataFrame:
     visits = words.select("word", "n", F.xxhash64("word").alias("lot"))
     return (
         visits.mapInArrow(send, "word string, n long, shard long, is_guest boolean")
-        .repartition(min(shards, shuffle_width(spark)), "shard")
+        .repartitionById(min(shards, shuffle_width(spark)), F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "is_guest")
         .mapInArrow(_search_shards, "word string, other string, other_n long")
     )
