@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfsmith.functions.calendar import midnight
+from shelfsmith.session import compute_width, setting
 from shelfsmith.sources.batch_log import BatchLog
 from shelfsmith.sources.files import exists
 from shelfsmith.streaming.loads import catch_up, for_each_load
@@ -55,12 +56,15 @@ class IntervalJoin:
 
     def catch_up(self) -> None:
         """Process all loads that have landed. After a stop, call it again."""
+        spark = self.anchors.rows.sparkSession
         for feed in (self.anchors, self.events):
             for_each_load(feed.rows, f"{self.folder}/checkpoints/{feed.name}", partial(self._take, feed))
         if self.log(self.anchors).batches() and self.log(self.events).batches():
             pairs = self._join(*map(self._follow, (self.anchors, self.events)))
             writer = pairs.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
-            catch_up(writer, f"{self.folder}/checkpoints/pairs")
+            # Every partition commits four state stores a batch, so a few for each core are enough.
+            with setting(spark, "spark.sql.shuffle.partitions", compute_width(spark)):
+                catch_up(writer, f"{self.folder}/checkpoints/pairs")
 
     def log(self, feed: Feed) -> BatchLog:
         """A feed's summed loads."""
