@@ -42,7 +42,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def look_up(facts: DataFrame, master: DataFrame, key: str, salt: list[str], how: str = "inner") -> DataFrame:
+def look_up(
+    facts: DataFrame, master: DataFrame, key: str | list[str], salt: list[str], how: str = "inner"
+) -> DataFrame:
     """Join facts that cannot be aggregated first, or a stream, to a master table.
 
     A master that is small enough is broadcast. Otherwise it is copied ``MASTER_COPIES`` times and the facts
@@ -52,7 +54,8 @@ def look_up(facts: DataFrame, master: DataFrame, key: str, salt: list[str], how:
         return facts.join(F.broadcast(master), key, how)
     dealt = facts.withColumn("_copy", F.pmod(F.hash(*salt), F.lit(MASTER_COPIES)))
     copies = master.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(MASTER_COPIES - 1))))
-    return dealt.join(copies, [key, "_copy"], how).drop("_copy")
+    keys = [key] if isinstance(key, str) else key
+    return dealt.join(copies, [*keys, "_copy"], how).drop("_copy")
 
 
 def look_up_in_slices(facts: DataFrame, values: DataFrame, key: str, salt: str) -> DataFrame:

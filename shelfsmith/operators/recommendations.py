@@ -23,6 +23,7 @@ from shelfsmith.sources.workspace import materialize
 
 # How much a member's taste counts beside plain popularity.
 TASTE_WEIGHT = 0.5
+_LIST = ["peers", "part"]
 
 
 def recommend_products(
@@ -65,19 +66,16 @@ def shortlists(history: DataFrame, k: int) -> DataFrame:
 
     For each of their stores, a member gets at most twice their purchases, and ``k`` more for each list.
     """
-    lists = _bestseller_lists(history)
-    lengths = lists.where(F.col("place") == 1).select("peers", "part", "length")
+    lists, lengths = _bestseller_lists(history)
     tastes = history.select("member_id", _parts()).groupBy("member_id", "part").agg(F.count("*").alias("own"))
     taste = F.when(F.isnotnull("part.division"), F.col("own") / F.col("bought")).otherwise(0)
     value = F.col("share") * ((1 + TASTE_WEIGHT * taste) / (1 + TASTE_WEIGHT))
     score = F.when(F.isnull("peers.store_id"), value - 1).otherwise(value * F.col("loyalty"))
     return (
-        _peer_groups(history, lengths, k)
-        .join(tastes, "member_id")
-        .join(lengths, ["peers", "part"])
-        .repartition(compute_width(history.sparkSession), "member_id", "peers", "part")
+        look_up(_peer_groups(history, lengths, k).join(tastes, "member_id"), lengths, _LIST, ["member_id"])
+        .repartition(compute_width(history.sparkSession), "member_id", *_LIST)
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.least(F.col("own") + k, "length"))))
-        .join(lists.drop("length"), ["peers", "part", "place"])
+        .join(lists, [*_LIST, "place"])
         .select("member_id", "product_id", score.alias("score"))
     )
 
@@ -91,25 +89,29 @@ def _parts() -> Column:
     return _own_and_all("division").alias("part")
 
 
-def _bestseller_lists(history: DataFrame) -> DataFrame:
-    """Each product's ``share`` in a store or the chain, and its ``place`` there and in its division."""
+def _bestseller_lists(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each product's ``share`` in a store or the chain, and its ``place`` there and in its division.
+
+    The second table has each list's ``length``.
+    """
     by_store = add_up(history.drop("member_id"), ["weight"])
     weights = add_up(by_store.withColumn("peers", _own_and_all("store_id")).drop("store_id"), ["weight"])
     weights = materialize(weights, "weights")
-    order = [F.desc("weight"), "product_id"]
-    ranked = number_rows(weights.select("*", _parts()), ["peers", "part"], order, "place")
-    lengths = ranked.groupBy("peers", "part").agg(F.count("*").alias("length"))
-    totals = weights.groupBy("peers").agg(F.sum("weight").alias("total"))
-    sized = ranked.join(lengths.join(totals, "peers"), ["peers", "part"])
+    entries = weights.select("*", _parts())
+    sizes = entries.groupBy(_LIST).agg(F.count("*").alias("length"), F.sum("weight").alias("total"))
+    sizes = materialize(sizes, "list_sizes")
+    totals = sizes.where(F.isnull("part.division")).select("peers", "total")
+    ranked = number_rows(entries, _LIST, [F.desc("weight"), "product_id"], "place")
     share = (F.col("weight") / F.col("total")).alias("share")
-    return materialize(sized.select("peers", "part", "place", "length", "product_id", share), "lists")
+    lists = look_up(ranked, totals, "peers", ["product_id"]).select(*_LIST, "place", "product_id", share)
+    return materialize(lists, "lists"), sizes.drop("total")
 
 
 def _peer_groups(history: DataFrame, lengths: DataFrame, k: int) -> DataFrame:
     """Each member's stores with their ``loyalty``, and the chain if no store is sure to have enough."""
     whole_lists = lengths.where(F.isnull("part.division"))
     stores = history.groupBy("member_id", F.struct("store_id").alias("peers")).count()
-    members = stores.join(whole_lists, "peers").groupBy("member_id")
+    members = look_up(stores, whole_lists, "peers", ["member_id"]).groupBy("member_id")
     members = members.agg(F.sum("count").alias("bought"), F.max("length").alias("longest"))
     own = stores.join(members, "member_id").withColumn("loyalty", F.col("count") / F.col("bought"))
     chain = members.where(F.col("longest") < F.col("bought") + k)
