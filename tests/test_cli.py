@@ -3,6 +3,7 @@ import pytest
 from shelfsmith import cli
 from shelfsmith.jobs import range_planning
 from shelfsmith.sources.folded_log import ReplacingTable
+from shelfsmith.streaming.overdue import OVERDUE_COUNTS
 from shelfsmith.streaming.sku_histories import FIRST_SALES
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -55,6 +56,22 @@ def test_a_stream_of_two_tables_takes_two_landing_folders(spark, warehouse, run,
     assert_same_rows(stored.read(), expected["stream_receipt_to_first_sale"])
 
 
+def test_the_feeds_are_watched_and_the_price_response_is_reported(
+    spark, warehouse, run, expected, out, configure, capsys
+):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    for job in ("overdue-counts", "price-response"):
+        for name in cli.STREAMS[job]:
+            warehouse[name].write.parquet(f"{out}/{name}")
+        run("stream", job, *(f"{out}/{name}" for name in cli.STREAMS[job]))
+    report = spark.read.parquet(f"{out}/price_response_report")
+    assert_same_rows(report, expected["stream_price_change_response"])
+    alerts = ReplacingTable(spark, f"{out}/overdue_counts", OVERDUE_COUNTS, ["store_id"])
+    assert_same_rows(alerts.read(), expected["stream_overdue_counts"])
+    run("validate-events")
+    assert "invalid_k" in capsys.readouterr().out
+
+
 def test_a_query_is_written_as_a_table(spark, run, expected, out):
     run("query", "product_seasons")
     assert_same_rows(spark.read.parquet(f"{out}/product_seasons"), expected["product_seasons"])
