@@ -3,7 +3,8 @@
 A message has a ``conv_id``, a ``message_id`` within that conversation, the ``parent_id`` that it answers, and
 a ``score``. Each join doubles the stretch of its path that a message knows, so the number of joins is the
 logarithm of the longest path. A stretch is held as its totals and the message above it, never as a list. Only
-the chosen paths are spelled out, by following the same stretches again.
+the chosen paths are spelled out, by following the same stretches again. A join reads only what the one before
+it wrote, so a single deep tree does not make the shallow ones travel again.
 
 No text takes part, and rows are joined by message, so a tree may be of any size. Where one is crowded, the
 joins are salted, since all of its messages may ask for the same one above them.
@@ -59,7 +60,7 @@ def best_paths(messages: DataFrame, branches: int = 1, crowd: int = CROWD) -> Da
     """
     rounds = _climb(_links(messages), crowd)
     answered = rounds[0].select(F.col("above").alias("node")).distinct()
-    leaves = _rooted(rounds).join(answered, "node", "left_anti")
+    leaves = reduce(DataFrame.union, rounds).where(F.isnull("above")).join(answered, "node", "left_anti")
     scored = leaves.select("node.conv_id", F.try_divide("score", "rated").alias("score"), "length", "node")
     chosen = top_k(scored, ["conv_id"], [F.desc("score"), F.desc("length"), "node"], branches, "branch")
 
@@ -83,13 +84,13 @@ def _node(conversation: str, message: str) -> Column:
 def _links(messages: DataFrame) -> DataFrame:
     """Every message as a stretch of length one."""
     score = F.col("score").cast("double")
-    distinct = messages.groupBy(_node("conv_id", "message_id").alias("node")).agg(
+    distinct = messages.groupBy("conv_id", "message_id").agg(
         F.min(F.nullif("parent_id", "message_id")).alias("parent_id"),
         F.max(F.when(F.abs(score) < math.inf, score)).alias("score"),
     )
     return distinct.select(
-        "node",
-        F.when(F.isnotnull("parent_id"), _node("node.conv_id", "parent_id")).alias("above"),
+        _node("conv_id", "message_id").alias("node"),
+        F.when(F.isnotnull("parent_id"), _node("conv_id", "parent_id")).alias("above"),
         F.lit(1).cast("long").alias("length"),
         F.isnotnull("score").cast("long").alias("rated"),
         or_zero("score").alias("score"),
@@ -97,24 +98,27 @@ def _links(messages: DataFrame) -> DataFrame:
 
 
 def _climb(links: DataFrame, crowd: int) -> list[DataFrame]:
-    """The stretches after 0, 1, 2, ... doublings. A message leaves once its stretch has reached a root."""
-    rounds = [materialize(links, "links")]
-    is_crowded = not rounds[0].groupBy("node.conv_id").count().where(F.col("count") > crowd).isEmpty()
+    """The stretches after 0, 1, 2, ... doublings. A message leaves once its stretch has reached a root.
+
+    One that has left may still be asked for, but only if the message halfway down asked for it in the join
+    before. That message has then arrived ``via`` its stretch, and hands it on to the next join.
+    """
+    known = materialize(links, "links")
+    rounds = [known]
+    is_crowded = not known.groupBy("node.conv_id").count().where(F.col("count") > crowd).isEmpty()
     while True:
         climbing, arrived = rounds[-1].agg(F.count("above"), F.count_if(F.isnull("above"))).first()
         # Every join brings some message of an unfinished path to its root, unless only cycles are left.
         if not climbing or (not arrived and len(rounds) > 1):
             return rounds
         lower = rounds[-1].where(F.isnotnull("above"))
-        known = lower.union(_rooted(rounds))
         upper = known.select(F.col("node").alias("above"), F.struct("*").alias("upper"))
         totals = ((F.col(name) + or_zero(f"upper.{name}")).alias(name) for name in _TOTALS)
         if is_crowded:
             met = look_up_in_slices(lower, upper, "above", salt="node")
         else:
             met = lower.join(upper, "above", "left")
-        rounds.append(materialize(met.select("node", "upper.above", *totals), "stretches"))
-
-
-def _rooted(rounds: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, rounds).where(F.isnull("above"))
+        via = F.when(F.isnull("upper.above"), F.col("upper")).alias("via")
+        doubled = materialize(met.select("node", "upper.above", *totals, via), "stretches")
+        rounds.append(doubled.drop("via"))
+        known = rounds[-1].union(doubled.where(F.isnotnull("via")).select("via.*").distinct())

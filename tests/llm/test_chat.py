@@ -7,8 +7,10 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from shelfsmith.llm import reply_trees
 from shelfsmith.llm.chat import Template, format_conversations
 from shelfsmith.llm.reply_trees import best_paths, chain_turns
+from shelfsmith.operators.joins import look_up_in_slices
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame
 
@@ -93,6 +95,21 @@ def test_a_third_of_all_messages_may_answer_one(spark):
     assert len(found) == 30_002 and [found[0, branch][1] for branch in (1, 2)] == [["999"], ["1999"]]
 
 
+def test_shallow_trees_leave_the_joins_that_a_deep_one_needs(spark, monkeypatch):
+    offered = []
+
+    def counting(lower, upper, *arguments, **options):
+        offered.append(upper.count())
+        return look_up_in_slices(lower, upper, *arguments, **options)
+
+    monkeypatch.setattr(reply_trees, "look_up_in_slices", counting)
+    pairs = [(conv_id, turn, turn - 1 or None) for conv_id in range(1, 501) for turn in (1, 2)]
+    deep = [(0, turn, turn - 1 or None) for turn in range(1, 31)]
+    paths = best_paths(table(spark, MESSAGES, [(*link, None, None, None) for link in pairs + deep]), crowd=1)
+    assert_same_rows(paths, [(conv_id, 1, None, turn - 1, turn) for conv_id, turn, _ in pairs + deep])
+    assert len(offered) == 5 and max(offered[2:]) <= len(deep)
+
+
 def test_broken_links_have_defined_paths(spark):
     links = [
         # Below a missing parent, and below a message that answers itself.
