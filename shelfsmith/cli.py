@@ -70,6 +70,12 @@ class Commands:
         differences = validation.reconcile_deliveries(self.warehouse, second, table, self.out)
         differences.groupBy().sum("withdrawn", "added").show()
 
+    def reconcile_prices(self, delivery: str) -> None:
+        """Compare the prices with a second delivery by meaning, and list whose elasticities that outdates."""
+        revisions = validation.reconcile_prices(self.warehouse, Warehouse(self.spark, delivery), self.out)
+        validation.list_stale_prices(self.warehouse, self.out, revisions, self.settings)
+        revisions.groupBy("outcome").count().show()
+
     def tag_purchases(self) -> None:
         """Reconstruct weekly ranges and tag member purchases with them."""
         tagging.tag_member_purchases(self.warehouse, self.out, self.settings)
@@ -222,9 +228,11 @@ def build_parser() -> argparse.ArgumentParser:
     unit = {"type": int, "help": "business unit that labels the result"}
     exclude = {**store, "nargs": "*", "default": scoring.EXCLUDED_STORES}
     landing = {"nargs": "+", "help": "folder in which loads land, one for each table that the job reads"}
+    delivery = {"help": "a second warehouse"}
     add(Commands.validate)
     add(Commands.validate_events)
-    add(Commands.reconcile, {"table": {"choices": WAREHOUSE}, "delivery": {"help": "a second warehouse"}})
+    add(Commands.reconcile, {"table": {"choices": WAREHOUSE}, "delivery": delivery})
+    add(Commands.reconcile_prices, {"delivery": delivery})
     add(Commands.tag_purchases)
     add(Commands.append_purchases, {"first_week": {"type": int}, "last_week": {"type": int}})
     add(Commands.export_elasticity_data, {"--store": store})

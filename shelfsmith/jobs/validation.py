@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfsmith.concurrency import together
 from shelfsmith.functions.calendar import month_number, within
 from shelfsmith.operators import attributes, feeds, prices, quality
+from shelfsmith.operators.price_revisions import price_revisions, stale_class_prices
 from shelfsmith.settings import DEFAULTS, Period, Settings
 from shelfsmith.sources import schemas
 from shelfsmith.sources.files import write_table
@@ -83,3 +84,20 @@ def reconcile_deliveries(first: Warehouse, second: Warehouse, table: str, out: s
         warehouse.check_schema(table)
     differences = feeds.reconcile(first[table], second[table]).where("withdrawn + added > 0")
     return write_table(differences, f"{out}/{table}_differences", replace=True)
+
+
+def reconcile_prices(first: Warehouse, second: Warehouse, out: str) -> DataFrame:
+    """Replace ``price_revisions`` by what a second delivery of the feed does to every price."""
+    for warehouse in (first, second):
+        warehouse.check_schema("price_feed")
+    revisions = price_revisions(first["price_feed"], second["price_feed"])
+    return write_table(revisions, f"{out}/price_revisions", replace=True)
+
+
+def list_stale_prices(
+    warehouse: Warehouse, out: str, revisions: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Replace ``stale_class_prices_<season>`` by the stores and classes that the ``revisions`` reach."""
+    similar_stores = warehouse.of_season("similar_stores", settings.season)
+    stale = stale_class_prices(revisions, warehouse["products"], similar_stores, settings)
+    return write_table(stale, f"{out}/stale_class_prices_{settings.season.name}", replace=True)
