@@ -1,3 +1,5 @@
+import random
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -63,3 +65,23 @@ def test_cover_counts_28_calendar_days_whatever_weeks_have_rows(spark):
     found = weeks_of_cover(table(spark, "weekly_stock", *counts), table(spark, "pos_lines", *sales))
     wanted = [(day(0), 6, 3, 3, 8.0, 12.0), (day(35), -2, 5, 4, 0.0, 3.0), (day(70), 0, 0, 0, None, None)]
     assert_same_rows(found, [(1, 7, *row) for row in wanted])
+
+
+@pytest.mark.parametrize("rate_weeks", [1, 4])
+def test_cover_is_what_a_scan_of_all_sales_gives(spark, rate_weeks):
+    draw, on_hand, wanted = random.Random(1), Counter(), []
+    counts = [(draw.randrange(200), draw.randrange(-3, 9), draw.randrange(3)) for _ in range(70)]
+    sales = [(draw.randrange(200), draw.randrange(1, 5), draw.randrange(3)) for _ in range(90)]
+    for number, units, store in counts:
+        on_hand[store, number + -number % 7] += units
+    for (store, saturday), stock in on_hand.items():
+        recent = range(saturday, saturday - 7 * rate_weeks, -1)
+        sold = sum(units for number, units, seller in sales if seller == store and number in recent)
+        cover = rate_weeks * max(stock, 0) / sold if sold else None
+        wanted.append((store, 7, day(saturday), stock, 0, sold, cover, cover))
+
+    def source(name, column, rows):
+        return table(spark, name, *dated(column, *((*row[:2], {"store_id": row[2]}) for row in rows)))
+
+    stock, lines = source("weekly_stock", "week_end", counts), source("pos_lines", "tran_date", sales)
+    assert_same_rows(weeks_of_cover(stock, lines, rate_weeks), wanted)

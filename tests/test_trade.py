@@ -1,6 +1,8 @@
+import random
+from collections import defaultdict
 from datetime import date, timedelta
 
-from shelfsmith.operators.markdowns import LEVELS, markdown_rollup
+from shelfsmith.operators.markdowns import LEVELS, PATH, markdown_rollup
 from shelfsmith.operators.spells import shopping_spells
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import table
@@ -28,6 +30,52 @@ def test_a_spell_survives_28_days_but_not_29_also_when_the_clocks_change(spark,
     assert_same_rows(found, wanted)
 
 
+def plain_spells(visits):
+    """One member's visits of day, store and units, cut by walking through them."""
+    spells = []
+    for visit in sorted(visits):
+        if not spells or visit[0] - spells[-1][-1][0] > 28:
+            spells.append([])
+        spells[-1].append(visit)
+    for number, (before, spell) in enumerate(zip([None, *spells], spells), start=1):
+        days, stores, units = zip(*spell)
+        away = before and days[0] - before[-1][0]
+        yield number, day(days[0]), day(days[-1]), away, len(set(days)), len(set(stores)), sum(units), 0.0
+
+
+def test_spells_are_those_of_a_plain_walk_also_on_a_house_card(spark):
+    draw, cards = random.Random(1), defaultdict(list)
+    for number in range(900):
+        member = draw.randrange(1, 60) if number % 3 else 0
+        cards[member].append((draw.randrange(300), draw.randrange(9), draw.randrange(1, 4)))
+    lines = [
+        {"member_id": member, "tran_date": day(number), "store_id": store, "units": units}
+        for member, visits in cards.items()
+        for number, store, units in visits
+    ]
+    wanted = [(member, *spell) for member, visits in cards.items() for spell in plain_spells(visits)]
+    assert_same_rows(shopping_spells(table(spark, "pos_lines", *lines)), wanted)
+
+
+def test_the_rollup_is_every_line_added_to_each_prefix_of_its_path(spark):
+    draw, groups, lines = random.Random(2), defaultdict(list), []
+    paths = {product: (*draw.choices([1, 2, None], k=4), product) for product in range(25)}
+    for _ in range(300):
+        product, status, paid = draw.choice([*range(28), None]), draw.choice("RPCx"), draw.randrange(80) / 4
+        lines.append({"product_id": product, "sold_status": status, "gross_amt": 16.0, "net_amt": paid})
+        path = paths.get(product, (*[None] * 4, product))
+        for depth, level in enumerate(LEVELS):
+            groups[level, *path[:depth], *[None] * (5 - depth)].append((status, 16 - paid))
+
+    def totals(sales):
+        losses = [sum(loss for status, loss in sales if status in wanted) for wanted in ("RPCx", "P", "C")]
+        return len(sales), 16.0 * len(sales), *map(float, losses), losses[0] / (16 * len(sales))
+
+    products = table(spark, "products", *(dict(zip(PATH, path)) for path in paths.values()))
+    found = markdown_rollup(table(spark, "pos_lines", *lines), products)
+    assert_same_rows(found, [(*group, *totals(sales)) for group, sales in groups.items()])
+
+
 def test_an_unknown_place_in_the_hierarchy_is_told_from_a_subtotal(spark):
     sales = [(7, "P", 20.0, 15.0), (7, "R", 20.0, 19.0), (8, "C", 10.0, 4.0), (99, "P", 0.0, 2.0)]
     sales += [(7, "P", 9.0, None)]
