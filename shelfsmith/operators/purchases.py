@@ -71,14 +71,16 @@ def tag_purchases(purchases: DataFrame, product_attrs: DataFrame, tags: DataFram
     packed = F.map_from_entries(F.collect_list(F.struct(joined(":", "level", "level_key"), "range_tag")))
     filings = product_attributes(product_attrs, "product_type", "attr_type", "class_path", "line_path")
     filed = look_up(purchases, filings.dropna(), "product_id", salt=_VISIT)
-    shelves = only_visited(tags, filed).groupBy(*STORE_SHELF, "fiscal_weeks").agg(packed.alias("tags"))
-    lookups = {
-        column: F.try_element_at("tags", joined(":", F.lit(level), level_key(level)))
+    shelves = only_visited(tags.groupBy(*STORE_SHELF, "fiscal_weeks").agg(packed.alias("tags")), filed)
+    lookups = (
+        F.try_element_at("tags", joined(":", F.lit(level), level_key(level))).alias(column)
         for column, level in TAG_LEVELS.items()
-    }
+    )
+    # A lookup scans the map. As plain columns, Spark would copy all four into the join to test them for null.
+    found = F.inline(F.array(F.struct(*lookups)))
     return (
         join_shelves(filed, shelves)
-        .withColumns({**lookups, "all_tag": F.lit(ALL_TAG)})
+        .select("*", found, F.lit(ALL_TAG).alias("all_tag"))
         .dropna(subset=list(TAG_LEVELS))
         .select(*PURCHASE, *TAG_LEVELS, "all_tag", "product_type", *PRODUCT_FACTS, "units", *AMOUNTS)
     )

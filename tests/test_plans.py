@@ -116,3 +116,8 @@ def test_ranges_are_not_shuffled_by_their_members_or_fingerprints(warehouse, con
 def test_results_are_the_same_without_broadcasts(spark, warehouse, expected, configure, name):
     configure(NO_BROADCAST)
     assert_same_rows(QUERIES[name](spark, warehouse.folder), expected[name])
+
+
+def test_a_purchase_looks_up_each_of_its_tags_once(warehouse):
+    plan = HistoryPlan(warehouse).tagged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("element_at(tags") == 4
