@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from shelfsmith.operators.joins import look_up, spread_join
 from shelfsmith.operators.ranking import number_rows, top_k
 from shelfsmith.operators.similar_sets import CONTENT, PAIR, count_shared, overlap, set_profiles
-from shelfsmith.session import compute_width
+from shelfsmith.session import compute_width, shuffle_width
 from shelfsmith.sources.workspace import materialize
 
 # Keeps bounds that are exact in theory from being lost to floating-point rounding.
 _SLACK = 1e-9
 # A bucket entry costs about as much as testing this many pairs.
 _PAIRS_PER_ENTRY = 64
+_AS_OTHER = {"set_id": "other_id", **{name: f"other_{name}" for name in ("size", "items", "mask", "used")}}
 
 
 def nearest_sets(
@@ -40,17 +41,18 @@ def nearest_sets(
     items = materialize(items, "items")
     profiles = materialize(set_profiles(items).where(F.col("size") >= min_size), "profiles")
     # Of identical sets only the k+1 lowest ids can be anyone's neighbour. The rest stay out of the search.
-    searched = materialize(top_k(profiles, CONTENT, ["set_id"], k + 1, "copy").drop("copy"), "searched")
+    searched = materialize(top_k(profiles, CONTENT, ["set_id"], k + 1, "copy"), "searched")
+    copied = searched.join(searched.where(F.col("copy") > k).select(CONTENT), CONTENT, "left_semi")
     content = F.struct(CONTENT).alias("content")
     twins = look_up(
         profiles.join(searched, "set_id", "left_anti").select("set_id", content),
-        searched.select(F.col("set_id").alias("other_id"), content),
+        copied.select(F.col("set_id").alias("other_id"), content),
         "content",
         salt=["set_id"],
     ).select("set_id", "other_id", F.lit(1.0).alias("overlap"))
 
-    met = meetings(items.join(searched.select("set_id", "size"), "set_id"), threshold, k, crowd, array_items)
-    pairs = _verified(met, items, threshold)
+    sized = materialize(items.join(searched.select("set_id", "size"), "set_id"), "sized_items")
+    pairs = _verified(meetings(sized, threshold, k, crowd, array_items), items, threshold)
     mirrored = F.struct(F.col("other_id").alias("set_id"), F.col("set_id").alias("other_id"))
     directed = pairs.select(F.inline(F.array(F.struct("set_id", "other_id"), mirrored)), "overlap")
     return top_k(directed.unionByName(twins), ["set_id"], [F.desc("overlap"), "other_id"], k, "rank")
@@ -60,32 +62,47 @@ def meetings(items: DataFrame, threshold: float, k: int, crowd: int, array_items
     """Every pair that the search looks at, given ``(set_id, item, size)`` rows."""
     entries = _bucket_entries(items, threshold, crowd, array_items)
     smallest = top_k(entries.where("split"), ["bucket"], ["size", "set_id"], k + 1, "place").drop("place")
-    renamed = [F.col(name).alias(f"other_{name}") for name in ("size", "items", "mask", "used")]
-    hosts = entries.where("hosts").unionByName(smallest)
-    hosts = hosts.select("bucket", F.col("set_id").alias("other_id"), *renamed)
+    renamed = [F.col(name).alias(other) for name, other in _AS_OTHER.items()]
+    hosts = entries.where("large AND hosts").unionByName(smallest).select("bucket", *renamed)
     own, other = F.col("set_id"), F.col("other_id")
     once = F.when(F.col("hosts"), own < other).otherwise(own != other)
-    return spread_join(entries, hosts, ["bucket"], "set_id", fan_out=crowd).where(once)
+    in_large = spread_join(entries.where("large"), hosts, ["bucket"], "set_id", fan_out=crowd).where(once)
+    in_small = _all_pairs(entries.where("NOT large"))
+    return in_small.unionByName(in_large.select(in_small.columns))
+
+
+def _all_pairs(entries: DataFrame) -> DataFrame:
+    """The pairs within buckets of bounded size. Unlike in a self-join, an entry travels only once."""
+    buckets = (
+        entries.repartition(shuffle_width(entries.sparkSession), "bucket")
+        .groupBy("bucket", "depth")
+        .agg(F.collect_list(F.struct(*_AS_OTHER)).alias("sets"))
+        .where(F.size("sets") > 1)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("sets") - 1)))
+        .withColumn("second", F.explode(F.sequence(F.col("first") + 1, F.size("sets"))))
+    )
+    first, second = (F.element_at("sets", F.col(place)) for place in ("first", "second"))
+    return buckets.select(
+        "depth",
+        *(first[name].alias(name) for name in _AS_OTHER),
+        *(second[name].alias(other) for name, other in _AS_OTHER.items()),
+    )
 
 
 def _bucket_entries(items: DataFrame, threshold: float, crowd: int, array_items: int) -> DataFrame:
     """A row for each set and ``bucket``, a hash of ``depth`` items that could be a pair's first common ones.
 
-    ``used`` counts the set's items up to the bucket's last. ``split`` marks a crowded bucket, and ``hosts`` a
-    set that meets all others in its bucket.
+    ``used`` counts the set's items up to the bucket's last. ``large`` marks a bucket that may have over
+    ``crowd`` sets, ``split`` a crowded one, and ``hosts`` a set that meets all others in its bucket.
     """
     popularity = materialize(items.groupBy("item").count(), "popularity")
-    counted = look_up(items, popularity, "item", ["set_id"])
-    ordered = number_rows(counted, ["set_id"], ["count", "item"], "used")
-    ordered = materialize(ordered.drop("count"), "ordered_items")
-    earlier = ordered.select("set_id", (F.col("used") + 1).alias("used"), F.col("item").alias("previous"))
-    steps = materialize(ordered.drop("size").join(earlier, ["set_id", "used"], "left"), "steps")
-
+    counted, in_array = look_up(items, popularity, "item", ["set_id"]), F.col("size") <= array_items
+    rarest_first = F.sort_array(F.collect_list(F.when(in_array, F.struct("count", "item"))))["item"]
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash("item"))
-    sets = ordered.groupBy("set_id", "size").agg(
-        F.collect_list(F.when(F.col("size") <= array_items, F.col("item"))).alias("items"),
-        F.bit_xor(bit).alias("mask"),
-    )
+    sets = counted.groupBy("set_id", "size").agg(rarest_first.alias("items"), F.bit_xor(bit).alias("mask"))
+    sets = materialize(sets, "sets")
+    steps = None if sets.where(~in_array).isEmpty() else _steps(counted.where(~in_array))
+
     no_item = F.lit(None).cast(items.schema["item"].dataType)
     start = {"depth": F.lit(0), "used": F.lit(0).cast("bigint"), "skipped": no_item}
     bands = F.sequence(_size_band(F.col("size")), _size_band(F.col("size") / threshold + 1))
@@ -100,29 +117,43 @@ def _bucket_entries(items: DataFrame, threshold: float, crowd: int, array_items:
             break
         if entries > remaining * max(_PAIRS_PER_ENTRY, remaining / _PAIRS_PER_ENTRY):
             # Sets that share most of their items multiply the buckets faster than splitting thins them out.
-            together = {"bucket": F.lit(-1), "split": F.lit(False), "hosts": F.lit(True), **start}
+            roles = {"large": F.lit(True), "split": F.lit(False), "hosts": F.lit(True)}
+            together = {"bucket": F.lit(-1), **roles, **start}
             levels.append(pending.dropDuplicates(["set_id"]).withColumns(together))
             break
     return reduce(DataFrame.unionByName, levels)
 
 
+def _steps(counted: DataFrame) -> DataFrame:
+    """For sets too large for arrays: each ``item`` by its place ``used``, and the ``previous`` one."""
+    ordered = number_rows(materialize(counted, "counted_items"), ["set_id"], ["count", "item"], "used")
+    ordered = materialize(ordered.drop("count", "size"), "ordered_items")
+    earlier = ordered.select("set_id", (F.col("used") + 1).alias("used"), F.col("item").alias("previous"))
+    return materialize(ordered.join(earlier, ["set_id", "used"], "left"), "steps")
+
+
 def _size_band(size: Column) -> Column:
     """Huge sets get buckets of their own, so that small ones, which cannot match them, do not crowd those."""
     return F.greatest(F.floor(F.log2(size) / 2) - 3, F.lit(0))
 
 
-def _one_item_deeper(entries: DataFrame, steps: DataFrame, threshold: float, depth: int) -> DataFrame:
+def _one_item_deeper(entries: DataFrame, steps: DataFrame | None, threshold: float, depth: int) -> DataFrame:
     # A pair shares at least threshold * size items, which limits how late its depth-th can come.
     reach = F.least("size", F.col("size") - F.ceil(F.col("size") * threshold - _SLACK) + depth)
     skipped = F.when(F.col("used") > F.col("before") + 1, F.col("previous")).otherwise(F.col("skipped"))
-    return (
+    moved = (
         entries.where(F.col("used") < reach)
         .withColumnRenamed("used", "before")
         .withColumn("used", F.explode(F.sequence(F.col("before") + 1, reach)))
-        .repartition(compute_width(entries.sparkSession), "set_id", "used")
-        .join(steps, ["set_id", "used"])
-        .withColumns({"bucket": F.xxhash64("bucket", "item"), "skipped": skipped, "depth": F.lit(depth)})
     )
+    place, in_array = F.col("used").cast("int") - 1, F.size("items") > 0
+    from_array = {"item": F.get("items", place), "previous": F.get("items", place - 1)}
+    found = moved.where(in_array).withColumns(from_array)
+    if steps is not None:
+        in_rows = moved.where(~in_array).repartition(compute_width(entries.sparkSession), "set_id", "used")
+        found = found.unionByName(in_rows.join(steps, ["set_id", "used"]))
+    bucket = F.xxhash64("bucket", "item")
+    return found.withColumns({"bucket": bucket, "skipped": skipped, "depth": F.lit(depth)})
 
 
 def _marked(entries: DataFrame, crowd: int) -> DataFrame:
@@ -137,7 +168,7 @@ def _marked(entries: DataFrame, crowd: int) -> DataFrame:
     split = F.coalesce(F.col("total") - F.coalesce("usual.count", F.lit(0)) > crowd, F.lit(False))
     is_usual = F.coalesce(F.col("skipped") == F.col("usual.skipped"), F.lit(False))
     marked = look_up(entries, materialize(large, "large_buckets"), "bucket", ["set_id"], "left")
-    roles = split.alias("split"), (~split & ~is_usual).alias("hosts")
+    roles = F.isnotnull("total").alias("large"), split.alias("split"), (~split & ~is_usual).alias("hosts")
     return materialize(marked.select(*entries.columns, *roles), "buckets")
 
 
@@ -150,11 +181,16 @@ def _verified(met: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
     by_position = F.col("depth") + unused
     by_mask = (both_sizes - F.bit_count(F.col("mask").bitwiseXOR(F.col("other_mask")))) / 2
     in_arrays = F.size("items") + F.size("other_items") == both_sizes
-    shared = F.when(in_arrays, F.size(F.array_intersect("items", "other_items")))
+    common = F.when(in_arrays, F.array_intersect("items", "other_items"))
+    # A pair may meet in the bucket of any of its common items. It is kept only in that of the first ones.
+    last_of_bucket = F.get("items", F.col("used").cast("int") - 1)
+    is_first = F.coalesce(F.get("common", F.col("depth") - 1) == last_of_bucket, F.lit(True))
     likely = materialize(
         met.where((by_position >= needed) & (by_mask >= needed))
         # As a generator, the intersection is computed once instead of once for each use below.
-        .withColumn("shared", F.explode(F.array(shared)))
+        .withColumn("common", F.explode(F.array(common)))
+        .where(is_first)
+        .withColumn("shared", F.array_size("common"))
         .where(F.col("shared").isNull() | (overlap() >= threshold))
         .select(*PAIR, "shared"),
         "likely_pairs",
