@@ -11,19 +11,19 @@ among its first n + k, and the head of the whole list covers the divisions that
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsmith.functions.sales import is_member_purchase, is_merchandise_sale
 from shelfsmith.operators.joins import add_up, look_up
 from shelfsmith.operators.ranking import number_rows, top_k
-from shelfsmith.session import compute_width
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.workspace import materialize
 
 # How much a member's taste counts beside plain popularity.
 TASTE_WEIGHT = 0.5
 _LIST = ["peers", "part"]
+_PLACES_PER_PAGE = 32
 
 
 def recommend_products(
@@ -64,22 +64,42 @@ def purchase_history(
 def shortlists(history: DataFrame, k: int) -> DataFrame:
     """Scores among which each member's best ``k`` unbought products have their highest.
 
-    For each of their stores, a member gets at most twice their purchases, and ``k`` more for each list.
+    Through each of their stores, a member gets a product at most once, and only if it reaches the score that
+    ``k`` unbought products are sure to have there. Lists are joined by the page, not place by place.
     """
     lists, lengths = _bestseller_lists(history)
     tastes = history.select("member_id", _parts()).groupBy("member_id", "part").agg(F.count("*").alias("own"))
-    taste = F.when(F.isnotnull("part.division"), F.col("own") / F.col("bought")).otherwise(0)
-    value = F.col("share") * ((1 + TASTE_WEIGHT * taste) / (1 + TASTE_WEIGHT))
-    score = F.when(F.isnull("peers.store_id"), value - 1).otherwise(value * F.col("loyalty"))
+    is_whole = F.isnull("part.division")
+    divisions = F.collect_list("part.division").over(Window.partitionBy("member_id"))
+    tastes = tastes.withColumn("listed_apart", F.when(is_whole, divisions))
+    floors = lists.where(is_whole).select("peers", F.col("place") - k, "share")
+    groups = _peer_groups(history, lengths, k)
+    groups = groups.join(floors.toDF("peers", "bought", "floor"), ["peers", "bought"], "left")
+
+    def score(share: str, taste: Column) -> Column:
+        value = F.col(share) * ((1 + TASTE_WEIGHT * taste) / (1 + TASTE_WEIGHT))
+        return F.when(F.isnull("peers.store_id"), value - 1).otherwise(value * F.col("loyalty"))
+
+    last_place = F.least(F.col("own") + k, "length")
+    asked = look_up(groups.join(tastes, "member_id"), lengths, _LIST, ["member_id"])
+    asked = asked.withColumn("page", F.explode(F.sequence(F.lit(1), _page(last_place))))
+    entries = F.collect_list(F.struct("place", "product_id", "division", "share")).alias("entries")
+    pages = materialize(lists.groupBy(*_LIST, _page(F.col("place")).alias("page")).agg(entries), "pages")
+    is_repeat = F.coalesce(F.array_contains("listed_apart", F.col("division")), F.lit(False))
     return (
-        look_up(_peer_groups(history, lengths, k).join(tastes, "member_id"), lengths, _LIST, ["member_id"])
-        .repartition(compute_width(history.sparkSession), "member_id", *_LIST)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.least(F.col("own") + k, "length"))))
-        .join(lists, [*_LIST, "place"])
-        .select("member_id", "product_id", score.alias("score"))
+        look_up(asked, pages, [*_LIST, "page"], ["member_id"])
+        .select("*", F.inline("entries"))
+        .where((F.col("place") <= last_place) & ~is_repeat)
+        .withColumn("score", score("share", F.when(~is_whole, F.col("own") / F.col("bought")).otherwise(0)))
+        .where(F.isnull("floor") | (F.col("score") >= score("floor", F.lit(0.0))))
+        .select("member_id", "product_id", "score")
     )
 
 
+def _page(place: Column) -> Column:
+    return F.ceil(place / _PLACES_PER_PAGE)
+
+
 def _own_and_all(name: str) -> Column:
     """A column's value and null, which stands for all values. Inside structs, those nulls can be joined."""
     return F.explode(F.array_distinct(F.array(F.struct(name), F.struct(F.lit(None).alias(name)))))
@@ -103,7 +123,8 @@ def _bestseller_lists(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     totals = sizes.where(F.isnull("part.division")).select("peers", "total")
     ranked = number_rows(entries, _LIST, [F.desc("weight"), "product_id"], "place")
     share = (F.col("weight") / F.col("total")).alias("share")
-    lists = look_up(ranked, totals, "peers", ["product_id"]).select(*_LIST, "place", "product_id", share)
+    lists = look_up(ranked, totals, "peers", ["product_id"])
+    lists = lists.select(*_LIST, "place", "product_id", "division", share)
     return materialize(lists, "lists"), sizes.drop("total")
 
 

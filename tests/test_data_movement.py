@@ -1,6 +1,6 @@
 """The heavy steps move and store no more rows than their results need."""
 
-from shelfsmith.operators import nearest_sets
+from shelfsmith.operators import nearest_sets, recommendations
 from shelfsmith.sources.workspace import materialize
 from tests.support.compare import rows_of
 from tests.support.tables import frame
@@ -18,3 +18,12 @@ def test_a_pair_with_many_common_items_is_stored_once(spark, monkeypatch):
     found = nearest_sets.nearest_sets(frame(spark, "set_id bigint, item bigint", items), 0.25, k=4)
     assert rows_of(found, "overlap") == [(0.75,)] * 20
     assert stored["likely_pairs"].count() == 10 and "steps" not in stored
+
+
+def test_a_shortlist_holds_no_repeats_and_nothing_that_cannot_be_picked(spark):
+    # Member 1 has bought the bestseller and a product of a division that hardly sells.
+    rows = [(2, 1, product, 1000 - product, 41) for product in range(50)]
+    rows += [(2, 1, product, 1, 43) for product in range(50, 100)] + [(1, 1, 0, 1, 41), (1, 1, 50, 1, 43)]
+    schema = "member_id bigint, store_id bigint, product_id bigint, weight bigint, division int"
+    found = recommendations.shortlists(frame(spark, schema, rows), k=35).where("member_id = 1")
+    assert rows_of(found, "product_id") == list(zip(range(36)))
