@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsmith.functions.numeric import or_zero, total
@@ -84,6 +84,12 @@ class ChoiceModel:
         """Add the taste of each row's member for its style."""
         return rows.join(self.taste, ["member_id", "style"], "left").fillna({"taste": 1.0})
 
+    def with_tastes(self, rows: DataFrame) -> DataFrame:
+        """Add ``tastes``, which maps styles to the taste of each row's member; null for an unknown member."""
+        tastes = F.map_from_entries(F.collect_list(F.struct("style", "taste"))).alias("tastes")
+        by_member = self.taste.dropna(subset="style").groupBy("member_id").agg(tastes)
+        return rows.join(by_member, "member_id", "left")
+
 
 def fit_choice_model(
     choices: DataFrame, options: DataFrame, settings: Settings = DEFAULTS, task_rows: int = 500_000
@@ -181,21 +187,25 @@ def predict_demand(
     styles = products.groupBy(*STORE_SHELF, "style").agg(
         *(total(F.when(F.col(side), F.col("appeal"))).alias(side) for side in ("current", "proposed"))
     )
-    shoppers = data.choices.groupBy(*STORE_SHELF, "member_id").count()
-    facing = model.with_taste(shoppers.join(styles, STORE_SHELF))
-    weights = facing.groupBy(*STORE_SHELF, "member_id").agg(
-        F.sum(F.col("current") * F.col("taste")).alias("before"),
-        F.sum(F.col("proposed") * F.col("taste")).alias("after"),
-    )
-    pull = F.col("count") * F.col("taste")
+    # A shelf's styles travel with a shopper as one array, and a number stands in for the shelf's wide key.
+    packed = F.collect_list(F.struct("style", "current", "proposed")).alias("styles")
+    shelves = styles.groupBy(STORE_SHELF).agg(packed).withColumn("shelf_no", F.monotonically_increasing_id())
+    shelves = materialize(shelves, "shelf_styles")
+    shoppers = data.choices.groupBy(*STORE_SHELF, "member_id").count().join(shelves, STORE_SHELF)
+    weights = F.struct(_weighted("current").alias("before"), _weighted("proposed").alias("after"))
+    pull = F.col("count") * _taste(F.col("style"))
     competition = capture * F.col("after") + (1 - capture) * F.col("before")
     per_appeal = (
-        facing.join(weights, [*STORE_SHELF, "member_id"])
-        .groupBy(*STORE_SHELF, "style")
+        model.with_tastes(shoppers.drop(*STORE_SHELF))
+        # As a generator, the weights are computed once instead of once for each style.
+        .select("*", F.inline(F.array(weights)))
+        .select("*", F.inline("styles"))
+        .groupBy("shelf_no", "style")
         .agg(
             F.sum(F.try_divide(pull, "before")).alias("current_pull"),
             F.sum(F.try_divide(pull, competition)).alias("proposed_pull"),
         )
+        .join(shelves.drop("styles"), "shelf_no")
     )
     demand = {
         f"{side}_demand": or_zero(
@@ -213,6 +223,15 @@ def predict_demand(
     )
 
 
+def _taste(style: Column) -> Column:
+    return F.coalesce(F.try_element_at("tastes", style), F.lit(1.0))
+
+
+def _weighted(field: str) -> Column:
+    """The sum of a field over the array ``styles``, weighted by a member's ``tastes``."""
+    return F.aggregate("styles", F.lit(0.0), lambda so_far, one: so_far + one[field] * _taste(one["style"]))
+
+
 def _fit_appeals(contests: DataFrame, rules: PreferenceRules, task_rows: int) -> DataFrame:
     firsts = contests.groupBy("type_tag").agg(F.min("product_id").alias("first"))
     roots = connected_components(contests.join(firsts, "type_tag").select("product_id", "first"))

@@ -1,10 +1,20 @@
 """The heavy steps move and store no more rows than their results need."""
 
-from shelfsmith.operators import nearest_sets, recommendations
+import re
+
+from shelfsmith.operators import choice_model, nearest_sets, recommendations
 from shelfsmith.sources.workspace import materialize
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def shuffle_keys(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    return [set(re.findall(r"(\w+)#", keys)) for keys in exchanges]
+
 
 def test_a_pair_with_many_common_items_is_stored_once(spark, monkeypatch):
     stored = {}
@@ -27,3 +37,32 @@ def test_a_shortlist_holds_no_repeats_and_nothing_that_cannot_be_picked(spark):
     schema = "member_id bigint, store_id bigint, product_id bigint, weight bigint, division int"
     found = recommendations.shortlists(frame(spark, schema, rows), k=35).where("member_id = 1")
     assert rows_of(found, "product_id") == list(zip(range(36)))
+
+
+def one_shelf_model(spark):
+    """Two equally appealing products. Member 1 has a taste for the first; member 2 is unknown."""
+    shelf = "store_id bigint, div_no int, product_type string, season string, season_status string"
+    tops, styles = (1, 41, "Top", "fall", "current", "tag"), [(1, "Slim"), (2, "Wide")]
+
+    def on_shelf(columns, *rows):
+        return frame(spark, f"{shelf}, type_tag string, {columns}", [tops + row for row in rows])
+
+    offered = on_shelf("product_id bigint, style string", *styles)
+    data = choice_model.ChoiceData(
+        shelves=on_shelf("fiscal_weeks array<int>", ([1],)),
+        options=offered.select("type_tag", "product_id", "style"),
+        choices=on_shelf("member_id bigint, product_id bigint", (1, 1), (2, 2)),
+    )
+    model = choice_model.ChoiceModel(
+        frame(spark, "product_id bigint, appeal double", [(1, 1.0)]),
+        frame(spark, "member_id bigint, style string, taste double", [(1, "Slim", 3.0)]),
+    )
+    return model, data, offered.drop("type_tag")
+
+
+def test_a_forecast_does_not_shuffle_a_row_for_each_member_and_style(spark, configure):
+    configure(NO_BROADCAST)
+    model, data, offered = one_shelf_model(spark)
+    found = choice_model.predict_demand(model, data, offered.selectExpr("*", "true current", "true proposed"))
+    assert {"member_id", "style"} not in shuffle_keys(found)
+    assert_same_rows(found.select("product_id", "current_demand"), [(1, 1.25), (2, 0.75)])
