@@ -9,6 +9,7 @@ from shelfsmith.operators import follow_up
 from shelfsmith.operators.delisting import delisting_risk
 from shelfsmith.plans.candidates import CandidatePlan
 from shelfsmith.plans.choice import ChoicePlan
+from shelfsmith.plans.elasticity import StoreTotals
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.csv_files import export_csv
 from shelfsmith.sources.files import write_table
@@ -31,9 +32,11 @@ def write_results(warehouse: Warehouse, folder: str, decisions: DataFrame, setti
     return export_csv(by_run, results_path(folder, settings), RANGE_RESULTS, rows_per_file=0)
 
 
-def export_results(warehouse: Warehouse, out: str, settings: Settings = DEFAULTS) -> DataFrame:
+def export_results(
+    warehouse: Warehouse, out: str, settings: Settings = DEFAULTS, totals: StoreTotals | None = None
+) -> DataFrame:
     """Decide the season's ranges of all stores and ``write_results``. No other output changes."""
-    plan = ChoicePlan.from_warehouse(warehouse, settings)
+    plan = ChoicePlan.from_warehouse(warehouse, settings, totals=totals)
     return write_results(warehouse, out, follow_up.with_evidence(plan.decisions, plan.valued), settings)
 
 

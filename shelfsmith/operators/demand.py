@@ -21,11 +21,21 @@ def class_week_demand(
     pos_lines: DataFrame, products: DataFrame, similar_stores: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per store, the units of each class and calendar week that its similar stores sold."""
+    return pooled_demand(own_demand(pos_lines, products, settings), similar_stores)
+
+
+def own_demand(pos_lines: DataFrame, products: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The units of each class and calendar week that each store sold itself."""
     lines = pos_lines.where(
         is_retail_sale(settings.chain) & (F.col("units") > 0) & within("tran_date", settings.elasticity.sales)
     ).select("store_id", "product_id", calendar_week("tran_date").alias("cal_week"), "units")
     classified = look_up_for_sum(lines, apparel_classes(products, settings.chain), "product_id", "units")
-    return total_demand(pool_over_similar_stores(total_demand(classified), similar_stores))
+    return total_demand(classified)
+
+
+def pooled_demand(own: DataFrame, similar_stores: DataFrame) -> DataFrame:
+    """Per store, the sum of its similar stores' ``own_demand``."""
+    return total_demand(pool_over_similar_stores(own.drop("log_units"), similar_stores))
 
 
 def total_demand(rows: DataFrame) -> DataFrame:

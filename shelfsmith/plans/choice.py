@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from shelfsmith.concurrency import together
 from shelfsmith.operators import choice, elasticity, valuation
 from shelfsmith.plans.candidates import CandidatePlan
-from shelfsmith.plans.elasticity import ElasticityPlan
+from shelfsmith.plans.elasticity import ElasticityPlan, StoreTotals
 from shelfsmith.plans.scope import WHOLE_CHAIN, Scope
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.files import write_once
@@ -32,14 +32,16 @@ class ChoicePlan:
         settings: Settings = DEFAULTS,
         scope: Scope = WHOLE_CHAIN,
         folder: str | None = None,
+        totals: StoreTotals | None = None,
     ) -> "ChoicePlan":
         """Compute both inputs, which do not depend on each other, from the source tables.
 
         With a ``folder`` they are kept there, and one that is already complete is not computed again.
+        Plans for several seasons can share their ``totals``.
         """
         spark = warehouse.spark
         products = CandidatePlan(warehouse, settings, scope)
-        classes = ElasticityPlan(warehouse, settings, scope)
+        classes = ElasticityPlan(warehouse, settings, scope, totals)
 
         def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
             return write_once(spark, f"{folder}/{name}", build) if folder else materialize(build(), name)

@@ -1,10 +1,12 @@
 """From till lines and the price feed to the factors between classes."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from shelfsmith.concurrency import together
 from shelfsmith.functions.keys import class_key
 from shelfsmith.operators import demand, elasticity, prices
 from shelfsmith.plans.scope import WHOLE_CHAIN, Scope
@@ -13,13 +15,32 @@ from shelfsmith.sources.warehouse import Warehouse
 from shelfsmith.sources.workspace import materialize
 
 
+class StoreTotals(NamedTuple):
+    """The stages before the pooling over similar stores. They are the same for every season."""
+
+    demand: DataFrame
+    min_prices: DataFrame
+
+
 @dataclass
 class ElasticityPlan:
-    """The stages of the elasticity fit. The operator behind each stage describes it."""
+    """The stages of the elasticity fit. The operator behind each stage describes it.
+
+    ``totals`` may be the ``stored_totals`` of a plan that differs only in its season.
+    """
 
     warehouse: Warehouse
     settings: Settings = DEFAULTS
     scope: Scope = WHOLE_CHAIN
+    totals: StoreTotals | None = None
+
+    @cached_property
+    def stored_totals(self) -> StoreTotals:
+        lines, products = self.warehouse["pos_lines"], self.warehouse["products"]
+        sold = demand.own_demand(lines, self.scope.of_divisions(products), self.settings)
+        lowest = prices.sku_week_min_price(self.scope.of_divisions(self.prices), products, self.settings)
+        steps = partial(materialize, sold, "own_demand"), partial(materialize, lowest, "min_prices")
+        return StoreTotals(*together(self.warehouse.spark, *steps))
 
     @cached_property
     def similar_stores(self) -> DataFrame:
@@ -27,6 +48,8 @@ class ElasticityPlan:
 
     @cached_property
     def demand(self) -> DataFrame:
+        if self.totals:
+            return demand.pooled_demand(self.totals.demand, self.similar_stores)
         lines = self.scope.nearby(self.warehouse["pos_lines"], self.similar_stores)
         products = self.scope.of_divisions(self.warehouse["products"])
         return demand.class_week_demand(lines, products, self.similar_stores, self.settings)
@@ -41,6 +64,8 @@ class ElasticityPlan:
 
     @cached_property
     def min_prices(self) -> DataFrame:
+        if self.totals:
+            return self.totals.min_prices
         in_scope = self.scope.nearby(self.scope.of_divisions(self.prices), self.similar_stores)
         return prices.sku_week_min_price(in_scope, self.warehouse["products"], self.settings)
 

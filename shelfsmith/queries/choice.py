@@ -119,7 +119,8 @@ def rescore_after_late_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_range_results(spark: SparkSession, folder: str) -> DataFrame:
     """Write every season's result files, with each decision's product, donor and valuation; as read back."""
-    export = partial(follow_up.export_results, Warehouse(spark, folder), new_folder(spark, "results"))
+    warehouse, out = Warehouse(spark, folder), new_folder(spark, "results")
+    export = partial(follow_up.export_results, warehouse, out, totals=ElasticityPlan(warehouse).stored_totals)
     exports = together(spark, *(partial(export, DEFAULTS.for_season(name)) for name in SEASONS))
     return reduce(DataFrame.unionByName, exports)
 

@@ -1,11 +1,15 @@
 """The heavy steps move and store no more rows than their results need."""
 
+import math
 import re
 
+from shelfsmith import Warehouse
 from shelfsmith.operators import choice_model, nearest_sets, recommendations
+from shelfsmith.plans.elasticity import ElasticityPlan
+from shelfsmith.settings import DEFAULTS
 from shelfsmith.sources.workspace import materialize
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import frame
+from tests.support.tables import frame, table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -66,3 +70,13 @@ def test_a_forecast_does_not_shuffle_a_row_for_each_member_and_style(spark, conf
     found = choice_model.predict_demand(model, data, offered.selectExpr("*", "true current", "true proposed"))
     assert {"member_id", "style"} not in shuffle_keys(found)
     assert_same_rows(found.select("product_id", "current_demand"), [(1, 1.25), (2, 0.75)])
+
+
+def test_seasons_share_the_totals_of_the_stores(spark):
+    tables = {name: table(spark, name, {}) for name in ("pos_lines", "products", "price_feed")}
+    spring = DEFAULTS.for_season("ss")
+    listing = {"season": spring.season.look_alikes, "store_id": 2, "similar_store_id": 1}
+    only_listings = {"season_similar_stores": table(spark, "season_similar_stores", listing)}
+    totals = ElasticityPlan(Warehouse(spark, "", tables)).stored_totals
+    data = ElasticityPlan(Warehouse(spark, "", only_listings), spring, totals=totals).data
+    assert_same_rows(data.select("store_id", "log_units", "log_price"), [(2, 0.0, math.log(9.99))])
