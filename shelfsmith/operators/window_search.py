@@ -3,6 +3,7 @@
 A task receives a run's weeks-by-classes grid, whose size does not depend on how much was sold.
 """
 
+from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
@@ -113,12 +114,15 @@ def _simple_slopes(x: np.ndarray, y: np.ndarray, windows: Windows) -> np.ndarray
 
 def _regress(grid: Grid, by_class: list[Windows]) -> list[np.ndarray]:
     """Per class, the windows-by-prices matrix of minimum-norm coefficients."""
-    solved = np.concatenate(
-        [
-            _normal_equations(grid.log_prices[windows.sold], log_units[windows.sold], windows)
-            for log_units, windows in zip(grid.log_units.T, by_class)
-        ]
-    )
+    # Classes that sold in the same weeks see the same prices, so they share their normal equations.
+    alike, by_target = defaultdict(list), {}
+    for target, windows in enumerate(by_class):
+        alike[windows.sold.tobytes()].append(target)
+    for targets in alike.values():
+        windows = by_class[targets[0]]
+        x, y = grid.log_prices[windows.sold], grid.log_units[np.ix_(windows.sold, targets)]
+        by_target.update(zip(targets, _normal_equations(x, y, windows)))
+    solved = np.concatenate([by_target[target] for target in range(len(by_class))])
     counts = [len(windows.first) for windows in by_class]
     target = np.repeat(np.arange(len(by_class)), counts)
     sold, first, last = (np.concatenate(parts) for parts in zip(*by_class))
@@ -132,25 +136,25 @@ def _regress(grid: Grid, by_class: list[Windows]) -> list[np.ndarray]:
 
 
 def _normal_equations(x: np.ndarray, y: np.ndarray, windows: Windows) -> np.ndarray:
-    """Solve all well-conditioned windows at once from running sums; NaN for the others.
+    """For each column of ``y``, solve all well-conditioned windows from running sums; NaN for the others.
 
     The sweep operator (Goodnight, 1979) yields the inverse along with the solution, and the trace of
     the inverse bounds the condition number.
     """
     width = x.shape[1]
-    solved = np.full((len(windows.first), width), np.nan)
+    solved = np.full((y.shape[1], len(windows.first), width), np.nan)
     determined = np.flatnonzero(windows.last - windows.first >= width)
     if not len(determined):
         return solved
     start, stop = windows.first[determined], windows.last[determined] + 1
 
-    values = np.vstack([x.T, y])
+    values = np.vstack([x.T, y.T])
     values = np.pad(values - values.mean(axis=1, keepdims=True), ((0, 0), (1, 0)))
     sums, scatter = (
         running.take(stop, axis=-1) - running.take(start, axis=-1)
-        for running in (values.cumsum(axis=-1), (values[:, None] * values).cumsum(axis=-1))
+        for running in (values.cumsum(axis=-1), (values[:width, None] * values).cumsum(axis=-1))
     )
-    scatter -= sums[:, None] * (sums / (stop - start))
+    scatter -= sums[:width, None] * (sums / (stop - start))
 
     # A price that does not move within a window has coefficient 0, which an infinite pivot yields.
     moves = (np.abs(np.diff(x.T, prepend=x[:1].T)) > TOLERANCE**2).cumsum(axis=1)
@@ -162,9 +166,9 @@ def _normal_equations(x: np.ndarray, y: np.ndarray, windows: Windows) -> np.ndar
         pivot = np.where(reliable & ~constant[column], scatter[column, column], np.inf)
         row = scatter[column] / pivot
         scatter -= scatter[:, column, None] * row
-        scatter[column], scatter[:, column], scatter[column, column] = row, row, -1 / pivot
+        scatter[column], scatter[:, column], scatter[column, column] = row, row[:width], -1 / pivot
     reliable &= -np.trace(scatter[:width, :width]) * floor < 1
-    solved[determined[reliable]] = scatter[:width, width].T[reliable]
+    solved[:, determined[reliable]] = scatter[:, width:, reliable].transpose(1, 2, 0)
     return solved
 
 

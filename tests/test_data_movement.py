@@ -2,9 +2,13 @@
 
 import math
 import re
+from unittest.mock import Mock
+
+import numpy as np
+import pyarrow as pa
 
 from shelfsmith import Warehouse
-from shelfsmith.operators import choice_model, nearest_sets, recommendations
+from shelfsmith.operators import choice_model, nearest_sets, recommendations, window_search
 from shelfsmith.plans.elasticity import ElasticityPlan
 from shelfsmith.settings import DEFAULTS
 from shelfsmith.sources.workspace import materialize
@@ -80,3 +84,17 @@ def test_seasons_share_the_totals_of_the_stores(spark):
     totals = ElasticityPlan(Warehouse(spark, "", tables)).stored_totals
     data = ElasticityPlan(Warehouse(spark, "", only_listings), spring, totals=totals).data
     assert_same_rows(data.select("store_id", "log_units", "log_price"), [(2, 0.0, math.log(9.99))])
+
+
+def test_classes_that_sold_in_the_same_weeks_share_their_equations(monkeypatch):
+    solve = Mock(wraps=window_search._normal_equations)
+    monkeypatch.setattr(window_search, "_normal_equations", solve)
+    log_prices = np.random.default_rng(0).random((3, 12))
+    rows = [
+        {"store_id": 1, "div_group": "7", "class_key": str(key), "cal_week": week, "log_price": price}
+        | {"log_units": None if (key, week) == (1, 5) else -(key + 1) * price}
+        for (key, week), price in np.ndenumerate(log_prices)
+    ]
+    fits = window_search.fit_all_prices(pa.Table.from_pylist(rows), 6, True)
+    assert_same_rows(fits.select(["class_key", "own_elasticity"]), [("0", -1.0), ("1", -2.0), ("2", -3.0)])
+    assert solve.call_count == 2
