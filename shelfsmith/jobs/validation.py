@@ -38,6 +38,8 @@ def validate_pos_lines(warehouse: Warehouse, out: str) -> DataFrame:
     valid = (
         lines.where(F.col("status") == quality.OK)
         .drop("status")
+        # A well compressed input split unpacks to gigabytes. This sizes the sorts by their rows instead.
+        .hint("rebalance", "tran_date")
         .withColumn("tran_month", month_number("tran_date"))
         .sortWithinPartitions("tran_month", "tran_date")
     )

@@ -2,12 +2,14 @@
 
 import math
 import re
+from datetime import date
 from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 
 from shelfsmith import Warehouse
+from shelfsmith.jobs import validation
 from shelfsmith.operators import choice_model, nearest_sets, recommendations, window_search
 from shelfsmith.plans.elasticity import ElasticityPlan
 from shelfsmith.settings import DEFAULTS
@@ -98,3 +100,15 @@ def test_classes_that_sold_in_the_same_weeks_share_their_equations(monkeypatch):
     fits = window_search.fit_all_prices(pa.Table.from_pylist(rows), 6, True)
     assert_same_rows(fits.select(["class_key", "own_elasticity"]), [("0", -1.0), ("1", -2.0), ("2", -3.0)])
     assert solve.call_count == 2
+
+
+def test_one_input_split_is_not_sorted_by_one_task(spark, out, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    days = [date(2017, 6, day) for day in range(1, 29)]
+    tables = {
+        "pos_lines": table(spark, "pos_lines", *({"tran_date": day} for day in days)).coalesce(1),
+        "fiscal_calendar": table(spark, "fiscal_calendar", *({"cal_date": day} for day in days)),
+        "products": table(spark, "products", {}),
+    }
+    assert_same_rows(validation.validate_pos_lines(Warehouse(spark, "", tables), out), [(1, "ok", 28, 28)])
+    assert len(validation.read_valid_lines(spark, out).inputFiles()) > 1
