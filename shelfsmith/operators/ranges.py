@@ -124,9 +124,13 @@ def join_shelves(rows: DataFrame, shelves: DataFrame, how: str = "inner") -> Dat
 
 
 def range_options(carried: DataFrame, tags: DataFrame) -> DataFrame:
-    """The products that each whole-shelf range, named by its ``type_tag``, offers."""
+    """The products that each whole-shelf range, named by its ``type_tag``, offers.
+
+    A state of a shelf has the same products in all its weeks, so only one of them is joined.
+    """
     labelled = carried.where(F.col("product_label").isNotNull())
-    return join_shelves(labelled, shelf_tags(tags)).select(OPTION).distinct()
+    states = shelf_tags(tags).withColumn("fiscal_weeks", F.slice("fiscal_weeks", 1, 1))
+    return join_shelves(labelled, states).select(OPTION).distinct()
 
 
 def _weekly_shelves(carried: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from shelfsmith import Warehouse
 from shelfsmith.jobs import validation
-from shelfsmith.operators import choice_model, nearest_sets, recommendations, window_search
+from shelfsmith.operators import choice_model, nearest_sets, ranges, recommendations, window_search
 from shelfsmith.plans.elasticity import ElasticityPlan
 from shelfsmith.settings import DEFAULTS
 from shelfsmith.sources.workspace import materialize
@@ -112,3 +113,13 @@ def test_one_input_split_is_not_sorted_by_one_task(spark, out, configure):
     }
     assert_same_rows(validation.validate_pos_lines(Warehouse(spark, "", tables), out), [(1, "ok", 28, 28)])
     assert len(validation.read_valid_lines(spark, out).inputFiles()) > 1
+
+
+def test_options_are_read_from_one_week_of_each_state(spark, monkeypatch):
+    join = Mock(wraps=ranges.join_shelves)
+    monkeypatch.setattr(ranges, "join_shelves", join)
+    shelf = dict.fromkeys([*ranges.STORE_SHELF, "product_label", "range_tag"], F.lit("a"))
+    carried = spark.range(20).selectExpr("id div 2 fiscal_week", "id % 2 product_id").withColumns(shelf)
+    tags = spark.range(1).selectExpr("sequence(id, 9) fiscal_weeks", "'prd' level").withColumns(shelf)
+    assert_same_rows(ranges.range_options(carried, tags), [("a", 0), ("a", 1)])
+    assert ranges.by_week(join.call_args.args[1]).count() == 1
