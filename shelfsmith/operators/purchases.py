@@ -14,6 +14,7 @@ from shelfsmith.operators.ranges import (
     STORE_SHELF,
     STORE_WEEK,
     join_shelves,
+    join_wide_shelves,
     level_key,
     only_visited,
     shelf_tags,
@@ -65,13 +66,12 @@ def tag_purchases(purchases: DataFrame, product_attrs: DataFrame, tags: DataFram
     """Attach to purchases the tags of all four levels, leaving out those that lack one.
 
     The tags of a shelf and week, one per class, line and attribute type, are first packed into a map.
-    Purchases are thus shuffled once instead of once per level. Only the weeks that have purchases get a map,
-    so ``purchases`` is read twice.
+    Purchases are thus shuffled once instead of once per level. A map serves several weeks at once.
     """
     packed = F.map_from_entries(F.collect_list(F.struct(joined(":", "level", "level_key"), "range_tag")))
     filings = product_attributes(product_attrs, "product_type", "attr_type", "class_path", "line_path")
     filed = look_up(purchases, filings.dropna(), "product_id", salt=_VISIT)
-    shelves = only_visited(tags.groupBy(*STORE_SHELF, "fiscal_weeks").agg(packed.alias("tags")), filed)
+    shelves = tags.groupBy(*STORE_SHELF, "fiscal_weeks").agg(packed.alias("tags"))
     lookups = (
         F.try_element_at("tags", joined(":", F.lit(level), level_key(level))).alias(column)
         for column, level in TAG_LEVELS.items()
@@ -79,7 +79,7 @@ def tag_purchases(purchases: DataFrame, product_attrs: DataFrame, tags: DataFram
     # A lookup scans the map. As plain columns, Spark would copy all four into the join to test them for null.
     found = F.inline(F.array(F.struct(*lookups)))
     return (
-        join_shelves(filed, shelves)
+        join_wide_shelves(filed, shelves)
         .select("*", found, F.lit(ALL_TAG).alias("all_tag"))
         .dropna(subset=list(TAG_LEVELS))
         .select(*PURCHASE, *TAG_LEVELS, "all_tag", "product_type", *PRODUCT_FACTS, "units", *AMOUNTS)

@@ -28,6 +28,8 @@ RANGE = [*RANGE_GROUP, "fingerprint"]
 # Fingerprints grow with a shelf, so ranges are grouped and joined by a digest instead.
 _RANGE_KEY = [*RANGE_GROUP, "digest"]
 OPTION = ["type_tag", "product_id"]
+_WEEKS_PER_SPAN = 8
+_MEMBER = ["product_label", *filter(None, LEVELS.values())]
 
 
 def level_key(level: str) -> Column:
@@ -123,6 +125,18 @@ def join_shelves(rows: DataFrame, shelves: DataFrame, how: str = "inner") -> Dat
     return rows.join(by_week(shelves).hint("merge"), [*STORE_WEEK, *SHELF], how)
 
 
+def join_wide_shelves(rows: DataFrame, shelves: DataFrame) -> DataFrame:
+    """The inner ``join_shelves`` for states that are too wide to be copied for each of their weeks.
+
+    A state is copied for each span of several weeks that it touches. A busy shelf spreads over tasks by
+    those spans, and adaptive execution splits what is still too large.
+    """
+    spans = F.array_distinct(F.transform("fiscal_weeks", _span))
+    copies = shelves.withColumn("_span", F.explode(spans)).hint("merge")
+    beside = rows.withColumn("_span", _span(F.col("fiscal_week"))).join(copies, ["store_id", "_span", *SHELF])
+    return beside.where(F.array_contains("fiscal_weeks", F.col("fiscal_week"))).drop("_span", "fiscal_weeks")
+
+
 def range_options(carried: DataFrame, tags: DataFrame) -> DataFrame:
     """The products that each whole-shelf range, named by its ``type_tag``, offers.
 
@@ -133,8 +147,12 @@ def range_options(carried: DataFrame, tags: DataFrame) -> DataFrame:
     return join_shelves(labelled, states).select(OPTION).distinct()
 
 
+def _span(week: Column) -> Column:
+    return F.floor(week / _WEEKS_PER_SPAN)
+
+
 def _weekly_shelves(carried: DataFrame) -> DataFrame:
-    member = F.struct("product_label", *filter(None, LEVELS.values()))
+    member = F.struct(_MEMBER)
     return carried.groupBy(*STORE_WEEK, *SHELF).agg(F.sort_array(F.collect_set(member)).alias("members"))
 
 

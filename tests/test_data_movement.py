@@ -123,3 +123,12 @@ def test_options_are_read_from_one_week_of_each_state(spark, monkeypatch):
     tags = spark.range(1).selectExpr("sequence(id, 9) fiscal_weeks", "'prd' level").withColumns(shelf)
     assert_same_rows(ranges.range_options(carried, tags), [("a", 0), ("a", 1)])
     assert ranges.by_week(join.call_args.args[1]).count() == 1
+
+
+def test_a_wide_state_serves_exactly_its_own_weeks_without_a_copy_for_each(spark):
+    shelf = dict.fromkeys(ranges.STORE_SHELF, F.col("id") * 0)
+    lines = spark.range(30).withColumns({**shelf, "fiscal_week": F.col("id")}).drop("id")
+    states = spark.range(2).withColumns({**shelf, "fiscal_weeks": F.sequence("id", F.lit(19), F.lit(2))})
+    joined = ranges.join_wide_shelves(lines, states)
+    assert not any("fiscal_week" in keys for keys in shuffle_keys(joined))
+    assert rows_of(joined, "fiscal_week", "id") == [(week, week % 2) for week in range(20)]
