@@ -67,10 +67,28 @@ def weekly_ranges(carried: DataFrame) -> DataFrame:
 
 
 def store_ranges(carried: DataFrame) -> DataFrame:
-    """The ``weekly_ranges`` of each distinct state of a store's shelf, with its ``fiscal_weeks``."""
-    states = _weekly_shelves(carried).groupBy(*STORE_SHELF, _digest(F.to_json("members")))
-    weeks = F.sort_array(F.collect_list("fiscal_week")).alias("fiscal_weeks")
-    return _at_all_levels(states.agg(weeks, F.first("members").alias("members")), "fiscal_weeks")
+    """The ``weekly_ranges`` of each distinct state of a store's shelf, with its ``fiscal_weeks``.
+
+    A product travels once with all its weeks, not once for each. A state is a pattern of present products.
+    """
+    stays = carried.groupBy(*STORE_SHELF, *_MEMBER).agg(F.collect_set("fiscal_week").alias("weeks"))
+    stay = F.struct(F.struct(_MEMBER).alias("member"), "weeks")
+
+    def pattern(week: Column) -> Column:
+        return F.transform("stays", lambda one: F.array_contains(one["weeks"], week))
+
+    members = F.filter("stays.member", lambda _, at: F.get("pattern", at))
+    weeks = F.filter("weeks", lambda _, at: F.get("patterns", at) == F.col("pattern"))
+    states = (
+        stays.groupBy(STORE_SHELF)
+        .agg(F.sort_array(F.collect_list(stay)).alias("stays"))
+        .withColumn("weeks", F.sort_array(F.array_distinct(F.flatten("stays.weeks"))))
+        # As generators, the arrays are computed once instead of once for each of their uses.
+        .withColumn("patterns", F.explode(F.array(F.transform("weeks", pattern))))
+        .withColumn("pattern", F.explode(F.array_distinct("patterns")))
+        .select(*STORE_SHELF, F.inline(F.array(F.struct(weeks, members))).alias("fiscal_weeks", "members"))
+    )
+    return _at_all_levels(states, "fiscal_weeks")
 
 
 def by_week(rows: DataFrame) -> DataFrame:

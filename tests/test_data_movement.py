@@ -132,3 +132,13 @@ def test_a_wide_state_serves_exactly_its_own_weeks_without_a_copy_for_each(spark
     joined = ranges.join_wide_shelves(lines, states)
     assert not any("fiscal_week" in keys for keys in shuffle_keys(joined))
     assert rows_of(joined, "fiscal_week", "id") == [(week, week % 2) for week in range(20)]
+
+
+def test_a_carried_product_is_not_shuffled_week_by_week(spark):
+    columns = [*ranges.STORE_SHELF, "class_path", "line_path", "attr_type"]
+    rows = [(1, "a"), (2, "b"), (2, "a"), (3, "a"), (3, "a"), (4, None)]
+    carried = frame(spark, "fiscal_week int, product_label string", rows)
+    states = ranges.store_ranges(carried.withColumns(dict.fromkeys(columns, F.lit("x"))))
+    assert not any("fiscal_week" in keys for keys in shuffle_keys(states))
+    whole = states.where("level = 'prd'").select("fiscal_weeks", "fingerprint")
+    assert_same_rows(whole, [([1, 3], "a"), ([2], "a,b"), ([4], None)])
