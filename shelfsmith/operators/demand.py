@@ -11,7 +11,7 @@ from shelfsmith.functions.calendar import calendar_week, within
 from shelfsmith.functions.keys import CLASS, class_key, division_group
 from shelfsmith.functions.sales import is_retail_sale
 from shelfsmith.operators.joins import look_up_for_sum, value_as_of
-from shelfsmith.operators.masters import apparel_classes, pool_over_similar_stores
+from shelfsmith.operators.masters import apparel_classes, pool_class_weeks
 from shelfsmith.settings import DEFAULTS, Settings
 
 STORE_CLASS_WEEK = ["store_id", *CLASS, "cal_week"]
@@ -35,7 +35,7 @@ def own_demand(pos_lines: DataFrame, products: DataFrame, settings: Settings = D
 
 def pooled_demand(own: DataFrame, similar_stores: DataFrame) -> DataFrame:
     """Per store, the sum of its similar stores' ``own_demand``."""
-    return total_demand(pool_over_similar_stores(own.drop("log_units"), similar_stores))
+    return total_demand(pool_class_weeks(own.drop("log_units"), similar_stores))
 
 
 def total_demand(rows: DataFrame) -> DataFrame:

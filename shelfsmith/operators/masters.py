@@ -60,3 +60,15 @@ def pool_over_similar_stores(rows: DataFrame, similar_stores: DataFrame) -> Data
     listings = similar_stores.select("store_id", "similar_store_id").distinct()
     offered = rows.withColumnRenamed("store_id", "similar_store_id")
     return offered.join(listings, "similar_store_id").drop("similar_store_id")
+
+
+def pool_class_weeks(totals: DataFrame, similar_stores: DataFrame) -> DataFrame:
+    """``pool_over_similar_stores`` for one row per store, class and week.
+
+    The weeks of a class travel as one array, and arrive partitioned by store and class. So the multiplied
+    rows are summed where they are unpacked, and never shuffled one by one.
+    """
+    store_class = ["store_id", *CLASS]
+    weeks = F.collect_list(F.struct(totals.drop(*store_class).columns)).alias("weeks")
+    pooled = pool_over_similar_stores(totals.groupBy(store_class).agg(weeks), similar_stores)
+    return pooled.repartition(*store_class).select(*store_class, F.inline("weeks"))

@@ -11,7 +11,7 @@ from shelfsmith.functions.calendar import calendar_week, within
 from shelfsmith.functions.keys import CLASS, product_of_sku, sku_number
 from shelfsmith.functions.numeric import cents, total
 from shelfsmith.operators.joins import value_as_of
-from shelfsmith.operators.masters import apparel_classes, pool_over_similar_stores
+from shelfsmith.operators.masters import apparel_classes, pool_class_weeks
 from shelfsmith.settings import DEFAULTS, Settings
 
 STORE_SKU = ["store_id", "product_id", "sku_no"]
@@ -95,7 +95,7 @@ def class_price_intervals(min_prices: DataFrame, similar_stores: DataFrame) -> D
         .agg(F.sum("min_price").alias("price_sum"), F.count("*").alias("price_count"))
     )
     pooled = (
-        pool_over_similar_stores(own, similar_stores)
+        pool_class_weeks(own, similar_stores)
         .groupBy(class_week)
         .agg(F.ln(F.sum("price_sum") / F.sum("price_count")).alias("log_price"))
     )

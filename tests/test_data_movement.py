@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfsmith import Warehouse
 from shelfsmith.jobs import validation
-from shelfsmith.operators import choice_model, nearest_sets, ranges, recommendations, window_search
+from shelfsmith.operators import choice_model, demand, nearest_sets, ranges, recommendations, window_search
 from shelfsmith.plans.elasticity import ElasticityPlan
 from shelfsmith.settings import DEFAULTS
 from shelfsmith.sources.workspace import materialize
@@ -142,3 +142,12 @@ def test_a_carried_product_is_not_shuffled_week_by_week(spark):
     assert not any("fiscal_week" in keys for keys in shuffle_keys(states))
     whole = states.where("level = 'prd'").select("fiscal_weeks", "fingerprint")
     assert_same_rows(whole, [([1, 3], "a"), ([2], "a,b"), ([4], None)])
+
+
+def test_pooled_weeks_are_summed_without_a_shuffle_of_their_own(spark, configure):
+    configure(NO_BROADCAST)
+    lines = table(spark, "pos_lines", {}, {"store_id": 2, "units": 4}, {"tran_date": date(2017, 7, 5)})
+    similar = table(spark, "similar_stores", (3, 1, None), (3, 1, None), (3, 2, None))
+    pooled = demand.class_week_demand(lines, table(spark, "products", {}), similar)
+    assert shuffle_keys(pooled).count(set(demand.STORE_CLASS_WEEK)) == 1
+    assert rows_of(pooled, "store_id", "units") == [(3, 1), (3, 5)]
