@@ -22,6 +22,7 @@ from shelfsmith.jobs.range_planning import (
 )
 from shelfsmith.operators.reports import decision_changes
 from shelfsmith.plans.choice import ChoicePlan
+from shelfsmith.plans.elasticity import StoreTotals
 from shelfsmith.plans.scope import Scope
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.warehouse import Warehouse
@@ -156,9 +157,12 @@ def run_folder(out: str, request: Request, settings: Settings, stores: DataFrame
     return f"{out}/stores_{request.bu_no}_{request.div_group}_{settings.season.name}/{digest}"
 
 
-def score_chain(warehouse: Warehouse, out: str, settings: Settings = DEFAULTS) -> DataFrame:
+def score_chain(
+    warehouse: Warehouse, out: str, settings: Settings = DEFAULTS, totals: StoreTotals | None = None
+) -> DataFrame:
     """Score every store and division group anew; replace the season's table and result files."""
-    table, plan = season_table(warehouse.spark, out, settings), ChoicePlan.from_warehouse(warehouse, settings)
+    table = season_table(warehouse.spark, out, settings)
+    plan = ChoicePlan.from_warehouse(warehouse, settings, totals=totals)
     table.record(plan.decisions, plan.valued)
     write_results(warehouse, out, table.with_evidence(), settings)
     return table.read()

@@ -104,7 +104,8 @@ def score_all_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_other_seasons(spark: SparkSession, folder: str) -> DataFrame:
     """Score all stores for spring and summer and for basics; both seasons' tables together."""
-    score = partial(scoring.score_chain, Warehouse(spark, folder), new_folder(spark, "scoring"))
+    warehouse, out = Warehouse(spark, folder), new_folder(spark, "scoring")
+    score = partial(scoring.score_chain, warehouse, out, totals=ElasticityPlan(warehouse).stored_totals)
     seasons = map(DEFAULTS.for_season, ("ss", "basic"))
     spring_summer, basics = together(spark, *(partial(score, settings) for settings in seasons))
     return spring_summer.unionByName(basics).select("season", *column_names(RANGE_DECISIONS))

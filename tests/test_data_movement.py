@@ -7,12 +7,15 @@ from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from shelfsmith import Warehouse
 from shelfsmith.jobs import validation
 from shelfsmith.operators import choice_model, demand, nearest_sets, ranges, recommendations, window_search
+from shelfsmith.plans.choice import ChoicePlan
 from shelfsmith.plans.elasticity import ElasticityPlan
+from shelfsmith.queries.choice import score_other_seasons
 from shelfsmith.settings import DEFAULTS
 from shelfsmith.sources.workspace import materialize
 from tests.support.compare import assert_same_rows, rows_of
@@ -151,3 +154,12 @@ def test_pooled_weeks_are_summed_without_a_shuffle_of_their_own(spark, configure
     pooled = demand.class_week_demand(lines, table(spark, "products", {}), similar)
     assert shuffle_keys(pooled).count(set(demand.STORE_CLASS_WEEK)) == 1
     assert rows_of(pooled, "store_id", "units") == [(3, 1), (3, 5)]
+
+
+def test_the_other_seasons_are_scored_from_the_same_totals(spark, monkeypatch):
+    totals, plan = object(), Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(ElasticityPlan, "stored_totals", totals)
+    monkeypatch.setattr(ChoicePlan, "from_warehouse", plan)
+    with pytest.raises(InterruptedError):
+        score_other_seasons(spark, "")
+    assert [call.kwargs.get("totals") for call in plan.call_args_list] == [totals, totals]
