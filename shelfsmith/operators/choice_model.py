@@ -115,23 +115,19 @@ def choice_log_loss(model: ChoiceModel, choices: DataFrame, options: DataFrame)
     styles = offered.groupBy("type_tag", "style").agg(
         F.sum("appeal").alias("appeal"), F.count("*").alias("size")
     )
-    weight = F.col("appeal") * F.col("taste")
-    ranges = (
-        model.with_taste(choices.select("member_id", "type_tag").distinct().join(styles, "type_tag"))
-        .groupBy("member_id", "type_tag")
-        .agg(
-            F.sum(weight).alias("range_weight"),
-            F.sum("appeal").alias("range_appeal"),
-            F.sum("size").alias("size"),
-        )
+    ranges = styles.groupBy("type_tag").agg(
+        F.collect_list(F.struct("style", "appeal")).alias("styles"),
+        F.sum("appeal").alias("range_appeal"),
+        F.sum("size").alias("size"),
     )
+    chosen = choices.dropna(subset="member_id").join(offered, OPTION).join(ranges, "type_tag")
+    weight = F.col("appeal") * _taste(F.col("style"))
     return (
-        model.with_taste(choices.join(offered, OPTION))
-        .join(ranges, ["member_id", "type_tag"])
+        model.with_tastes(chosen)
         .groupBy("div_no")
         .agg(
             F.count("*").alias("choices"),
-            F.avg(F.ln(F.col("range_weight") / weight)).alias("model_log_loss"),
+            F.avg(F.ln(_weighted("appeal") / weight)).alias("model_log_loss"),
             F.avg(F.ln(F.col("range_appeal") / F.col("appeal"))).alias("appeal_log_loss"),
             F.avg(F.ln("size")).alias("blind_log_loss"),
         )

@@ -163,3 +163,11 @@ def test_the_other_seasons_are_scored_from_the_same_totals(spark, monkeypatch):
     with pytest.raises(InterruptedError):
         score_other_seasons(spark, "")
     assert [call.kwargs.get("totals") for call in plan.call_args_list] == [totals, totals]
+
+
+def test_the_loss_does_not_shuffle_a_row_for_each_member_and_style(spark, configure):
+    configure(NO_BROADCAST)
+    model, data, _ = one_shelf_model(spark)
+    found = choice_model.choice_log_loss(model, data.choices, data.options)
+    assert {"member_id", "style"} not in shuffle_keys(found)
+    assert_same_rows(found, [(41, 2, math.log(4 / 3 * 2) / 2, math.log(2), math.log(2))])
