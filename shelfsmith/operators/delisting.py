@@ -7,7 +7,7 @@ from shelfsmith.functions.calendar import within
 from shelfsmith.functions.keys import STORE_PRODUCT, division_group
 from shelfsmith.functions.numeric import cents, or_zero, total, zero_below
 from shelfsmith.functions.sales import is_apparel, is_in_store, is_merchandise_sale
-from shelfsmith.operators.joins import look_up, look_up_in_slices
+from shelfsmith.operators.joins import look_up
 from shelfsmith.operators.valuation import DROP
 from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.workspace import materialize
@@ -42,14 +42,13 @@ def _marked_lines(
     chain = settings.chain
     regular = is_merchandise_sale(chain) & F.col("sold_status").isin(*chain.regular_statuses)
     taken = regular & is_in_store(chain) & within("tran_date", settings.season.sales) & (F.col("units") > 0)
-    listing = F.struct(STORE_PRODUCT).alias("listing")
-    lines = pos_lines.where(taken).select(listing, "ticket_id", "member_id", "margin_amt")
-    marks = dropped.select(listing, F.lit(True).alias("goes"))
-    lines = look_up_in_slices(lines, marks, "listing", "ticket_id")
+    lines = pos_lines.where(taken).select(*STORE_PRODUCT, "ticket_id", "member_id", "margin_amt")
+    marks = dropped.select(*STORE_PRODUCT, F.lit(True).alias("goes"))
+    lines = look_up(lines, marks, STORE_PRODUCT, ["ticket_id"], "left")
 
     group = division_group(chain.joint_divisions).alias("div_group")
     apparel = products.where(is_apparel(chain)).select("product_id", group)
-    lines = look_up(lines.select("listing.*", "*").drop("listing"), apparel, "product_id", ["ticket_id"])
+    lines = look_up(lines, apparel, "product_id", ["ticket_id"])
     return lines.withColumn("product_id", F.when(F.col("goes"), F.col("product_id"))).drop("goes")
 
 

@@ -12,11 +12,20 @@ from pyspark.sql import functions as F
 
 from shelfsmith import Warehouse
 from shelfsmith.jobs import validation
-from shelfsmith.operators import choice_model, demand, nearest_sets, ranges, recommendations, window_search
+from shelfsmith.operators import (
+    choice_model,
+    delisting,
+    demand,
+    nearest_sets,
+    ranges,
+    recommendations,
+    window_search,
+)
 from shelfsmith.plans.choice import ChoicePlan
 from shelfsmith.plans.elasticity import ElasticityPlan
 from shelfsmith.queries.choice import score_other_seasons
 from shelfsmith.settings import DEFAULTS
+from shelfsmith.sources.files import write_table
 from shelfsmith.sources.workspace import materialize
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame, table
@@ -171,3 +180,11 @@ def test_the_loss_does_not_shuffle_a_row_for_each_member_and_style(spark, config
     found = choice_model.choice_log_loss(model, data.choices, data.options)
     assert {"member_id", "style"} not in shuffle_keys(found)
     assert_same_rows(found, [(41, 2, math.log(4 / 3 * 2) / 2, math.log(2), math.log(2))])
+
+
+def test_till_lines_are_read_once_to_mark_dropped_products(spark, out):
+    lines = write_table(table(spark, "pos_lines", {}, {"store_id": 2}), out)
+    dropped = frame(spark, "store_id bigint, product_id bigint", [(1, 7)])
+    marked = delisting._marked_lines(dropped, lines, table(spark, "products", {}), DEFAULTS)
+    assert marked._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert rows_of(marked, "store_id", "product_id") == [(1, 7), (2, None)]
