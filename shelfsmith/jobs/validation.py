@@ -1,6 +1,7 @@
 """Jobs that separate usable source rows from those that need attention."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,8 +71,10 @@ def validate_web_events(warehouse: Warehouse, out: str, settings: Settings = DEF
     The quarantine keeps the original text beside the problem, so its rows can be mended and sent again.
     """
     warehouse.check_schema("events")
-    typed = attributes.type_events(warehouse["events"], settings)
-    usable, faulty = typed.where(F.isnull("problem")).drop("props", "problem"), typed.dropna(subset="problem")
+    # Each thread gets its own plan: on local rows the optimizer runs to_json, whose writer cannot be shared.
+    typed = partial(attributes.type_events, warehouse["events"], settings)
+    usable = typed().where(F.isnull("problem")).drop("props", "problem")
+    faulty = typed().dropna(subset="problem")
     accepted, rejected = together(
         warehouse.spark,
         lambda: write_table(usable, f"{out}/web_events", replace=True),
