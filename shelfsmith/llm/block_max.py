@@ -3,19 +3,31 @@
 A document is scored only if upper bounds say that it can reach the threshold, the k-th best score so far.
 The bounds get tighter and dearer in turn: the maxima of whole lists, the maxima of the document's block in
 each list, and one-byte roundings of its own postings. Blocks are ranges of document numbers, the same in all
-lists, so the pivot test runs on many documents at once instead of cursor by cursor. The most promising
-blocks go first, which raises the threshold early.
+lists, so the pivot test runs on many documents and queries at once instead of cursor by cursor. The most
+promising blocks and pivots go first, which raises the threshold early.
 
-A short list has about one posting in a block, so its postings serve as its block maxima. Scores are whole
-numbers, and therefore all bounds and ties are exact.
+A short list has at most one posting per block on average, so its postings serve as its block maxima.
+Scores are whole numbers, and therefore all bounds and ties are exact.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
-from shelfsmith.llm.arrays import offsets_of, owners, spans, to_binary
+from shelfsmith.llm.arrays import offsets_of, owners, slices, sorted_order, spans, to_binary
 
 BLOCK = 64
-_FIRST_BLOCKS, _GROWTH = 32, 8
+_FIRST_BLOCKS = 16
+# Postings are rounded so coarsely that those of this many lists add up within a byte.
+_LISTS_PER_BYTE = 3
+# Pairs of a query and a document that are worked on at once. This bounds the working memory.
+_PAIRS = 1 << 19
+# Full scores are summed from this many postings at a time, which stay in the CPU's cache.
+_POSTINGS = 1 << 15
+
+# For every match: the query's position, the document, and the score.
+Found = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class BlockMaxIndex:
@@ -25,73 +37,145 @@ class BlockMaxIndex:
         """``sizes`` has the length of every term's list; ``docs`` are positions in ``ids``."""
         self.scored = 0
         self._ids, self._blocks = ids, -(-len(ids) // BLOCK)
+        self._width = self._blocks * BLOCK
         self._list_max = np.zeros(len(sizes))
         self._list_max[sizes > 0] = np.maximum.reduceat(scores, offsets_of(sizes[sizes > 0])[:-1])
 
-        is_long = sizes > 2 * self._blocks
+        is_long = sizes > self._blocks
         in_long = np.repeat(is_long, sizes)
-        # Joining byte strings is the fastest way to bring many short lists together.
-        self._doc_type, short_sizes = docs.dtype, np.where(is_long, 0, sizes)
-        self._short_docs = to_binary(docs[~in_long], short_sizes).to_numpy(zero_copy_only=False)
-        self._short_scores = to_binary(scores[~in_long], short_sizes).to_numpy(zero_copy_only=False)
-
-        self._rows = np.where(is_long, np.cumsum(is_long) - 1, -1)
-        rows, docs, scores = owners(sizes[is_long]).astype(np.int32), docs[in_long], scores[in_long]
-        self._step = np.ceil(scores.max(initial=1) / 255)
-        rounded = np.zeros((is_long.sum(), self._blocks * BLOCK), np.uint8)
-        rounded[rows, docs] = np.ceil(scores / self._step)
+        # Taking byte strings is the fastest way to bring many short lists together.
+        self._posting = np.dtype([("score", np.float64), ("doc", docs.dtype)])
+        short = np.rec.fromarrays([scores[~in_long], docs[~in_long]], self._posting)
+        self._short = to_binary(short, np.where(is_long, 0, sizes))
+
+        # Long lists have the rows from 1 on. Row 0 is empty, and fills up queries that have fewer of them.
+        self._rows, self._height = (np.cumsum(is_long) * is_long).astype(np.int32), is_long.sum() + 1
+        rows, docs, scores = np.repeat(self._rows[is_long], sizes[is_long]), docs[in_long], scores[in_long]
+        highest = np.ones(self._blocks)
+        np.maximum.at(highest, docs // BLOCK, scores)
+        self._steps = np.ceil(highest / (255 // _LISTS_PER_BYTE))
+        rounded = np.zeros((self._height, self._width), np.uint8)
+        rounded[rows, docs] = np.ceil(scores / self._steps[docs // BLOCK])
         self._rounded = rounded.reshape(-1, BLOCK)
         self._block_max = self._rounded.max(axis=1).reshape(-1, self._blocks)
         # However many terms a query has, a document cannot score more than all of its own postings.
-        self._block_totals = np.bincount(docs, scores, self._blocks * BLOCK).reshape(-1, BLOCK).max(axis=1)
+        self._block_totals = np.bincount(docs, scores, self._width).reshape(-1, BLOCK).max(axis=1)
 
-        by_doc = np.argsort(docs, kind="stable")
-        self._doc_sizes = np.bincount(docs, minlength=len(ids))
+        by_doc = sorted_order(docs)
+        self._doc_sizes = np.bincount(docs, minlength=self._width)
         self._doc_starts = offsets_of(self._doc_sizes)
         self._doc_rows, self._doc_scores = rows[by_doc], scores[by_doc]
 
     def top(self, terms: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best matches for some distinct terms that reach ``floor``."""
-        ids, scores, threshold = self._ids[:0], np.empty(0), max(floor, 1)
-        if self._list_max.take(terms).sum() < threshold:
-            return ids, scores
-        rows = self._rows.take(terms)
-        rows = rows[rows >= 0]
-        short_docs = np.frombuffer(b"".join(self._short_docs.take(terms).tolist()), self._doc_type)
-        short_scores = np.frombuffer(b"".join(self._short_scores.take(terms).tolist()))
-        known = np.bincount(short_docs, short_scores, self._blocks * BLOCK)
-        by_block = known.reshape(-1, BLOCK)
-        block_maxima = self._add_rounded(self._block_max.take(rows, axis=0))
-        bounds = by_block.max(axis=1) + np.minimum(block_maxima, self._block_totals)
-
-        waiting, portion = np.argsort(-bounds), _FIRST_BLOCKS * (_GROWTH if floor > 0 else 1)
-        while len(waiting := waiting[bounds[waiting] >= threshold]):
-            live, waiting, portion = np.sort(waiting[:portion]), waiting[portion:], portion * _GROWTH
-            rounded = self._rounded.take(rows[:, None] * self._blocks + live, axis=0)
-            upper = (by_block[live] + self._add_rounded(rounded)).ravel()
-            pivots = np.flatnonzero(upper >= threshold)
-            if len(pivots) > k:
-                # Rounding adds less than a step for each list, so k documents are sure to score this much.
-                sure = np.partition(upper[pivots], -k)[-k] - self._step * len(rows)
-                pivots = pivots[upper[pivots] >= sure]
-            if not len(pivots):
-                continue
-            docs = live[pivots // BLOCK] * BLOCK + pivots % BLOCK
-            ids = np.concatenate([ids, self._ids[docs]])
-            scores = np.concatenate([scores, known[docs] + self._long_scores(docs, rows)])
-            best = np.lexsort([ids, -scores])[: min(k, np.count_nonzero(scores >= threshold))]
-            ids, scores = ids[best], scores[best]
-            threshold = scores[-1] if len(scores) == k else threshold
-        return ids, scores
-
-    def _add_rounded(self, rounded: np.ndarray) -> np.ndarray:
-        return self._step * np.add.reduce(rounded, dtype=np.min_scalar_type(255 * len(rounded)))
-
-    def _long_scores(self, docs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return self._search(terms, np.array([len(terms)]), k, np.array([floor], np.float64))[1:]
+
+    def top_of_each(
+        self, terms: np.ndarray, counts: np.ndarray, k: int, floors: np.ndarray
+    ) -> Iterator[Found]:
+        """``top`` for queries of ``counts`` terms each, at least one, a batch of queries at a time."""
+        starts = offsets_of(counts)[:-1]
+        # The queries of a batch have about as many long lists, so that few empty rows are added.
+        order = np.argsort(np.add.reduceat((self._rows > 0)[terms], starts, dtype=np.int32))
+        for part in slices(self._width + counts[order], _PAIRS):
+            batch = order[part]
+            own = terms.take(spans(starts[batch], counts[batch]))
+            query, ids, scores = self._search(own, counts[batch], k, floors[batch])
+            yield batch[query], ids, scores
+
+    def _search(self, terms: np.ndarray, counts: np.ndarray, k: int, floors: np.ndarray) -> Found:
+        askers, thresholds = owners(counts), np.maximum(floors, 1)
+        hopeful = np.bincount(askers, self._list_max.take(terms), len(counts)) >= thresholds
+        if not hopeful.all():
+            terms, askers, counts = terms[hopeful[askers]], askers[hopeful[askers]], counts * hopeful
+        known, rows = self._short_scores(terms, counts), self._long_rows(terms, askers, len(counts))
+        block_maxima = self._steps * _add_rounded(self._block_max, rows, np.arange(len(counts)), 0)
+        bounds = known.max(axis=2) + np.minimum(block_maxima, self._block_totals)
+        asked = np.zeros((len(counts), self._height), bool)
+        asked[np.arange(len(counts)), rows] = True
+
+        def upper_bounds(query: np.ndarray, block: np.ndarray) -> np.ndarray:
+            upper = _add_rounded(self._rounded, rows * self._blocks, query, block) * self._steps[block, None]
+            upper += known[query, block]
+            return upper
+
+        def full_scores(query: np.ndarray, docs: np.ndarray) -> np.ndarray:
+            return known.take(query * self._width + docs) + self._long_scores(query, docs, asked)
+
+        # A query without a floor gets its threshold from k documents of its most promising blocks.
+        first = min(_FIRST_BLOCKS, self._blocks)
+        if 0 < k <= first * BLOCK and len(fresh := np.flatnonzero(hopeful & (floors <= 0))):
+            blocks = np.argsort(-bounds[fresh])[:, :first]
+            upper = upper_bounds(fresh.repeat(first), blocks.ravel()).reshape(len(fresh), -1)
+            best = np.argpartition(upper, -k)[:, -k:]
+            docs = np.take_along_axis(blocks, best // BLOCK, axis=1) * BLOCK + best % BLOCK
+            reached = full_scores(fresh.repeat(k), docs.ravel()).reshape(-1, k).min(axis=1)
+            thresholds[fresh] = np.maximum(reached, 1)
+
+        block, query = np.nonzero(bounds.T >= thresholds)
+        upper = upper_bounds(query, block)
+        live, place = np.divmod(np.flatnonzero(upper >= thresholds[query, None]), BLOCK)
+        query, docs, upper = query[live], block[live] * BLOCK + place, upper[live, place]
+
+        # The k highest pivots are scored first. The others have to reach the lowest of those scores.
+        scores, leading = np.zeros(len(docs)), _best_of_each(query, upper, docs, k)
+        scores[leading] = full_scores(query[leading], docs[leading])
+        if len(leading) < len(docs):
+            reached = np.full(len(counts), np.inf)
+            np.minimum.at(reached, query[leading], scores[leading])
+            rest = (scores == 0) & (upper >= reached[query])
+            scores[rest] = full_scores(query[rest], docs[rest])
+        kept = scores >= thresholds[query]
+        query, ids, scores = query[kept], self._ids[docs[kept]], scores[kept]
+        best = _best_of_each(query, scores, ids, k)
+        return query[best], ids[best], scores[best]
+
+    def _short_scores(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What the short lists add, by query, block and document."""
+        _, offsets, data = self._short.take(pa.array(terms)).buffers()
+        ends = np.frombuffer(offsets, np.int32, len(terms) + 1)[offsets_of(counts)] // self._posting.itemsize
+        postings = np.frombuffer(data, self._posting, ends[-1])
+        cells = np.repeat(np.arange(len(counts)) * self._width, np.diff(ends))
+        cells += postings["doc"]
+        sums = np.bincount(cells, postings["score"], len(counts) * self._width)
+        return sums.reshape(len(counts), -1, BLOCK)
+
+    def _long_rows(self, terms: np.ndarray, askers: np.ndarray, queries: int) -> np.ndarray:
+        """The rows of the long lists, in a column for each query."""
+        own = self._rows.take(terms)
+        own, askers = own[own > 0], askers[own > 0]
+        sizes = np.bincount(askers, minlength=queries)
+        rows = np.zeros((-(-sizes.max() // _LISTS_PER_BYTE) * _LISTS_PER_BYTE, queries), np.int64)
+        rows[spans(0, sizes), askers] = own
+        return rows
+
+    def _long_scores(self, query: np.ndarray, docs: np.ndarray, asked: np.ndarray) -> np.ndarray:
         self.scored += len(docs)
-        asked = np.zeros(len(self._block_max))
-        asked[rows] = 1
-        sizes = self._doc_sizes[docs]
-        postings = spans(self._doc_starts[docs], sizes)
-        shares = self._doc_scores.take(postings) * asked.take(self._doc_rows.take(postings))
-        return np.bincount(owners(sizes), shares, len(docs))
+        filled, scores = np.flatnonzero(self._doc_sizes[docs]), np.zeros(len(docs))
+        query, starts, sizes = query[filled], self._doc_starts[docs[filled]], self._doc_sizes[docs[filled]]
+        for part in slices(sizes, _POSTINGS):
+            postings = spans(starts[part], sizes[part])
+            cells = np.repeat(query[part] * self._height, sizes[part]) + self._doc_rows.take(postings)
+            shares = self._doc_scores.take(postings) * asked.take(cells)
+            scores[filled[part]] = np.add.reduceat(shares, offsets_of(sizes[part])[:-1])
+        return scores
+
+
+def _add_rounded(
+    table: np.ndarray, rows: np.ndarray, query: np.ndarray, shift: np.ndarray | int
+) -> np.ndarray:
+    """For each ``query``, the sum of the table's rows at its column of ``rows`` plus its ``shift``."""
+    total = np.zeros((len(query), table.shape[1]), np.min_scalar_type(255 // _LISTS_PER_BYTE * len(rows)))
+    groups = max(_PAIRS // max(total.size * _LISTS_PER_BYTE, 1), 1)
+    for start in range(0, len(rows), groups * _LISTS_PER_BYTE):
+        cells = rows[start : start + groups * _LISTS_PER_BYTE].take(query, axis=1)
+        taken = table.take(cells + shift, axis=0)
+        grouped = taken.reshape(_LISTS_PER_BYTE, len(taken) // _LISTS_PER_BYTE, *total.shape)
+        sums = np.add.reduce(grouped, dtype=np.uint8)
+        total += np.add.reduce(sums, dtype=total.dtype) if len(sums) > 1 else sums[0]
+    return total
+
+
+def _best_of_each(query: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The positions of each query's ``k`` highest scores, best first. Ties go to the lower id."""
+    return np.lexsort([ids, -scores, query])[spans(0, np.bincount(query)) < k]

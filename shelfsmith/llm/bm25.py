@@ -6,6 +6,7 @@ gives exactly what one index of everything would.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import batched
 from typing import NamedTuple
 
@@ -30,12 +31,13 @@ from shelfsmith.llm.sharded_search import (
     Matches,
     Shard,
     deal_blocks,
+    read_shards,
     search_shards,
     shard_row,
     store_blocks,
     store_shards,
 )
-from shelfsmith.llm.tasks import MB, chunks, map_text, whole_text
+from shelfsmith.llm.tasks import MB, chunks, map_text, spread_groups, whole_text
 from shelfsmith.llm.words import term_tokens
 from shelfsmith.sources.workspace import materialize
 
@@ -43,8 +45,8 @@ _SHARD = (
     "doc_ids array<long>, lengths array<long>, terms array<long>, list_sizes array<int>, "
     "docs array<int>, counts array<int>"
 )
+_BLOCK = "query_ids array<long>, counts array<int>, terms array<long>, numbers array<int>, block long"
 _CHUNKS_PER_SHARD = 8
-_COMMON_TERMS = 12
 
 
 class Bm25Index(NamedTuple):
@@ -56,6 +58,13 @@ class Bm25Index(NamedTuple):
     average_length: float
 
 
+class _ScoredShard(NamedTuple):
+    """The ``terms`` of a shard that are asked for, and their ``lists`` in that order."""
+
+    terms: np.ndarray
+    lists: BlockMaxIndex
+
+
 def build_index(docs: DataFrame, shard_bytes: int = 36 * MB) -> Bm25Index:
     """Index the terms of all whole texts, in shards of at most about ``shard_bytes`` of text.
 
@@ -104,29 +113,42 @@ def search(
     dealt, blocks = deal_blocks(materialize(asked, "bm25_queries").where(F.size("items") > 0), block_terms)
     wanted = dealt.select("block", F.explode("items").alias("term")).distinct()
     holders = store_blocks(wanted.join(index.frequencies, "term"), "bm25_holders")
-    stored = store_blocks(dealt, "bm25_blocks")
+    stored = store_blocks(spread_groups(dealt, blocks, "block").applyInArrow(_coded, _BLOCK), "bm25_blocks")
     documents, average_length = index.documents, index.average_length
 
-    def search_block(shard: Shard, block: int, floors_of: Floors) -> Matches:
-        query_ids, terms, numbers = _coded(stored.read(block))
+    def score_shard(shard: Shard, guests: list[int]) -> _ScoredShard:
+        frequencies = reduce(np.maximum, (holders.look_up(block, shard["terms"], 0) for block in guests))
+        places = np.flatnonzero(frequencies)
+        idf = np.log(1 + (documents - frequencies[places] + 0.5) / (frequencies[places] + 0.5))
+        norms = 1 - b + b * shard["lengths"] / average_length
+        return _ScoredShard(shard["terms"][places], _scored_lists(shard, places, idf, k1, norms))
+
+    def search_block(shard: _ScoredShard, block: int, floors_of: Floors) -> Matches:
+        if not (coded := next(read_shards(stored.read(block).to_batches()), None)):
+            return
+        terms = positions_in(coded["terms"], shard.terms)[coded.pop("numbers")]
         pa.default_memory_pool().release_unused()
-        frequencies, floors = holders.look_up(block, terms, 0), floors_of(query_ids) / SCORE_UNIT
-        idf = np.log(1 + (documents - frequencies + 0.5) / (frequencies + 0.5))
-        lists = _scored_lists(shard, terms, idf, k1, 1 - b + b * shard["lengths"] / average_length)
-        # Queries with the same common terms run in succession, while those lists are in the CPU's cache.
-        for query in np.argsort([np.sort(idf.take(own))[:_COMMON_TERMS].sum() for own in numbers]):
-            ids, scores = lists.top(numbers[query], k, floors[query])
+        counts = np.add.reduceat(terms >= 0, offsets_of(coded["counts"])[:-1], dtype=np.int32)
+        query_ids, terms, counts = coded["query_ids"][counts > 0], terms[terms >= 0], counts[counts > 0]
+        floors = floors_of(query_ids) / SCORE_UNIT
+        for query, ids, scores in shard.lists.top_of_each(terms, counts, k, floors):
             yield query_ids[query], ids, scores * SCORE_UNIT
 
-    return search_shards(index.shards, blocks, search_block, k).withColumnRenamed("match_id", "doc_id")
+    found = search_shards(index.shards, blocks, search_block, k, prepare=score_shard)
+    return found.withColumnRenamed("match_id", "doc_id")
 
 
-def _coded(block: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """A block's query ids, its distinct terms, and each query's terms as positions among those."""
+def _coded(block: pa.Table) -> pa.Table:
+    """A block as one row: query ids, distinct terms, and the queries' terms as positions among those."""
     items, counts = from_lists(block["items"].combine_chunks())
     coded = items.dictionary_encode()
-    numbers = np.split(coded.indices.to_numpy(), offsets_of(counts)[1:])[:-1]
-    return block["query_id"].to_numpy(), coded.dictionary.to_numpy(), numbers
+    arrays = {
+        "query_ids": block["query_id"].to_numpy(),
+        "counts": counts,
+        "terms": coded.dictionary.to_numpy(),
+        "numbers": coded.indices.to_numpy(),
+    }
+    return pa.table(shard_row(arrays)).append_column("block", block["block"][:1])
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
@@ -166,12 +188,11 @@ def _invert(members: tuple[pa.RecordBatch, ...]) -> Shard:
 
 
 def _scored_lists(
-    shard: Shard, terms: np.ndarray, idf: np.ndarray, k1: float, norms: np.ndarray
+    shard: Shard, places: np.ndarray, idf: np.ndarray, k1: float, norms: np.ndarray
 ) -> BlockMaxIndex:
-    """The shard's lists of the given terms, in their order, with every posting's share of a score."""
-    place = positions_in(terms, shard["terms"])
-    sizes = np.append(shard["list_sizes"], 0)[place]
-    postings = spans(offsets_of(shard["list_sizes"])[place], sizes)
+    """The shard's lists at the given places, in their order, with every posting's share of a score."""
+    sizes = shard["list_sizes"][places]
+    postings = spans(offsets_of(shard["list_sizes"])[places], sizes)
     docs, counts = shard["docs"][postings].astype(np.min_scalar_type(len(norms))), shard["counts"][postings]
     shares = np.repeat(idf, sizes) * counts * (k1 + 1) / (counts + k1 * norms[docs])
     return BlockMaxIndex(shard["doc_ids"], sizes, docs, np.ceil(shares / SCORE_UNIT))

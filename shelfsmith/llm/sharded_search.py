@@ -11,7 +11,7 @@ Every block starts at other shards, so that even the first wave has work for all
 import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +23,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfsmith.llm.arrays import positions_in
 from shelfsmith.operators.ranking import top_k
+from shelfsmith.session import setting
 from shelfsmith.sources.files import OwnFolder, no_rows, to_uri
 from shelfsmith.sources.workspace import LoopState, materialize, shared_root
 
 Shard = dict[str, np.ndarray]
 # For some query ids, the score that a match must at least reach.
 Floors = Callable[[np.ndarray], np.ndarray]
-# Query by query: its id, and the ids and scores of its matches.
-Matches = Iterator[tuple[int, np.ndarray, np.ndarray]]
-# Searches a shard for the queries of one block.
-Search = Callable[[Shard, int, Floors], Matches]
+# A query's id, or one for each match, and the ids and scores of the matches.
+Matches = Iterator[tuple[int | np.ndarray, np.ndarray, np.ndarray]]
+# Readies a shard for all the blocks that are about to visit it.
+Prepare = Callable[[Shard, list[int]], Any]
+# Searches a shard, as it was prepared, for the queries of one block.
+Search = Callable[[Any, int, Floors], Matches]
 
 _MATCHES = "query_id long, match_id long, score double, block long"
 _FIRST_WAVE, _WAVE_GROWTH = 8, 4
@@ -98,21 +101,28 @@ def best_matches(matches: DataFrame, k: int) -> DataFrame:
     return top_k(matches, ["query_id"], [F.desc("score"), "match_id"], k, "rank")
 
 
-def search_shards(shards: DataFrame, blocks: int, search: Search, k: int) -> DataFrame:
+def search_shards(
+    shards: DataFrame, blocks: int, search: Search, k: int, prepare: Prepare | None = None
+) -> DataFrame:
     """The ``query_id``, ``rank``, ``match_id`` and ``score`` of each query's ``k`` best matches.
 
-    ``search`` runs in the shards' tasks, once for every shard and each of the ``blocks``.
+    ``search`` runs in the shards' tasks, once for every shard and each of the ``blocks``. Work that
+    the blocks share belongs in ``prepare``, which runs once for every shard and wave.
     """
+    spark = shards.sparkSession
+    task_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
     waves = math.floor(math.log(max(shards.count() / _FIRST_WAVE, 1) * 2, _WAVE_GROWTH))
     reaches = [0, *(_TURNS // _WAVE_GROWTH**later for later in range(waves, -1, -1))]
-    state, best = LoopState("matches"), best_matches(no_rows(shards.sparkSession, _MATCHES), k)
+    state, best = LoopState("matches"), best_matches(no_rows(spark, _MATCHES), k)
     for near, far in pairwise(reaches):
         last_places = best.where(F.col("rank") == k).select("block", "query_id", "score")
         floors = store_blocks(last_places, "floors") if near else None
         first, stop = (_blocks_within(reach, blocks) for reach in (near, far))
         visited = shards.where(first < stop).withColumn("guests", F.array(first, stop))
-        found = _visit(visited, blocks, search, floors)
-        best = state.advance(best_matches(found.unionByName(best.drop("rank")), k))
+        found = _visit(visited, blocks, search, prepare, floors)
+        # A shard is much work for its size. Packed by size, the last few tasks would leave most cores idle.
+        with setting(spark, "spark.sql.files.openCostInBytes", task_bytes):
+            best = state.advance(best_matches(found.unionByName(best.drop("rank")), k))
     return best.select("query_id", "rank", "match_id", "score")
 
 
@@ -121,20 +131,24 @@ def _blocks_within(reach: int, blocks: int) -> Column:
     return F.call_function("div", (F.col("turn") + reach) * blocks, F.lit(_TURNS))
 
 
-def _visit(shards: DataFrame, blocks: int, search: Search, floors: BlockTable | None) -> DataFrame:
-    def matches(shard: Shard, block: int) -> Iterator[pa.RecordBatch]:
+def _visit(
+    shards: DataFrame, blocks: int, search: Search, prepare: Prepare | None, floors: BlockTable | None
+) -> DataFrame:
+    def matches(shard: Any, block: int) -> Iterator[pa.RecordBatch]:
         def floors_of(query_ids: np.ndarray) -> np.ndarray:
             return floors.look_up(block, query_ids, -np.inf) if floors else np.full(len(query_ids), -np.inf)
 
         if found := list(search(shard, block, floors_of)):
             query_ids, ids, scores = zip(*found)
-            askers = np.repeat(query_ids, list(map(len, ids)))
+            askers = np.concatenate([np.full(len(own), asker) for asker, own in zip(query_ids, ids)])
             columns = {"query_id": askers, "match_id": np.concatenate(ids), "score": np.concatenate(scores)}
             yield pa.record_batch({**columns, "block": np.full(len(askers), block)})
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in read_shards(batches):
-            for guest in range(*shard.pop("guests")):
-                yield from matches(shard, guest % blocks)
+            guests = [guest % blocks for guest in range(*shard.pop("guests"))]
+            shard = prepare(shard, guests) if prepare else shard
+            for block in guests:
+                yield from matches(shard, block)
 
     return shards.mapInArrow(visit, _MATCHES)

@@ -85,3 +85,38 @@ def test_the_sample_corpus_matches_the_sql_definition(spark, sample_dir):
     db.sql(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
     wanted = pa.table(db.sql(queries.BM25_BEST_DOCUMENTS_SQL).arrow())
     assert_same_rows(queries.bm25_best_documents(spark, sample_dir), wanted)
+
+
+@pytest.mark.parametrize("k", [1, 10, 2000])
+def test_queries_that_are_searched_together_keep_their_own_floors_and_ties(k):
+    random = np.random.default_rng(1)
+    density = 0.9 / (1 + np.arange(300))[:, None] ** 0.7
+    table = (random.random((300, 1500)) < density) * np.ceil(-700 * np.log(density))
+    ids, (term, doc) = random.permutation(1500), np.nonzero(table)
+    counts, floors = random.choice([1, 2, 30, 300], 400), random.choice([-math.inf, 9000, 1e9], 400)
+    asked = [random.permutation(300)[:count] for count in counts]
+    index = BlockMaxIndex(ids, np.bincount(term), doc, table[term, doc])
+    batches = list(index.top_of_each(np.concatenate(asked), counts, k, floors))
+    askers, found_ids, found_scores = map(np.concatenate, zip(*batches))
+    assert 1 < len(batches) < 10
+    for query, (terms, floor) in enumerate(zip(asked, floors)):
+        scores = table[terms].sum(axis=0)
+        best = np.lexsort([ids, -scores])[: min(k, np.count_nonzero(scores >= max(floor, 1)))]
+        assert list(found_ids[askers == query]) == list(ids[best])
+        assert list(found_scores[askers == query]) == list(scores[best])
+
+
+def test_a_shard_is_scored_once_for_all_blocks_of_queries(spark, monkeypatch):
+    scorings = spark.sparkContext.accumulator(0)
+
+    def counted(*lists):
+        scorings.add(1)
+        return BlockMaxIndex(*lists)
+
+    monkeypatch.setattr(bm25, "BlockMaxIndex", counted)
+    rows, asked = corpus(1, 100), corpus(2, 6)
+    index = bm25.build_index(documents(spark, rows).coalesce(1))
+    # There are more blocks than queries, so some are empty.
+    found = bm25.search(index, as_queries(spark, asked), k=3, block_terms=10)
+    assert_same_rows(found, list(brute_force(rows, asked, 3)))
+    assert scorings.value == index.shards.count()
