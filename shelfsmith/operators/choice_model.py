@@ -59,7 +59,8 @@ class ChoiceData:
         return cls(
             shelves=shelf_tags(tags),
             options=materialize(options.join(styles, "product_id", "left").fillna({"style": ""}), "styled"),
-            choices=materialize(bought.distinct().join(options, OPTION, "left_semi"), "choices"),
+            # The join brings equal rows together, so the distinct after it needs no shuffle of its own.
+            choices=materialize(bought.join(options, OPTION, "left_semi").distinct(), "choices"),
         )
 
     def before(self, week: int) -> "ChoiceData":

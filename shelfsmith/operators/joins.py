@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsmith.session import shuffle_width
@@ -52,12 +52,27 @@ def look_up(
     """
     if fits_broadcast(master):
         return facts.join(F.broadcast(master), key, how)
-    dealt = facts.withColumn("_copy", F.pmod(F.hash(*salt), F.lit(MASTER_COPIES)))
+    dealt = facts.withColumn("_copy", _copy_for(salt))
     copies = master.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(MASTER_COPIES - 1))))
     keys = [key] if isinstance(key, str) else key
     return dealt.join(copies, [*keys, "_copy"], how).drop("_copy")
 
 
+def total_for_look_ups(
+    facts: DataFrame, grain: list[str], totals: Sequence[Column], key: str, salt: list[str]
+) -> DataFrame:
+    """The ``totals`` by a ``grain`` that hardly shrinks the facts and includes ``key`` and ``salt``.
+
+    They are computed where ``look_up`` would send them, so look-ups by that key and salt do not move them.
+    """
+    copy = _copy_for(salt)
+    return facts.repartition(key, copy).groupBy(*grain, copy.alias("_copy")).agg(*totals).drop("_copy")
+
+
+def _copy_for(salt: list[str]) -> Column:
+    return F.pmod(F.hash(*salt), F.lit(MASTER_COPIES))
+
+
 def look_up_in_slices(facts: DataFrame, values: DataFrame, key: str, salt: str) -> DataFrame:
     """Left-join facts with hot keys to a table of one row per key that is too large to copy.
 

@@ -7,7 +7,7 @@ from shelfsmith.functions.calendar import within
 from shelfsmith.functions.keys import joined, product_label
 from shelfsmith.functions.numeric import cents
 from shelfsmith.functions.sales import is_retail_sale
-from shelfsmith.operators.joins import look_up, spread_join
+from shelfsmith.operators.joins import look_up, spread_join, total_for_look_ups
 from shelfsmith.operators.masters import decode_seasons, product_attributes, with_season_status
 from shelfsmith.operators.ranges import (
     OPTION,
@@ -50,11 +50,8 @@ def member_week_purchases(
     """Each member's weekly totals per store and sku, for products of the given ``divisions``."""
     known = products.select("product_id", "div_no", "line_no", "class_no", "season_code")
     known = decode_seasons(known.join(divisions, "div_no", "left_semi"))
-    totals = (
-        member_lines(pos_lines, settings)
-        .groupBy(PURCHASE)
-        .agg(F.sum("units").alias("units"), *(cents(F.sum(amount)).alias(amount) for amount in AMOUNTS))
-    )
+    sums = [F.sum("units").alias("units"), *(cents(F.sum(amount)).alias(amount) for amount in AMOUNTS)]
+    totals = total_for_look_ups(member_lines(pos_lines, settings), PURCHASE, sums, "product_id", _VISIT)
     return (
         with_season_status(look_up(totals, known, "product_id", salt=_VISIT))
         .withColumn("product_label", product_label())

@@ -17,6 +17,7 @@ from shelfsmith.operators import (
     delisting,
     demand,
     nearest_sets,
+    purchases,
     ranges,
     recommendations,
     window_search,
@@ -188,3 +189,33 @@ def test_till_lines_are_read_once_to_mark_dropped_products(spark, out):
     marked = delisting._marked_lines(dropped, lines, table(spark, "products", {}), DEFAULTS)
     assert marked._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
     assert rows_of(marked, "store_id", "product_id") == [(1, 7), (2, None)]
+
+
+def tags_of_one_shelf(spark):
+    schema = """store_id bigint, fiscal_weeks array<int>, div_no int, product_type string, season string,
+        season_status string, level string, level_key string, range_tag string"""
+    keys = {"prd": "", "cls": "41_1_2", "ln": "41_1", "ima": "Slim"}
+    shelf = (1, [201719], 41, "Top", "fall", "current")
+    return frame(spark, schema, [(*shelf, level, key, level) for level, key in keys.items()])
+
+
+def test_purchases_are_totalled_and_meet_both_masters_after_one_shuffle(spark, configure):
+    configure(NO_BROADCAST)
+    lines, products = table(spark, "pos_lines", {}, {}, {"member_id": 2}), table(spark, "products", {})
+    bought = purchases.member_week_purchases(lines, products, frame(spark, "div_no int", [(41,)]))
+    tagged = purchases.tag_purchases(bought, table(spark, "product_attrs", {}), tags_of_one_shelf(spark))
+    # The lines move once by product, and so does each master.
+    assert sum(bool(keys & {"member_id", "_copy"}) for keys in shuffle_keys(tagged)) == 3
+    assert rows_of(tagged, "member_id", "units", "type_tag") == [(1, 2, "prd"), (2, 1, "prd")]
+
+
+def test_choices_are_checked_and_made_distinct_after_one_shuffle(spark, configure, monkeypatch):
+    configure(NO_BROADCAST)
+    monkeypatch.setattr(choice_model, "materialize", lambda rows, _: rows)
+    tags, options = tags_of_one_shelf(spark), frame(spark, "type_tag string, product_id bigint", [("prd", 7)])
+    rows = [(1, 7, 1), (1, 7, 3), (2, 7, 0), (3, 8, 1)]
+    bought = frame(spark, "member_id bigint, product_id bigint, units bigint", rows)
+    tagged = bought.crossJoin(ranges.by_week(ranges.shelf_tags(tags)))
+    choices = choice_model.ChoiceData.of(tagged, tags, options, table(spark, "product_attrs", {})).choices
+    assert shuffle_keys(choices) == [set(ranges.OPTION)] * 2
+    assert rows_of(choices, "member_id", "product_id") == [(1, 7)]
