@@ -83,20 +83,24 @@ def tag_purchases(purchases: DataFrame, product_attrs: DataFrame, tags: DataFram
     )
 
 
+def product_shelves(products: DataFrame, product_attrs: DataFrame) -> DataFrame:
+    """Each product's division and season, once for each of its product types, or with null for none."""
+    known = decode_seasons(products.select("product_id", "div_no", "season_code")).drop("season_code")
+    return known.join(product_attributes(product_attrs, "product_type").dropna(), "product_id", "left")
+
+
 def tag_lines(
-    pos_lines: DataFrame,
-    products: DataFrame,
-    product_attrs: DataFrame,
-    tags: DataFrame,
-    settings: Settings = DEFAULTS,
+    pos_lines: DataFrame, shelved: DataFrame, tags: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Attach the whole shelf's tag, or null, to single member lines. They are read twice."""
-    known = decode_seasons(products.select("product_id", "div_no", "season_code"))
-    types = product_attributes(product_attrs, "product_type").dropna()
+    """Attach the whole shelf's tag, or null, to single member lines. They are read twice.
+
+    ``shelved`` holds the ``product_shelves``. Store them first, so that Spark knows their size.
+    """
     line = ["ticket_id", "member_id", "store_id", "fiscal_week", "product_id", "sku_id", "units"]
-    lines = look_up(member_lines(pos_lines, settings).select(line), known, "product_id", salt=["ticket_id"])
-    lines = with_season_status(look_up(lines, types, "product_id", salt=["ticket_id"], how="left"))
-    tagged = join_shelves(lines, only_visited(shelf_tags(tags), lines), "left")
+    lines = member_lines(pos_lines, settings).select(line)
+    placed = with_season_status(look_up(lines, shelved, "product_id", salt=["ticket_id"]))
+    # Visits are counted by store, because finding the visited shelves would repeat the look-up.
+    tagged = join_shelves(placed, only_visited(shelf_tags(tags), lines, ["store_id"]), "left")
     return tagged.select(*line, "product_type", "type_tag")
 
 

@@ -126,11 +126,11 @@ def shelf_tags(tags: DataFrame) -> DataFrame:
     return whole_shelves.select(*STORE_SHELF, "fiscal_weeks", F.col("range_tag").alias("type_tag"))
 
 
-def only_visited(shelves: DataFrame, rows: DataFrame) -> DataFrame:
-    """Cut each state of a shelf to the ``fiscal_weeks`` in which one of ``rows`` is about that shelf."""
-    visits = rows.groupBy(STORE_SHELF).agg(F.collect_set("fiscal_week").alias("visited"))
+def only_visited(shelves: DataFrame, rows: DataFrame, place: list[str] = STORE_SHELF) -> DataFrame:
+    """Cut each state of a shelf to the ``fiscal_weeks`` in which one of ``rows`` is about its ``place``."""
+    visits = rows.groupBy(place).agg(F.collect_set("fiscal_week").alias("visited"))
     weeks = F.array_intersect("fiscal_weeks", "visited")
-    cut = shelves.join(visits, STORE_SHELF).withColumn("fiscal_weeks", weeks)
+    cut = shelves.join(visits, place).withColumn("fiscal_weeks", weeks)
     return cut.where(F.size("fiscal_weeks") > 0).drop("visited")
 
 

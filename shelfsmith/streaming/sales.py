@@ -12,6 +12,7 @@ from shelfsmith.settings import DEFAULTS, Settings
 from shelfsmith.sources.batch_log import BatchLog
 from shelfsmith.sources.stored_table import StoredTable
 from shelfsmith.sources.warehouse import Warehouse
+from shelfsmith.sources.workspace import temporarily
 from shelfsmith.streaming.interval_join import Feed, IntervalJoin
 from shelfsmith.streaming.loads import for_each_load
 
@@ -59,10 +60,12 @@ def append_tagged_lines(
     table = BatchLog(lines.sparkSession, f"{out}/tagged_lines", TAGGED_LINES)
     masters = warehouse["products"], warehouse["product_attrs"]
 
-    def apply(load: DataFrame, batch: str) -> None:
-        table.add(batch, partial(purchases.tag_lines, load, *masters, tags, settings))
+    with temporarily(purchases.product_shelves(*masters), "product_shelves") as shelved:
+
+        def apply(load: DataFrame, batch: str) -> None:
+            table.add(batch, partial(purchases.tag_lines, load, shelved, tags, settings))
 
-    for_each_load(lines, f"{out}/checkpoints/tagged_lines", apply)
+        for_each_load(lines, f"{out}/checkpoints/tagged_lines", apply)
     return table.read()
 
 

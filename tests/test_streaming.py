@@ -44,6 +44,26 @@ def test_demand_of_a_class_with_a_null_number_is_updated_in_place(land, masters,
     assert rows_of(demand, "store_id", "class_no", "units") == [(2, None, 3)]
 
 
+def test_a_load_of_lines_meets_one_prepared_master_once(spark, land, masters, out, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans, tag_lines = [], sales.purchases.tag_lines
+
+    def recording(*inputs):
+        tagged = tag_lines(*inputs)
+        plans.append(tagged._jdf.queryExecution().optimizedPlan().toString())
+        return tagged
+
+    monkeypatch.setattr(sales.purchases, "tag_lines", recording)
+    schema = """store_id bigint, fiscal_weeks array<int>, level string, div_no int, product_type string,
+        season string, season_status string, range_tag string"""
+    tags = frame(spark, schema, [(1, [201719, 201720], "prd", 41, "Top", "fall", "current", "tag")])
+    lines = land("pos_lines", [{}, {"product_id": 99}], [{"fiscal_week": 201720}, {"fiscal_week": 201721}])
+    tagged = sales.append_tagged_lines(lines, masters, tags, out)
+    assert rows_of(tagged, "fiscal_week", "type_tag") == [(201719, "tag"), (201720, "tag"), (201721, None)]
+    # One join each for the products, the visited weeks and the shelves.
+    assert [plan.count("Join ") for plan in plans] == [3, 3]
+
+
 def test_tagged_lines_are_appended_once(spark, land, masters, out):
     schema = """store_id bigint, fiscal_weeks array<int>, level string, div_no int, product_type string,
         season string, season_status string, range_tag string"""
